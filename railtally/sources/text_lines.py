@@ -1,0 +1,23 @@
+"""The physical lines of delivered text files, in an order that can be restored."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from railtally.sources import files
+
+
+def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+    """path, modified_at, block, line_no and text of each line of the matching files in and below a folder.
+
+    Spark reads a large file as several blocks. Sorting by block and line_no gives the file's order.
+    """
+    if not files.exists(spark, str(folder)):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("text"),
+    )
