@@ -18,6 +18,7 @@ OPTIONS = {
     "load_id": {"--load-id": {"help": "the name under which this load counts once"}},
     "periods_per_step": {"--periods-per-step": {"type": int, "help": "how many periods to finish at a time"}},
     "max_steps": {"--max-steps": {"type": int, "help": "end after this many steps"}},
+    "documents_only": {"--documents-only": {"action": "store_true", "help": "write no summary or quality tables"}},
     "arrivals": {
         "--landing-dir": {"dest": "folder", "help": "where new files land, if not in the input folder"},
         "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},

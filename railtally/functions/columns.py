@@ -1,8 +1,8 @@
 """Small helpers for composing column expressions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -17,6 +17,24 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def with_computed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is computed a single time per row.
+
+    Spark copies the expression of an ordinary column into every later filter that mentions it. It
+    can't do that with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(record(**values))))
+
+
+def record(**fields: Column | str) -> Column:
+    """A struct of the named columns and constants."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def named(values: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in values.items()]
+
+
 def pick(labels: Sequence[str], index: Column) -> Column:
     """The label at an index counted from 0, null outside the list."""
     return F.get(F.lit(list(labels)), index.cast("int"))

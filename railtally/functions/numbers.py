@@ -1,10 +1,10 @@
 """Reading counts from text, and arithmetic whose result never hangs on floating-point error."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ColumnOrName, column, once
-from railtally.functions.text import trimmed
+from railtally.functions.columns import ColumnOrName, column
+from railtally.functions.text import or_empty, trimmed
 
 # ASCII decimal notation. The groups are the digits before the point, those after it, and the exponent.
 NUMBER = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
@@ -12,6 +12,9 @@ NEGATIVE_NUMBER = r"\A(?=-[0.]*+[1-9])" + NUMBER
 PLAIN_COUNT = r"\A[0-9]{1,18}\z"
 BIGINT_DIGITS = 19
 
+# Below this size of the numerator, a division of doubles can't fall on the wrong side of a half.
+DOUBLE_SAFE = 2**52
+
 
 def exact(value: ColumnOrName) -> Column:
     """A whole number in a type wide enough that products of counts can't overflow."""
@@ -31,16 +34,13 @@ def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName, decimal
 
     The result is a bigint without decimals and a double with them.
     """
-    top, bottom = exact(numerator), exact(denominator)
-    raised = F.abs(top) * (2 * 10**decimals) + bottom
-    half_went_to_odd = raised % (bottom * 4) == bottom * 2
-    size = whole_quotient(raised, bottom * 2) - half_went_to_odd.cast("long")
-    units = F.when(bottom > 0, size * F.when(top < 0, -1).otherwise(1)).otherwise(0)
+    units = _nearest_whole(exact(numerator) * 10**decimals, exact(denominator))
     return units / 10**decimals if decimals else units
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName, decimals: int) -> Column:
-    return rounded_quotient(exact(part) * 100, whole, decimals)
+    """Like `rounded_quotient`, in percent."""
+    return _nearest_whole(exact(part) * 10 ** (decimals + 2), exact(whole)) / 10**decimals
 
 
 def sum_where(condition: Column, value: ColumnOrName = "riders") -> Column:
@@ -52,57 +52,45 @@ def is_negative_number(cell: Column) -> Column:
     return cell.contains("-") & trimmed(cell).rlike(NEGATIVE_NUMBER)
 
 
-def read_count(cell: ColumnOrName) -> Column:
-    """How a delivered count is read: struct(outcome, riders).
+def with_count_reading(rows: DataFrame, cell: ColumnOrName) -> DataFrame:
+    """Add the outcome of reading a delivered count, and its riders.
 
     Thousands separators and surrounding white space are ignored. The outcome is 'whole', 'truncated'
     (a fraction was cut off), or one of 'blank', 'unreadable' and 'negative', which all count as 0.
-    """
-
-    def read(text: Column) -> Column:
-        return (
-            F.when(text == "", _reading("blank"))
-            .when(~text.rlike(NUMBER), _reading("unreadable"))
-            .when(text.rlike(NEGATIVE_NUMBER), _reading("negative"))
-            .otherwise(once(_significant_digits(text), _whole_part))
-        )
-
-    return once(trimmed(_without_commas(cell)), read)
-
-
-def riders_in(cell: ColumnOrName) -> Column:
-    """The riders of `read_count`, with a short cut for the plain digits that nearly all cells hold."""
-    digits = _without_commas(cell)
-    return F.when(digits.rlike(PLAIN_COUNT), digits.cast("long")).otherwise(read_count(cell)["riders"])
-
-
-def _without_commas(cell: ColumnOrName) -> Column:
-    return F.replace(column(cell), F.lit(","))
-
 
-def _reading(outcome: str, riders: Column | int = 0) -> Column:
-    return F.struct(F.lit(outcome).alias("outcome"), F.lit(riders).cast("long").alias("riders"))
-
-
-def _significant_digits(number: Column) -> Column:
-    """A number as 0.<digits> times ten to the <point>. Staying with text keeps any length or exponent exact."""
-    whole, fraction, exponent = (F.regexp_extract(number, NUMBER, group) for group in (1, 2, 3))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    Nearly all cells are plain digits, and for those every step after the first is skipped as null.
+    Other numbers are taken apart as text, as 0.<digits> times ten to the <point>, which is exact for
+    any length and exponent.
+    """
+    text, odd, digits, point, whole = map(F.col, ["_text", "_odd", "_digits", "_point", "_whole"])
+    before, after, exponent = (F.regexp_extract(odd, NUMBER, group) for group in (1, 2, 3))
     shift = F.when(exponent == "", 0.0).otherwise(exponent.cast("double"))
-    return F.struct(
-        F.rtrim(digits, F.lit("0")).alias("digits"),
-        (F.length(digits) - F.length(fraction) + shift).alias("point"),
+    whole_part = (
+        F.when(odd.isNull(), text.cast("long"))
+        .when((digits == "") | (point <= 0) | odd.startswith("-"), 0)
+        .when(point <= BIGINT_DIGITS, F.rpad(digits, point.cast("int"), "0").try_cast("long"))
+    )
+    outcome = (
+        F.when(odd == "", "blank")
+        .when(~odd.rlike(NUMBER) | whole.isNull(), "unreadable")
+        .when(odd.rlike(NEGATIVE_NUMBER), "negative")
+        .when(F.length(F.rtrim(digits, F.lit("0"))) > F.greatest(point, F.lit(0)), "truncated")
+        .otherwise("whole")
     )
-
-
-def _whole_part(number: Column) -> Column:
-    digits, point = number["digits"], number["point"]
-    riders = F.rpad(digits, point.cast("int"), "0").try_cast("long")
     return (
-        F.when(digits == "", _reading("whole"))
-        .when(point <= 0, _reading("truncated"))
-        .when(point > BIGINT_DIGITS, _reading("unreadable"))
-        .when(riders.isNull(), _reading("unreadable"))
-        .when(F.length(digits) > point, _reading("truncated", riders))
-        .otherwise(_reading("whole", riders))
+        rows.withColumn("_text", F.replace(or_empty(cell), F.lit(",")))
+        .withColumn("_odd", F.when(~text.rlike(PLAIN_COUNT), trimmed(text)))
+        .withColumn("_digits", F.ltrim(F.concat(before, after), F.lit("0")))
+        .withColumn("_point", F.length(digits) - F.length(after) + shift)
+        .withColumn("_whole", whole_part)
+        .select(*rows.columns, outcome.alias("outcome"), F.coalesce(whole, F.lit(0)).alias("riders"))
     )
+
+
+def _nearest_whole(top: Column, bottom: Column) -> Column:
+    raised = F.abs(top) * 2 + bottom
+    half_went_to_odd = raised % (bottom * 4) == bottom * 2
+    size = whole_quotient(raised, bottom * 2) - half_went_to_odd.cast("long")
+    quickly = F.rint(top.cast("double") / bottom.cast("double")).cast("long")
+    nearest = F.when(F.abs(top) < DOUBLE_SAFE, quickly).otherwise(size * F.signum(top).cast("long"))
+    return F.when(bottom > 0, nearest).otherwise(0)

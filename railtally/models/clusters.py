@@ -18,10 +18,12 @@ SEEDS = (1, 2, 3, 4)
 def cluster_profiles(profiles: DataFrame, cluster_count: int = 4) -> DataFrame:
     """Each station's cluster, numbered by lowest station_id, and its distance to the cluster's mean profile."""
     profiles = checkpointed(profiles)
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("prediction", F.lit(0))
+    # Equal profiles are fitted as one weighted point, so a crowd of copies can't use up the starting centres.
+    points = checkpointed(profiles.groupBy("profile").count())
+    if points.count() <= cluster_count:
+        assigned = profiles.withColumn("prediction", F.col("profile"))
     else:
-        assigned = _best_model(profiles, cluster_count).transform(_with_features(profiles))
+        assigned = _best_model(_with_features(points), cluster_count).transform(_with_features(profiles))
 
     centre = F.array(*[F.expr(f"avg(profile[{index}])") for index in range(PROFILE_SIZE)])
     clusters = assigned.groupBy("prediction").agg(F.min("station_id").alias("first_id"), centre.alias("centre"))
@@ -36,15 +38,11 @@ def _with_features(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("features", array_to_vector("profile"))
 
 
-def _best_model(profiles: DataFrame, cluster_count: int) -> KMeansModel:
-    """Equal profiles are fitted as one weighted point, so a crowd of copies can't use up the starting centres."""
-    points = checkpointed(_with_features(profiles.groupBy("profile").count()).drop("profile"))
-    fits = [partial(KMeans(k=cluster_count, seed=seed, weightCol="count", maxIter=30).fit, points) for seed in SEEDS]
-
-    def merit(model: KMeansModel) -> tuple[int, float]:
-        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
-
-    return max(side_by_side(profiles.sparkSession, *fits), key=merit)
+def _best_model(points: DataFrame, cluster_count: int) -> KMeansModel:
+    # Each seeding step finds a new centre, however lopsided the profiles are, so k steps find enough.
+    settings = {"k": cluster_count, "initSteps": cluster_count, "weightCol": "count", "maxIter": 30}
+    models = side_by_side(points.sparkSession, *[partial(KMeans(seed=seed, **settings).fit, points) for seed in SEEDS])
+    return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
 
 
 def _distance(one: str, other: str) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ColumnOrName, once
+from railtally.functions.columns import ColumnOrName, once, with_computed
 from railtally.functions.numbers import exact, percentage, whole_quotient
 from railtally.operators.calendar import with_day_type
 from railtally.operators.groups import top_rows
@@ -171,11 +171,8 @@ def _with_deviation(days: DataFrame, peers: Sequence[str]) -> DataFrame:
         "deviation_percent": percentage(exact("total_count") * count - total, total, 1),
     }
     label = F.when(deviation >= ANOMALY_PERCENT, SURGE).when(deviation <= -ANOMALY_PERCENT, DROP).otherwise(NORMAL)
-    return (
-        days.withColumns({"peer_total": F.sum("total_count").over(group), "peer_days": F.count("*").over(group)})
-        .withColumns(figures)
-        .withColumn("anomaly_type", label)
-    )
+    days = days.withColumns({"peer_total": F.sum("total_count").over(group), "peer_days": F.count("*").over(group)})
+    return with_computed(days, figures).withColumn("anomaly_type", label)
 
 
 def _exact_class(day_total: ColumnOrName, peer_total: ColumnOrName, peer_days: Column) -> Column:

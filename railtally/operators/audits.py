@@ -8,7 +8,7 @@ from railtally.functions.numbers import sum_where
 from railtally.operators.normalize import SLOT
 from railtally.operators.rollups import is_split, sums_of
 from railtally.operators.stations import with_station_id
-from railtally.sources.scratch import checkpointed
+from railtally.sources.scratch import checkpointed, staged
 from railtally.vocabulary import HOURS_PER_DAY, LINE_DAY, STATION, STATION_DAY
 
 
@@ -79,22 +79,36 @@ def coverage_gaps(station_days: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def repeated_counts(counts: DataFrame) -> DataFrame:
+    """Each month's rows and slots, and how many of them are repeated, conflicting or copies.
+
+    Grouping by slot would shuffle every row, as nearly all are unique. Instead a first pass notes the
+    hours of each station day and direction as bits. Only where there are more rows than bits does a
+    second pass look at the slots themselves.
+    """
+    series = [*STATION_DAY, "direction", "word"]
+    counts = counts.withColumn("word", F.expr("hour_of_day div 64"))
+    hours = F.expr("bit_count(bit_or(shiftleft(1L, hour_of_day % 64)))")
+    sizes = counts.groupBy(*series).agg(F.count("*").alias("row_count"), hours.alias("slot_count"))
+    suspect = F.when(F.col("row_count") > F.col("slot_count"), F.struct(*series)).alias("suspect")
+    month = month_of("service_date").alias("month")
+    first_pass = checkpointed(sizes.groupBy("line_id", month, suspect).agg(*sums_of("row_count", "slot_count")))
+
     slots = (
-        counts.groupBy(*SLOT, "riders")
-        .count()
+        counts.join(staged(first_pass.where("suspect IS NOT NULL").select("suspect.*")), series, "left_semi")
+        .groupBy(*SLOT, "riders")
+        .agg((F.count("*") - 1).alias("copies"))
         .groupBy(*SLOT)
         .agg(
-            F.sum("count").alias("rows"),
-            F.count("*").alias("values"),
-            F.sum((F.col("count") - 1) * F.col("riders")).alias("copy_riders"),
+            (F.count("*") > 1).alias("conflicting"),
+            F.sum("copies").alias("copy_rows"),
+            F.sum(F.col("copies") * F.col("riders")).alias("copy_riders"),
         )
     )
-    months = slots.groupBy("line_id", month_of("service_date").alias("period")).agg(
-        F.sum("rows").alias("row_count"),
-        F.count("*").alias("slot_count"),
-        F.count_if(F.col("rows") > 1).alias("repeated_slots"),
-        F.count_if(F.col("values") > 1).alias("conflicting_slots"),
-        F.sum(F.col("rows") - F.col("values")).alias("copy_rows"),
-        F.sum("copy_riders").alias("copy_riders"),
+    repeats = slots.groupBy("line_id", month).agg(
+        F.count_if(F.expr("conflicting OR copy_rows > 0")).alias("repeated_slots"),
+        F.count_if("conflicting").alias("conflicting_slots"),
+        *sums_of("copy_rows", "copy_riders"),
     )
-    return months.withColumn("period", period_of("period"))
+    totals = first_pass.groupBy("line_id", "month").agg(*sums_of("row_count", "slot_count"))
+    audit = totals.join(repeats, ["line_id", "month"], "left").fillna(0)
+    return audit.withColumn("month", period_of("month")).withColumnRenamed("month", "period")

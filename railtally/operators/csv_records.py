@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railtally.operators.groups import SLICE, sliced_by_number, with_sums_before
-from railtally.sources.scratch import checkpointed
+from railtally.sources.scratch import checkpointed, staged
 
 FILE = ["path", "modified_at"]
 BLOCK = ["path", "block"]
@@ -34,7 +34,7 @@ def headers(records: DataFrame) -> DataFrame:
 
 def data_records(records: DataFrame) -> DataFrame:
     """The records below each header, cut or padded to its width. Blank ones go; record_no counts the rest."""
-    widths = headers(records).select("path", F.size("header_cells").alias("width"))
+    widths = staged(headers(records).select("path", F.size("header_cells").alias("width")))
     padding = F.array_repeat(F.lit(""), F.col("width") - F.size("cells"))
     fitted = (
         records.where("row_no > 1")
@@ -100,8 +100,8 @@ def _with_quote_state(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 def _cells(text: Column) -> Column:
     def unquoted(cell: Column) -> Column:
-        inner = F.regexp_replace(cell, rf'\A"({QUOTED_TEXT})"?', "$1")
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+        within, after = (F.regexp_extract(cell, rf'(?s)\A"({QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+        return F.when(cell.startswith('"'), F.concat(F.replace(within, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
     record = F.rtrim(text, F.lit("\r"))
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf',((?:"{QUOTED_TEXT})?[^,]*+)'), 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ColumnOrName, column
+from railtally.functions.columns import ColumnOrName, column, record, with_computed
 from railtally.functions.dates import date_in_file_name, period_of
 from railtally.functions.text import or_empty, without_spaces
 from railtally.operators.groups import top_rows
@@ -71,16 +71,13 @@ def with_layout(files: DataFrame) -> DataFrame:
     def hour_column(cell: Column, index: Column) -> Column:
         hour = F.regexp_substr(cell, F.lit("[0-9]{1,2}")).cast("int")
         taken = F.coalesce((index + 1).isin(*map(F.col, positions)), F.lit(False))
-        return F.when(hour.isNotNull() & ~taken, F.struct((index + 1).alias("position"), hour.alias("hour_of_day")))
+        return F.when(hour.isNotNull() & ~taken, record(position=index + 1, hour_of_day=hour))
 
     positions = {f"{role}_position": last_position(role) for role in ROLE_WORDS}
-    return (
-        files.withColumn("cell_roles", F.transform("header_cells", role_of))
-        .withColumns(positions)
-        .withColumn("hour_columns", F.array_compact(F.transform("header_cells", hour_column)))
-        .withColumn("usable", F.col("date_position").isNotNull() & F.col("station_position").isNotNull())
-        .drop("cell_roles")
-    )
+    files = with_computed(files, {"cell_roles": F.transform("header_cells", role_of)})
+    files = with_computed(files, positions).drop("cell_roles")
+    files = with_computed(files, {"hour_columns": F.array_compact(F.transform("header_cells", hour_column))})
+    return files.withColumn("usable", F.col("date_position").isNotNull() & F.col("station_position").isNotNull())
 
 
 def header_roles(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ordered_list, present
+from railtally.functions.columns import named, ordered_list, present, with_computed
 from railtally.functions.dates import first_day, is_iso_shaped, iso_date, last_day
 from railtally.functions.text import fill, or_empty, trimmed
 from railtally.operators.groups import SLICE, sliced_by_number, with_group_totals
@@ -21,7 +21,8 @@ def with_event_days(events: DataFrame) -> DataFrame:
     """
     start, end = trimmed("start_date"), trimmed("end_date")
     texts = {"title": trimmed("event_title"), "start_text": start, "end_text": F.when(end == "", start).otherwise(end)}
-    return events.withColumns(texts).withColumns({"start_day": iso_date("start_text"), "end_day": iso_date("end_text")})
+    days = {"start_day": iso_date("start_text"), "end_day": iso_date("end_text")}
+    return with_computed(with_computed(events, texts), days)
 
 
 def with_status(events: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def month_reports(checked: DataFrame, months: DataFrame) -> DataFrame:
         "errors": ordered_list(message, "row_no", where=invalid),
         "warnings": ordered_list(message, "row_no", where=warned),
     }
-    reports = checked.groupBy(*MONTH).agg(*[value.alias(name) for name, value in (counts | lists).items()])
+    reports = checked.groupBy(*MONTH).agg(*named(counts | lists))
     status = F.when(F.col("invalid_events") > 0, FAIL).when(F.col("warning_events") > 0, WARNING).otherwise(PASS)
     return reports.join(months, MONTH, "full").select(
         *MONTH,

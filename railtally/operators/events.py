@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.bodies import event_items
+from railtally.functions.columns import record
 from railtally.functions.dates import days_between, first_day, last_day, period_of
 from railtally.functions.text import or_empty
 from railtally.operators.event_quality import with_event_days
@@ -95,13 +96,9 @@ def month_coverage(events: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
-def _entry(**fields: Column | str) -> Column:
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
-
-
 def _holiday_entry(holiday: Column) -> Column:
     day = holiday["holiday_date"]
-    return _entry(
+    return record(
         event_id=F.date_format(day, "'HOL_'yyyyMMdd"),
         event_title=holiday["holiday_name"],
         start_date=day.cast("string"),
@@ -116,7 +113,7 @@ def _holiday_entry(holiday: Column) -> Column:
 
 
 def _item_entry(item: Column, index: Column) -> Column:
-    return _entry(
+    return record(
         event_id=F.format_string("EVT_%s_%03d", F.translate("period", "-", ""), index + 1),
         event_title=or_empty(item["colTitle"]),
         start_date=or_empty(item["colSday"]),

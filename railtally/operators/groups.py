@@ -25,8 +25,9 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return not rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession)).isEmpty()
+def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups with more rows than the limit."""
+    return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession)).select(*keys)
 
 
 def sliced_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import with_computed
 from railtally.functions.dates import delivered_date, month_of, period_of
-from railtally.functions.numbers import read_count, riders_in
+from railtally.functions.numbers import with_count_reading
 from railtally.functions.text import direction_of
 from railtally.operators.delivered_files import best_files, cell_at, with_layout
 from railtally.operators.station_names import resolve_names, with_station_names
@@ -18,10 +19,11 @@ COUNT_COLUMNS = [*MONTH, "service_date", "station_name", "direction", "hour_of_d
 def dated_records(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The records of usable candidate files that are dated within their file's period, with the file's layout."""
     layouts = checkpointed(with_layout(files).drop("header_cells")).where("usable")
-    records = rows.join(layouts, "file_id").withColumns(
-        {"service_date": delivered_date(cell_at("date_position")), "raw_name": cell_at("station_position")}
+    records = with_computed(
+        rows.join(layouts, "file_id"),
+        {"service_date": delivered_date(cell_at("date_position")), "raw_name": cell_at("station_position")},
     )
-    return records.where(F.datediff(month_of("service_date"), month_of("as_of_date")) == 0)
+    return records.where(month_of("service_date") == month_of("as_of_date"))
 
 
 def long_counts(records: DataFrame, stations: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def count_spellings(files: DataFrame, rows: DataFrame) -> DataFrame:
     layouts = with_layout(files).select("file_id", F.col("hour_columns.position").alias("positions"))
     cells = rows.join(layouts, "file_id").select("cells", F.explode("positions").alias("position"))
     spellings = cells.groupBy(cell_at("position").alias("raw_count")).agg(F.count("*").alias("cell_count"))
-    return spellings.withColumn("reading", read_count("raw_count")).select("raw_count", "reading.*", "cell_count")
+    return with_count_reading(spellings, "raw_count").select("raw_count", "outcome", "riders", "cell_count")
 
 
 def station_spellings(files: DataFrame, rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -92,4 +94,4 @@ def _unpivoted(records: DataFrame, stations: DataFrame) -> DataFrame:
     """Names and directions are settled per record, before each record turns into a row per hour."""
     direction = F.nvl2("direction_position", direction_of(cell_at("direction_position")), F.lit(ALIGHTING))
     named = with_station_names(records, stations).withColumn("direction", direction)
-    return named.select("*", F.inline("hour_columns")).withColumn("riders", riders_in(cell_at("position")))
+    return with_count_reading(named.select("*", F.inline("hour_columns")), cell_at("position"))

@@ -15,6 +15,7 @@ from railtally.vocabulary import (
     BOARDING,
     EVENING_HOURS,
     HOURS_PER_DAY,
+    MONTH,
     MORNING_HOURS,
     STATION,
     STATION_DAY,
@@ -22,6 +23,9 @@ from railtally.vocabulary import (
 
 PROFILE_SIZE = 2 * HOURS_PER_DAY
 
+# Service days commonly run to hour 24; any later hours go to further rows.
+HOURS_PER_ROW = HOURS_PER_DAY + 1
+
 
 def typical_days(counts: DataFrame, stations: DataFrame, holidays: DataFrame) -> DataFrame:
     """Mean boardings and alightings per station, day type and hour.
@@ -65,11 +69,28 @@ def commute_balance(counts: DataFrame, stations: DataFrame, holidays: DataFrame)
 
 
 def busiest_hours(counts: DataFrame, count: int = 10) -> DataFrame:
-    hours = counts.where(is_split()).groupBy(*STATION_DAY, "hour_of_day").agg(F.sum("riders").alias("total_count"))
-    order = [F.desc("total_count"), "service_date", "hour_of_day", "station_name"]
-    busiest = top_rows(hours.withColumn("month", month_of("service_date")), ["line_id", "month"], order, count)
-    return busiest.withColumn("period", period_of("month")).select(
-        "line_id", "period", "position", "station_name", "service_date", "hour_of_day", "total_count"
+    """The station hours with the most boardings and alightings in each month.
+
+    A station day's hours are summed side by side in one row, so some twenty times fewer rows are
+    shuffled and sorted. A month's best hours all lie in the days whose own best hours lead the month,
+    and only those days are taken apart again.
+    """
+    sums = [F.expr(f"sum(if(hour_of_day - first_hour = {step}, riders, NULL))") for step in range(HOURS_PER_ROW)]
+    days = (
+        counts.where(is_split())
+        .withColumn("first_hour", F.col("hour_of_day") - F.col("hour_of_day") % HOURS_PER_ROW)
+        .groupBy(*STATION_DAY, "first_hour")
+        .agg(F.array(*sums).alias("sums"))
+        .withColumns({"period": period_of("service_date"), "total_count": F.array_max("sums")})
+        .withColumn("step", F.array_position("sums", F.col("total_count")) - 1)
+    )
+    hour = F.col("first_hour") + F.col("step")
+    order = [F.desc("total_count"), "service_date", hour, "station_name"]
+    hours = top_rows(days, MONTH, order, count).select(
+        *STATION_DAY, "period", "first_hour", F.posexplode("sums").alias("step", "total_count")
+    )
+    return top_rows(hours.where("total_count IS NOT NULL"), MONTH, order, count).select(
+        *MONTH, "position", "station_name", "service_date", hour.alias("hour_of_day"), "total_count"
     )
 
 

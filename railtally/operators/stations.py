@@ -8,7 +8,7 @@ from railtally.functions.numbers import exact, percentage, quotient_or_zero
 from railtally.operators.groups import (
     SLICE,
     first_rows,
-    has_oversized_group,
+    oversized_groups,
     sliced_by_range,
     top_rows,
     with_group_totals,
@@ -34,7 +34,7 @@ def with_station_id(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 def has_large_network(stations: DataFrame) -> bool:
     """Whether some line has more stations than one task should take."""
-    return has_oversized_group(stations, ["line_id"])
+    return not oversized_groups(stations, ["line_id"]).isEmpty()
 
 
 def listed_totals(station_months: DataFrame, stations: DataFrame) -> DataFrame:

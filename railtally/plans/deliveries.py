@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from railtally.functions.dates import date_in_file_name, period_of
 from railtally.operators import csv_records, delivered_files, normalize, ridership_quality, rollups, summaries
 from railtally.parallel import side_by_side
+from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
 from railtally.sources.schemas import columns_of
 from railtally.sources.scratch import checkpointed
@@ -79,15 +80,15 @@ def ridership_normalize(
     Writes hourly_counts.parquet, daily_summary.csv, and unusable_files.json for the chosen files
     whose header gives no counts.
     """
-    tables, outputs = Tables(spark, data_dir, period), Outputs(spark, output_dir)
+    tables = Tables(spark, data_dir, period)
     files = checkpointed(delivered_files.chosen_files(tables.read("ridership_files"), period))
+    outputs = Outputs(spark, output_dir, months=files)
     counts, _ = side_by_side(
         spark,
-        lambda: write_counts(tables, outputs, files, months=files),
-        lambda: outputs.write("unusable_files.json", normalize.unusable_files(files), months=files),
+        lambda: outputs.write("hourly_counts.parquet", inputs.delivered_counts(tables, files)),
+        lambda: outputs.write("unusable_files.json", normalize.unusable_files(files)),
     )
-    daily = summaries.daily_summary(rollups.line_days(counts))
-    outputs.write("daily_summary.csv", daily, ["service_date"], months=files)
+    outputs.write("daily_summary.csv", summaries.daily_summary(rollups.line_days(counts)), ["service_date"])
     return counts.select(*normalize.COUNT_COLUMNS)
 
 
@@ -95,7 +96,7 @@ def ridership_row_issues(spark: SparkSession, data_dir: str, period: str | None
     """List every bad date, stray month, unlisted station and negative value in the chosen files."""
     tables = Tables(spark, data_dir, period)
     files = delivered_files.chosen_files(tables.read("ridership_files"), period)
-    return ridership_quality.row_issues(_checked_records(tables, files))
+    return ridership_quality.row_issues(inputs.checked_records(tables, files))
 
 
 def ridership_validation(
@@ -104,25 +105,12 @@ def ridership_validation(
     """Grade each chosen file by its findings. Writes the reports with their messages to ridership_validation.json."""
     tables = Tables(spark, data_dir, period)
     files = delivered_files.chosen_files(tables.read("ridership_files"), period)
-    return write_file_reports(tables, Outputs(spark, output_dir), files, months=files)
+    reports = ridership_quality.file_reports(files, inputs.checked_records(tables, files))
+    written = Outputs(spark, output_dir).write("ridership_validation.json", reports, ["part"])
+    return ridership_quality.report_figures(written)
 
 
 def ridership_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which counts a corrected or completed file added, removed or changed."""
     tables = Tables(spark, data_dir)
     return normalize.redelivery_diff(*tables.read_all("ridership_files", "ridership_rows", "stations"))
-
-
-def write_counts(tables: Tables, outputs: Outputs, files: DataFrame, months: DataFrame) -> DataFrame:
-    records = normalize.dated_records(files, tables.read("ridership_rows"))
-    counts = normalize.long_counts(records, tables.read("stations")).drop("file_id")
-    return outputs.write("hourly_counts.parquet", counts, months=months)
-
-
-def write_file_reports(tables: Tables, outputs: Outputs, files: DataFrame, months: DataFrame) -> DataFrame:
-    reports = ridership_quality.file_reports(files, _checked_records(tables, files))
-    return ridership_quality.report_figures(outputs.write("ridership_validation.json", reports, ["part"], months))
-
-
-def _checked_records(tables: Tables, files: DataFrame) -> DataFrame:
-    return ridership_quality.checked_records(files, tables.read("ridership_rows"), tables.read("stations"))

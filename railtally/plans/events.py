@@ -17,7 +17,7 @@ def events_ingest(
     tables = Tables(spark, data_dir, period)
     responses = tables.read("event_responses")
     calendars = events.ingest(responses, tables.read("public_holidays"), tables.read("rail_lines"))
-    written = Outputs(spark, output_dir).write("city_events.csv", calendars, ["row_no"], months=responses)
+    written = Outputs(spark, output_dir, months=responses).write("city_events.csv", calendars, ["row_no"])
     return written.drop("source_url", "collected_at", "validation_status")
 
 
@@ -27,7 +27,7 @@ def events_validate_repair(
     """Fill in blank end dates, complete relative links and give each row a status. Writes city_events.csv."""
     tables = Tables(spark, data_dir, period)
     checked = checkpointed(event_quality.validated(tables.read("city_events"), tables.read("rail_lines")))
-    Outputs(spark, output_dir).write("city_events.csv", checked.drop("issues"), ["row_no"], months=checked)
+    Outputs(spark, output_dir, months=checked).write("city_events.csv", checked.drop("issues"), ["row_no"])
     return checked.select(*MONTH, "row_no", "end_date", "detail_url", "issues", "validation_status")
 
 

@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from railtally.operators import anomalies, effects, rollups, stations, summaries
+from railtally.operators import anomalies, effects, normalize, ridership_quality, rollups, stations, summaries
 from railtally.sources.scratch import checkpointed
 from railtally.sources.tables import Tables
 
 
+def delivered_counts(tables: Tables, files: DataFrame) -> DataFrame:
+    records = normalize.dated_records(files, tables.read("ridership_rows"))
+    return normalize.long_counts(records, tables.read("stations")).drop("file_id")
+
+
+def checked_records(tables: Tables, files: DataFrame) -> DataFrame:
+    return ridership_quality.checked_records(files, *tables.read_all("ridership_rows", "stations"))
+
+
 def ridership_months(tables: Tables) -> DataFrame:
     """The months with stored counts; none if there is no store yet."""
     return summaries.months_of(tables.optional("hourly_counts"))

@@ -1,5 +1,6 @@
 """The whole way from deliveries to monthly reports, for all lines at once."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,12 +14,13 @@ from railtally.operators import (
     effects,
     event_quality,
     events,
+    ridership_quality,
     summaries,
     weather,
     weather_quality,
 )
 from railtally.parallel import side_by_side
-from railtally.plans import deliveries, reports
+from railtally.plans import inputs, reports
 from railtally.sources.formats import periods_in
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
@@ -48,7 +50,7 @@ def monthly_report_run(
     months = checkpointed(_delivered_months(tables))
     if period and months.where("file_id IS NOT NULL").isEmpty():
         raise FileNotFoundError(f"No ridership file has been delivered for {period}")
-    published = _publish(tables, Outputs(spark, output_dir), months)
+    published = _publish(tables, output_dir, months)
     return documents.overview(published.report_data, published.external_context)
 
 
@@ -58,12 +60,14 @@ def monthly_report_backfill(
     output_dir: str | None = None,
     periods_per_step: int = 12,
     max_steps: int | None = None,
+    documents_only: bool = False,
 ) -> DataFrame:
     """Publish every month that isn't finished yet, and return each month's outcome.
 
     Work goes in steps of several periods. A step ends by recording its outcomes in the store
     report_outcomes.parquet, so a stop loses one step at most. The next run skips finished months,
-    unless a better file has come since, and tries the failed ones again. `max_steps` ends a run early.
+    unless a better file has come since, and takes up the failed ones whose deliveries have changed.
+    `max_steps` ends a run early; `documents_only` keeps just the counts and the two report documents.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     ledger = outputs.store("report_outcomes.parquet")
@@ -74,7 +78,8 @@ def monthly_report_backfill(
         steps = [[]]
     for step in steps[:max_steps]:
         months = pending.where(F.col("period").isin(step))
-        ledger.upsert(_outcomes(months, _publish(tables, outputs, months).counts), ["line_id"])
+        published = _publish(tables, outputs.folder, months, documents_only)
+        ledger.replace(months.select(*MONTH), _outcomes(months, published.counts))
     return ledger.read().select(*MONTH, "outcome", "file_id", "fact_rows", "total_ridership")
 
 
@@ -110,34 +115,51 @@ def _outcomes(months: DataFrame, counts: DataFrame) -> DataFrame:
     return months.join(written, MONTH, "left").withColumn("outcome", outcome).drop("obstacle")
 
 
-def _publish(tables: Tables, outputs: Outputs, months: DataFrame) -> Published:
-    """Write all tables of the given `_delivered_months`. Each stage reads what the one before it wrote."""
-    spark, write = tables.spark, partial(outputs.write, months=months)
+def _publish(tables: Tables, output_dir: str | None, months: DataFrame, documents_only: bool = False) -> Published:
+    """Write the tables of the given `_delivered_months`. Each stage builds on what the one before it wrote."""
+    spark, keys = tables.spark, months.select(*MONTH)
+    outputs = Outputs(spark, output_dir, keys)
     stations, lines, holidays, codes = tables.read_all("stations", "rail_lines", "public_holidays", "weather_codes")
     files = delivered_files.candidate_files(tables.read("ridership_files")).join(months, [*MONTH, "file_id"])
 
+    def write(name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        return outputs.write(name, rows, order) if name in ESSENTIAL_TABLES or not documents_only else rows
+
     def ridership() -> tuple[DataFrame, reports.Summaries]:
-        written = deliveries.write_counts(tables, outputs, files.where("obstacle IS NULL"), months)
+        written = write("hourly_counts.parquet", inputs.delivered_counts(tables, files.where("obstacle IS NULL")))
         return written, reports.summarize(written, stations)
 
+    def ridership_checks() -> DataFrame:
+        checks = ridership_quality.file_reports(files, inputs.checked_records(tables, files))
+        return checkpointed(ridership_quality.report_figures(write("ridership_validation.json", checks, ["part"])))
+
     def daily_weather() -> tuple[DataFrame, DataFrame]:
-        responses = tables.read("weather_responses").join(months, MONTH, "left_semi")
-        written = write("weather_days.csv", weather.ingest(responses), ["row_no"])
-        return written, write("weather_validation.json", weather_quality.month_reports(written, months.select(*MONTH)))
+        fetched = checkpointed(weather.ingest(tables.read("weather_responses").join(keys, MONTH, "left_semi")))
+        write("weather_days.csv", fetched, ["row_no"])
+        return fetched, write("weather_validation.json", weather_quality.month_reports(fetched, keys))
 
     def calendars() -> tuple[DataFrame, DataFrame]:
-        responses = tables.optional("event_responses").join(months, MONTH, "left_semi")
+        responses = tables.optional("event_responses").join(keys, MONTH, "left_semi")
         checked = checkpointed(event_quality.validated(checkpointed(events.ingest(responses, holidays, lines)), lines))
-        written = write("city_events.csv", checked.drop("issues"), ["row_no"])
-        return written, write("events_validation.json", event_quality.month_reports(checked, months.select(*MONTH)))
+        write("city_events.csv", checked.drop("issues"), ["row_no"])
+        return checked, write("events_validation.json", event_quality.month_reports(checked, keys))
 
-    (counts, summed), (weather_days, weather_reports), (city_events, event_reports), file_reports = side_by_side(
-        spark, ridership, daily_weather, calendars, partial(deliveries.write_file_reports, tables, outputs, files, months)
+    (counts, summed), file_reports, (weather_days, weather_reports), (city_events, event_reports) = side_by_side(
+        spark, ridership, ridership_checks, daily_weather, calendars
     )
 
-    def day_context() -> DataFrame:
+    def report_data() -> DataFrame:
         classified = anomalies.classified_days(summed.daily_summary, holidays)
-        return write("day_context.csv", effects.day_context(classified, weather_days, codes, city_events), ["service_date"])
+        day_context = effects.day_context(classified, weather_days, codes, city_events)
+        days, *details = side_by_side(
+            spark,
+            partial(write, "daily_summary.csv", summed.daily_summary, ["service_date"]),
+            partial(write, "station_summary.csv", summed.station_summary, ["station_rank"]),
+            partial(write, "hourly_summary.csv", summed.hourly_summary, ["hour_of_day"]),
+            partial(write, "weekday_summary.csv", summed.weekday_summary, ["weekday"]),
+            partial(write, "day_context.csv", day_context, ["service_date"]),
+        )
+        return write("report_data.json", documents.report_data(summaries.monthly_kpis(days, holidays), *details))
 
     def external_context() -> DataFrame:
         reported = summaries.months_of(summed.daily_summary)
@@ -149,14 +171,4 @@ def _publish(tables: Tables, outputs: Outputs, months: DataFrame) -> Published:
         }
         return write("external_context.json", documents.external_context(reported, **sections))
 
-    context, days, *details = side_by_side(
-        spark,
-        external_context,
-        partial(write, "daily_summary.csv", summed.daily_summary, ["service_date"]),
-        partial(write, "station_summary.csv", summed.station_summary, ["station_rank"]),
-        partial(write, "hourly_summary.csv", summed.hourly_summary, ["hour_of_day"]),
-        partial(write, "weekday_summary.csv", summed.weekday_summary, ["weekday"]),
-        day_context,
-    )
-    data = write("report_data.json", documents.report_data(summaries.monthly_kpis(days, holidays), *details))
-    return Published(counts, data, context)
+    return Published(counts, *side_by_side(spark, report_data, external_context))

@@ -9,7 +9,7 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT line_id, period, station_name, ride_count, alight_count, total_count,
-       coalesce(round_even(10000 * total_count / nullif(sum(total_count) OVER line_month, 0), 0) / 100, 0) AS share_ratio,
+       coalesce(round_even(10000::HUGEINT * total_count / nullif(sum(total_count) OVER line_month, 0), 0) / 100, 0) AS share_ratio,
        (row_number() OVER (line_month ORDER BY total_count DESC, line_order, station_id))::INT AS station_rank, zone_name
 FROM totals
 WINDOW line_month AS (PARTITION BY line_id, period)

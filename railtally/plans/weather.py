@@ -26,11 +26,12 @@ def weather_ingest(
 
     Writes weather_days.csv, and weather_errors.json for the months without a usable response.
     """
-    responses, outputs = Tables(spark, data_dir, period).read("weather_responses"), Outputs(spark, output_dir)
+    responses = Tables(spark, data_dir, period).read("weather_responses")
+    outputs = Outputs(spark, output_dir, months=responses)
     days, _ = side_by_side(
         spark,
-        lambda: outputs.write("weather_days.csv", weather.ingest(responses), ["row_no"], months=responses),
-        lambda: outputs.write("weather_errors.json", weather.failed_months(responses), months=responses),
+        lambda: outputs.write("weather_days.csv", weather.ingest(responses), ["row_no"]),
+        lambda: outputs.write("weather_errors.json", weather.failed_months(responses)),
     )
     return days
 

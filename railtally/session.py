@@ -1,18 +1,24 @@
-"""A Spark session with the settings that suit the jobs. Results never depend on them."""
+"""The Spark settings that suit the jobs. They affect speed only, never results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that a running session accepts.
+TUNING = {
     # One network can hold a third of all rows: splitting its join partitions is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Counts compress to about a byte per row, so a few megabytes of them already deserve every core.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A task writes to all of its periods at once rather than sorting its rows by period first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+
+# Settings that must be made before a session starts.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning the query.
@@ -22,5 +28,13 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the cluster is the one that spark-submit names."""
-    builder = SparkSession.builder.appName("railtally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("railtally").config(map={**STARTUP, **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply those of the `TUNING` settings that the session's owner hasn't chosen."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -1,6 +1,7 @@
 """The output folder of a job."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ class Outputs:
     """Tables written as `<folder>/<table>.<format>/period=yyyy-MM/`, which any tool can read.
 
     Without a folder the tables go to a scratch folder that lasts as long as the application.
+    `months` has the line_id and period of all months that the job processes, so that one which now
+    gives no rows is emptied. Without it, these are the months that a table has new rows for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, months: DataFrame | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else scratch_folder(spark, "output")
+        self.months = None if months is None else months.select(*MONTH)
 
     def store(self, name: str, order: Sequence[str] = ()) -> Store:
         """A table in this folder for rows that a rerun could not derive again."""
@@ -29,38 +33,50 @@ class Outputs:
     def periods(self, name: str) -> list[str]:
         return files.list_periods(self.spark, f"{self.folder}/{name}")
 
-    def write(
-        self, name: str, rows: DataFrame, order: Sequence[str] = (), months: DataFrame | None = None
-    ) -> DataFrame:
-        """Write the rows in place of what their months held before, and return them as read back.
+    def write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Write the rows in place of what the processed months held before, and return them as read back.
 
-        Other periods, and other lines of the same period, stay. `months` (line_id, period) names all
-        months that were processed, so that one which now has no rows is emptied.
+        Other periods, and other lines of the same period, stay.
         """
         path = f"{self.folder}/{name}"
-        if not self.periods(name):
-            self._overwrite_periods(rows, path, order)
+        self._refuse_other_layouts(path)
+        stored_periods = self.periods(name)
+        if not stored_periods:
+            self._overwrite_periods(path, rows, order)
             return self._read(path, like=rows)
-
-        if months is None:
-            months = rows = checkpointed(rows)
-        months = checkpointed(months.select(*MONTH).distinct())
-        periods = periods_in(months)
-        in_periods = F.col("period").isin(periods)
-        other_lines = self._read(path, like=rows).where(in_periods).join(months, MONTH, "left_anti")
-
-        before = {period: files.list_names(self.spark, f"{path}/period={period}") for period in periods}
-        self._overwrite_periods(rows.unionByName(other_lines), path, order)
-        for period, names in before.items():
-            # Spark leaves a period alone if no row is written to it.
-            if names and names == files.list_names(self.spark, f"{path}/period={period}"):
-                rows.drop("period").where("false").write.save(f"{path}/period={period}", format_of(path), "overwrite")
-
-        written = self._read(path, like=rows).where(in_periods).join(months, MONTH, "left_semi")
-        return written.select(*rows.columns)
+        if self.months is None:
+            rows = checkpointed(rows)
+            return Outputs(self.spark, self.folder, months=rows).write(name, rows, order)
+
+        shared = [period for period in self._processed_periods if period in stored_periods]
+        if shared:
+            self._rewrite_shared_periods(path, rows, order, shared)
+        else:
+            self._overwrite_periods(path, rows, order)
+        written = self._read(path, like=rows).where(F.col("period").isin(self._processed_periods))
+        return written.join(self.months.distinct(), MONTH, "left_semi").select(*rows.columns) if shared else written
+
+    @cached_property
+    def _processed_periods(self) -> list[str]:
+        return periods_in(self.months)
+
+    def _refuse_other_layouts(self, path: str) -> None:
+        """Period folders beside the files of a store or of a plain table would hide one or the other."""
+        if any(not name.startswith(("period=", "_", ".")) for name in files.list_names(self.spark, path)):
+            raise ValueError(f"{path} holds a table that isn't laid out by period; choose another output folder")
+
+    def _rewrite_shared_periods(self, path: str, rows: DataFrame, order: Sequence[str], shared: list[str]) -> None:
+        stored = self._read(path, like=rows).where(F.col("period").isin(shared))
+        other_lines = stored.join(self.months.distinct(), MONTH, "left_anti")
+        before = {folder: files.list_names(self.spark, folder) for folder in (f"{path}/period={p}" for p in shared)}
+        self._overwrite_periods(path, rows.unionByName(other_lines), order)
+        for folder, names in before.items():
+            # Spark leaves a period alone if no row at all is written to it.
+            if files.list_names(self.spark, folder) == names:
+                rows.drop("period").where("false").write.save(folder, format_of(path), "overwrite")
 
     @staticmethod
-    def _overwrite_periods(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    def _overwrite_periods(path: str, rows: DataFrame, order: Sequence[str]) -> None:
         period_writer(rows, path, order).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
     def _read(self, path: str, like: DataFrame) -> DataFrame:

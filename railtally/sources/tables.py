@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railtally.functions.dates import first_day, last_day
+from railtally.session import tuned
 from railtally.sources import files
 from railtally.sources.formats import READ_OPTIONS, format_of, reader
 from railtally.sources.schemas import SCHEMAS, schema_of
@@ -23,7 +24,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, period: str | None = None):
         if period is not None and not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", period):
             raise ValueError(f"A period is written as yyyy-MM, not {period!r}")
-        self.spark = spark
+        self.spark = tuned(spark)
         self.folder = str(folder)
         self.period = period
 

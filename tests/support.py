@@ -43,11 +43,15 @@ def arrow_table(table, rows):
     return pa.Table.from_pylist(rows, pa.schema({name: ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()}))
 
 
+def write_table(folder, table, rows):
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), f"{folder}/{table}.parquet")
+
+
 def write_tables(folder, **tables):
     """Write a complete input folder, in which the tables that aren't given are empty."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, tables.get(table, [])), f"{folder}/{table}.parquet")
+        write_table(folder, table, tables.get(table, []))
     return str(folder)
 
 
