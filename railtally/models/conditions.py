@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import named
 from railtally.functions.dates import WEEKDAY_NAMES
 from railtally.functions.text import trimmed
 from railtally.operators.calendar import with_day_type
@@ -25,8 +26,8 @@ def with_conditions(days: DataFrame, holidays: DataFrame, weather: DataFrame, ev
     Missing or implausible weather counts as dry and calm. Rain comes in two shapes that both level
     off, so that an absurd reading weighs no more than a storm.
     """
-    crowds = event_days(events).groupBy(*LINE_DAY)
-    crowds = crowds.agg(*[F.bool_or(trimmed("category") == text).alias(name) for name, text in CROWD_CATEGORIES.items()])
+    running = {name: F.bool_or(trimmed("category") == category) for name, category in CROWD_CATEGORIES.items()}
+    crowds = event_days(events).groupBy(*LINE_DAY).agg(*named(running))
 
     holiday = F.col("day_type") == HOLIDAY
     storms = F.coalesce(if_plausible("precipitation_sum"), F.lit(0.0)) / HEAVY_RAIN_MM

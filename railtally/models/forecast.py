@@ -39,24 +39,24 @@ def backtest(
     """actual, naive and predicted for the held-out days of each station that has earlier days of the same kind."""
     totals = checkpointed(station_days.select(*STATION_DAY, "period", "total_count"))
     last_date = F.max("service_date").over(Window.partitionBy("line_id"))
-    line_days = checkpointed(
-        with_conditions(line_days_of(totals), holidays, weather, events).withColumns(
-            {"held_out": F.datediff(last_date, "service_date") < held_out_days, "day_off": F.col("day_type") != WORKING_DAY}
-        )
-    )
+    kinds = {
+        "held_out": F.datediff(last_date, "service_date") < held_out_days,
+        "day_off": F.col("day_type") != WORKING_DAY,
+    }
+    line_days = checkpointed(with_conditions(line_days_of(totals), holidays, weather, events).withColumns(kinds))
     effect = _learned_effect(line_days.where("NOT held_out")).alias("effect")
     days = with_station_id(totals, stations).join(line_days.select(*LINE_DAY, "held_out", "day_off", effect), LINE_DAY)
 
     known = F.when(~F.col("held_out"), F.col("total_count"))
     same_kind = Window.partitionBy("station_id", "day_off")
-    days = checkpointed(
-        days.withColumns({"naive": F.avg(known).over(same_kind), "usual": F.median(known / F.col("effect")).over(same_kind)})
-    )
+    naive, usual = F.avg(known).over(same_kind), F.median(known / F.col("effect")).over(same_kind)
+    days = checkpointed(days.withColumns({"naive": naive, "usual": usual}))
     predicted = F.col("usual") * F.coalesce("level", F.lit(1.0)) * F.col("effect")
     return (
         days.where("held_out AND naive IS NOT NULL")
         .join(_recent_levels(days.where("NOT held_out")), "station_id", "left")
-        .select("station_id", "service_date", F.col("total_count").alias("actual"), "naive", predicted.alias("predicted"))
+        .withColumns({"actual": F.col("total_count"), "predicted": predicted})
+        .select("station_id", "service_date", "actual", "naive", "predicted")
     )
 
 

@@ -35,7 +35,8 @@ def score_shapes(counts: DataFrame, stations: DataFrame, holidays: DataFrame) ->
         .where("total_count > 0")
         .withColumn("shape", F.transform("by_hour", lambda riders: riders / F.col("total_count")))
     )
-    days = with_day_type(with_station_id(days, stations), holidays).withColumn("day_off", F.col("day_type") != WORKING_DAY)
+    days = with_day_type(with_station_id(days, stations), holidays)
+    days = days.withColumn("day_off", F.col("day_type") != WORKING_DAY)
 
     peers = Window.partitionBy("station_id", "day_off")
     learned = {

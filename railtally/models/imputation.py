@@ -19,7 +19,8 @@ def impute_missing_days(station_days: DataFrame, stations: DataFrame, passes: in
     the same days keep fixed proportions throughout, so the fit runs on one row per such pattern and
     day, and the many complete stations of a network shrink to a single pattern.
     """
-    cells = checkpointed(with_station_id(station_days, stations).select(*MONTH, "station_id", "service_date", "total_count"))
+    listed = with_station_id(station_days, stations)
+    cells = checkpointed(listed.select(*MONTH, "station_id", "service_date", "total_count"))
     station_months = cells.groupBy(*MONTH, "station_id").agg(
         F.bit_or(_day_bit()).alias("pattern"), F.sum("total_count").alias("station_total")
     )

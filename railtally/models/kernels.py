@@ -44,9 +44,11 @@ def nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nda
     centre = points.mean(axis=0)
     centred = points - centre
     half_norms = (centred**2).sum(axis=1) / 2
-    batches = np.array_split(queries, len(queries) * len(points) // DISTANCES_AT_ONCE + 1)
-    found = [np.argpartition(half_norms - (batch - centre) @ centred.T, count - 1)[:, :count].copy() for batch in batches]
-    distances = [np.linalg.norm(batch[:, None] - points[indices], axis=2) for batch, indices in zip(batches, found)]
+    found, distances = [], []
+    for batch in np.array_split(queries, len(queries) * len(points) // DISTANCES_AT_ONCE + 1):
+        indices = np.argpartition(half_norms - (batch - centre) @ centred.T, count - 1)[:, :count].copy()
+        found.append(indices)
+        distances.append(np.linalg.norm(batch[:, None] - points[indices], axis=2))
     return np.concatenate(found), np.concatenate(distances)
 
 

@@ -58,7 +58,8 @@ def _fitted_in_slices(rows: DataFrame, passes: int) -> DataFrame:
     fit, sums = F.col("fit"), F.struct("hub", "rest")
     for factor, target, partner in STEPS * passes:
         summed = with_group_totals(rows, MONTH, {"hub": _part(fit, partner, True), "rest": _part(fit, partner, False)})
-        rows = checkpointed(summed.withColumn("fit", _rescaled(fit, sums, factor, target, partner)).select(*rows.columns))
+        rescaled = summed.withColumn("fit", _rescaled(fit, sums, factor, target, partner))
+        rows = checkpointed(rescaled.select(*rows.columns))
     return rows
 
 

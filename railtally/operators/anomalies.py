@@ -5,7 +5,7 @@ The windows here hold one month of one line or station, 31 rows at most, whateve
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import ColumnOrName, once, with_computed
@@ -152,7 +152,7 @@ def trailing_alerts(line_days: DataFrame, holidays: DataFrame) -> DataFrame:
     )
     return (
         with_day_type(line_days, holidays)
-        .withColumns({"peer_total": F.sum("total_count").over(weeks_before), "peer_days": F.count("*").over(weeks_before)})
+        .withColumns(_peer_figures(weeks_before))
         .where(F.col("peer_days") >= ALERT_MIN_DAYS)
         .withColumn("baseline", F.col("peer_total") / F.col("peer_days"))
         .withColumn("anomaly_type", _exact_class("total_count", "peer_total", F.col("peer_days")))
@@ -161,9 +161,12 @@ def trailing_alerts(line_days: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
+def _peer_figures(peers: WindowSpec) -> dict[str, Column]:
+    return {"peer_total": F.sum("total_count").over(peers), "peer_days": F.count("*").over(peers)}
+
+
 def _with_deviation(days: DataFrame, peers: Sequence[str]) -> DataFrame:
     """The class goes by the deviation as it is printed, rounded to one decimal."""
-    group = Window.partitionBy(*peers)
     total, count, deviation = F.col("peer_total"), F.col("peer_days"), F.col("deviation_percent")
     figures = {
         "baseline": total / count,
@@ -171,7 +174,7 @@ def _with_deviation(days: DataFrame, peers: Sequence[str]) -> DataFrame:
         "deviation_percent": percentage(exact("total_count") * count - total, total, 1),
     }
     label = F.when(deviation >= ANOMALY_PERCENT, SURGE).when(deviation <= -ANOMALY_PERCENT, DROP).otherwise(NORMAL)
-    days = days.withColumns({"peer_total": F.sum("total_count").over(group), "peer_days": F.count("*").over(group)})
+    days = days.withColumns(_peer_figures(Window.partitionBy(*peers)))
     return with_computed(days, figures).withColumn("anomaly_type", label)
 
 

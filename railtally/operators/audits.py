@@ -93,10 +93,13 @@ def repeated_counts(counts: DataFrame) -> DataFrame:
     month = month_of("service_date").alias("month")
     first_pass = checkpointed(sizes.groupBy("line_id", month, suspect).agg(*sums_of("row_count", "slot_count")))
 
+    # Spark moves the join below the count if the suspects are few enough to broadcast. Otherwise the
+    # count goes first, so a crowd of copies is never shuffled.
+    suspects = staged(first_pass.where("suspect IS NOT NULL").select("suspect.*"))
     slots = (
-        counts.join(staged(first_pass.where("suspect IS NOT NULL").select("suspect.*")), series, "left_semi")
-        .groupBy(*SLOT, "riders")
+        counts.groupBy(*series, "hour_of_day", "riders")
         .agg((F.count("*") - 1).alias("copies"))
+        .join(suspects, series, "left_semi")
         .groupBy(*SLOT)
         .agg(
             (F.count("*") > 1).alias("conflicting"),

@@ -25,7 +25,6 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_root(edges: DataFrame) -> DataFrame:
-    # Joining a checkpoint, not the aggregate itself, lets Spark split the partition of a hub node.
     return edges.join(checkpointed(edges.groupBy("node").agg(F.min("root").alias("least"))), "node")
 
 

@@ -12,6 +12,7 @@ from railtally.operators.events import event_days, with_event_matches
 from railtally.operators.stations import with_station_id
 from railtally.operators.weather import day_weather, with_rain, with_weather_labels
 from railtally.operators.weather_quality import sound_day_weather
+from railtally.sources.scratch import checkpointed
 from railtally.vocabulary import DROP, HOLIDAY, LINE_DAY, MONTH, NO_EVENTS, OTHER_CATEGORY, RAINY_MM, SURGE
 
 COMPARISON_WEEKS = 4
@@ -119,9 +120,10 @@ def weather_correlation(
 
     def correlation(measure: str) -> Column:
         spread = F.stddev_pop("total_count") * F.stddev_pop(measure)
-        return F.when(varies("total_count") & varies(measure), F.try_divide(F.covar_pop("total_count", measure), spread))
+        both_vary = varies("total_count") & varies(measure)
+        return F.when(both_vary, F.try_divide(F.covar_pop("total_count", measure), spread))
 
-    days = on_working_days(station_days, holidays).join(sound_day_weather(weather), LINE_DAY)
+    days = station_days.join(checkpointed(on_working_days(sound_day_weather(weather), holidays)), LINE_DAY)
     correlations = [correlation(measure).alias(name) for name, measure in CORRELATED_MEASURES.items()]
     figures = days.groupBy("line_id", "station_name").agg(F.count("*").alias("day_count"), *correlations)
     enough = figures.where(F.col("day_count") >= MIN_CORRELATION_DAYS)

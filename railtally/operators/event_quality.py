@@ -56,7 +56,7 @@ def validated(events: DataFrame, lines: DataFrame) -> DataFrame:
     link = trimmed("detail_url")
     repairs = {
         "end_date": F.when(trimmed("end_date") == "", F.col("end_text")).otherwise(F.col("end_date")),
-        "detail_url": F.when(link.startswith("/"), F.concat(or_empty("portal_url"), link)).otherwise(F.col("detail_url")),
+        "detail_url": F.coalesce(F.when(link.startswith("/"), F.concat(or_empty("portal_url"), link)), "detail_url"),
     }
     repaired = with_status(events).join(lines.select("line_id", "portal_url"), "line_id", "left").withColumns(repairs)
     return repaired.select(*columns_of("city_events"), "issues", "validation_status")

@@ -87,7 +87,8 @@ def station_spellings(files: DataFrame, rows: DataFrame, stations: DataFrame) ->
 
 def _role_cells(files: DataFrame, rows: DataFrame, role: str, name: str) -> DataFrame:
     layouts = with_layout(files).select("file_id", "line_id", F.col(f"{role}_position").alias("position"))
-    return rows.join(layouts.where("position IS NOT NULL"), "file_id").select("line_id", cell_at("position").alias(name))
+    records = rows.join(layouts.where("position IS NOT NULL"), "file_id")
+    return records.select("line_id", cell_at("position").alias(name))
 
 
 def _unpivoted(records: DataFrame, stations: DataFrame) -> DataFrame:

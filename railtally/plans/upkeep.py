@@ -113,7 +113,8 @@ def add_station_day_load(store: Store, counts: DataFrame, load_id: str) -> DataF
     if not store.has_load(load_id):
         store.accumulate(days.select("period", *STATION_DAY, *combine), STATION_DAY, combine, load_id)
     action = F.when(F.col("first_load") == load, "inserted").when(F.col("last_load") == load, "updated")
-    return store.read().select(*STATION_DAY, "ride_count", "alight_count", action.otherwise("unchanged").alias("action"))
+    table = store.read().withColumn("action", action.otherwise("unchanged"))
+    return table.select(*STATION_DAY, "ride_count", "alight_count", "action")
 
 
 def _with_touched(figures: DataFrame, months: DataFrame) -> DataFrame:

@@ -28,7 +28,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, so that reading them again doesn't repeat the work."""
+    """Compute the rows now and cut their lineage, so that reading them again doesn't repeat the work.
+
+    This also readies the small side of a join with a hot key: Spark splits a skewed partition only
+    if both sides come straight from a shuffle, not from an aggregate or window on the same key.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

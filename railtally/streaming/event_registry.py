@@ -25,10 +25,9 @@ def stream_event_registry(
 
 def registry_entries(responses: DataFrame) -> DataFrame:
     """First and last go by when a response was fetched, not when it arrived. Entries are filed by their start."""
-    item = F.col("item")
-    sightings = responses.select("*", F.posexplode_outer(event_items("body")).alias("index", "item")).withColumns(
-        {"event_title": trimmed(item["colTitle"]), "start_date": trimmed(item["colSday"]), "end": trimmed(item["colEday"])}
-    )
+    members = {"event_title": "colTitle", "start_date": "colSday", "end": "colEday"}
+    items = responses.select("*", F.posexplode_outer(event_items("body")).alias("index", "item"))
+    sightings = items.withColumns({name: trimmed(F.col("item")[member]) for name, member in members.items()})
     in_order = F.struct("fetched_at", "response_id", "index", "end")
     return (
         sightings.where(F.col("event_title") != "")

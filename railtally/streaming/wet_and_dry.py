@@ -34,7 +34,8 @@ def stream_ridership_weather_join(
         demand.replace_periods(_demand_by_sky(hours.read(touched), rain.read(touched)), touched, load_id)
 
     counts = arrivals.stream(spark, data_dir, "hourly_counts").select(*LINE_DAY, "direction", "hour_of_day", "riders")
-    weather = arrivals.stream(spark, data_dir, "weather_days").select(*MONTH, "row_no", "weather_date", "precipitation_sum")
+    weather = arrivals.stream(spark, data_dir, "weather_days")
+    weather = weather.select(*MONTH, "row_no", "weather_date", "precipitation_sum")
     return arrivals.feed(counts.unionByName(weather, allowMissingColumns=True), apply_batch, demand)
 
 

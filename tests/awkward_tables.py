@@ -20,7 +20,8 @@ NAMES = {
 LINES = [1, 2, 3, 9]
 STORED_PERIODS = ["2023-02", "2023-12", "2024-01", "2024-02", "2024-03", "2024-05"]
 DELIVERED_PERIODS = ["2024-02", "2024-05", "2024-06", "2024-07"]
-HOLIDAYS = ["2023-12-25", "2024-01-01", "2024-02-09", "2024-02-10", "2024-02-11", "2024-03-01", "2024-05-05", "2024-06-06"]
+HOLIDAYS = "2023-12-25 2024-01-01 2024-02-09 2024-02-10 2024-02-11 2024-03-01 2024-05-05 2024-06-06".split()
+CODES = {0: "맑음", 3: "흐림", 61: "비"}
 
 HEADERS = [
     ["일자", "역명", "구분", "07시~08시", "08시~09시", "18~19", "24시"],
@@ -61,7 +62,7 @@ def awkward_tables(seed):
         "rail_lines": [_line(line) for line in (1, 2, 3, 4)],
         "stations": [{**station, "line_order": chance.randrange(0, 20, 2)} for station in stations],
         "public_holidays": [{"holiday_date": date.fromisoformat(day), "holiday_name": "쉬는 날"} for day in HOLIDAYS],
-        "weather_codes": [{"weather_code": code, "weather_name": name} for code, name in {0: "맑음", 3: "흐림", 61: "비"}.items()],
+        "weather_codes": [{"weather_code": code, "weather_name": name} for code, name in CODES.items()],
         "ridership_files": files,
         "ridership_rows": rows,
         "weather_responses": _responses(chance, _weather_body),
@@ -103,26 +104,26 @@ def _counts(chance):
                     for _ in range(chance.randint(3, 9)):
                         direction = chance.choice(["승차", "승차", "하차", "하차", "합계"])
                         riders, hour = level * chance.choice([0, 0, 5, 10]), first_hour + chance.randint(0, 4)
-                        rows.append(count_row(day, riders, name, direction, hour, line, chance.choice([0, 1, 1, 2, 70])))
+                        days_late = chance.choice([0, 1, 1, 2, 70])
+                        rows.append(count_row(day, riders, name, direction, hour, line, days_late))
     return rows + chance.sample(rows, 300)
 
 
 def _deliveries(chance):
     months = [(line, period) for line in LINES for period in DELIVERED_PERIODS]
-    plans = [
-        (line, period, chance.choice(HEADERS), chance.choice(["15.csv", "28.csv", "28.csv", "289.csv", "29.CSV", "29.tmp"]))
-        for line, period in months
-        for _ in range(3)
-    ]
+    endings = ["15.csv", "28.csv", "28.csv", "289.csv", "29.CSV", "29.tmp"]
+    plans = [(*month, chance.choice(HEADERS), chance.choice(endings)) for month in months for _ in range(3)]
     plans += [(line, period, header, "29.csv") for (line, period), header in zip(months[5::2], BROKEN_HEADERS)]
-    plans += [(1, "2024-02", HEADERS[0], "30.csv"), (1, "2024-02", HEADERS[0], ".csv"), (4, "2024-06", HEADERS[0], "30.csv")]
+    plans += [(1, "2024-02", HEADERS[0], undated) for undated in ("30.csv", ".csv")]
+    plans.append((4, "2024-06", HEADERS[0], "30.csv"))
 
     files, rows = [], []
     for file_id, (line, period, header, ending) in zip(chance.sample(range(1000), len(plans)), plans):
-        name = f"2호선_{period.replace('-', '')}{ending}"
-        files.append({"file_id": file_id, "line_id": line, "file_name": name, "received_at": _moment(chance), "header_cells": header})
+        file = {"file_id": file_id, "line_id": line, "file_name": f"2호선_{period.replace('-', '')}{ending}"}
+        files.append({**file, "received_at": _moment(chance), "header_cells": header})
         records = [_record(chance, header or ["일자"], period) for _ in range(0 if line == 4 else 60)]
-        rows += [{"file_id": file_id, "row_no": 2 + 3 * n, "cells": cells} for n, cells in enumerate(records + records[:3])]
+        records += records[:3]
+        rows += [{"file_id": file_id, "row_no": 2 + 3 * n, "cells": cells} for n, cells in enumerate(records)]
     rows.append({"file_id": 5000, "row_no": 2, "cells": ["2024-06-01", "솔빛", "승차", "1"]})
     return files, chance.sample(rows, len(rows))
 
@@ -147,7 +148,7 @@ def _responses(chance, body):
     months = [(line, period) for line in [*LINES, 4] for period in DELIVERED_PERIODS]
     asked = [month for month in months for _ in range(chance.choice([0, 2, 2, 3, 3, 4, 4]))]
     return [
-        {"response_id": number, "line_id": line, "period": period, "fetched_at": _moment(chance), "body": body(chance, period)}
+        dict(response_id=number, line_id=line, period=period, fetched_at=_moment(chance), body=body(chance, period))
         for number, (line, period) in zip(chance.sample(range(1000), len(asked)), asked)
     ]
 
@@ -177,7 +178,8 @@ def _event_body(chance, period):
             "colEday": row["end_date"],
             "colCate": row["category"],
         }
-        return _mostly(chance, {key: value for key, value in members.items() if chance.random() < 0.9}, [3, None, "{}", [], {}])
+        most_members = {key: value for key, value in members.items() if chance.random() < 0.9}
+        return _mostly(chance, most_members, [3, None, "{}", [], {}])
 
     items = [item(row) for row in _event_month(chance, period)]
     return _damaged(chance, {"list": items + items[:2]}, [{"list": []}, {"list": {"idx": 1}}, {"list": "[{}]"}, {}])
@@ -216,7 +218,8 @@ def _event_month(chance, period):
     def row(number):
         start = _days(period)[0] + timedelta(chance.choice([-40, -1, 0, 0, 3, 5, 9, 14, 20, 28, 31]))
         end = start + timedelta(chance.choice([0, 0, 1, 2, 5, 45, -1]))
-        link = f"{chance.choice(['/n?', ' /n?', 'https://city.example/n?'])}eventSeq={chance.choice(['', '0'])}{chance.randint(1, 40)}"
+        page = chance.choice(["/n?", " /n?", "https://city.example/n?"])
+        link = f"{page}eventSeq={chance.choice(['', '0'])}{chance.randint(1, 40)}"
         return {
             "event_id": f"EVT_{period.replace('-', '')}_{number:03d}",
             "event_title": chance.choice(TITLES),

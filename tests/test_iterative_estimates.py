@@ -45,7 +45,8 @@ def test_robust_baselines(spark, folder):
         for day in group:
             percent = 100 * day["total_count"] / baseline if baseline else 100
             label = "급증" if percent >= 115 else "급감" if percent <= 85 else "정상"
-            expected.append((day["line_id"], day["service_date"], day["day_type"], day["total_count"], float(baseline), label))
+            given = [day[name] for name in ("line_id", "service_date", "day_type", "total_count")]
+            expected.append((*given, float(baseline), label))
     assert_same_rows(days.robust_day_baselines(spark, folder).collect(), expected)
 
 
@@ -141,7 +142,8 @@ def lopsided_dir(tmp_path):
         for place, flow in enumerate(flows)
         for direction, riders in zip(["승차", "하차"], flow)
     ]
-    stations = [row for line, flows in lines.items() for row in station_rows(*[f"S{n}" for n in range(len(flows))], line=line)]
+    names = {line: [f"S{place}" for place in range(len(flows))] for line, flows in lines.items()}
+    stations = [row for line in lines for row in station_rows(*names[line], line=line)]
     return write_tables(tmp_path, hourly_counts=counts, stations=stations)
 
 
@@ -158,7 +160,8 @@ def test_section_loads_on_a_large_network(spark, lopsided_dir, tiny_groups):
 def test_factor_model(spark, folder):
     usable = """
         SELECT *, EXISTS (
-            SELECT 1 FROM matched_events m WHERE m.line_id = a.line_id AND m.service_date = a.service_date AND category = '축제'
+            SELECT 1 FROM matched_events m
+            WHERE m.line_id = a.line_id AND m.service_date = a.service_date AND category = '축제'
         ) AS festival, day_type <> '평일' AS day_off
         FROM day_anomalies a JOIN sound_day_weather USING (line_id, service_date) WHERE total_count > 0
     """

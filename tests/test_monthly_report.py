@@ -42,7 +42,8 @@ def test_the_returned_figures_are_those_of_the_documents(published):
         report = data[row[:2]]
         assert report["total_ridership"] == row.total_ridership
         assert len(report["anomalies"]) == row.surge_count + row.drop_count
-        assert [station["station_rank"] for station in report["top_stations"]] == [1, 2, 3, 4, 5][: len(report["top_stations"])]
+        ranks = [station["station_rank"] for station in report["top_stations"]]
+        assert ranks == [1, 2, 3, 4, 5][: len(ranks)]
         assert context[row[:2]]["weather_summary"]["representative_weather"] == row.representative_weather
 
 
@@ -75,8 +76,8 @@ def test_starting_from_the_written_summaries_changes_nothing(spark, published, j
 
 def test_the_written_caches_validate_as_they_did(spark, published):
     folder, _ = published
-    for job, name in {weather.weather_validation: "weather_validation.json", events.events_validation: "events_validation.json"}.items():
-        written = documents(folder, name)
+    for job in (weather.weather_validation, events.events_validation):
+        written = documents(folder, f"{job.__name__}.json")
         for row in job(spark, folder).collect():
             assert {"period": row.period, **written[row[:2]]}.items() >= row.asDict().items()
 
@@ -95,9 +96,10 @@ def test_a_period_without_a_ridership_file_is_an_error(spark, awkward_dir):
         monthly_report.monthly_report_run(spark, awkward_dir, period="2020-01")
 
 
-def test_a_stopped_backfill_skips_finished_months_and_redoes_half_written_ones(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_backfill_skips_finished_months_and_redoes_the_rest(spark, awkward_dir, tmp_path, monkeypatch):
     def backfill(data_dir=awkward_dir):
-        return monthly_report.monthly_report_backfill(spark, data_dir, tmp_path, periods_per_step=2, documents_only=True)
+        options = {"periods_per_step": 2, "documents_only": True}
+        return monthly_report.monthly_report_backfill(spark, data_dir, tmp_path, **options)
 
     def in_the_second_step(outputs, name, *_):
         return name == "report_data.json" and bool(outputs.periods(name))

@@ -28,7 +28,8 @@ def folder(tmp_path_factory):
 
 def test_report_data(spark, folder):
     full, bare = sorted(reports.report_data(spark, folder).collect())
-    assert (full.period_ko, full.total_ridership, full.weekday_average, full.weekend_average) == ("2024년 3월", 5400, 1000, 400)
+    assert (full.period_ko, full.total_ridership) == ("2024년 3월", 5400)
+    assert (full.weekday_average, full.weekend_average) == (1000, 400)
     assert [station.station_name for station in full.top_stations] == ["솔빛", "나루", "한들", "물결"]
     assert [station.station_rank for station in full.bottom_stations] == [4, 3, 2, 1]
     assert [day.weekday_ko for day in full.weekday_data] == list("월화수목금토")
@@ -75,6 +76,8 @@ def test_day_context_needs_a_daily_summary_but_neither_weather_nor_events(spark,
 
 def test_the_class_of_a_day_goes_by_its_printed_deviation(spark, tmp_path):
     pairs = {1: (2299, 1701), 2: (2297, 1703)}
-    counts = [count_row(date(2024, 3, 4 + n), riders, line=line) for line, pair in pairs.items() for n, riders in enumerate(pair)]
+    counts = [
+        count_row(date(2024, 3, 4 + n), riders, line=line) for line in pairs for n, riders in enumerate(pairs[line])
+    ]
     classified = sorted(days.day_anomalies(spark, write_tables(tmp_path, hourly_counts=counts)).collect())
     assert [row[-2:] for row in classified] == [(15.0, "급증"), (-15.0, "급감"), (14.8, "정상"), (-14.8, "정상")]

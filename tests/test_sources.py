@@ -17,7 +17,10 @@ from tests.support import Stopped, assert_same_rows, frame, spark_settings, stop
 FORMATS = ["parquet", "csv", "json"]
 
 # Texts made up to trip a CSV writer or reader.
-TRICKY_TEXTS = [None, "", " ", " a ", "a,b", '"', '""', '"a"', "a\nb", "a\r\nb", "a\r", "a\\", '\\"', "#a", "007", "한글 🎈"]
+TRICKY_TEXTS = [
+    *[None, "", " ", " a ", "a,b", '"', '""', '"a"'],
+    *["a\nb", "a\r\nb", "a\r", "a\\", '\\"', "#a", "007", "한글 🎈"],
+]
 
 
 def months(spark, *rows):

@@ -82,7 +82,8 @@ def test_late_rows_join_and_split_outages(spark, tmp_path):
     stream = Stream(spark, tmp_path, gate_outages.stream_gate_outages, stations=station_rows("A"))
 
     def runs(riders, *hours):
-        return [row[2:] for row in stream.after(hourly_counts=[count_row("2024-03-01", riders, hour=hour) for hour in hours])]
+        counts = [count_row("2024-03-01", riders, hour=hour) for hour in hours]
+        return [row[2:] for row in stream.after(hourly_counts=counts)]
 
     assert runs(0, 6, 7, 8, 10, 11, 12, 13, 20, 21, 22) == [(10, 13)]
     assert runs(0, 9, 19) == [(7, 13), (19, 21)]
@@ -93,10 +94,10 @@ def test_weather_that_lands_later_reclassifies_its_day(spark, tmp_path):
     stream = Stream(spark, tmp_path, wet_and_dry.stream_ridership_weather_join)
 
     def reading(row_no, rain, period="2024-03"):
-        return {"line_id": 1, "period": period, "row_no": row_no, "weather_date": date(2024, 3, 1), "precipitation_sum": rain}
+        return dict(line_id=1, period=period, row_no=row_no, weather_date=date(2024, 3, 1), precipitation_sum=rain)
 
-    counts = [count_row("2024-03-01", 5)] * 2
-    assert stream.after(hourly_counts=counts, weather_days=[reading(1, 9.0, "2024-02")]) == [(1, "2024-03", "unknown", 8, 1, 10)]
+    stream.land(hourly_counts=[count_row("2024-03-01", 5)] * 2)
+    assert stream.after(weather_days=[reading(1, 9.0, "2024-02")]) == [(1, "2024-03", "unknown", 8, 1, 10)]
     assert stream.after(weather_days=[reading(5, 0.1), reading(6, 0.0)]) == [(1, "2024-03", "wet", 8, 1, 10)]
     assert stream.after(weather_days=[reading(4, 0.0)]) == [(1, "2024-03", "dry", 8, 1, 10)]
 
@@ -105,7 +106,7 @@ def test_the_registry_goes_by_fetch_time_not_by_arrival(spark, tmp_path):
     def response(number, *ends):
         items = [{"colTitle": " 등불 ", "colSday": "미정", "colEday": end} for end in ends]
         body = json.dumps({"list": [*items, {"colTitle": ""}]})
-        return {"response_id": number, "line_id": 1, "period": "2024-03", "fetched_at": datetime(2024, 3, number), "body": body}
+        return dict(response_id=number, line_id=1, period="2024-03", fetched_at=datetime(2024, 3, number), body=body)
 
     stream = Stream(spark, tmp_path, event_registry.stream_event_registry)
     assert stream.after(event_responses=[response(9, "2024-03-09", "")]) == [(1, "등불", "미정", "미정", 2, 9)]
@@ -115,15 +116,15 @@ def test_the_registry_goes_by_fetch_time_not_by_arrival(spark, tmp_path):
 def test_only_a_better_file_replaces_a_month_even_with_nothing(spark, tmp_path, monkeypatch):
     def file(number, as_of, header=("일자", "역명", "8시")):
         received = datetime(2024, 7, number)
-        return {"file_id": number, "line_id": 1, "file_name": f"{as_of}.csv", "received_at": received, "header_cells": header}
+        return dict(file_id=number, line_id=1, file_name=f"{as_of}.csv", received_at=received, header_cells=header)
 
     rows = [{"file_id": number, "row_no": 2, "cells": [f"2024060{number}", "A", "5"]} for number in (1, 2, 3)]
     stream = Stream(spark, tmp_path, deliveries.stream_ridership_deliveries, ridership_rows=rows)
 
-    def between_counts_and_held_files(_spark, folder, *_):
+    def after_the_counts(_spark, folder, *_):
         return "held_files.parquet" in folder
 
-    with stop_at(monkeypatch, files, "publish_text", between_counts_and_held_files), pytest.raises(StreamingQueryException):
+    with stop_at(monkeypatch, files, "publish_text", after_the_counts), pytest.raises(StreamingQueryException):
         stream.after(ridership_files=[file(1, "20240630")])
     assert_same_rows(stream.after(ridership_files=[file(2, "20240615")]), [(1, date(2024, 6, 1), 1, 1, 0, 5)])
     assert stream.after(ridership_files=[file(3, "20240630", header=None)]) == []
