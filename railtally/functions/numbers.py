@@ -74,13 +74,13 @@ def with_count_reading(rows: DataFrame, cell: ColumnOrName) -> DataFrame:
         F.when(odd == "", "blank")
         .when(~odd.rlike(NUMBER) | whole.isNull(), "unreadable")
         .when(odd.rlike(NEGATIVE_NUMBER), "negative")
-        .when(F.length(F.rtrim(digits, F.lit("0"))) > F.greatest(point, F.lit(0)), "truncated")
+        .when(F.length(F.btrim(digits, F.lit("0"))) > F.greatest(point, F.lit(0)), "truncated")
         .otherwise("whole")
     )
     return (
         rows.withColumn("_text", F.replace(or_empty(cell), F.lit(",")))
         .withColumn("_odd", F.when(~text.rlike(PLAIN_COUNT), trimmed(text)))
-        .withColumn("_digits", F.ltrim(F.concat(before, after), F.lit("0")))
+        .withColumn("_digits", F.regexp_replace(F.concat(before, after), r"\A0+", ""))
         .withColumn("_point", F.length(digits) - F.length(after) + shift)
         .withColumn("_whole", whole_part)
         .select(*rows.columns, outcome.alias("outcome"), F.coalesce(whole, F.lit(0)).alias("riders"))

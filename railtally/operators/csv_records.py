@@ -103,6 +103,6 @@ def _cells(text: Column) -> Column:
         within, after = (F.regexp_extract(cell, rf'(?s)\A"({QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
         return F.when(cell.startswith('"'), F.concat(F.replace(within, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
-    record = F.rtrim(text, F.lit("\r"))
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf',((?:"{QUOTED_TEXT})?[^,]*+)'), 1)
     return F.when(text.contains('"'), F.transform(quoted_cells, unquoted)).otherwise(F.split(record, ","))
