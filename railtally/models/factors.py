@@ -36,6 +36,8 @@ def fit_factors(
         days, mean = day_count.to_numpy(), np.stack(means)
         scatter = np.stack(covariances).reshape(-1, size, size) * days[:, None, None]
         weights = np.linalg.solve(scatter[:, :-1, :-1] + penalty * np.eye(size - 1), scatter[:, :-1, -1:])[:, :, 0]
+        # An input that never varies gets exactly 0, not the rounding error of its covariances.
+        weights[scatter.diagonal(axis1=1, axis2=2)[:, :-1] < 1e-12] = 0.0
         residual = np.column_stack([-weights, np.ones(len(days))])
         squared_errors = np.einsum("li,lij,lj->l", residual, scatter, residual).clip(min=0)
         intercept = (residual * mean).sum(axis=1)

@@ -9,7 +9,7 @@ from railtally.functions.numbers import with_count_reading
 from railtally.functions.text import direction_of
 from railtally.operators.delivered_files import best_files, cell_at, with_layout
 from railtally.operators.station_names import resolve_names, with_station_names
-from railtally.sources.scratch import checkpointed
+from railtally.sources.scratch import staged
 from railtally.vocabulary import ALIGHTING, MONTH
 
 SLOT = ["line_id", "service_date", "station_name", "direction", "hour_of_day"]
@@ -18,7 +18,7 @@ COUNT_COLUMNS = [*MONTH, "service_date", "station_name", "direction", "hour_of_d
 
 def dated_records(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The records of usable candidate files that are dated within their file's period, with the file's layout."""
-    layouts = checkpointed(with_layout(files).drop("header_cells")).where("usable")
+    layouts = staged(with_layout(files).where("usable").drop("header_cells"))
     records = with_computed(
         rows.join(layouts, "file_id"),
         {"service_date": delivered_date(cell_at("date_position")), "raw_name": cell_at("station_position")},

@@ -32,9 +32,9 @@ def sums_of(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def line_days(counts: DataFrame) -> DataFrame:
-    """Per line and date: period, ride_count, alight_count, unsplit_count, total_count and row_count."""
-    return _finished(counts.groupBy(*LINE_DAY).agg(*_measures()), "service_date")
+def line_days(counts: DataFrame, *more: Column) -> DataFrame:
+    """Per line and date: period, ride_count, alight_count, unsplit_count, total_count, row_count and `more`."""
+    return _finished(counts.groupBy(*LINE_DAY).agg(*_measures(), *more), "service_date")
 
 
 def station_days(counts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import named
 from railtally.functions.text import clean_station_name
 from railtally.sources.scratch import checkpointed, staged
 
@@ -19,15 +20,25 @@ def resolve_names(spellings: DataFrame, stations: DataFrame) -> DataFrame:
     contained in it. Testing every spelling against every station would be quadratic on a large
     network, so each side is cut into pieces and the two are matched by equality instead.
     """
-    spellings = checkpointed(spellings.withColumn("cleaned", clean_station_name("raw_name")))
-    texts = spellings.select("line_id", "cleaned").where(F.col("cleaned") != "")
+    numbered = checkpointed(
+        spellings.withColumns({"cleaned": clean_station_name("raw_name"), "number": F.monotonically_increasing_id()})
+    )
+    texts = numbered.select("line_id", "cleaned", "number").where(F.col("cleaned") != "")
     station = F.struct("line_order", "station_id", "station_name", "station_code", "zone_name")
     names = stations.select("line_id", "station_name", station.alias("station"))
 
-    within_names = _pieces(names, "station_name", texts, "cleaned").join(texts, ["line_id", "cleaned"], "left_semi")
-    around_names = _pieces(texts, "cleaned", names, "station_name").join(names, ["line_id", "station_name"])
-    first = within_names.unionByName(around_names).groupBy("line_id", "cleaned").agg(F.min("station").alias("station"))
-
+    containing = (
+        _pieces(names, "station_name", texts, "cleaned")
+        .groupBy("line_id", "cleaned")
+        .agg(F.min("station").alias("containing"))
+        .join(texts, ["line_id", "cleaned"], "left_semi")
+    )
+    contained = (
+        _pieces(texts, "cleaned", names, "station_name")
+        .join(names, ["line_id", "station_name"])
+        .groupBy("number")
+        .agg(F.min("station").alias("contained"))
+    )
     resolved = {
         "station_name": F.coalesce("station.station_name", "cleaned"),
         "listed": F.col("station").isNotNull(),
@@ -35,7 +46,12 @@ def resolve_names(spellings: DataFrame, stations: DataFrame) -> DataFrame:
         "zone_name": F.coalesce("station.zone_name", F.lit(UNLISTED_ZONE)),
         "line_order": F.coalesce("station.line_order", F.lit(UNLISTED_ORDER)),
     }
-    return spellings.join(first, ["line_id", "cleaned"], "left").withColumns(resolved).drop("cleaned", "station")
+    return (
+        numbered.join(containing, ["line_id", "cleaned"], "left")
+        .join(contained, "number", "left")
+        .withColumn("station", F.least("containing", "contained"))
+        .select(*spellings.columns, *named(resolved))
+    )
 
 
 def with_station_names(records: DataFrame, stations: DataFrame) -> DataFrame:
@@ -46,7 +62,7 @@ def with_station_names(records: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _pieces(wholes: DataFrame, whole: str, parts: DataFrame, part: str) -> DataFrame:
-    """Add, under the name `part`, every stretch of `whole` that is as long as some part of the same line."""
+    """In place of `whole`, under the name `part`, each of its stretches that is as long as some part of the line."""
     lengths = parts.select("line_id", F.length(part).alias("part_length")).distinct()
     last_start = F.length(whole) - F.col("part_length") + 1
     return (
@@ -54,5 +70,5 @@ def _pieces(wholes: DataFrame, whole: str, parts: DataFrame, part: str) -> DataF
         .where(last_start >= 1)
         .withColumn("part_start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn(part, F.substring(whole, "part_start", "part_length"))
-        .drop("part_start", "part_length")
+        .drop(whole, "part_start", "part_length")
     )

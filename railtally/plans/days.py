@@ -36,7 +36,7 @@ def day_weather_labels(spark: SparkSession, data_dir: str, period: str | None =
     """Describe the weather of every ridership day in words, and give its rain."""
     tables = Tables(spark, data_dir, period)
     days = inputs.line_days(tables).select(*LINE_DAY)
-    return weather.with_weather_labels(days, tables.read("weather_days"), tables.read("weather_codes"))
+    return weather.with_weather_labels(days, tables.read("weather_days"), inputs.weather_codes(tables))
 
 
 def day_event_matches(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:

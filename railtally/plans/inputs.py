@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame
 from railtally.operators import anomalies, effects, normalize, ridership_quality, rollups, stations, summaries
 from railtally.sources.scratch import checkpointed
 from railtally.sources.tables import Tables
+from railtally.sources.weather_codes import standard_weather_codes
+
+
+def weather_codes(tables: Tables) -> DataFrame:
+    return tables.read("weather_codes") if tables.has("weather_codes") else standard_weather_codes(tables.spark)
 
 
 def delivered_counts(tables: Tables, files: DataFrame) -> DataFrame:
@@ -39,7 +44,8 @@ def classified_days(tables: Tables) -> DataFrame:
 
 def day_context(tables: Tables, days: DataFrame) -> DataFrame:
     classified = anomalies.classified_days(days, tables.read("public_holidays"))
-    return effects.day_context(classified, *map(tables.optional, ["weather_days", "weather_codes", "city_events"]))
+    weather, events = tables.optional("weather_days"), tables.optional("city_events")
+    return effects.day_context(classified, weather, weather_codes(tables), events)
 
 
 def ranked_stations(tables: Tables) -> DataFrame:

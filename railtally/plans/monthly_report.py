@@ -78,7 +78,7 @@ def monthly_report_backfill(
         steps = [[]]
     for step in steps[:max_steps]:
         months = pending.where(F.col("period").isin(step))
-        published = _publish(tables, outputs.folder, months, documents_only)
+        published = _publish(tables.within(step), outputs.folder, months, documents_only)
         ledger.replace(months.select(*MONTH), _outcomes(months, published.counts))
     return ledger.read().select(*MONTH, "outcome", "file_id", "fact_rows", "total_ridership")
 
@@ -119,7 +119,8 @@ def _publish(tables: Tables, output_dir: str | None, months: DataFrame, document
     """Write the tables of the given `_delivered_months`. Each stage builds on what the one before it wrote."""
     spark, keys = tables.spark, months.select(*MONTH)
     outputs = Outputs(spark, output_dir, keys)
-    stations, lines, holidays, codes = tables.read_all("stations", "rail_lines", "public_holidays", "weather_codes")
+    stations, lines, holidays = tables.read_all("stations", "rail_lines", "public_holidays")
+    codes = inputs.weather_codes(tables)
     files = delivered_files.candidate_files(tables.read("ridership_files")).join(months, [*MONTH, "file_id"])
 
     def write(name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:

@@ -8,10 +8,25 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.operators import charts, documents, prose, rollups, stations, summaries, weather
+from railtally.operators import (
+    charts,
+    delivered_files,
+    documents,
+    event_quality,
+    pages,
+    prose,
+    ridership_quality,
+    rollups,
+    stations,
+    summaries,
+    weather,
+    weather_quality,
+)
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
+from railtally.sources.scratch import checkpointed
 from railtally.sources.tables import Tables
+from railtally.vocabulary import MONTH
 
 
 class Summaries(NamedTuple):
@@ -37,7 +52,7 @@ def chart_series(
 ) -> DataFrame:
     """Give the points, highlights and axis limits of the station, hour, weekday and day charts."""
     tables = Tables(spark, data_dir, period)
-    days, *others = _summaries(tables, from_summaries)
+    days, *others = tables.read_all(*Summaries._fields) if from_summaries else _summaries(tables)
     return charts.chart_series(*others, weather.with_rain(days, tables.optional("weather_days")))
 
 
@@ -45,15 +60,29 @@ def report_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
 ) -> DataFrame:
     """Gather the figures of each stored month into one nested document. Writes report_data.json."""
-    reports, _ = _documents(Tables(spark, data_dir, period), from_summaries=False)
+    tables = Tables(spark, data_dir, period)
+    reports = _report_data(tables, _summaries(tables))
     return Outputs(spark, output_dir).write("report_data.json", reports).drop("report_date")
 
 
+def external_context(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
+) -> DataFrame:
+    """Gather each stored month's weather summary and quality reports into one document. Writes external_context.json.
+
+    The ridership report is null for a month without a delivered file.
+    """
+    tables = Tables(spark, data_dir, period)
+    contexts = _external_context(tables, checkpointed(inputs.ridership_months(tables)), with_quality=True)
+    return Outputs(spark, output_dir).write("external_context.json", contexts)
+
+
 def narrative_facts(
     spark: SparkSession, data_dir: str, period: str | None = None, from_summaries: bool = False
 ) -> DataFrame:
     """Pick what each month's prose cites: its extreme stations, peak hours, rainy drops and event surges."""
-    reports, _ = _documents(Tables(spark, data_dir, period), from_summaries)
+    tables = Tables(spark, data_dir, period)
+    reports = tables.read("report_data") if from_summaries else _report_data(tables, _summaries(tables))
     return documents.narrative_facts(reports)
 
 
@@ -81,21 +110,56 @@ def report_writer_brief(
     return Outputs(spark, output_dir).write("writer_brief.json", briefs)
 
 
-def _summaries(tables: Tables, from_summaries: bool) -> Summaries:
+def report_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: str | None = None,
+    from_summaries: bool = False,
+) -> DataFrame:
+    """Present each month's figures, bar charts and narrative as a web page. Writes one file per month to pages/."""
+    tables = Tables(spark, data_dir, period)
     if from_summaries:
-        return Summaries(*tables.read_all(*Summaries._fields))
-    return summarize(tables.read("hourly_counts"), tables.read("stations"))
+        parts = tables.read_all("report_data", "external_context", "hourly_summary", "day_context")
+    else:
+        summed = _summaries(tables)
+        days = summed.daily_summary
+        contexts = _external_context(tables, summaries.months_of(days), with_quality=True)
+        parts = _report_data(tables, summed), contexts, summed.hourly_summary, inputs.day_context(tables, days)
+    rendered = checkpointed(pages.report_pages(*parts))
+    Outputs(spark, output_dir).write_pages("pages", rendered)
+    return rendered
+
+
+def _summaries(tables: Tables) -> Summaries:
+    return summarize(*tables.read_all("hourly_counts", "stations"))
+
+
+def _report_data(tables: Tables, summed: Summaries) -> DataFrame:
+    days, *others = summed
+    kpis = summaries.monthly_kpis(days, tables.read("public_holidays"))
+    return documents.report_data(kpis, *others, inputs.day_context(tables, days))
+
+
+def _external_context(tables: Tables, months: DataFrame, with_quality: bool) -> DataFrame:
+    weather_days = tables.optional("weather_days")
+    sections = {"weather_summary": weather.monthly_summary(weather_days, inputs.weather_codes(tables), months)}
+    if with_quality:
+        files = delivered_files.chosen_files(tables.optional("ridership_files")).join(months, MONTH, "left_semi")
+        checked = ridership_quality.checked_records(files, tables.optional("ridership_rows"), tables.read("stations"))
+        calendars = event_quality.with_status(tables.optional("city_events"))
+        sections |= {
+            "ridership_validation": ridership_quality.report_figures(ridership_quality.file_reports(files, checked)),
+            "event_validation": event_quality.month_reports(calendars, months),
+            "weather_validation": weather_quality.month_reports(weather_days, months),
+        }
+    return documents.external_context(months, **sections)
 
 
 def _documents(tables: Tables, from_summaries: bool) -> tuple[DataFrame, DataFrame]:
-    """Each month's report data, and its external context as far as the weather summary."""
+    """Each month's report data, and as much of its external context as the texts need."""
     if from_summaries:
         return tables.read("report_data"), tables.optional("external_context")
-    days, *others = _summaries(tables, from_summaries)
-    kpis = summaries.monthly_kpis(days, tables.read("public_holidays"))
-    months = summaries.months_of(days)
-    month_weather = weather.monthly_summary(tables.optional("weather_days"), tables.optional("weather_codes"), months)
-    return (
-        documents.report_data(kpis, *others, inputs.day_context(tables, days)),
-        documents.external_context(months, weather_summary=month_weather),
-    )
+    summed = _summaries(tables)
+    months = summaries.months_of(summed.daily_summary)
+    return _report_data(tables, summed), _external_context(tables, months, with_quality=False)

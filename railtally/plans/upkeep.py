@@ -111,7 +111,7 @@ def add_station_day_load(store: Store, counts: DataFrame, load_id: str) -> DataF
     combine = {"ride_count": F.sum, "alight_count": F.sum, "first_load": F.min, "last_load": F.max}
     days = rollups.station_days(counts).withColumns({"first_load": load, "last_load": load})
     if not store.has_load(load_id):
-        store.accumulate(days.select("period", *STATION_DAY, *combine), STATION_DAY, combine, load_id)
+        store.upsert(days, STATION_DAY, combine, load_id)
     action = F.when(F.col("first_load") == load, "inserted").when(F.col("last_load") == load, "updated")
     table = store.read().withColumn("action", action.otherwise("unchanged"))
     return table.select(*STATION_DAY, "ride_count", "alight_count", "action")

@@ -6,6 +6,7 @@ from railtally.operators import delivered_files, weather, weather_quality
 from railtally.parallel import side_by_side
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
+from railtally.sources.schemas import WEATHER_MEASURES
 from railtally.sources.tables import Tables
 from railtally.vocabulary import MONTH
 
@@ -38,7 +39,7 @@ def weather_ingest(
 
 def weather_row_issues(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
     """List every cached reading that is missing or can't be right."""
-    return weather_quality.row_issues(Tables(spark, data_dir, period).as_stored("weather_days"))
+    return weather_quality.row_issues(_cached_weather(Tables(spark, data_dir, period)))
 
 
 def weather_validation(
@@ -46,16 +47,22 @@ def weather_validation(
 ) -> DataFrame:
     """Grade each month of cached weather. Writes the reports with their messages to weather_validation.json."""
     tables = Tables(spark, data_dir, period)
-    reports = weather_quality.month_reports(tables.as_stored("weather_days"), inputs.ridership_months(tables))
+    reports = weather_quality.month_reports(_cached_weather(tables), inputs.ridership_months(tables))
     return Outputs(spark, output_dir).write("weather_validation.json", reports).drop("errors")
 
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
     """Sum up each month's temperatures, rain and wind, and name its typical weather."""
     tables = Tables(spark, data_dir, period)
-    return weather.monthly_summary(*tables.read_all("weather_days", "weather_codes"), inputs.ridership_months(tables))
+    codes, months = inputs.weather_codes(tables), inputs.ridership_months(tables)
+    return weather.monthly_summary(tables.read("weather_days"), codes, months)
 
 
 def wind_rose(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
     """Count each month's days by the compass octant of their wind."""
     return weather.wind_rose(Tables(spark, data_dir, period).read("weather_days"))
+
+
+def _cached_weather(tables: Tables) -> DataFrame:
+    """The cache without the measures that were never recorded, so that these aren't reported as missing."""
+    return tables.read("weather_days").drop(*tables.absent_columns("weather_days").intersection(WEATHER_MEASURES))

@@ -19,6 +19,8 @@ TUNING = {
 STARTUP = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Streams and backfills run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning the query.

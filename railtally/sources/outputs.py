@@ -56,6 +56,14 @@ class Outputs:
         written = self._read(path, like=rows).where(F.col("period").isin(self._processed_periods))
         return written.join(self.months.distinct(), MONTH, "left_semi").select(*rows.columns) if shared else written
 
+    def write_pages(self, name: str, pages: DataFrame) -> None:
+        """Write each row's single-line html to a file of its own, below `<name>/period=yyyy-MM/line_id=<n>/`."""
+        # Spark's text writer always names its files .txt. The CSV writer takes an extension, and
+        # leaves a lone column as it is if the separator never occurs in it.
+        verbatim = {"extension": "htm", "sep": "\t", "escapeQuotes": False, "partitionOverwriteMode": "dynamic"}
+        writer = pages.select(*MONTH, "html").hint("rebalance", *MONTH).write.partitionBy("period", "line_id")
+        writer.options(**verbatim).csv(f"{self.folder}/{name}", "overwrite")
+
     @cached_property
     def _processed_periods(self) -> list[str]:
         return periods_in(self.months)

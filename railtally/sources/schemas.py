@@ -151,7 +151,13 @@ SCHEMAS["report_data"] = {
     "weekday_data": f"array<{_nested('weekday_summary')}>",
     "anomalies": f"array<{_nested('day_context')}>",
 }
-SCHEMAS["external_context"] = {**_MONTH, "weather_summary": _nested("weather_summary")}
+SCHEMAS["external_context"] = {
+    **_MONTH,
+    "weather_summary": _nested("weather_summary"),
+    "ridership_validation": "struct<status: string>",
+    "event_validation": "struct<status: string>",
+    "weather_validation": "struct<status: string>",
+}
 
 
 def columns_of(table: str) -> list[str]:

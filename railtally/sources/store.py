@@ -88,24 +88,18 @@ class Store:
             rows = rows.unionByName(self.read(periods).join(scope, scope.columns, "left_anti"))
         self.replace_periods(rows, periods, load_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> None:
-        """Insert the rows, each in place of the stored row of its period with the same keys."""
-        rows = checkpointed(rows)
-        self.replace(rows.select("period", *keys), rows, load_id)
-
-    def accumulate(
+    def upsert(
         self, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, Callable[[str], Column]], load_id: str
     ) -> list[str]:
-        """Fold partial aggregates into the stored ones, and return the periods they touch.
+        """Upsert partial aggregates by period and `keys`, and return the periods they touch.
 
-        `combine` names the aggregate function that merges each column's stored and new value.
+        `combine` names the columns to keep, each with the aggregate that merges its stored and new value.
         """
-        rows = checkpointed(rows)
+        rows = checkpointed(rows.select("period", *keys, *combine))
         periods = periods_in(rows)
         if self.exists():
             merged = [function(name).alias(name) for name, function in combine.items()]
-            both = rows.unionByName(self.read(periods))
-            rows = both.groupBy("period", *keys).agg(*merged).select(*rows.columns)
+            rows = rows.unionByName(self.read(periods)).groupBy("period", *keys).agg(*merged)
         self.replace_periods(rows.hint("rebalance", "period"), periods, load_id)
         return periods
 

@@ -1,6 +1,9 @@
 """The input folder of a job."""
 
 import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,13 @@ class Tables:
         self.spark = tuned(spark)
         self.folder = str(folder)
         self.period = period
+        self._periods = [period] if period else None
+
+    def within(self, periods: Sequence[str]) -> "Tables":
+        """The same folder, of which dated tables give only the listed periods."""
+        narrowed = Tables(self.spark, self.folder)
+        narrowed._periods = list(periods)
+        return narrowed
 
     def has(self, table: str) -> bool:
         return self._find(table) is not None
@@ -40,7 +50,7 @@ class Tables:
             f"try_cast({name if name in found else 'NULL'} AS {data_type}) AS {name}"
             for name, data_type in SCHEMAS[table].items()
         ]
-        return self._within_period(stored).selectExpr(*typed)
+        return self._within_periods(stored).selectExpr(*typed)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         return [self.read(table) for table in tables]
@@ -49,10 +59,9 @@ class Tables:
         """Like `read`, but an absent table has no rows."""
         return self.read(table) if self.has(table) else empty_table(self.spark, StructType.fromDDL(schema_of(table)))
 
-    def as_stored(self, table: str) -> DataFrame:
-        """Like `read`, but without the columns that the files lack."""
-        found = self._load(self._require(table), None).columns
-        return self.read(table).select(*[name for name in SCHEMAS[table] if name in found])
+    def absent_columns(self, table: str) -> set[str]:
+        """The declared columns that the table's files lack."""
+        return SCHEMAS[table].keys() - self._load(self._require(table), None).columns
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a Parquet table as a stream that picks up new ones as they land."""
@@ -78,10 +87,11 @@ class Tables:
         store = Store(self.spark, path)
         return store.read() if store.exists() else reader(self.spark, path).load(path, schema=schema)
 
-    def _within_period(self, rows: DataFrame) -> DataFrame:
-        if self.period and "period" in rows.columns:
-            return rows.where(F.col("period") == self.period)
-        if self.period and "service_date" in rows.columns:
-            period = F.lit(self.period)
-            return rows.where(F.col("service_date").between(first_day(period), last_day(period)))
+    def _within_periods(self, rows: DataFrame) -> DataFrame:
+        if self._periods is not None and "period" in rows.columns:
+            return rows.where(F.col("period").isin(self._periods))
+        if self._periods is not None and "service_date" in rows.columns:
+            day = F.col("service_date")
+            months = [day.between(first_day(period), last_day(period)) for period in map(F.lit, self._periods)]
+            return rows.where(reduce(or_, months, F.lit(False)))
         return rows

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current while files land.
 
-Counts can arrive months late and none may be dropped, so there are no watermarks. Each micro-batch is
-folded into stores under its batch id: a batch that is replayed after a stop changes nothing twice,
-and only the periods that it touches are rewritten. Results don't depend on the order of arrival.
+Counts can arrive months late and none may be dropped, so no watermark could ever clear Spark's own
+state. The state lies in stores instead, where past months rest on disk until a late row touches them.
+Each micro-batch is aggregated and upserted under its batch id, so one that is replayed after a stop
+counts once. Results don't depend on the order of arrival.
 """

@@ -24,17 +24,14 @@ class Arrivals:
     def stream(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return Tables(spark, self.folder or data_dir).stream(table, self.files_per_batch)
 
-    def feed(
-        self, stream: DataFrame, apply_batch: Callable[[DataFrame, str], object], target: Store, mode: str = "append"
-    ) -> DataFrame:
+    def feed(self, stream: DataFrame, apply_batch: Callable[[DataFrame, str], None], target: Store) -> DataFrame:
         """Pass each micro-batch and its load id to `apply_batch`, then return what `target` holds.
 
         The stream's progress is kept within the target, so the two can't be separated by accident.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, batch_id: apply_batch(batch, f"batch-{batch_id}"))
+            stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, f"batch-{batch_id}"))
             .option("checkpointLocation", f"{target.path}/_progress")
             .trigger(**trigger)
             .start()

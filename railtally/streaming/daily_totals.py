@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions.dates import period_of
 from railtally.operators import anomalies, rollups
 from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
@@ -14,20 +13,15 @@ from railtally.vocabulary import LINE_DAY
 def stream_daily_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
-    """Keep each line's daily totals current in the store daily_totals.parquet, and count the rows that came late.
-
-    Spark's state holds one small row per line and day, and hands on only the days that a batch changed.
-    """
+    """Keep each line's daily totals current in the store daily_totals.parquet, and count the rows that came late."""
     store = Outputs(spark, output_dir).store("daily_totals.parquet")
-    late = F.datediff("loaded_at", "service_date") > 1
-    days = (
-        arrivals.stream(spark, data_dir, "hourly_counts")
-        .groupBy(*LINE_DAY)
-        .agg(*rollups.direction_sums(), F.count("*").alias("row_count"), F.count_if(late).alias("late_rows"))
-        .withColumns({"total_count": F.col("ride_count") + F.col("alight_count"), "period": period_of("service_date")})
-    )
-    stored = arrivals.feed(days, lambda changed, load_id: store.upsert(changed, LINE_DAY, load_id), store, "update")
-    return stored.select(*LINE_DAY, "ride_count", "alight_count", "total_count", "row_count", "late_rows")
+    sums = dict.fromkeys(["ride_count", "alight_count", "total_count", "row_count", "late_rows"], F.sum)
+
+    def apply_batch(counts: DataFrame, load_id: str) -> None:
+        late_rows = F.count_if(F.datediff("loaded_at", "service_date") > 1).alias("late_rows")
+        store.upsert(rollups.line_days(counts, late_rows), LINE_DAY, sums, load_id)
+
+    return arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, store).drop("period")
 
 
 def stream_surge_alerts(
@@ -42,8 +36,7 @@ def stream_surge_alerts(
     totals, alerts = outputs.store("surge_alert_days.parquet"), outputs.store("surge_alerts.parquet")
 
     def apply_batch(counts: DataFrame, load_id: str) -> None:
-        days = rollups.line_days(counts).select("period", *LINE_DAY, "total_count")
-        touched = totals.accumulate(days, LINE_DAY, {"total_count": F.sum}, load_id)
+        touched = totals.upsert(rollups.line_days(counts), LINE_DAY, {"total_count": F.sum}, load_id)
         revised = _with_neighbours(touched, 1)
         holidays = Tables(spark, data_dir).read("public_holidays")
         found = anomalies.trailing_alerts(totals.read(_with_neighbours(revised, -1)), holidays)

@@ -7,7 +7,6 @@ from railtally.operators import delivered_files, normalize, rollups
 from railtally.sources.formats import periods_in
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
-from railtally.sources.store import Store
 from railtally.sources.tables import Tables
 from railtally.streaming.arrivals import Arrivals
 from railtally.vocabulary import LINE_DAY, MONTH
@@ -25,17 +24,14 @@ def stream_ridership_deliveries(
     held, counts = outputs.store("held_files.parquet"), outputs.store("delivered_counts.parquet")
 
     def apply_batch(files: DataFrame, load_id: str) -> None:
-        winners = _winners(checkpointed(delivered_files.candidate_files(files)), held)
-        records = normalize.dated_records(winners, tables.read("ridership_rows"))
+        arrived = checkpointed(delivered_files.candidate_files(files))
+        periods = periods_in(arrived)
+        rivals = arrived.unionByName(held.read(periods)) if held.exists() else arrived
+        winners = checkpointed(delivered_files.chosen_files(rivals).join(arrived, "file_id", "left_semi"))
+        records = normalize.dated_records(winners, tables.within(periods).read("ridership_rows"))
         # Counts go first. After a stop between the two, the same files win again and only `held` catches up.
         counts.replace(winners.select(*MONTH), normalize.long_counts(records, tables.read("stations")), load_id)
         held.replace(winners.select(*MONTH), winners, load_id)
 
     stored = arrivals.feed(arrivals.stream(spark, data_dir, "ridership_files"), apply_batch, counts)
     return stored.groupBy(*LINE_DAY, "file_id").agg(F.count("*").alias("row_count"), *rollups.direction_sums())
-
-
-def _winners(arrived: DataFrame, held: Store) -> DataFrame:
-    """The arrived candidates that outrank each other and the file held for their month."""
-    rivals = arrived.unionByName(held.read(periods_in(arrived))) if held.exists() else arrived
-    return checkpointed(delivered_files.chosen_files(rivals).join(arrived, "file_id", "left_semi"))

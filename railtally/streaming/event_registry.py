@@ -18,26 +18,27 @@ def stream_event_registry(
 ) -> DataFrame:
     """Keep each event's sightings, first response and latest end date in the store event_registry.parquet."""
     store = Outputs(spark, output_dir).store("event_registry.parquet")
-    entries = registry_entries(arrivals.stream(spark, data_dir, "event_responses"))
-    stored = arrivals.feed(entries, lambda changed, load_id: store.upsert(changed, EVENT, load_id), store, "update")
-    return stored.select(*EVENT, "end_date", "sightings", "first_response_id")
 
+    def apply_batch(responses: DataFrame, load_id: str) -> None:
+        store.upsert(_sightings(responses), EVENT, {"sightings": F.sum, "first": F.min, "last": F.max}, load_id)
 
-def registry_entries(responses: DataFrame) -> DataFrame:
-    """First and last go by when a response was fetched, not when it arrived. Entries are filed by their start."""
+    return arrivals.feed(arrivals.stream(spark, data_dir, "event_responses"), apply_batch, store).select(
+        *EVENT,
+        F.coalesce(F.nullif("last.end", F.lit("")), "start_date").alias("end_date"),
+        "sightings",
+        F.col("first.response_id").alias("first_response_id"),
+    )
+
+
+def _sightings(responses: DataFrame) -> DataFrame:
+    """First and last go by when a response was fetched, not when it arrived. Events are filed by their start."""
     members = {"event_title": "colTitle", "start_date": "colSday", "end": "colEday"}
-    items = responses.select("*", F.posexplode_outer(event_items("body")).alias("index", "item"))
-    sightings = items.withColumns({name: trimmed(F.col("item")[member]) for name, member in members.items()})
     in_order = F.struct("fetched_at", "response_id", "index", "end")
     return (
-        sightings.where(F.col("event_title") != "")
+        responses.select("*", F.posexplode(event_items("body")).alias("index", "item"))
+        .withColumns({name: trimmed(F.col("item")[member]) for name, member in members.items()})
+        .where(F.col("event_title") != "")
         .groupBy(*EVENT)
         .agg(F.count("*").alias("sightings"), F.min(in_order).alias("first"), F.max(in_order).alias("last"))
-        .select(
-            F.coalesce(period_of(iso_date("start_date")), F.lit(UNDATED)).alias("period"),
-            *EVENT,
-            F.coalesce(F.nullif("last.end", F.lit("")), "start_date").alias("end_date"),
-            "sightings",
-            F.col("first.response_id").alias("first_response_id"),
-        )
+        .withColumn("period", F.coalesce(period_of(iso_date("start_date")), F.lit(UNDATED)))
     )

@@ -26,7 +26,7 @@ def stream_gate_outages(
     store = Outputs(spark, output_dir).store("gate_activity.parquet")
 
     def apply_batch(counts: DataFrame, load_id: str) -> None:
-        store.accumulate(gate_activity(counts), STATION_DAY, {"reported": F.bit_or, "active": F.bit_or}, load_id)
+        store.upsert(gate_activity(counts), STATION_DAY, {"reported": F.bit_or, "active": F.bit_or}, load_id)
 
     activity = arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, store)
     outages = with_station_id(silent_runs(activity), Tables(spark, data_dir).read("stations"))

@@ -23,7 +23,7 @@ def stream_sliding_peak(
     store = Outputs(spark, output_dir).store("window_riders.parquet")
 
     def apply_batch(counts: DataFrame, load_id: str) -> None:
-        store.accumulate(window_riders(counts), [*WINDOW_DAY, "start_hour"], {"riders": F.sum}, load_id)
+        store.upsert(window_riders(counts), [*WINDOW_DAY, "start_hour"], {"riders": F.sum}, load_id)
 
     windows = arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, store)
     return first_rows(windows, WINDOW_DAY, [F.desc("riders"), "start_hour"]).select(*WINDOW_DAY, "start_hour", "riders")

@@ -27,8 +27,8 @@ def stream_ridership_weather_join(
         new_hours, new_rain = rollups.line_hours(both), _first_readings(both)
         with_counts, with_rain = side_by_side(
             spark,
-            lambda: hours.accumulate(new_hours, [*LINE_DAY, "hour_of_day"], {"riders": F.sum}, load_id),
-            lambda: rain.accumulate(new_rain, LINE_DAY, {"reading": F.min}, load_id),
+            lambda: hours.upsert(new_hours, [*LINE_DAY, "hour_of_day"], {"riders": F.sum}, load_id),
+            lambda: rain.upsert(new_rain, LINE_DAY, {"reading": F.min}, load_id),
         )
         touched = {*with_counts, *with_rain}
         demand.replace_periods(_demand_by_sky(hours.read(touched), rain.read(touched)), touched, load_id)

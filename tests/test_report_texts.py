@@ -1,11 +1,12 @@
 """Report documents and texts for two hand-made months."""
 
 from datetime import date
+from html.parser import HTMLParser
 
 import pytest
 
 from railtally.operators.prose import SECTIONS
-from railtally.plans import days, reports
+from railtally.plans import days, reports, weather
 from tests.support import count_row, station_rows, write_table, write_tables
 
 
@@ -20,9 +21,10 @@ def folder(tmp_path_factory):
         tmp_path_factory.mktemp("texts"),
         hourly_counts=[*counts, count_row("2024-03-04", 70, direction="합계", line=2)],
         stations=station_rows("솔빛", "나루", "한들", "물결"),
+        ridership_files=[{"file_id": 1, "line_id": 1, "file_name": "20240331.csv"}],
         weather_codes=[{"weather_code": 63, "weather_name": "비"}],
         weather_days=[{**month, "weather_date": date(2024, 3, 5), "precipitation_sum": 31.0, "weather_code": 63}],
-        city_events=[{**month, "event_title": "등불\n축제", "start_date": "2024-03-07"}],
+        city_events=[{**month, "event_title": "등불\n<축제>", "start_date": "2024-03-07"}],
     )
 
 
@@ -35,11 +37,63 @@ def test_report_data(spark, folder):
     assert [day.weekday_ko for day in full.weekday_data] == list("월화수목금토")
     assert [(day.deviation_percent, day.weather_summary, day.matching_events) for day in full.anomalies] == [
         (-50.0, "비(강수량:31.0mm)", "진행 행사 없음"),
-        (50.0, "날씨 정보 없음", "등불\n축제"),
+        (50.0, "날씨 정보 없음", "등불\n<축제>"),
     ]
     assert (bare.total_ridership, bare.weekday_average, bare.top_stations, bare.anomalies) == (70, 0, [], [])
 
 
+def test_external_context(spark, folder):
+    full, bare = sorted(reports.external_context(spark, folder).collect())
+    assert (full.weather_summary.heavy_rain_days, full.weather_summary.representative_weather) == (1, "비")
+    assert full.weather_validation.errors[:2] == [
+        "The month has 31 days, but there are 1 rows",
+        "2024-03-05: temperature_2m_mean is missing",
+    ]
+    assert (full.event_validation.status, full.event_validation.valid_events) == ("PASS", 1)
+    assert (full.ridership_validation.file_name, full.ridership_validation.status) == ("20240331.csv", "FAIL")
+    assert (bare.weather_summary.representative_weather, bare.ridership_validation) == ("데이터 없음", None)
+
+
+class Page(HTMLParser):
+    """Checks that the tags of a page nest, and gathers its table rows as texts and bar widths."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.open_tags, self.rows = [], []
+        self.feed(html)
+        assert self.open_tags == []
+
+    def handle_starttag(self, tag, attributes):
+        if tag != "meta":
+            self.open_tags.append(tag)
+        if tag == "tr":
+            self.rows.append([])
+        if tag == "i":
+            self.rows[-1].append(dict(attributes)["style"])
+
+    def handle_endtag(self, tag):
+        assert self.open_tags.pop() == tag
+
+    def handle_data(self, text):
+        if self.open_tags[-1:] == ["td"]:
+            self.rows[-1].append(text)
+
+
+def test_pages_show_the_figures_and_escape_the_data(spark, folder, tmp_path):
+    full, bare = (row.html for row in sorted(reports.report_pages(spark, folder, tmp_path).collect()))
+    (written,) = tmp_path.glob("pages/period=2024-03/line_id=1/*.htm")
+    assert written.read_text(encoding="utf-8") == full + "\n"
+    assert "<축제>" not in full
+
+    rows = Page(full).rows
+    assert ["2위 나루", "11.11%", "600", "width:12.5%"] in rows
+    assert ["2024-03-05 평일", "500", "width:33.3%", "31.0", "width:100.0%"] in rows
+    assert ["2024-03-07 평일", "1,500", "width:100.0%", "-", "width:0.0%"] in rows
+    assert ["2024-03-07 평일", "+50.0% 급증", "날씨 정보 없음", "등불 <축제>"] in rows
+    assert rows[-3:] == [["승하차", "FAIL"], ["날씨", "FAIL"], ["행사", "PASS"]]
+    assert len(Page(bare).rows) < len(rows)
+
+
 def test_the_narrative_says_only_what_the_figures_bear_out(spark, folder):
     full, bare = sorted(reports.report_narrative(spark, folder).collect())
     assert all(month[section] for month in (full, bare) for section in SECTIONS)
@@ -47,7 +101,7 @@ def test_the_narrative_says_only_what_the_figures_bear_out(spark, folder):
     assert "솔빛이며 4,800명" in full.station_analysis and "88.89%" in full.station_analysis
     assert "8시(4,800명)" in full.hourly_analysis and "오전의 집중" in full.hourly_analysis
     assert "평일이 휴일의 2.50배" in full.weekday_analysis and "목요일(1,500명)" in full.weekday_analysis
-    assert "05일에는 급감" in full.weather_event_context and "07일(등불\n축제)에는 급증" in full.weather_event_context
+    assert "05일에는 급감" in full.weather_event_context and "07일(등불\n<축제>)에는 급증" in full.weather_event_context
     assert "평균 기온" not in full.weather_event_context
     assert "폭우가 1일" in full.operational_notes
 
@@ -59,7 +113,7 @@ def test_the_narrative_says_only_what_the_figures_bear_out(spark, folder):
 def test_the_writer_brief(spark, folder):
     full, bare = (row.brief.splitlines() for row in sorted(reports.report_writer_brief(spark, folder).collect()))
     assert [line.split()[1] for line in full if "위 " in line and "명" in line] == ["1위", "2위", "3위", "4위", "3위", "2위"]
-    assert "- 2024-03-07 평일 급증: 1,500명, 평균 1,000명 대비 +50.0% / 날씨: 날씨 정보 없음 / 행사: 등불 축제" in full
+    assert "- 2024-03-07 평일 급증: 1,500명, 평균 1,000명 대비 +50.0% / 날씨: 날씨 정보 없음 / 행사: 등불 <축제>" in full
     assert "- 강수: 1일, 합계 31.0mm" in full
     assert bare.count("- 해당 없음") == 3 and "- 기상 자료 없음" in bare
 
@@ -74,6 +128,19 @@ def test_day_context_needs_a_daily_summary_but_neither_weather_nor_events(spark,
     ]
 
 
+def test_without_a_table_of_weather_codes_the_standard_labels_apply(spark, tmp_path):
+    reading = dict(line_id=1, period="2024-03", row_no=1, weather_date=date(2024, 3, 1), weather_code=75)
+    write_table(tmp_path, "hourly_counts", [count_row("2024-03-01", 1)])
+    write_table(tmp_path, "weather_days", [{**reading, "wind_speed_10m_max": 8.0}])
+    assert days.day_weather_labels(spark, tmp_path).first().weather_summary == "폭설(강풍:8.0m/s)"
+
+
+def test_weather_checks_skip_the_columns_that_a_cache_lacks(spark, tmp_path):
+    rows = "".join(f"1,2023-02,{day},{-1 if day == 3 else 0}\n" for day in range(1, 29))
+    (tmp_path / "weather_days.csv").write_text("line_id,period,row_no,precipitation_sum\n" + rows)
+    assert weather.weather_validation(spark, tmp_path).collect() == [(1, "2023-02", "WARNING", 28, 28, 27, 1)]
+
+
 def test_the_class_of_a_day_goes_by_its_printed_deviation(spark, tmp_path):
     pairs = {1: (2299, 1701), 2: (2297, 1703)}
     counts = [

@@ -90,7 +90,7 @@ def test_a_store_rewrites_only_touched_periods_and_keeps_earlier_reads_valid(spa
 
 def test_an_interrupted_or_repeated_load_counts_once(spark, store, monkeypatch):
     def load(load_id):
-        store.accumulate(months(spark, (1, "2024-05", 100)), ["line_id"], {"value": F.sum}, load_id)
+        store.upsert(months(spark, (1, "2024-05", 100)), ["line_id"], {"value": F.sum}, load_id)
         return sum(row.value for row in store.read().collect())
 
     with stop_at(monkeypatch, files, "publish_text", lambda *_: True), pytest.raises(Stopped):
@@ -107,8 +107,9 @@ def test_seeding_leaves_an_existing_store_alone(spark, store):
 def test_a_csv_table_is_read_by_its_header(spark, tmp_path):
     (tmp_path / "weather_days.csv").write_text("row_no,weather_code,period,line_id\n1,3,2024-05,7\n2,,2024-06,7\n")
     tables = Tables(spark, tmp_path, "2024-05")
-    assert tables.as_stored("weather_days").collect() == [(7, "2024-05", 1, 3)]
-    assert tables.read("weather_days").first().rain_sum is None
+    (row,) = tables.read("weather_days").collect()
+    assert (row.line_id, row.row_no, row.weather_code, row.rain_sum) == (7, 1, 3, None)
+    assert tables.absent_columns("weather_days") & {"rain_sum", "weather_code"} == {"rain_sum"}
 
 
 def test_a_missing_table_is_an_error_unless_it_is_optional(spark, tmp_path):
