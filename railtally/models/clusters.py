@@ -2,12 +2,12 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ordered_list
 from railtally.operators.station_hours import PROFILE_SIZE
 from railtally.parallel import side_by_side
 from railtally.sources.scratch import checkpointed
@@ -28,9 +28,10 @@ def cluster_profiles(profiles: DataFrame, cluster_count: int = 4) -> DataFrame:
 
     centre = F.array(*[F.expr(f"avg(profile[{index}])") for index in range(PROFILE_SIZE)])
     clusters = assigned.groupBy("prediction").agg(F.min("station_id").alias("first_id"), centre.alias("centre"))
-    # There is one row per cluster, so these can be gathered and broadcast.
-    in_order = clusters.agg(ordered_list(F.struct("prediction", "centre"), "first_id").alias("clusters"))
-    numbered = in_order.select(F.posexplode("clusters")).selectExpr("pos + 1 AS cluster", "col.*")
+    # There is one row per cluster, so these can be collected and broadcast.
+    in_order = clusters.toArrow().sort_by("first_id")
+    numbers = pa.array(range(1, len(in_order) + 1), pa.int32())
+    numbered = profiles.sparkSession.createDataFrame(in_order.append_column("cluster", numbers))
     return assigned.join(F.broadcast(numbered), "prediction").select(
         "station_id", "profile_riders", "cluster", _distance("profile", "centre").alias("distance")
     )

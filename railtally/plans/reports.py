@@ -73,7 +73,16 @@ def external_context(
     The ridership report is null for a month without a delivered file.
     """
     tables = Tables(spark, data_dir, period)
-    contexts = _external_context(tables, checkpointed(inputs.ridership_months(tables)), with_quality=True)
+    months, weather_days = checkpointed(inputs.ridership_months(tables)), tables.optional("weather_days")
+    files = delivered_files.chosen_files(tables.optional("ridership_files")).join(months, MONTH, "left_semi")
+    checked = ridership_quality.checked_records(files, tables.optional("ridership_rows"), tables.read("stations"))
+    contexts = documents.external_context(
+        months,
+        weather_summary=weather.monthly_summary(weather_days, inputs.weather_codes(tables), months),
+        ridership_validation=ridership_quality.report_figures(ridership_quality.file_reports(files, checked)),
+        event_validation=event_quality.month_reports(event_quality.with_status(tables.optional("city_events")), months),
+        weather_validation=weather_quality.month_reports(weather_days, months),
+    )
     return Outputs(spark, output_dir).write("external_context.json", contexts)
 
 
@@ -117,15 +126,17 @@ def report_pages(
     period: str | None = None,
     from_summaries: bool = False,
 ) -> DataFrame:
-    """Present each month's figures, bar charts and narrative as a web page. Writes one file per month to pages/."""
+    """Present each month's figures, bar charts and narrative as a web page. Writes one file per month to pages/.
+
+    Pages made from the output of a monthly run also show how its deliveries were graded.
+    """
     tables = Tables(spark, data_dir, period)
     if from_summaries:
         parts = tables.read_all("report_data", "external_context", "hourly_summary", "day_context")
     else:
         summed = _summaries(tables)
-        days = summed.daily_summary
-        contexts = _external_context(tables, summaries.months_of(days), with_quality=True)
-        parts = _report_data(tables, summed), contexts, summed.hourly_summary, inputs.day_context(tables, days)
+        day_context = inputs.day_context(tables, summed.daily_summary)
+        parts = _report_data(tables, summed), _weather_context(tables, summed), summed.hourly_summary, day_context
     rendered = checkpointed(pages.report_pages(*parts))
     Outputs(spark, output_dir).write_pages("pages", rendered)
     return rendered
@@ -141,25 +152,15 @@ def _report_data(tables: Tables, summed: Summaries) -> DataFrame:
     return documents.report_data(kpis, *others, inputs.day_context(tables, days))
 
 
-def _external_context(tables: Tables, months: DataFrame, with_quality: bool) -> DataFrame:
-    weather_days = tables.optional("weather_days")
-    sections = {"weather_summary": weather.monthly_summary(weather_days, inputs.weather_codes(tables), months)}
-    if with_quality:
-        files = delivered_files.chosen_files(tables.optional("ridership_files")).join(months, MONTH, "left_semi")
-        checked = ridership_quality.checked_records(files, tables.optional("ridership_rows"), tables.read("stations"))
-        calendars = event_quality.with_status(tables.optional("city_events"))
-        sections |= {
-            "ridership_validation": ridership_quality.report_figures(ridership_quality.file_reports(files, checked)),
-            "event_validation": event_quality.month_reports(calendars, months),
-            "weather_validation": weather_quality.month_reports(weather_days, months),
-        }
-    return documents.external_context(months, **sections)
+def _weather_context(tables: Tables, summed: Summaries) -> DataFrame:
+    """As much of the external context as the texts need."""
+    months = summaries.months_of(summed.daily_summary)
+    month_weather = weather.monthly_summary(tables.optional("weather_days"), inputs.weather_codes(tables), months)
+    return documents.external_context(months, weather_summary=month_weather)
 
 
 def _documents(tables: Tables, from_summaries: bool) -> tuple[DataFrame, DataFrame]:
-    """Each month's report data, and as much of its external context as the texts need."""
     if from_summaries:
         return tables.read("report_data"), tables.optional("external_context")
     summed = _summaries(tables)
-    months = summaries.months_of(summed.daily_summary)
-    return _report_data(tables, summed), _external_context(tables, months, with_quality=False)
+    return _report_data(tables, summed), _weather_context(tables, summed)

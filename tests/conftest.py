@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -45,3 +46,26 @@ def tiny_groups(spark):
     """Makes every line count as a large network, so that the sliced plans run."""
     with spark_settings(spark, {GROUP_LIMIT_SETTING: "2"}):
         yield
+
+
+@pytest.fixture(scope="module")
+def started_cases():
+    return {}
+
+
+@pytest.fixture
+def with_its_siblings(request, started_cases):
+    """Runs `check(name)` for all selected cases of a test at once, and reports the outcome of this case.
+
+    A job on tiny tables leaves most cores idle, so this is several times faster than one after another.
+    """
+
+    def run(check):
+        if request.function not in started_cases:
+            cases = [item for item in request.session.items if getattr(item, "function", None) is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes = {case.nodeid: pool.submit(check, case.callspec.params["name"]) for case in cases}
+            started_cases[request.function] = outcomes
+        started_cases[request.function][request.node.nodeid].result()
+
+    return run

@@ -8,20 +8,20 @@ from railtally.catalog import JOBS
 
 NEVER = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition")
 
-# This job numbers its four clusters in one task.
-ALLOWED = {"station_profile_clusters": {"Exchange SinglePartition"}}
+
+def checked(rows):
+    assert NEVER.findall(rows._jdf.queryExecution().executedPlan().toString()) == []
+    return rows
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_rows_in_no_rows_out(spark, empty_dir, monkeypatch, capsys, name):
+def test_no_rows_in_no_rows_out(spark, empty_dir, monkeypatch, with_its_siblings, name):
     frames = type(spark.range(0))
     checkpoint, write = frames.checkpoint, frames.write.fget
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(checked(rows)))
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(checked(rows))))
 
-    def explained(rows):
-        rows.explain()
-        return rows
+    def check(job):
+        assert checked(JOBS[job](spark, empty_dir)).collect() == []
 
-    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(explained(rows)))
-    monkeypatch.setattr(frames, "write", property(lambda rows: write(explained(rows))))
-    assert explained(JOBS[name](spark, empty_dir)).collect() == []
-    assert set(NEVER.findall(capsys.readouterr().out)) <= ALLOWED.get(name, set())
+    with_its_siblings(check)

@@ -74,6 +74,14 @@ def test_starting_from_the_written_summaries_changes_nothing(spark, published, j
     assert_same_rows(job(spark, folder, from_summaries=True).collect(), job(spark, folder).collect())
 
 
+def test_pages_of_a_run_show_its_quality_statuses(spark, published):
+    folder, rows = published
+    pages = {page[:2]: page.html for page in reports.report_pages(spark, folder, from_summaries=True).collect()}
+    for row in rows:
+        statuses = {"승하차": row.ridership_status, "날씨": row.weather_status, "행사": row.event_status}
+        assert all(f"<td>{source}</td><td>{status}</td>" in pages[row[:2]] for source, status in statuses.items())
+
+
 def test_the_written_caches_validate_as_they_did(spark, published):
     folder, _ = published
     for job in (weather.weather_validation, events.events_validation):

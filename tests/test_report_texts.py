@@ -90,7 +90,6 @@ def test_pages_show_the_figures_and_escape_the_data(spark, folder, tmp_path):
     assert ["2024-03-05 평일", "500", "width:33.3%", "31.0", "width:100.0%"] in rows
     assert ["2024-03-07 평일", "1,500", "width:100.0%", "-", "width:0.0%"] in rows
     assert ["2024-03-07 평일", "+50.0% 급증", "날씨 정보 없음", "등불 <축제>"] in rows
-    assert rows[-3:] == [["승하차", "FAIL"], ["날씨", "FAIL"], ["행사", "PASS"]]
     assert len(Page(bare).rows) < len(rows)
 
 

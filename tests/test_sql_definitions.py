@@ -1,5 +1,7 @@
 """Every job that has a definition in SQL returns exactly what that gives."""
 
+from functools import partial
+
 import pytest
 
 from railtally.catalog import JOBS
@@ -17,16 +19,20 @@ SLICING = [
 ]
 
 
+def compare(spark, folder, name):
+    assert_matches_sql(JOBS[name](spark, folder), folder, sql.definition(name))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql.definition(name))
+def test_on_the_sample_tables(spark, sample_dir, with_its_siblings, name):
+    with_its_siblings(partial(compare, spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql.definition(name))
+def test_on_awkward_tables(spark, awkward_dir, with_its_siblings, name):
+    with_its_siblings(partial(compare, spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", SLICING)
-def test_with_groups_cut_into_slices(spark, awkward_dir, tiny_groups, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql.definition(name))
+def test_with_groups_cut_into_slices(spark, awkward_dir, tiny_groups, with_its_siblings, name):
+    with_its_siblings(partial(compare, spark, awkward_dir))
