@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import ColumnOrName, column, pick
 from railtally.functions.text import trimmed
+from railtally.vocabulary import UNDATED
 
 # Korean weekday names from Monday to Sunday.
 WEEKDAY_NAMES = ("월", "화", "수", "목", "금", "토", "일")
@@ -17,6 +18,14 @@ def period_of(day: ColumnOrName) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def filing_period(day: ColumnOrName) -> Column:
+    """The period under which a row is kept; one without a date is kept apart.
+
+    As this is never null, a join on it doesn't make Spark format every raw date just to test for null.
+    """
+    return F.coalesce(period_of(day), F.lit(UNDATED))
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The first day of a date's month: far cheaper than its period as a grouping key for raw counts."""
     return F.trunc(day, "month")

@@ -12,6 +12,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DISTANCES_AT_ONCE = 2**22
 
+# A hub's trip factor may lead the others' by this much. More would change no digit, and could overflow.
+GREATEST_LEAD = 1e100
+
 
 def steady_stretches(totals: list[int], min_days: int, min_percent: int) -> list[tuple[int, int, float]]:
     """Binary segmentation of a series, as (start, stop, mean). Comparisons are exact, so ties are true ties."""
@@ -38,6 +41,29 @@ def _best_cut(sums: list[int], start: int, stop: int, min_days: int) -> int | No
     return max(range(start + min_days, stop - min_days + 1), key=saved_squares, default=None)
 
 
+def trip_factors(
+    month: np.ndarray, rides: np.ndarray, alights: np.ndarray, is_hub: np.ndarray, passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The origin and destination factor of each station, whose month is numbered by `month`."""
+
+    def rescaled(factor: np.ndarray, target: np.ndarray, partner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Make each station's trips with all others add up to its target. Zero stays zero.
+
+        The hub is summed apart: subtracting its factor from a common total would leave only rounding error.
+        """
+        rest = np.bincount(month, np.where(is_hub, 0, partner))[month]
+        partner = np.where(rest > 0, np.minimum(partner, rest * GREATEST_LEAD), partner)
+        hub = np.bincount(month, np.where(is_hub, partner, 0))[month]
+        others = np.where(is_hub, rest, hub + (rest - partner))
+        return np.divide(target, others, out=np.zeros(len(month)), where=(factor > 0) & (others > 0)), partner
+
+    origin = destination = np.ones(len(month))
+    for _ in range(passes):
+        destination, origin = rescaled(destination, alights, origin)
+        origin, destination = rescaled(origin, rides, destination)
+    return origin, destination
+
+
 def nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the indices of its `count` nearest points, or of all if fewer, and their true distances."""
     count = min(count, len(points))

@@ -5,66 +5,61 @@ built: at every step, the trips from one station to another are the first's orig
 second's destination factor. Two numbers per station thus stand for all pairs of stations.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import once, record
 from railtally.functions.numbers import quotient_or_zero
+from railtally.models.kernels import GREATEST_LEAD, trip_factors
 from railtally.operators.groups import oversized_groups, sliced_by_range, with_group_totals, with_sums_before
 from railtally.operators.stations import LINE_ORDER, listed_totals
 from railtally.sources.scratch import checkpointed, staged
 from railtally.vocabulary import MONTH
 
-# The two steps of a pass: the factor that is set, the count it must meet, and the factor held fixed.
-STEPS = [("destination", "alight_count", "origin"), ("origin", "ride_count", "destination")]
-
-# A hub's factor may lead the others' by this much. More would change no digit, and could overflow.
-GREATEST_LEAD = 1e100
-
 
 def section_loads(station_months: DataFrame, stations: DataFrame, passes: int = 20) -> DataFrame:
     """forward_load and backward_load between each station and the next, per period."""
-    rows = listed_totals(station_months, stations)
+    rows = listed_totals(station_months, stations).select(*MONTH, *LINE_ORDER, "ride_count", "alight_count")
     large_lines = oversized_groups(stations, ["line_id"])
     if large_lines.isEmpty():
-        return _loads(_fitted_in_one_row(rows, passes))
+        return _loads(_fitted_in_tasks(rows, passes))
     large_lines = staged(large_lines)
-    ordinary = _fitted_in_one_row(rows.join(large_lines, "line_id", "left_anti"), passes)
+    ordinary = _fitted_in_tasks(rows.join(large_lines, "line_id", "left_anti"), passes)
     large = _fitted_in_slices(rows.join(large_lines, "line_id", "left_semi"), passes)
     return _loads(ordinary).unionByName(_loads(large))
 
 
-def _fitted_in_one_row(rows: DataFrame, passes: int) -> DataFrame:
-    """An ordinary line's month is gathered into an array, and all passes run in one expression."""
-
-    def step(fits: Column, factor: str, target: str, partner: str) -> Column:
-        def total(of_hub: bool) -> Column:
-            return F.aggregate(fits, F.lit(0.0), lambda so_far, fit: so_far + _part(fit, partner, of_hub))
+def _fitted_in_tasks(rows: DataFrame, passes: int) -> DataFrame:
+    """An ordinary line's month fits in a row, so all passes run within a task, for many months at once."""
 
-        sums = record(hub=total(True), rest=total(False))
-        return once(sums, lambda s: F.transform(fits, lambda fit: _rescaled(fit, s, factor, target, partner)))
+    @F.pandas_udf("origin array<double>, destination array<double>")
+    def fit(rides: pd.Series, alights: pd.Series, is_hub: pd.Series) -> pd.DataFrame:
+        sizes = rides.map(len).to_numpy()
+        stations = [np.concatenate(months.tolist()) for months in (rides, alights, is_hub)]
+        origin, destination = trip_factors(np.arange(len(sizes)).repeat(sizes), *stations, passes)
+        ends = sizes.cumsum()[:-1]
+        return pd.DataFrame({"origin": np.split(origin, ends), "destination": np.split(destination, ends)})
 
-    def one_pass(fits: Column, _: Column) -> Column:
-        return once(step(fits, *STEPS[0]), lambda halfway: step(halfway, *STEPS[1]))
-
-    months = _with_first_fit(rows).groupBy(*MONTH).agg(F.collect_list("fit").alias("fits"))
-    fitted = F.aggregate(F.sequence(F.lit(1), F.lit(passes)), _relaxed(months, "fits"), one_pass)
-    return checkpointed(months.select(*MONTH, F.explode(fitted).alias("fit")))
+    station = F.struct(*LINE_ORDER, "ride_count", "alight_count", "is_hub")
+    months = _with_hub(rows).groupBy(*MONTH).agg(F.sort_array(F.collect_list(station)).alias("line"))
+    fitted = months.withColumn("fit", fit("line.ride_count", "line.alight_count", "line.is_hub"))
+    factors = F.arrays_zip("line.line_order", "line.station_id", "fit.origin", "fit.destination")
+    return checkpointed(fitted.select(*MONTH, F.inline(factors)))
 
 
 def _fitted_in_slices(rows: DataFrame, passes: int) -> DataFrame:
     """A large network's stations stay spread over the cluster, and each step is a job of its own."""
-    rows = checkpointed(_with_first_fit(sliced_by_range(rows, MONTH, LINE_ORDER)))
-    fit, sums = F.col("fit"), F.struct("hub", "rest")
-    for factor, target, partner in STEPS * passes:
-        summed = with_group_totals(rows, MONTH, {"hub": _part(fit, partner, True), "rest": _part(fit, partner, False)})
-        rescaled = summed.withColumn("fit", _rescaled(fit, sums, factor, target, partner))
-        rows = checkpointed(rescaled.select(*rows.columns))
+    rows = _with_hub(sliced_by_range(rows, MONTH, LINE_ORDER))
+    rows = checkpointed(rows.withColumns({"origin": F.lit(1.0), "destination": F.lit(1.0)}))
+    for _ in range(passes):
+        rows = checkpointed(_rescaled(rows, "destination", target="alight_count", partner="origin"))
+        rows = checkpointed(_rescaled(rows, "origin", target="ride_count", partner="destination"))
     return rows
 
 
-def _with_first_fit(rows: DataFrame) -> DataFrame:
-    """Add fit, a station's counts and factors. The hub has the greatest shares of boardings and alightings.
+def _with_hub(rows: DataFrame) -> DataFrame:
+    """Mark the station with the greatest shares of boardings and alightings.
 
     If those two shares exceed 1 the counts can't all be met, and the hub's factors outgrow the others'
     with every pass. No other station can do that.
@@ -72,38 +67,25 @@ def _with_first_fit(rows: DataFrame) -> DataFrame:
     totals = with_group_totals(rows, MONTH, {"rides": "ride_count", "alights": "alight_count"})
     weight = quotient_or_zero("ride_count", "rides") + quotient_or_zero("alight_count", "alights")
     weighed = with_group_totals(totals, MONTH, {"heaviest": F.struct(weight, "station_id")}, F.max)
-    fit = record(
-        **{name: F.col(name) for name in [*LINE_ORDER, "ride_count", "alight_count"]},
-        is_hub=F.col("station_id") == F.col("heaviest.station_id"),
-        origin=F.lit(1.0),
-        destination=F.lit(1.0),
-    )
-    return weighed.select(*rows.columns, fit.alias("fit"))
-
-
-def _relaxed(rows: DataFrame, name: str) -> Column:
-    """A column whose nested fields may be null, as Spark takes those of a computed value to be."""
-    return F.col(name).cast(rows.schema[name].dataType.simpleString())
-
-
-def _part(fit: Column, factor: str, of_hub: bool) -> Column:
-    """The hub is summed apart: subtracting its factor from a common total would leave only rounding error."""
-    return F.when(fit["is_hub"] == of_hub, fit[factor]).otherwise(0.0)
+    return weighed.select(*rows.columns, (F.col("station_id") == F.col("heaviest.station_id")).alias("is_hub"))
 
 
-def _rescaled(fit: Column, sums: Column, factor: str, target: str, partner: str) -> Column:
-    """Set one factor so that the station's trips with all other stations add up to its target. Zero stays zero."""
-    rest = sums["rest"]
-    hub = F.least(sums["hub"], F.when(rest > 0, rest * GREATEST_LEAD))
-    others = F.when(fit["is_hub"], rest).otherwise(hub + (rest - fit[partner]))
-    rescaled = F.when((fit[factor] > 0) & (others > 0), fit[target] / others).otherwise(0.0)
-    return fit.withField(factor, rescaled).withField(partner, F.when(fit["is_hub"], hub).otherwise(fit[partner]))
+def _rescaled(rows: DataFrame, factor: str, target: str, partner: str) -> DataFrame:
+    """One step of `trip_factors`, with the month's sums taken across slices."""
+    is_hub, fixed, rest = F.col("is_hub"), F.col(partner), F.col("rest")
+    sums = {"hub": F.when(is_hub, fixed).otherwise(0.0), "rest": F.when(is_hub, 0.0).otherwise(fixed)}
+    hub = F.least(F.col("hub"), F.when(rest > 0, rest * GREATEST_LEAD))
+    others = F.when(is_hub, rest).otherwise(hub + (rest - fixed))
+    factors = {
+        factor: F.when((F.col(factor) > 0) & (others > 0), F.col(target) / others).otherwise(0.0),
+        partner: F.when(is_hub, hub).otherwise(fixed),
+    }
+    return with_group_totals(rows, MONTH, sums).withColumns(factors).drop(*sums)
 
 
 def _loads(fitted: DataFrame) -> DataFrame:
-    rows = fitted.withColumns({name: F.col("fit")[name] for name in [*LINE_ORDER, "origin", "destination"]})
     earlier = {"place": F.lit(1), "earlier_origins": "origin", "earlier_destinations": "destination"}
-    rows = with_sums_before(rows, MONTH, LINE_ORDER, earlier)
+    rows = with_sums_before(fitted, MONTH, LINE_ORDER, earlier)
     following = rows.selectExpr(*MONTH, "place - 1 AS place", "station_id AS next_station_id")
     later = {"later_origins": "origin", "later_destinations": "destination"}
     rows = with_sums_before(rows, MONTH, LINE_ORDER, later, backwards=True)

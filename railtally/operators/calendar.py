@@ -9,19 +9,22 @@ from railtally.vocabulary import HOLIDAY, LINE_DAY, WEEKEND, WORKING_DAY
 
 def with_day_type(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the day_type of service_date. A holiday on a weekend is a holiday."""
-    # With one row per date, the calendar bounds the holidays at 366 a year.
-    dates = F.broadcast(holidays.select("holiday_date"))
     day_type = (
         F.when(F.col("holiday_date").isNotNull(), HOLIDAY)
         .when(is_weekend("service_date"), WEEKEND)
         .otherwise(WORKING_DAY)
     )
-    joined = rows.join(dates, F.col("service_date") == F.col("holiday_date"), "left")
-    return joined.withColumn("day_type", day_type).drop("holiday_date")
+    return _join_holidays(rows, holidays, "left").withColumn("day_type", day_type).drop("holiday_date")
 
 
 def on_working_days(rows: DataFrame, holidays: DataFrame) -> DataFrame:
-    return with_day_type(rows, holidays).where(F.col("day_type") == WORKING_DAY).drop("day_type")
+    return _join_holidays(rows.where(~is_weekend("service_date")), holidays, "left_anti")
+
+
+def _join_holidays(rows: DataFrame, holidays: DataFrame, how: str) -> DataFrame:
+    # With one row per date, the calendar bounds the holidays at 366 a year.
+    dates = F.broadcast(holidays.select("holiday_date"))
+    return rows.join(dates, F.col("service_date") == F.col("holiday_date"), how)
 
 
 def calendar_flags(days: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -99,6 +99,7 @@ def holiday_effect(line_days: DataFrame, holidays: DataFrame) -> DataFrame:
     days = with_day_type(line_days, holidays).withColumns(
         {"comparison_days": over_other_days(F.lit(1)), "comparison_total": over_other_days(F.col("total_count"))}
     )
+    # Three rows per holiday: the calendar bounds what is broadcast.
     around = holidays.withColumn("day_offset", F.explode(F.lit([-1, 0, 1])))
     around = around.withColumn("service_date", F.date_add("holiday_date", "day_offset"))
     return days.join(F.broadcast(around), "service_date").select(

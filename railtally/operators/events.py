@@ -26,6 +26,7 @@ def ingest(responses: DataFrame, holidays: DataFrame, lines: DataFrame) -> DataF
 
     The earliest response counts. If that one failed, the calendar holds the holidays alone.
     """
+    # One row per calendar month, so this is safe to broadcast.
     month_holidays = holidays.groupBy(period_of("holiday_date").alias("period")).agg(
         F.sort_array(F.collect_list(F.struct("holiday_date", "holiday_name"))).alias("holidays")
     )
@@ -74,7 +75,10 @@ def with_event_matches(days: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def month_coverage(events: DataFrame, months: DataFrame) -> DataFrame:
-    """Each distinct event in each of its line's `months` that it touches, and whether that calendar lists it."""
+    """Each distinct event in each of its line's `months` that it touches, and whether that calendar lists it.
+
+    An event meets only the months that its line has, twelve a year, even if it runs until 9999.
+    """
     distinct = (
         listings(events)
         .groupBy("line_id", "title", "start_day", "end_day")

@@ -36,9 +36,12 @@ def sliced_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return checkpointed(rows.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def sliced_by_number(rows: DataFrame, number: str) -> DataFrame:
-    """Cut the rows into slices along a column that numbers them within their group. Needs no shuffle."""
-    return rows.withColumn(SLICE, F.floor(F.col(number) / group_limit(rows.sparkSession)))
+def sliced_by_number(rows: DataFrame, number: str, row_weight: int = 1) -> DataFrame:
+    """Cut the rows into slices along a column that numbers them within their group. Needs no shuffle.
+
+    A row that takes as much room as several counts `row_weight` times towards the limit.
+    """
+    return rows.withColumn(SLICE, F.floor(F.col(number) / (group_limit(rows.sparkSession) / row_weight)))
 
 
 def with_group_totals(

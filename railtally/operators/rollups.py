@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.dates import month_of, period_of
+from railtally.functions.dates import filing_period, month_of
 from railtally.functions.numbers import sum_where
 from railtally.sources.scratch import checkpointed
 from railtally.vocabulary import ALIGHTING, BOARDING, LINE_DAY, STATION_DAY
@@ -50,7 +50,7 @@ def line_days_of(days_of_stations: DataFrame) -> DataFrame:
 def line_hours(counts: DataFrame) -> DataFrame:
     """The boarding and alighting riders per line, date and hour that has any such row, with the period."""
     hours = counts.where(is_split()).groupBy(*LINE_DAY, "hour_of_day").agg(*sums_of("riders"))
-    return hours.withColumn("period", period_of("service_date"))
+    return hours.withColumn("period", filing_period("service_date"))
 
 
 def station_months(counts: DataFrame) -> DataFrame:
@@ -92,4 +92,5 @@ def _monthly(counts: DataFrame, detail: str) -> DataFrame:
 
 def _finished(sums: DataFrame, day: str) -> DataFrame:
     total = F.col("ride_count") + F.col("alight_count")
-    return sums.withColumns({"period": period_of(day), "total_count": total, "unsplit_count": F.col("riders") - total})
+    derived = {"period": filing_period(day), "total_count": total, "unsplit_count": F.col("riders") - total}
+    return sums.withColumns(derived)

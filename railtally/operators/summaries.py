@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.dates import korean_period, month_of, period_of, weekday_name
+from railtally.functions.dates import filing_period, korean_period, month_of, weekday_name
 from railtally.functions.numbers import percentage, rounded_quotient, sum_where
 from railtally.operators.calendar import with_day_type
 from railtally.operators.rollups import sums_of
@@ -16,7 +16,7 @@ COUNTS = ["ride_count", "alight_count", "total_count"]
 def months_of(counts: DataFrame) -> DataFrame:
     """The distinct (line_id, period) of rows with a service_date."""
     months = counts.select("line_id", month_of("service_date").alias("month")).distinct()
-    return months.select("line_id", period_of("month").alias("period"))
+    return months.select("line_id", filing_period("month").alias("period"))
 
 
 def daily_summary(line_days: DataFrame) -> DataFrame:

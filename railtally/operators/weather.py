@@ -50,10 +50,11 @@ def failed_months(responses: DataFrame) -> DataFrame:
 
 def fetch_plan(needed: DataFrame, weather: DataFrame, responses: DataFrame, lines: DataFrame) -> DataFrame:
     """The request for each of the needed months that has neither cached rows nor a usable response."""
+    cached = weather.groupBy(*MONTH).agg(F.count("*").alias("cached_rows"))
     return (
-        needed.join(weather.select(*MONTH).distinct(), MONTH, "left_anti")
+        needed.join(cached, MONTH, "left")
         .join(attempts(responses), MONTH, "left")
-        .where("succeeded IS NOT TRUE")
+        .where("cached_rows IS NULL AND succeeded IS NOT TRUE")
         .join(lines, "line_id")
         .select(
             *MONTH,

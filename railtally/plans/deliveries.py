@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions.dates import date_in_file_name, period_of
+from railtally.functions.dates import date_in_file_name, filing_period
 from railtally.operators import csv_records, delivered_files, normalize, ridership_quality, rollups, summaries
 from railtally.parallel import side_by_side
 from railtally.plans import inputs
@@ -12,7 +12,6 @@ from railtally.sources.schemas import columns_of
 from railtally.sources.scratch import checkpointed
 from railtally.sources.tables import Tables
 from railtally.sources.text_lines import read_lines
-from railtally.vocabulary import UNDATED
 
 
 def ridership_csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,7 +30,7 @@ def ridership_csv_import(spark: SparkSession, data_dir: str, output_dir: str | N
         "line_id": F.coalesce(line, misplaced).cast("long"),
         "file_name": name,
         "received_at": F.col("modified_at").cast("timestamp_ntz"),
-        "period": F.coalesce(period_of(date_in_file_name(name)), F.lit(UNDATED)),
+        "period": filing_period(date_in_file_name(name)),
     }
     files = checkpointed(csv_records.headers(records).withColumns(identity))
     rows = csv_records.data_records(records).join(files.select("path", "file_id", "period"), "path")

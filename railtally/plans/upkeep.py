@@ -4,12 +4,13 @@ A store that doesn't exist yet starts as a copy of the input table of the same n
 atomic, so a job that was stopped is simply run again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.dates import period_of
 from railtally.operators import delivered_files, event_quality, events, normalize, rollups, weather
 from railtally.parallel import side_by_side
+from railtally.sources.formats import periods_in
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
 from railtally.sources.store import Store
@@ -31,7 +32,7 @@ def hourly_counts_replace_months(spark: SparkSession, data_dir: str, output_dir:
         lambda: checkpointed(normalize.months_with_counts(records)),
         lambda: normalize.long_counts(records, tables.read("stations")).drop("file_id"),
     )
-    before = store.read().groupBy(*MONTH).agg(F.sum("riders").alias("previous_riders"))
+    before = store.read(periods_in(months)).groupBy(*MONTH).agg(F.sum("riders").alias("stored_riders"))
     store.replace(months, delivered)
 
     after = (
@@ -39,9 +40,9 @@ def hourly_counts_replace_months(spark: SparkSession, data_dir: str, output_dir:
         .groupBy(*MONTH)
         .agg(*rollups.sums_of("row_count", "riders"), F.count("*").alias("day_count"))
     )
-    action = F.when(F.col("previous_riders").isNull(), "added").when(F.col("touched"), "replaced").otherwise("kept")
+    previous = F.when(F.col("touched"), F.col("stored_riders")).otherwise(F.col("riders"))
     return _with_touched(after.join(before, MONTH, "left"), months).select(
-        *MONTH, action.alias("action"), "row_count", "day_count", "riders", "previous_riders"
+        *MONTH, _action(previous), "row_count", "day_count", "riders", previous.alias("previous_riders")
     )
 
 
@@ -88,9 +89,8 @@ def city_events_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
 
     usable = F.count_if(F.col("validation_status") != event_quality.INVALID)
     after = store.read().groupBy(*MONTH).agg(F.count("*").alias("total_events"), usable.alias("usable_events"))
-    action = F.when(F.col("previous_events").isNull(), "added").when(F.col("touched"), "replaced").otherwise("kept")
-    changes = _with_touched(after.join(before, MONTH, "full"), months)
-    return changes.select(*MONTH, action.alias("action"), "previous_events", "total_events", "usable_events").fillna(0)
+    changes, previous = _with_touched(after.join(before, MONTH, "full"), months), F.col("previous_events")
+    return changes.select(*MONTH, _action(previous), previous, "total_events", "usable_events").fillna(0)
 
 
 def station_day_upsert(
@@ -119,3 +119,7 @@ def add_station_day_load(store: Store, counts: DataFrame, load_id: str) -> DataF
 
 def _with_touched(figures: DataFrame, months: DataFrame) -> DataFrame:
     return figures.join(months.withColumn("touched", F.lit(True)), MONTH, "left")
+
+
+def _action(previous: Column) -> Column:
+    return F.when(previous.isNull(), "added").when(F.col("touched"), "replaced").otherwise("kept").alias("action")

@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, location = _resolve(spark, folder)
@@ -23,6 +28,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that matches a glob pattern. Only that one leaves the JVM, however many there are."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def list_periods(spark: SparkSession, folder: str) -> list[str]:
     """The periods that a table written by period has folders for."""
     return [name.removeprefix("period=") for name in list_names(spark, folder) if name.startswith("period=")]

@@ -33,15 +33,18 @@ class Store:
         self.order = order
 
     def exists(self) -> bool:
-        return bool(self._commit_names())
+        return self._commit_name() is not None
+
+    def was_begun(self) -> bool:
+        """Whether the path is laid out as a store, even if a stop kept its first commit from happening."""
+        return files.last_match(self.spark, f"{self.path}/version=v*") is not None
 
     def has_load(self, load_id: str) -> bool:
-        return self.load_number(load_id) <= len(self._commit_names())
+        return self._commit_name(load_id) is not None
 
     def load_number(self, load_id: str) -> int:
         """The place of a load in the store's history, from 1: the one it has, or else the one it would get."""
-        suffixes = [name.partition("-")[2] for name in self._commit_names()]
-        return [*suffixes, _commit_suffix(load_id)].index(_commit_suffix(load_id)) + 1
+        return _number_of(self._commit_name(load_id)) or _number_of(self._commit_name()) + 1
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or some periods of it. Later changes don't affect the returned frame."""
@@ -74,7 +77,8 @@ class Store:
         replaced = set(periods)
         versions = {period: held for period, held in self._versions().items() if period not in replaced}
         versions.update(dict.fromkeys(files.list_periods(self.spark, folder), version))
-        name = f"{len(self._commit_names()) + 1:08d}-{_commit_suffix(load_id or version)}"
+        load_id = load_id or version
+        name = f"{self.load_number(load_id):08d}-{quote(load_id, safe='')}.json"
         commit = {"schema": rows.schema.jsonValue(), "versions": versions}
         files.publish_text(self.spark, f"{self.path}/_commits", name, json.dumps(commit))
 
@@ -114,20 +118,22 @@ class Store:
             if (name, period) not in in_use
         ]
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, f"{self.path}/_commits") if name.endswith(".json")]
+    def _commit_name(self, load_id: str | None = None) -> str | None:
+        """The name of a load's commit file, or without a load id that of the latest."""
+        label = "*" if load_id is None else quote(load_id, safe="")
+        return files.last_match(self.spark, f"{self.path}/_commits/????????-{label}.json")
 
     def _last_commit(self) -> dict | None:
-        names = self._commit_names()
-        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{names[-1]}")) if names else None
+        name = self._commit_name()
+        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{name}")) if name else None
 
     def _versions(self) -> dict[str, str]:
         commit = self._last_commit()
         return commit["versions"] if commit else {}
 
 
-def _commit_suffix(load_id: str) -> str:
-    return f"{quote(load_id, safe='')}.json"
+def _number_of(commit_name: str | None) -> int:
+    return int(commit_name.partition("-")[0]) if commit_name else 0
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

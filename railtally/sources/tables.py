@@ -18,7 +18,7 @@ from railtally.sources.store import Store, empty_table
 
 
 class Tables:
-    """Tables named `<table>.parquet`, `<table>.csv` or `<table>.json` in one folder.
+    """Tables named `<table>.parquet`, `<table>.csv` or `<table>.json` in one folder, sought in that order.
 
     Each may be a single file, a folder of files, a folder by period or a store, so the output folder
     of one job is an input folder for the next. With `period`, dated tables give only that month.
@@ -63,15 +63,16 @@ class Tables:
         """The declared columns that the table's files lack."""
         return SCHEMAS[table].keys() - self._load(self._require(table), None).columns
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files of a Parquet table as a stream that picks up new ones as they land."""
-        self._require(table)
-        source = self.spark.readStream.schema(schema_of(table))
-        if files_per_batch:
-            source = source.option("maxFilesPerTrigger", files_per_batch)
-        # As a pattern, the name matches a single file too. No file is ever too old to count.
-        landed = source.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{table}.parquet}}")
-        return landed.select(*SCHEMAS[table])
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+        """The files of a table as a stream that picks up new ones as they land. None is ever too old to count."""
+        path = self._require(table)
+        if self._is_store(path):
+            raise ValueError(f"{path} is a store, whose rewritten periods a stream would count again")
+        options = {**READ_OPTIONS[format_of(path)], "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        # Spark streams a single file only if it is named by a pattern.
+        landing = f"{path[:-1]}[{path[-1]}]" if files.is_file(self.spark, path) else path
+        rows = self.spark.readStream.load(landing, format_of(path), schema_of(table), enforceSchema=False, **options)
+        return rows.select(*SCHEMAS[table])
 
     def _find(self, table: str) -> str | None:
         paths = (f"{self.folder}/{table}.{table_format}" for table_format in READ_OPTIONS)
@@ -84,8 +85,12 @@ class Tables:
         return path
 
     def _load(self, path: str, schema: str | None) -> DataFrame:
-        store = Store(self.spark, path)
-        return store.read() if store.exists() else reader(self.spark, path).load(path, schema=schema)
+        if self._is_store(path):
+            return Store(self.spark, path).read()
+        return reader(self.spark, path).load(path, schema=schema)
+
+    def _is_store(self, path: str) -> bool:
+        return not files.is_file(self.spark, path) and Store(self.spark, path).was_begun()
 
     def _within_periods(self, rows: DataFrame) -> DataFrame:
         if self._periods is not None and "period" in rows.columns:

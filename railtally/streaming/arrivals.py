@@ -11,7 +11,7 @@ from railtally.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Arrivals:
-    """New Parquet files land in `<folder>/<table>.parquet/`; by default the folder is the job's input folder.
+    """New files land in the tables of `folder`, such as `hourly_counts.parquet/`; by default in the input folder.
 
     Without an `interval`, such as '5 minutes', a job takes what has landed since its last run and
     ends. With one it keeps running.

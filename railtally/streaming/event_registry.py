@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.bodies import event_items
-from railtally.functions.dates import iso_date, period_of
+from railtally.functions.dates import filing_period, iso_date
 from railtally.functions.text import trimmed
 from railtally.sources.outputs import Outputs
 from railtally.streaming.arrivals import Arrivals
-from railtally.vocabulary import UNDATED
 
 EVENT = ["line_id", "event_title", "start_date"]
 
@@ -40,5 +39,5 @@ def _sightings(responses: DataFrame) -> DataFrame:
         .where(F.col("event_title") != "")
         .groupBy(*EVENT)
         .agg(F.count("*").alias("sightings"), F.min(in_order).alias("first"), F.max(in_order).alias("last"))
-        .withColumn("period", F.coalesce(period_of(iso_date("start_date")), F.lit(UNDATED)))
+        .withColumn("period", filing_period(iso_date("start_date")))
     )

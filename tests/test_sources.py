@@ -99,6 +99,13 @@ def test_an_interrupted_or_repeated_load_counts_once(spark, store, monkeypatch):
     assert [load(name) for name in ["loads/2024-06-01", "06-01", "loads/2024-06-01"]] == [110, 210, 210]
 
 
+def test_a_store_that_never_committed_is_no_table_yet(spark, tmp_path, monkeypatch):
+    with stop_at(monkeypatch, files, "publish_text", lambda *_: True), pytest.raises(Stopped):
+        Outputs(spark, tmp_path).store("weather_days.parquet").seed(months(spark, (1, "2024-05", 1)))
+    with pytest.raises(FileNotFoundError):
+        Tables(spark, tmp_path).read("weather_days")
+
+
 def test_seeding_leaves_an_existing_store_alone(spark, store):
     store.seed(months(spark, (9, "2024-04", 9)))
     assert store.read().count() == 4

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from railtally.sources import files
+from railtally.sources.schemas import columns_of
 from railtally.sources.store import Store
 from railtally.streaming import daily_totals, deliveries, event_registry, gate_outages, sliding_peak, wet_and_dry
 from railtally.streaming.arrivals import Arrivals
@@ -56,6 +57,13 @@ def test_a_table_in_a_single_file_or_without_files_streams_too(spark, tmp_path):
     assert daily_totals.stream_daily_summary(spark, tmp_path).collect() == []
 
 
+def test_files_may_land_as_csv_in_folders_by_period(spark, tmp_path):
+    landing = tmp_path / "hourly_counts.csv" / "period=2024-03"
+    landing.mkdir(parents=True)
+    (landing / "1.csv").write_text(",".join(columns_of("hourly_counts")) + "\n1,2024-03-01,A,승차,8,5,2024-03-09T03:00\n")
+    assert daily_totals.stream_daily_summary(spark, tmp_path).collect() == [(1, date(2024, 3, 1), 5, 0, 5, 1, 1)]
+
+
 def test_late_counts_of_the_month_before_withdraw_an_alert(spark, tmp_path, monkeypatch):
     stream = Stream(spark, tmp_path, daily_totals.stream_surge_alerts)
     february = [count_row(f"2024-02-{day}", 100) for day in (26, 27, 28, 29)]
