@@ -26,7 +26,7 @@ def with_computed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**values))))
 
 
-def record(**fields: Column | str) -> Column:
+def record(**fields: Column | str | int) -> Column:
     """A struct of the named columns and constants."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 

@@ -20,7 +20,7 @@ PENALTY = 0.01
 def drop_probabilities(classified: DataFrame, holidays: DataFrame, weather: DataFrame, events: DataFrame) -> DataFrame:
     """Each day's fold, whether it was a drop, and the probability of that by a model of the other fold.
 
-    The folds are the odd and the even months. A day is judged within its month, so nothing about it
+    The folds are the odd and the even months. A day is classed within its month, so nothing about it
     leaks into the model that scores it.
     """
     labels = checkpointed(

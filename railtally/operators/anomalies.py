@@ -46,6 +46,23 @@ def classified_days(line_days: DataFrame, holidays: DataFrame) -> DataFrame:
     return days.select(*LINE_DAY, "period", *DEVIATION, "baseline")
 
 
+def revised_days(stored_days: DataFrame, delivered_days: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The days whose total or class differs between two versions of a month. Months with just one are left out.
+
+    A day can change class with its total unchanged, because the other days move its baseline.
+    """
+
+    def version(days: DataFrame, name: str) -> DataFrame:
+        figures = [F.col("total_count").alias(f"{name}_total"), F.col("anomaly_type").alias(f"{name}_type")]
+        return classified_days(days, holidays).select(*LINE_DAY, "period", *figures)
+
+    both = version(stored_days, "stored").join(version(delivered_days, "delivered"), [*LINE_DAY, "period"], "full")
+    month = Window.partitionBy(*MONTH)
+    in_both = (F.count("stored_total").over(month) > 0) & (F.count("delivered_total").over(month) > 0)
+    differs = F.expr("NOT (stored_total <=> delivered_total AND stored_type <=> delivered_type)")
+    return both.withColumn("in_both", in_both).where(F.col("in_both") & differs).drop("period", "in_both")
+
+
 def unusual_station_days(station_days: DataFrame, holidays: DataFrame) -> DataFrame:
     """The surges and drops of single stations, and whether their line had the same."""
     days = checkpointed(station_days.select(*STATION_DAY, "period", "total_count"))

@@ -1,6 +1,6 @@
 """Audits of the stored counts: what the summaries leave out, count twice, or never received."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.dates import days_between, month_of, period_of
@@ -47,6 +47,29 @@ def unlisted_names(station_days: DataFrame, stations: DataFrame) -> DataFrame:
     return names.join(stations, STATION, "left_anti")
 
 
+def is_late() -> Column:
+    """Whether a count was loaded after the day that follows its service_date, when it is due."""
+    return F.datediff("loaded_at", "service_date") > 1
+
+
+def timeliness(counts: DataFrame) -> DataFrame:
+    """How late each month's counts came, and the riders that a report on the next month's first day would miss."""
+    after_closing = F.datediff("loaded_at", F.last_day("service_date")) > 1
+    loads = counts.groupBy(*LINE_DAY, F.to_date("loaded_at").alias("loaded_at"))
+    return (
+        loads.agg(F.count("*").alias("row_count"), *sums_of("riders"))
+        .groupBy("line_id", period_of("service_date").alias("period"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            sum_where(is_late(), "row_count").alias("late_rows"),
+            F.max(F.datediff("loaded_at", "service_date")).alias("longest_delay_days"),
+            F.max("loaded_at").alias("last_loaded_on"),
+            F.sum("riders").alias("riders"),
+            sum_where(after_closing).alias("riders_after_closing"),
+        )
+    )
+
+
 def coverage_gaps(station_days: DataFrame, stations: DataFrame) -> DataFrame:
     """The runs of dates in its line's span on which an official station has no rows.
 

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.operators import audits
+from railtally.operators import anomalies, audits, delivered_files, rollups
 from railtally.plans import inputs
+from railtally.sources.formats import periods_in
+from railtally.sources.scratch import checkpointed
 from railtally.sources.tables import Tables
+from railtally.vocabulary import MONTH
 
 
 def totals_reconciliation(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
@@ -27,3 +30,18 @@ def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_counts_audit(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
     """Count each month's copied and conflicting rows, which every summary adds up as they are."""
     return audits.repeated_counts(Tables(spark, data_dir, period).read("hourly_counts"))
+
+
+def load_timeliness(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
+    """Show how late each month's counts were loaded, to choose when to run its report and whether to rerun it."""
+    return audits.timeliness(Tables(spark, data_dir, period).read("hourly_counts"))
+
+
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview which daily totals, surges and drops would change if the delivered months replaced the stored ones."""
+    tables = Tables(spark, data_dir)
+    files = checkpointed(delivered_files.chosen_files(tables.read("ridership_files")))
+    tables = tables.within(periods_in(files))
+    stored = checkpointed(inputs.line_days(tables))
+    delivered = inputs.delivered_counts(tables, files.join(stored, MONTH, "left_semi"))
+    return anomalies.revised_days(stored, rollups.line_days(delivered), tables.read("public_holidays"))

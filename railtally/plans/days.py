@@ -1,4 +1,4 @@
-"""Jobs that judge single days and set them beside their weather and events."""
+"""Jobs that classify single days and set them beside their weather and events."""
 
 from pyspark.sql import DataFrame, SparkSession
 

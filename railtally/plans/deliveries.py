@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.dates import date_in_file_name, filing_period
-from railtally.operators import csv_records, delivered_files, normalize, ridership_quality, rollups, summaries
+from railtally.operators import (
+    csv_records,
+    delivered_files,
+    name_suggestions,
+    normalize,
+    ridership_quality,
+    rollups,
+    summaries,
+)
 from railtally.parallel import side_by_side
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
@@ -71,6 +79,12 @@ def station_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.station_spellings(*tables.read_all("ridership_files", "ridership_rows", "stations"))
 
 
+def station_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the station that a mistyped or misassigned spelling means, so that deliveries can be corrected."""
+    resolved = station_name_resolution(spark, data_dir)
+    return name_suggestions.suggest_names(resolved, Tables(spark, data_dir).read("stations"))
+
+
 def ridership_normalize(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
 ) -> DataFrame:

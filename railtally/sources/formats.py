@@ -9,7 +9,12 @@ _CSV = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 WRITE_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "csv": {
+        **_CSV,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    },
     "json": {"ignoreNullFields": False},
 }
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.operators import anomalies, rollups
+from railtally.operators import anomalies, audits, rollups
 from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
 from railtally.streaming.arrivals import Arrivals
@@ -18,7 +18,7 @@ def stream_daily_summary(
     sums = dict.fromkeys(["ride_count", "alight_count", "total_count", "row_count", "late_rows"], F.sum)
 
     def apply_batch(counts: DataFrame, load_id: str) -> None:
-        late_rows = F.count_if(F.datediff("loaded_at", "service_date") > 1).alias("late_rows")
+        late_rows = F.count_if(audits.is_late()).alias("late_rows")
         store.upsert(rollups.line_days(counts, late_rows), LINE_DAY, sums, load_id)
 
     return arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, store).drop("period")

@@ -84,7 +84,7 @@ def _days(period):
 
 
 def _moment(chance):
-    return datetime(2024, 8, chance.randint(1, 3))
+    return datetime(2024, 8, chance.randint(1, 3), microsecond=123456)
 
 
 def _mostly(chance, usual, odd, share=0.85):

@@ -7,6 +7,7 @@ import pytest
 from railtally.plans import events, sql, upkeep
 from railtally.sources import files
 from railtally.sources.outputs import Outputs
+from railtally.sources.tables import Tables
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, count_row, stop_at, write_tables
 
 STORES = {
@@ -50,3 +51,5 @@ def test_validating_the_written_calendars_again_changes_nothing(spark, awkward_d
     first = events.events_validate_repair(spark, awkward_dir, tmp_path).collect()
     (tmp_path / "rail_lines.parquet").write_bytes(Path(awkward_dir, "rail_lines.parquet").read_bytes())
     assert_same_rows(events.events_validate_repair(spark, tmp_path, tmp_path).collect(), first)
+    written, given = (Tables(spark, folder).read("city_events") for folder in (tmp_path, awkward_dir))
+    assert_same_rows(*[calendars.drop("end_date", "detail_url").collect() for calendars in (written, given)])
