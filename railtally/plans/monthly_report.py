@@ -116,7 +116,12 @@ def _outcomes(months: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _publish(tables: Tables, output_dir: str | None, months: DataFrame, documents_only: bool = False) -> Published:
-    """Write the tables of the given `_delivered_months`. Each stage builds on what the one before it wrote."""
+    """Write the tables of the given `_delivered_months`. Each stage builds on what the one before it wrote.
+
+    A month that still waits for its file or its weather keeps whatever was published for it. One whose
+    chosen file is unusable loses its report, since no earlier file may stand in.
+    """
+    months = months.where("obstacle IS NULL OR obstacle = 'bad_header'")
     spark, keys = tables.spark, months.select(*MONTH)
     outputs = Outputs(spark, output_dir, keys)
     stations, lines, holidays = tables.read_all("stations", "rail_lines", "public_holidays")

@@ -7,6 +7,6 @@ WITH grid AS (
     FROM grid g LEFT JOIN counts c ON c.line_id = g.line_id AND c.count_period = g.period AND c.hour_of_day = g.hour_of_day
     GROUP BY ALL
 )
-SELECT *, coalesce(round_even(10000 * total_count / nullif(sum(total_count) OVER line_month, 0), 0) / 100, 0) AS share_ratio
+SELECT *, coalesce(round_even(10000::HUGEINT * total_count / nullif(sum(total_count) OVER line_month, 0), 0) / 100, 0) AS share_ratio
 FROM totals
 WINDOW line_month AS (PARTITION BY line_id, period)

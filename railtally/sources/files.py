@@ -40,6 +40,11 @@ def list_periods(spark: SparkSession, folder: str) -> list[str]:
     return [name.removeprefix("period=") for name in list_names(spark, folder) if name.startswith("period=")]
 
 
+def holds_other_than(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Whether a folder has content that Spark would read, and whose name doesn't start with the prefix."""
+    return any(not name.startswith((prefix, "_", ".")) for name in list_names(spark, folder))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)

@@ -22,7 +22,7 @@ READ_OPTIONS = {
     "parquet": {},
     # An empty cell is null and "" is empty text. Spark keeps the two apart only if its name for null
     # is something else, here a code point that Unicode reserves as no character.
-    "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"},
+    "csv": {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue": "\uffff"},
     "json": {},
 }
 

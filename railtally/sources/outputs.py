@@ -39,7 +39,8 @@ class Outputs:
         Other periods, and other lines of the same period, stay.
         """
         path = f"{self.folder}/{name}"
-        self._refuse_other_layouts(path)
+        if files.holds_other_than(self.spark, path, "period="):
+            raise ValueError(f"{path} holds a table that isn't laid out by period; choose another output folder")
         stored_periods = self.periods(name)
         if not stored_periods:
             self._overwrite_periods(path, rows, order)
@@ -68,11 +69,6 @@ class Outputs:
     def _processed_periods(self) -> list[str]:
         return periods_in(self.months)
 
-    def _refuse_other_layouts(self, path: str) -> None:
-        """Period folders beside the files of a store or of a plain table would hide one or the other."""
-        if any(not name.startswith(("period=", "_", ".")) for name in files.list_names(self.spark, path)):
-            raise ValueError(f"{path} holds a table that isn't laid out by period; choose another output folder")
-
     def _rewrite_shared_periods(self, path: str, rows: DataFrame, order: Sequence[str], shared: list[str]) -> None:
         stored = self._read(path, like=rows).where(F.col("period").isin(shared))
         other_lines = stored.join(self.months.distinct(), MONTH, "left_anti")

@@ -11,6 +11,9 @@ WEATHER_MEASURES = {
     "wind_direction_10m_dominant": "double",
 }
 
+# The columns without which a table's rows can't be placed.
+KEY_COLUMNS = {"line_id", "period", "row_no", "service_date", "station_id", "station_name", "holiday_date"}
+
 _MONTH = {"line_id": "bigint", "period": "string"}
 _COUNTS = {"ride_count": "bigint", "alight_count": "bigint", "total_count": "bigint"}
 _RESPONSES = {"response_id": "bigint", **_MONTH, "fetched_at": "timestamp_ntz", "body": "string"}

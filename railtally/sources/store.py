@@ -68,7 +68,7 @@ class Store:
         """Make the rows the whole content of their periods. Any other of `periods` becomes empty."""
         if load_id and self.has_load(load_id):
             return
-        if any(not name.startswith(("version=", "_", ".")) for name in files.list_names(self.spark, self.path)):
+        if not self.exists() and files.holds_other_than(self.spark, self.path, "version="):
             raise ValueError(f"{self.path} holds a table that isn't a store; choose another output folder")
         version = f"v{uuid4().hex}"
         folder = f"{self.path}/version={version}"

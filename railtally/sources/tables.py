@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +14,7 @@ from railtally.functions.dates import first_day, last_day
 from railtally.session import tuned
 from railtally.sources import files
 from railtally.sources.formats import READ_OPTIONS, format_of, reader
-from railtally.sources.schemas import SCHEMAS, schema_of
+from railtally.sources.schemas import KEY_COLUMNS, SCHEMAS, schema_of
 from railtally.sources.store import Store, empty_table
 
 
@@ -42,10 +43,12 @@ class Tables:
         return self._find(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        """The table with its declared columns and types; columns that the files lack are null."""
+        """The table with its declared columns and types. Those that the files lack are null, unless they are keys."""
         path = self._require(table)
-        stored = self._load(path, None if format_of(path) == "csv" else schema_of(table))
+        stored = self._load(table, path, by_header=format_of(path) == "csv")
         found = stored.columns
+        if lacking := KEY_COLUMNS.intersection(SCHEMAS[table]).difference(found):
+            raise ValueError(f"{path} lacks the columns {sorted(lacking)}")
         typed = [
             f"try_cast({name if name in found else 'NULL'} AS {data_type}) AS {name}"
             for name, data_type in SCHEMAS[table].items()
@@ -61,7 +64,7 @@ class Tables:
 
     def absent_columns(self, table: str) -> set[str]:
         """The declared columns that the table's files lack."""
-        return SCHEMAS[table].keys() - self._load(self._require(table), None).columns
+        return SCHEMAS[table].keys() - self._load(table, self._require(table), by_header=True).columns
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream that picks up new ones as they land. None is ever too old to count."""
@@ -71,7 +74,7 @@ class Tables:
         options = {**READ_OPTIONS[format_of(path)], "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         # Spark streams a single file only if it is named by a pattern.
         landing = f"{path[:-1]}[{path[-1]}]" if files.is_file(self.spark, path) else path
-        rows = self.spark.readStream.load(landing, format_of(path), schema_of(table), enforceSchema=False, **options)
+        rows = self.spark.readStream.load(landing, format_of(path), schema_of(table), **options)
         return rows.select(*SCHEMAS[table])
 
     def _find(self, table: str) -> str | None:
@@ -84,10 +87,20 @@ class Tables:
             raise FileNotFoundError(f"There is no table {table} in {self.folder}")
         return path
 
-    def _load(self, path: str, schema: str | None) -> DataFrame:
+    def _load(self, table: str, path: str, by_header: bool) -> DataFrame:
+        """With `by_header` the files name their columns, which takes a job; otherwise the declared ones are read."""
         if self._is_store(path):
             return Store(self.spark, path).read()
-        return reader(self.spark, path).load(path, schema=schema)
+        if by_header:
+            try:
+                named = reader(self.spark, path).load(path)
+                if set(named.columns) - {"period"}:
+                    return named
+            except AnalysisException as error:
+                # A table that was written without any row has no header.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return reader(self.spark, path).load(path, schema=schema_of(table))
 
     def _is_store(self, path: str) -> bool:
         return not files.is_file(self.spark, path) and Store(self.spark, path).was_begun()

@@ -99,6 +99,14 @@ def test_one_period_alone_gives_its_rows_and_leaves_the_others(spark, awkward_di
     assert Tables(spark, folder).read("hourly_counts").count() == sizes
 
 
+def test_a_month_whose_weather_is_no_longer_among_the_inputs_keeps_its_report(spark, published, tmp_path):
+    folder, _ = published
+    before = data_files(folder, "*")
+    without_weather = write_tables(tmp_path, **{**awkward_tables(seed=1), "weather_responses": []})
+    assert monthly_report.monthly_report_run(spark, without_weather, folder).collect() == []
+    assert data_files(folder, "*") == before
+
+
 def test_a_period_without_a_ridership_file_is_an_error(spark, awkward_dir):
     with pytest.raises(FileNotFoundError, match="2020-01"):
         monthly_report.monthly_report_run(spark, awkward_dir, period="2020-01")

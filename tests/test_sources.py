@@ -119,6 +119,26 @@ def test_a_csv_table_is_read_by_its_header(spark, tmp_path):
     assert tables.absent_columns("weather_days") & {"rain_sum", "weather_code"} == {"rain_sum"}
 
 
+def test_csv_files_need_their_keys_and_must_agree_on_their_columns(spark, tmp_path):
+    (tmp_path / "stations.csv").write_text("station_id,station_name\n1,A\n")
+    with pytest.raises(ValueError, match="line_id"):
+        Tables(spark, tmp_path).read("stations")
+
+    (tmp_path / "weather_codes.csv").mkdir()
+    (tmp_path / "weather_codes.csv" / "1.csv").write_text("weather_code,weather_name\n0,clear\n")
+    (tmp_path / "weather_codes.csv" / "2.csv").write_text("weather_name,weather_code\nrain,63\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Tables(spark, tmp_path).read("weather_codes").collect()
+
+
+def test_a_table_that_was_written_empty_or_emptied_can_be_read(spark, tmp_path):
+    rows = months(spark, (1, "2024-05", 1))
+    for content in ([rows.limit(0)], [rows, rows.limit(0)]):
+        for version in content:
+            Outputs(spark, tmp_path, months=rows).write("city_events.csv", version)
+        assert Tables(spark, tmp_path).read("city_events").collect() == []
+
+
 def test_a_missing_table_is_an_error_unless_it_is_optional(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="hourly_counts"):
         Tables(spark, tmp_path).read("hourly_counts")
