@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import named
 from railtally.functions.dates import month_of, period_of
 from railtally.functions.numbers import sum_where
 from railtally.operators.calendar import on_working_days, with_day_type
@@ -58,7 +59,7 @@ def commute_balance(counts: DataFrame, stations: DataFrame, holidays: DataFrame)
     months = (
         on_working_days(counts, holidays)
         .groupBy(*STATION, month_of("service_date").alias("month"))
-        .agg(*[flow.alias(name) for name, flow in flows.items()])
+        .agg(*named(flows))
     )
     leaving = F.col("morning_rides") - F.col("morning_alights")
     returning = F.col("evening_alights") - F.col("evening_rides")

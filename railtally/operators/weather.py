@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.bodies import daily_arrays, json_number
+from railtally.functions.columns import record
 from railtally.functions.dates import first_day, iso_date, last_day, period_of
 from railtally.functions.numbers import exact, rounded_quotient
 from railtally.functions.weather import condition_name, weather_description, wind_octant
@@ -110,7 +111,7 @@ def monthly_summary(weather: DataFrame, codes: DataFrame, months: DataFrame) ->
         "heavy_rain_days": F.count_if(rain >= HEAVY_RAIN_MM),
         "strong_wind_days": F.count_if(F.col("wind_speed_10m_max") >= STRONG_WIND),
     }
-    measured = weather.groupBy(*MONTH).agg(F.struct(*[v.alias(name) for name, v in figures.items()]).alias("figures"))
+    measured = weather.groupBy(*MONTH).agg(record(**figures).alias("figures"))
 
     found = F.col("figures")
     condition = F.nvl2(found, condition_name("weather_code", "weather_name"), F.lit(NO_MONTH_WEATHER))

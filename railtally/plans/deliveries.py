@@ -13,6 +13,7 @@ from railtally.operators import (
     rollups,
     summaries,
 )
+from railtally.operators.documents import without_messages
 from railtally.parallel import side_by_side
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
@@ -119,8 +120,7 @@ def ridership_validation(
     tables = Tables(spark, data_dir, period)
     files = delivered_files.chosen_files(tables.read("ridership_files"), period)
     reports = ridership_quality.file_reports(files, inputs.checked_records(tables, files))
-    written = Outputs(spark, output_dir).write("ridership_validation.json", reports, ["part"])
-    return ridership_quality.report_figures(written)
+    return without_messages(Outputs(spark, output_dir).write("ridership_validation.json", reports, ["part"]))
 
 
 def ridership_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

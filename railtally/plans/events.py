@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.operators import event_quality, event_series, events
+from railtally.operators.documents import without_messages
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
@@ -38,7 +39,7 @@ def events_validation(
     tables = Tables(spark, data_dir, period)
     checked = event_quality.with_status(tables.read("city_events"))
     reports = event_quality.month_reports(checked, inputs.ridership_months(tables))
-    return Outputs(spark, output_dir).write("events_validation.json", reports).drop("errors", "warnings")
+    return without_messages(Outputs(spark, output_dir).write("events_validation.json", reports))
 
 
 def event_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,12 +137,12 @@ def _publish(tables: Tables, output_dir: str | None, months: DataFrame, document
 
     def ridership_checks() -> DataFrame:
         checks = ridership_quality.file_reports(files, inputs.checked_records(tables, files))
-        return checkpointed(ridership_quality.report_figures(write("ridership_validation.json", checks, ["part"])))
+        return checkpointed(documents.without_messages(write("ridership_validation.json", checks, ["part"])))
 
     def daily_weather() -> tuple[DataFrame, DataFrame]:
         fetched = checkpointed(weather.ingest(tables.read("weather_responses").join(keys, MONTH, "left_semi")))
         write("weather_days.csv", fetched, ["row_no"])
-        return fetched, write("weather_validation.json", weather_quality.month_reports(fetched, keys))
+        return fetched, write("weather_validation.json", weather_quality.month_reports(fetched, keys), ["part"])
 
     def calendars() -> tuple[DataFrame, DataFrame]:
         responses = tables.optional("event_responses").join(keys, MONTH, "left_semi")

@@ -79,7 +79,7 @@ def external_context(
     contexts = documents.external_context(
         months,
         weather_summary=weather.monthly_summary(weather_days, inputs.weather_codes(tables), months),
-        ridership_validation=ridership_quality.report_figures(ridership_quality.file_reports(files, checked)),
+        ridership_validation=ridership_quality.file_reports(files, checked),
         event_validation=event_quality.month_reports(event_quality.with_status(tables.optional("city_events")), months),
         weather_validation=weather_quality.month_reports(weather_days, months),
     )

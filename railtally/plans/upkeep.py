@@ -7,6 +7,7 @@ atomic, so a job that was stopped is simply run again.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import named
 from railtally.functions.dates import period_of
 from railtally.operators import delivered_files, event_quality, events, normalize, rollups, weather
 from railtally.parallel import side_by_side
@@ -65,7 +66,7 @@ def weather_cache_fill(spark: SparkSession, data_dir: str, output_dir: str | Non
         "last_date": F.max("weather_date"),
         "total_precipitation": weather.exact_sum(F.col("precipitation_sum")),
     }
-    after = store.read().groupBy(*MONTH).agg(*[figure.alias(name) for name, figure in figures.items()])
+    after = store.read().groupBy(*MONTH).agg(*named(figures))
     actions = offered.select(*MONTH, F.when(F.col("cached"), "hit").otherwise("added").alias("action"))
     return after.join(actions, MONTH, "left").fillna({"action": "kept"}).select(*MONTH, "action", *figures)
 

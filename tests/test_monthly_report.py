@@ -5,11 +5,20 @@ from datetime import datetime
 
 import pytest
 
-from railtally.plans import days, events, monthly_report, reports, sql, summaries, weather
+from railtally.operators.groups import GROUP_LIMIT_SETTING
+from railtally.plans import days, deliveries, events, monthly_report, reports, sql, summaries, weather
 from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
 from tests.awkward_tables import awkward_tables
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop_at, write_table, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    spark_settings,
+    stop_at,
+    write_table,
+    write_tables,
+)
 
 SETTINGS = ["stations", "rail_lines", "public_holidays", "weather_codes"]
 
@@ -60,6 +69,19 @@ def test_quality_reports_carry_one_message_per_finding(published):
         assert len(report["warnings"]) == report["warning_events"]
 
 
+@pytest.mark.parametrize("job", [deliveries.ridership_validation, weather.weather_validation])
+def test_a_report_in_parts_has_the_same_messages(spark, awkward_dir, tmp_path, job):
+    def errors_by_part(group_limit):
+        with spark_settings(spark, {GROUP_LIMIT_SETTING: group_limit}):
+            job(spark, awkward_dir, tmp_path / group_limit)
+        parts = spark.read.json(f"{tmp_path}/{group_limit}/{job.__name__}.json").orderBy("line_id", "period", "part")
+        return [part.errors for part in parts.collect()]
+
+    whole, in_parts = errors_by_part("100000"), errors_by_part("100")
+    assert len(in_parts) > len(whole)
+    assert sum(in_parts, []) == sum(whole, [])
+
+
 @pytest.mark.parametrize("name", reports.Summaries._fields)
 def test_each_summary_runs_alone_on_the_written_counts(spark, published, name):
     folder, _ = published

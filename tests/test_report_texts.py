@@ -45,10 +45,7 @@ def test_report_data(spark, folder):
 def test_external_context(spark, folder):
     full, bare = sorted(reports.external_context(spark, folder).collect())
     assert (full.weather_summary.heavy_rain_days, full.weather_summary.representative_weather) == (1, "비")
-    assert full.weather_validation.errors[:2] == [
-        "The month has 31 days, but there are 1 rows",
-        "2024-03-05: temperature_2m_mean is missing",
-    ]
+    assert full.weather_validation == ("FAIL", 31, 1, 0, 4)
     assert (full.event_validation.status, full.event_validation.valid_events) == ("PASS", 1)
     assert (full.ridership_validation.file_name, full.ridership_validation.status) == ("20240331.csv", "FAIL")
     assert (bare.weather_summary.representative_weather, bare.ridership_validation) == ("데이터 없음", None)
