@@ -1,7 +1,7 @@
 """The stations with the most similar profiles, without comparing every station with every other.
 
-Profile space is cut into cells of a few hundred stations. A station first looks in its own cell, which
-bounds how far away its neighbours can be, and then visits just the cells that lie within reach.
+Profile space is cut into cells of even size. A station first looks in its own cell, which bounds how
+far away its neighbours can be, and then visits just the cells that lie within reach.
 """
 
 import math
@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import ordered_list
 from railtally.models.kernels import cells_near, cells_of, cut_space, nearest
-from railtally.operators.groups import top_rows
+from railtally.operators.groups import group_limit, top_rows
 from railtally.operators.station_hours import PROFILE_SIZE
 from railtally.sources.scratch import checkpointed
 
+# Sending a station to a cell costs as much as thousands of distances, so cells grow with the square
+# root of the number of stations, between these sizes.
+SMALLEST_CELL = 256
+LARGEST_CELL = 8192
+
 # The cells are laid out from a sample. At the greatest depth that is about half a million profiles,
 # and the borders that are broadcast take 13 MB; with still more stations the cells grow instead.
 MAX_DEPTH = 15
 SAMPLE_PER_CELL = 16
 
 
-def similar_stations(profiles: DataFrame, count: int = 5, reach: float = 0.5, cell_size: int = 256) -> DataFrame:
+def similar_stations(
+    profiles: DataFrame, count: int = 5, reach: float = 0.4, cell_size: int | None = None
+) -> DataFrame:
     """station_id, position, neighbor_id and true distance of each station's `count` nearest other stations.
 
     A cell is visited if its borders are nearer than `reach` times the bound from the station's own
@@ -38,7 +45,7 @@ def similar_stations(profiles: DataFrame, count: int = 5, reach: float = 0.5, ce
     points = checkpointed(top_rows(profiles, ["profile"], ["station_id"], wanted, "copy_no"))
     borders = profiles.sparkSession.sparkContext.broadcast(_lay_out_cells(points, cell_size))
 
-    found = _nearest_in_cells(_visits(points, borders, wanted, reach), wanted)
+    found = _nearest_in_cells(_meetings(_with_cells(points, borders, wanted, reach)), wanted)
     best = top_rows(found, ["station_id"], ["distance", "neighbor_id"], wanted).groupBy("station_id")
     lists = best.agg(ordered_list(F.struct("neighbor_id", "distance"), "position").alias("neighbors"))
     by_profile = lists.join(points, "station_id").select("profile", "neighbors")
@@ -51,44 +58,66 @@ def similar_stations(profiles: DataFrame, count: int = 5, reach: float = 0.5, ce
     )
 
 
-def _lay_out_cells(points: DataFrame, cell_size: int) -> np.ndarray:
+def _lay_out_cells(points: DataFrame, cell_size: int | None) -> np.ndarray:
     size = max(points.count(), 1)
+    cell_size = cell_size or min(max(8 * math.isqrt(size), SMALLEST_CELL), LARGEST_CELL)
     depth = min(math.ceil(math.log2(max(size / cell_size, 1))), MAX_DEPTH)
     sample = points.sample(min(SAMPLE_PER_CELL * 2**depth / size, 1.0), seed=1).select("profile").toArrow()
     return cut_space(sample["profile"].combine_chunks().flatten().to_numpy().reshape(-1, PROFILE_SIZE), depth)
 
 
-def _visits(points: DataFrame, borders: Broadcast, wanted: int, reach: float) -> DataFrame:
-    """Each point at home in its own cell, and each searching point as a visitor of the other cells within reach."""
+def _with_cells(points: DataFrame, borders: Broadcast, wanted: int, reach: float) -> DataFrame:
+    """Add each point's own cell, its bound, and the other cells to_visit."""
 
     @F.pandas_udf("long")
-    def home_cell(profiles: pd.Series) -> pd.Series:
+    def own_cell(profiles: pd.Series) -> pd.Series:
         return pd.Series(cells_of(borders.value, np.stack(profiles)))
 
-    def send_out(residents: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(residents["profile"])
-        radius = nearest(vectors, vectors, wanted)[1].max(axis=1) * reach
-        indices, cells = cells_near(borders.value, vectors, radius if len(vectors) >= wanted else radius + np.inf)
-        senders = residents.iloc[indices]
-        visitors = senders.assign(cell=cells)[((senders["cell"] != cells) & (senders["copy_no"] == 1)).to_numpy()]
-        return pd.concat([residents, visitors.assign(at_home=False)])
-
-    at_home = points.withColumns({"cell": home_cell("profile"), "at_home": F.lit(True)})
-    return at_home.groupBy("cell").applyInPandas(send_out, at_home.schema)
+    def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
+        vectors, searching = np.stack(residents["profile"]), (residents["copy_no"] == 1).to_numpy()
+        bound = nearest(vectors, vectors, wanted)[1].max(axis=1) + (np.inf if len(vectors) < wanted else 0)
+        indices, cells = cells_near(borders.value, vectors, bound * reach)
+        away = searching[indices] & (cells != residents["cell"].iloc[0])
+        ends = np.bincount(indices[away], minlength=len(vectors)).cumsum()[:-1]
+        to_visit = np.split(cells[away][np.argsort(indices[away])], ends)
+        return residents.assign(bound=bound, to_visit=pd.Series(to_visit, residents.index, object))
+
+    schema = "station_id long, profile array<double>, copy_no int, cell long, bound double, to_visit array<long>"
+    placed = points.withColumn("cell", own_cell("profile"))
+    return checkpointed(placed.groupBy("cell").applyInPandas(plan_visits, schema))
+
+
+def _meetings(points: DataFrame) -> DataFrame:
+    """Each point at home, and as a visitor of other cells. A much visited cell has its visitors in several shifts."""
+    visitors = points.withColumn("cell", F.explode("to_visit")).withColumn("at_home", F.lit(False))
+    shifts = F.ceil(F.count("*") / group_limit(points.sparkSession)).alias("shifts")
+    # There are at most 2^MAX_DEPTH cells.
+    per_cell = F.broadcast(visitors.groupBy("cell").agg(shifts))
+
+    every_shift = F.sequence(F.lit(0), F.coalesce("shifts", F.lit(1)) - 1)
+    one_shift = F.array(F.pmod(F.xxhash64("station_id"), "shifts"))
+    return (
+        visitors.unionByName(points.withColumn("at_home", F.lit(True)))
+        .drop("to_visit")
+        .join(per_cell, "cell", "left")
+        .withColumn("shift", F.explode(F.when(F.col("at_home"), every_shift).otherwise(one_shift)))
+    )
 
 
-def _nearest_in_cells(visits: DataFrame, wanted: int) -> DataFrame:
+def _nearest_in_cells(meetings: DataFrame, wanted: int) -> DataFrame:
     def search(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("station_id")
-        ids, vectors = cell["station_id"].to_numpy(), np.stack(cell["profile"])
-        searching, at_home = (cell["copy_no"] == 1).to_numpy(), cell["at_home"].to_numpy()
-        indices, distances = nearest(vectors[searching], vectors[at_home], wanted)
+        residents = cell[cell["at_home"]].sort_values("station_id")
+        seekers = cell[(cell["copy_no"] == 1) & (~cell["at_home"] | (cell["shift"] == 0))]
+        vectors = np.array(seekers["profile"].tolist()).reshape(-1, PROFILE_SIZE)
+        indices, distances = nearest(vectors, np.stack(residents["profile"]), wanted)
+        # The margin keeps rounding from losing the very neighbour that set the bound.
+        rows, places = np.nonzero(distances <= seekers["bound"].to_numpy()[:, None] + 1e-6)
         return pd.DataFrame(
             {
-                "station_id": ids[searching].repeat(indices.shape[1]),
-                "neighbor_id": ids[at_home][indices].ravel(),
-                "distance": distances.ravel(),
+                "station_id": seekers["station_id"].to_numpy()[rows],
+                "neighbor_id": residents["station_id"].to_numpy()[indices[rows, places]],
+                "distance": distances[rows, places],
             }
         )
 
-    return visits.groupBy("cell").applyInPandas(search, "station_id long, neighbor_id long, distance double")
+    return meetings.groupBy("cell", "shift").applyInPandas(search, "station_id long, neighbor_id long, distance double")

@@ -26,15 +26,17 @@ def resolve_names(spellings: DataFrame, stations: DataFrame) -> DataFrame:
     texts = numbered.select("line_id", "cleaned", "number").where(F.col("cleaned") != "")
     station = F.struct("line_order", "station_id", "station_name", "station_code", "zone_name")
     names = stations.select("line_id", "station_name", station.alias("station"))
+    name_lengths = _lengths(names, "station_name")
+    text_lengths = _lengths(texts.where(F.length("cleaned") <= max(name_lengths, default=0)), "cleaned")
 
     containing = (
-        _pieces(names, "station_name", texts, "cleaned")
+        _pieces(names, "station_name", text_lengths, "cleaned")
         .groupBy("line_id", "cleaned")
         .agg(F.min("station").alias("containing"))
         .join(texts, ["line_id", "cleaned"], "left_semi")
     )
     contained = (
-        _pieces(texts, "cleaned", names, "station_name")
+        _pieces(texts, "cleaned", name_lengths, "station_name")
         .join(names, ["line_id", "station_name"])
         .groupBy("number")
         .agg(F.min("station").alias("contained"))
@@ -61,14 +63,18 @@ def with_station_names(records: DataFrame, stations: DataFrame) -> DataFrame:
     return records.join(staged(names.select(*spelling, "station_name", "listed")), spelling, "left")
 
 
-def _pieces(wholes: DataFrame, whole: str, parts: DataFrame, part: str) -> DataFrame:
-    """In place of `whole`, under the name `part`, each of its stretches that is as long as some part of the line."""
-    lengths = parts.select("line_id", F.length(part).alias("part_length")).distinct()
-    last_start = F.length(whole) - F.col("part_length") + 1
+def _lengths(rows: DataFrame, text: str) -> list[int]:
+    """The lengths that occur: no more numbers than the longest text has letters."""
+    return sorted(rows.select(F.collect_set(F.length(text))).first()[0])
+
+
+def _pieces(rows: DataFrame, whole: str, lengths: list[int], piece: str) -> DataFrame:
+    """In place of `whole`, under the name `piece`, each of its stretches that has one of the lengths."""
+    last_start = F.length(whole) - F.col("piece_length") + 1
     return (
-        wholes.join(lengths, "line_id")
+        rows.withColumn("piece_length", F.explode(F.lit(lengths).cast("array<int>")))
         .where(last_start >= 1)
-        .withColumn("part_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn(part, F.substring(whole, "part_start", "part_length"))
-        .drop(whole, "part_start", "part_length")
+        .withColumn("piece_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn(piece, F.substring(whole, "piece_start", "piece_length"))
+        .drop(whole, "piece_start", "piece_length")
     )
