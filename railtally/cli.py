@@ -15,6 +15,8 @@ OPTIONS = {
     "output_dir": {"--output-dir": {"required": True, "help": "the folder to write to"}},
     "period": {"--period": {"help": "work on this month only, as yyyy-MM"}},
     "from_summaries": {"--from-summaries": {"action": "store_true", "help": "start from an earlier run's output"}},
+    "with_texts": {"--with-texts": {"action": "store_true", "help": "also write narratives, briefs and web pages"}},
+    "file_ids": {"--file-ids": {"type": int, "nargs": "+", "help": "choose among these files only"}},
     "load_id": {"--load-id": {"help": "the name under which this load counts once"}},
     "periods_per_step": {"--periods-per-step": {"type": int, "help": "how many periods to finish at a time"}},
     "max_steps": {"--max-steps": {"type": int, "help": "end after this many steps"}},

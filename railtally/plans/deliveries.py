@@ -1,5 +1,7 @@
 """Jobs on delivered ridership files: importing, choosing, reading and checking them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,11 +116,19 @@ def ridership_row_issues(spark: SparkSession, data_dir: str, period: str | None
 
 
 def ridership_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: str | None = None,
+    file_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Grade each chosen file by its findings. Writes the reports with their messages to ridership_validation.json."""
+    """Grade each chosen file by its findings. Writes the reports with their messages to ridership_validation.json.
+
+    With `file_ids` the choice is among those files alone, which lets a displaced one be checked too.
+    """
     tables = Tables(spark, data_dir, period)
-    files = delivered_files.chosen_files(tables.read("ridership_files"), period)
+    files = tables.read("ridership_files")
+    files = delivered_files.chosen_files(files.where(F.col("file_id").isin(*file_ids)) if file_ids else files, period)
     reports = ridership_quality.file_reports(files, inputs.checked_records(tables, files))
     return without_messages(Outputs(spark, output_dir).write("ridership_validation.json", reports, ["part"]))
 

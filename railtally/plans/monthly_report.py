@@ -39,18 +39,27 @@ class Published(NamedTuple):
 
 
 def monthly_report_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: str | None = None,
+    with_texts: bool = False,
 ) -> DataFrame:
     """Check the delivered ridership, weather and events, and publish every month's tables and documents.
 
     A month needs a usable ridership file and usable weather; quality findings never stop it. Running
-    again replaces just the months that are processed. Returns one row of key figures per report.
+    again replaces just the months that are processed. `with_texts` goes on to write the narrative, the
+    writer's brief and the web page of each report. Returns one row of key figures per report.
     """
     tables = Tables(spark, data_dir, period)
     months = checkpointed(_delivered_months(tables))
     if period and months.where("file_id IS NOT NULL").isEmpty():
         raise FileNotFoundError(f"No ridership file has been delivered for {period}")
-    published = _publish(tables, output_dir, months)
+    folder = Outputs(spark, output_dir).folder
+    published = _publish(tables, folder, months)
+    if with_texts:
+        jobs = [reports.report_narrative, reports.report_writer_brief, reports.report_pages]
+        side_by_side(spark, *[partial(job, spark, folder, folder, period, from_summaries=True) for job in jobs])
     return documents.overview(published.report_data, published.external_context)
 
 
@@ -115,7 +124,7 @@ def _outcomes(months: DataFrame, counts: DataFrame) -> DataFrame:
     return months.join(written, MONTH, "left").withColumn("outcome", outcome).drop("obstacle")
 
 
-def _publish(tables: Tables, output_dir: str | None, months: DataFrame, documents_only: bool = False) -> Published:
+def _publish(tables: Tables, output_dir: str, months: DataFrame, documents_only: bool = False) -> Published:
     """Write the tables of the given `_delivered_months`. Each stage builds on what the one before it wrote.
 
     A month that still waits for its file or its weather keeps whatever was published for it. One whose

@@ -36,7 +36,7 @@ def documents(folder, name):
 def published(spark, awkward_dir, tmp_path_factory):
     """The output folder of a full run, with the settings beside it, and the rows that the run returned."""
     folder = tmp_path_factory.mktemp("published")
-    rows = monthly_report.monthly_report_run(spark, awkward_dir, folder).collect()
+    rows = monthly_report.monthly_report_run(spark, awkward_dir, folder, with_texts=True).collect()
     tables = awkward_tables(seed=1)
     for table in SETTINGS:
         write_table(folder, table, tables[table])
@@ -96,12 +96,22 @@ def test_starting_from_the_written_summaries_changes_nothing(spark, published, j
     assert_same_rows(job(spark, folder, from_summaries=True).collect(), job(spark, folder).collect())
 
 
-def test_pages_of_a_run_show_its_quality_statuses(spark, published):
+def test_every_report_gets_its_texts_and_a_page_with_its_quality_statuses(published):
     folder, rows = published
-    pages = {page[:2]: page.html for page in reports.report_pages(spark, folder, from_summaries=True).collect()}
+    for name in ("report_narrative.json", "writer_brief.json"):
+        assert documents(folder, name).keys() == {row[:2] for row in rows}
     for row in rows:
+        (path,) = folder.glob(f"pages/period={row.period}/line_id={row.line_id}/*.htm")
+        page = path.read_text(encoding="utf-8")
         statuses = {"승하차": row.ridership_status, "날씨": row.weather_status, "행사": row.event_status}
-        assert all(f"<td>{source}</td><td>{status}</td>" in pages[row[:2]] for source, status in statuses.items())
+        assert all(f"<td>{source}</td><td>{status}</td>" in page for source, status in statuses.items())
+
+
+def test_a_displaced_file_can_be_checked_on_request(spark, awkward_dir):
+    displaced = deliveries.ridership_file_selection(spark, awkward_dir).where("candidate AND NOT chosen").first()
+    (name,) = [file["file_name"] for file in awkward_tables(1)["ridership_files"] if file["file_id"] == displaced[0]]
+    (report,) = deliveries.ridership_validation(spark, awkward_dir, file_ids=[displaced.file_id]).collect()
+    assert report[:3] == (displaced.line_id, displaced.period, name)
 
 
 def test_the_written_caches_validate_as_they_did(spark, published):
