@@ -16,6 +16,9 @@ from railtally.vocabulary import DROP, LINE_DAY, MONTH
 
 PENALTY = 0.01
 
+# Each iteration is a pass over the days; the ranking has settled well before this many.
+ITERATIONS = 15
+
 
 def drop_probabilities(classified: DataFrame, holidays: DataFrame, weather: DataFrame, events: DataFrame) -> DataFrame:
     """Each day's fold, whether it was a drop, and the probability of that by a model of the other fold.
@@ -56,7 +59,7 @@ def _features(months: DataFrame, holidays: DataFrame, weather: DataFrame, events
 def _scored(days: DataFrame, training: DataFrame) -> DataFrame:
     seen, drops = training.select(F.count("*"), F.count_if("is_drop")).first()
     if 0 < drops < seen:
-        days = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(training).transform(days)
+        days = LogisticRegression(regParam=PENALTY, maxIter=ITERATIONS).fit(training).transform(days)
         probability = vector_to_array("probability")[1]
     else:
         # With a single outcome or none there is nothing to tell apart, only a smoothed base rate.

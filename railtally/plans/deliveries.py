@@ -1,57 +1,17 @@
-"""Jobs on delivered ridership files: importing, choosing, reading and checking them."""
+"""Jobs on delivered ridership files: choosing, reading and checking them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions.dates import date_in_file_name, filing_period
-from railtally.operators import (
-    csv_records,
-    delivered_files,
-    name_suggestions,
-    normalize,
-    ridership_quality,
-    rollups,
-    summaries,
-)
+from railtally.operators import delivered_files, name_suggestions, normalize, ridership_quality, rollups, summaries
 from railtally.operators.documents import without_messages
 from railtally.parallel import side_by_side
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
-from railtally.sources.schemas import columns_of
 from railtally.sources.scratch import checkpointed
 from railtally.sources.tables import Tables
-from railtally.sources.text_lines import read_lines
-
-
-def ridership_csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the CSV files below `<data_dir>/line_id=<n>/` into the tables ridership_files and ridership_rows.
-
-    Every file is read by its own header and its cells stay untyped. A file is known by its path and
-    modification time: importing it again changes nothing, while an edited one is a new delivery.
-    Returns the imported files.
-    """
-    records = csv_records.raw_records(read_lines(spark, data_dir, "*.csv"))
-    line = F.regexp_substr(F.col("path"), F.lit("(?<=/line_id=)[0-9]+(?=/)"))
-    misplaced = F.raise_error(F.concat(F.lit("A file lies in no folder named line_id=<n>: "), "path"))
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    identity = {
-        "file_id": F.xxhash64(*csv_records.FILE),
-        "line_id": F.coalesce(line, misplaced).cast("long"),
-        "file_name": name,
-        "received_at": F.col("modified_at").cast("timestamp_ntz"),
-        "period": filing_period(date_in_file_name(name)),
-    }
-    files = checkpointed(csv_records.headers(records).withColumns(identity))
-    rows = csv_records.data_records(records).join(files.select("path", "file_id", "period"), "path")
-
-    # Rows go first: a file is never listed before its records are there.
-    outputs = Outputs(spark, output_dir)
-    for table, content in {"ridership_rows": rows, "ridership_files": files}.items():
-        store = outputs.store(f"{table}.parquet")
-        store.replace(files.select("period", "file_id"), content.select("period", *columns_of(table)))
-    return files.select(*columns_of("ridership_files"))
 
 
 def ridership_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The CSV reader against Python's own. The files are made up to be as awkward as possible."""
+"""The CSV reader against Python's own, and the imports. The files are made up to be as awkward as possible."""
 
 import csv
 import io
@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from railtally.operators import csv_records
-from railtally.plans import deliveries
-from railtally.sources.text_lines import read_lines
+from railtally.plans import deliveries, imports, weather
+from railtally.sources.tables import Tables
+from railtally.sources.text_files import read_lines
 from tests.support import assert_same_rows, spark_settings, station_rows, write_table
 
 
@@ -38,7 +39,33 @@ def test_records_equal_those_of_the_csv_module_wherever_a_file_is_split(spark, t
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        deliveries.ridership_csv_import(spark, tmp_path / "nowhere")
+        imports.ridership_csv_import(spark, tmp_path / "nowhere")
+
+
+def fill_inbox(inbox, texts):
+    for name, text in texts.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(text.encode())
+
+
+def test_a_file_outside_the_folders_of_the_lines_is_an_error(spark, tmp_path):
+    fill_inbox(tmp_path, {"20240630.csv": "일자,역명\n"})
+    with pytest.raises(Exception, match="no folder named line_id"):
+        imports.ridership_csv_import(spark, tmp_path)
+
+
+def test_saved_responses_are_imported_once(spark, tmp_path):
+    saved = {
+        "line_id=3/2024-06_weather.json": '{\n"daily": {"time": ["2024-06-01"], "rain_sum": [1.5]}\n}\n',
+        "line_id=3/2024-07_events.json": '[{"colTitle": "등불"}]',
+    }
+    fill_inbox(tmp_path / "inbox", saved)
+    for _ in range(2):
+        assert imports.response_json_import(spark, tmp_path / "inbox", tmp_path).count() == 2
+    (day,) = weather.weather_ingest(spark, tmp_path).collect()
+    (response,) = Tables(spark, tmp_path).read("event_responses").collect()
+    assert (day.line_id, day.period, day.rain_sum) == (3, "2024-06", 1.5)
+    assert (response.period, response.body) == ("2024-07", '{"list":[{"colTitle": "등불"}]}')
 
 
 def test_imported_files_feed_the_other_jobs_and_count_once(spark, tmp_path):
@@ -47,11 +74,9 @@ def test_imported_files_feed_the_other_jobs_and_count_once(spark, tmp_path):
         "line_id=2/a+b 20240630.csv": "역 명,8시,날짜\n나루,007,20240604\n,,\n나루,5\n",
         "line_id=2/a+b 20240630.csv.tmp": "역 명,8시,날짜\n나루,999,20240604\n",
     }
-    for name, text in delivered.items():
-        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "inbox" / name).write_bytes(text.encode())
+    fill_inbox(tmp_path / "inbox", delivered)
     for _ in range(2):
-        files = deliveries.ridership_csv_import(spark, tmp_path / "inbox", tmp_path / "tables")
+        files = imports.ridership_csv_import(spark, tmp_path / "inbox", tmp_path / "tables")
     assert_same_rows(
         files.select("line_id", "file_name", "header_cells").collect(),
         [(1, "a+b 20240630.csv", ["일자", "역명", "구분", "07시"]), (2, "a+b 20240630.csv", ["역 명", "8시", "날짜"])],
