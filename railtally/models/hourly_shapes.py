@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railtally.functions.dates import month_of
 from railtally.operators.calendar import with_day_type
 from railtally.operators.rollups import is_split
 from railtally.operators.stations import with_station_id
 from railtally.vocabulary import ANOMALY_PERCENT, HOURS_PER_DAY, STATION_DAY, WORKING_DAY
 
+PEERS = ["station_id", "day_off"]
 MIN_DAYS = 8
 UNUSUAL_SCORE = 3.0
 
@@ -24,50 +26,52 @@ def score_shapes(counts: DataFrame, stations: DataFrame, holidays: DataFrame) ->
     - total_is_normal: the day's total is near the month's median, so daily figures would miss the day.
     - departing_hour, hour_share, usual_share: the hour that departs most.
     """
-    hours = range(HOURS_PER_DAY)
-    days = (
+    days = with_day_type(with_station_id(_day_shapes(counts), stations), holidays)
+    compared = _with_departure(_with_usual_shape(days.withColumn("day_off", F.col("day_type") != WORKING_DAY)))
+
+    typical = F.median("shape_distance").over(Window.partitionBy(*PEERS))
+    month_median = F.median("total_count").over(Window.partitionBy(*PEERS, month_of("service_date")))
+    return compared.withColumn("score", F.col("shape_distance") / F.greatest(typical, "by_chance")).select(
+        "station_id",
+        "service_date",
+        "day_type",
+        "total_count",
+        "usual_days",
+        "shape_distance",
+        "score",
+        (F.col("score") >= UNUSUAL_SCORE).alias("is_unusual"),
+        (F.abs(F.col("total_count") / month_median - 1) < ANOMALY_PERCENT / 100).alias("total_is_normal"),
+        "departing_hour",
+        "hour_share",
+        "usual_share",
+    )
+
+
+def _day_shapes(counts: DataFrame) -> DataFrame:
+    by_hour = [F.expr(f"sum(if(hour_of_day = {hour}, riders, 0))") for hour in range(HOURS_PER_DAY)]
+    return (
         counts.where(is_split() & (F.col("hour_of_day") < HOURS_PER_DAY))
         .groupBy(*STATION_DAY)
-        .agg(
-            F.sum("riders").alias("total_count"),
-            F.array(*[F.expr(f"sum(if(hour_of_day = {hour}, riders, 0))") for hour in hours]).alias("by_hour"),
-        )
+        .agg(F.sum("riders").alias("total_count"), F.array(*by_hour).alias("by_hour"))
         .where("total_count > 0")
         .withColumn("shape", F.transform("by_hour", lambda riders: riders / F.col("total_count")))
     )
-    days = with_day_type(with_station_id(days, stations), holidays)
-    days = days.withColumn("day_off", F.col("day_type") != WORKING_DAY)
 
-    peers = Window.partitionBy("station_id", "day_off")
-    learned = {
-        "usual": F.array(*[F.expr(f"avg(shape[{hour}])").over(peers) for hour in hours]),
-        "usual_days": F.count("*").over(peers),
-    }
+
+def _with_usual_shape(days: DataFrame) -> DataFrame:
+    peers = Window.partitionBy(*PEERS)
+    usual = F.array(*[F.expr(f"avg(shape[{hour}])").over(peers) for hour in range(HOURS_PER_DAY)])
+    learned = days.withColumns({"usual": usual, "usual_days": F.count("*").over(peers)})
+    return learned.where(F.col("usual_days") >= MIN_DAYS)
+
+
+def _with_departure(days: DataFrame) -> DataFrame:
     departures = F.zip_with("shape", "usual", lambda share, usual: F.pow(F.sqrt(share) - F.sqrt(usual), 2))
-    distance = F.sqrt(F.aggregate("departures", F.lit(0.0), lambda total, part: total + part) / 2)
-    # Drawing n riders from a shape of k hours gives a squared distance of about k / 8n.
-    by_chance = F.sqrt(F.size(F.array_remove("usual", 0.0)) / (8.0 * F.col("total_count")))
-    month_median = F.median("total_count").over(Window.partitionBy("station_id", "day_off", "month"))
-    hour = (F.array_position("departures", F.array_max("departures")) - 1).cast("int")
-    return (
-        days.withColumns(learned)
-        .where(F.col("usual_days") >= MIN_DAYS)
-        .withColumns({"departures": departures, "month": F.trunc("service_date", "month")})
-        .withColumns({"shape_distance": distance, "by_chance": by_chance, "departing_hour": hour})
-        .withColumns({"hour_share": F.get("shape", "departing_hour"), "usual_share": F.get("usual", "departing_hour")})
-        .withColumn("score", F.col("shape_distance") / F.greatest(F.median("shape_distance").over(peers), "by_chance"))
-        .select(
-            "station_id",
-            "service_date",
-            "day_type",
-            "total_count",
-            "usual_days",
-            "shape_distance",
-            "score",
-            (F.col("score") >= UNUSUAL_SCORE).alias("is_unusual"),
-            (F.abs(F.col("total_count") / month_median - 1) < ANOMALY_PERCENT / 100).alias("total_is_normal"),
-            "departing_hour",
-            "hour_share",
-            "usual_share",
-        )
-    )
+    figures = {
+        "shape_distance": F.sqrt(F.aggregate("departures", F.lit(0.0), lambda total, part: total + part) / 2),
+        # Drawing n riders from a shape of k hours gives a squared distance of about k / 8n.
+        "by_chance": F.sqrt(F.size(F.array_remove("usual", 0.0)) / (8.0 * F.col("total_count"))),
+        "departing_hour": (F.array_position("departures", F.array_max("departures")) - 1).cast("int"),
+    }
+    shares = {"hour_share": F.get("shape", "departing_hour"), "usual_share": F.get("usual", "departing_hour")}
+    return days.withColumn("departures", departures).withColumns(figures).withColumns(shares)
