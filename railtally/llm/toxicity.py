@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from railtally.llm.blocks import Words, block_slices, owners_of, paired, ranges
+from railtally.llm.blocks import Words, block_slices, bounds_of, owners_of, paired, ranges
 from railtally.llm.examples import Examples, labelled_sample, with_scores
 from railtally.llm.frames import restored, set_aside
 
@@ -24,10 +24,15 @@ DIMENSIONS = 8
 # Every average includes this many neutral words, so that a very short text is judged with caution.
 NEUTRAL_WORDS = 30
 
-BATCH_BYTES = 1 << 18
-STEPS = 600
-LEARNING_RATE = 0.5
-SHRINKAGE = 2e-5
+# An n-gram gets a vector if the G-test of its presence against the label reaches this, or in a sample too
+# small for that, this share of the best n-gram's result. Others would only memorize their documents.
+MIN_EVIDENCE = 25
+MIN_EVIDENCE_SHARE = 0.15
+
+FITTING_BYTES = 1 << 19
+STEPS = 300
+LEARNING_RATE = 0.1
+PENALTY = 5e-6
 
 
 def fit_toxicity(
@@ -57,10 +62,9 @@ def drop_toxic(docs: DataFrame, model: "SubwordModel", threshold: float = 0.5) -
 class Bags(NamedTuple):
     """Texts as two sparse maps, from texts to their distinct words and from those to their n-grams."""
 
-    texts: int
+    lengths: np.ndarray
     use_texts: np.ndarray
     use_words: np.ndarray
-    use_shares: np.ndarray
     gram_words: np.ndarray
     grams: np.ndarray
 
@@ -68,19 +72,25 @@ class Bags(NamedTuple):
     def of(cls, texts: pa.Array) -> "Bags":
         words = Words(pc.utf8_lower(texts))
         _, examples, use_words = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        use_texts = owners_of(words.counts)
-        shares = (1 / (words.counts + NEUTRAL_WORDS)).astype(np.float32)[use_texts]
-        return cls(len(texts), use_texts.astype(np.int32), use_words.astype(np.int32), shares, *_grams(words, examples))
+        return cls(words.counts + NEUTRAL_WORDS, owners_of(words.counts), use_words, *_grams(words, examples))
 
     def averages(self, gram_values: np.ndarray) -> np.ndarray:
         """Per text, the average over its words of the sum of their n-grams' values."""
         of_words = np.bincount(self.gram_words, gram_values[self.grams])
-        return np.bincount(self.use_texts, of_words[self.use_words] * self.use_shares, self.texts)
+        return np.bincount(self.use_texts, of_words[self.use_words], len(self.lengths)) / self.lengths
+
+    def only(self, buckets: np.ndarray) -> "Bags":
+        wanted = np.isin(self.grams, buckets, kind="table")
+        return self._replace(gram_words=self.gram_words[wanted], grams=self.grams[wanted])
 
-    def gradient(self, text_errors: np.ndarray, grams: int) -> np.ndarray:
-        """The transpose of `averages`."""
-        of_words = np.bincount(self.use_words, text_errors[self.use_texts] * self.use_shares)
-        return np.bincount(self.grams, of_words[self.gram_words], grams)
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both maps multiplied out: each text and bucket that go together, and the bucket's weight in the average."""
+        counts = np.bincount(self.gram_words, minlength=self.use_words.max(initial=0) + 1)
+        by_word, repeats = self.grams[np.argsort(self.gram_words, kind="stable")], counts[self.use_words]
+        grams = by_word[ranges(bounds_of(counts)[self.use_words], repeats)]
+        pairs, uses = np.unique(np.repeat(self.use_texts, repeats) * BUCKETS + grams, return_counts=True)
+        rows, buckets = np.divmod(pairs, BUCKETS)
+        return rows.astype(np.int32), buckets, (uses / self.lengths[rows]).astype(np.float32)
 
 
 def _grams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,54 +125,66 @@ class SubwordModel:
 
     @classmethod
     def fit(cls, examples: Examples) -> "SubwordModel":
-        """Minimize the cross-entropy by AdaGrad, shrinking vectors towards zero so that chance n-grams drop out."""
-        random = np.random.default_rng(0)
-        vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
-        weights, bias = random.normal(size=(2, DIMENSIONS)), np.zeros(2)
+        """Minimize the penalized cross-entropy over vectors, weights and bias at once."""
+        weights, bias = np.random.default_rng(0).normal(size=(2, DIMENSIONS)), np.zeros(2)
         if len(set(examples.labels)) < 2:
             bias[1] = np.inf if examples.labels.any() else -np.inf
-            return cls(np.zeros(0, int), vectors[:0], weights, bias)
-
-        batches = _batches(examples, random)
-        vector_squares, weight_squares, bias_squares = np.zeros(BUCKETS), 0.0, 0.0
-        for step in range(STEPS):
-            bags, buckets, labels = batches[step % len(batches)]
-            used, contrast = vectors[buckets], _contrast(weights)
-            errors = (_toxic_share(bags.averages(used @ contrast) + _contrast(bias)) - labels) / len(labels)
-            slopes = bags.gradient(errors, len(buckets))
-            weight_slope = slopes @ used
-
-            vector_squares[buckets] += slopes**2 * (contrast @ contrast)
-            rates = _rate(vector_squares[buckets])
-            used -= np.outer(rates * slopes, contrast)
-            shrunk = 1 - rates * SHRINKAGE / np.maximum(np.linalg.norm(used, axis=1), 1e-12)
-            vectors[buckets] = used * np.maximum(shrunk, 0)[:, None]
-
-            weight_squares += weight_slope @ weight_slope
-            bias_squares += errors.sum() ** 2
-            weights -= _rate(weight_squares) * np.outer([-1, 1], weight_slope)
-            bias -= _rate(bias_squares) * np.array([-1, 1]) * errors.sum()
-        buckets = np.flatnonzero(vectors.any(axis=1))
-        return cls(buckets, vectors[buckets], weights, bias)
-
-
-def _batches(examples: Examples, random: np.random.Generator) -> list[tuple[Bags, np.ndarray, np.ndarray]]:
-    """Shuffled batches as (bags, buckets, labels), where the bags' n-grams are positions in `buckets`."""
-    order = random.permutation(len(examples.labels))
-    texts, labels = examples.texts.take(order), examples.labels[order]
-    batches = []
-    for rows in block_slices(texts, BATCH_BYTES):
-        bags = Bags.of(texts[rows])
-        buckets, positions = np.unique(bags.grams, return_inverse=True)
-        batches.append((bags._replace(grams=positions.astype(np.int32)), buckets, labels[rows]))
-    return batches
-
-
-EPSILON = 1e-8
-
-
-def _rate(squares):
-    return LEARNING_RATE / np.sqrt(squares + EPSILON)
+            return cls(np.zeros(0, int), np.zeros((0, DIMENSIONS)), weights, bias)
+
+        buckets = _telling_buckets(examples)
+        rows, columns, shares = _share_matrix(examples.texts, buckets)
+        vectors = np.zeros((len(buckets), DIMENSIONS))
+        optimizers = [_Adam(parameters) for parameters in (vectors, weights, bias)]
+        for _ in range(STEPS):
+            contrast = _contrast(weights)
+            margins = np.bincount(rows, (vectors @ contrast)[columns] * shares, len(examples.labels))
+            errors = (_toxic_share(margins + _contrast(bias)) - examples.labels) / len(examples.labels)
+            slopes = np.bincount(columns, errors[rows] * shares, len(buckets))
+            gradients = (
+                np.outer(slopes, contrast) + PENALTY * vectors,
+                np.outer([-1, 1], slopes @ vectors) + PENALTY * weights,
+                np.array([-1, 1]) * errors.sum(),
+            )
+            for optimizer, gradient in zip(optimizers, gradients):
+                optimizer.step(gradient)
+        return cls(buckets, vectors, weights, bias)
+
+
+class _Adam:
+    """Updates an array in place (Kingma and Ba, 2015)."""
+
+    def __init__(self, parameters: np.ndarray):
+        self._parameters, self._mean, self._square, self._steps = parameters, 0.0, 0.0, 0
+
+    def step(self, gradient: np.ndarray) -> None:
+        self._steps += 1
+        self._mean = 0.9 * self._mean + 0.1 * gradient
+        self._square = 0.99 * self._square + 0.01 * gradient**2
+        scale = np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-8
+        self._parameters -= LEARNING_RATE * self._mean / (1 - 0.9**self._steps) / scale
+
+
+def _telling_buckets(examples: Examples) -> np.ndarray:
+    having = np.zeros((2, BUCKETS))
+    for block in block_slices(examples.texts, FITTING_BYTES):
+        rows, buckets, _ = Bags.of(examples.texts[block]).entries()
+        np.add.at(having, (examples.labels[block][rows], buckets), 1)
+    seen = np.flatnonzero(having.any(axis=0))
+    sizes = np.bincount(examples.labels)[:, None]
+    evidence = 0
+    for observed in (having[:, seen], sizes - having[:, seen]):
+        expected = observed.sum(axis=0) * sizes / sizes.sum()
+        evidence += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    return seen[evidence >= min(MIN_EVIDENCE, MIN_EVIDENCE_SHARE * evidence.max(initial=0))]
+
+
+def _share_matrix(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The `entries` of all texts for the given buckets, each bucket replaced by its position among those."""
+    parts = []
+    for block in block_slices(texts, FITTING_BYTES):
+        rows, found, shares = Bags.of(texts[block]).only(buckets).entries()
+        parts.append((rows + block.start, np.searchsorted(buckets, found).astype(np.int32), shares))
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 def _contrast(by_class: np.ndarray) -> np.ndarray:
