@@ -11,8 +11,7 @@ from railtally.llm.blocks import block_slices
 
 # The keys with the most rows are salted. Any other key then holds at most a thousandth of all rows.
 HOT_KEYS = 1000
-LANE_ROWS = 100
-MAX_LANES = 4096
+MIN_HOT_ROWS = 100
 
 
 def whole_text() -> Column:
@@ -48,22 +47,30 @@ def blockwise(work: Callable[..., pa.Array], result_type: str, *columns: Column)
 def salted_join(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join every row to the one row of its group, dealing large groups out over many tasks.
+    """Join every row to the one row of its group, 'inner' or 'left', so that no large group meets in one task.
 
-    The column `size` of `groups` tells how many rows each has. They are dealt by a hash of `spread_by`,
-    so a repeated task deals them the same way. `groups` is read several times and should be a table.
+    The column `size` of `groups` tells how many rows each has. The `HOT_KEYS` largest are broadcast, and
+    their rows pass the join with the others scattered by a hash of `spread_by`, the same in every attempt.
+    `groups` should be a table: it is read twice, and if it is small, `rows` aren't shuffled at all.
     """
-    lanes = F.least(F.ceil(F.col(size) / LANE_ROWS), F.lit(MAX_LANES)).alias("lanes")
-    largest = groups.where(F.col(size) > LANE_ROWS).orderBy(F.desc(size), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(largest.select(*keys, lanes))
-    lane_count = F.coalesce("lanes", F.lit(1))
-
-    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        return side.join(hot, list(keys), "left").withColumn("lane", lane).drop("lanes")
-
-    dealt = in_lanes(rows, F.pmod(F.xxhash64(*spread_by), lane_count))
-    copied = in_lanes(groups, F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    return dealt.join(copied, [*keys, "lane"], how).drop("lane")
+    facts = F.struct(*[name for name in groups.columns if name not in keys])
+    largest = groups.where(F.col(size) > MIN_HOT_ROWS).orderBy(F.desc(size), *keys).limit(HOT_KEYS)
+    flagged = rows.join(F.broadcast(largest.select(*keys, facts.alias("hot"))), list(keys), "left")
+    salted = flagged.withColumn("salt", F.nvl2("hot", F.xxhash64(*spread_by), F.lit(0)))
+    # Always 0, but Spark would leave a literal out of the keys that it shuffles by.
+    no_salt = F.least(size, F.lit(0)).cast("long").alias("salt")
+    joined = salted.join(groups.select(*keys, no_salt, facts.alias("plain")), [*keys, "salt"], "left")
+    found = joined.select(*rows.columns, F.coalesce("hot", "plain").alias("facts"))
+    return (found if how == "left" else found.where("facts IS NOT NULL")).select(*rows.columns, "facts.*")
+
+
+def per_document(notes: DataFrame) -> DataFrame:
+    """Ready a table with a row for many of the documents to be joined to their texts.
+
+    It grows with the corpus and is far larger in memory than on disk, so it is never broadcast. Hashing
+    it within each task spares sorting the texts.
+    """
+    return notes.hint("shuffle_hash")
 
 
 def parts_for(rows: DataFrame, size: Column, part_size: int) -> int:

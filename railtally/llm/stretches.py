@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.blocks import Words, block_slices, paired, run_starts, sliding
-from railtally.llm.frames import salted_join
+from railtally.llm.frames import per_document, salted_join
 from railtally.llm.runtime import Keep
 
 STRETCH_COLUMNS = "anchor long, doc_id long, doc_key long, first_word int, words string"
@@ -40,7 +40,8 @@ def shared_stretches(texts: DataFrame, window: int, max_variants: int, keep: Kee
     spread = marks.groupBy("anchor").agg(F.count("*").alias("uses"), is_shared.alias("shared"))
     shared = salted_join(marks, keep(spread.where("shared").drop("shared")), ["anchor"], "uses", ["doc_id"])
     wanted = keep(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    stretches = keep(texts.join(wanted, "doc_id").mapInArrow(partial(_excerpts, window), STRETCH_COLUMNS))
+    candidates = texts.join(per_document(wanted), "doc_id")
+    stretches = keep(candidates.mapInArrow(partial(_excerpts, window), STRETCH_COLUMNS))
     return _uncrowded(stretches, window, max_variants, keep)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.blocks import Words, owners_of, paired, run_starts, sliding
-from railtally.llm.frames import blockwise, parts_for, restored, salted_join, set_aside
+from railtally.llm.frames import blockwise, parts_for, per_document, restored, salted_join, set_aside
 from railtally.llm.runtime import Keep, kept, with_workers, working_tables
 from railtally.llm.stretches import shared_stretches
 
@@ -61,7 +61,7 @@ def remove_repeated_passages(
         hits = _later_occurrences(stretches, passages, STREAMED_PER_SHARD * shard_bytes, keep)
         spans = kept(hits.groupBy("doc_key").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans")))
     remainder = blockwise(_without_spans, REMAINDER_COLUMNS, F.col("text"), F.col("spans"))
-    cut = rows.join(spans, "doc_key", "left").withColumn("remainder", remainder)
+    cut = rows.join(per_document(spans), "doc_key", "left").withColumn("remainder", remainder)
     return restored(cut, docs, **{name: f"remainder.{name}" for name in REMAINDER.names})
 
 

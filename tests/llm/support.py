@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
 # Names that the operators use for their working columns and results, and some that need quoting.
-CLASHING = ["count", "digest", "lane", "lanes", "length", "given_0", "root", "copies", "spans", "pool", "a.b", "x y"]
+CLASHING = ["count", "digest", "salt", "hot", "length", "given_0", "root", "copies", "spans", "pool", "a.b", "x y"]
 
 
 def prose(seed, words):
