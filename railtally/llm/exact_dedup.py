@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.llm.frames import restored, salted_join, set_aside
+from railtally.llm.frames import per_document, restored, salted_join, set_aside
 from railtally.llm.runtime import kept, working_tables
 from railtally.session import tuned
 
@@ -50,7 +50,7 @@ def _marked(docs: DataFrame, prefix_chars: int) -> DataFrame:
         for keys in (["length"], ["length", "prefix"]):
             crowded = keep(survivors.groupBy(*keys).count().where("count > 1"))
             survivors = keep(salted_join(survivors, crowded, keys, "count", ["id_hash"]).drop("count"))
-        hashed = keep(rows.join(survivors.distinct(), OUTLINE).select(*OUTLINE, "doc_id", _digest()))
+        hashed = keep(rows.join(per_document(survivors.distinct()), OUTLINE).select(*OUTLINE, "doc_id", _digest()))
         groups = kept(hashed.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
         verdicts = kept(
             salted_join(hashed, groups, ["digest"], "group_size", ["id_hash"])
@@ -58,7 +58,7 @@ def _marked(docs: DataFrame, prefix_chars: int) -> DataFrame:
             .agg(*[F.max(name).alias(name) for name in ("keep_id", "group_size")], F.count("*").alias("twins"))
             .where("group_size > 1 OR twins > 1")
         )
-    rows = rows.join(verdicts, OUTLINE, "left").fillna(1, ["group_size", "twins"])
+    rows = rows.join(per_document(verdicts), OUTLINE, "left").fillna(1, ["group_size", "twins"])
     plain = rows.where("twins = 1").withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
     plain = plain.withColumn("kept", _has_keep_id())
     if verdicts.where("twins > 1").isEmpty():

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.blocks import bounds_of, ranges
-from railtally.llm.frames import salted_join
+from railtally.llm.frames import per_document, salted_join
 from railtally.llm.runtime import Keep
 from railtally.llm.shingle_weights import joined_rows
 
@@ -88,7 +88,8 @@ def _one_of(slices: str) -> Column:
 
 
 def _grouped(seated: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    tiles = seated.select("pivot", "tile", "node", "group", "probe").join(vectors, "node").groupBy("pivot", "tile")
+    seats = per_document(seated.select("pivot", "tile", "node", "group", "probe"))
+    tiles = vectors.join(seats, "node").groupBy("pivot", "tile")
     return tiles.applyInArrow(lambda tile: _connect(tile, threshold), GROUP_COLUMNS)
 
 
