@@ -9,19 +9,18 @@ sequence that still has room for it.
 import heapq
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from railtally.functions.columns import ordered_list
-from railtally.llm.blocks import ROW_BYTES, Memo
+from railtally.llm.blocks import ROW_BYTES, block_slices
 from railtally.llm.frames import parts_for, set_aside
 from railtally.llm.runtime import with_workers
+from railtally.llm.text_encoder import TextEncoder
 from railtally.llm.vocabularies import read_vocabulary
 
 CHUNKS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
@@ -34,7 +33,7 @@ PIECE_COLUMNS = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 )
 
-CACHED_WORDS = 1_000_000
+ENCODED_AT_ONCE = 6 << 20
 ID_BYTES = 4
 
 
@@ -97,43 +96,6 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     return sequences.withColumn("ids", F.concat("ids", padding))
 
 
-class TextEncoder:
-    """Turns UTF-8 texts into packed ids, of 16 bits each if the vocabulary allows.
-
-    A tokenizer that discards white space encodes every word on its own. Each worker then remembers the
-    ids of the words that it has met, and asks the tokenizer only about new ones.
-    """
-
-    def __init__(self, definition: str, end_id: int):
-        tokenizer = Tokenizer.from_str(definition)
-        self.id_type = "H" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "I"
-        self._definition = definition
-        self._end = array(self.id_type, [end_id]).tobytes()
-
-    def encode(self, text: bytes) -> bytes:
-        if self._known_words is None:
-            return self._ask(text) + self._end
-        return b"".join(map(self._known_words.__getitem__, text.split())) + self._end
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A document that spells out a special token must not be able to steer the model.
-        tokenizer.encode_special_tokens = True
-        return tokenizer
-
-    @cached_property
-    def _known_words(self) -> Memo | None:
-        probe = b" It's  of the\t1 2,\r\n. ,\x0bNew\x0cYork "
-        by_word = b"".join(map(self._ask, probe.split()))
-        return Memo(self._ask, CACHED_WORDS) if by_word == self._ask(probe) else None
-
-    def _ask(self, text: bytes) -> bytes:
-        return array(self.id_type, self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-
 class Placement(NamedTuple):
     chunk: int
     skipped: int
@@ -175,8 +137,9 @@ def balance(lengths: Sequence[int], capacity: int, quadratic_weight: float) -> I
 
 def _chunks(texts: pa.RecordBatch, encoder: TextEncoder, capacity: int) -> Iterator[tuple]:
     width = array(encoder.id_type).itemsize
-    for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].cast(pa.binary())):
-        ids = encoder.encode(text.as_py())
+    blocks = (texts["text"][rows] for rows in block_slices(texts["text"], ENCODED_AT_ONCE))
+    encoded = (ids for block in blocks for ids in encoder.encode(block))
+    for doc_id, ids in zip(texts["doc_id"].to_pylist(), encoded):
         tokens = len(ids) // width
         for start in range(0, tokens, capacity):
             yield doc_id, start, tokens, ids[start * width : (start + capacity) * width]

@@ -2,8 +2,11 @@ import random
 import statistics
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,6 +14,7 @@ from tokenizers import Tokenizer
 
 from railtally.llm import jobs
 from railtally.llm.packing import assemble_sequences, attention_cost, balance, pack_documents
+from railtally.llm.text_encoder import TextEncoder
 from railtally.llm.vocabularies import vocabulary_path
 from tests.llm.support import documents, prose, stored_rows, tuples, with_clashing_columns
 from tests.support import spark_settings
@@ -19,10 +23,16 @@ from tests.support import spark_settings
 ODD_TEXTS = [None, "", " \n", "It's ΟΔΟΣ é ́x\xa0y z\x1c 12,5%", "a <|endoftext|> b", "한글 😀", "x" * 3000]
 
 
-def expected_ids(texts, vocabulary=jobs.PACKING_VOCABULARY):
-    tokenizer = Tokenizer.from_file(vocabulary_path(vocabulary))
+@cache
+def loaded(vocabulary):
+    definition = Path(vocabulary_path(vocabulary)).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return [[*found.ids, 1] for found in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return tokenizer, TextEncoder(definition, end_id=1)
+
+
+def expected_ids(texts, vocabulary=jobs.PACKING_VOCABULARY):
+    return [[*loaded(vocabulary)[0].encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 
 def packed(docs, vocabulary=jobs.PACKING_VOCABULARY, **options):
@@ -37,6 +47,12 @@ def sequence_fills(pieces):
     return fills
 
 
+@given(st.lists(st.text() | st.text("aJsÉßÞ×Σİ'.,!)1 \n\x0b\x1c\xa0\u030c", max_size=12), min_size=20, max_size=20))
+def test_encoding_word_by_word_changes_no_id(texts):
+    encoded = loaded(jobs.PACKING_VOCABULARY)[1].encode(pa.array(texts))
+    assert [np.frombuffer(ids, np.uint16).tolist() for ids in encoded] == expected_ids(texts)
+
+
 @given(st.lists(st.integers(1, 16)))
 def test_each_chunk_goes_to_the_cheapest_sequence_with_room(lengths):
     sequences = -(-sum(lengths) // 16)
