@@ -1,10 +1,13 @@
-"""The Spark settings that suit the jobs. They affect speed only, never results."""
+"""The Spark settings that the jobs need, and those that make them faster."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that a running session accepts.
+# Without this, Spark rejects well-formed JSON that names a member twice. With it, the last one counts.
+REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# Settings that a running session accepts. They affect speed only, never results.
 TUNING = {
     # One network can hold a third of all rows: splitting its join partitions is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,7 +38,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Apply those of the `TUNING` settings that the session's owner hasn't chosen."""
+    """Make the one needed setting, and those of `TUNING` that the session's owner hasn't chosen."""
+    spark.conf.set(REPEATED_MEMBERS_SETTING, "true")
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
