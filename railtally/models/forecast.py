@@ -21,8 +21,9 @@ from railtally.sources.scratch import checkpointed
 from railtally.vocabulary import LINE_DAY, MONTH, STATION_DAY, WORKING_DAY
 
 RECENT_DAYS = 15
-PENALTY = 0.001
-MIN_TRAINING_DAYS = 50
+
+# The ridge penalty weighs as much as this many days, so a short history gives cautious effects.
+PRIOR_DAYS = 0.5
 
 # A line day this many times above or below its month's median is a data fault, and teaches nothing.
 FAULT_RATIO = 2
@@ -72,9 +73,10 @@ def _learned_effect(line_days: DataFrame) -> Column:
         {name: F.col(name) - F.avg(name).over(peers) for name in ["label", *FEATURES]}
     )
     training = checkpointed(centred.select("label", array_to_vector(F.array(*FEATURES)).alias("features")))
-    if training.where("label != 0").count() < MIN_TRAINING_DAYS:
+    days = training.count()
+    if not days:
         return F.lit(1.0)
-    weights = LinearRegression(solver="normal", regParam=PENALTY).fit(training).coefficients
+    weights = LinearRegression(solver="normal", regParam=PRIOR_DAYS / days).fit(training).coefficients
     return F.exp(sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, weights)))
 
 

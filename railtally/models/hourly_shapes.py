@@ -18,7 +18,8 @@ def score_shapes(counts: DataFrame, stations: DataFrame, holidays: DataFrame) ->
     """Score every day with riders of each official station against the station's usual shape.
 
     A shape is the share of a day's boardings and alightings in each of the 24 hours. The usual one is
-    the mean shape of the station's working days, or of its days off, given `MIN_DAYS` of them.
+    the mean shape of the station's working days, or of its days off. With fewer than `MIN_DAYS` of them
+    (usual_days) nothing can be called unusual yet, and score and is_unusual are null.
 
     - shape_distance: the Hellinger distance between the two, from 0 (equal) to 1 (no hour in common).
     - score: that distance as a multiple of what is typical for the station, or of what chance alone
@@ -31,7 +32,8 @@ def score_shapes(counts: DataFrame, stations: DataFrame, holidays: DataFrame) ->
 
     typical = F.median("shape_distance").over(Window.partitionBy(*PEERS))
     month_median = F.median("total_count").over(Window.partitionBy(*PEERS, month_of("service_date")))
-    return compared.withColumn("score", F.col("shape_distance") / F.greatest(typical, "by_chance")).select(
+    score = F.when(F.col("usual_days") >= MIN_DAYS, F.col("shape_distance") / F.greatest(typical, "by_chance"))
+    return compared.withColumn("score", score).select(
         "station_id",
         "service_date",
         "day_type",
@@ -61,8 +63,7 @@ def _day_shapes(counts: DataFrame) -> DataFrame:
 def _with_usual_shape(days: DataFrame) -> DataFrame:
     peers = Window.partitionBy(*PEERS)
     usual = F.array(*[F.expr(f"avg(shape[{hour}])").over(peers) for hour in range(HOURS_PER_DAY)])
-    learned = days.withColumns({"usual": usual, "usual_days": F.count("*").over(peers)})
-    return learned.where(F.col("usual_days") >= MIN_DAYS)
+    return days.withColumns({"usual": usual, "usual_days": F.count("*").over(peers)})
 
 
 def _with_departure(days: DataFrame) -> DataFrame:

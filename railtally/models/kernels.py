@@ -2,7 +2,6 @@
 
 import sys
 from fractions import Fraction
-from itertools import accumulate
 
 import numpy as np
 from pyspark import cloudpickle
@@ -16,54 +15,93 @@ DISTANCES_AT_ONCE = 2**22
 GREATEST_LEAD = 1e100
 
 
-def steady_stretches(totals: list[int], min_days: int, min_percent: int) -> list[tuple[int, int, float]]:
-    """Binary segmentation of a series, as (start, stop, mean). Comparisons are exact, so ties are true ties."""
-    sums = [0, *accumulate(totals)]
-    stretches, pending = [], [(0, len(totals))]
-    while pending:
-        start, stop = pending.pop()
-        cut = _best_cut(sums, start, stop, min_days)
-        if cut is not None:
-            earlier = Fraction(sums[cut] - sums[start], cut - start)
-            later = Fraction(sums[stop] - sums[cut], stop - cut)
-            if 100 * abs(later - earlier) >= min_percent * earlier:
-                pending += [(cut, stop), (start, cut)]
-                continue
-        stretches.append((start, stop, (sums[stop] - sums[start]) / (stop - start)))
-    return stretches
+def steady_stretches(totals: np.ndarray, sizes: np.ndarray, min_days: int, min_percent: int) -> np.ndarray:
+    """Binary segmentation of many series at once, which lie one after another. Returns where stretches start.
 
-
-def _best_cut(sums: list[int], start: int, stop: int, min_days: int) -> int | None:
-    def saved_squares(cut: int) -> Fraction:
-        imbalance = (sums[cut] - sums[start]) * (stop - cut) - (sums[stop] - sums[cut]) * (cut - start)
-        return Fraction(imbalance**2, (cut - start) * (stop - cut))
-
-    return max(range(start + min_days, stop - min_days + 1), key=saved_squares, default=None)
+    All cuts of all open stretches are scored together in floating point. Only those that may be the best
+    are compared again in whole numbers, so ties are true ties.
+    """
+    dtype = np.int64 if totals.sum(dtype=float) * sizes.max() < 2.0**62 / 100 else object
+    sums = np.concatenate([[0], totals.astype(dtype).cumsum()])
+    stops = sizes.cumsum()
+    starts = stops - sizes
+    found = [starts]
+    while (divisible := stops - starts >= 2 * min_days).any():
+        starts, stops = starts[divisible], stops[divisible]
+        cuts = _best_cuts(sums, starts, stops, min_days)
+        earlier, later = _cross_sums(sums, starts, cuts, stops)
+        shifted = 100 * abs(later - earlier) >= min_percent * earlier
+        starts, stops = np.append(starts[shifted], cuts[shifted]), np.append(cuts[shifted], stops[shifted])
+        found.append(cuts[shifted])
+    return np.sort(np.concatenate(found))
+
+
+def _cross_sums(sums: np.ndarray, starts: np.ndarray, cuts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The means before and after each cut, both multiplied by both numbers of days."""
+    return (sums[cuts] - sums[starts]) * (stops - cuts), (sums[stops] - sums[cuts]) * (cuts - starts)
+
+
+def _best_cuts(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray, min_days: int) -> np.ndarray:
+    """For each stretch, the earliest of the cuts that save the most squared error."""
+    choices = stops - starts - 2 * min_days + 1
+    firsts = choices.cumsum() - choices
+    stretch = np.arange(len(starts)).repeat(choices)
+    cuts = np.arange(choices.sum()) + (starts + min_days - firsts)[stretch]
+    imbalance = np.subtract(*_cross_sums(sums, starts[stretch], cuts, stops[stretch]))
+    days = (cuts - starts[stretch]) * (stops[stretch] - cuts)
+    saved = imbalance.astype(float) ** 2 / days
+
+    close = np.flatnonzero(saved >= np.maximum.reduceat(saved, firsts)[stretch] * (1 - 1e-12))
+    _, places, rivals = np.unique(stretch[close], return_index=True, return_counts=True)
+    best = close[places]
+    for tied in np.flatnonzero(rivals > 1):
+        contenders = close[places[tied] :][: rivals[tied]]
+        best[tied] = max(contenders, key=lambda choice: Fraction(int(imbalance[choice]) ** 2, int(days[choice])))
+    return cuts[best]
 
 
 def trip_factors(
     month: np.ndarray, rides: np.ndarray, alights: np.ndarray, is_hub: np.ndarray, passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The origin and destination factor of each station, whose month is numbered by `month`."""
+    origin = destination = np.ones(len(month))
 
-    def rescaled(factor: np.ndarray, target: np.ndarray, partner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Make each station's trips with all others add up to its target. Zero stays zero.
-
-        The hub is summed apart: subtracting its factor from a common total would leave only rounding error.
-        """
-        rest = np.bincount(month, np.where(is_hub, 0, partner))[month]
-        partner = np.where(rest > 0, np.minimum(partner, rest * GREATEST_LEAD), partner)
-        hub = np.bincount(month, np.where(is_hub, partner, 0))[month]
-        others = np.where(is_hub, rest, hub + (rest - partner))
-        return np.divide(target, others, out=np.zeros(len(month)), where=(factor > 0) & (others > 0)), partner
+    def sums(factors: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(month, np.where(side, factors, 0))[month] for side in (is_hub, ~is_hub)]
 
-    origin = destination = np.ones(len(month))
     for _ in range(passes):
-        destination, origin = rescaled(destination, alights, origin)
-        origin, destination = rescaled(origin, rides, destination)
+        destination, origin = _rescaled(destination, alights, origin, is_hub, *sums(origin))
+        origin, destination = _rescaled(origin, rides, destination, is_hub, *sums(destination))
+    return origin, destination
+
+
+def replayed_factors(
+    rides: np.ndarray, alights: np.ndarray, is_hub: np.ndarray, sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`trip_factors` for some of a month's stations, after the steps whose hub and rest alternate in `sums`."""
+    origin = destination = np.ones(len(rides))
+    for step, (hub, rest) in enumerate(sums.reshape(-1, 2)):
+        if step % 2:
+            origin, destination = _rescaled(origin, rides, destination, is_hub, hub, rest)
+        else:
+            destination, origin = _rescaled(destination, alights, origin, is_hub, hub, rest)
     return origin, destination
 
 
+def _rescaled(
+    factor: np.ndarray, target: np.ndarray, partner: np.ndarray, is_hub: np.ndarray, hub: np.ndarray, rest: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Make each station's trips with all others add up to its target. Zero stays zero.
+
+    `hub` is the partner factor of the month's hub and `rest` the sum of all others. They are kept apart
+    because subtracting the hub's from a common total would leave only rounding error.
+    """
+    hub = np.where(rest > 0, np.minimum(hub, rest * GREATEST_LEAD), hub)
+    others = np.where(is_hub, rest, hub + (rest - partner))
+    scaled = np.divide(target, others, out=np.zeros(len(target)), where=(factor > 0) & (others > 0))
+    return scaled, np.where(is_hub, hub, partner)
+
+
 def nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the indices of its `count` nearest points, or of all if fewer, and their true distances."""
     count = min(count, len(points))
@@ -76,36 +114,3 @@ def nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nda
         found.append(indices)
         distances.append(np.linalg.norm(batch[:, None] - points[indices], axis=2))
     return np.concatenate(found), np.concatenate(distances)
-
-
-def cut_space(sample: np.ndarray, depth: int) -> np.ndarray:
-    """The borders of 2^depth cells that share a sample evenly, each cut running across its widest spread.
-
-    Row n holds the normal and, last, the offset of the plane that divides cell n into 2n and 2n + 1.
-    """
-    borders = np.zeros((2**depth, sample.shape[1] + 1))
-    held = {1: sample}
-    for cell in range(1, 2**depth):
-        points = held.pop(cell)
-        if len(points) > 1:
-            normal = np.linalg.eigh(np.cov(points.T))[1][:, -1]
-            borders[cell] = [*normal, np.median(points @ normal)]
-        beyond = points @ borders[cell, :-1] > borders[cell, -1]
-        held[2 * cell], held[2 * cell + 1] = points[~beyond], points[beyond]
-    return borders
-
-
-def cells_near(borders: np.ndarray, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a point's index and a cell that it gets to by crossing only borders within its reach."""
-    indices, cells = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-    for _ in range(len(borders).bit_length() - 1):
-        margin = np.einsum("ij,ij->i", points[indices], borders[cells, :-1]) - borders[cells, -1]
-        near, far = margin <= reach[indices], margin > -reach[indices]
-        indices = np.concatenate([indices[near], indices[far]])
-        cells = np.concatenate([2 * cells[near], 2 * cells[far] + 1])
-    return indices, cells
-
-
-def cells_of(borders: np.ndarray, points: np.ndarray) -> np.ndarray:
-    indices, cells = cells_near(borders, points, np.zeros(len(points)))
-    return cells[np.argsort(indices)]

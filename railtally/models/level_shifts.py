@@ -1,5 +1,6 @@
 """Lasting shifts in a line's working-day demand."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +15,30 @@ def steady_segments(line_days: DataFrame, holidays: DataFrame, min_days: int = 1
     A line's series has one number per working day however large the line is, and so fits in a row.
     """
 
-    @F.pandas_udf("array<struct<start: int, stop: int, mean_total: double>>")
-    def stretches(series: pd.Series) -> pd.Series:
-        return series.map(
-            lambda totals: [
-                {"start": start, "stop": stop, "mean_total": mean}
-                for start, stop, mean in steady_stretches(totals.tolist(), min_days, min_percent)
-            ]
-        )
+    @F.pandas_udf("array<int>")
+    def stretch_starts(series: pd.Series) -> pd.Series:
+        sizes = series.str.len().to_numpy()
+        firsts = sizes.cumsum() - sizes
+        starts = steady_stretches(np.concatenate(series.to_numpy()), sizes, min_days, min_percent)
+        within_series = starts - firsts[np.searchsorted(firsts, starts, "right") - 1]
+        return pd.Series(np.split(within_series, np.searchsorted(starts, firsts[1:])))
 
     histories = (
         on_working_days(line_days.where("total_count > 0"), holidays)
         .groupBy("line_id")
         .agg(F.sort_array(F.collect_list(F.struct("service_date", "total_count"))).alias("days"))
     )
-    segments = histories.select("line_id", "days.service_date", F.inline_outer(stretches("days.total_count")))
+    stop = F.coalesce(F.get("starts", F.col("place") + 1), F.size("days"))
+    segments = (
+        histories.withColumn("starts", stretch_starts("days.total_count"))
+        .select("*", F.posexplode_outer("starts").alias("place", "start"))
+        .select("line_id", F.slice("days", F.col("start") + 1, stop - F.col("start")).alias("days"))
+    )
+    riders = F.aggregate("days.total_count", F.lit(0.0), lambda total, day: total + day)
     return segments.select(
         "line_id",
-        F.get("service_date", "start").alias("start_date"),
-        F.get("service_date", F.col("stop") - 1).alias("end_date"),
-        (F.col("stop") - F.col("start")).cast("long").alias("day_count"),
-        "mean_total",
+        F.array_min("days.service_date").alias("start_date"),
+        F.array_max("days.service_date").alias("end_date"),
+        F.size("days").cast("long").alias("day_count"),
+        (riders / F.size("days")).alias("mean_total"),
     )

@@ -1,56 +1,60 @@
 """The stations with the most similar profiles, without comparing every station with every other.
 
-Profile space is cut into cells of even size. A station first looks in its own cell, which bounds how
-far away its neighbours can be, and then visits just the cells that lie within reach.
+A tree halves the stations again and again, at the median of a random projection, until its cells are
+small. Stations are compared only within cells. One tree parts many true neighbours, but another parts
+different ones, so trees are added until they hardly find anything that no other has found.
 """
 
 import math
+from itertools import count as numbers
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.columns import ordered_list
-from railtally.models.kernels import cells_near, cells_of, cut_space, nearest
-from railtally.operators.groups import group_limit, top_rows
+from railtally.models.kernels import nearest
+from railtally.operators.groups import top_rows
 from railtally.operators.station_hours import PROFILE_SIZE
-from railtally.sources.scratch import checkpointed
+from railtally.sources.scratch import checkpointed, staged
 
 # Sending a station to a cell costs as much as thousands of distances, so cells grow with the square
-# root of the number of stations, between these sizes.
-SMALLEST_CELL = 256
-LARGEST_CELL = 8192
-
-# The cells are laid out from a sample. At the greatest depth that is about half a million profiles,
-# and the borders that are broadcast take 13 MB; with still more stations the cells grow instead.
-MAX_DEPTH = 15
-SAMPLE_PER_CELL = 16
+# root of the number of stations, up to this size.
+LARGEST_CELL = 4096
+TREES_AT_ONCE = 8
 
 
 def similar_stations(
-    profiles: DataFrame, count: int = 5, reach: float = 0.4, cell_size: int | None = None
+    profiles: DataFrame, count: int = 5, max_lone_finds: float = 0.02, cell_size: int | None = None
 ) -> DataFrame:
     """station_id, position, neighbor_id and true distance of each station's `count` nearest other stations.
 
-    A cell is visited if its borders are nearer than `reach` times the bound from the station's own
-    cell. With 1.0 the result is exact. Less saves most visits and loses few neighbours, because in
-    many dimensions hardly any neighbour lies straight across a border.
+    The search ends when at most `max_lone_finds` of the finds among the results were made by one tree
+    alone. That share estimates how much further trees could still find (Good, 1953).
     """
     profiles = checkpointed(profiles.select("station_id", "profile"))
     # A station is its own nearest, hence one more. Of equal profiles only that many can ever be chosen,
     # and the first searches on behalf of them all.
     wanted = count + 1
     points = checkpointed(top_rows(profiles, ["profile"], ["station_id"], wanted, "copy_no"))
-    borders = profiles.sparkSession.sparkContext.broadcast(_lay_out_cells(points, cell_size))
-
-    found = _nearest_in_cells(_meetings(_with_cells(points, borders, wanted, reach)), wanted)
-    best = top_rows(found, ["station_id"], ["distance", "neighbor_id"], wanted).groupBy("station_id")
-    lists = best.agg(ordered_list(F.struct("neighbor_id", "distance"), "position").alias("neighbors"))
-    by_profile = lists.join(points, "station_id").select("profile", "neighbors")
-
-    others = F.slice(F.filter("neighbors", lambda other: other["neighbor_id"] != F.col("station_id")), 1, count)
+    size = points.count()
+    cell_size = max(cell_size or min(6 * math.isqrt(size), LARGEST_CELL), 6 * wanted)
+    depth = math.ceil(math.log2(max(size / cell_size, 1)))
+
+    best = None
+    for seed in numbers():
+        found = _nearest_in_cells(_cells(points, depth, seed).join(points, "station_id"), wanted)
+        merged = found if best is None else found.unionByName(best.drop("position"))
+        tallied = merged.groupBy("station_id", "neighbor_id").agg(F.min("distance"), F.sum("finds")).toDF(*found.columns)
+        best = checkpointed(top_rows(tallied, ["station_id"], ["distance", "neighbor_id"], wanted))
+        lone, finds = best.where("distance > 0").select(F.count_if(F.col("finds") == 1), F.sum("finds")).first()
+        if lone <= max_lone_finds * (finds or 0):
+            break
+
+    lists = best.groupBy("station_id").agg(ordered_list(F.struct("neighbor_id", "distance"), "position").alias("list"))
+    by_profile = lists.join(points, "station_id").select("profile", "list")
+    others = F.slice(F.filter("list", lambda other: other["neighbor_id"] != F.col("station_id")), 1, count)
     return (
         profiles.join(by_profile, "profile")
         .select("station_id", F.posexplode(others).alias("index", "neighbor"))
@@ -58,66 +62,36 @@ def similar_stations(
     )
 
 
-def _lay_out_cells(points: DataFrame, cell_size: int | None) -> np.ndarray:
-    size = max(points.count(), 1)
-    cell_size = cell_size or min(max(8 * math.isqrt(size), SMALLEST_CELL), LARGEST_CELL)
-    depth = min(math.ceil(math.log2(max(size / cell_size, 1))), MAX_DEPTH)
-    sample = points.sample(min(SAMPLE_PER_CELL * 2**depth / size, 1.0), seed=1).select("profile").toArrow()
-    return cut_space(sample["profile"].combine_chunks().flatten().to_numpy().reshape(-1, PROFILE_SIZE), depth)
-
-
-def _with_cells(points: DataFrame, borders: Broadcast, wanted: int, reach: float) -> DataFrame:
-    """Add each point's own cell, its bound, and the other cells to_visit."""
+def _cells(points: DataFrame, depth: int, seed: int) -> DataFrame:
+    """station_id and cell, in each of `TREES_AT_ONCE` trees. Only the projections take part, not the profiles."""
 
-    @F.pandas_udf("long")
-    def own_cell(profiles: pd.Series) -> pd.Series:
-        return pd.Series(cells_of(borders.value, np.stack(profiles)))
+    @F.pandas_udf("array<float>")
+    def projections(profiles: pd.Series) -> pd.Series:
+        directions = np.random.default_rng(seed).normal(size=(PROFILE_SIZE, TREES_AT_ONCE * depth))
+        return pd.Series(list((np.stack(profiles) @ directions).astype(np.float32)))
 
-    def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
-        vectors, searching = np.stack(residents["profile"]), (residents["copy_no"] == 1).to_numpy()
-        bound = nearest(vectors, vectors, wanted)[1].max(axis=1) + (np.inf if len(vectors) < wanted else 0)
-        indices, cells = cells_near(borders.value, vectors, bound * reach)
-        away = searching[indices] & (cells != residents["cell"].iloc[0])
-        ends = np.bincount(indices[away], minlength=len(vectors)).cumsum()[:-1]
-        to_visit = np.split(cells[away][np.argsort(indices[away])], ends)
-        return residents.assign(bound=bound, to_visit=pd.Series(to_visit, residents.index, object))
-
-    schema = "station_id long, profile array<double>, copy_no int, cell long, bound double, to_visit array<long>"
-    placed = points.withColumn("cell", own_cell("profile"))
-    return checkpointed(placed.groupBy("cell").applyInPandas(plan_visits, schema))
-
-
-def _meetings(points: DataFrame) -> DataFrame:
-    """Each point at home, and as a visitor of other cells. A much visited cell has its visitors in several shifts."""
-    visitors = points.withColumn("cell", F.explode("to_visit")).withColumn("at_home", F.lit(False))
-    shifts = F.ceil(F.count("*") / group_limit(points.sparkSession)).alias("shifts")
-    # There are at most 2^MAX_DEPTH cells.
-    per_cell = F.broadcast(visitors.groupBy("cell").agg(shifts))
-
-    every_shift = F.sequence(F.lit(0), F.coalesce("shifts", F.lit(1)) - 1)
-    one_shift = F.array(F.pmod(F.xxhash64("station_id"), "shifts"))
-    return (
-        visitors.unionByName(points.withColumn("at_home", F.lit(True)))
-        .drop("to_visit")
-        .join(per_cell, "cell", "left")
-        .withColumn("shift", F.explode(F.when(F.col("at_home"), every_shift).otherwise(one_shift)))
+    rows = (
+        points.select("station_id", projections("profile").alias("heights"))
+        .withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TREES_AT_ONCE - 1))))
+        .withColumn("heights", F.slice("heights", F.col("cell") * depth + 1, depth))
     )
+    for level in range(depth):
+        rows, height = checkpointed(rows), F.col("heights")[level]
+        medians = staged(rows.groupBy("cell").agg(F.percentile_approx(height, 0.5, 200).alias("median")))
+        half = F.col("cell") * 2 + (height > F.col("median")).cast("long")
+        rows = rows.join(medians, "cell").select("station_id", "heights", half.alias("cell"))
+    return rows.select("station_id", "cell")
 
 
-def _nearest_in_cells(meetings: DataFrame, wanted: int) -> DataFrame:
+def _nearest_in_cells(placed: DataFrame, wanted: int) -> DataFrame:
     def search(cell: pd.DataFrame) -> pd.DataFrame:
-        residents = cell[cell["at_home"]].sort_values("station_id")
-        seekers = cell[(cell["copy_no"] == 1) & (~cell["at_home"] | (cell["shift"] == 0))]
-        vectors = np.array(seekers["profile"].tolist()).reshape(-1, PROFILE_SIZE)
-        indices, distances = nearest(vectors, np.stack(residents["profile"]), wanted)
-        # The margin keeps rounding from losing the very neighbour that set the bound.
-        rows, places = np.nonzero(distances <= seekers["bound"].to_numpy()[:, None] + 1e-6)
+        cell = cell.sort_values("station_id")
+        ids, vectors, seeking = cell["station_id"].to_numpy(), np.stack(cell["profile"]), cell["copy_no"] == 1
+        indices, distances = nearest(vectors[seeking], vectors, wanted)
+        seekers = ids[seeking].repeat(indices.shape[1])
         return pd.DataFrame(
-            {
-                "station_id": seekers["station_id"].to_numpy()[rows],
-                "neighbor_id": residents["station_id"].to_numpy()[indices[rows, places]],
-                "distance": distances[rows, places],
-            }
+            {"station_id": seekers, "neighbor_id": ids[indices.ravel()], "distance": distances.ravel(), "finds": 1}
         )
 
-    return meetings.groupBy("cell", "shift").applyInPandas(search, "station_id long, neighbor_id long, distance double")
+    schema = "station_id long, neighbor_id long, distance double, finds long"
+    return placed.groupBy("cell").applyInPandas(search, schema)

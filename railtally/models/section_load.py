@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.numbers import quotient_or_zero
-from railtally.models.kernels import GREATEST_LEAD, trip_factors
-from railtally.operators.groups import oversized_groups, sliced_by_range, with_group_totals, with_sums_before
+from railtally.functions.numbers import quotient_or_zero, sum_where
+from railtally.models.kernels import replayed_factors, trip_factors
+from railtally.operators.groups import SLICE, oversized_groups, sliced_by_range, with_group_totals, with_sums_before
 from railtally.operators.stations import LINE_ORDER, listed_totals
 from railtally.sources.scratch import checkpointed, staged
 from railtally.vocabulary import MONTH
@@ -41,21 +41,40 @@ def _fitted_in_tasks(rows: DataFrame, passes: int) -> DataFrame:
         ends = sizes.cumsum()[:-1]
         return pd.DataFrame({"origin": np.split(origin, ends), "destination": np.split(destination, ends)})
 
-    station = F.struct(*LINE_ORDER, "ride_count", "alight_count", "is_hub")
-    months = _with_hub(rows).groupBy(*MONTH).agg(F.sort_array(F.collect_list(station)).alias("line"))
-    fitted = months.withColumn("fit", fit("line.ride_count", "line.alight_count", "line.is_hub"))
-    factors = F.arrays_zip("line.line_order", "line.station_id", "fit.origin", "fit.destination")
-    return checkpointed(fitted.select(*MONTH, F.inline(factors)))
+    months = _as_arrays(rows, MONTH)
+    return _as_rows(months.withColumn("fit", fit("line.ride_count", "line.alight_count", "line.is_hub")), MONTH)
 
 
 def _fitted_in_slices(rows: DataFrame, passes: int) -> DataFrame:
-    """A large network's stations stay spread over the cluster, and each step is a job of its own."""
-    rows = _with_hub(sliced_by_range(rows, MONTH, LINE_ORDER))
-    rows = checkpointed(rows.withColumns({"origin": F.lit(1.0), "destination": F.lit(1.0)}))
-    for _ in range(passes):
-        rows = checkpointed(_rescaled(rows, "destination", target="alight_count", partner="origin"))
-        rows = checkpointed(_rescaled(rows, "origin", target="ride_count", partner="destination"))
-    return rows
+    """A large network's stations stay spread over the cluster, stored once as a row of arrays per slice.
+
+    A step needs only two sums over the month. Nothing but these is carried from step to step, and each
+    slice works its factors out again from them.
+    """
+
+    @F.pandas_udf("origin array<double>, destination array<double>")
+    def replay(rides: pd.Series, alights: pd.Series, is_hub: pd.Series, sums: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(replayed_factors, rides, alights, is_hub, sums), columns=["origin", "destination"])
+
+    slices = staged(_as_arrays(sliced_by_range(rows, MONTH, LINE_ORDER), [*MONTH, SLICE]))
+    fit = replay("line.ride_count", "line.alight_count", "line.is_hub", "sums")
+    fitted = slices.withColumn("sums", F.array().cast("array<double>")).withColumn("fit", fit)
+    for partner in ["origin", "destination"] * passes:
+        factors = fitted.select(*MONTH, "sums", F.inline(F.arrays_zip("line.is_hub", f"fit.{partner}")))
+        hub, rest = (sum_where(side, partner) for side in (F.col("is_hub"), ~F.col("is_hub")))
+        months = factors.groupBy(*MONTH, "sums").agg(F.concat("sums", F.array(hub, rest)).alias("more"))
+        fitted = slices.join(staged(months.selectExpr(*MONTH, "more AS sums")), MONTH).withColumn("fit", fit)
+    return _as_rows(fitted, [*MONTH, SLICE])
+
+
+def _as_arrays(rows: DataFrame, keys: list[str]) -> DataFrame:
+    station = F.struct(*LINE_ORDER, "ride_count", "alight_count", "is_hub")
+    return _with_hub(rows).groupBy(*keys).agg(F.sort_array(F.collect_list(station)).alias("line"))
+
+
+def _as_rows(fitted: DataFrame, keys: list[str]) -> DataFrame:
+    factors = F.arrays_zip("line.line_order", "line.station_id", "fit.origin", "fit.destination")
+    return checkpointed(fitted.select(*keys, F.inline(factors)))
 
 
 def _with_hub(rows: DataFrame) -> DataFrame:
@@ -70,19 +89,6 @@ def _with_hub(rows: DataFrame) -> DataFrame:
     return weighed.select(*rows.columns, (F.col("station_id") == F.col("heaviest.station_id")).alias("is_hub"))
 
 
-def _rescaled(rows: DataFrame, factor: str, target: str, partner: str) -> DataFrame:
-    """One step of `trip_factors`, with the month's sums taken across slices."""
-    is_hub, fixed, rest = F.col("is_hub"), F.col(partner), F.col("rest")
-    sums = {"hub": F.when(is_hub, fixed).otherwise(0.0), "rest": F.when(is_hub, 0.0).otherwise(fixed)}
-    hub = F.least(F.col("hub"), F.when(rest > 0, rest * GREATEST_LEAD))
-    others = F.when(is_hub, rest).otherwise(hub + (rest - fixed))
-    factors = {
-        factor: F.when((F.col(factor) > 0) & (others > 0), F.col(target) / others).otherwise(0.0),
-        partner: F.when(is_hub, hub).otherwise(fixed),
-    }
-    return with_group_totals(rows, MONTH, sums).withColumns(factors).drop(*sums)
-
-
 def _loads(fitted: DataFrame) -> DataFrame:
     earlier = {"place": F.lit(1), "earlier_origins": "origin", "earlier_destinations": "destination"}
     rows = with_sums_before(fitted, MONTH, LINE_ORDER, earlier)

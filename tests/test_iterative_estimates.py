@@ -72,11 +72,14 @@ def test_level_shifts(spark, folder):
     assert_same_rows(estimates.ridership_level_shifts(spark, folder).collect(), expected)
 
 
-def test_level_shifts_settle_ties_and_the_limit_exactly():
-    chance = random.Random(3)
+@pytest.mark.parametrize("scale", [1, 10**17])
+def test_level_shifts_settle_ties_and_the_limit_exactly(scale):
+    chance, totals, sizes, expected = random.Random(3), [], [], []
     for _ in range(300):
-        totals = [chance.choice([17, 20, 23]) for _ in range(chance.randint(1, 12))]
-        assert steady_stretches(totals, 2, 15) == segments(totals, min_days=2)
+        series = [scale * chance.choice([17, 20, 23]) for _ in range(chance.randint(1, 12))]
+        expected += [start for start, _, _ in segments(series, len(totals), min_days=2)]
+        totals, sizes = totals + series, sizes + [len(series)]
+    assert steady_stretches(np.array(totals), np.array(sizes), 2, 15).tolist() == expected
 
 
 def imputed(folder, passes=10):
