@@ -17,10 +17,10 @@ OPTIONS = {
     "from_summaries": {"--from-summaries": {"action": "store_true", "help": "start from an earlier run's output"}},
     "with_texts": {"--with-texts": {"action": "store_true", "help": "also write narratives, briefs and web pages"}},
     "file_ids": {"--file-ids": {"type": int, "nargs": "+", "help": "choose among these files only"}},
-    "load_id": {"--load-id": {"help": "the name under which this load counts once"}},
+    "load_id": {"--load-id": {"required": True, "help": "the name under which this load counts once"}},
     "periods_per_step": {"--periods-per-step": {"type": int, "help": "how many periods to finish at a time"}},
     "max_steps": {"--max-steps": {"type": int, "help": "end after this many steps"}},
-    "documents_only": {"--documents-only": {"action": "store_true", "help": "write no summary or quality tables"}},
+    "narratives_dir": {"--narratives-dir": {"help": "where supplied_narratives.json lies, if not in the input folder"}},
     "arrivals": {
         "--landing-dir": {"dest": "folder", "help": "where new files land, if not in the input folder"},
         "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from railtally.operators.groups import SLICE, sliced_by_number, with_sums_before
 from railtally.sources.scratch import checkpointed, staged
 
-FILE = ["path", "modified_at"]
 BLOCK = ["path", "block"]
 
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -21,15 +20,19 @@ ENDS_WITHIN_QUOTES = rf'\A(?:{CELL},)*+"{QUOTED_TEXT}\z'
 
 
 def raw_records(lines: DataFrame) -> DataFrame:
-    """path, modified_at, row_no and cells of every record in the rows of `read_lines`. The header is row 1."""
+    """path, row_no, cells and cut_off of every record in the rows of `read_lines`. The header is row 1.
+
+    Empty lines outside quotes aren't records. A record is cut off if its file ends inside its quotes.
+    """
     pieces = sliced_by_number(_with_row_no(lines), "row_no")
     text = F.expr("listagg(text, '\n') WITHIN GROUP (ORDER BY block, line_no)")
-    records = pieces.repartition("path", SLICE).groupBy(*FILE, SLICE, "row_no").agg(text.alias("text"))
-    return checkpointed(records.select(*FILE, "row_no", _cells(F.col("text")).alias("cells")))
+    records = pieces.repartition("path", SLICE).groupBy("path", SLICE, "row_no").agg(text.alias("text"))
+    cut_off = F.col("text").contains('"') & F.col("text").rlike(ENDS_WITHIN_QUOTES)
+    return checkpointed(records.select("path", "row_no", _cells(F.col("text")).alias("cells"), cut_off.alias("cut_off")))
 
 
 def headers(records: DataFrame) -> DataFrame:
-    return records.where("row_no = 1").select(*FILE, F.col("cells").alias("header_cells"))
+    return records.where("row_no = 1").select("path", F.col("cells").alias("header_cells"))
 
 
 def data_records(records: DataFrame) -> DataFrame:
@@ -43,16 +46,16 @@ def data_records(records: DataFrame) -> DataFrame:
         .where(F.array_max("cells") != "")
     )
     counted = with_sums_before(sliced_by_number(fitted, "row_no"), ["path"], ["row_no"], {"earlier": F.lit(1)})
-    return counted.select(*FILE, "row_no", (F.col("earlier") + 1).alias("record_no"), "cells")
+    return counted.select("path", "row_no", (F.col("earlier") + 1).alias("record_no"), "cells")
 
 
 def _with_row_no(lines: DataFrame) -> DataFrame:
-    """Number each line by its record. A line starts a record unless it continues a quoted cell.
+    """Number each line by its record. A line starts a record unless it is empty or continues a quoted cell.
 
     A block can't know whether it begins inside quotes. It is worked out for both cases; then the few
     block summaries of a file are chained to learn which case holds and how many records came before.
     """
-    quoted = F.col("text").contains('"')
+    quoted, filled = F.col("text").contains('"'), ~F.col("text").isin("", "\r")
     lines = lines.withColumns(
         {
             "open_if_closed": quoted & F.col("text").rlike(ENDS_WITHIN_QUOTES),
@@ -68,8 +71,8 @@ def _with_row_no(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy(*BLOCK).agg(
         F.max_by(after_line("from_closed"), "line_no").alias("open_if_closed"),
         F.max_by(after_line("from_open"), "line_no").alias("open_if_open"),
-        F.count_if(~F.col("from_closed")).alias("records_if_closed"),
-        F.count_if(~F.col("from_open")).alias("records_if_open"),
+        F.count_if(filled & ~F.col("from_closed")).alias("records_if_closed"),
+        F.count_if(filled & ~F.col("from_open")).alias("records_if_open"),
     )
     in_file = Window.partitionBy("path").orderBy("block")
     records = F.when(F.col("from_closed"), F.col("records_if_open")).otherwise(F.col("records_if_closed"))
@@ -78,8 +81,9 @@ def _with_row_no(lines: DataFrame) -> DataFrame:
     )
 
     continues = F.when(F.col("begins_open"), F.col("from_open")).otherwise(F.col("from_closed"))
-    row_no = F.col("earlier") + F.count_if(~continues).over(in_block)
-    return lines.join(entries, BLOCK).select(*FILE, "block", "line_no", "text", row_no.alias("row_no"))
+    row_no = F.col("earlier") + F.count_if(filled & ~continues).over(in_block)
+    numbered = lines.join(entries, BLOCK).withColumn("row_no", row_no)
+    return numbered.where(filled | continues).select("path", "block", "line_no", "text", "row_no")
 
 
 def _with_quote_state(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

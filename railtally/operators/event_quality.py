@@ -1,18 +1,20 @@
 """Repairs and quality checks of the monthly event calendars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import named, ordered_list, present, with_computed
+from railtally.functions.columns import ordered_list, present, with_computed
 from railtally.functions.dates import first_day, is_iso_shaped, iso_date, last_day
 from railtally.functions.text import fill, or_empty, trimmed
-from railtally.operators.groups import SLICE, sliced_by_number, with_group_totals
+from railtally.operators.groups import SLICE, gathered, sliced_by_number, with_group_totals
 from railtally.sources.schemas import columns_of
 from railtally.vocabulary import FAIL, MONTH, PASS, WARNING
 
 VALID = "VALID"
 INVALID = "INVALID"
 
+ISSUES = ("empty_title", "bad_start", "unreal_date", "end_before_start", "repeat", "outside_month")
+
 
 def with_event_days(events: DataFrame) -> DataFrame:
     """Add the trimmed title, start_text and end_text, and the dates start_day and end_day where they are real.
@@ -45,7 +47,7 @@ def with_status(events: DataFrame) -> DataFrame:
     }
     status = F.when(checks["repeat"] | checks["outside_month"], WARNING).when(F.size("issues") > 0, INVALID)
     return (
-        rows.withColumn("issues", present(*[F.when(failed, issue) for issue, failed in checks.items()]))
+        rows.withColumn("issues", present(*[F.when(checks[issue], issue) for issue in ISSUES]))
         .withColumn("validation_status", status.otherwise(VALID))
         .drop("venue", "first_row_no", SLICE)
     )
@@ -65,24 +67,29 @@ def validated(events: DataFrame, lines: DataFrame) -> DataFrame:
 def month_reports(checked: DataFrame, months: DataFrame) -> DataFrame:
     """Row counts, status, ids and messages of each month in `months` or in the rows of `with_status`."""
     valid, warned, invalid = (F.col("validation_status") == status for status in (VALID, WARNING, INVALID))
-    message = fill("{event_id}: {issues}", issues=F.array_join("issues", ", "))
     counts = {
         "total_events": F.count("*"),
         "valid_events": F.count_if(valid),
         "warning_events": F.count_if(warned),
         "invalid_events": F.count_if(invalid),
     }
-    lists = {
-        "invalid_ids": ordered_list("event_id", "row_no", where=invalid),
-        "warning_ids": ordered_list("event_id", "row_no", where=warned),
-        "errors": ordered_list(message, "row_no", where=invalid),
-        "warnings": ordered_list(message, "row_no", where=warned),
-    }
-    reports = checked.groupBy(*MONTH).agg(*named(counts | lists))
+    # Issues cross the shuffles as bits, and become messages only in the finished report.
+    bits = sum(F.array_contains("issues", issue).cast("int") * 2**bit for bit, issue in enumerate(ISSUES))
+    entry = F.struct("event_id", bits.alias("issues"))
+    lists = {name: ordered_list(entry, "row_no", where=rows) for name, rows in [("invalid", invalid), ("warned", warned)]}
+    reports = gathered(sliced_by_number(checked, "row_no"), MONTH, counts, lists).join(months, MONTH, "full")
     status = F.when(F.col("invalid_events") > 0, FAIL).when(F.col("warning_events") > 0, WARNING).otherwise(PASS)
-    return reports.join(months, MONTH, "full").select(
+    return reports.withColumns({name: F.coalesce(name, F.array()) for name in lists}).select(
         *MONTH,
         status.alias("status"),
         *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
-        *[F.coalesce(name, F.array()).alias(name) for name in lists],
+        F.col("invalid.event_id").alias("invalid_ids"),
+        F.col("warned.event_id").alias("warning_ids"),
+        F.transform("invalid", _message).alias("errors"),
+        F.transform("warned", _message).alias("warnings"),
     )
+
+
+def _message(entry: Column) -> Column:
+    issues = [F.when(entry["issues"].bitwiseAND(2**bit) > 0, issue) for bit, issue in enumerate(ISSUES)]
+    return fill("{event_id}: {named}", entry, named=F.concat_ws(", ", *issues))

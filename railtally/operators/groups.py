@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ColumnOrName, column, named
+from railtally.functions.columns import ColumnOrName, column, named, ordered_list
 from railtally.sources.scratch import checkpointed
 
 SLICE = "_slice"
@@ -44,17 +44,17 @@ def sliced_by_number(rows: DataFrame, number: str, row_weight: int = 1) -> DataF
     return rows.withColumn(SLICE, F.floor(F.col(number) / (group_limit(rows.sparkSession) / row_weight)))
 
 
-def gathered_in_parts(
+def gathered(
     sliced: DataFrame, keys: Sequence[str], counts: Mapping[str, Column], lists: Mapping[str, Column]
 ) -> DataFrame:
-    """Aggregate groups whose lists might not fit in one row, giving a row per slice with its part from 1.
+    """One row per group, with the aggregates in `counts` added up and those in `lists` joined in slice order.
 
-    The aggregates in `lists` cover just the part; those in `counts` are added up over the whole group.
+    The rows are counted and sorted within their slices; only the finished lists of a group meet in one task.
     """
-    group = Window.partitionBy(*keys)
-    totals = {name: F.sum(name).over(group) for name in counts}
-    parts = sliced.groupBy(*keys, SLICE).agg(*named(counts), *named(lists))
-    return parts.withColumns({**totals, "part": F.row_number().over(group.orderBy(SLICE))}).drop(SLICE)
+    slices = sliced.groupBy(*keys, SLICE).agg(*named(counts), *named(lists))
+    totals = {name: F.sum(name) for name in counts}
+    joined = {name: F.flatten(ordered_list(name, SLICE)) for name in lists}
+    return slices.groupBy(*keys).agg(*named(totals), *named(joined))
 
 
 def with_group_totals(

@@ -26,12 +26,14 @@ def dated_records(files: DataFrame, rows: DataFrame) -> DataFrame:
     return records.where(month_of("service_date") == month_of("as_of_date"))
 
 
-def long_counts(records: DataFrame, stations: DataFrame) -> DataFrame:
+def long_counts(records: DataFrame, stations: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """One row per record of `dated_records` and hour column: `COUNT_COLUMNS`, loaded_at and file_id.
 
     Nothing is merged or dropped. Counts of a file without a direction column are booked as alightings.
+    A `spelling_table` that covers the records saves resolving their names again.
     """
-    return _unpivoted(records, stations).select(*COUNT_COLUMNS, F.col("received_at").alias("loaded_at"), "file_id")
+    counts = _unpivoted(records, stations, spellings)
+    return counts.select(*COUNT_COLUMNS, F.col("received_at").alias("loaded_at"), "file_id")
 
 
 def months_with_counts(records: DataFrame) -> DataFrame:
@@ -91,8 +93,8 @@ def _role_cells(files: DataFrame, rows: DataFrame, role: str, name: str) -> Data
     return records.select("line_id", cell_at("position").alias(name))
 
 
-def _unpivoted(records: DataFrame, stations: DataFrame) -> DataFrame:
+def _unpivoted(records: DataFrame, stations: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """Names and directions are settled per record, before each record turns into a row per hour."""
     direction = F.nvl2("direction_position", direction_of(cell_at("direction_position")), F.lit(ALIGHTING))
-    named = with_station_names(records, stations).withColumn("direction", direction)
+    named = with_station_names(records, stations, spellings).withColumn("direction", direction)
     return with_count_reading(named.select("*", F.inline("hour_columns")), cell_at("position"))

@@ -1,5 +1,7 @@
 """Mapping delivered spellings to the official station list."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ UNLISTED_CODE = "LRT999"
 UNLISTED_ZONE = "기타권역"
 UNLISTED_ORDER = 999
 
+SPELLING = ["line_id", "raw_name"]
+
 
 def resolve_names(spellings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add station_name, listed, station_code, zone_name and line_order to distinct (line_id, raw_name) rows.
@@ -26,8 +30,7 @@ def resolve_names(spellings: DataFrame, stations: DataFrame) -> DataFrame:
     texts = numbered.select("line_id", "cleaned", "number").where(F.col("cleaned") != "")
     station = F.struct("line_order", "station_id", "station_name", "station_code", "zone_name")
     names = stations.select("line_id", "station_name", station.alias("station"))
-    name_lengths = _lengths(names, "station_name")
-    text_lengths = _lengths(texts.where(F.length("cleaned") <= max(name_lengths, default=0)), "cleaned")
+    name_lengths, text_lengths = _lengths(names.select("station_name"), texts.select("cleaned"))
 
     containing = (
         _pieces(names, "station_name", text_lengths, "cleaned")
@@ -56,16 +59,22 @@ def resolve_names(spellings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def with_station_names(records: DataFrame, stations: DataFrame) -> DataFrame:
+def spelling_table(stations: DataFrame, *records: DataFrame) -> DataFrame:
+    """station_name and listed for each line_id and raw_name in any of the records."""
+    spellings = reduce(DataFrame.union, [rows.select(*SPELLING) for rows in records]).distinct()
+    return staged(resolve_names(spellings, stations).select(*SPELLING, "station_name", "listed"))
+
+
+def with_station_names(records: DataFrame, stations: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """Add station_name and listed to records with a line_id and a raw_name. Each spelling is resolved once."""
-    spelling = ["line_id", "raw_name"]
-    names = resolve_names(records.select(*spelling).distinct(), stations)
-    return records.join(staged(names.select(*spelling, "station_name", "listed")), spelling, "left")
+    return records.join(spelling_table(stations, records) if spellings is None else spellings, SPELLING, "left")
 
 
-def _lengths(rows: DataFrame, text: str) -> list[int]:
-    """The lengths that occur: no more numbers than the longest text has letters."""
-    return sorted(rows.select(F.collect_set(F.length(text))).first()[0])
+def _lengths(names: DataFrame, texts: DataFrame) -> tuple[list[int], list[int]]:
+    """The lengths of the names, and those of the texts that fit into one: few numbers, however many rows."""
+    both = names.unionByName(texts, allowMissingColumns=True)
+    of_names, of_texts = both.select(*[F.collect_set(F.length(name)) for name in both.columns]).first()
+    return sorted(of_names), sorted(length for length in of_texts if length <= max(of_names, default=0))
 
 
 def _pieces(rows: DataFrame, whole: str, lengths: list[int], piece: str) -> DataFrame:

@@ -17,9 +17,14 @@ NO_DAY_WEATHER = "날씨 정보 없음"
 NO_MONTH_WEATHER = "데이터 없음"
 
 
+def is_usable() -> Column:
+    """Whether a response's body holds daily arrays."""
+    return daily_arrays("body").isNotNull()
+
+
 def ingest(responses: DataFrame) -> DataFrame:
     """The rows of weather_days from each month's earliest usable response. Values aren't checked here."""
-    usable = responses.where(daily_arrays("body").isNotNull())
+    usable = responses.where(is_usable())
     earliest = first_rows(usable, MONTH, ["fetched_at", "response_id"])
     daily = F.col("daily")
     arrays = earliest.select(*MONTH, daily_arrays("body").alias("daily"))
@@ -39,7 +44,7 @@ def ingest(responses: DataFrame) -> DataFrame:
 def attempts(responses: DataFrame) -> DataFrame:
     """Per month that was asked for: the number of attempts, and whether one of them succeeded."""
     return responses.groupBy(*MONTH).agg(
-        F.count("*").alias("attempts"), F.bool_or(daily_arrays("body").isNotNull()).alias("succeeded")
+        F.count("*").alias("attempts"), F.bool_or(is_usable()).alias("succeeded")
     )
 
 

@@ -13,6 +13,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All actions are waited for before an error is raised, so none is still writing afterwards.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

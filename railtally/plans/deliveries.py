@@ -90,7 +90,7 @@ def ridership_validation(
     files = tables.read("ridership_files")
     files = delivered_files.chosen_files(files.where(F.col("file_id").isin(*file_ids)) if file_ids else files, period)
     reports = ridership_quality.file_reports(files, inputs.checked_records(tables, files))
-    return without_messages(Outputs(spark, output_dir).write("ridership_validation.json", reports, ["part"]))
+    return without_messages(Outputs(spark, output_dir).write("ridership_validation.json", reports))
 
 
 def ridership_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

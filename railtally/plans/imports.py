@@ -1,75 +1,93 @@
 """Jobs that load raw files from an inbox into the delivery tables.
 
-Each line's files lie below `<data_dir>/line_id=<n>/`. A file is known by its path and modification
-time: importing it again changes nothing, while an edited one is a new delivery.
+Each line's files lie below `<data_dir>/line_id=<n>/`. A file arrived when it was last modified, or at
+the time in the name of a folder above it, such as `at=20240905T101500`. It is known by its line, name
+and that time: importing it again changes nothing, wherever the inbox lies, while an edited one is a
+new delivery. Files are only ever read.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.functions.dates import date_in_file_name, filing_period
 from railtally.operators import csv_records
+from railtally.parallel import side_by_side
+from railtally.session import tuned
 from railtally.sources.outputs import Outputs
 from railtally.sources.schemas import columns_of
-from railtally.sources.scratch import checkpointed
-from railtally.sources.text_files import read_lines, read_whole
+from railtally.sources.scratch import checkpointed, staged
+from railtally.sources.store import Store, line_buckets
+from railtally.sources.text_files import list_files, read_lines, read_whole
+from railtally.vocabulary import MONTH
 
-RESPONSE_FILES = {"weather_responses": "*weather*.json", "event_responses": "*event*.json"}
+RESPONSE_NAME = r"\A([0-9]{4}-(?:0[1-9]|1[0-2]))_(weather|events)\.json\z"
 
 
 def ridership_csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the CSV files below `<data_dir>/line_id=<n>/` into the tables ridership_files and ridership_rows.
+    """Load the new CSV files below `<data_dir>/line_id=<n>/` into the tables ridership_files and ridership_rows.
 
-    Every file is read by its own header and its cells stay untyped. Returns the imported files.
+    Cells stay as they are written, and records keep their own number of them. Empty lines aren't records,
+    and a file without any has a null header. A file that ends inside quotes was cut off: it is listed in
+    unreadable_files.json instead. Returns the files that were new, each with its error, if any.
     """
-    records = csv_records.raw_records(read_lines(spark, data_dir, "*.csv"))
-    files = _identified(csv_records.headers(records), id_column="file_id", time_column="received_at")
-    files = checkpointed(files.withColumn("period", filing_period(date_in_file_name("file_name"))))
-    rows = csv_records.data_records(records).join(files.select("path", "file_id", "period"), "path")
-
-    # Rows go first: a file is never listed before its records are there.
-    outputs = Outputs(spark, output_dir)
-    for table, content in {"ridership_rows": rows, "ridership_files": files}.items():
-        store = outputs.store(f"{table}.parquet")
-        store.replace(files.select("period", "file_id"), content.select("period", *columns_of(table)))
-    return files.select(*columns_of("ridership_files"))
+    outputs = Outputs(tuned(spark), output_dir)
+    loaded = outputs.store("ridership_files.parquet")
+    files = _arrived(list_files(spark, data_dir, "*.csv"), "file_id", "received_at")
+    files = _not_in(loaded, files, "file_id").withColumn("period", filing_period(date_in_file_name("file_name")))
+    records = csv_records.raw_records(read_lines(spark, data_dir, "*.csv", only=files))
+    errors = records.where("cut_off").select("path", F.lit("The file ends inside quotes").alias("error"))
+    files = staged(files.join(csv_records.headers(records), "path", "left").join(errors, "path", "left"))
+
+    def add(store: Store, rows: DataFrame, columns: list[str]) -> None:
+        store.replace(files.select(*MONTH, "file_id"), rows.select(*dict.fromkeys([*columns, *MONTH])))
+
+    readable, unreadable = files.where("error IS NULL"), files.where("error IS NOT NULL")
+    rows = records.where("row_no > 1").join(readable, "path")
+    described = [*columns_of("ridership_files"), "error"]
+    # The files go last: one is never listed before its records are there, and after a stop it is still new.
+    add(outputs.store("ridership_rows.parquet", buckets=line_buckets(spark)), rows, columns_of("ridership_rows"))
+    add(outputs.store("unreadable_files.json"), unreadable, described)
+    add(loaded, readable, columns_of("ridership_files"))
+    return files.select(*described)
 
 
 def response_json_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load saved responses below `<data_dir>/line_id=<n>/` into the tables weather_responses and event_responses.
+    """Load the new responses below `<data_dir>/line_id=<n>/` into the tables weather_responses and event_responses.
 
-    A file's name holds its period and its kind, as in 2024-06_weather.json or 2024-06_events.json. An
-    event file may hold just the list of items. Returns the imported files.
+    A response is named by its period and kind, as 2024-06_weather.json or 2024-06_events.json. Its text
+    is kept as it is, also if it is no JSON, and an empty file has a null body. Only a bare list of
+    events is wrapped, into the form that the portal sends. Returns the files that were new.
     """
-    outputs, text = Outputs(spark, output_dir), F.col("text")
-    period = _required("file_name", "[0-9]{4}-(0[1-9]|1[0-2])", "A file's name holds no period yyyy-MM")
-    body = F.when(text.rlike(r"\A\s*\["), F.concat(F.lit('{"list":'), text, F.lit("}"))).otherwise(text)
+    outputs, text = Outputs(tuned(spark), output_dir), F.col("text")
+    named = {part: F.regexp_extract("file_name", RESPONSE_NAME, group) for part, group in [("period", 1), ("kind", 2)]}
+    found = _arrived(list_files(spark, data_dir, "*.json"), "response_id", "fetched_at").withColumns(named)
+    wrapped = F.when(text.startswith("["), F.concat(F.lit('{"list":'), text, F.lit("}"))).otherwise(text)
 
-    def load(table: str, name_pattern: str) -> DataFrame:
-        files = _identified(read_whole(spark, data_dir, name_pattern), "response_id", "fetched_at")
-        responses = checkpointed(files.withColumns({"period": period, "body": body}))
+    def load(kind: str, table: str) -> DataFrame:
         store = outputs.store(f"{table}.parquet")
-        store.replace(responses.select("period", "response_id"), responses.select(*columns_of(table)))
-        return responses.select("response_id", "line_id", "period", "file_name", "fetched_at")
-
-    weather, events = (load(*kind) for kind in RESPONSE_FILES.items())
+        files = _not_in(store, found.where(F.col("kind") == kind), "response_id")
+        responses = files.join(read_whole(spark, data_dir, "*.json", only=files), "path", "left")
+        responses = responses.withColumn("body", wrapped if kind == "events" else text)
+        store.replace(files.select("period", "response_id"), responses.select(*columns_of(table)))
+        return files.select("kind", "response_id", *MONTH, "fetched_at")
+
+    weather, events = side_by_side(
+        spark, lambda: load("weather", "weather_responses"), lambda: load("events", "event_responses")
+    )
     return weather.union(events)
 
 
-def _identified(files: DataFrame, id_column: str, time_column: str) -> DataFrame:
-    """Add an id, the line_id, the file_name and the time of delivery, all from the path and its metadata."""
-    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    line = _required("path", "(?<=/line_id=)[0-9]+(?=/)", "A file lies in no folder named line_id=<n>")
-    return files.withColumns(
-        {
-            id_column: F.xxhash64("path", "modified_at"),
-            "line_id": line.cast("long"),
-            "file_name": F.url_decode(encoded_name),
-            time_column: F.col("modified_at").cast("timestamp_ntz"),
-        }
-    )
+def _arrived(listed: DataFrame, id_column: str, time_column: str) -> DataFrame:
+    """An id, line_id, file_name, time of arrival and path for each delivery among the listed files."""
+    misplaced = F.raise_error(F.concat(F.lit("A file lies in no folder named line_id=<n>: "), "path"))
+    line = F.coalesce(F.regexp_substr("path", F.lit("(?<=/line_id=)-?[0-9]+(?=/)")), misplaced)
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    stated = F.regexp_substr("path", F.lit("(?<=/at=)[0-9]{8}T[0-9]{6}(?=/)"))
+    time = F.coalesce(F.to_timestamp_ntz(stated, F.lit("yyyyMMdd'T'HHmmss")), F.col("modified_at").cast("timestamp_ntz"))
+    deliveries = listed.groupBy(line.cast("long").alias("line_id"), name.alias("file_name"), time.alias(time_column))
+    identity = F.xxhash64("line_id", "file_name", time_column)
+    return deliveries.agg(F.min("path").alias("path")).withColumn(id_column, identity)
 
 
-def _required(source: str, pattern: str, complaint: str) -> Column:
-    error = F.raise_error(F.concat(F.lit(f"{complaint}: "), "path"))
-    return F.coalesce(F.regexp_substr(F.col(source), F.lit(pattern)), error)
+def _not_in(store: Store, files: DataFrame, id_column: str) -> DataFrame:
+    return checkpointed(files.join(store.read(), id_column, "left_anti") if store.exists() else files)

@@ -3,22 +3,35 @@
 from pyspark.sql import DataFrame
 
 from railtally.operators import anomalies, effects, normalize, ridership_quality, rollups, stations, summaries
-from railtally.sources.scratch import checkpointed
+from railtally.sources.scratch import checkpointed, staged
 from railtally.sources.tables import Tables
 from railtally.sources.weather_codes import standard_weather_codes
 
+# Up to this many file ids are named to the scan, so that it can skip the rest of the history unread.
+MAX_NAMED_FILES = 1000
+
 
 def weather_codes(tables: Tables) -> DataFrame:
     return tables.read("weather_codes") if tables.has("weather_codes") else standard_weather_codes(tables.spark)
 
 
+def rows_of_files(tables: Tables, files: DataFrame) -> DataFrame:
+    """The files' ridership_rows, taken out of the table in one scan, for jobs that go over them several times."""
+    rows, ids = tables.read("ridership_rows"), files.select("file_id")
+    named = [row.file_id for row in ids.limit(MAX_NAMED_FILES + 1).collect()]
+    if len(named) <= MAX_NAMED_FILES:
+        return staged(rows.where(rows["file_id"].isin(named)))
+    return staged(rows.join(ids, "file_id", "left_semi"))
+
+
 def delivered_counts(tables: Tables, files: DataFrame) -> DataFrame:
     records = normalize.dated_records(files, tables.read("ridership_rows"))
     return normalize.long_counts(records, tables.read("stations")).drop("file_id")
 
 
 def checked_records(tables: Tables, files: DataFrame) -> DataFrame:
-    return ridership_quality.checked_records(files, *tables.read_all("ridership_rows", "stations"))
+    records = ridership_quality.records_to_check(files, tables.read("ridership_rows"))
+    return ridership_quality.checked_records(records, tables.read("stations"))
 
 
 def ridership_months(tables: Tables) -> DataFrame:

@@ -1,12 +1,12 @@
 """The whole way from deliveries to monthly reports, for all lines at once."""
 
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtally.functions.numbers import exact
 from railtally.operators import (
     anomalies,
     delivered_files,
@@ -14,7 +14,9 @@ from railtally.operators import (
     effects,
     event_quality,
     events,
+    normalize,
     ridership_quality,
+    station_names,
     summaries,
     weather,
     weather_quality,
@@ -31,11 +33,16 @@ from railtally.vocabulary import MONTH
 # What must be in place for a month to count as finished.
 ESSENTIAL_TABLES = ("hourly_counts.parquet", "report_data.json", "external_context.json")
 
+# The deliveries that a month's outcome follows from.
+SOURCES = ["file_id", "weather_response_id", "event_response_id"]
+
+# Beyond this many riders in a month, averages in tenths no longer fit a bigint.
+GREATEST_TOTAL = 2**63 // 10
+
 
 class Published(NamedTuple):
-    counts: DataFrame
-    report_data: DataFrame
-    external_context: DataFrame
+    totals: DataFrame
+    report: reports.Report
 
 
 def monthly_report_run(
@@ -49,18 +56,15 @@ def monthly_report_run(
 
     A month needs a usable ridership file and usable weather; quality findings never stop it. Running
     again replaces just the months that are processed. `with_texts` goes on to write the narrative, the
-    writer's brief and the web page of each report. Returns one row of key figures per report.
+    writer's brief and the web page of each report; a folder that already has such texts always gets
+    them, so that none outlives its figures. Returns one row of key figures per report.
     """
     tables = Tables(spark, data_dir, period)
     months = checkpointed(_delivered_months(tables))
     if period and months.where("file_id IS NOT NULL").isEmpty():
         raise FileNotFoundError(f"No ridership file has been delivered for {period}")
-    folder = Outputs(spark, output_dir).folder
-    published = _publish(tables, folder, months)
-    if with_texts:
-        jobs = [reports.report_narrative, reports.report_writer_brief, reports.report_pages]
-        side_by_side(spark, *[partial(job, spark, folder, folder, period, from_summaries=True) for job in jobs])
-    return documents.overview(published.report_data, published.external_context)
+    report = _publish(tables, Outputs(spark, output_dir).folder, months, with_texts).report
+    return documents.overview(report.report_data, report.external_context)
 
 
 def monthly_report_backfill(
@@ -69,14 +73,13 @@ def monthly_report_backfill(
     output_dir: str | None = None,
     periods_per_step: int = 12,
     max_steps: int | None = None,
-    documents_only: bool = False,
 ) -> DataFrame:
     """Publish every month that isn't finished yet, and return each month's outcome.
 
     Work goes in steps of several periods. A step ends by recording its outcomes in the store
     report_outcomes.parquet, so a stop loses one step at most. The next run skips finished months,
-    unless a better file has come since, and takes up the failed ones whose deliveries have changed.
-    `max_steps` ends a run early; `documents_only` keeps just the counts and the two report documents.
+    unless they would now use another file or response, and takes up the failed ones whose deliveries
+    have changed. A month whose counts can't be added up is 'too_large'. `max_steps` ends a run early.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     ledger = outputs.store("report_outcomes.parquet")
@@ -87,23 +90,29 @@ def monthly_report_backfill(
         steps = [[]]
     for step in steps[:max_steps]:
         months = pending.where(F.col("period").isin(step))
-        published = _publish(tables.within(step), outputs.folder, months, documents_only)
-        ledger.replace(months.select(*MONTH), _outcomes(months, published.counts))
+        published = _publish(tables.within(step), outputs.folder, months)
+        ledger.replace(months.select(*MONTH), _outcomes(months, published.totals))
     return ledger.read().select(*MONTH, "outcome", "file_id", "fact_rows", "total_ridership")
 
 
 def _delivered_months(tables: Tables) -> DataFrame:
-    """Each month with any delivery: its chosen file_id, and the obstacle, if any, that is known up front."""
+    """Each month with any delivery: its `SOURCES`, and the obstacle, if any, that is known up front."""
+
+    def earliest(responses: DataFrame, name: str, counts: Column) -> DataFrame:
+        first = F.min(F.when(counts, F.struct("fetched_at", "response_id")))
+        return responses.groupBy(*MONTH).agg(first["response_id"].alias(name))
+
     files = delivered_files.with_layout(delivered_files.chosen_files(tables.read("ridership_files"), tables.period))
+    usable_weather = earliest(tables.read("weather_responses"), "weather_response_id", weather.is_usable())
     obstacle = (
         F.when(F.col("file_id").isNull(), "no_file")
-        .when(F.expr("succeeded IS NOT TRUE"), "no_weather")
+        .when(F.col("weather_response_id").isNull(), "no_weather")
         .when(~F.col("usable"), "bad_header")
     )
     return (
-        files.join(weather.attempts(tables.read("weather_responses")), MONTH, "full")
-        .join(tables.optional("event_responses").select(*MONTH).distinct(), MONTH, "full")
-        .select(*MONTH, "file_id", obstacle.alias("obstacle"))
+        files.join(usable_weather, MONTH, "full")
+        .join(earliest(tables.optional("event_responses"), "event_response_id", F.lit(True)), MONTH, "full")
+        .select(*MONTH, *SOURCES, obstacle.alias("obstacle"))
     )
 
 
@@ -114,17 +123,17 @@ def _unfinished(months: DataFrame, ledger: Store, outputs: Outputs) -> DataFrame
     # A stop while Spark swaps a period's folder can take the finished months of other lines with it.
     intact = set.intersection(*[set(outputs.periods(table)) for table in ESSENTIAL_TABLES])
     standing = ledger.read().where((F.col("outcome") != "done") | F.col("period").isin(sorted(intact)))
-    obstacle = F.when(~F.col("outcome").isin("done", "no_rows"), F.col("outcome"))
-    return months.subtract(standing.select(*MONTH, "file_id", obstacle))
+    obstacle = F.when(~F.col("outcome").isin("done", "no_rows", "too_large"), F.col("outcome"))
+    return months.subtract(standing.select(*MONTH, *SOURCES, obstacle))
 
 
-def _outcomes(months: DataFrame, counts: DataFrame) -> DataFrame:
-    written = counts.groupBy(*MONTH).agg(F.count("*").alias("fact_rows"), F.sum("riders").alias("total_ridership"))
-    outcome = F.coalesce("obstacle", F.nvl2("fact_rows", F.lit("done"), F.lit("no_rows")))
-    return months.join(written, MONTH, "left").withColumn("outcome", outcome).drop("obstacle")
+def _outcomes(months: DataFrame, totals: DataFrame) -> DataFrame:
+    counted = F.when(F.col("too_large"), "too_large").when(~F.col("too_large"), "done").otherwise("no_rows")
+    outcomes = months.join(totals, MONTH, "left").withColumn("outcome", F.coalesce("obstacle", counted))
+    return outcomes.drop("obstacle", "too_large")
 
 
-def _publish(tables: Tables, output_dir: str, months: DataFrame, documents_only: bool = False) -> Published:
+def _publish(tables: Tables, output_dir: str, months: DataFrame, with_texts: bool = False) -> Published:
     """Write the tables of the given `_delivered_months`. Each stage builds on what the one before it wrote.
 
     A month that still waits for its file or its weather keeps whatever was published for it. One whose
@@ -133,25 +142,13 @@ def _publish(tables: Tables, output_dir: str, months: DataFrame, documents_only:
     months = months.where("obstacle IS NULL OR obstacle = 'bad_header'")
     spark, keys = tables.spark, months.select(*MONTH)
     outputs = Outputs(spark, output_dir, keys)
-    stations, lines, holidays = tables.read_all("stations", "rail_lines", "public_holidays")
-    codes = inputs.weather_codes(tables)
-    files = delivered_files.candidate_files(tables.read("ridership_files")).join(months, [*MONTH, "file_id"])
-
-    def write(name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        return outputs.write(name, rows, order) if name in ESSENTIAL_TABLES or not documents_only else rows
-
-    def ridership() -> tuple[DataFrame, reports.Summaries]:
-        written = write("hourly_counts.parquet", inputs.delivered_counts(tables, files.where("obstacle IS NULL")))
-        return written, reports.summarize(written, stations)
-
-    def ridership_checks() -> DataFrame:
-        checks = ridership_quality.file_reports(files, inputs.checked_records(tables, files))
-        return checkpointed(documents.without_messages(write("ridership_validation.json", checks, ["part"])))
+    write = outputs.write
+    lines, holidays, codes = *tables.read_all("rail_lines", "public_holidays"), inputs.weather_codes(tables)
 
     def daily_weather() -> tuple[DataFrame, DataFrame]:
         fetched = checkpointed(weather.ingest(tables.read("weather_responses").join(keys, MONTH, "left_semi")))
         write("weather_days.csv", fetched, ["row_no"])
-        return fetched, write("weather_validation.json", weather_quality.month_reports(fetched, keys), ["part"])
+        return fetched, write("weather_validation.json", weather_quality.month_reports(fetched, keys))
 
     def calendars() -> tuple[DataFrame, DataFrame]:
         responses = tables.optional("event_responses").join(keys, MONTH, "left_semi")
@@ -159,14 +156,14 @@ def _publish(tables: Tables, output_dir: str, months: DataFrame, documents_only:
         write("city_events.csv", checked.drop("issues"), ["row_no"])
         return checked, write("events_validation.json", event_quality.month_reports(checked, keys))
 
-    (counts, summed), file_reports, (weather_days, weather_reports), (city_events, event_reports) = side_by_side(
-        spark, ridership, ridership_checks, daily_weather, calendars
+    (totals, summed, file_reports), (weather_days, weather_reports), (city_events, event_reports) = side_by_side(
+        spark, partial(_publish_ridership, tables, outputs, months), daily_weather, calendars
     )
 
-    def report_data() -> DataFrame:
+    def report_data() -> tuple[DataFrame, ...]:
         classified = anomalies.classified_days(summed.daily_summary, holidays)
         day_context = effects.day_context(classified, weather_days, codes, city_events)
-        days, *details = side_by_side(
+        days, stations, hourly, weekdays, day_context = side_by_side(
             spark,
             partial(write, "daily_summary.csv", summed.daily_summary, ["service_date"]),
             partial(write, "station_summary.csv", summed.station_summary, ["station_rank"]),
@@ -174,7 +171,8 @@ def _publish(tables: Tables, output_dir: str, months: DataFrame, documents_only:
             partial(write, "weekday_summary.csv", summed.weekday_summary, ["weekday"]),
             partial(write, "day_context.csv", day_context, ["service_date"]),
         )
-        return write("report_data.json", documents.report_data(summaries.monthly_kpis(days, holidays), *details))
+        figures = documents.report_data(summaries.monthly_kpis(days, holidays), stations, hourly, weekdays, day_context)
+        return write("report_data.json", figures), stations, hourly, day_context
 
     def external_context() -> DataFrame:
         reported = summaries.months_of(summed.daily_summary)
@@ -186,4 +184,50 @@ def _publish(tables: Tables, output_dir: str, months: DataFrame, documents_only:
         }
         return write("external_context.json", documents.external_context(reported, **sections))
 
-    return Published(counts, *side_by_side(spark, report_data, external_context))
+    (figures, *details), contexts = side_by_side(spark, report_data, external_context)
+    report = reports.Report(figures, contexts, *details)
+    reports.write_texts(outputs, report, only_existing=not with_texts)
+    return Published(totals, report)
+
+
+def _publish_ridership(
+    tables: Tables, outputs: Outputs, months: DataFrame
+) -> tuple[DataFrame, reports.Summaries, DataFrame]:
+    """The months' totals, summaries and quality reports. Records are scanned, and names resolved, once for all."""
+    stations = tables.read("stations")
+    files = delivered_files.candidate_files(tables.read("ridership_files")).join(months, [*MONTH, "file_id"])
+    rows = inputs.rows_of_files(tables, months)
+    to_count, to_check = side_by_side(
+        tables.spark,
+        partial(normalize.dated_records, files, rows),
+        partial(ridership_quality.records_to_check, files, rows),
+    )
+    spellings = station_names.spelling_table(stations, to_count, to_check)
+
+    def count() -> tuple[DataFrame, reports.Summaries]:
+        counts, totals = _write_counts(outputs, normalize.long_counts(to_count, stations, spellings).drop("file_id"))
+        return totals, reports.summarize(counts, stations)
+
+    def check() -> DataFrame:
+        checked = ridership_quality.checked_records(to_check, stations, spellings)
+        return outputs.write("ridership_validation.json", ridership_quality.file_reports(files, checked))
+
+    counted, file_reports = side_by_side(tables.spark, count, check)
+    return *counted, file_reports
+
+
+def _write_counts(outputs: Outputs, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The written counts and their totals. Months too large to add up are listed in count_errors.json instead."""
+    written = outputs.write("hourly_counts.parquet", counts)
+    total = F.sum(exact("riders"))
+    fits = total <= GREATEST_TOTAL
+    figures = F.when(fits, F.count("*")).alias("fact_rows"), F.when(fits, total).cast("long").alias("total_ridership")
+    totals = checkpointed(written.groupBy(*MONTH).agg(*figures, (~fits).alias("too_large")))
+
+    failed = totals.where("too_large").select(*MONTH)
+    any_failed = not failed.isEmpty()
+    if any_failed or outputs.periods("count_errors.json"):
+        outputs.write("count_errors.json", failed.withColumn("error", F.lit("The counts are too large to add up")))
+    if any_failed:
+        written = outputs.write("hourly_counts.parquet", counts.join(failed, MONTH, "left_anti"))
+    return written, totals

@@ -4,11 +4,13 @@ They start from the stored counts, or with `from_summaries` from the tables and
 earlier run wrote to the input folder.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.operators import (
+    chart_images,
     charts,
     delivered_files,
     documents,
@@ -19,9 +21,11 @@ from railtally.operators import (
     rollups,
     stations,
     summaries,
+    supplied_narratives,
     weather,
     weather_quality,
 )
+from railtally.parallel import side_by_side
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
@@ -36,6 +40,22 @@ class Summaries(NamedTuple):
     weekday_summary: DataFrame
 
 
+class Report(NamedTuple):
+    """The tables that a month's texts and page are made from."""
+
+    report_data: DataFrame
+    external_context: DataFrame
+    station_summary: DataFrame
+    hourly_summary: DataFrame
+    day_context: DataFrame
+
+    def narrated(self) -> DataFrame:
+        return prose.with_narrative(self.report_data, self.external_context)
+
+    def pages(self, narrated: DataFrame) -> DataFrame:
+        return pages.report_pages(narrated, self.station_summary, self.hourly_summary, self.day_context)
+
+
 def summarize(counts: DataFrame, station_list: DataFrame) -> Summaries:
     """The four summaries from one pass over the counts."""
     line_days, station_months, hour_months = rollups.report_rollups(counts)
@@ -47,6 +67,18 @@ def summarize(counts: DataFrame, station_list: DataFrame) -> Summaries:
     )
 
 
+def write_texts(outputs: Outputs, report: Report, only_existing: bool) -> None:
+    """Write the narratives, briefs and pages of the processed months, or only those kinds that the folder has."""
+    both = report.report_data, report.external_context
+    writers = {
+        "report_narrative.json": lambda name: outputs.write(name, prose.narrative(*both)),
+        "writer_brief.json": lambda name: outputs.write(name, prose.writer_brief(*both)),
+        "pages": lambda name: outputs.write_files(name, report.pages(report.narrated()), "htm"),
+    }
+    due = [partial(write, name) for name, write in writers.items() if not only_existing or outputs.periods(name)]
+    side_by_side(outputs.spark, *due)
+
+
 def chart_series(
     spark: SparkSession, data_dir: str, period: str | None = None, from_summaries: bool = False
 ) -> DataFrame:
@@ -56,6 +88,31 @@ def chart_series(
     return charts.chart_series(*others, weather.with_rain(days, tables.optional("weather_days")))
 
 
+def report_chart_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: str | None = None,
+    from_summaries: bool = False,
+) -> DataFrame:
+    """Draw each month's station, hour, weekday and day chart as SVG files below charts/, and list them.
+
+    The charts are drawn from written summaries; without `from_summaries` those are written first.
+    """
+    tables, outputs = Tables(spark, data_dir, period), Outputs(spark, output_dir)
+    if from_summaries:
+        days, *others = tables.read_all(*Summaries._fields)
+    else:
+        orders = ["service_date"], ["station_rank"], ["hour_of_day"], ["weekday"]
+        names = [f"{name}.csv" for name in Summaries._fields]
+        writes = [partial(outputs.write, *table) for table in zip(names, _summaries(tables), orders)]
+        days, *others = side_by_side(spark, *writes)
+    points = charts.chart_series(*others, weather.with_rain(days, tables.optional("weather_days")))
+    images = checkpointed(chart_images.draw(points))
+    outputs.write_files("charts", images.drop("point_count"), "svg")
+    return images
+
+
 def report_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
 ) -> DataFrame:
@@ -73,16 +130,7 @@ def external_context(
     The ridership report is null for a month without a delivered file.
     """
     tables = Tables(spark, data_dir, period)
-    months, weather_days = checkpointed(inputs.ridership_months(tables)), tables.optional("weather_days")
-    files = delivered_files.chosen_files(tables.optional("ridership_files")).join(months, MONTH, "left_semi")
-    checked = ridership_quality.checked_records(files, tables.optional("ridership_rows"), tables.read("stations"))
-    contexts = documents.external_context(
-        months,
-        weather_summary=weather.monthly_summary(weather_days, inputs.weather_codes(tables), months),
-        ridership_validation=ridership_quality.file_reports(files, checked),
-        event_validation=event_quality.month_reports(event_quality.with_status(tables.optional("city_events")), months),
-        weather_validation=weather_quality.month_reports(weather_days, months),
-    )
+    contexts = _external_context(tables, checkpointed(inputs.ridership_months(tables)))
     return Outputs(spark, output_dir).write("external_context.json", contexts)
 
 
@@ -126,30 +174,77 @@ def report_pages(
     period: str | None = None,
     from_summaries: bool = False,
 ) -> DataFrame:
-    """Present each month's figures, bar charts and narrative as a web page. Writes one file per month to pages/.
+    """Present each month's figures, bar charts, quality reports and narrative as a web page below pages/."""
+    outputs = Outputs(spark, output_dir)
+    report = _report(Tables(spark, data_dir, period), outputs, from_summaries)
+    rendered = checkpointed(report.pages(report.narrated()))
+    outputs.write_files("pages", rendered, "htm")
+    return rendered
+
+
+def supplied_narrative_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: str | None = None,
+    from_summaries: bool = False,
+    narratives_dir: str | None = None,
+) -> DataFrame:
+    """Check the narratives in supplied_narratives.json, and publish each valid one on its month's page.
 
-    Pages made from the output of a monthly run also show how its deliveries were graded.
+    Other months get their page with the rule-based text. Rejected narratives are listed, with the reason,
+    in rejected_narratives.json. Returns each month's outcome, and the opening texts of the pages that
+    carry a supplied narrative, as they stand in the written files.
     """
-    tables = Tables(spark, data_dir, period)
+    folder = Outputs(spark, output_dir).folder
+    report = _report(Tables(spark, data_dir, period), Outputs(spark, folder), from_summaries)
+    sent = Tables(spark, narratives_dir or data_dir, period).optional("supplied_narratives")
+    judged = checkpointed(supplied_narratives.judged(sent, report.report_data))
+    Outputs(spark, folder, judged).write("rejected_narratives.json", supplied_narratives.rejections(judged))
+    narrated = supplied_narratives.with_supplied_texts(report.narrated(), judged)
+    written = Outputs(spark, folder).write_files("pages", report.pages(narrated), "htm")
+    return supplied_narratives.outcomes(judged, pages.opening_texts(written))
+
+
+def _report(tables: Tables, outputs: Outputs, from_summaries: bool) -> Report:
+    """Pages always rest on the two written documents; those that no earlier run has left are written now."""
     if from_summaries:
-        parts = tables.read_all("report_data", "external_context", "hourly_summary", "day_context")
-    else:
-        summed = _summaries(tables)
-        day_context = inputs.day_context(tables, summed.daily_summary)
-        parts = _report_data(tables, summed), _weather_context(tables, summed), summed.hourly_summary, day_context
-    rendered = checkpointed(pages.report_pages(*parts))
-    Outputs(spark, output_dir).write_pages("pages", rendered)
-    return rendered
+        return Report(*tables.read_all(*Report._fields))
+    summed = _summaries(tables)
+    months = summaries.months_of(summed.daily_summary)
+
+    def figures() -> tuple[DataFrame, DataFrame]:
+        day_context = checkpointed(inputs.day_context(tables, summed.daily_summary))
+        return outputs.write("report_data.json", _report_data(tables, summed, day_context)), day_context
+
+    (data, day_context), contexts = side_by_side(
+        tables.spark, figures, lambda: outputs.write("external_context.json", _external_context(tables, months))
+    )
+    return Report(data, contexts, summed.station_summary, summed.hourly_summary, day_context)
+
+
+def _external_context(tables: Tables, months: DataFrame) -> DataFrame:
+    weather_days = tables.optional("weather_days")
+    files = delivered_files.chosen_files(tables.optional("ridership_files")).join(months, MONTH, "left_semi")
+    records = ridership_quality.records_to_check(files, tables.optional("ridership_rows"))
+    checked = ridership_quality.checked_records(records, tables.read("stations"))
+    return documents.external_context(
+        months,
+        weather_summary=weather.monthly_summary(weather_days, inputs.weather_codes(tables), months),
+        ridership_validation=ridership_quality.file_reports(files, checked),
+        event_validation=event_quality.month_reports(event_quality.with_status(tables.optional("city_events")), months),
+        weather_validation=weather_quality.month_reports(weather_days, months),
+    )
 
 
 def _summaries(tables: Tables) -> Summaries:
     return summarize(*tables.read_all("hourly_counts", "stations"))
 
 
-def _report_data(tables: Tables, summed: Summaries) -> DataFrame:
+def _report_data(tables: Tables, summed: Summaries, day_context: DataFrame | None = None) -> DataFrame:
     days, *others = summed
     kpis = summaries.monthly_kpis(days, tables.read("public_holidays"))
-    return documents.report_data(kpis, *others, inputs.day_context(tables, days))
+    return documents.report_data(kpis, *others, day_context or inputs.day_context(tables, days))
 
 
 def _weather_context(tables: Tables, summed: Summaries) -> DataFrame:

@@ -49,5 +49,5 @@ def approx_active_stations(
     """
     store = Outputs(spark, output_dir).store("activity_sketches.parquet")
     counts = Tables(spark, data_dir, period).read("hourly_counts")
-    store.replace_periods(sketches.activity_sketches(counts), [period] if period else [])
+    store.replace_parts(sketches.activity_sketches(counts), [period] if period else [])
     return sketches.activity_by_span(store.read())

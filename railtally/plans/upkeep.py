@@ -11,10 +11,9 @@ from railtally.functions.columns import named
 from railtally.functions.dates import period_of
 from railtally.operators import delivered_files, event_quality, events, normalize, rollups, weather
 from railtally.parallel import side_by_side
-from railtally.sources.formats import periods_in
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
-from railtally.sources.store import Store
+from railtally.sources.store import Store, line_buckets
 from railtally.sources.tables import Tables
 from railtally.vocabulary import MONTH, STATION_DAY
 
@@ -24,7 +23,8 @@ def hourly_counts_replace_months(spark: SparkSession, data_dir: str, output_dir:
 
     A chosen file that gives no counts leaves its month as it was.
     """
-    tables, store = Tables(spark, data_dir), Outputs(spark, output_dir).store("hourly_counts.parquet")
+    tables = Tables(spark, data_dir)
+    store = Outputs(spark, output_dir).store("hourly_counts.parquet", buckets=line_buckets(spark))
     files = delivered_files.chosen_files(tables.read("ridership_files"))
     records = normalize.dated_records(files, tables.read("ridership_rows"))
     _, months, delivered = side_by_side(
@@ -33,7 +33,7 @@ def hourly_counts_replace_months(spark: SparkSession, data_dir: str, output_dir:
         lambda: checkpointed(normalize.months_with_counts(records)),
         lambda: normalize.long_counts(records, tables.read("stations")).drop("file_id"),
     )
-    before = store.read(periods_in(months)).groupBy(*MONTH).agg(F.sum("riders").alias("stored_riders"))
+    before = store.read(store.parts_of(months)).groupBy(*MONTH).agg(F.sum("riders").alias("stored_riders"))
     store.replace(months, delivered)
 
     after = (
@@ -94,18 +94,23 @@ def city_events_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     return changes.select(*MONTH, _action(previous), previous, "total_events", "usable_events").fillna(0)
 
 
-def station_day_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str | None = None
-) -> DataFrame:
-    """Fold a folder of newly loaded counts into station_days.parquet. The load is named after the folder by default."""
-    store = Outputs(spark, output_dir).store("station_days.parquet")
-    return add_station_day_load(store, Tables(spark, data_dir).read("hourly_counts"), load_id or str(data_dir))
+def station_day_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, load_id: str) -> DataFrame:
+    """Fold a folder of newly loaded counts into station_days.parquet. Each `load_id` counts once.
+
+    Only the caller can know whether a folder holds a new load or the same again, so the id has no default.
+    """
+    store = station_day_store(spark, output_dir)
+    return add_station_day_load(store, Tables(spark, data_dir).read("hourly_counts"), load_id)
+
+
+def station_day_store(spark: SparkSession, output_dir: str | None = None) -> Store:
+    return Outputs(spark, output_dir).store("station_days.parquet", buckets=line_buckets(spark))
 
 
 def add_station_day_load(store: Store, counts: DataFrame, load_id: str) -> DataFrame:
     """Add counts, however late, to the stored totals per station day. A load id counts only once.
 
-    Only the periods that the load touches are rewritten. Returns the whole table, with what this load
+    Only the parts that the load touches are rewritten. Returns the whole table, with what this load
     did to each row: 'inserted', 'updated' or 'unchanged'.
     """
     load = F.lit(store.load_number(load_id))

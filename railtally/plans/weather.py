@@ -49,7 +49,7 @@ def weather_validation(
     """Grade each month of cached weather. Writes the reports with their messages to weather_validation.json."""
     tables = Tables(spark, data_dir, period)
     reports = weather_quality.month_reports(_cached_weather(tables), inputs.ridership_months(tables))
-    return without_messages(Outputs(spark, output_dir).write("weather_validation.json", reports, ["part"]))
+    return without_messages(Outputs(spark, output_dir).write("weather_validation.json", reports))
 
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:

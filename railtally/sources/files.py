@@ -37,9 +37,15 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def list_periods(spark: SparkSession, folder: str) -> list[str]:
-    """The periods that a table written by period has folders for."""
-    return [name.removeprefix("period=") for name in list_names(spark, folder) if name.startswith("period=")]
+def list_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of a partition column, such as the period, that a table has folders for."""
+    return [name.partition("=")[2] for name in list_names(spark, folder) if name.startswith(f"{column}=")]
+
+
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """When a file, named as `DataFrame.inputFiles` names it, was last changed, in milliseconds since 1970."""
+    system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    return system.getFileStatus(location).getModificationTime()
 
 
 def holds_other_than(spark: SparkSession, folder: str, prefix: str) -> bool:

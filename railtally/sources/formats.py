@@ -38,8 +38,8 @@ def reader(spark: SparkSession, path: str) -> DataFrameReader:
     return spark.read.format(format_of(path)).options(**READ_OPTIONS[format_of(path)])
 
 
-def period_writer(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that gives each period a folder.
+def period_writer(rows: DataFrame, path: str, order: Sequence[str] = (), below: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that gives each period a folder, and within it one to each value of the columns `below`.
 
     Text tables are read by people: they are gathered into few files of even size and sorted by line
     and `order`. Parquet tables are the large ones, and are written from where they are, unshuffled.
@@ -50,7 +50,7 @@ def period_writer(rows: DataFrame, path: str, order: Sequence[str] = ()) -> Data
         rows = rows.select(F.col("period").alias("report_period"), "*")
     if table_format != "parquet":
         rows = rows.hint("rebalance", "period").sortWithinPartitions("period", "line_id", *order)
-    return rows.write.format(table_format).options(**WRITE_OPTIONS[table_format]).partitionBy("period")
+    return rows.write.format(table_format).options(**WRITE_OPTIONS[table_format]).partitionBy("period", *below)
 
 
 def periods_in(rows: DataFrame) -> list[str]:

@@ -26,12 +26,12 @@ class Outputs:
         self.folder = str(folder) if folder else scratch_folder(spark, "output")
         self.months = None if months is None else months.select(*MONTH)
 
-    def store(self, name: str, order: Sequence[str] = ()) -> Store:
+    def store(self, name: str, order: Sequence[str] = (), buckets: int = 0) -> Store:
         """A table in this folder for rows that a rerun could not derive again."""
-        return Store(self.spark, f"{self.folder}/{name}", order)
+        return Store(self.spark, f"{self.folder}/{name}", order, buckets)
 
     def periods(self, name: str) -> list[str]:
-        return files.list_periods(self.spark, f"{self.folder}/{name}")
+        return files.list_values(self.spark, f"{self.folder}/{name}", "period")
 
     def write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Write the rows in place of what the processed months held before, and return them as read back.
@@ -57,13 +57,30 @@ class Outputs:
         written = self._read(path, like=rows).where(F.col("period").isin(self._processed_periods))
         return written.join(self.months.distinct(), MONTH, "left_semi").select(*rows.columns) if shared else written
 
-    def write_pages(self, name: str, pages: DataFrame) -> None:
-        """Write each row's single-line html to a file of its own, below `<name>/period=yyyy-MM/line_id=<n>/`."""
+    def write_files(self, name: str, rows: DataFrame, extension: str) -> DataFrame:
+        """Write each row's last column, a text of one line, to a file of its own, and return the rows as read back.
+
+        The files lie below `<name>/period=yyyy-MM/line_id=<n>/`, and in a further folder for each further
+        column. A processed month that has no row any more loses the content that it had.
+        """
+        path, (*keys, content) = f"{self.folder}/{name}", rows.columns
+        folders = ["period", *(key for key in keys if key != "period")]
+        if self.months is not None and self.periods(name):
+            rows = checkpointed(rows)
+            self._empty_months(path, self.months.subtract(rows.select(*MONTH)))
         # Spark's text writer always names its files .txt. The CSV writer takes an extension, and
         # leaves a lone column as it is if the separator never occurs in it.
-        verbatim = {"extension": "htm", "sep": "\t", "escapeQuotes": False, "partitionOverwriteMode": "dynamic"}
-        writer = pages.select(*MONTH, "html").hint("rebalance", *MONTH).write.partitionBy("period", "line_id")
-        writer.options(**verbatim).csv(f"{self.folder}/{name}", "overwrite")
+        verbatim = {"extension": extension, "sep": "\t", "escapeQuotes": False, "partitionOverwriteMode": "dynamic"}
+        rows.hint("rebalance", *keys).write.partitionBy(*folders).options(**verbatim).csv(path, "overwrite")
+        stored = self.spark.read.schema(rows.withColumnRenamed(content, "value").schema)
+        return stored.text(path).select(*keys, F.col("value").alias(content)) if self.periods(name) else rows
+
+    def _empty_months(self, path: str, months: DataFrame) -> None:
+        for month in months.toLocalIterator():
+            folder = f"{path}/period={month.period}/line_id={month.line_id}"
+            if files.holds_other_than(self.spark, folder, "_"):
+                # A partitioned table without rows has no files at all.
+                months.where("false").write.partitionBy("period").parquet(folder, "overwrite")
 
     @cached_property
     def _processed_periods(self) -> list[str]:

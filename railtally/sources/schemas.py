@@ -11,8 +11,23 @@ WEATHER_MEASURES = {
     "wind_direction_10m_dominant": "double",
 }
 
-# The columns without which a table's rows can't be placed.
-KEY_COLUMNS = {"line_id", "period", "row_no", "service_date", "station_id", "station_name", "holiday_date"}
+# The columns without which a table's rows can't be placed or would silently count as nothing.
+NEEDED_COLUMNS = {
+    *["line_id", "period", "row_no", "service_date", "station_id", "station_name", "holiday_date"],
+    *["direction", "hour_of_day", "riders", "total_count", "event_title", "start_date"],
+    *["file_id", "file_name", "header_cells", "cells", "response_id", "body"],
+}
+
+NARRATIVE_SECTIONS = [
+    "executive_summary",
+    "key_findings",
+    "station_analysis",
+    "hourly_analysis",
+    "weekday_analysis",
+    "weather_event_context",
+    "operational_notes",
+    "limitations",
+]
 
 _MONTH = {"line_id": "bigint", "period": "string"}
 _COUNTS = {"ride_count": "bigint", "alight_count": "bigint", "total_count": "bigint"}
@@ -136,6 +151,10 @@ def _nested(table: str) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
+def _graded(*counts: str) -> str:
+    return f"struct<status: string, {', '.join(f'{name}: bigint' for name in counts)}>"
+
+
 # Report documents, as far as later jobs read them
 SCHEMAS["report_data"] = {
     **_MONTH,
@@ -157,10 +176,12 @@ SCHEMAS["report_data"] = {
 SCHEMAS["external_context"] = {
     **_MONTH,
     "weather_summary": _nested("weather_summary"),
-    "ridership_validation": "struct<status: string>",
-    "event_validation": "struct<status: string>",
-    "weather_validation": "struct<status: string>",
+    "ridership_validation": _graded("total_rows", "valid_rows", "invalid_rows", "error_count", "warning_count"),
+    "event_validation": _graded("total_events", "valid_events", "warning_events", "invalid_events"),
+    "weather_validation": _graded("total_days", "valid_days", "error_count"),
 }
+# What writers send back may hold any JSON in any section; it is checked after reading.
+SCHEMAS["supplied_narratives"] = {**_MONTH, **dict.fromkeys(NARRATIVE_SECTIONS, "variant")}
 
 
 def columns_of(table: str) -> list[str]:

@@ -8,6 +8,9 @@ folder, and then publishes a small commit file that says which folder holds each
         version=<id>/period=2024-05/part-...
         _commits/00000002-<load id>.json
 
+A large store divides each period into buckets by a hash of the line, so that a change to one line
+rewrites only its bucket. A *part* is what is rewritten as one: '2024-05', or with buckets '2024-05/3'.
+
 One job writes to a store at a time; any number may read it meanwhile.
 """
 
@@ -17,20 +20,38 @@ from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railtally.sources import files
-from railtally.sources.formats import period_writer, periods_in, reader
+from railtally.sources.formats import period_writer, reader
 from railtally.sources.scratch import checkpointed
 
+BUCKETS_SETTING = "spark.railtally.storeBuckets"
+DEFAULT_BUCKETS = 8
+
+
+def line_buckets(spark: SparkSession) -> int:
+    """How many buckets a new large store gets."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
 
 class Store:
-    """A table by period whose changes take effect whole or not at all, and once per load id."""
+    """A table by period whose changes take effect whole or not at all, and once per load id.
+
+    A store keeps the number of `buckets` that it was first written with; 0 means whole periods.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = (), buckets: int = 0):
         self.spark = spark
         self.path = path
         self.order = order
+        self._buckets_if_new = buckets
+
+    @property
+    def buckets(self) -> int:
+        commit = self._last_commit()
+        return commit.get("buckets", 0) if commit else self._buckets_if_new
 
     def exists(self) -> bool:
         return self._commit_name() is not None
@@ -46,78 +67,103 @@ class Store:
         """The place of a load in the store's history, from 1: the one it has, or else the one it would get."""
         return _number_of(self._commit_name(load_id)) or _number_of(self._commit_name()) + 1
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The table as it is now, or some periods of it. Later changes don't affect the returned frame."""
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table as it is now, or some periods or parts of it. Later changes don't affect the returned frame."""
         commit = self._last_commit()
         if commit is None:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        schema, versions = StructType.fromJson(commit["schema"]), commit["versions"]
-        wanted = sorted(versions.keys() if periods is None else versions.keys() & set(periods))
-        if not wanted:
+        schema = StructType.fromJson(commit["schema"])
+        versions = commit["versions"] if parts is None else _within(commit["versions"], parts)
+        if not versions:
             return empty_table(self.spark, schema)
-        folders = [f"{self.path}/version={versions[period]}/period={period}" for period in wanted]
+        folders = sorted({self._folder(version, _period_of(part)) for part, version in versions.items()})
         rows = reader(self.spark, self.path).schema(schema).option("basePath", self.path).load(folders)
+        if commit.get("buckets"):
+            current = ", ".join(f"'{version}/{part}'" for part, version in versions.items())
+            rows = rows.where(f"concat_ws('/', version, period, bucket) IN ({current})")
         return rows.select(*schema.names)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new store its first content; an existing one stays as it is."""
         if not self.exists():
-            self.replace_periods(rows, [], "seed")
+            self.replace_parts(rows, [], "seed")
 
-    def replace_periods(self, rows: DataFrame, periods: Iterable[str], load_id: str | None = None) -> None:
-        """Make the rows the whole content of their periods. Any other of `periods` becomes empty."""
+    def replace_parts(self, rows: DataFrame, parts: Iterable[str], load_id: str | None = None) -> None:
+        """Make the rows the whole content of their parts. Any other of the given periods or parts becomes empty."""
         if load_id and self.has_load(load_id):
             return
         if not self.exists() and files.holds_other_than(self.spark, self.path, "version="):
             raise ValueError(f"{self.path} holds a table that isn't a store; choose another output folder")
-        version = f"v{uuid4().hex}"
-        folder = f"{self.path}/version={version}"
-        period_writer(rows, self.path, self.order).save(folder)
-
-        replaced = set(periods)
-        versions = {period: held for period, held in self._versions().items() if period not in replaced}
-        versions.update(dict.fromkeys(files.list_periods(self.spark, folder), version))
+        version, buckets = f"v{uuid4().hex}", self.buckets
+        placed = rows.withColumn("bucket", _bucket(buckets)) if buckets else rows
+        writer = period_writer(placed, self.path, self.order, ["bucket"] if buckets else [])
+        writer.save(f"{self.path}/version={version}")
+
+        held = self._versions()
+        replaced = _within(held, parts)
+        versions = {part: older for part, older in held.items() if part not in replaced}
+        versions.update(dict.fromkeys(self._parts_in(version, buckets), version))
         load_id = load_id or version
         name = f"{self.load_number(load_id):08d}-{quote(load_id, safe='')}.json"
-        commit = {"schema": rows.schema.jsonValue(), "versions": versions}
+        commit = {"schema": rows.schema.jsonValue(), "buckets": buckets, "versions": versions}
         files.publish_text(self.spark, f"{self.path}/_commits", name, json.dumps(commit))
 
     def replace(self, scope: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
         """Put the rows in place of all stored rows that agree with a row of `scope` on its columns.
 
-        `scope` includes the period, and only its periods are rewritten. It is read twice.
+        `scope` includes the period, with buckets also the line, and only its parts are rewritten. It is read twice.
         """
-        periods = periods_in(scope)
+        parts = self.parts_of(scope)
         if self.exists():
-            rows = rows.unionByName(self.read(periods).join(scope, scope.columns, "left_anti"))
-        self.replace_periods(rows, periods, load_id)
+            rows = rows.unionByName(self.read(parts).join(scope, scope.columns, "left_anti"))
+        self.replace_parts(rows, parts, load_id)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, Callable[[str], Column]], load_id: str
     ) -> list[str]:
-        """Upsert partial aggregates by period and `keys`, and return the periods they touch.
+        """Upsert partial aggregates by period and `keys`, and return the parts they touch.
 
         `combine` names the columns to keep, each with the aggregate that merges its stored and new value.
         """
         rows = checkpointed(rows.select("period", *keys, *combine))
-        periods = periods_in(rows)
+        parts = self.parts_of(rows)
         if self.exists():
             merged = [function(name).alias(name) for name, function in combine.items()]
-            rows = rows.unionByName(self.read(periods)).groupBy("period", *keys).agg(*merged)
-        self.replace_periods(rows.hint("rebalance", "period"), periods, load_id)
-        return periods
+            rows = rows.unionByName(self.read(parts)).groupBy("period", *keys).agg(*merged)
+        self.replace_parts(rows.withColumn("part", self._part()).hint("rebalance", "part").drop("part"), parts, load_id)
+        return parts
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that the rows belong to: no more than periods times buckets, however much data there is."""
+        return sorted(row[0] for row in rows.select(self._part()).distinct().collect())
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current table doesn't use. A retention job may clear them while no job writes."""
-        in_use = {(f"version={version}", period) for period, version in self._versions().items()}
+        current, buckets = self._versions(), self.buckets
+        return [
+            self._folder(version, part)
+            for version in files.list_values(self.spark, self.path, "version")
+            for part in self._parts_in(version, buckets)
+            if current.get(part) != version
+        ]
+
+    def _part(self) -> Column:
+        buckets = self.buckets
+        return F.concat_ws("/", "period", _bucket(buckets)) if buckets else F.col("period")
+
+    def _parts_in(self, version: str, buckets: int) -> list[str]:
+        periods = files.list_values(self.spark, f"{self.path}/version={version}", "period")
+        if not buckets:
+            return periods
         return [
-            f"{self.path}/{name}/period={period}"
-            for name in files.list_names(self.spark, self.path)
-            if name.startswith("version=")
-            for period in files.list_periods(self.spark, f"{self.path}/{name}")
-            if (name, period) not in in_use
+            f"{period}/{bucket}"
+            for period in periods
+            for bucket in files.list_values(self.spark, self._folder(version, period), "bucket")
         ]
 
+    def _folder(self, version: str, part: str) -> str:
+        return f"{self.path}/version={version}/period={part.replace('/', '/bucket=')}"
+
     def _commit_name(self, load_id: str | None = None) -> str | None:
         """The name of a load's commit file, or without a load id that of the latest."""
         label = "*" if load_id is None else quote(load_id, safe="")
@@ -132,6 +178,20 @@ class Store:
         return commit["versions"] if commit else {}
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("line_id"), F.lit(buckets))
+
+
+def _period_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
+def _within(versions: Mapping[str, str], parts: Iterable[str]) -> dict[str, str]:
+    """The entries that the given periods or parts cover."""
+    wanted = set(parts)
+    return {part: version for part, version in versions.items() if part in wanted or _period_of(part) in wanted}
+
+
 def _number_of(commit_name: str | None) -> int:
     return int(commit_name.partition("-")[0]) if commit_name else 0
 

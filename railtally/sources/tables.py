@@ -14,7 +14,7 @@ from railtally.functions.dates import first_day, last_day
 from railtally.session import tuned
 from railtally.sources import files
 from railtally.sources.formats import READ_OPTIONS, format_of, reader
-from railtally.sources.schemas import KEY_COLUMNS, SCHEMAS, schema_of
+from railtally.sources.schemas import NEEDED_COLUMNS, SCHEMAS, schema_of
 from railtally.sources.store import Store, empty_table
 
 
@@ -32,22 +32,24 @@ class Tables:
         self.folder = str(folder)
         self.period = period
         self._periods = [period] if period else None
+        self._absent: dict[str, set[str]] = {}
 
     def within(self, periods: Sequence[str]) -> "Tables":
         """The same folder, of which dated tables give only the listed periods."""
         narrowed = Tables(self.spark, self.folder)
-        narrowed._periods = list(periods)
+        narrowed._periods, narrowed._absent = list(periods), self._absent
         return narrowed
 
     def has(self, table: str) -> bool:
         return self._find(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        """The table with its declared columns and types. Those that the files lack are null, unless they are keys."""
+        """The table with its declared columns and types. Those that the files lack are null, unless needed."""
         path = self._require(table)
         stored = self._load(table, path, by_header=format_of(path) == "csv")
         found = stored.columns
-        if lacking := KEY_COLUMNS.intersection(SCHEMAS[table]).difference(found):
+        absent = self.absent_columns(table) if format_of(path) == "parquet" else SCHEMAS[table].keys() - found
+        if lacking := NEEDED_COLUMNS & absent:
             raise ValueError(f"{path} lacks the columns {sorted(lacking)}")
         typed = [
             f"try_cast({name if name in found else 'NULL'} AS {data_type}) AS {name}"
@@ -64,7 +66,10 @@ class Tables:
 
     def absent_columns(self, table: str) -> set[str]:
         """The declared columns that the table's files lack."""
-        return SCHEMAS[table].keys() - self._load(table, self._require(table), by_header=True).columns
+        if table not in self._absent:
+            stored = self._load(table, self._require(table), by_header=True)
+            self._absent[table] = SCHEMAS[table].keys() - stored.columns
+        return self._absent[table]
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream that picks up new ones as they land. None is ever too old to count."""

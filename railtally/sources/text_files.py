@@ -1,30 +1,52 @@
-"""Delivered text files, line by line or whole."""
+"""Delivered text files: listed, and read line by line or whole."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.sources import files
+from railtally.sources.scratch import checkpointed
 
 
-def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """path, modified_at, block, text and line_no of each line of the matching files in and below a folder.
+def list_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """path and modified_at of the matching files in and below a folder. Their content isn't read."""
+    _require(spark, folder)
+    found = spark.read.load(str(folder), "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    filled = checkpointed(found.selectExpr("_metadata.file_path AS path", "modificationTime AS modified_at"))
+    # Spark lists empty files but gives no row for them, so their times are asked for one by one.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    comparable = [side.select(F.replace("path", F.lit(":///"), F.lit(":/"))) for side in (listed, filled)]
+    empty = [row[0] for row in comparable[0].subtract(comparable[1]).collect()]
+    times = pa.array([files.modified_at(spark, path) for path in empty], pa.timestamp("ms", "UTC"))
+    return filled.union(spark.createDataFrame(pa.table({"path": pa.array(empty, pa.string()), "modified_at": times})))
+
+
+def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*", only: DataFrame | None = None) -> DataFrame:
+    """path, block, text and line_no of each line of the matching files in and below a folder.
 
     Spark reads a large file as several blocks. Sorting by block and line_no gives the file's order.
+    With `only`, some rows of `list_files`, no other file is opened.
     """
-    return _read(spark, folder, name_pattern, lineSep="\n").withColumn("line_no", F.monotonically_increasing_id())
+    lines = _read(spark, folder, name_pattern, only, lineSep="\n")
+    return lines.withColumn("line_no", F.monotonically_increasing_id())
 
 
-def read_whole(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """path, modified_at and text of each matching file in and below a folder. For files that are one response each."""
-    return _read(spark, folder, name_pattern, wholetext=True).drop("block")
+def read_whole(spark: SparkSession, folder: str, name_pattern: str, only: DataFrame | None = None) -> DataFrame:
+    """path and text of each matching file that isn't empty. For files that are one response each."""
+    return _read(spark, folder, name_pattern, only, wholetext=True).drop("block")
 
 
-def _read(spark: SparkSession, folder: str, name_pattern: str, **options: str | bool) -> DataFrame:
-    if not files.exists(spark, str(folder)):
-        raise FileNotFoundError(f"There is no folder {folder}")
-    return spark.read.text(str(folder), pathGlobFilter=name_pattern, recursiveFileLookup=True, **options).select(
+def _read(spark: SparkSession, folder: str, name_pattern: str, only: DataFrame | None, **options) -> DataFrame:
+    _require(spark, folder)
+    texts = spark.read.text(str(folder), pathGlobFilter=name_pattern, recursiveFileLookup=True, **options).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
     )
+    # These are no more names than Spark holds for planning the scan anyway.
+    return texts if only is None else texts.where(F.col("path").isin([row.path for row in only.select("path").collect()]))
+
+
+def _require(spark: SparkSession, folder: str) -> None:
+    if not files.exists(spark, str(folder)):
+        raise FileNotFoundError(f"There is no folder {folder}")

@@ -40,7 +40,7 @@ def stream_surge_alerts(
         revised = _with_neighbours(touched, 1)
         holidays = Tables(spark, data_dir).read("public_holidays")
         found = anomalies.trailing_alerts(totals.read(_with_neighbours(revised, -1)), holidays)
-        alerts.replace_periods(found.where(F.col("period").isin(revised)), revised, load_id)
+        alerts.replace_parts(found.where(F.col("period").isin(revised)), revised, load_id)
 
     return arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, alerts).drop("period")
 

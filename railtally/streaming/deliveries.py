@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.operators import delivered_files, normalize, rollups
+from railtally.plans import inputs
 from railtally.sources.formats import periods_in
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
+from railtally.sources.store import line_buckets
 from railtally.sources.tables import Tables
 from railtally.streaming.arrivals import Arrivals
 from railtally.vocabulary import LINE_DAY, MONTH
@@ -21,14 +23,17 @@ def stream_ridership_deliveries(
     the daily figures of the stored counts, with the file that they came from.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    held, counts = outputs.store("held_files.parquet"), outputs.store("delivered_counts.parquet")
+    held = outputs.store("held_files.parquet")
+    counts = outputs.store("delivered_counts.parquet", buckets=line_buckets(spark))
 
     def apply_batch(files: DataFrame, load_id: str) -> None:
         arrived = checkpointed(delivered_files.candidate_files(files))
         periods = periods_in(arrived)
         rivals = arrived.unionByName(held.read(periods)) if held.exists() else arrived
         winners = checkpointed(delivered_files.chosen_files(rivals).join(arrived, "file_id", "left_semi"))
-        records = normalize.dated_records(winners, tables.within(periods).read("ridership_rows"))
+        if counts.exists() and winners.isEmpty():
+            return
+        records = normalize.dated_records(winners, inputs.rows_of_files(tables.within(periods), winners))
         # Counts go first. After a stop between the two, the same files win again and only `held` catches up.
         counts.replace(winners.select(*MONTH), normalize.long_counts(records, tables.read("stations")), load_id)
         held.replace(winners.select(*MONTH), winners, load_id)

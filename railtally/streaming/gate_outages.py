@@ -6,31 +6,38 @@ from pyspark.sql import functions as F
 from railtally.functions.dates import period_of
 from railtally.operators.stations import with_station_id
 from railtally.sources.outputs import Outputs
+from railtally.sources.store import line_buckets
 from railtally.sources.tables import Tables
 from railtally.streaming.arrivals import Arrivals
-from railtally.vocabulary import STATION_DAY
+from railtally.vocabulary import MONTH, STATION_DAY
 
 # The first and last hour in which every station should see riders.
 SERVICE_HOURS = (7, 21)
 MIN_SILENT_HOURS = 3
 
+OUTAGE = ["station_id", "service_date", "first_hour", "last_hour"]
+
 
 def stream_gate_outages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
-    """Find the runs of at least three service hours in which an official station reported nothing but zeros.
+    """Keep the runs of at least three service hours in which a station counted only zeros in gate_outages.parquet.
 
     The store gate_activity.parquet keeps two sets of hours per station day as bits: those with rows
-    and those with riders. Late rows just set more bits, which may create, join, split or cancel runs.
+    and those with riders. Late rows just set more bits, which may create, join, split or cancel runs,
+    so after every batch the runs of the touched parts are derived again.
     """
-    store = Outputs(spark, output_dir).store("gate_activity.parquet")
+    outputs = Outputs(spark, output_dir)
+    activity = outputs.store("gate_activity.parquet", buckets=line_buckets(spark))
+    outages = outputs.store("gate_outages.parquet", buckets=activity.buckets)
 
     def apply_batch(counts: DataFrame, load_id: str) -> None:
-        store.upsert(gate_activity(counts), STATION_DAY, {"reported": F.bit_or, "active": F.bit_or}, load_id)
+        hours = dict.fromkeys(["reported", "active"], F.bit_or)
+        touched = activity.upsert(gate_activity(counts), STATION_DAY, hours, load_id)
+        runs = with_station_id(silent_runs(activity.read(touched)), Tables(spark, data_dir).read("stations"))
+        outages.replace_parts(runs.select(*MONTH, *OUTAGE), touched, load_id)
 
-    activity = arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, store)
-    outages = with_station_id(silent_runs(activity), Tables(spark, data_dir).read("stations"))
-    return outages.select("station_id", "service_date", "first_hour", "last_hour")
+    return arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, outages).select(*OUTAGE)
 
 
 def gate_activity(counts: DataFrame) -> DataFrame:

@@ -16,17 +16,21 @@ WINDOW_DAY = ["line_id", "window_date"]
 def stream_sliding_peak(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
-    """Keep the riders of every three-hour window in the store window_riders.parquet, and return each day's busiest.
+    """Keep each day's busiest three hours in the store sliding_peaks.parquet.
 
-    All windows are kept, since late counts can make any of them the busiest.
+    Late counts can make any window the busiest. So all are kept in window_riders.parquet, and after
+    every batch the peaks of the touched periods are derived again.
     """
-    store = Outputs(spark, output_dir).store("window_riders.parquet")
+    outputs = Outputs(spark, output_dir)
+    windows, peaks = outputs.store("window_riders.parquet"), outputs.store("sliding_peaks.parquet")
 
     def apply_batch(counts: DataFrame, load_id: str) -> None:
-        store.upsert(window_riders(counts), [*WINDOW_DAY, "start_hour"], {"riders": F.sum}, load_id)
+        touched = windows.upsert(window_riders(counts), [*WINDOW_DAY, "start_hour"], {"riders": F.sum}, load_id)
+        busiest = first_rows(windows.read(touched), WINDOW_DAY, [F.desc("riders"), "start_hour"])
+        peaks.replace_parts(busiest, touched, load_id)
 
-    windows = arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, store)
-    return first_rows(windows, WINDOW_DAY, [F.desc("riders"), "start_hour"]).select(*WINDOW_DAY, "start_hour", "riders")
+    stored = arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, peaks)
+    return stored.select(*WINDOW_DAY, "start_hour", "riders")
 
 
 def window_riders(counts: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def stream_ridership_weather_join(
             lambda: rain.upsert(new_rain, LINE_DAY, {"reading": F.min}, load_id),
         )
         touched = {*with_counts, *with_rain}
-        demand.replace_periods(_demand_by_sky(hours.read(touched), rain.read(touched)), touched, load_id)
+        demand.replace_parts(_demand_by_sky(hours.read(touched), rain.read(touched)), touched, load_id)
 
     counts = arrivals.stream(spark, data_dir, "hourly_counts").select(*LINE_DAY, "direction", "hour_of_day", "riders")
     weather = arrivals.stream(spark, data_dir, "weather_days")

@@ -89,8 +89,9 @@ def station_rows(*names, line=1):
 def run_sql(folder, statement):
     """The (name, type) columns and the rows of a DuckDB statement over an input folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement and path.is_file():
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         answer = connection.execute(statement)
         return [(name, str(kind)) for name, kind, *_ in answer.description], answer.fetchall()
 

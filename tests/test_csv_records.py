@@ -3,15 +3,18 @@
 import csv
 import io
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from railtally.operators import csv_records
 from railtally.plans import deliveries, imports, weather
+from railtally.sources import files
+from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
 from railtally.sources.text_files import read_lines
-from tests.support import assert_same_rows, spark_settings, station_rows, write_table
+from tests.support import Stopped, assert_same_rows, spark_settings, station_rows, stop_at, write_table
 
 
 def random_text(chance):
@@ -58,10 +61,13 @@ def test_saved_responses_are_imported_once(spark, tmp_path):
     saved = {
         "line_id=3/2024-06_weather.json": '{\n"daily": {"time": ["2024-06-01"], "rain_sum": [1.5]}\n}\n',
         "line_id=3/2024-07_events.json": '[{"colTitle": "등불"}]',
+        "line_id=3/at=20240905T101500/2024-08_weather.json": "",
+        **{f"line_id=3/{name}.json": "[]" for name in ("2024-13_events", "2024-07_Events", "old 2024-07_events")},
     }
     fill_inbox(tmp_path / "inbox", saved)
-    for _ in range(2):
-        assert imports.response_json_import(spark, tmp_path / "inbox", tmp_path).count() == 2
+    assert [imports.response_json_import(spark, tmp_path / "inbox", tmp_path).count() for _ in range(2)] == [3, 0]
+    (empty,) = Tables(spark, tmp_path, "2024-08").read("weather_responses").collect()
+    assert (empty.fetched_at, empty.body) == (datetime(2024, 9, 5, 10, 15), None)
     (day,) = weather.weather_ingest(spark, tmp_path).collect()
     (response,) = Tables(spark, tmp_path).read("event_responses").collect()
     assert (day.line_id, day.period, day.rain_sum) == (3, "2024-06", 1.5)
@@ -75,13 +81,36 @@ def test_imported_files_feed_the_other_jobs_and_count_once(spark, tmp_path):
         "line_id=2/a+b 20240630.csv.tmp": "역 명,8시,날짜\n나루,999,20240604\n",
     }
     fill_inbox(tmp_path / "inbox", delivered)
-    for _ in range(2):
-        files = imports.ridership_csv_import(spark, tmp_path / "inbox", tmp_path / "tables")
+    new, again = (imports.ridership_csv_import(spark, tmp_path / "inbox", tmp_path / "tables") for _ in range(2))
+    assert again.collect() == []
     assert_same_rows(
-        files.select("line_id", "file_name", "header_cells").collect(),
+        new.select("line_id", "file_name", "header_cells").collect(),
         [(1, "a+b 20240630.csv", ["일자", "역명", "구분", "07시"]), (2, "a+b 20240630.csv", ["역 명", "8시", "날짜"])],
     )
 
     write_table(tmp_path / "tables", "stations", station_rows("솔빛"))
     counts = deliveries.ridership_normalize(spark, tmp_path / "tables").drop("period", "service_date")
     assert_same_rows(counts.collect(), [(1, "솔빛", "승차", 7, 1234), (2, "나루", "하차", 8, 7)])
+
+
+def test_an_interrupted_import_loads_each_readable_file_once_and_whole(spark, tmp_path, monkeypatch):
+    delivered = {
+        "line_id=1/at=20240901T080000/[a] 1%.csv": '\n\r\nx,y\r\n\r\n,\n"p\n\nq",2,3\n4',
+        "line_id=1/at=20240902T080000/[a] 1%.csv": "",
+        "line_id=1/cut.csv": 'x,y\n1,"never closed\n',
+    }
+    fill_inbox(tmp_path / "inbox", delivered)
+
+    def after_the_rows(_spark, folder, *_):
+        return "ridership_files" in folder
+
+    with stop_at(monkeypatch, files, "publish_text", after_the_rows), pytest.raises(Stopped):
+        imports.ridership_csv_import(spark, tmp_path / "inbox", tmp_path)
+    imports.ridership_csv_import(spark, tmp_path / "inbox", tmp_path)
+
+    loaded, rows = Tables(spark, tmp_path).read_all("ridership_files", "ridership_rows")
+    expected = [("[a] 1%.csv", datetime(2024, 9, 1, 8), ["x", "y"]), ("[a] 1%.csv", datetime(2024, 9, 2, 8), None)]
+    assert_same_rows(loaded.drop("file_id", "line_id").collect(), expected)
+    assert_same_rows(rows.drop("file_id").collect(), [(2, ["", ""]), (3, ["p\n\nq", "2", "3"]), (4, ["4"])])
+    (unreadable,) = Outputs(spark, tmp_path).store("unreadable_files.json").read().collect()
+    assert (unreadable.file_name, unreadable.error) == ("cut.csv", "The file ends inside quotes")

@@ -22,6 +22,7 @@ def test_no_rows_in_no_rows_out(spark, empty_dir, monkeypatch, with_its_siblings
     monkeypatch.setattr(frames, "write", property(lambda rows: write(checked(rows))))
 
     def check(job):
-        assert checked(JOBS[job](spark, empty_dir)).collect() == []
+        options = {"load_id": "first"} if job == "station_day_upsert" else {}
+        assert checked(JOBS[job](spark, empty_dir, **options)).collect() == []
 
     with_its_siblings(check)

@@ -4,8 +4,8 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from railtally.operators.groups import GROUP_LIMIT_SETTING
 from railtally.plans import days, deliveries, events, monthly_report, reports, sql, summaries, weather
 from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
@@ -14,7 +14,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
-    spark_settings,
+    station_rows,
     stop_at,
     write_table,
     write_tables,
@@ -29,7 +29,9 @@ def data_files(folder, period):
 
 def documents(folder, name):
     lines = [line for path in folder.glob(f"{name}/*/*.json") for line in path.read_bytes().splitlines()]
-    return {(document["line_id"], document["report_period"]): document for document in map(json.loads, lines)}
+    by_month = {(document["line_id"], document["report_period"]): document for document in map(json.loads, lines)}
+    assert len(by_month) == len(lines)
+    return by_month
 
 
 @pytest.fixture(scope="module")
@@ -69,17 +71,21 @@ def test_quality_reports_carry_one_message_per_finding(published):
         assert len(report["warnings"]) == report["warning_events"]
 
 
-@pytest.mark.parametrize("job", [deliveries.ridership_validation, weather.weather_validation])
-def test_a_report_in_parts_has_the_same_messages(spark, awkward_dir, tmp_path, job):
-    def errors_by_part(group_limit):
-        with spark_settings(spark, {GROUP_LIMIT_SETTING: group_limit}):
-            job(spark, awkward_dir, tmp_path / group_limit)
-        parts = spark.read.json(f"{tmp_path}/{group_limit}/{job.__name__}.json").orderBy("line_id", "period", "part")
-        return [part.errors for part in parts.collect()]
+def test_the_external_context_holds_the_whole_quality_reports(published):
+    folder, _ = published
+    for section in ("ridership_validation", "weather_validation", "event_validation"):
+        written = documents(folder, section.replace("event_", "events_") + ".json")
+        for month, context in documents(folder, "external_context.json").items():
+            assert {"line_id": month[0], "report_period": month[1], **context[section]} == written[month]
+
 
-    whole, in_parts = errors_by_part("100000"), errors_by_part("100")
-    assert len(in_parts) > len(whole)
-    assert sum(in_parts, []) == sum(whole, [])
+@pytest.mark.parametrize("job", [deliveries.ridership_validation, weather.weather_validation, events.events_validation])
+def test_a_month_has_one_report_however_its_rows_are_sliced(spark, awkward_dir, tmp_path, request, job):
+    job(spark, awkward_dir, tmp_path / "whole")
+    request.getfixturevalue("tiny_groups")
+    job(spark, awkward_dir, tmp_path / "sliced")
+    whole, sliced = (documents(tmp_path / folder, f"{job.__name__}.json") for folder in ("whole", "sliced"))
+    assert whole and sliced == whole
 
 
 @pytest.mark.parametrize("name", reports.Summaries._fields)
@@ -146,8 +152,7 @@ def test_a_period_without_a_ridership_file_is_an_error(spark, awkward_dir):
 
 def test_a_stopped_backfill_skips_finished_months_and_redoes_the_rest(spark, awkward_dir, tmp_path, monkeypatch):
     def backfill(data_dir=awkward_dir):
-        options = {"periods_per_step": 2, "documents_only": True}
-        return monthly_report.monthly_report_backfill(spark, data_dir, tmp_path, **options)
+        return monthly_report.monthly_report_backfill(spark, data_dir, tmp_path, periods_per_step=2)
 
     def in_the_second_step(outputs, name, *_):
         return name == "report_data.json" and bool(outputs.periods(name))
@@ -163,6 +168,7 @@ def test_a_stopped_backfill_skips_finished_months_and_redoes_the_rest(spark, awk
     done = outcomes.where("outcome = 'done'").collect()
     assert Tables(spark, tmp_path).read("hourly_counts").count() == sum(row.fact_rows for row in done)
     assert documents(tmp_path, "report_data.json").keys() == {row[:2] for row in done}
+    assert len({path.parent.parent for path in data_files(tmp_path, "*")}) == 13
 
     # A broken correction arrives for one finished month, whose report must then go.
     line, period = min(row[:2] for row in done if row.period != "2024-02")
@@ -173,3 +179,55 @@ def test_a_stopped_backfill_skips_finished_months_and_redoes_the_rest(spark, awk
     assert_matches_sql(backfill(corrected), corrected, sql.definition("monthly_report_backfill"))
     assert documents(tmp_path, "report_data.json").keys() == {row[:2] for row in done} - {(line, period)}
     assert data_files(tmp_path, "2024-02") == finished
+
+
+def june_deliveries(*cells_by_line):
+    """For each line from 1 on, a file for June with one record of the given counts, and a day of weather."""
+    header, sky = ["일자", "역명", "7시", "8시"], '{"daily": {"time": ["2024-06-03"]}}'
+    lines = range(1, len(cells_by_line) + 1)
+    return {
+        "rail_lines": [{"line_id": line, "city": "솔빛", "portal_url": ""} for line in lines],
+        "stations": station_rows("A"),
+        "ridership_files": [dict(file_id=n, line_id=n, file_name="20240630.csv", header_cells=header) for n in lines],
+        "ridership_rows": [dict(file_id=n, row_no=2, cells=["20240603", "A", *cells_by_line[n - 1]]) for n in lines],
+        "weather_responses": [dict(response_id=line, line_id=line, period="2024-06", body=sky) for line in lines],
+    }
+
+
+def test_a_month_that_overflows_stops_no_other_and_a_late_calendar_redoes_its_month(spark, tmp_path):
+    def backfill(**more):
+        folder = write_tables(tmp_path / "tables", **june_deliveries(["3", "4"], ["9e18", "9e18"]), **more)
+        return sorted(monthly_report.monthly_report_backfill(spark, folder, tmp_path).collect())
+
+    outcomes = [(1, "2024-06", "done", 1, 2, 7), (2, "2024-06", "too_large", 2, None, None)]
+    assert backfill() == outcomes
+    assert list(documents(tmp_path, "report_data.json")) == [(1, "2024-06")]
+    assert list(documents(tmp_path, "count_errors.json")) == [(2, "2024-06")]
+    assert [row.total_count for row in summaries.daily_summary(spark, tmp_path).collect()] == [7]
+
+    body = '{"list": [{"colTitle": "등불", "colSday": "2024-06-03"}]}'
+    assert backfill(event_responses=[dict(response_id=1, line_id=1, period="2024-06", body=body)]) == outcomes
+    assert Tables(spark, tmp_path).read("day_context").first().matching_events == "등불"
+
+
+def test_a_withdrawn_report_leaves_no_text_or_page(spark, tmp_path):
+    tables = june_deliveries(["3", "4"], ["5", "6"])
+    monthly_report.monthly_report_run(spark, write_tables(tmp_path / "tables", **tables), tmp_path, with_texts=True)
+    tables["ridership_files"].append({"file_id": 9, "line_id": 2, "file_name": "20240630.csv"})
+    monthly_report.monthly_report_run(spark, write_tables(tmp_path / "tables", **tables), tmp_path)
+    for name in ("report_data.json", "report_narrative.json", "writer_brief.json"):
+        assert list(documents(tmp_path, name)) == [(1, "2024-06")]
+    assert [path.parent.name for path in tmp_path.glob("pages/*/*/part-*")] == ["line_id=1"]
+
+
+def test_a_run_reads_each_delivered_record_once(spark, tmp_path, monkeypatch):
+    reads, read = spark.sparkContext.accumulator(0), Tables.read
+    counted = F.udf(lambda value: reads.add(1) or value, "long").asNondeterministic()
+
+    def counting_read(tables, table):
+        rows = read(tables, table)
+        return rows.withColumn("file_id", counted("file_id")) if table == "ridership_rows" else rows
+
+    monkeypatch.setattr(Tables, "read", counting_read)
+    monthly_report.monthly_report_run(spark, write_tables(tmp_path, **june_deliveries(["3", "4"]))).collect()
+    assert reads.value == 1

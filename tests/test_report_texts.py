@@ -1,12 +1,14 @@
 """Report documents and texts for two hand-made months."""
 
+import json
 from datetime import date
 from html.parser import HTMLParser
+from xml.etree import ElementTree
 
 import pytest
 
-from railtally.operators.prose import SECTIONS
 from railtally.plans import reports
+from railtally.sources.schemas import NARRATIVE_SECTIONS
 from tests.support import count_row, station_rows, write_tables
 
 
@@ -45,7 +47,11 @@ def test_report_data(spark, folder):
 def test_external_context(spark, folder):
     full, bare = sorted(reports.external_context(spark, folder).collect())
     assert (full.weather_summary.heavy_rain_days, full.weather_summary.representative_weather) == (1, "비")
-    assert full.weather_validation == ("FAIL", 31, 1, 0, 4)
+    assert full.weather_validation[:5] == ("FAIL", 31, 1, 0, 4)
+    assert full.weather_validation.errors[:2] == [
+        "Expected 31 daily rows, found 1",
+        "2024-03-05: temperature_2m_mean is missing",
+    ]
     assert (full.event_validation.status, full.event_validation.valid_events) == ("PASS", 1)
     assert (full.ridership_validation.file_name, full.ridership_validation.status) == ("20240331.csv", "FAIL")
     assert (bare.weather_summary.representative_weather, bare.ridership_validation) == ("데이터 없음", None)
@@ -86,13 +92,78 @@ def test_pages_show_the_figures_and_escape_the_data(spark, folder, tmp_path):
     assert ["2위 나루", "11.11%", "600", "width:12.5%"] in rows
     assert ["2024-03-05 평일", "500", "width:33.3%", "31.0", "width:100.0%"] in rows
     assert ["2024-03-07 평일", "1,500", "width:100.0%", "-", "width:0.0%"] in rows
-    assert ["2024-03-07 평일", "+50.0% 급증", "날씨 정보 없음", "등불 <축제>"] in rows
-    assert len(Page(bare).rows) < len(rows)
+    assert ["2024-03-07 평일", "+50.0% 급증", "날씨 정보 없음", "등불\n<축제>"] in rows
+    assert rows[-3:] == [
+        ["승하차", "FAIL", "0", "0", "1", "0"],
+        ["날씨", "FAIL", "1", "0", "4", "-"],
+        ["행사", "PASS", "1", "1", "0", "0"],
+    ]
+    assert f"작성일 {spark.sql('SELECT current_date()').first()[0]}" in full
+    assert [row[0] for row in Page(bare).rows[-2:]] == ["날씨", "행사"] and "승하차</td>" not in bare
+
+
+def test_pages_and_rankings_show_every_station(spark, tmp_path, tiny_groups):
+    names = [f"역<{number}>" for number in range(13)]
+    counts = [count_row("2024-03-04", 100 - number, name) for number, name in enumerate(names)]
+    folder = write_tables(tmp_path, hourly_counts=counts, stations=station_rows(*names))
+    ranks = [row[0] for row in Page(reports.report_pages(spark, folder).first().html).rows if row and "위" in row[0]]
+    assert ranks == [f"{number + 1}위 {name}" for number, name in enumerate(names)]
+    ranking = bars(reports.report_chart_files(spark, folder).where("chart = 'station_rank'").first().svg)
+    from_the_top = sorted(ranking, key=lambda title: float(ranking[title]["y"]))
+    assert from_the_top == [f"{name}: {100 - number}명" for number, name in enumerate(names)]
+    assert [ranking[title]["class"] for title in from_the_top] == ["second"] + ["first"] * 12
+
+
+def bars(svg):
+    """The attributes of an image's bars by their title. All must lie within the image."""
+    image = ElementTree.fromstring(svg)
+    found = {shape[0].text: shape.attrib for shape in image if len(shape)}
+    for start, size in [("x", "width"), ("y", "height")]:
+        assert all(0 <= float(bar[start]) <= float(image.get(size)) - float(bar[size]) for bar in found.values())
+    return found
+
+
+def test_every_month_gets_four_chart_files(spark, folder, tmp_path):
+    images = {(row.line_id, row.chart): row.svg for row in reports.report_chart_files(spark, folder, tmp_path).collect()}
+    assert len(images) == 8
+    for (line, chart), svg in images.items():
+        (path,) = tmp_path.glob(f"charts/period=2024-03/line_id={line}/chart={chart}/*.svg")
+        assert path.read_text(encoding="utf-8") == svg + "\n" and bool(bars(svg)) == ((line, chart) != (2, "station_rank"))
+    days, hours = bars(images[1, "daily_weather"]), bars(images[1, "hourly"])
+    assert [days[title]["height"] for title in ("7: 1,500명", "5: 500명", "5: 31.0mm")] == ["240.0", "80.0", "69.8"]
+    assert (hours["8: 4,800명"]["class"], hours["18: 600명"]["class"]) == ("first", "second")
+    assert bars(images[1, "weekday"])["토: 400명"]["class"] == "second"
+
+
+def test_only_valid_narratives_replace_the_rule_based_text(spark, tmp_path):
+    # The texts are made up to break careless escaping.
+    findings = ["", " a\r\n\t&amp; <li>b</li> ", "\"한\u1100\u1161' \\"]
+    valid = {**dict.fromkeys(NARRATIVE_SECTIONS, findings[1]), "key_findings": findings}
+    changes = {
+        1: [{}, {}],
+        2: [{"limitations": 5}],
+        3: [{"key_findings": ["a", "b"], "hourly_analysis": None}],
+        4: [{"key_findings": ["a", "b", 3]}],
+        5: [{}, {"limitations": "another"}],
+        7: [{}],
+    }
+    sent = [{"line_id": line, "period": "2024-03", **valid, **change} for line in changes for change in changes[line]]
+    folder = write_tables(tmp_path, hourly_counts=[count_row("2024-03-04", 5, line=line) for line in range(1, 7)])
+    (tmp_path / "supplied_narratives.json").write_text("\n".join(map(json.dumps, sent)))
+
+    supplied, *others = sorted(reports.supplied_narrative_publish(spark, folder, tmp_path / "out").collect())
+    assert supplied[2:] == ("supplied", findings[1], findings)
+    assert [row[2:] for row in others] == [(outcome, None, None) for outcome in ["rejected"] * 4 + ["missing", "no_report"]]
+    problems = {row.line_id: row.problems for row in spark.read.json(f"{tmp_path}/out/rejected_narratives.json").collect()}
+    assert problems[3] == ["key_findings must be a list of at least 3 texts", "hourly_analysis must be a text"]
+    assert problems.keys() == {2, 3, 4, 5}
+    pages = [path.read_text(encoding="utf-8") for path in sorted(tmp_path.glob("out/pages/*/*/*.htm"))]
+    assert [page.count("&lt;li&gt;b") for page in pages] == [8, 0, 0, 0, 0, 0] and all(Page(page).rows for page in pages)
 
 
 def test_the_narrative_says_only_what_the_figures_bear_out(spark, folder):
     full, bare = sorted(reports.report_narrative(spark, folder).collect())
-    assert all(month[section] for month in (full, bare) for section in SECTIONS)
+    assert all(month[section] for month in (full, bare) for section in NARRATIVE_SECTIONS)
     assert "5,400명" in full.executive_summary and "급증 1일, 급감 1일" in full.executive_summary
     assert "솔빛이며 4,800명" in full.station_analysis and "88.89%" in full.station_analysis
     assert "8시(4,800명)" in full.hourly_analysis and "오전의 집중" in full.hourly_analysis
@@ -103,7 +174,7 @@ def test_the_narrative_says_only_what_the_figures_bear_out(spark, folder):
 
     assert len(bare.key_findings) >= 3
     assert "기상 자료는 없음" in bare.weather_event_context and "승하차가 없" in bare.station_analysis
-    assert "-" not in "".join(str(bare[section]) for section in SECTIONS)
+    assert "-" not in "".join(str(bare[section]) for section in NARRATIVE_SECTIONS)
 
 
 def test_the_writer_brief(spark, folder):

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from railtally.session import TUNING, tuned
 from railtally.sources import files, scratch
 from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
-from tests.support import Stopped, assert_same_rows, frame, spark_settings, stop_at
+from tests.support import Stopped, arrow_table, assert_same_rows, count_row, frame, spark_settings, stop_at
 
 FORMATS = ["parquet", "csv", "json"]
 
@@ -88,6 +89,24 @@ def test_a_store_rewrites_only_touched_periods_and_keeps_earlier_reads_valid(spa
     assert store.read(["2024-06"]).collect() == []
 
 
+def test_a_change_to_one_line_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
+    rows = [(line, period, line) for line in range(20) for period in ("2024-04", "2024-05")]
+    Outputs(spark, tmp_path).store("store.parquet", buckets=4).seed(months(spark, *rows))
+    store = Outputs(spark, tmp_path).store("store.parquet", buckets=99)
+    before = set(store.read().inputFiles())
+
+    (part,) = store.upsert(months(spark, (7, "2024-05", 100)), ["line_id"], {"value": F.sum}, "late")
+    rows[15] = (7, "2024-05", 107)
+    assert_same_rows(store.read().select("line_id", "period", "value").collect(), rows)
+    bucket = part.replace("/", "/bucket=")
+    (superseded,) = store.obsolete_folders()
+    assert superseded.endswith(bucket) and all(bucket in path for path in set(store.read().inputFiles()) - before)
+    assert 0 < store.read([part]).count() < store.read(["2024-05"]).count() == 20
+
+    store.replace(months(spark, *rows[14:]).drop("value"), months(spark, rows[14]))
+    assert_same_rows(store.read().collect(), rows[:15])
+
+
 def test_an_interrupted_or_repeated_load_counts_once(spark, store, monkeypatch):
     def load(load_id):
         store.upsert(months(spark, (1, "2024-05", 100)), ["line_id"], {"value": F.sum}, load_id)
@@ -131,6 +150,14 @@ def test_csv_files_need_their_keys_and_must_agree_on_their_columns(spark, tmp_pa
         Tables(spark, tmp_path).read("weather_codes").collect()
 
 
+@pytest.mark.parametrize("lacking", ["line_id", "direction", "riders"])
+def test_parquet_without_a_needed_column_is_an_error(spark, tmp_path, lacking):
+    counts = arrow_table("hourly_counts", [count_row("2024-03-04", 5)])
+    pq.write_table(counts.rename_columns({lacking: "misnamed"}), tmp_path / "hourly_counts.parquet")
+    with pytest.raises(ValueError, match=lacking):
+        Tables(spark, tmp_path).read("hourly_counts")
+
+
 def test_a_table_that_was_written_empty_or_emptied_can_be_read(spark, tmp_path):
     rows = months(spark, (1, "2024-05", 1))
     for content in ([rows.limit(0)], [rows, rows.limit(0)]):

@@ -1,6 +1,8 @@
 """Streams revise their results when late rows land, and survive a stop at the worst moment."""
 
 import json
+import os
+import time
 from datetime import date, datetime
 from itertools import count
 
@@ -98,6 +100,27 @@ def test_late_rows_join_and_split_outages(spark, tmp_path):
     assert runs(1, 10, 20) == [(7, 9), (11, 13)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column", "values"),
+    [
+        (gate_outages.stream_gate_outages, "gate_outages", "last_hour", [10, 9]),
+        (sliding_peak.stream_sliding_peak, "sliding_peaks", "start_hour", [5, 8]),
+    ],
+)
+def test_answers_can_be_read_after_every_batch(spark, tmp_path, monkeypatch, job, table, column, values):
+    stream, seen, replace_parts = Stream(spark, tmp_path, job, stations=station_rows("A")), [], Store.replace_parts
+
+    def replace_and_look(store, *arguments):
+        replace_parts(store, *arguments)
+        seen.extend(row[column] for row in store.read().collect() if store.path.endswith(f"{table}.parquet"))
+
+    monkeypatch.setattr(Store, "replace_parts", replace_and_look)
+    stream.land(hourly_counts=[count_row("2024-03-01", 0, hour=hour) for hour in (7, 8, 9, 10)])
+    os.utime(next(tmp_path.glob("landing/*/0.parquet")), (0, time.time() - 60))
+    stream.after(hourly_counts=[count_row("2024-03-01", 5, hour=10)])
+    assert seen == values
+
+
 def test_weather_that_lands_later_reclassifies_its_day(spark, tmp_path):
     stream = Stream(spark, tmp_path, wet_and_dry.stream_ridership_weather_join)
 

@@ -36,11 +36,11 @@ def test_a_stop_and_a_repeat_leave_what_one_run_leaves(spark, awkward_dir, tmp_p
 
 
 def test_late_counts_add_to_their_station_days_once(spark, tmp_path):
-    first = write_tables(tmp_path / "first", hourly_counts=[count_row("2024-03-01", 5), count_row("2024-03-02", 7)])
+    first = [count_row("2024-03-01", 5), count_row("2024-03-02", 7)]
     late = [count_row("2024-03-01", 2, direction="하차", days_late=70)] * 2 + [count_row("2024-05-01", 9, direction="합계")]
-    second = write_tables(tmp_path / "second", hourly_counts=late)
-    for load in (first, second, first, second):
-        table = upkeep.station_day_upsert(spark, load, tmp_path / "out")
+    for load_id, counts in [("first", first), ("late", late)] * 2:
+        reused_folder = write_tables(tmp_path / "load", hourly_counts=counts)
+        table = upkeep.station_day_upsert(spark, reused_folder, tmp_path / "out", load_id=load_id)
     assert_same_rows(
         table.select("ride_count", "alight_count", "action").collect(),
         [(5, 4, "updated"), (7, 0, "unchanged"), (0, 0, "inserted")],
