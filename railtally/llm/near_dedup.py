@@ -43,6 +43,10 @@ class Similarity:
     samples_per_band: int = 5
     slice_shingles: int = 500_000
 
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("The threshold must lie above 0 and be at most 1")
+
 
 def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `class_id`, the smallest `doc_id` among a document's near duplicates, and `class_size`.

@@ -59,7 +59,12 @@ class Shingles(NamedTuple):
 
 
 def inverse_frequency(frequencies: np.ndarray, corpus_size: int) -> np.ndarray:
-    return 1 + np.log((1 + corpus_size) / (1 + frequencies))
+    """The smoothed IDF, damped by a second logarithm.
+
+    What a large family of near copies has in common is frequent, and each member's edits are rare.
+    Undamped, a few edits would outweigh the rest, and the largest families would be the ones missed.
+    """
+    return np.log(2 + np.log((1 + corpus_size) / (1 + frequencies)))
 
 
 def shared_shingles(texts: DataFrame, shingle_words: int, buckets: int) -> DataFrame:

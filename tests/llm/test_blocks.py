@@ -10,7 +10,9 @@ from railtally.llm.runtime import CLEANUP_SETTING, working_tables
 from railtally.sources import files
 from tests.support import spark_settings
 
-TEXTS = st.lists(st.text(alphabet="ab é\t\n\x0b\x00\x1f\xa0", max_size=60) | st.text("ab", min_size=30, max_size=40), min_size=1)
+TEXTS = st.lists(
+    st.text(alphabet="ab é\t\n\x0b\x00\x1f\xa0", max_size=60) | st.text("ab", min_size=30, max_size=40), min_size=1
+)
 
 
 @given(TEXTS)
@@ -46,7 +48,7 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(rows, groups, ["key"], "count", ["id"], "left").withColumn("task", F.spark_partition_id())
         found = joined.collect()
-    assert {row["id"]: row["count"] for row in found} == {n: 2000 if n < 2000 else n < 2500 or None for n in range(3000)}
+    assert [row["count"] for row in sorted(found)] == [2000] * 2000 + [1] * 500 + [None] * 500
     assert len(found) == 3000 and len({row["task"] for row in found if row["key"] == 0}) > 4
 
 

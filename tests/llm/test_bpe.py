@@ -34,7 +34,11 @@ def vocabulary(name=jobs.BYTE_RANKS):
 
 @pytest.mark.parametrize("name", [jobs.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 @settings(max_examples=300)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeinst '\n\t\x1c\x85\xa0.=-0é한😀", max_size=80))
+@given(
+    text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(
+        "aeinst '\n\t\x1c\x85\xa0.=-0é한😀", max_size=80
+    )
+)
 def test_any_text_is_encoded_as_by_tiktoken_and_decoded_again(name, text):
     _, codec, library = vocabulary(name)
     ids = codec.encode(pa.array([text]))
@@ -65,7 +69,9 @@ def test_tokens_are_emitted_after_a_bounded_lookahead(piece):
         assert pending <= 2 * longest
 
 
-@given(st.lists(st.binary(max_size=4) | st.sampled_from([b"\xf0\x9f", b"\x98", b"\x80", b"\xe0", b"\xed\xa0", b"\xc3"])))
+@given(
+    st.lists(st.binary(max_size=4) | st.sampled_from([b"\xf0\x9f", b"\x98", b"\x80", b"\xe0", b"\xed\xa0", b"\xc3"]))
+)
 def test_the_stream_decodes_any_division_of_any_bytes(portions):
     stream = Utf8Stream()
     assert "".join([*map(stream.feed, portions), stream.close()]) == codecs.decode(b"".join(portions), errors="replace")
@@ -78,9 +84,17 @@ def test_a_character_appears_with_the_token_that_completes_it():
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    rows = [(1, None), (2, ""), (3, " a  b \n"), (3, " a  b \n"), (None, "<|endoftext|>"), (4, prose(0, 30_000) + "😀" * 9000)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " a  b \n"),
+        (3, " a  b \n"),
+        (None, "<|endoftext|>"),
+        (4, prose(0, 30_000) + "😀" * 9000),
+    ]
     ranks = vocabulary_path(jobs.BYTE_RANKS)
-    found = decode_ids(encode_texts(with_clashing_columns(documents(spark, rows), "ids", "decoded"), ranks), ranks).collect()
+    docs = with_clashing_columns(documents(spark, rows), "ids", "decoded")
+    found = decode_ids(encode_texts(docs, ranks), ranks).collect()
     assert tuples(found, "doc_id", "text") == tuples(rows, 0, 1)
     assert all(row["ids"] == vocabulary()[2].encode_ordinary(row["text"] or "") for row in found)
     assert all(row["decoded"] == (row["text"] or "") for row in found)
@@ -92,7 +106,8 @@ def test_null_and_unknown_ids_are_decoded_as_replacements(spark):
     ranks = vocabulary()[0]
     lists = [None, [], [ranks[b"a"], None, -5, 10**6], [ranks[b"\xc3"]]]
     rows = spark.createDataFrame(pa.table({"ids": pa.array(lists, pa.list_(pa.int32()))}))
-    assert [row["decoded"] for row in decode_ids(rows, vocabulary_path(jobs.BYTE_RANKS)).collect()] == ["", "", "a���", "�"]
+    found = decode_ids(rows, vocabulary_path(jobs.BYTE_RANKS)).collect()
+    assert [row["decoded"] for row in found] == ["", "", "a���", "�"]
 
 
 def test_a_vocabulary_must_cover_all_bytes():

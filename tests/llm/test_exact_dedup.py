@@ -11,16 +11,20 @@ VERDICT = "doc_id", "keep_id", "group_size", "kept"
 
 
 def test_each_step_separates_what_the_one_before_could_not(spark):
-    texts = ["Same Text", "same text", "sAME TEXT", "some text", "École", "école", None, "", " ", LONG + "a", LONG + "b", LONG + "A"]
+    texts = ["Same Text", "same text", "sAME TEXT", "some text", "École", "école", None, "", " "]
+    texts += [LONG + "a", LONG + "b", LONG + "A"]
     found = mark_exact_copies(with_clashing_columns(documents(spark, enumerate(texts)), "KEPT", "prefix")).collect()
     keep_ids = [2, 2, 2, 3, 4, 5, 7, 7, 8, 11, 10, 11]
-    assert tuples(found, *VERDICT) == Counter((n, keep, keep_ids.count(keep), n == keep) for n, keep in enumerate(keep_ids))
+    assert tuples(found, *VERDICT) == Counter(
+        (n, keep, keep_ids.count(keep), n == keep) for n, keep in enumerate(keep_ids)
+    )
     assert tuples(found, "doc_id", "text") == Counter(enumerate(texts))
     assert_untouched(found)
 
 
 def test_exactly_one_row_stays_when_ids_are_null_or_repeated(spark):
-    rows = [(1, "ab"), (1, "ab"), (1, "Ab"), (0, "ab"), (1, "ac"), (None, "ac"), (None, "z"), (None, "z"), (None, "alone")]
+    rows = [(1, "ab"), (1, "ab"), (1, "Ab"), (0, "ab"), (1, "ac")]
+    rows += [(None, "ac"), (None, "z"), (None, "z"), (None, "alone")]
     found = mark_exact_copies(documents(spark, rows), prefix_chars=1).collect()
     assert tuples(found, "text", *VERDICT) == {
         ("Ab", 1, 1, 4, True): 1,

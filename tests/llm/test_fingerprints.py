@@ -41,7 +41,9 @@ def test_a_fingerprint_is_the_packed_low_bits_of_densified_minima(spark, words):
 
 @pytest.mark.parametrize(("words", "bits"), [(20, 4), (150, 4), (2000, 4), (150, 1)])
 def test_likeness_estimates_jaccard_similarity_without_bias(spark, words, bits):
-    pairs = [(prose(seed, words), f"{prose(seed, words * 3 // 4)} {prose(-seed - 0.5, words // 4)}") for seed in range(60)]
+    pairs = [
+        (prose(seed, words), f"{prose(seed, words * 3 // 4)} {prose(-seed - 0.5, words // 4)}") for seed in range(60)
+    ]
     truths = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
     errors = [estimate - truth for estimate, truth in zip(estimates(spark, pairs, bits=bits), truths)]
     chance, agreement = 0.5**bits, 0.5**bits + (1 - 0.5**bits) * truths[0]

@@ -23,7 +23,9 @@ def by_brute_force(rows, threshold=0.8):
     totals = {text: sum(idf[shingle] * count for shingle, count in counts[text].items()) for text in counts}
     classes = {text: text for text in counts}
     for one, other in combinations(counts, 2):
-        overlap = sum(idf[key] * min(counts[one][key], counts[other][key]) for key in counts[one].keys() & counts[other].keys())
+        overlap = sum(
+            idf[key] * min(counts[one][key], counts[other][key]) for key in counts[one].keys() & counts[other].keys()
+        )
         if classes[one] != classes[other] and overlap >= threshold * (totals[one] + totals[other] - overlap):
             classes = {text: classes[one] if name == classes[other] else name for text, name in classes.items()}
     members = defaultdict(list)
@@ -44,7 +46,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
         elements = chance.integers(0, 2**63, size, np.uint64)
         one, other = chance.uniform(1, 12, (2, size)).astype(np.float32)
         drawn = [np.array(weighted_samples(elements, weights, 120)) for weights in (one, other)]
-        errors.append((drawn[0] == drawn[1]).all(axis=0).mean() - np.minimum(one, other).sum() / np.maximum(one, other).sum())
+        errors.append(
+            (drawn[0] == drawn[1]).all(axis=0).mean() - np.minimum(one, other).sum() / np.maximum(one, other).sum()
+        )
     assert abs(np.mean(errors)) < 0.02
 
 
@@ -61,6 +65,12 @@ def test_a_family_around_the_threshold_is_classed_as_by_brute_force(spark, slice
     assert classes_of(found.collect()) == expected
 
 
+def test_a_family_that_makes_up_a_third_of_the_corpus_stays_together(spark):
+    family = [edited(prose(1, 200), [number % 200], f"edit{number}at") for number in range(400)]
+    found = mark_near_duplicates(documents(spark, enumerate(family + [prose(seed, 12) for seed in range(2, 802)])))
+    assert tuples(found.where("doc_id < 400").collect(), "class_id", "class_size") == {(0, 400): 400}
+
+
 ODD_ROWS = [
     *[(1, None), (2, ""), (3, " \n"), (4, "two words"), (5, "Two\tWORDS"), (6, "two others")],
     *[(7, prose(1, 200))] * 2,

@@ -16,7 +16,7 @@ from railtally.llm import jobs
 from railtally.llm.packing import assemble_sequences, attention_cost, balance, pack_documents
 from railtally.llm.text_encoder import TextEncoder
 from railtally.llm.vocabularies import vocabulary_path
-from tests.llm.support import documents, prose, stored_rows, tuples, with_clashing_columns
+from tests.llm.support import documents, prose, stored_rows, with_clashing_columns
 from tests.support import spark_settings
 
 # Made up to strain normalization and splitting.
@@ -106,7 +106,9 @@ def test_a_crowd_of_identical_rows_and_null_ids_is_packed_whole(spark):
 
 def test_the_layout_doesnt_depend_on_partitions(spark):
     rows = [(seed, prose(seed % 7, 20)) for seed in range(40)]
-    one, other = (packed(documents(spark, rows[::step], parts), capacity=100).collect() for step, parts in [(1, 1), (-1, 5)])
+    one, other = (
+        packed(documents(spark, rows[::step], parts), capacity=100).collect() for step, parts in [(1, 1), (-1, 5)]
+    )
     assert sorted(one) == sorted(other)
 
 
@@ -124,7 +126,7 @@ def test_the_job_reports_the_checksum_of_every_piece(spark, small_sample_dir):
     doc_ids, texts = zip(*stored_rows(small_sample_dir, "documents", "doc_id", "text"))
     ids = dict(zip(doc_ids, expected_ids(texts)))
     pieces = jobs.packed_pieces(spark, small_sample_dir).collect()
-    for (doc_id, start, length, tokens, checksum) in tuples(pieces, "doc_id", "start", "length", "doc_tokens", "ids_crc32"):
+    for doc_id, start, length, checksum, tokens, *_ in pieces:
         assert (tokens, checksum) == (len(ids[doc_id]), zlib.crc32(np.array(ids[doc_id][start:][:length], "<u4")))
     fills = sequence_fills(pieces)
     assert fills.total() == sum(map(len, ids.values())) > 2048 * (len(fills) - 1)

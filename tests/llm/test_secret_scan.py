@@ -16,7 +16,9 @@ PLAIN_PATTERNS = [
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
-FRAGMENTS = ["token", "API_KEY", "ſecret", "toKen", "=", ":", " ", '"', "\n", "AKIA", "X1" * 8, "0a" * 6, "é😀", "+", "${", "}"]
+FRAGMENTS = [
+    "token", "API_KEY", "ſecret", "toKen", "=", ":", " ", '"', "\n", "AKIA", "X1" * 8, "0a" * 6, "é😀", "+", "${", "}"
+]
 
 
 def pattern_spans(text):
@@ -72,7 +74,10 @@ def test_literals_of_sensitive_names_are_found(template):
     ("text", "expected"),
     [
         ('a = "k9!x2Lq0"\nb = a\npwd = b', [("constant", "k9!x2Lq0")]),
-        ('head = "k9!x"\ntail = "2Lq0"\npwd = head + tail + "#"', [("constant", "k9!x"), ("constant", "2Lq0"), ("literal", "#")]),
+        (
+            'head = "k9!x"\ntail = "2Lq0"\npwd = head + tail + "#"',
+            [("constant", "k9!x"), ("constant", "2Lq0"), ("literal", "#")],
+        ),
         ("BASE=k9x2Lq0\nDB_PWD=${BASE}", [("constant", "k9x2Lq0")]),
         ('v = "k9!x2Lq0"\nauth = f"Basic {v}"', [("constant", "k9!x2Lq0"), ("literal", "Basic ")]),
         ('a = "old!Value1"\na = "new!Value2"\npwd = a', [("constant", "new!Value2")]),
@@ -106,7 +111,13 @@ def test_harmless_assignments_are_left_alone(text):
 
 @pytest.mark.parametrize(
     "text",
-    ["a=" * 100_000, 'a="' + "b" * 500_000, 'a="x"\n' + "a=a+a\npwd=a\n" * 20_000, "a=" * 50_000 + "(", "a=${" * 50_000],
+    [
+        "a=" * 100_000,
+        'a="' + "b" * 500_000,
+        'a="x"\n' + "a=a+a\npwd=a\n" * 20_000,
+        "a=" * 50_000 + "(",
+        "a=${" * 50_000,
+    ],
     ids=["operators", "open string", "doubling", "call", "open template"],
 )
 def test_hostile_texts_take_linear_work(text):
@@ -119,9 +130,13 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     docs = with_clashing_columns(documents(spark, rows), "secrets")
     found = find_secrets(docs).collect()
     spans = {row["doc_id"]: list(tuples(row["secrets"], "kind", "start", "end")) for row in found}
-    assert spans == {1: [], 2: [], None: [("assign", 8, 38), ("hex", 8, 38)], 3: [("literal", len(long) + 6, len(long) + 14)]}
+    assert spans == {
+        1: [], 2: [], None: [("assign", 8, 38), ("hex", 8, 38)], 3: [("literal", len(long) + 6, len(long) + 14)]
+    }
     redacted = redact_secrets(docs, "#").collect()
-    assert tuples(redacted, "doc_id", "text") == {(1, None): 1, (2, ""): 1, (None, "😀 token=# end"): 2, (3, f"{long} pwd='#'"): 1}
+    assert tuples(redacted, "doc_id", "text") == {
+        (1, None): 1, (2, ""): 1, (None, "😀 token=# end"): 2, (3, f"{long} pwd='#'"): 1
+    }
     assert_untouched(found + redacted)
     assert find_secrets(documents(spark, [])).collect() == redact_secrets(documents(spark, [])).collect() == []
 
@@ -133,4 +148,5 @@ def test_the_job_counts_and_digests_the_matches(spark, sample_dir):
     for row in found:
         listed = [":".join(map(str, span)) for span in pattern_spans(texts[row["doc_id"]])]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
-        assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(listed) and set(listed) <= set(row["spans"].split(","))
+        assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(listed)
+        assert set(listed) <= set(row["spans"].split(","))

@@ -48,7 +48,8 @@ def test_odd_rows_and_the_edge_of_a_window(spark):
         *[(10, prose(4, 70))] * 2,
         *[(11, prose(4, 70))] * 2,
         (11, prose(5, 70)),
-        *[(12, None), (13, ""), (14, " \r\n"), (15, long), (16, f"new {long}"), (17, "echo " * 500), (18, "echo " * 50)],
+        *[(12, None), (13, ""), (14, " \r\n"), (15, long), (16, f"new {long}")],
+        *[(17, "echo " * 500), (18, "echo " * 50)],
     ]
     found = remove_repeated_passages(with_clashing_columns(documents(spark, rows), "N_WORDS", "doc_key")).collect()
     assert_as_by_brute_force(found, rows, 50)

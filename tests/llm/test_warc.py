@@ -62,7 +62,9 @@ def test_folded_repeated_and_hostile_headers():
 @pytest.fixture(scope="module")
 def mixed_archive(tmp_path_factory):
     folder = tmp_path_factory.mktemp("mixed")
-    records = [record("warcinfo", b"0"), record("request", b"11", "http://a/x"), record("response", b"222", "http://b/y")]
+    records = [
+        record("warcinfo", b"0"), record("request", b"11", "http://a/x"), record("response", b"222", "http://b/y")
+    ]
     (folder / "plain.warc").write_bytes(b"".join(records))
     (folder / "notes.txt").write_text("not an archive")
     return str(folder)
@@ -95,9 +97,12 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     # The request's payload is corrupted on purpose.
     broken = bytearray(gzip_member(record("request", BLOCKS[3]), 6))
     broken[-2000] ^= 0xFF
-    (tmp_path / "a.warc.gz").write_bytes(gzip_member(record("response", b"one"), 6) + broken + gzip_member(record("response", b"two"), 6))
+    (tmp_path / "a.warc.gz").write_bytes(
+        gzip_member(record("response", b"one"), 6) + broken + gzip_member(record("response", b"two"), 6)
+    )
     folder = str(tmp_path)
-    assert [row["payload"] for row in read_warc(spark, folder, where="record_type = 'response'").collect()] == [b"one", b"two"]
+    responses = read_warc(spark, folder, where="record_type = 'response'")
+    assert [row["payload"] for row in responses.collect()] == [b"one", b"two"]
     assert read_warc(spark, folder, ["record_type"]).count() == 3
     assert [row["payload"] for row in read_warc(spark, folder, skipDamaged=True).collect()] == [b"one"]
     with pytest.raises(PythonException, match="a.warc.gz"):
@@ -106,12 +111,17 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
 
 def test_files_are_rolled_and_large_ones_are_split(spark, tmp_path):
     payloads = [random.Random(seed).randbytes(400_000) for seed in range(14)]
-    records = spark.createDataFrame(table_of([({"WARC-Type": "resource"}, None, payload) for payload in payloads], RECORDS))
+    records = spark.createDataFrame(
+        table_of([({"WARC-Type": "resource"}, None, payload) for payload in payloads], RECORDS)
+    )
     write_warc(records.coalesce(1), tmp_path.as_uri(), fileBytes=4 << 20)
-    found = read_warc(spark, tmp_path.as_uri(), partitionBytes=1 << 20).selectExpr("*", "spark_partition_id() AS task").collect()
+    read_back = read_warc(spark, tmp_path.as_uri(), partitionBytes=1 << 20)
+    found = read_back.selectExpr("*", "spark_partition_id() AS task").collect()
     assert Counter(row["payload"] for row in found) == Counter(payloads)
     assert len(tuples(found, "file")) == 2 and len(tuples(found, "task")) == 5
-    assert all(gzip.decompress(Path(file).read_bytes()).startswith(b"WARC/1.1\r\n") for (file,) in tuples(found, "file"))
+    assert all(
+        gzip.decompress(Path(file).read_bytes()).startswith(b"WARC/1.1\r\n") for (file,) in tuples(found, "file")
+    )
 
 
 def test_the_files_of_a_lost_attempt_stay_unseen(spark, tmp_path):
@@ -123,16 +133,17 @@ def test_the_files_of_a_lost_attempt_stay_unseen(spark, tmp_path):
 
 def test_odd_pages_are_archived_with_each_large_payload_once(spark, tmp_path):
     large, small, long = "é" * 500, "x" * 999, prose(1, 200_000) + DECOY
-    rows = [(1, "u", large), (2, None, large), (2, None, large), (None, "u\r\n", large), (3, "u", small), (4, "u", small)]
-    rows += [(5, "u", None), (6, "u", ""), (7, "u", long)]
+    rows = [(1, "u", large), (2, None, large), (2, None, large), (None, "u\r\n", large)]
+    rows += [(3, "u", small), (4, "u", small), (5, "u", None), (6, "u", ""), (7, "u", long)]
     pages = with_clashing_columns(spark.createDataFrame(table_of(rows, PAGES)), "payload", "content")
     archive_pages(pages, str(tmp_path))
 
     def entry(page_id, html, refers_to=None):
-        return page_id, len(html.encode()), sha1(html.encode()).hexdigest(), "revisit" if refers_to else "response", refers_to
+        payload = html.encode()
+        return page_id, len(payload), sha1(payload).hexdigest(), "revisit" if refers_to else "response", refers_to
 
-    expected = [entry(1, large, 2), entry(2, large), entry(2, large, 2), entry(None, large, 2), entry(3, small), entry(4, small)]
-    expected += [entry(5, ""), entry(6, ""), entry(7, long)]
+    expected = [entry(1, large, 2), entry(2, large), entry(2, large, 2), entry(None, large, 2)]
+    expected += [entry(3, small), entry(4, small), entry(5, ""), entry(6, ""), entry(7, long)]
     assert Counter(map(tuple, archive_inventory(spark, str(tmp_path)).collect())) == Counter(expected)
     records = read_warc(spark, str(tmp_path)).collect()
     assert len(tuples(records, "record_id")) == len(rows)
@@ -142,5 +153,7 @@ def test_odd_pages_are_archived_with_each_large_payload_once(spark, tmp_path):
 @pytest.mark.parametrize("count", [0, 600])
 def test_the_job_equals_its_sql(spark, tmp_path, count):
     rows = [(n, f"http://example.org/{n}", prose(n % 3 and n % 50, 100 + n % 3 * n % 200)) for n in range(count)]
-    pq.write_table(table_of(rows + [(n + count, "u", prose(0, 300)) for n in range(count // 2)], PAGES), tmp_path / "pages.parquet")
+    pq.write_table(
+        table_of(rows + [(n + count, "u", prose(0, 300)) for n in range(count // 2)], PAGES), tmp_path / "pages.parquet"
+    )
     assert_equals_sql(jobs.archived_pages(spark, str(tmp_path)), tmp_path, "pages", definitions.ARCHIVED_PAGES)
