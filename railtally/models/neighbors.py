@@ -46,7 +46,8 @@ def similar_stations(
     for seed in numbers():
         found = _nearest_in_cells(_cells(points, depth, seed).join(points, "station_id"), wanted)
         merged = found if best is None else found.unionByName(best.drop("position"))
-        tallied = merged.groupBy("station_id", "neighbor_id").agg(F.min("distance"), F.sum("finds")).toDF(*found.columns)
+        pairs = merged.groupBy("station_id", "neighbor_id")
+        tallied = pairs.agg(F.min("distance").alias("distance"), F.sum("finds").alias("finds"))
         best = checkpointed(top_rows(tallied, ["station_id"], ["distance", "neighbor_id"], wanted))
         lone, finds = best.where("distance > 0").select(F.count_if(F.col("finds") == 1), F.sum("finds")).first()
         if lone <= max_lone_finds * (finds or 0):

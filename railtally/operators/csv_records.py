@@ -28,7 +28,8 @@ def raw_records(lines: DataFrame) -> DataFrame:
     text = F.expr("listagg(text, '\n') WITHIN GROUP (ORDER BY block, line_no)")
     records = pieces.repartition("path", SLICE).groupBy("path", SLICE, "row_no").agg(text.alias("text"))
     cut_off = F.col("text").contains('"') & F.col("text").rlike(ENDS_WITHIN_QUOTES)
-    return checkpointed(records.select("path", "row_no", _cells(F.col("text")).alias("cells"), cut_off.alias("cut_off")))
+    cells = _cells(F.col("text"))
+    return checkpointed(records.select("path", "row_no", cells.alias("cells"), cut_off.alias("cut_off")))
 
 
 def headers(records: DataFrame) -> DataFrame:

@@ -76,7 +76,10 @@ def month_reports(checked: DataFrame, months: DataFrame) -> DataFrame:
     # Issues cross the shuffles as bits, and become messages only in the finished report.
     bits = sum(F.array_contains("issues", issue).cast("int") * 2**bit for bit, issue in enumerate(ISSUES))
     entry = F.struct("event_id", bits.alias("issues"))
-    lists = {name: ordered_list(entry, "row_no", where=rows) for name, rows in [("invalid", invalid), ("warned", warned)]}
+    lists = {
+        "invalid": ordered_list(entry, "row_no", where=invalid),
+        "warned": ordered_list(entry, "row_no", where=warned),
+    }
     reports = gathered(sliced_by_number(checked, "row_no"), MONTH, counts, lists).join(months, MONTH, "full")
     status = F.when(F.col("invalid_events") > 0, FAIL).when(F.col("warning_events") > 0, WARNING).otherwise(PASS)
     return reports.withColumns({name: F.coalesce(name, F.array()) for name in lists}).select(

@@ -83,7 +83,8 @@ def _arrived(listed: DataFrame, id_column: str, time_column: str) -> DataFrame:
     line = F.coalesce(F.regexp_substr("path", F.lit("(?<=/line_id=)-?[0-9]+(?=/)")), misplaced)
     name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
     stated = F.regexp_substr("path", F.lit("(?<=/at=)[0-9]{8}T[0-9]{6}(?=/)"))
-    time = F.coalesce(F.to_timestamp_ntz(stated, F.lit("yyyyMMdd'T'HHmmss")), F.col("modified_at").cast("timestamp_ntz"))
+    modified = F.col("modified_at").cast("timestamp_ntz")
+    time = F.coalesce(F.to_timestamp_ntz(stated, F.lit("yyyyMMdd'T'HHmmss")), modified)
     deliveries = listed.groupBy(line.cast("long").alias("line_id"), name.alias("file_name"), time.alias(time_column))
     identity = F.xxhash64("line_id", "file_name", time_column)
     return deliveries.agg(F.min("path").alias("path")).withColumn(id_column, identity)

@@ -43,8 +43,10 @@ def _read(spark: SparkSession, folder: str, name_pattern: str, only: DataFrame |
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
     )
+    if only is None:
+        return texts
     # These are no more names than Spark holds for planning the scan anyway.
-    return texts if only is None else texts.where(F.col("path").isin([row.path for row in only.select("path").collect()]))
+    return texts.where(F.col("path").isin([row.path for row in only.select("path").collect()]))
 
 
 def _require(spark: SparkSession, folder: str) -> None:

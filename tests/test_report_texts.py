@@ -124,11 +124,14 @@ def bars(svg):
 
 
 def test_every_month_gets_four_chart_files(spark, folder, tmp_path):
-    images = {(row.line_id, row.chart): row.svg for row in reports.report_chart_files(spark, folder, tmp_path).collect()}
+    images = {
+        (row.line_id, row.chart): row.svg for row in reports.report_chart_files(spark, folder, tmp_path).collect()
+    }
     assert len(images) == 8
     for (line, chart), svg in images.items():
         (path,) = tmp_path.glob(f"charts/period=2024-03/line_id={line}/chart={chart}/*.svg")
-        assert path.read_text(encoding="utf-8") == svg + "\n" and bool(bars(svg)) == ((line, chart) != (2, "station_rank"))
+        assert path.read_text(encoding="utf-8") == svg + "\n"
+        assert bool(bars(svg)) == ((line, chart) != (2, "station_rank"))
     days, hours = bars(images[1, "daily_weather"]), bars(images[1, "hourly"])
     assert [days[title]["height"] for title in ("7: 1,500명", "5: 500명", "5: 31.0mm")] == ["240.0", "80.0", "69.8"]
     assert (hours["8: 4,800명"]["class"], hours["18: 600명"]["class"]) == ("first", "second")
@@ -153,12 +156,17 @@ def test_only_valid_narratives_replace_the_rule_based_text(spark, tmp_path):
 
     supplied, *others = sorted(reports.supplied_narrative_publish(spark, folder, tmp_path / "out").collect())
     assert supplied[2:] == ("supplied", findings[1], findings)
-    assert [row[2:] for row in others] == [(outcome, None, None) for outcome in ["rejected"] * 4 + ["missing", "no_report"]]
-    problems = {row.line_id: row.problems for row in spark.read.json(f"{tmp_path}/out/rejected_narratives.json").collect()}
+    assert [row[2:] for row in others] == [
+        (outcome, None, None) for outcome in ["rejected"] * 4 + ["missing", "no_report"]
+    ]
+    problems = {
+        row.line_id: row.problems for row in spark.read.json(f"{tmp_path}/out/rejected_narratives.json").collect()
+    }
     assert problems[3] == ["key_findings must be a list of at least 3 texts", "hourly_analysis must be a text"]
     assert problems.keys() == {2, 3, 4, 5}
     pages = [path.read_text(encoding="utf-8") for path in sorted(tmp_path.glob("out/pages/*/*/*.htm"))]
-    assert [page.count("&lt;li&gt;b") for page in pages] == [8, 0, 0, 0, 0, 0] and all(Page(page).rows for page in pages)
+    assert [page.count("&lt;li&gt;b") for page in pages] == [8, 0, 0, 0, 0, 0]
+    assert all(Page(page).rows for page in pages)
 
 
 def test_the_narrative_says_only_what_the_figures_bear_out(spark, folder):

@@ -87,7 +87,11 @@ case(
         "hourly_counts": totals({4: 9, 5: 50, 12: 70, 19: 100, 33: 300, 40: 1100}),
         "public_holidays": [{"holiday_date": march(day), "holiday_name": f"휴일 {day}"} for day in (5, 12)],
     },
-    [(1, march(5), -1, "휴일 5", 9, 0, None), (1, march(5), 0, "휴일 5", 50, 2, 0.25), (1, march(12), 0, "휴일 12", 70, 3, 0.14)],
+    [
+        (1, march(5), -1, "휴일 5", 9, 0, None),
+        (1, march(5), 0, "휴일 5", 50, 2, 0.25),
+        (1, march(12), 0, "휴일 12", 70, 3, 0.14),
+    ],
 )
 
 TEN_WORKING_DAYS = [4, 5, 6, 7, 8, 11, 12, 13, 14, 15]
@@ -159,7 +163,11 @@ DIRT = {
     ]
 }
 case("totals_reconciliation", DIRT, [(1, "2024-03", 41, 28, 13, 17, 11, 17, 11)])
-case("unlisted_stations", {**DIRT, "stations": STATIONS + station_rows("", line=2)}, [(1, "", 1, 11, 1, march(7), march(7))])
+case(
+    "unlisted_stations",
+    {**DIRT, "stations": STATIONS + station_rows("", line=2)},
+    [(1, "", 1, 11, 1, march(7), march(7))],
+)
 case("load_timeliness", DIRT, [(1, "2024-03", 6, 2, 40, date(2024, 4, 13), 41, 5)])
 case("repeated_counts_audit", DIRT, [(1, "2024-03", 6, 4, 1, 1, 1, 5)])
 case(
@@ -208,7 +216,9 @@ case(
 case(
     "station_hour_profile",
     {
-        "hourly_counts": [count_row(march(4), 5), count_row(march(5), 9, hour=24), count_row(march(9), 4, "A", "하차", 23)],
+        "hourly_counts": [
+            count_row(march(4), 5), count_row(march(5), 9, hour=24), count_row(march(9), 4, "A", "하차", 23)
+        ],
         "public_holidays": [{"holiday_date": march(9)}],
     },
     [(A, "평일", hour, 2, 2.5 if hour == 8 else 0.0, 0.0) for hour in range(24)]
@@ -315,7 +325,9 @@ case(
         "weather_days": [{**MARCH, "row_no": 1}],
         "weather_responses": [
             dict(line_id=1, period=period, response_id=number, body=body)
-            for number, (period, body) in enumerate([("2024-02", None), ("2024-02", "{}"), ("2024-04", '{"daily": {"time": []}}')])
+            for number, (period, body) in enumerate(
+                [("2024-02", None), ("2024-02", "{}"), ("2024-04", '{"daily": {"time": []}}')]
+            )
         ],
     },
     [
@@ -326,7 +338,14 @@ case(
 case(
     "ridership_redelivery_diff",
     delivered(
-        delivery(1, "20240331", ["20240304", " A ", "2"], ["2024-03-04", "A", "3"], ["20240304", "B", "9"], ["20240305", "A", ""]),
+        delivery(
+            1,
+            "20240331",
+            ["20240304", " A ", "2"],
+            ["2024-03-04", "A", "3"],
+            ["20240304", "B", "9"],
+            ["20240305", "A", ""],
+        ),
         delivery(2, "20240315", ["20240304", "A", "5"], ["20240304", "B", "8"], ["20240304", "C", "0"]),
         delivery(3, "20240301", ["20240301", "A", "99"]),
     ),
