@@ -119,16 +119,20 @@ class Memo(dict):
     When it is full the younger half goes, since frequent words are among the first to be seen.
     """
 
-    LONGEST_KEY = 48
-
-    def __init__(self, compute: Callable, limit: int):
-        self._compute, self._limit = compute, limit
+    def __init__(self, compute: Callable, limit: int, longest_key: int | None = 48):
+        self._compute, self._limit, self._longest_key = compute, limit, longest_key
 
     def __missing__(self, key: Hashable):
         value = self._compute(key)
-        if len(key) <= self.LONGEST_KEY:
+        if self._longest_key is None or len(key) <= self._longest_key:
             if len(self) >= self._limit:
                 for _ in range(len(self) - self._limit // 2):
                     self.popitem()
             self[key] = value
         return value
+
+    def joined(self, lists: pa.ListArray) -> list[bytes]:
+        """For each list of keys, their results one after another. Each distinct key is looked up once."""
+        keys = lists.flatten().dictionary_encode()
+        results = pa.array(list(map(self.__getitem__, keys.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, results.take(keys.indices)), b"").to_pylist()

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by a rank file, without a shuffle."""
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -22,8 +22,10 @@ from railtally.llm.vocabularies import read_vocabulary
 # How the 50k byte-level vocabularies split a text; merges never cross two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 300_000
-DECODED_AT_ONCE = 4096
+CACHED_PIECES = 500_000
+
+# By first byte: ASCII up to the space, and the UTF-8 leads of U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
+_MAY_BEGIN_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -46,6 +48,18 @@ def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
     return rows.withColumn("decoded", blockwise(lambda lists: codec.value.decode(lists), "string", ids))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`decode_ids` after `encode_texts`, in one Python worker per task instead of two."""
+    codec = _shared_codec(docs, ranks_path, pattern)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
+
+    results = docs.withColumn("ids", blockwise(both, "ids array<int>, decoded string", whole_text()))
+    return results.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+
+
 def _shared_codec(rows: DataFrame, ranks_path: str, pattern: str) -> Broadcast:
     """A worker keeps a broadcast value from task to task, and with it the states that it has built."""
     spark = with_workers(rows.sparkSession)
@@ -71,34 +85,67 @@ class Codec:
             raise ValueError("A split pattern must have no capturing groups")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of = self._known_pieces.__getitem__
-        packed = [b"".join(map(ids_of, self._pattern.findall(text))) for text in texts.to_pylist()]
+        if self._pattern.pattern == SPLIT_PATTERN:
+            packed = self._known_parts.joined(_cut_before_words(texts))
+        else:
+            pieces = list(map(self._pattern.findall, texts.to_pylist()))
+            packed = self._known_pieces.joined(pa.array(pieces, pa.list_(pa.string())))
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(bounds_of([len(row) // ids.itemsize for row in packed]), ids)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        texts = []
-        for row in np.split(ids, bounds_of(lists.value_lengths().to_numpy())[1:-1]):
-            portions = (row[start : start + DECODED_AT_ONCE] for start in range(0, len(row), DECODED_AT_ONCE))
-            texts.append("".join(self.decode_stream(portions)))
-        return pa.array(texts, pa.string())
-
-    def decode_stream(self, portions: Iterable[np.ndarray]) -> Iterator[str]:
+        stream = Utf8Stream()
+        return pa.array([stream.feed(data) + stream.close() for data in self._spelt(lists)], pa.string())
+
+    def decode_stream(self, portions: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text that each portion of ids completes, down to single ids, and then what is left over."""
-        stream, unknown = Utf8Stream(), len(self._tokens) - 1
+        stream = Utf8Stream()
         for ids in portions:
-            tokens = self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-            yield stream.feed(pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], tokens), b"")[0].as_py())
+            yield stream.feed(*self._spelt(pa.array([ids], pa.list_(pa.int32()))))
         yield stream.close()
 
+    def _spelt(self, lists: pa.ListArray) -> list[bytes]:
+        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        bounds = bounds_of(lists.value_lengths().to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), b"").to_pylist()
+
     @cached_property
     def _known_pieces(self) -> Memo:
         transducer = MergeTransducer(self._ranks)
         return Memo(lambda piece: transducer.encode(piece.encode()), CACHED_PIECES)
 
+    @cached_property
+    def _known_parts(self) -> Memo:
+        """Like `_known_pieces`, for the parts of `_cut_before_words`, most of which are one piece."""
+        transducer, split = MergeTransducer(self._ranks), self._pattern.findall
+
+        def learn(part: str) -> bytes:
+            pieces = split(part)
+            return transducer.encode(part.encode()) if len(pieces) == 1 else b"".join(map(known.__getitem__, pieces))
+
+        known = Memo(learn, CACHED_PIECES)
+        return known
+
     @cached_property
     def _tokens(self) -> pa.Array:
         """The bytes of every id, and last those that stand for an unknown one."""
         by_id = {rank: token for token, rank in self._ranks.items()}
         return pa.array([by_id.get(rank, "�".encode()) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _cut_before_words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before the spaces that no white space follows. SPLIT_PATTERN starts a match at every one.
+
+    The parts can therefore be split on their own, and the pattern runs once for all equal ones.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.string())])
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+    data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_cut[spaces[~_MAY_BEGIN_WHITE_SPACE[data[spaces + 1]]]] = True
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), texts.buffers()[2]])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), parts)

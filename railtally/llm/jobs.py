@@ -31,7 +31,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document into byte-level tokens and decode it again, to show that nothing is lost."""
     ranks = vocabulary_path(BYTE_RANKS, tokenizer_dir)
-    return bpe.decode_ids(bpe.encode_texts(_texts(spark, data_dir), ranks), ranks).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -57,12 +57,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return [self._ask(text) + self._end for text in texts.to_pylist()]
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._known_words.__getitem__, distinct)), pa.binary()).take(words.indices)
-        by_text = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
-        return [row + self._end for row in by_text.to_pylist()]
+        return [ids + self._end for ids in self._known_words.joined(pc.ascii_split_whitespace(texts))]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -5,77 +5,87 @@ that pair (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So
 nondeterministic transducer that spells out tokens and may end one wherever it can follow the last. A
 deterministic state is the set of readings that are still alive. Tokens on which they all agree are
 emitted, and the lookahead that this takes is bounded by the vocabulary, not by the input.
+
+What follows an emitted token is encoded as if it stood alone. A state therefore depends only on the
+bytes that are read but not yet emitted, and these serve as its name.
 """
 
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
+from railtally.llm.blocks import Memo
+
 # The tokens that a reading has ended but that aren't emitted yet, and the bytes of the one it is spelling.
 Reading = tuple[tuple[bytes, ...], bytes]
 
-START = 0
-END_OF_PIECE = 256
-SYMBOLS = 257
+START: tuple[Reading, ...] = (((), b""),)
 NO_MERGE = float("inf")
 
 
 class MergeTransducer:
     """Encodes by a table of ranks, which are also the ids. Ids are returned packed, as native 32-bit integers.
 
-    Only the states that the input reaches are built. Beyond `max_states` they are forgotten and built anew.
+    Only the arcs that the input takes are built. Beyond `max_arcs` some are forgotten, and built anew if needed.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 100_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 600_000):
         self._ranks = ranks
-        self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._max_states = max_states
-        self._is_stable = lru_cache(max_states)(self._survives_merging)
-        self._states: list[tuple[Reading, ...]] = [(((), b""),)]
-        self._numbers: dict[tuple[Reading, ...], int] = {}
-        self._arcs: dict[int, tuple[int, bytes]] = {}
+        # Mapped to themselves, so that all states share one copy of each.
+        prefixes = (token[:end] for token in ranks for end in range(1, len(token) + 1))
+        self._prefixes = {prefix: prefix for prefix in prefixes}
+        self._arcs = Memo(self._arc, max_arcs, longest_key=None)
+        self._final_outputs = Memo(self._final_output, max_arcs // 3, longest_key=None)
+        self._states = Memo(self._state, max_arcs // 4, longest_key=None)
+        self._is_stable = Memo(self._survives_merging, max_arcs // 4)
+        self._output = lru_cache(max_arcs // 10)(self._measured)
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of one match of the split pattern. A piece that is a token is that token."""
-        if piece in self._ranks:
-            return self._packed([piece])
-        state, output, arcs = START, [], self._arcs
-        for symbol in (*piece, END_OF_PIECE):
-            state, emitted = arcs.get(state * SYMBOLS + symbol) or self.step(state, symbol)
-            if emitted:
-                output.append(emitted)
-        return b"".join(output)
-
-    def step(self, state: int, symbol: int) -> tuple[int, bytes]:
-        """Build the arc for a byte or for END_OF_PIECE: the next state, and the ids that are now certain."""
-        readings = self._states[state]
-        if len(self._states) >= self._max_states or len(self._arcs) >= 4 * self._max_states:
-            del self._states[START + 1 :]
-            self._numbers.clear()
-            self._arcs.clear()
-            state = self._number(readings)
-        if symbol == END_OF_PIECE:
-            arc = START, self._packed(self._ended(readings) or ())
-        else:
-            certain, rest = _common_front(self._advanced(readings, bytes([symbol])))
-            arc = self._number(rest), self._packed(certain)
-        self._arcs[state * SYMBOLS + symbol] = arc
-        return arc
-
-    def _advanced(self, readings: tuple[Reading, ...], byte: bytes) -> list[Reading]:
-        alive = [(tokens, spelt + byte) for tokens, spelt in readings if spelt + byte in self._prefixes]
+        return self._packed([piece]) if piece in self._ranks else b"".join([ids for _, ids in self.emissions(piece)])
+
+    def emissions(self, piece: bytes) -> Iterator[tuple[int, bytes]]:
+        """Each output of the transducer, with the number of bytes that it had read by then."""
+        arcs, emitted = self._arcs, 0
+        for read in range(1, len(piece) + 1):
+            if output := arcs[piece[emitted:read]]:
+                emitted += output[0]
+                yield read, output[1]
+        yield len(piece), self._final_outputs[piece[emitted:]]
+
+    def _arc(self, pending: bytes) -> tuple[int, bytes] | None:
+        """What the last of these bytes makes certain, if anything: so many bytes, with these ids."""
+        certain = []
+        for choices in zip(*[tokens for tokens, _ in self._advanced(self._states[pending[:-1]], pending[-1:])]):
+            if len(set(choices)) > 1:
+                break
+            certain.append(choices[0])
+        return self._output(*certain) if certain else None
+
+    def _final_output(self, pending: bytes) -> bytes:
+        return self._packed(self._ended(self._states[pending]) or ())
+
+    def _state(self, pending: bytes) -> tuple[Reading, ...]:
+        known = next((end for end in range(len(pending) - 1, 0, -1) if pending[:end] in self._states), 0)
+        readings = self._states[pending[:known]] if known else START
+        for place in range(known, len(pending)):
+            readings = self._advanced(readings, pending[place : place + 1])
+        return readings
+
+    def _advanced(self, readings: tuple[Reading, ...], byte: bytes) -> tuple[Reading, ...]:
+        alive = [(tokens, longer) for tokens, spelt in readings if (longer := self._prefixes.get(spelt + byte))]
         if ended := self._ended(readings):
             alive.append((ended, byte))
-        return alive
+        return tuple(alive)
 
     def _ended(self, readings: tuple[Reading, ...]) -> tuple[bytes, ...] | None:
         """The tokens of the reading that may end a token here. Encodings are unique, so there is at most one."""
         for tokens, spelt in readings:
-            if spelt in self._ranks and self._is_stable(*tokens[-1:], spelt):
+            if spelt in self._ranks and self._is_stable[(*tokens[-1:], spelt)]:
                 return (*tokens, spelt)
         return None
 
-    def _survives_merging(self, *tokens: bytes) -> bool:
+    def _survives_merging(self, tokens: tuple[bytes, ...]) -> bool:
         """Whether merging the tokens' bytes, lowest rank first and leftmost on ties, gives these tokens."""
         rank_of = self._ranks.get
         parts = [bytes([byte]) for token in tokens for byte in token]
@@ -88,21 +98,8 @@ class MergeTransducer:
                 ranks[left] = rank_of(parts[left] + parts[left + 1], NO_MERGE)
         return tuple(parts) == tokens
 
-    def _number(self, readings: tuple[Reading, ...]) -> int:
-        if readings not in self._numbers:
-            self._numbers[readings] = len(self._states)
-            self._states.append(readings)
-        return self._numbers[readings]
+    def _measured(self, *tokens: bytes) -> tuple[int, bytes]:
+        return sum(map(len, tokens)), self._packed(tokens)
 
-    def _packed(self, tokens) -> bytes:
+    def _packed(self, tokens: Iterable[bytes]) -> bytes:
         return array("i", [self._ranks[token] for token in tokens]).tobytes()
-
-
-def _common_front(readings: list[Reading]) -> tuple[tuple[bytes, ...], tuple[Reading, ...]]:
-    """The tokens with which all readings begin, and the readings without them."""
-    agreed = 0
-    for choices in zip(*(tokens for tokens, _ in readings)):
-        if len(set(choices)) > 1:
-            break
-        agreed += 1
-    return readings[0][0][:agreed], tuple((tokens[agreed:], spelt) for tokens, spelt in readings)

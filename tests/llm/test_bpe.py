@@ -5,7 +5,6 @@ from functools import cache
 from hashlib import sha256
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -14,7 +13,7 @@ from hypothesis import strategies as st
 
 from railtally.llm import jobs
 from railtally.llm.bpe import SPLIT_PATTERN, Codec, decode_ids, encode_texts, parse_ranks
-from railtally.llm.transducer import START, MergeTransducer
+from railtally.llm.transducer import MergeTransducer
 from railtally.llm.utf8 import Utf8Stream
 from railtally.llm.vocabularies import vocabulary_path
 from tests.llm.support import assert_untouched, documents, prose, stored_rows, tuples, with_clashing_columns
@@ -36,7 +35,7 @@ def vocabulary(name=jobs.BYTE_RANKS):
 @settings(max_examples=300)
 @given(
     text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(
-        "aeinst '\n\t\x1c\x85\xa0.=-0é한😀", max_size=80
+        "aeinst '\n\t\x1c\x85\xa0\u2003\u3000.=-0é한😀", max_size=80
     )
 )
 def test_any_text_is_encoded_as_by_tiktoken_and_decoded_again(name, text):
@@ -52,7 +51,7 @@ def test_random_ranks_with_unreachable_tokens_and_a_tiny_state_cache(seed):
     tokens = sorted({bytes(chance.choices(b"abc", k=chance.randint(2, 5))) for _ in range(40)})
     chance.shuffle(tokens)
     ranks = BYTES | {token: 256 + rank for rank, token in enumerate(tokens)}
-    transducer, library = MergeTransducer(ranks, max_states=20), library_for(ranks)
+    transducer, library = MergeTransducer(ranks, max_arcs=40), library_for(ranks)
     for _ in range(100):
         piece = "".join(chance.choices("abc", k=chance.randint(1, 40)))
         assert array("i", transducer.encode(piece.encode())).tolist() == library.encode_ordinary(piece)
@@ -61,12 +60,11 @@ def test_random_ranks_with_unreachable_tokens_and_a_tiny_state_cache(seed):
 @pytest.mark.parametrize("piece", ["a" * 3000, "=" * 3000, prose(1, 600).replace(" ", "")], ids=["a", "=", "letters"])
 def test_tokens_are_emitted_after_a_bounded_lookahead(piece):
     ranks, _, library = vocabulary()
-    transducer, state, pending = MergeTransducer(ranks), START, 0
-    longest = max(map(len, ranks))
-    for byte in piece.encode():
-        state, emitted = transducer.step(state, byte)
-        pending += 1 - len(library.decode_bytes(array("i", emitted).tolist()))
-        assert pending <= 2 * longest
+    longest, emitted = max(map(len, ranks)), b""
+    for read, ids in MergeTransducer(ranks).emissions(piece.encode()):
+        assert read - len(emitted) <= 2 * longest
+        emitted += library.decode_bytes(array("i", ids).tolist())
+    assert emitted == piece.encode()
 
 
 @given(
@@ -79,7 +77,7 @@ def test_the_stream_decodes_any_division_of_any_bytes(portions):
 
 def test_a_character_appears_with_the_token_that_completes_it():
     ranks, codec, _ = vocabulary()
-    single_ids = [np.array([ranks[bytes([byte])]]) for byte in "a한".encode()]
+    single_ids = [[ranks[bytes([byte])]] for byte in "a한".encode()]
     assert list(codec.decode_stream(single_ids)) == ["a", "", "", "한", ""]
 
 
@@ -110,6 +108,12 @@ def test_null_and_unknown_ids_are_decoded_as_replacements(spark):
     assert [row["decoded"] for row in found] == ["", "", "a���", "�"]
 
 
+def test_another_split_pattern_may_join_words():
+    ranks, text = vocabulary()[0], "of the  people,\nby the people"
+    library = tiktoken.Encoding("lines", pat_str=r".+|\n", mergeable_ranks=ranks, special_tokens={})
+    assert Codec(ranks, r".+|\n").encode(pa.array([text, ""])).to_pylist() == [library.encode_ordinary(text), []]
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256"):
         parse_ranks("YQ== 0")
