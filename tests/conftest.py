@@ -1,4 +1,5 @@
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,6 +10,8 @@ from railtally.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import spark_settings, write_tables
 
+UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -54,6 +57,21 @@ def tiny_groups(spark):
         yield
 
 
+@pytest.fixture
+def scalable(spark, monkeypatch):
+    """Checks the plan of a frame for steps that can't scale, and meanwhile those of all written ones."""
+
+    def checked(rows):
+        assert UNSCALABLE.findall(rows._jdf.queryExecution().executedPlan().toString()) == []
+        return rows
+
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(checked(rows)))
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(checked(rows))))
+    return checked
+
+
 @pytest.fixture(scope="module")
 def started_cases():
     return {}

@@ -1,28 +1,14 @@
-"""Without any rows, every job still runs and gives none. Meanwhile its plans are checked for what can't scale."""
-
-import re
+"""Without any rows, every job still runs and gives none."""
 
 import pytest
 
 from railtally.catalog import JOBS
 
-NEVER = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition")
-
-
-def checked(rows):
-    assert NEVER.findall(rows._jdf.queryExecution().executedPlan().toString()) == []
-    return rows
-
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_rows_in_no_rows_out(spark, empty_dir, monkeypatch, with_its_siblings, name):
-    frames = type(spark.range(0))
-    checkpoint, write = frames.checkpoint, frames.write.fget
-    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(checked(rows)))
-    monkeypatch.setattr(frames, "write", property(lambda rows: write(checked(rows))))
-
+def test_no_rows_in_no_rows_out(spark, empty_dir, scalable, with_its_siblings, name):
     def check(job):
         options = {"load_id": "first"} if job == "station_day_upsert" else {}
-        assert checked(JOBS[job](spark, empty_dir, **options)).collect() == []
+        assert scalable(JOBS[job](spark, empty_dir, **options)).collect() == []
 
     with_its_siblings(check)

@@ -21,7 +21,9 @@ SLICING = [
 
 
 def compare(spark, folder, name):
-    assert_matches_sql(JOBS[name](spark, folder), folder, sql.definition(name))
+    result = JOBS[name](spark, folder)
+    assert_matches_sql(result, folder, sql.definition(name))
+    return result
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -30,8 +32,8 @@ def test_on_the_sample_tables(spark, sample_dir, with_its_siblings, name):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, with_its_siblings, name):
-    with_its_siblings(partial(compare, spark, awkward_dir))
+def test_on_awkward_tables(spark, awkward_dir, scalable, with_its_siblings, name):
+    with_its_siblings(lambda job: scalable(compare(spark, awkward_dir, job)))
 
 
 @pytest.mark.parametrize("name", SLICING)
