@@ -19,6 +19,8 @@ PREFIX_CHARS = 64
 # What identifies a row without reading all of its text.
 OUTLINE = ["id_hash", "length", "prefix"]
 
+SIEVE_WORDS = 1 << 20
+
 
 def normalized(text: Column) -> Column:
     """The text with A to Z, and no other letters, in lower case."""
@@ -50,7 +52,8 @@ def _marked(docs: DataFrame, prefix_chars: int) -> DataFrame:
         for keys in (["length"], ["length", "prefix"]):
             crowded = keep(survivors.groupBy(*keys).count().where("count > 1"))
             survivors = keep(salted_join(survivors, crowded, keys, "count", ["id_hash"]).drop("count"))
-        hashed = keep(rows.join(per_document(survivors.distinct()), OUTLINE).select(*OUTLINE, "doc_id", _digest()))
+        suspects = _sieved(rows, survivors).join(per_document(survivors.distinct()), OUTLINE)
+        hashed = keep(suspects.select(*OUTLINE, "doc_id", _digest()))
         groups = kept(hashed.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
         verdicts = kept(
             salted_join(hashed, groups, ["digest"], "group_size", ["id_hash"])
@@ -66,6 +69,16 @@ def _marked(docs: DataFrame, prefix_chars: int) -> DataFrame:
     return plain.unionByName(_marked_twins(rows.where("twins > 1").drop("keep_id", "group_size"), groups))
 
 
+def _sieved(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The survivors' rows and some others, chosen at the scan so that most texts never enter a shuffle.
+
+    Each survivor sets one bit of a table with at most `SIEVE_WORDS` rows. A fuller sieve only lets more through.
+    """
+    place = {"word": F.pmod("id_hash", F.lit(SIEVE_WORDS)), "bit": F.expr("shiftleft(1L, int(id_hash >>> 58))")}
+    sieve = survivors.withColumns(place).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return rows.withColumns(place).join(F.broadcast(sieve), "word").where("bits & bit != 0").select(*rows.columns)
+
+
 def _marked_twins(twins: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows with the same id, length and prefix can be told apart only by their content, if at all."""
     rows = salted_join(twins.select("*", _digest()), groups, ["digest"], "group_size", ["id_hash"])

@@ -93,8 +93,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of its copies stays, ignoring the case of A to Z."""
     digest = F.sha2(exact_dedup.normalized(whole_text()), 256).alias("text_sha256")
-    marked = exact_dedup.mark_exact_copies(_texts(spark, data_dir))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+    # With the digest taken first, the texts themselves needn't travel to their verdicts.
+    marked = exact_dedup.mark_exact_copies(_texts(spark, data_dir).select("*", digest))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
