@@ -59,10 +59,14 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_roles(rows: DataFrame, min_revisit_bytes: int, keep: Keep) -> DataFrame:
     """Add `owner`, the page_id of the payload's response, `repeat`, which numbers equal rows, and `revisit`."""
-    large = F.octet_length("payload") >= min_revisit_bytes
-    groups = rows.where(large).groupBy("content").agg(F.max("page_id").alias("owner"), F.count("*").alias("copies"))
-    rows = salted_join(rows, keep(groups.where("copies > 1")), ["content"], "copies", ["page_id", "url"], "left")
-    repeat = F.row_number().over(Window.partitionBy("content", "page_id").orderBy("url"))
+    is_large = (F.octet_length("payload") >= min_revisit_bytes).alias("is_large")
+    by_page = keep(rows.groupBy("content", "page_id", is_large).count())
+    groups = by_page.where("is_large").groupBy("content")
+    groups = keep(groups.agg(F.max("page_id").alias("owner"), F.sum("count").alias("copies")).where("copies > 1"))
+    rows = salted_join(rows, groups, ["content"], "copies", ["page_id", "url"], "left")
+    # Numbering shuffles the payloads once more, and gives only ones unless a page is there twice.
+    numbered = F.row_number().over(Window.partitionBy("content", "page_id").orderBy("url"))
+    repeat = F.lit(1) if by_page.where("count > 1").isEmpty() else numbered
     is_owner = F.col("page_id").eqNullSafe(F.col("owner")) & (F.col("repeat") == 1)
     return rows.withColumn("repeat", repeat).withColumn("revisit", F.col("copies").isNotNull() & ~is_owner)
 
