@@ -8,6 +8,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally.operators import (
     chart_images,
@@ -27,6 +28,7 @@ from railtally.operators import (
 )
 from railtally.parallel import side_by_side
 from railtally.plans import inputs
+from railtally.sources.formats import periods_in
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
 from railtally.sources.tables import Tables
@@ -196,13 +198,14 @@ def supplied_narrative_publish(
     in rejected_narratives.json. Returns each month's outcome, and the opening texts of the pages that
     carry a supplied narrative, as they stand in the written files.
     """
-    folder = Outputs(spark, output_dir).folder
-    report = _report(Tables(spark, data_dir, period), Outputs(spark, folder), from_summaries)
+    outputs = Outputs(spark, output_dir)
+    report = _report(Tables(spark, data_dir, period), outputs, from_summaries)
     sent = Tables(spark, narratives_dir or data_dir, period).optional("supplied_narratives")
     judged = checkpointed(supplied_narratives.judged(sent, report.report_data))
-    Outputs(spark, folder, judged).write("rejected_narratives.json", supplied_narratives.rejections(judged))
+    Outputs(spark, outputs.folder, judged).write("rejected_narratives.json", supplied_narratives.rejections(judged))
     narrated = supplied_narratives.with_supplied_texts(report.narrated(), judged)
-    written = Outputs(spark, folder).write_files("pages", report.pages(narrated), "htm")
+    outputs.write_files("pages", report.pages(narrated), "htm")
+    written = outputs.read_files("pages", "html").where(F.col("period").isin(periods_in(judged)))
     return supplied_narratives.outcomes(judged, pages.opening_texts(written))
 
 

@@ -5,11 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railtally.sources import files
 from railtally.sources.formats import format_of, period_writer, periods_in, reader
 from railtally.sources.scratch import checkpointed, scratch_folder
-from railtally.sources.store import Store
+from railtally.sources.store import Store, empty_table
 from railtally.vocabulary import MONTH
 
 
@@ -57,13 +58,13 @@ class Outputs:
         written = self._read(path, like=rows).where(F.col("period").isin(self._processed_periods))
         return written.join(self.months.distinct(), MONTH, "left_semi").select(*rows.columns) if shared else written
 
-    def write_files(self, name: str, rows: DataFrame, extension: str) -> DataFrame:
-        """Write each row's last column, a text of one line, to a file of its own, and return the rows as read back.
+    def write_files(self, name: str, rows: DataFrame, extension: str) -> None:
+        """Write each row's last column, a text of one line, to a file of its own.
 
         The files lie below `<name>/period=yyyy-MM/line_id=<n>/`, and in a further folder for each further
         column. A processed month that has no row any more loses the content that it had.
         """
-        path, (*keys, content) = f"{self.folder}/{name}", rows.columns
+        path, keys = f"{self.folder}/{name}", rows.columns[:-1]
         folders = ["period", *(key for key in keys if key != "period")]
         if self.months is not None and self.periods(name):
             rows = checkpointed(rows)
@@ -72,8 +73,12 @@ class Outputs:
         # leaves a lone column as it is if the separator never occurs in it.
         verbatim = {"extension": extension, "sep": "\t", "escapeQuotes": False, "partitionOverwriteMode": "dynamic"}
         rows.hint("rebalance", *keys).write.partitionBy(*folders).options(**verbatim).csv(path, "overwrite")
-        stored = self.spark.read.schema(rows.withColumnRenamed(content, "value").schema)
-        return stored.text(path).select(*keys, F.col("value").alias(content)) if self.periods(name) else rows
+
+    def read_files(self, name: str, content: str) -> DataFrame:
+        """line_id, period and, as the column `content`, the text of every file that `write_files` has left."""
+        schema, path = StructType.fromDDL("line_id long, period string, value string"), f"{self.folder}/{name}"
+        stored = self.spark.read.schema(schema).text(path) if self.periods(name) else empty_table(self.spark, schema)
+        return stored.select(*MONTH, F.col("value").alias(content))
 
     def _empty_months(self, path: str, months: DataFrame) -> None:
         for month in months.toLocalIterator():
