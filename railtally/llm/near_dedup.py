@@ -13,16 +13,17 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.blocks import block_slices, bounds_of
-from railtally.llm.frames import restored, salted_join, set_aside
+from railtally.llm.frames import per_document, restored, salted_join, set_aside
 from railtally.llm.near_links import NO_BAND, TOLERANCE, similar_links
 from railtally.llm.runtime import Keep, kept, with_workers, working_tables
 from railtally.llm.shingle_weights import Shingles, inverse_frequency, packed_rows, shared_shingles
 from railtally.llm.weighted_minhash import band_keys, weighted_samples
 from railtally.operators.components import least_members
+from railtally.operators.groups import first_rows
 
 VECTOR_COLUMNS = "node long, total double, shared double, size long, shingles binary, weights binary, bands array<long>"
 
@@ -59,11 +60,21 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, with its columns unchanged: that with the smallest `doc_id`, then text."""
-    rows = _classified(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    first = F.row_number().over(Window.partitionBy("root").orderBy("text"))
-    chosen = rows.where("class_size > 1").withColumn("place", first).where("place = 1").drop("place")
-    return restored(rows.where("class_size = 1").union(chosen), docs)
+    """One row of each class, with its columns unchanged: that with the smallest `doc_id`; ties go by a hash."""
+    rows = set_aside(docs).withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    # The verdicts are settled on keys alone, so that the texts pass a single shuffle.
+    keyed = rows.select("doc_id", "text", "doc_key")
+    contends = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    members = restored(_classified(keyed, similarity).where("class_size > 1"), keyed, root="root", contends=contends)
+    members = kept(members.groupBy("root", "doc_key", "contends").count())
+    winners = first_rows(members.where("contends"), ["root"], ["doc_key"])
+
+    repeated = winners.where("count > 1")
+    set_apart = kept(members.join(winners.where("count = 1"), "doc_key", "left_anti").select("doc_key"))
+    remaining = rows.join(per_document(set_apart), "doc_key", "left_anti")
+    if not repeated.isEmpty():
+        remaining = remaining.union(rows.join(repeated, "doc_key", "left_semi").dropDuplicates(["doc_key"]))
+    return restored(remaining, docs)
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
