@@ -1,14 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
 from pathlib import Path
+from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from railtally.functions.columns import named
 from railtally.sources.files import make_session_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Written = TypeVar("Written")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -47,3 +52,15 @@ def staged(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    write: Callable[[DataFrame], Written], rows: DataFrame, **aggregates: Column
+) -> tuple[Written, dict[str, Any]]:
+    """`write(rows)`, and aggregates over all rows that are taken on the way, without a job of their own.
+
+    `write` must compute every row, in the last stage of its plan. The aggregates must be of bounded size.
+    """
+    observation = Observation()
+    written = write(rows.observe(observation, *named(aggregates)))
+    return written, observation.get
