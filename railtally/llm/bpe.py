@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from railtally.llm.blocks import Memo, bounds_of
 from railtally.llm.frames import blockwise, whole_text
-from railtally.llm.runtime import with_workers
 from railtally.llm.transducer import MergeTransducer
 from railtally.llm.utf8 import Utf8Stream
 from railtally.llm.vocabularies import read_vocabulary
+from railtally.workers import with_workers
 
 # How the 50k byte-level vocabularies split a text; merges never cross two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

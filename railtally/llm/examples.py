@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.llm.frames import blockwise, set_aside, whole_text
-from railtally.llm.runtime import with_workers
+from railtally.workers import with_workers
 
 
 class Examples(NamedTuple):

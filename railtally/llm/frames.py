@@ -1,6 +1,7 @@
 """DataFrame patterns that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,14 +20,20 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
+def aside(docs: DataFrame, without: Sequence[str] = (), **working: Column) -> DataFrame:
+    """The `working` columns, and the given ones but those `without` under names that no working column has."""
+    given = (f"given_{place}" for place in count())
+    names = ["unwanted" if name.lower() in without else next(given) for name in docs.columns]
+    return docs.select(*working.values(), "*").toDF(*working, *names).drop("unwanted")
+
+
 def set_aside(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the whole `text`, and all given columns under names that no working column has."""
-    given = [f"given_{place}" for place in range(len(docs.columns))]
-    return docs.select(F.col("doc_id").cast("long"), whole_text(), "*").toDF("doc_id", "text", *given)
+    """`doc_id` and the whole `text` to work on, with all given columns put `aside`."""
+    return aside(docs, doc_id=F.col("doc_id").cast("long"), text=whole_text())
 
 
 def restored(rows: DataFrame, docs: DataFrame, **results: ColumnOrName) -> DataFrame:
-    """Undo `set_aside`: the columns of `docs`, then the results. A result takes the place of its namesake."""
+    """Undo `aside`: the columns of `docs`, then the results. A result takes the place of its namesake."""
     columns = {
         name.lower() if name.lower() in results else place: F.col(f"given_{place}").alias(name)
         for place, name in enumerate(docs.columns)

@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables `documents`, `labels` and `pages` of a folder.
+"""The corpus operators applied to the tables `documents`, `labels`, `pages` and `embeddings` of a folder.
 
 Each job returns a report in which digests stand for texts and ids, so that runs can be stored and
 compared. Call the operators themselves for the texts, ids and spans.
@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.llm import bpe, exact_dedup, near_dedup, packing, page_archive, quality, secret_scan, toxicity
+from railtally.llm.clustering import cluster_vectors
 from railtally.llm.frames import whole_text
+from railtally.llm.language_id import fit_languages, identify_languages
 from railtally.llm.substring_dedup import remove_repeated_passages
 from railtally.llm.vocabularies import vocabulary_path
 from railtally.sources.scratch import scratch_folder
@@ -98,6 +100,20 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort all embeddings of 64 components into 40 clusters, and tell how tight each cluster is."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return cluster_vectors(vectors, dimensions=64, clusters=40, rounds=5, scale=256, seed=2).members
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the languages of every document. A quarter of the labels is held out, to judge the model by."""
+    held_out = _fold(4) == 2
+    model = fit_languages(read_table(spark, data_dir, "documents").where(~held_out))
+    identified = identify_languages(_texts(spark, data_dir), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from railtally.llm.blocks import block_slices, bounds_of
 from railtally.llm.frames import per_document, restored, salted_join, set_aside
 from railtally.llm.near_links import NO_BAND, TOLERANCE, similar_links
-from railtally.llm.runtime import Keep, kept, with_workers, working_tables
+from railtally.llm.runtime import Keep, kept, working_tables
 from railtally.llm.shingle_weights import Shingles, inverse_frequency, packed_rows, shared_shingles
 from railtally.llm.weighted_minhash import band_keys, weighted_samples
 from railtally.operators.components import least_members
 from railtally.operators.groups import first_rows
+from railtally.workers import with_workers
 
 VECTOR_COLUMNS = "node long, total double, shared double, size long, shingles binary, weights binary, bands array<long>"
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from railtally.functions.columns import ordered_list
 from railtally.llm.blocks import ROW_BYTES, block_slices
 from railtally.llm.frames import parts_for, set_aside
-from railtally.llm.runtime import with_workers
 from railtally.llm.text_encoder import TextEncoder
 from railtally.llm.vocabularies import read_vocabulary
+from railtally.workers import with_workers
 
 CHUNKS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
 CHUNK_COLUMNS = "doc_id long, start long, doc_tokens long, ids binary"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from railtally.llm.blocks import Words, block_slices, mixed, owners_of
 from railtally.llm.examples import labelled_sample, with_scores
 from railtally.llm.frames import whole_text
-from railtally.llm.runtime import with_workers
+from railtally.workers import with_workers
 
 WORD_TERMS, SHAPE_TERMS = 1024, 1024
 TERMS = WORD_TERMS + SHAPE_TERMS

@@ -1,52 +1,19 @@
-"""Getting a session and its Python workers ready for the corpus operators, and keeping what lies between steps."""
+"""Keeping what lies between the steps of a corpus operator."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from importlib import resources
-from importlib.resources.abc import Traversable
 from uuid import uuid4
-from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.session import tuned
 from railtally.sources import files
 from railtally.sources.scratch import scratch_folder, shared_folder
 
-# Ten thousand documents, Spark's usual batch, can be far more than a worker should hold several copies of.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_supplied_contexts = WeakSet()
-
-
-def with_workers(spark: SparkSession) -> SparkSession:
-    """Send the library to the Python workers, once per application, and bound the size of their batches."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    if spark.sparkContext not in _supplied_contexts:
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            _add_modules(archive, resources.files("railtally"), "railtally")
-        folder, name = scratch_folder(spark, "library"), f"railtally-{uuid4().hex}.zip"
-        files.publish_bytes(spark, folder, name, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder}/{name}")
-        _supplied_contexts.add(spark.sparkContext)
-    return tuned(spark)
-
-
-def _add_modules(archive: zipfile.ZipFile, package: Traversable, path: str) -> None:
-    for entry in package.iterdir():
-        if entry.is_dir():
-            _add_modules(archive, entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
-
 
 def kept(rows: DataFrame) -> DataFrame:
     """Compute the rows now, into a table in the shared folder that lasts as long as the application."""

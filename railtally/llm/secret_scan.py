@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railtally.llm.assignments import Value, assignments
 from railtally.llm.frames import blockwise, whole_text
-from railtally.llm.runtime import with_workers
+from railtally.workers import with_workers
 
 # Per kind, the pattern whose last group is the secret, and the least length of that group.
 PATTERNS = {

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from railtally.llm.blocks import Words, owners_of, paired, run_starts, sliding
 from railtally.llm.frames import blockwise, parts_for, per_document, restored, salted_join, set_aside
-from railtally.llm.runtime import Keep, kept, with_workers, working_tables
+from railtally.llm.runtime import Keep, kept, working_tables
 from railtally.llm.stretches import shared_stretches
+from railtally.workers import with_workers
 
 PASSAGES = pa.schema({"shard": pa.int64(), "passage": pa.string(), "first_id": pa.int64()})
 HITS = pa.schema({"doc_key": pa.int64(), "first_word": pa.int32(), "end_word": pa.int32()})

@@ -20,8 +20,8 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from railtally.llm.runtime import with_workers
 from railtally.llm.warc_records import DamagedArchive, Record, gzip_member, read_records, record_bytes
+from railtally.workers import with_workers
 
 HEADER_COLUMNS = {
     "record_type": "warc-type",
