@@ -8,6 +8,7 @@ from dataclasses import fields
 
 from railtally.catalog import JOBS
 from railtally.session import build_session
+from railtally.sources.csv_tables import QUARANTINE_SETTING
 from railtally.streaming.arrivals import Arrivals
 
 # The command-line options that stand for each job parameter.
@@ -15,12 +16,14 @@ OPTIONS = {
     "output_dir": {"--output-dir": {"required": True, "help": "the folder to write to"}},
     "period": {"--period": {"help": "work on this month only, as yyyy-MM"}},
     "from_summaries": {"--from-summaries": {"action": "store_true", "help": "start from an earlier run's output"}},
-    "with_texts": {"--with-texts": {"action": "store_true", "help": "also write narratives, briefs and web pages"}},
+    "with_texts": {"--with-texts": {"action": "store_true", "help": "also write charts, briefs, narratives and pages"}},
     "file_ids": {"--file-ids": {"type": int, "nargs": "+", "help": "choose among these files only"}},
     "load_id": {"--load-id": {"required": True, "help": "the name under which this load counts once"}},
     "periods_per_step": {"--periods-per-step": {"type": int, "help": "how many periods to finish at a time"}},
     "max_steps": {"--max-steps": {"type": int, "help": "end after this many steps"}},
     "narratives_dir": {"--narratives-dir": {"help": "where supplied_narratives.json lies, if not in the input folder"}},
+    "settings_dir": {"--settings-dir": {"help": "where the settings tables lie, if not in the input folder"}},
+    "responses_dir": {"--responses-dir": {"help": "where the saved responses lie, if not in the input folder"}},
     "arrivals": {
         "--landing-dir": {"dest": "folder", "help": "where new files land, if not in the input folder"},
         "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
@@ -42,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
             for flag, settings in OPTIONS.get(parameter, {}).items():
                 command.add_argument(flag, **settings)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
+        command.add_argument("--quarantine-dir", help="list damaged CSV records here and go on without them")
         command.add_argument("--master", help="the Spark master, if spark-submit names none")
     return parser
 
@@ -53,8 +57,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     arrivals = {field.name: options.pop(field.name) for field in fields(Arrivals) if field.name in options}
     if arrivals:
         options["arrivals"] = Arrivals(**arrivals)
+    spark = build_session(master)
+    if "quarantine_dir" in options:
+        spark.conf.set(QUARANTINE_SETTING, options.pop("quarantine_dir"))
     try:
-        result = job(build_session(master), **options)
+        result = job(spark, **options)
     except (FileNotFoundError, ValueError) as error:
         print(f"railtally: {error}", file=sys.stderr)
         return 1

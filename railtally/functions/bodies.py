@@ -8,25 +8,19 @@ from railtally.session import REPEATED_MEMBERS_SETTING
 
 END_MARK = "end of the response body"
 
-# A parsed body may take 128 MiB and up to four times the room of its text, so one of this size always fits.
-SAFE_BODY_BYTES = 32 << 20
-
 
 def json_member(body: ColumnOrName, name: str, data_type: str) -> Column:
     """A member of the JSON object in `body`; null if the body is malformed or the member doesn't fit the type.
 
     Spark's parser overlooks text after the first value. So the body is parsed as the first element of
     an array, and counts only if the end mark turns out to be the second. Of repeated members the last
-    counts. A huge body that can't be parsed is an error, since it may be sound and merely too large.
+    counts. Bodies of unknown size must first be cut by `response_pieces`.
     """
     SparkSession.active().conf.set(REPEATED_MEMBERS_SETTING, "true")
-    size = F.octet_length(body)
-    too_large = F.raise_error(F.format_string("A response of %d bytes is malformed or too large to parse", size))
 
     def member(document: Column) -> Column:
         complete = F.try_variant_get(document, "$[1]", "string") == END_MARK
-        found = F.try_variant_get(document, f"$[0].{name}", data_type)
-        return F.when(complete, found).when(document.isNull() & (size > SAFE_BODY_BYTES), too_large)
+        return F.when(complete, F.try_variant_get(document, f"$[0].{name}", data_type))
 
     return once(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]'))), member)
 

@@ -50,3 +50,9 @@ def ordered_list(value: ColumnOrName, *order: ColumnOrName, where: Column | None
     keys = [column(key).alias(f"key_{index}") for index, key in enumerate(order)]
     entry = F.struct(*keys, column(value).alias("value"))
     return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["value"]
+
+
+def content_digest(*values: ColumnOrName, where: Column | None = None) -> Column:
+    """Aggregate: 16 hex digits that stand for the values of a group's distinct rows, in whatever order they come."""
+    hashed = F.xxhash64(*values)
+    return F.lower(F.lpad(F.hex(F.zeroifnull(F.bit_xor(hashed if where is None else F.when(where, hashed)))), 16, "0"))

@@ -34,13 +34,13 @@ def rounded_quotient(numerator: ColumnOrName, denominator: ColumnOrName, decimal
 
     The result is a bigint without decimals and a double with them.
     """
-    units = _nearest_whole(exact(numerator) * 10**decimals, exact(denominator))
+    units = _nearest_whole(exact(numerator) * 10**decimals, exact(denominator), "double" if decimals else "long")
     return units / 10**decimals if decimals else units
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName, decimals: int) -> Column:
     """Like `rounded_quotient`, in percent."""
-    return _nearest_whole(exact(part) * 10 ** (decimals + 2), exact(whole)) / 10**decimals
+    return _nearest_whole(exact(part) * 10 ** (decimals + 2), exact(whole), "double") / 10**decimals
 
 
 def sum_where(condition: Column, value: ColumnOrName = "riders") -> Column:
@@ -87,10 +87,11 @@ def with_count_reading(rows: DataFrame, cell: ColumnOrName) -> DataFrame:
     )
 
 
-def _nearest_whole(top: Column, bottom: Column) -> Column:
+def _nearest_whole(top: Column, bottom: Column, data_type: str) -> Column:
+    """Large quotients stay decimals to the end, since their tenths may not fit a bigint."""
     raised = F.abs(top) * 2 + bottom
     half_went_to_odd = raised % (bottom * 4) == bottom * 2
-    size = whole_quotient(raised, bottom * 2) - half_went_to_odd.cast("long")
-    quickly = F.rint(top.cast("double") / bottom.cast("double")).cast("long")
-    nearest = F.when(F.abs(top) < DOUBLE_SAFE, quickly).otherwise(size * F.signum(top).cast("long"))
+    size = (raised - raised % (bottom * 2)) / (bottom * 2) - half_went_to_odd.cast("int")
+    quickly = F.rint(top.cast("double") / bottom.cast("double")).cast("long").cast(data_type)
+    nearest = F.when(F.abs(top) < DOUBLE_SAFE, quickly).otherwise((size * F.signum(top).cast("int")).cast(data_type))
     return F.when(bottom > 0, nearest).otherwise(0)

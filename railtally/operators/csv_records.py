@@ -19,17 +19,18 @@ CELL = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 ENDS_WITHIN_QUOTES = rf'\A(?:{CELL},)*+"{QUOTED_TEXT}\z'
 
 
-def raw_records(lines: DataFrame) -> DataFrame:
+def raw_records(lines: DataFrame, with_text: bool = False) -> DataFrame:
     """path, row_no, cells and cut_off of every record in the rows of `read_lines`. The header is row 1.
 
     Empty lines outside quotes aren't records. A record is cut off if its file ends inside its quotes.
+    `with_text` adds its text, and the error of any of its lines.
     """
-    pieces = sliced_by_number(_with_row_no(lines), "row_no")
+    pieces = sliced_by_number(_with_row_no(lines.where("text IS NOT NULL")), "row_no").repartition("path", SLICE)
     text = F.expr("listagg(text, '\n') WITHIN GROUP (ORDER BY block, line_no)")
-    records = pieces.repartition("path", SLICE).groupBy("path", SLICE, "row_no").agg(text.alias("text"))
+    records = pieces.groupBy("path", SLICE, "row_no").agg(text.alias("text"), F.max("error").alias("error"))
     cut_off = F.col("text").contains('"') & F.col("text").rlike(ENDS_WITHIN_QUOTES)
-    cells = _cells(F.col("text"))
-    return checkpointed(records.select("path", "row_no", cells.alias("cells"), cut_off.alias("cut_off")))
+    cells, more = _cells(F.col("text")), ["text", "error"] if with_text else []
+    return checkpointed(records.select("path", "row_no", cells.alias("cells"), cut_off.alias("cut_off"), *more))
 
 
 def headers(records: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _with_row_no(lines: DataFrame) -> DataFrame:
     continues = F.when(F.col("begins_open"), F.col("from_open")).otherwise(F.col("from_closed"))
     row_no = F.col("earlier") + F.count_if(filled & ~continues).over(in_block)
     numbered = lines.join(entries, BLOCK).withColumn("row_no", row_no)
-    return numbered.where(filled | continues).select("path", "block", "line_no", "text", "row_no")
+    return numbered.where(filled | continues).select("path", "block", "line_no", "text", "error", "row_no")
 
 
 def _with_quote_state(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

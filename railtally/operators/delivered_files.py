@@ -28,14 +28,26 @@ def candidate_files(files: DataFrame) -> DataFrame:
     return dated_files(files).where("candidate").drop("candidate")
 
 
-def best_files(files: DataFrame, count: int) -> DataFrame:
-    """The best candidates of each month, with their delivery_rank.
+def precedence(tie_break: str = "file_id") -> list[str]:
+    """The columns by whose greatest values a month's file is chosen.
 
     The latest as-of date wins, so an extract that arrives late never displaces the full month, while
     a correction with the same date does.
     """
-    order = [F.desc("as_of_date"), F.desc("received_at"), F.desc("file_id")]
-    return top_rows(candidate_files(files), MONTH, order, count, "delivery_rank")
+    return ["as_of_date", "received_at", tie_break]
+
+
+def best_files(files: DataFrame, count: int) -> DataFrame:
+    """The best candidates of each month by their `precedence`, with their delivery_rank."""
+    return top_rows(candidate_files(files), MONTH, [F.desc(name) for name in precedence()], count, "delivery_rank")
+
+
+def records_of(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ridership_rows to a `staged` table of files. If each file has its own folder, no other is read.
+
+    Spark prunes folders by the keys of a join only if the other side has a filter, so it gets one that keeps all.
+    """
+    return rows.join(files.where(F.col("file_id") >= -(2**63)), "file_id", how)
 
 
 def chosen_files(files: DataFrame, period: str | None = None) -> DataFrame:

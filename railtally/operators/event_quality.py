@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.columns import ordered_list, present, with_computed
+from railtally.functions.columns import content_digest, named, ordered_list, present, with_computed
 from railtally.functions.dates import first_day, is_iso_shaped, iso_date, last_day
 from railtally.functions.text import fill, or_empty, trimmed
-from railtally.operators.groups import SLICE, gathered, sliced_by_number, with_group_totals
+from railtally.operators.groups import SLICE, gathered, sliced_by_number, stacked, with_group_totals
+from railtally.operators.quality_reports import QualityReports
 from railtally.sources.schemas import columns_of
 from railtally.vocabulary import FAIL, MONTH, PASS, WARNING
 
@@ -15,6 +16,13 @@ INVALID = "INVALID"
 
 ISSUES = ("empty_title", "bad_start", "unreal_date", "end_before_start", "repeat", "outside_month")
 
+# What a report needs of a row of `with_status`.
+VERDICT = [*MONTH, "row_no", "event_id", "issues", "validation_status"]
+
+# The lists of a report, and the status of the rows that each is about.
+ID_LISTS = {"invalid_ids": INVALID, "warning_ids": WARNING}
+MESSAGE_LISTS = {"errors": INVALID, "warnings": WARNING}
+
 
 def with_event_days(events: DataFrame) -> DataFrame:
     """Add the trimmed title, start_text and end_text, and the dates start_day and end_day where they are real.
@@ -64,35 +72,30 @@ def validated(events: DataFrame, lines: DataFrame) -> DataFrame:
     return repaired.select(*columns_of("city_events"), "issues", "validation_status")
 
 
-def month_reports(checked: DataFrame, months: DataFrame) -> DataFrame:
-    """Row counts, status, ids and messages of each month in `months` or in the rows of `with_status`."""
-    valid, warned, invalid = (F.col("validation_status") == status for status in (VALID, WARNING, INVALID))
-    counts = {
-        "total_events": F.count("*"),
-        "valid_events": F.count_if(valid),
-        "warning_events": F.count_if(warned),
-        "invalid_events": F.count_if(invalid),
-    }
-    # Issues cross the shuffles as bits, and become messages only in the finished report.
-    bits = sum(F.array_contains("issues", issue).cast("int") * 2**bit for bit, issue in enumerate(ISSUES))
-    entry = F.struct("event_id", bits.alias("issues"))
-    lists = {
-        "invalid": ordered_list(entry, "row_no", where=invalid),
-        "warned": ordered_list(entry, "row_no", where=warned),
-    }
-    reports = gathered(sliced_by_number(checked, "row_no"), MONTH, counts, lists).join(months, MONTH, "full")
-    status = F.when(F.col("invalid_events") > 0, FAIL).when(F.col("warning_events") > 0, WARNING).otherwise(PASS)
-    return reports.withColumns({name: F.coalesce(name, F.array()) for name in lists}).select(
-        *MONTH,
-        status.alias("status"),
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
-        F.col("invalid.event_id").alias("invalid_ids"),
-        F.col("warned.event_id").alias("warning_ids"),
-        F.transform("invalid", _message).alias("errors"),
-        F.transform("warned", _message).alias("warnings"),
+def month_reports(checked: DataFrame, months: DataFrame) -> QualityReports:
+    """The row counts, status, and lists of ids and messages of each month in `months` or the rows of `with_status`."""
+    warned, invalid = F.count_if(_has(WARNING)), F.count_if(_has(INVALID))
+    figures = stacked(checked, months.select(*MONTH)).groupBy(*MONTH).agg(
+        F.when(invalid > 0, FAIL).when(warned > 0, WARNING).otherwise(PASS).alias("status"),
+        F.count("validation_status").alias("total_events"),
+        F.count_if(_has(VALID)).alias("valid_events"),
+        warned.alias("warning_events"),
+        invalid.alias("invalid_events"),
+        content_digest("row_no", "event_id", "issues", where=~_has(VALID)).alias("findings_digest"),
     )
+    message = fill("{event_id}: {named}", named=F.array_join("issues", ", "))
+    ids = {name: F.when(_has(status), F.array("event_id")) for name, status in ID_LISTS.items()}
+    messages = {name: F.when(_has(status), F.array(message)) for name, status in MESSAGE_LISTS.items()}
+    faulty = checked.where(~_has(VALID)).select(*MONTH, F.col("row_no").alias("position"), *named(ids | messages))
+    return QualityReports(figures, lambda _: faulty)
+
+
+def with_id_lists(reports: DataFrame, checked: DataFrame) -> DataFrame:
+    """Add each month's invalid_ids and warning_ids, in the order of its rows of `with_status`."""
+    lists = {name: ordered_list("event_id", "row_no", where=_has(status)) for name, status in ID_LISTS.items()}
+    ids = gathered(sliced_by_number(checked.where(~_has(VALID)), "row_no"), MONTH, {}, lists)
+    return reports.join(ids, MONTH, "left").withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
-def _message(entry: Column) -> Column:
-    issues = [F.when(entry["issues"].bitwiseAND(2**bit) > 0, issue) for bit, issue in enumerate(ISSUES)]
-    return fill("{event_id}: {named}", entry, named=F.concat_ws(", ", *issues))
+def _has(status: str) -> Column:
+    return F.col("validation_status") == status

@@ -8,7 +8,7 @@ from railtally.functions.columns import record
 from railtally.functions.dates import days_between, first_day, last_day, period_of
 from railtally.functions.text import or_empty
 from railtally.operators.event_quality import with_event_days
-from railtally.operators.groups import first_rows
+from railtally.operators.response_pieces import event_pieces, of_earliest_response
 from railtally.sources.schemas import columns_of
 from railtally.vocabulary import FESTIVAL, HOLIDAY, LINE_DAY, MONTH, NO_EVENTS, OTHER_CATEGORY
 
@@ -31,21 +31,27 @@ def ingest(responses: DataFrame, holidays: DataFrame, lines: DataFrame) -> DataF
         F.sort_array(F.collect_list(F.struct("holiday_date", "holiday_name"))).alias("holidays")
     )
     months = (
-        first_rows(responses, MONTH, ["fetched_at", "response_id"])
+        of_earliest_response(event_pieces(responses))
         .join(lines, "line_id")
         .join(F.broadcast(month_holidays), "period", "left")
     )
-    entries = F.concat(
-        F.coalesce(F.transform("holidays", _holiday_entry), F.array()),
-        F.coalesce(F.transform(event_items("body"), _item_entry), F.array()),
-    )
-    rows = months.select(*MONTH, "fetched_at", F.posexplode(entries).alias("index", "entry"))
-    numbered = rows.select(
-        *MONTH, (F.col("index") + 1).cast("long").alias("row_no"), "entry.*", F.col("fetched_at").alias("collected_at")
-    )
+    days_off, opening = F.coalesce(F.transform("holidays", _holiday_entry), F.array()), F.col("piece") == 0
+    items = F.coalesce(F.transform(event_items("body"), _item_entry), F.array())
+    entries = F.concat(F.when(opening, days_off).otherwise(F.array()), items)
+    before = F.when(opening, 0).otherwise(F.size(days_off) + F.col("first_index")).alias("before")
+    rows = months.select(*MONTH, "fetched_at", before, F.posexplode(entries).alias("index", "entry"))
+    numbered = rows.selectExpr(*MONTH, "before + index + 1 AS row_no", "entry.*", "fetched_at AS collected_at")
     return numbered.select(*columns_of("city_events"), "validation_status")
 
 
+def failed_months(responses: DataFrame) -> DataFrame:
+    """The months whose calendar holds the holidays alone because their earliest response failed, and why."""
+    error = F.when(event_items("body").isNull(), F.concat_ws(": ", F.lit("The response holds no list"), "error"))
+    earliest = F.min(F.struct("fetched_at", "response_id", error.alias("error"))).alias("earliest")
+    months = event_pieces(responses).where("piece = 0").groupBy(*MONTH).agg(earliest)
+    return months.select(*MONTH, "earliest.response_id", "earliest.error").dropna(subset="error")
+
+
 def listings(events: DataFrame) -> DataFrame:
     """The calendar rows that name an event and a real span of days. Validation marks none of them invalid."""
     return with_event_days(events).where((F.col("title") != "") & (F.col("start_day") <= F.col("end_day")))
@@ -118,7 +124,7 @@ def _holiday_entry(holiday: Column) -> Column:
 
 def _item_entry(item: Column, index: Column) -> Column:
     return record(
-        event_id=F.format_string("EVT_%s_%03d", F.translate("period", "-", ""), index + 1),
+        event_id=F.format_string("EVT_%s_%03d", F.translate("period", "-", ""), F.col("first_index") + index + 1),
         event_title=or_empty(item["colTitle"]),
         start_date=or_empty(item["colSday"]),
         end_date=or_empty(item["colEday"]),

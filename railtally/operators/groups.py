@@ -7,6 +7,7 @@ by group and slice. No task then sees more than a slice. Rows without the column
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, null in the columns that only the others have.
+
+    Aggregating these by a shared key brings the tables together in one shuffle, where joins would need one each.
+    """
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of the groups with more rows than the limit."""
     return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession)).select(*keys)

@@ -7,7 +7,7 @@ from railtally.functions.columns import with_computed
 from railtally.functions.dates import delivered_date, month_of, period_of
 from railtally.functions.numbers import with_count_reading
 from railtally.functions.text import direction_of
-from railtally.operators.delivered_files import best_files, cell_at, with_layout
+from railtally.operators.delivered_files import best_files, cell_at, records_of, with_layout
 from railtally.operators.station_names import resolve_names, with_station_names
 from railtally.sources.scratch import staged
 from railtally.vocabulary import ALIGHTING, MONTH
@@ -20,7 +20,7 @@ def dated_records(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The records of usable candidate files that are dated within their file's period, with the file's layout."""
     layouts = staged(with_layout(files).where("usable").drop("header_cells"))
     records = with_computed(
-        rows.join(layouts, "file_id"),
+        records_of(rows, layouts),
         {"service_date": delivered_date(cell_at("date_position")), "raw_name": cell_at("station_position")},
     )
     return records.where(month_of("service_date") == month_of("as_of_date"))

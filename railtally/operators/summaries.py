@@ -45,12 +45,17 @@ def hourly_summary(hour_months: DataFrame) -> DataFrame:
 
 def peak_hours(hourly: DataFrame) -> DataFrame:
     """The busiest hour of each commuting band in an hourly summary; the earliest of equally busy ones."""
+    return hourly.groupBy(*MONTH).agg(*peak_figures())
+
+
+def peak_figures() -> list[Column]:
+    """The aggregates of `peak_hours`."""
     hour = F.col("hour_of_day")
     peaks = []
     for band, limits in {"morning": MORNING_HOURS, "evening": EVENING_HOURS}.items():
         best = F.max(F.when(hour.between(*limits), F.struct("total_count", -hour, hour)))
         peaks += [best["hour_of_day"].alias(f"{band}_peak_hour"), best["total_count"].alias(f"{band}_peak_count")]
-    return hourly.groupBy(*MONTH).agg(*peaks)
+    return peaks
 
 
 def weekday_summary(line_days: DataFrame) -> DataFrame:

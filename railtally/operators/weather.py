@@ -9,6 +9,7 @@ from railtally.functions.dates import first_day, iso_date, last_day, period_of
 from railtally.functions.numbers import exact, rounded_quotient
 from railtally.functions.weather import condition_name, weather_description, wind_octant
 from railtally.operators.groups import first_rows
+from railtally.operators.response_pieces import of_earliest_response, weather_pieces
 from railtally.sources.schemas import WEATHER_MEASURES
 from railtally.vocabulary import HEAVY_RAIN_MM, LINE_DAY, MONTH, STRONG_WIND, WET_MM
 
@@ -18,16 +19,15 @@ NO_MONTH_WEATHER = "데이터 없음"
 
 
 def is_usable() -> Column:
-    """Whether a response's body holds daily arrays."""
+    """Whether one of the `weather_pieces` holds daily arrays. Those of one response all do, or none."""
     return daily_arrays("body").isNotNull()
 
 
 def ingest(responses: DataFrame) -> DataFrame:
     """The rows of weather_days from each month's earliest usable response. Values aren't checked here."""
-    usable = responses.where(is_usable())
-    earliest = first_rows(usable, MONTH, ["fetched_at", "response_id"])
+    earliest = of_earliest_response(weather_pieces(responses).where(is_usable()))
     daily = F.col("daily")
-    arrays = earliest.select(*MONTH, daily_arrays("body").alias("daily"))
+    arrays = earliest.select(*MONTH, "first_index", daily_arrays("body").alias("daily"))
     days = arrays.select("*", F.posexplode(daily["time"]).alias("index", "time"))
     measures = [
         json_number(F.get(daily[name], "index")).try_cast(data_type).alias(name)
@@ -35,23 +35,22 @@ def ingest(responses: DataFrame) -> DataFrame:
     ]
     return days.select(
         *MONTH,
-        (F.col("index") + 1).cast("long").alias("row_no"),
+        (F.col("first_index") + F.col("index") + 1).alias("row_no"),
         iso_date(F.col("time").try_cast("string")).alias("weather_date"),
         *measures,
     )
 
 
 def attempts(responses: DataFrame) -> DataFrame:
-    """Per month that was asked for: the number of attempts, and whether one of them succeeded."""
-    return responses.groupBy(*MONTH).agg(
-        F.count("*").alias("attempts"), F.bool_or(is_usable()).alias("succeeded")
-    )
+    """Per month that was asked for: the number of attempts, whether one succeeded, and a known fault of any."""
+    figures = F.count_if(F.col("piece") == 0).alias("attempts"), F.bool_or(is_usable()).alias("succeeded")
+    return weather_pieces(responses).groupBy(*MONTH).agg(*figures, F.min("error").alias("error"))
 
 
 def failed_months(responses: DataFrame) -> DataFrame:
     """The months that were asked for but have no usable response, with the number of attempts."""
     failed = attempts(responses).where("NOT succeeded").drop("succeeded")
-    return failed.withColumn("error", F.lit("No response holds usable daily weather"))
+    return failed.withColumn("error", F.concat_ws(": ", F.lit("No response holds usable daily weather"), "error"))
 
 
 def fetch_plan(needed: DataFrame, weather: DataFrame, responses: DataFrame, lines: DataFrame) -> DataFrame:

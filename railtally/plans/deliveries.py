@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.operators import delivered_files, name_suggestions, normalize, ridership_quality, rollups, summaries
-from railtally.operators.documents import without_messages
 from railtally.parallel import side_by_side
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
-from railtally.sources.scratch import checkpointed
+from railtally.sources.published import Scope
+from railtally.sources.scratch import measured, staged
 from railtally.sources.tables import Tables
+from railtally.vocabulary import MONTH
 
 
 def ridership_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +58,12 @@ def ridership_normalize(
     whose header gives no counts.
     """
     tables = Tables(spark, data_dir, period)
-    files = checkpointed(delivered_files.chosen_files(tables.read("ridership_files"), period))
-    outputs = Outputs(spark, output_dir, months=files)
+    chosen = delivered_files.chosen_files(tables.read("ridership_files"), period)
+    files, extent = measured(staged, chosen, **Scope.extent())
+    outputs = Outputs(spark, output_dir, Scope(files.select(*MONTH), **extent))
     counts, _ = side_by_side(
         spark,
-        lambda: outputs.write("hourly_counts.parquet", inputs.delivered_counts(tables, files)),
+        lambda: outputs.write("hourly_counts.parquet", outputs.clustered(inputs.delivered_counts(tables, files))),
         lambda: outputs.write("unusable_files.json", normalize.unusable_files(files)),
     )
     outputs.write("daily_summary.csv", summaries.daily_summary(rollups.line_days(counts)), ["service_date"])
@@ -89,8 +91,9 @@ def ridership_validation(
     tables = Tables(spark, data_dir, period)
     files = tables.read("ridership_files")
     files = delivered_files.chosen_files(files.where(F.col("file_id").isin(*file_ids)) if file_ids else files, period)
-    reports = ridership_quality.file_reports(files, inputs.checked_records(tables, files))
-    return without_messages(Outputs(spark, output_dir).write("ridership_validation.json", reports))
+    reports = ridership_quality.file_reports(files, staged(inputs.checked_records(tables, files))).settled()
+    Outputs(spark, output_dir, reports.figures).write_files({"ridership_validation.json": reports.documents()})
+    return reports.grades().drop("file_error")
 
 
 def ridership_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.operators import event_quality, event_series, events
-from railtally.operators.documents import without_messages
+from railtally.parallel import side_by_side
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
@@ -14,11 +14,19 @@ from railtally.vocabulary import MONTH
 def events_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
 ) -> DataFrame:
-    """Build each month's calendar from the public holidays and the portal's list. Writes city_events.csv."""
+    """Build each month's calendar from the public holidays and the portal's list.
+
+    Writes city_events.csv, and event_errors.json for the months whose response failed.
+    """
     tables = Tables(spark, data_dir, period)
     responses = tables.read("event_responses")
     calendars = events.ingest(responses, tables.read("public_holidays"), tables.read("rail_lines"))
-    written = Outputs(spark, output_dir, months=responses).write("city_events.csv", calendars, ["row_no"])
+    outputs = Outputs(spark, output_dir, months=responses)
+    written, _ = side_by_side(
+        spark,
+        lambda: outputs.write("city_events.csv", calendars, ["row_no"]),
+        lambda: outputs.write("event_errors.json", events.failed_months(responses)),
+    )
     return written.drop("source_url", "collected_at", "validation_status")
 
 
@@ -37,9 +45,10 @@ def events_validation(
 ) -> DataFrame:
     """Grade each month's calendar. Writes the reports with their messages to events_validation.json."""
     tables = Tables(spark, data_dir, period)
-    checked = event_quality.with_status(tables.read("city_events"))
-    reports = event_quality.month_reports(checked, inputs.ridership_months(tables))
-    return without_messages(Outputs(spark, output_dir).write("events_validation.json", reports))
+    checked = checkpointed(event_quality.with_status(tables.read("city_events")).select(*event_quality.VERDICT))
+    reports = event_quality.month_reports(checked, inputs.ridership_months(tables)).settled()
+    Outputs(spark, output_dir, reports.figures).write_files({"events_validation.json": reports.documents()})
+    return event_quality.with_id_lists(reports.grades(), checked)
 
 
 def event_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

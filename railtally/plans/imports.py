@@ -3,9 +3,12 @@
 Each line's files lie below `<data_dir>/line_id=<n>/`. A file arrived when it was last modified, or at
 the time in the name of a folder above it, such as `at=20240905T101500`. It is known by its line, name
 and that time: importing it again changes nothing, wherever the inbox lies, while an edited one is a
-new delivery. Files are only ever read.
+new delivery. Files are only ever read. One that can't be loaded is reported, stops no other, and is
+tried again by the next import.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,39 +18,48 @@ from railtally.parallel import side_by_side
 from railtally.session import tuned
 from railtally.sources.outputs import Outputs
 from railtally.sources.schemas import columns_of
-from railtally.sources.scratch import checkpointed, staged
+from railtally.sources.scratch import staged
 from railtally.sources.store import Store, line_buckets
 from railtally.sources.text_files import list_files, read_lines, read_whole
-from railtally.vocabulary import MONTH
+from railtally.vocabulary import MONTH, UNDATED
 
 RESPONSE_NAME = r"\A([0-9]{4}-(?:0[1-9]|1[0-2]))_(weather|events)\.json\z"
+RESPONSE_TABLES = {"weather": "weather_responses", "events": "event_responses"}
 
 
 def ridership_csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the new CSV files below `<data_dir>/line_id=<n>/` into the tables ridership_files and ridership_rows.
 
-    Cells stay as they are written, and records keep their own number of them. Empty lines aren't records,
-    and a file without any has a null header. A file that ends inside quotes was cut off: it is listed in
-    unreadable_files.json instead. Returns the files that were new, each with its error, if any.
+    Every name that ends in .csv loads. Cells stay as they are written, and records keep their own number of
+    them. Empty lines aren't records, and a file without any has a null header. A file that can't be opened,
+    isn't UTF-8, ends inside quotes or belongs to no line is listed in unreadable_files.json instead. Returns
+    the files that were new, each with its error, if any.
     """
     outputs = Outputs(tuned(spark), output_dir)
     loaded = outputs.store("ridership_files.parquet")
-    files = _arrived(list_files(spark, data_dir, "*.csv"), "file_id", "received_at")
-    files = _not_in(loaded, files, "file_id").withColumn("period", filing_period(date_in_file_name("file_name")))
-    records = csv_records.raw_records(read_lines(spark, data_dir, "*.csv", only=files))
-    errors = records.where("cut_off").select("path", F.lit("The file ends inside quotes").alias("error"))
-    files = staged(files.join(csv_records.headers(records), "path", "left").join(errors, "path", "left"))
+    files = _arrived(list_files(spark, [data_dir], ".csv"), "file_id", "received_at")
+    files = _not_in([loaded], files, "file_id").withColumn("period", filing_period(date_in_file_name("file_name")))
+    lines = read_lines(files)
+    records = csv_records.raw_records(lines)
+    cut_off = records.where("cut_off").select("path", F.lit("The file ends inside quotes"))
+    files = _with_errors(files, lines.select("path", "error").union(cut_off))
+    files = staged(files.join(csv_records.headers(records), "path", "left"))
 
-    def add(store: Store, rows: DataFrame, columns: list[str]) -> None:
-        store.replace(files.select(*MONTH, "file_id"), rows.select(*dict.fromkeys([*columns, *MONTH])))
+    def add(store: Store, rows: DataFrame, columns: list[str], keys: list[str]) -> None:
+        store.replace(files.select(*keys, "file_id"), rows.select(*dict.fromkeys([*columns, *MONTH])))
 
     readable, unreadable = files.where("error IS NULL"), files.where("error IS NOT NULL")
     rows = records.where("row_no > 1").join(readable, "path")
     described = [*columns_of("ridership_files"), "error"]
+    # With a folder for each file, a job reads the records of the files that it has chosen and no others.
+    by_file = outputs.store("ridership_rows.parquet", buckets=line_buckets(spark), split_by=["file_id"])
+    side_by_side(
+        spark,
+        partial(add, by_file, rows, columns_of("ridership_rows"), MONTH),
+        partial(add, outputs.store("unreadable_files.json"), unreadable, [*described, "path"], ["period"]),
+    )
     # The files go last: one is never listed before its records are there, and after a stop it is still new.
-    add(outputs.store("ridership_rows.parquet", buckets=line_buckets(spark)), rows, columns_of("ridership_rows"))
-    add(outputs.store("unreadable_files.json"), unreadable, described)
-    add(loaded, readable, columns_of("ridership_files"))
+    add(loaded, readable, columns_of("ridership_files"), ["period"])
     return files.select(*described)
 
 
@@ -56,39 +68,60 @@ def response_json_import(spark: SparkSession, data_dir: str, output_dir: str | N
 
     A response is named by its period and kind, as 2024-06_weather.json or 2024-06_events.json. Its text
     is kept as it is, also if it is no JSON, and an empty file has a null body. Only a bare list of
-    events is wrapped, into the form that the portal sends. Returns the files that were new.
+    events is wrapped, into the form that the portal sends. A file that can't be read is listed in
+    unreadable_responses.json instead. Returns the files that were new, each with its error, if any.
     """
     outputs, text = Outputs(tuned(spark), output_dir), F.col("text")
-    named = {part: F.regexp_extract("file_name", RESPONSE_NAME, group) for part, group in [("period", 1), ("kind", 2)]}
-    found = _arrived(list_files(spark, data_dir, "*.json"), "response_id", "fetched_at").withColumns(named)
-    wrapped = F.when(text.startswith("["), F.concat(F.lit('{"list":'), text, F.lit("}"))).otherwise(text)
-
-    def load(kind: str, table: str) -> DataFrame:
-        store = outputs.store(f"{table}.parquet")
-        files = _not_in(store, found.where(F.col("kind") == kind), "response_id")
-        responses = files.join(read_whole(spark, data_dir, "*.json", only=files), "path", "left")
-        responses = responses.withColumn("body", wrapped if kind == "events" else text)
-        store.replace(files.select("period", "response_id"), responses.select(*columns_of(table)))
-        return files.select("kind", "response_id", *MONTH, "fetched_at")
-
-    weather, events = side_by_side(
-        spark, lambda: load("weather", "weather_responses"), lambda: load("events", "event_responses")
-    )
-    return weather.union(events)
+    stores = {kind: outputs.store(f"{table}.parquet") for kind, table in RESPONSE_TABLES.items()}
+    period, kind = (F.nullif(F.regexp_extract("file_name", RESPONSE_NAME, group), F.lit("")) for group in (1, 2))
+    found = _arrived(list_files(spark, [data_dir], ".json"), "response_id", "fetched_at")
+    found = found.withColumns({"period": F.coalesce(period, F.lit(UNDATED)), "kind": kind})
+    # A row without a name is a folder that couldn't be listed.
+    files = _not_in(list(stores.values()), found.where("kind IS NOT NULL OR file_name = ''"), "response_id")
+    texts = read_whole(files)
+    files = staged(_with_errors(files, texts))
+    bare_list = (F.col("kind") == "events") & text.startswith("[")
+    body = F.when(bare_list, F.concat(F.lit('{"list":'), text, F.lit("}"))).otherwise(text)
+    described = ["kind", "response_id", *MONTH, "fetched_at", "error"]
+
+    def load(kind: str) -> None:
+        new = files.where((F.col("kind") == kind) & F.col("error").isNull())
+        responses = new.join(texts.select("path", "text"), "path", "left").withColumn("body", body)
+        stores[kind].replace(new.select("period", "response_id"), responses.select(*columns_of(RESPONSE_TABLES[kind])))
+
+    def report() -> None:
+        unreadable = files.where("error IS NOT NULL").select(*described, "path")
+        outputs.store("unreadable_responses.json").replace(files.select("period", "response_id"), unreadable)
+
+    side_by_side(spark, report, *[partial(load, kind) for kind in stores])
+    return files.select(*described)
 
 
-def _arrived(listed: DataFrame, id_column: str, time_column: str) -> DataFrame:
-    """An id, line_id, file_name, time of arrival and path for each delivery among the listed files."""
-    misplaced = F.raise_error(F.concat(F.lit("A file lies in no folder named line_id=<n>: "), "path"))
-    line = F.coalesce(F.regexp_substr("path", F.lit("(?<=/line_id=)-?[0-9]+(?=/)")), misplaced)
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+def _arrived(manifest: DataFrame, id_column: str, time_column: str) -> DataFrame:
+    """An id, line_id, file_name and time of arrival for each delivery in a manifest, with its path, size and error."""
+    line = F.regexp_substr("path", F.lit("(?<=/line_id=)-?[0-9]+(?=/)")).try_cast("long")
+    name = F.substring_index("path", "/", -1)
     stated = F.regexp_substr("path", F.lit("(?<=/at=)[0-9]{8}T[0-9]{6}(?=/)"))
-    modified = F.col("modified_at").cast("timestamp_ntz")
-    time = F.coalesce(F.to_timestamp_ntz(stated, F.lit("yyyyMMdd'T'HHmmss")), modified)
-    deliveries = listed.groupBy(line.cast("long").alias("line_id"), name.alias("file_name"), time.alias(time_column))
-    identity = F.xxhash64("line_id", "file_name", time_column)
-    return deliveries.agg(F.min("path").alias("path")).withColumn(id_column, identity)
+    written_out = F.regexp_replace(stated, "(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+    time = F.nvl2(stated, written_out.try_cast("timestamp_ntz"), F.col("modified_at").cast("timestamp_ntz"))
+    error = F.coalesce(
+        "error",
+        F.when(line.isNull(), "The file lies in no folder named line_id=<n>"),
+        F.when(time.isNull(), "The file's folder names no real time"),
+    )
+    deliveries = manifest.groupBy(line.alias("line_id"), name.alias("file_name"), time.alias(time_column))
+    copies = deliveries.agg(F.min(F.struct(error.alias("error"), "path", "size")).alias("best"))
+    identity = F.xxhash64("line_id", "file_name", time_column).alias(id_column)
+    return copies.select(identity, "line_id", "file_name", time_column, "best.*")
+
+
+def _not_in(stores: list[Store], files: DataFrame, id_column: str) -> DataFrame:
+    for store in filter(Store.exists, stores):
+        files = files.join(store.read(), id_column, "left_anti")
+    return staged(files)
 
 
-def _not_in(store: Store, files: DataFrame, id_column: str) -> DataFrame:
-    return checkpointed(files.join(store.read(), id_column, "left_anti") if store.exists() else files)
+def _with_errors(files: DataFrame, read: DataFrame) -> DataFrame:
+    """Give each file that has no error yet one of those that arose when it was read."""
+    errors = read.where("error IS NOT NULL").groupBy("path").agg(F.min("error").alias("read_error"))
+    return files.join(errors, "path", "left").withColumn("error", F.coalesce("error", "read_error")).drop("read_error")

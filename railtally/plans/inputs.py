@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from railtally.operators import anomalies, effects, normalize, ridership_quality, rollups, stations, summaries
+from railtally.operators.delivered_files import records_of
 from railtally.sources.scratch import checkpointed, staged
 from railtally.sources.tables import Tables
 from railtally.sources.weather_codes import standard_weather_codes
 
-# Up to this many file ids are named to the scan, so that it can skip the rest of the history unread.
+# Up to this many file ids are named to the scan, so that it can skip records even of a table without file folders.
 MAX_NAMED_FILES = 1000
 
 
@@ -21,7 +22,7 @@ def rows_of_files(tables: Tables, files: DataFrame) -> DataFrame:
     named = [row.file_id for row in ids.limit(MAX_NAMED_FILES + 1).collect()]
     if len(named) <= MAX_NAMED_FILES:
         return staged(rows.where(rows["file_id"].isin(named)))
-    return staged(rows.join(ids, "file_id", "left_semi"))
+    return staged(records_of(rows, staged(ids), "left_semi"))
 
 
 def delivered_counts(tables: Tables, files: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import named
 from railtally.functions.numbers import exact
 from railtally.operators import (
     anomalies,
@@ -15,17 +16,23 @@ from railtally.operators import (
     event_quality,
     events,
     normalize,
+    pages,
     ridership_quality,
+    rollups,
     station_names,
     summaries,
     weather,
     weather_quality,
 )
+from railtally.operators.groups import stacked
+from railtally.operators.quality_reports import QualityReports, context_documents
+from railtally.operators.response_pieces import weather_pieces
 from railtally.parallel import side_by_side
-from railtally.plans import inputs, reports
-from railtally.sources.formats import periods_in
+from railtally.plans import imports, inputs, publication, reports
+from railtally.plans.publication import Report
 from railtally.sources.outputs import Outputs
-from railtally.sources.scratch import checkpointed
+from railtally.sources.published import Scope
+from railtally.sources.scratch import checkpointed, measured, staged
 from railtally.sources.store import Store
 from railtally.sources.tables import Tables
 from railtally.vocabulary import MONTH
@@ -33,16 +40,59 @@ from railtally.vocabulary import MONTH
 # What must be in place for a month to count as finished.
 ESSENTIAL_TABLES = ("hourly_counts.parquet", "report_data.json", "external_context.json")
 
+SETTINGS = ("stations", "rail_lines", "public_holidays")
+
 # The deliveries that a month's outcome follows from.
 SOURCES = ["file_id", "weather_response_id", "event_response_id"]
 
-# Beyond this many riders in a month, averages in tenths no longer fit a bigint.
-GREATEST_TOTAL = 2**63 // 10
+# The table of each quality report, by its section of the external context.
+REPORT_TABLES = {
+    "ridership_validation": "ridership_validation.json",
+    "event_validation": "events_validation.json",
+    "weather_validation": "weather_validation.json",
+}
+
+GREATEST_TOTAL = 2**63 - 1
 
 
 class Published(NamedTuple):
-    totals: DataFrame
-    report: reports.Report
+    outcomes: DataFrame
+    report: Report
+
+
+def end_to_end_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: str | None = None,
+    settings_dir: str | None = None,
+    responses_dir: str | None = None,
+) -> DataFrame:
+    """Take the raw CSV and JSON files in an inbox all the way to each month's charts, brief, narrative and page.
+
+    New files are loaded into the output folder as the two imports do, and all files loaded there are the
+    deliveries. Of a month's equally recent files, the one with the greatest name is chosen. The settings tables
+    and the responses lie in the inbox too, unless their folders are given. Neither an unreadable file nor a failing
+    month stops the others. Returns each month's outcome and file, and the key figures of a finished one as its
+    written files give them.
+    """
+    settings, folder = Tables(spark, settings_dir or data_dir, period), Outputs(spark, output_dir).folder
+    given = dict(zip(SETTINGS, settings.read_all(*SETTINGS)), weather_codes=inputs.weather_codes(settings))
+    side_by_side(
+        spark,
+        partial(imports.ridership_csv_import, spark, data_dir, folder),
+        partial(imports.response_json_import, spark, responses_dir or data_dir, folder),
+    )
+
+    tables = Tables(spark, folder, period).replacing(**given)
+    outcomes = staged(_publish(tables, folder, _delivered_months(tables, "file_name"), with_texts=True).outcomes)
+    done = outcomes.where("outcome = 'done'")
+    shown = pages.shown(Outputs(spark, folder, done).read_lines("pages")).join(tables.read("external_context"), MONTH)
+    return outcomes.select(*MONTH, "outcome", "file_name").join(shown, MONTH, "left").select(
+        *[*MONTH, "outcome", "file_name", "total_ridership", "daily_average_ridership", "top_station"],
+        *["morning_peak_hour", "evening_peak_hour", "surge_count", "drop_count", "weather_summary.total_precipitation"],
+        *[*named(documents.statuses()), "chart_points", "executive_summary"],
+    )
 
 
 def monthly_report_run(
@@ -55,15 +105,12 @@ def monthly_report_run(
     """Check the delivered ridership, weather and events, and publish every month's tables and documents.
 
     A month needs a usable ridership file and usable weather; quality findings never stop it. Running
-    again replaces just the months that are processed. `with_texts` goes on to write the narrative, the
-    writer's brief and the web page of each report; a folder that already has such texts always gets
-    them, so that none outlives its figures. Returns one row of key figures per report.
+    again replaces just the months that are processed. `with_texts` goes on to write the charts, brief,
+    narrative and web page of each report; a folder that already has any of these always gets them, so
+    that none outlives its figures. Returns one row of key figures per report.
     """
     tables = Tables(spark, data_dir, period)
-    months = checkpointed(_delivered_months(tables))
-    if period and months.where("file_id IS NOT NULL").isEmpty():
-        raise FileNotFoundError(f"No ridership file has been delivered for {period}")
-    report = _publish(tables, Outputs(spark, output_dir).folder, months, with_texts).report
+    report = _publish(tables, Outputs(spark, output_dir).folder, _delivered_months(tables), with_texts).report
     return documents.overview(report.report_data, report.external_context)
 
 
@@ -79,124 +126,142 @@ def monthly_report_backfill(
     Work goes in steps of several periods. A step ends by recording its outcomes in the store
     report_outcomes.parquet, so a stop loses one step at most. The next run skips finished months,
     unless they would now use another file or response, and takes up the failed ones whose deliveries
-    have changed. A month whose counts can't be added up is 'too_large'. `max_steps` ends a run early.
+    have changed. A month whose riders don't fit a bigint is 'too_large'. `max_steps` ends a run early.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     ledger = outputs.store("report_outcomes.parquet")
-    pending = checkpointed(_unfinished(_delivered_months(tables), ledger, outputs))
-    periods = periods_in(pending)
+    unfinished = _unfinished(_delivered_months(tables), ledger, outputs)
+    pending, found = measured(staged, unfinished, periods=F.collect_set("period"))
+    periods = sorted(found["periods"])
     steps = [periods[start : start + periods_per_step] for start in range(0, len(periods), periods_per_step)]
     if not steps and not ledger.exists():
         steps = [[]]
     for step in steps[:max_steps]:
         months = pending.where(F.col("period").isin(step))
         published = _publish(tables.within(step), outputs.folder, months)
-        ledger.replace(months.select(*MONTH), _outcomes(months, published.totals))
+        ledger.replace(months.select(*MONTH), published.outcomes.drop("file_name"))
     return ledger.read().select(*MONTH, "outcome", "file_id", "fact_rows", "total_ridership")
 
 
-def _delivered_months(tables: Tables) -> DataFrame:
-    """Each month with any delivery: its `SOURCES`, and the obstacle, if any, that is known up front."""
-
-    def earliest(responses: DataFrame, name: str, counts: Column) -> DataFrame:
-        first = F.min(F.when(counts, F.struct("fetched_at", "response_id")))
-        return responses.groupBy(*MONTH).agg(first["response_id"].alias(name))
-
-    files = delivered_files.with_layout(delivered_files.chosen_files(tables.read("ridership_files"), tables.period))
-    usable_weather = earliest(tables.read("weather_responses"), "weather_response_id", weather.is_usable())
+def _delivered_months(tables: Tables, tie_break: str = "file_id") -> DataFrame:
+    """Each month with any delivery: its chosen file, its `SOURCES`, and the obstacle, if any, known up front."""
+    files = delivered_files.with_layout(delivered_files.candidate_files(tables.read("ridership_files")))
+    described = [*delivered_files.precedence(tie_break), "file_id", "file_name", "header_cells", "usable"]
+    arrival, fetched = F.struct("fetched_at", "response_id"), weather_pieces(tables.read("weather_responses"))
+    deliveries = stacked(
+        files.select(*MONTH, F.struct(*dict.fromkeys(described)).alias("file")),
+        fetched.select(*MONTH, F.when(weather.is_usable(), arrival).alias("sky")),
+        tables.optional("event_responses").select(*MONTH, arrival.alias("portal")),
+    )
+    months = deliveries.groupBy(*MONTH).agg(
+        F.max("file").alias("file"),
+        F.min("sky")["response_id"].alias("weather_response_id"),
+        F.min("portal")["response_id"].alias("event_response_id"),
+    )
     obstacle = (
-        F.when(F.col("file_id").isNull(), "no_file")
+        F.when(F.col("file").isNull(), "no_file")
         .when(F.col("weather_response_id").isNull(), "no_weather")
-        .when(~F.col("usable"), "bad_header")
-    )
-    return (
-        files.join(usable_weather, MONTH, "full")
-        .join(earliest(tables.optional("event_responses"), "event_response_id", F.lit(True)), MONTH, "full")
-        .select(*MONTH, *SOURCES, obstacle.alias("obstacle"))
+        .when(~F.col("file.usable"), "bad_header")
     )
+    return months.select("*", "file.*", obstacle.alias("obstacle")).drop("file", "usable")
 
 
 def _unfinished(months: DataFrame, ledger: Store, outputs: Outputs) -> DataFrame:
-    """The months whose recorded outcome is missing or no longer follows from the deliveries."""
+    """The months whose recorded outcome is missing, no longer follows from the deliveries, or has lost its files."""
     if not ledger.exists():
         return months
-    # A stop while Spark swaps a period's folder can take the finished months of other lines with it.
     intact = set.intersection(*[set(outputs.periods(table)) for table in ESSENTIAL_TABLES])
     standing = ledger.read().where((F.col("outcome") != "done") | F.col("period").isin(sorted(intact)))
     obstacle = F.when(~F.col("outcome").isin("done", "no_rows", "too_large"), F.col("outcome"))
-    return months.subtract(standing.select(*MONTH, *SOURCES, obstacle))
+    basis = F.struct(*SOURCES, "obstacle").alias("basis")
+    standing = standing.withColumn("obstacle", obstacle).select(*MONTH, basis)
+    return months.select("*", basis).join(standing, [*MONTH, "basis"], "left_anti").drop("basis")
 
 
-def _outcomes(months: DataFrame, totals: DataFrame) -> DataFrame:
-    counted = F.when(F.col("too_large"), "too_large").when(~F.col("too_large"), "done").otherwise("no_rows")
-    outcomes = months.join(totals, MONTH, "left").withColumn("outcome", F.coalesce("obstacle", counted))
-    return outcomes.drop("obstacle", "too_large")
-
-
-def _publish(tables: Tables, output_dir: str, months: DataFrame, with_texts: bool = False) -> Published:
+def _publish(tables: Tables, output_dir: str, delivered: DataFrame, with_texts: bool = False) -> Published:
     """Write the tables of the given `_delivered_months`. Each stage builds on what the one before it wrote.
 
     A month that still waits for its file or its weather keeps whatever was published for it. One whose
     chosen file is unusable loses its report, since no earlier file may stand in.
     """
-    months = months.where("obstacle IS NULL OR obstacle = 'bad_header'")
-    spark, keys = tables.spark, months.select(*MONTH)
-    outputs = Outputs(spark, output_dir, keys)
-    write = outputs.write
+    spark, processed = tables.spark, F.expr("obstacle IS NULL OR obstacle = 'bad_header'")
+    delivered, extent = measured(staged, delivered, files=F.count("file_id"), **Scope.extent(processed))
+    if not extent.pop("files") and tables.period:
+        raise FileNotFoundError(f"No ridership file has been delivered for {tables.period}")
+    months = delivered.where(processed)
+    keys = months.select(*MONTH)
+    outputs = Outputs(spark, output_dir, Scope(keys, **extent))
     lines, holidays, codes = *tables.read_all("rail_lines", "public_holidays"), inputs.weather_codes(tables)
 
-    def daily_weather() -> tuple[DataFrame, DataFrame]:
-        fetched = checkpointed(weather.ingest(tables.read("weather_responses").join(keys, MONTH, "left_semi")))
-        write("weather_days.csv", fetched, ["row_no"])
-        return fetched, write("weather_validation.json", weather_quality.month_reports(fetched, keys))
+    def daily_weather() -> DataFrame:
+        fetched = weather.ingest(tables.read("weather_responses").join(keys, MONTH, "left_semi"))
+        return outputs.write("weather_days.csv", fetched, ["row_no"])
 
-    def calendars() -> tuple[DataFrame, DataFrame]:
+    def calendars() -> DataFrame:
         responses = tables.optional("event_responses").join(keys, MONTH, "left_semi")
         checked = checkpointed(event_quality.validated(checkpointed(events.ingest(responses, holidays, lines)), lines))
-        write("city_events.csv", checked.drop("issues"), ["row_no"])
-        return checked, write("events_validation.json", event_quality.month_reports(checked, keys))
+        outputs.write("city_events.csv", checked.drop("issues"), ["row_no"])
+        return checked
 
-    (totals, summed, file_reports), (weather_days, weather_reports), (city_events, event_reports) = side_by_side(
+    (sums, too_large, file_reports), weather_days, city_events = side_by_side(
         spark, partial(_publish_ridership, tables, outputs, months), daily_weather, calendars
     )
 
     def report_data() -> tuple[DataFrame, ...]:
-        classified = anomalies.classified_days(summed.daily_summary, holidays)
-        day_context = effects.day_context(classified, weather_days, codes, city_events)
-        days, stations, hourly, weekdays, day_context = side_by_side(
-            spark,
-            partial(write, "daily_summary.csv", summed.daily_summary, ["service_date"]),
-            partial(write, "station_summary.csv", summed.station_summary, ["station_rank"]),
-            partial(write, "hourly_summary.csv", summed.hourly_summary, ["hour_of_day"]),
-            partial(write, "weekday_summary.csv", summed.weekday_summary, ["weekday"]),
-            partial(write, "day_context.csv", day_context, ["service_date"]),
+        classified = anomalies.classified_days(sums.line_days, holidays)
+        days, stations, hourly, weekdays, day_context = publication.write_summaries(
+            outputs,
+            **reports.summarize(sums, tables.read("stations"))._asdict(),
+            day_context=effects.day_context(classified, weather_days, codes, city_events),
         )
         figures = documents.report_data(summaries.monthly_kpis(days, holidays), stations, hourly, weekdays, day_context)
-        return write("report_data.json", figures), stations, hourly, day_context
+        return outputs.write("report_data.json", figures), stations, hourly, day_context
 
     def external_context() -> DataFrame:
-        reported = summaries.months_of(summed.daily_summary)
-        sections = {
-            "weather_summary": weather.monthly_summary(weather_days, codes, reported),
+        checks = {
             "ridership_validation": file_reports,
-            "event_validation": event_reports,
-            "weather_validation": weather_reports,
+            "event_validation": event_quality.month_reports(city_events, keys),
+            "weather_validation": weather_quality.month_reports(weather_days, keys),
         }
-        return write("external_context.json", documents.external_context(reported, **sections))
+        return _write_contexts(outputs, sums.line_days, weather.monthly_summary(weather_days, codes, keys), checks)
 
     (figures, *details), contexts = side_by_side(spark, report_data, external_context)
-    report = reports.Report(figures, contexts, *details)
-    reports.write_texts(outputs, report, only_existing=not with_texts)
-    return Published(totals, report)
+    report = Report(figures, contexts, *details)
+    if with_texts or publication.has_renderings(outputs):
+        publication.render(outputs, report, report.digests())
+    return Published(_outcomes(delivered, sums.line_days, too_large), report)
+
+
+def _write_contexts(
+    outputs: Outputs, reported: DataFrame, month_weather: DataFrame, checks: dict[str, QualityReports]
+) -> DataFrame:
+    """Write the quality reports of all processed months and the external context of the `reported` ones."""
+    sections = {"weather_summary": month_weather} | {name: check.figures for name, check in checks.items()}
+    graded = checkpointed(documents.nested(reported, **sections))
+    checks = {name: check._replace(figures=documents.section(graded, name)) for name, check in checks.items()}
+    contexts = graded.where("listed").drop("listed")
+    whole = context_documents(contexts, {name: check.findings(check.figures) for name, check in checks.items()})
+    alone = {REPORT_TABLES[name]: check.documents() for name, check in checks.items()}
+    outputs.write_files({"external_context.json": whole, **alone})
+    return contexts
+
+
+def _outcomes(delivered: DataFrame, line_days: DataFrame, too_large: DataFrame) -> DataFrame:
+    done = {"ending": F.lit("done"), "fact_rows": F.sum("row_count"), "total_ridership": F.sum("riders")}
+    counted = stacked(line_days.groupBy(*MONTH).agg(*named(done)), too_large.withColumn("ending", F.lit("too_large")))
+    outcome = F.coalesce("obstacle", "ending", F.lit("no_rows")).alias("outcome")
+    months = delivered.join(counted, MONTH, "left")
+    return months.select(*MONTH, *SOURCES, "fact_rows", "total_ridership", outcome, "file_name")
 
 
 def _publish_ridership(
-    tables: Tables, outputs: Outputs, months: DataFrame
-) -> tuple[DataFrame, reports.Summaries, DataFrame]:
-    """The months' totals, summaries and quality reports. Records are scanned, and names resolved, once for all."""
-    stations = tables.read("stations")
-    files = delivered_files.candidate_files(tables.read("ridership_files")).join(months, [*MONTH, "file_id"])
-    rows = inputs.rows_of_files(tables, months)
+    tables: Tables, outputs: Outputs, files: DataFrame
+) -> tuple[rollups.Rollups, DataFrame, QualityReports]:
+    """The sums of the files' counts, the months too large to add up, and the quality reports.
+
+    Records are scanned, and names resolved, once for all of these.
+    """
+    stations, rows = tables.read("stations"), inputs.rows_of_files(tables, files)
     to_count, to_check = side_by_side(
         tables.spark,
         partial(normalize.dated_records, files, rows),
@@ -204,30 +269,33 @@ def _publish_ridership(
     )
     spellings = station_names.spelling_table(stations, to_count, to_check)
 
-    def count() -> tuple[DataFrame, reports.Summaries]:
-        counts, totals = _write_counts(outputs, normalize.long_counts(to_count, stations, spellings).drop("file_id"))
-        return totals, reports.summarize(counts, stations)
+    def count() -> tuple[rollups.Rollups, DataFrame]:
+        counts, too_large = _write_counts(outputs, normalize.long_counts(to_count, stations, spellings).drop("file_id"))
+        return rollups.report_rollups(counts), too_large
 
-    def check() -> DataFrame:
-        checked = ridership_quality.checked_records(to_check, stations, spellings)
-        return outputs.write("ridership_validation.json", ridership_quality.file_reports(files, checked))
+    def check() -> QualityReports:
+        checked = staged(ridership_quality.checked_records(to_check, stations, spellings))
+        return ridership_quality.file_reports(files, checked)
 
     counted, file_reports = side_by_side(tables.spark, count, check)
     return *counted, file_reports
 
 
 def _write_counts(outputs: Outputs, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The written counts and their totals. Months too large to add up are listed in count_errors.json instead."""
-    written = outputs.write("hourly_counts.parquet", counts)
-    total = F.sum(exact("riders"))
-    fits = total <= GREATEST_TOTAL
-    figures = F.when(fits, F.count("*")).alias("fact_rows"), F.when(fits, total).cast("long").alias("total_ridership")
-    totals = checkpointed(written.groupBy(*MONTH).agg(*figures, (~fits).alias("too_large")))
-
-    failed = totals.where("too_large").select(*MONTH)
-    any_failed = not failed.isEmpty()
+    """The written counts, and the months too large to add up, which are listed in count_errors.json instead.
+
+    The riders of all months are added up during the write. Only if that sum comes near the limit can any one
+    month exceed it, and only then are the months looked at.
+    """
+    write = partial(outputs.write, "hourly_counts.parquet")
+    written, seen = measured(write, outputs.clustered(counts), riders=F.sum(F.col("riders").cast("double")))
+    failed, any_failed = outputs.scope.months.limit(0), False
+    if (seen["riders"] or 0) > GREATEST_TOTAL / 2:
+        totals = written.groupBy(*MONTH).agg(F.sum(exact("riders")).alias("total"))
+        failed, seen = measured(staged, totals.where(F.col("total") > GREATEST_TOTAL).drop("total"), n=F.count("*"))
+        any_failed = seen["n"] > 0
     if any_failed or outputs.periods("count_errors.json"):
         outputs.write("count_errors.json", failed.withColumn("error", F.lit("The counts are too large to add up")))
     if any_failed:
-        written = outputs.write("hourly_counts.parquet", counts.join(failed, MONTH, "left_anti"))
-    return written, totals
+        written = write(outputs.clustered(counts.join(failed, MONTH, "left_anti")))
+    return written, failed

@@ -8,7 +8,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtally.operators import (
     chart_images,
@@ -26,14 +25,18 @@ from railtally.operators import (
     weather,
     weather_quality,
 )
+from railtally.operators.quality_reports import context_documents
 from railtally.parallel import side_by_side
-from railtally.plans import inputs
-from railtally.sources.formats import periods_in
+from railtally.plans import inputs, publication
+from railtally.plans.publication import Report
 from railtally.sources.outputs import Outputs
-from railtally.sources.scratch import checkpointed
+from railtally.sources.scratch import checkpointed, staged
 from railtally.sources.tables import Tables
 from railtally.vocabulary import MONTH
 
+# The findings of each quality report in an external context, by the name of its section.
+Findings = dict[str, DataFrame]
+
 
 class Summaries(NamedTuple):
     daily_summary: DataFrame
@@ -42,43 +45,28 @@ class Summaries(NamedTuple):
     weekday_summary: DataFrame
 
 
-class Report(NamedTuple):
-    """The tables that a month's texts and page are made from."""
-
-    report_data: DataFrame
-    external_context: DataFrame
-    station_summary: DataFrame
-    hourly_summary: DataFrame
-    day_context: DataFrame
-
-    def narrated(self) -> DataFrame:
-        return prose.with_narrative(self.report_data, self.external_context)
-
-    def pages(self, narrated: DataFrame) -> DataFrame:
-        return pages.report_pages(narrated, self.station_summary, self.hourly_summary, self.day_context)
-
-
-def summarize(counts: DataFrame, station_list: DataFrame) -> Summaries:
+def summarize(sums: rollups.Rollups, station_list: DataFrame) -> Summaries:
     """The four summaries from one pass over the counts."""
-    line_days, station_months, hour_months = rollups.report_rollups(counts)
     return Summaries(
-        summaries.daily_summary(line_days),
-        stations.station_summary(stations.ranked_stations(station_months, station_list)),
-        summaries.hourly_summary(hour_months),
-        summaries.weekday_summary(line_days),
+        summaries.daily_summary(sums.line_days),
+        stations.station_summary(stations.ranked_stations(sums.station_months, station_list)),
+        summaries.hourly_summary(sums.hour_months),
+        summaries.weekday_summary(sums.line_days),
     )
 
 
-def write_texts(outputs: Outputs, report: Report, only_existing: bool) -> None:
-    """Write the narratives, briefs and pages of the processed months, or only those kinds that the folder has."""
-    both = report.report_data, report.external_context
-    writers = {
-        "report_narrative.json": lambda name: outputs.write(name, prose.narrative(*both)),
-        "writer_brief.json": lambda name: outputs.write(name, prose.writer_brief(*both)),
-        "pages": lambda name: outputs.write_files(name, report.pages(report.narrated()), "htm"),
-    }
-    due = [partial(write, name) for name, write in writers.items() if not only_existing or outputs.periods(name)]
-    side_by_side(outputs.spark, *due)
+def derived_report(tables: Tables) -> tuple[Report, Findings]:
+    """The report of every month with stored counts, computed but not yet written."""
+    days, station_summary, hourly, weekdays = _summaries(tables)
+
+    def figures() -> list[DataFrame]:
+        details = station_summary, hourly, inputs.day_context(tables, days)
+        details = side_by_side(tables.spark, *[partial(checkpointed, table) for table in details])
+        return [checkpointed(_report_data(tables, Summaries(days, *details[:2], weekdays), details[2])), *details]
+
+    surroundings = partial(_external_context, tables, summaries.months_of(days))
+    (data, *details), (contexts, findings) = side_by_side(tables.spark, figures, surroundings)
+    return Report(data, contexts, *details), findings
 
 
 def chart_series(
@@ -99,20 +87,18 @@ def report_chart_files(
 ) -> DataFrame:
     """Draw each month's station, hour, weekday and day chart as SVG files below charts/, and list them.
 
-    The charts are drawn from written summaries; without `from_summaries` those are written first.
+    The charts are drawn from written summaries; without `from_summaries` those are written first. Returns
+    each chart's file, within the output folder, and the number of points that it draws.
     """
     tables, outputs = Tables(spark, data_dir, period), Outputs(spark, output_dir)
     if from_summaries:
         days, *others = tables.read_all(*Summaries._fields)
     else:
-        orders = ["service_date"], ["station_rank"], ["hour_of_day"], ["weekday"]
-        names = [f"{name}.csv" for name in Summaries._fields]
-        writes = [partial(outputs.write, *table) for table in zip(names, _summaries(tables), orders)]
-        days, *others = side_by_side(spark, *writes)
+        days, *others = publication.write_summaries(outputs, **_summaries(tables)._asdict())
     points = charts.chart_series(*others, weather.with_rain(days, tables.optional("weather_days")))
-    images = checkpointed(chart_images.draw(points))
-    outputs.write_files("charts", images.drop("point_count"), "svg")
-    return images
+    outputs = outputs.over(days)
+    outputs.write_files({"charts": chart_images.chart_files(checkpointed(chart_images.marks(points)))})
+    return chart_images.drawn(outputs.read_lines("charts"))
 
 
 def report_data(
@@ -129,11 +115,13 @@ def external_context(
 ) -> DataFrame:
     """Gather each stored month's weather summary and quality reports into one document. Writes external_context.json.
 
-    The ridership report is null for a month without a delivered file.
+    The ridership report is null for a month without a delivered file. The written reports have all their
+    messages; the returned ones have their status and counts.
     """
     tables = Tables(spark, data_dir, period)
-    contexts = _external_context(tables, checkpointed(inputs.ridership_months(tables)))
-    return Outputs(spark, output_dir).write("external_context.json", contexts)
+    contexts, findings = _external_context(tables, inputs.ridership_months(tables))
+    Outputs(spark, output_dir, contexts).write_files({"external_context.json": context_documents(contexts, findings)})
+    return contexts
 
 
 def narrative_facts(
@@ -152,7 +140,7 @@ def report_narrative(
     period: str | None = None,
     from_summaries: bool = False,
 ) -> DataFrame:
-    """Word each month's report in eight Korean sections. Writes report_narrative.json."""
+    """Word each month's report by rule, in eight Korean sections. Writes report_narrative.json."""
     texts = prose.narrative(*_documents(Tables(spark, data_dir, period), from_summaries))
     return Outputs(spark, output_dir).write("report_narrative.json", texts)
 
@@ -176,12 +164,14 @@ def report_pages(
     period: str | None = None,
     from_summaries: bool = False,
 ) -> DataFrame:
-    """Present each month's figures, bar charts, quality reports and narrative as a web page below pages/."""
-    outputs = Outputs(spark, output_dir)
-    report = _report(Tables(spark, data_dir, period), outputs, from_summaries)
-    rendered = checkpointed(report.pages(report.narrated()))
-    outputs.write_files("pages", rendered, "htm")
-    return rendered
+    """Present each month's figures, four charts, quality reports and narrative as a web page below pages/.
+
+    The month's chart files, brief and narrative are written with it. A narrative that was accepted for the same
+    figures stays on the page. Returns each page's file, within the output folder, and what it shows.
+    """
+    outputs, report, digests = _written_report(Tables(spark, data_dir, period), output_dir, from_summaries)
+    publication.render(outputs, report, digests)
+    return pages.shown(outputs.read_lines("pages"))
 
 
 def supplied_narrative_publish(
@@ -194,54 +184,72 @@ def supplied_narrative_publish(
 ) -> DataFrame:
     """Check the narratives in supplied_narratives.json, and publish each valid one on its month's page.
 
-    Other months get their page with the rule-based text. Rejected narratives are listed, with the reason,
-    in rejected_narratives.json. Returns each month's outcome, and the opening texts of the pages that
-    carry a supplied narrative, as they stand in the written files.
+    Valid ones go to the store accepted_narratives.json, and stay on the page until the month's figures change.
+    Months without one get the rule-based text. Rejected narratives are listed, with the reason, in
+    rejected_narratives.json. Returns each month's outcome, and the opening texts of the pages that carry a
+    narrative supplied now, as they stand in the written files.
     """
-    outputs = Outputs(spark, output_dir)
-    report = _report(Tables(spark, data_dir, period), outputs, from_summaries)
+    outputs, report, digests = _written_report(Tables(spark, data_dir, period), output_dir, from_summaries)
     sent = Tables(spark, narratives_dir or data_dir, period).optional("supplied_narratives")
-    judged = checkpointed(supplied_narratives.judged(sent, report.report_data))
-    Outputs(spark, outputs.folder, judged).write("rejected_narratives.json", supplied_narratives.rejections(judged))
-    narrated = supplied_narratives.with_supplied_texts(report.narrated(), judged)
-    outputs.write_files("pages", report.pages(narrated), "htm")
-    written = outputs.read_files("pages", "html").where(F.col("period").isin(periods_in(judged)))
-    return supplied_narratives.outcomes(judged, pages.opening_texts(written))
+    judged = checkpointed(supplied_narratives.judged(sent, digests))
+    valid = supplied_narratives.accepted(judged)
+    side_by_side(
+        spark,
+        partial(outputs.over(judged).write, "rejected_narratives.json", supplied_narratives.rejections(judged)),
+        partial(publication.accepted_narratives(outputs).replace, valid.select(*MONTH), valid),
+    )
+    publication.render(outputs, report, digests)
+    return supplied_narratives.outcomes(judged, pages.shown(outputs.read_lines("pages")))
 
 
-def _report(tables: Tables, outputs: Outputs, from_summaries: bool) -> Report:
-    """Pages always rest on the two written documents; those that no earlier run has left are written now."""
-    if from_summaries:
-        return Report(*tables.read_all(*Report._fields))
-    summed = _summaries(tables)
-    months = summaries.months_of(summed.daily_summary)
+def published_reports_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
+) -> DataFrame:
+    """Bring the reports in the output folder in line with the stored counts, weather, events and deliveries.
 
-    def figures() -> tuple[DataFrame, DataFrame]:
-        day_context = checkpointed(inputs.day_context(tables, summed.daily_summary))
-        return outputs.write("report_data.json", _report_data(tables, summed, day_context)), day_context
+    A month is 'added' if it wasn't published, 'renewed' if anything in its report has changed, 'withdrawn' if it
+    has no counts any more, and otherwise 'kept' as it is, with its date and its supplied narrative. Returns each
+    month's action, its total before and after, its chart points, and its summary if that was supplied.
+    """
+    outputs = Outputs(spark, output_dir)
+    actions = publication.refresh(outputs, *derived_report(Tables(spark, data_dir, period)), period)
+    return publication.as_published(outputs, actions)
 
-    (data, day_context), contexts = side_by_side(
-        tables.spark, figures, lambda: outputs.write("external_context.json", _external_context(tables, months))
-    )
-    return Report(data, contexts, summed.station_summary, summed.hourly_summary, day_context)
+
+def _written_report(tables: Tables, output_dir: str | None, from_summaries: bool) -> tuple[Outputs, Report, DataFrame]:
+    """Pages always rest on the two written documents; those that no earlier run has left are written now."""
+    report, findings = (Report(*tables.read_all(*Report._fields)), {}) if from_summaries else derived_report(tables)
+    digests = report.digests()
+    outputs = Outputs(tables.spark, output_dir, digests)
+    if not from_summaries:
+        report, written = publication.write_report(outputs, report, findings), Tables(tables.spark, outputs.folder)
+        report = report._replace(external_context=written.within(outputs.scope.periods).read("external_context"))
+    return outputs, report, digests
 
 
-def _external_context(tables: Tables, months: DataFrame) -> DataFrame:
-    weather_days = tables.optional("weather_days")
+def _external_context(tables: Tables, months: DataFrame) -> tuple[DataFrame, Findings]:
+    weather_days, months = tables.optional("weather_days"), staged(months)
     files = delivered_files.chosen_files(tables.optional("ridership_files")).join(months, MONTH, "left_semi")
-    records = ridership_quality.records_to_check(files, tables.optional("ridership_rows"))
-    checked = ridership_quality.checked_records(records, tables.read("stations"))
-    return documents.external_context(
-        months,
-        weather_summary=weather.monthly_summary(weather_days, inputs.weather_codes(tables), months),
-        ridership_validation=ridership_quality.file_reports(files, checked),
-        event_validation=event_quality.month_reports(event_quality.with_status(tables.optional("city_events")), months),
-        weather_validation=weather_quality.month_reports(weather_days, months),
-    )
+
+    def check_files() -> DataFrame:
+        records = ridership_quality.records_to_check(files, tables.optional("ridership_rows"))
+        return staged(ridership_quality.checked_records(records, tables.read("stations")))
+
+    calendars = event_quality.with_status(tables.optional("city_events")).select(*event_quality.VERDICT)
+    records, calendars = side_by_side(tables.spark, check_files, partial(checkpointed, calendars))
+    reports = {
+        "ridership_validation": ridership_quality.file_reports(files, records),
+        "event_validation": event_quality.month_reports(calendars, months),
+        "weather_validation": weather_quality.month_reports(weather_days, months),
+    }
+    sections = {name: report.figures for name, report in reports.items()}
+    month_weather = weather.monthly_summary(weather_days, inputs.weather_codes(tables), months)
+    contexts = checkpointed(documents.external_context(months, weather_summary=month_weather, **sections))
+    return contexts, {name: report.findings(documents.section(contexts, name)) for name, report in reports.items()}
 
 
 def _summaries(tables: Tables) -> Summaries:
-    return summarize(*tables.read_all("hourly_counts", "stations"))
+    return summarize(rollups.report_rollups(tables.read("hourly_counts")), tables.read("stations"))
 
 
 def _report_data(tables: Tables, summed: Summaries, day_context: DataFrame | None = None) -> DataFrame:

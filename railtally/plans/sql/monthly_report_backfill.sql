@@ -6,7 +6,7 @@ WITH chosen_files AS (
     UNION SELECT line_id, period FROM weather_responses
     UNION SELECT line_id, period FROM event_responses
 ), sizes AS (
-    SELECT line_id, period, count(*) AS row_count, sum(riders)::BIGINT AS riders FROM ridership_normalize GROUP BY ALL
+    SELECT line_id, period, count(*) AS row_count, sum(riders) AS riders FROM ridership_normalize GROUP BY ALL
 ), fetched AS (
     SELECT DISTINCT line_id, period, true AS has_weather FROM usable_weather_responses
 ), headers AS (
@@ -14,8 +14,9 @@ WITH chosen_files AS (
 )
 SELECT line_id, period,
        CASE WHEN file_id IS NULL THEN 'no_file' WHEN has_weather IS NULL THEN 'no_weather'
-            WHEN usable IS NOT TRUE THEN 'bad_header' WHEN row_count IS NULL THEN 'no_rows' ELSE 'done' END AS outcome,
-       file_id, if(outcome = 'done', row_count, NULL) AS fact_rows, if(outcome = 'done', riders, NULL) AS total_ridership
+            WHEN usable IS NOT TRUE THEN 'bad_header' WHEN row_count IS NULL THEN 'no_rows'
+            WHEN riders > 9223372036854775807 THEN 'too_large' ELSE 'done' END AS outcome,
+       file_id, if(outcome = 'done', row_count, NULL) AS fact_rows, if(outcome = 'done', riders, NULL)::BIGINT AS total_ridership
 FROM delivered
 LEFT JOIN chosen_files USING (line_id, period) LEFT JOIN headers USING (file_id)
 LEFT JOIN fetched USING (line_id, period) LEFT JOIN sizes USING (line_id, period)

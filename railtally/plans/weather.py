@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.operators import delivered_files, weather, weather_quality
-from railtally.operators.documents import without_messages
 from railtally.parallel import side_by_side
 from railtally.plans import inputs
 from railtally.sources.outputs import Outputs
@@ -48,8 +47,9 @@ def weather_validation(
 ) -> DataFrame:
     """Grade each month of cached weather. Writes the reports with their messages to weather_validation.json."""
     tables = Tables(spark, data_dir, period)
-    reports = weather_quality.month_reports(_cached_weather(tables), inputs.ridership_months(tables))
-    return without_messages(Outputs(spark, output_dir).write("weather_validation.json", reports))
+    reports = weather_quality.month_reports(_cached_weather(tables), inputs.ridership_months(tables)).settled()
+    Outputs(spark, output_dir, reports.figures).write_files({"weather_validation.json": reports.documents()})
+    return reports.grades()
 
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:

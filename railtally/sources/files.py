@@ -42,10 +42,21 @@ def list_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     return [name.partition("=")[2] for name in list_names(spark, folder) if name.startswith(f"{column}=")]
 
 
-def modified_at(spark: SparkSession, uri: str) -> int:
-    """When a file, named as `DataFrame.inputFiles` names it, was last changed, in milliseconds since 1970."""
-    system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(location).getModificationTime()
+def located(spark: SparkSession, path: str) -> str:
+    """The path as `scheme://authority/path`, which means to a Python task what the path means to Spark.
+
+    Without a scheme it lies on Spark's default file system. Mount points of a folder that exists are followed.
+    """
+    system, location = _resolve(spark, path)
+    uri = (system.resolvePath(location) if system.exists(location) else system.makeQualified(location)).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
+def move_to_new(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, location = _resolve(spark, target)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"Could not publish {target}")
 
 
 def holds_other_than(spark: SparkSession, folder: str, prefix: str) -> bool:

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from railtally.sources import files
+
+# A JSON table with a file of this name has one document in each file, however long, instead of one on each line.
+DOCUMENT_PER_FILE = "_document_per_file"
+
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 WRITE_OPTIONS = {
@@ -35,21 +40,33 @@ def format_of(path: str) -> str:
 
 
 def reader(spark: SparkSession, path: str) -> DataFrameReader:
-    return spark.read.format(format_of(path)).options(**READ_OPTIONS[format_of(path)])
+    """A reader that turns no damaged CSV record into nulls, and streams past the unwanted members of a document."""
+    table_format = format_of(path)
+    options = dict(READ_OPTIONS[table_format])
+    if table_format == "csv":
+        options["mode"] = "FAILFAST"
+    if table_format == "json":
+        options["multiLine"] = files.exists(spark, f"{path}/{DOCUMENT_PER_FILE}")
+    return spark.read.format(table_format).options(**options)
 
 
 def period_writer(rows: DataFrame, path: str, order: Sequence[str] = (), below: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that gives each period a folder, and within it one to each value of the columns `below`.
+    """A `table_writer` for rows in any order.
 
     Text tables are read by people: they are gathered into few files of even size and sorted by line
     and `order`. Parquet tables are the large ones, and are written from where they are, unshuffled.
     """
+    if format_of(path) != "parquet":
+        rows = rows.hint("rebalance", "period", *below).sortWithinPartitions("period", *below, "line_id", *order)
+    return table_writer(rows, path, below)
+
+
+def table_writer(rows: DataFrame, path: str, below: Sequence[str]) -> DataFrameWriter:
+    """A writer that gives each period a folder, and within it one to each value of the columns `below`."""
     table_format = format_of(path)
     if table_format == "json":
         # The folder name takes the period column; a document should still say which month it is about.
         rows = rows.select(F.col("period").alias("report_period"), "*")
-    if table_format != "parquet":
-        rows = rows.hint("rebalance", "period").sortWithinPartitions("period", "line_id", *order)
     return rows.write.format(table_format).options(**WRITE_OPTIONS[table_format]).partitionBy("period", *below)
 
 

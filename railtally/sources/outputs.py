@@ -1,109 +1,88 @@
 """The output folder of a job."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from railtally.sources import files
-from railtally.sources.formats import format_of, period_writer, periods_in, reader
+from railtally.operators.fragments import Documents
+from railtally.sources import files, month_files
+from railtally.sources.published import PublishedTable, Scope, line_range, range_width
 from railtally.sources.scratch import checkpointed, scratch_folder
-from railtally.sources.store import Store, empty_table
+from railtally.sources.store import Store
 from railtally.vocabulary import MONTH
 
+# Up to this many folders, every task may write a file of its own to each.
+FEW_FOLDERS = 32
+
 
 class Outputs:
-    """Tables written as `<folder>/<table>.<format>/period=yyyy-MM/`, which any tool can read.
+    """Tables written as `<folder>/<table>.<format>/period=yyyy-MM/lines=<first>..<last>/`; see `published`.
 
     Without a folder the tables go to a scratch folder that lasts as long as the application.
     `months` has the line_id and period of all months that the job processes, so that one which now
     gives no rows is emptied. Without it, these are the months that a table has new rows for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, months: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, months: DataFrame | Scope | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else scratch_folder(spark, "output")
-        self.months = None if months is None else months.select(*MONTH)
+        self._months, self._measuring = months, Lock()
+
+    @property
+    def scope(self) -> Scope:
+        """The processed months, worked out when first needed."""
+        with self._measuring:
+            if not isinstance(self._months, Scope):
+                self._months = Scope.of(self._months)
+        return self._months
+
+    def over(self, months: DataFrame | Scope) -> "Outputs":
+        """The same folder, for work on other months."""
+        return Outputs(self.spark, self.folder, months)
 
-    def store(self, name: str, order: Sequence[str] = (), buckets: int = 0) -> Store:
+    def store(self, name: str, order: Sequence[str] = (), buckets: int = 0, split_by: Sequence[str] = ()) -> Store:
         """A table in this folder for rows that a rerun could not derive again."""
-        return Store(self.spark, f"{self.folder}/{name}", order, buckets)
+        return Store(self.spark, f"{self.folder}/{name}", order, buckets, split_by)
+
+    def table(self, name: str) -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.folder}/{name}")
 
     def periods(self, name: str) -> list[str]:
         return files.list_values(self.spark, f"{self.folder}/{name}", "period")
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Ready a large table for `write`: if it spreads over many folders, bring the rows of each together."""
+        scope, width = self.scope, range_width(self.spark)
+        if len(scope.periods) * (scope.last_line // width - scope.first_line // width + 1) <= FEW_FOLDERS:
+            return rows
+        return rows.select("*", line_range(width)).hint("rebalance", "period", "lines").drop("lines")
+
     def write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Write the rows in place of what the processed months held before, and return them as read back.
 
         Other periods, and other lines of the same period, stay.
         """
-        path = f"{self.folder}/{name}"
-        if files.holds_other_than(self.spark, path, "period="):
-            raise ValueError(f"{path} holds a table that isn't laid out by period; choose another output folder")
-        stored_periods = self.periods(name)
-        if not stored_periods:
-            self._overwrite_periods(path, rows, order)
-            return self._read(path, like=rows)
-        if self.months is None:
-            rows = checkpointed(rows)
-            return Outputs(self.spark, self.folder, months=rows).write(name, rows, order)
-
-        shared = [period for period in self._processed_periods if period in stored_periods]
-        if shared:
-            self._rewrite_shared_periods(path, rows, order, shared)
-        else:
-            self._overwrite_periods(path, rows, order)
-        written = self._read(path, like=rows).where(F.col("period").isin(self._processed_periods))
-        return written.join(self.months.distinct(), MONTH, "left_semi").select(*rows.columns) if shared else written
-
-    def write_files(self, name: str, rows: DataFrame, extension: str) -> None:
-        """Write each row's last column, a text of one line, to a file of its own.
-
-        The files lie below `<name>/period=yyyy-MM/line_id=<n>/`, and in a further folder for each further
-        column. A processed month that has no row any more loses the content that it had.
-        """
-        path, keys = f"{self.folder}/{name}", rows.columns[:-1]
-        folders = ["period", *(key for key in keys if key != "period")]
-        if self.months is not None and self.periods(name):
+        table = self.table(name)
+        if not table.periods:
+            table.write(rows, order, None)
+            return table.read(rows).select(*rows.columns)
+        if self._months is None:
             rows = checkpointed(rows)
-            self._empty_months(path, self.months.subtract(rows.select(*MONTH)))
-        # Spark's text writer always names its files .txt. The CSV writer takes an extension, and
-        # leaves a lone column as it is if the separator never occurs in it.
-        verbatim = {"extension": extension, "sep": "\t", "escapeQuotes": False, "partitionOverwriteMode": "dynamic"}
-        rows.hint("rebalance", *keys).write.partitionBy(*folders).options(**verbatim).csv(path, "overwrite")
-
-    def read_files(self, name: str, content: str) -> DataFrame:
-        """line_id, period and, as the column `content`, the text of every file that `write_files` has left."""
-        schema, path = StructType.fromDDL("line_id long, period string, value string"), f"{self.folder}/{name}"
-        stored = self.spark.read.schema(schema).text(path) if self.periods(name) else empty_table(self.spark, schema)
-        return stored.select(*MONTH, F.col("value").alias(content))
-
-    def _empty_months(self, path: str, months: DataFrame) -> None:
-        for month in months.toLocalIterator():
-            folder = f"{path}/period={month.period}/line_id={month.line_id}"
-            if files.holds_other_than(self.spark, folder, "_"):
-                # A partitioned table without rows has no files at all.
-                months.where("false").write.partitionBy("period").parquet(folder, "overwrite")
-
-    @cached_property
-    def _processed_periods(self) -> list[str]:
-        return periods_in(self.months)
-
-    def _rewrite_shared_periods(self, path: str, rows: DataFrame, order: Sequence[str], shared: list[str]) -> None:
-        stored = self._read(path, like=rows).where(F.col("period").isin(shared))
-        other_lines = stored.join(self.months.distinct(), MONTH, "left_anti")
-        before = {folder: files.list_names(self.spark, folder) for folder in (f"{path}/period={p}" for p in shared)}
-        self._overwrite_periods(path, rows.unionByName(other_lines), order)
-        for folder, names in before.items():
-            # Spark leaves a period alone if no row at all is written to it.
-            if files.list_names(self.spark, folder) == names:
-                rows.drop("period").where("false").write.save(folder, format_of(path), "overwrite")
-
-    @staticmethod
-    def _overwrite_periods(path: str, rows: DataFrame, order: Sequence[str]) -> None:
-        period_writer(rows, path, order).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-
-    def _read(self, path: str, like: DataFrame) -> DataFrame:
-        return reader(self.spark, path).load(path, schema=like.schema).select(*like.columns)
+            return self.over(rows).write(name, rows, order)
+        shares_periods = bool({*self.scope.periods} & {*table.periods})
+        table.write(rows, order, self.scope if shares_periods else None)
+        written = table.read(rows).where(table.may_hold(self.scope))
+        return (self._processed(written) if shares_periods else written).select(*rows.columns)
+
+    def write_files(self, tables: Mapping[str, Documents]) -> None:
+        """Give each document a file of its own. A processed month that has none any more loses its content."""
+        is_rerun = any(self.periods(name) for name in tables)
+        month_files.write(self.spark, self.folder, tables, self.scope if is_rerun else None)
+
+    def read_lines(self, name: str) -> DataFrame:
+        """line_id, period, file and text of each line of the processed months' files in a table of `write_files`."""
+        return self._processed(month_files.read_lines(self.table(name), self.scope))
+
+    def _processed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.scope.months, MONTH, "left_semi")

@@ -152,7 +152,7 @@ def _nested(table: str) -> str:
 
 
 def _graded(*counts: str) -> str:
-    return f"struct<status: string, {', '.join(f'{name}: bigint' for name in counts)}>"
+    return f"struct<status: string, {', '.join(f'{name}: bigint' for name in counts)}, findings_digest: string>"
 
 
 # Report documents, as far as later jobs read them
@@ -181,7 +181,7 @@ SCHEMAS["external_context"] = {
     "weather_validation": _graded("total_days", "valid_days", "error_count"),
 }
 # What writers send back may hold any JSON in any section; it is checked after reading.
-SCHEMAS["supplied_narratives"] = {**_MONTH, **dict.fromkeys(NARRATIVE_SECTIONS, "variant")}
+SCHEMAS["supplied_narratives"] = {**_MONTH, "digest": "string", **dict.fromkeys(NARRATIVE_SECTIONS, "variant")}
 
 
 def columns_of(table: str) -> list[str]:

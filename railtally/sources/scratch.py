@@ -64,3 +64,8 @@ def measured(
     observation = Observation()
     written = write(rows.observe(observation, *named(aggregates)))
     return written, observation.get
+
+
+def run_through(rows: DataFrame) -> None:
+    """Compute all rows and keep none, for the sake of what is done or `measured` on the way."""
+    rows.write.format("noop").mode("append").save()

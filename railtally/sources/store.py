@@ -39,19 +39,21 @@ def line_buckets(spark: SparkSession) -> int:
 class Store:
     """A table by period whose changes take effect whole or not at all, and once per load id.
 
-    A store keeps the number of `buckets` that it was first written with; 0 means whole periods.
+    A store keeps the layout that it was first written with: its number of `buckets`, 0 for whole periods,
+    and the columns to `split_by`, whose values get folders of their own so that readers can skip them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = (), buckets: int = 0):
+    def __init__(
+        self, spark: SparkSession, path: str, order: Sequence[str] = (), buckets: int = 0, split_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.order = order
-        self._buckets_if_new = buckets
+        self._layout_if_new = {"buckets": buckets, "split_by": list(split_by)}
 
     @property
     def buckets(self) -> int:
-        commit = self._last_commit()
-        return commit.get("buckets", 0) if commit else self._buckets_if_new
+        return (self._last_commit() or self._layout_if_new).get("buckets", 0)
 
     def exists(self) -> bool:
         return self._commit_name() is not None
@@ -76,13 +78,20 @@ class Store:
         versions = commit["versions"] if parts is None else _within(commit["versions"], parts)
         if not versions:
             return empty_table(self.spark, schema)
-        folders = sorted({self._folder(version, _period_of(part)) for part, version in versions.items()})
-        rows = reader(self.spark, self.path).schema(schema).option("basePath", self.path).load(folders)
+        rows = reader(self.spark, self.path).load(self.period_folders(versions), schema=schema, basePath=self.path)
         if commit.get("buckets"):
             current = ", ".join(f"'{version}/{part}'" for part, version in versions.items())
             rows = rows.where(f"concat_ws('/', version, period, bucket) IN ({current})")
         return rows.select(*schema.names)
 
+    def period_folders(self, versions: Mapping[str, str] | None = None) -> list[str]:
+        """The folders of the periods that hold the given versions of parts, or else all current ones."""
+        versions = self._versions() if versions is None else versions
+        return sorted({self._folder(version, _period_of(part)) for part, version in versions.items()})
+
+    def replace_all(self, rows: DataFrame) -> None:
+        self.replace_parts(rows, self._versions())
+
     def seed(self, rows: DataFrame) -> None:
         """Give a new store its first content; an existing one stays as it is."""
         if not self.exists():
@@ -94,9 +103,10 @@ class Store:
             return
         if not self.exists() and files.holds_other_than(self.spark, self.path, "version="):
             raise ValueError(f"{self.path} holds a table that isn't a store; choose another output folder")
-        version, buckets = f"v{uuid4().hex}", self.buckets
+        version, layout = f"v{uuid4().hex}", self._last_commit() or self._layout_if_new
+        buckets, split_by = layout.get("buckets", 0), layout.get("split_by", [])
         placed = rows.withColumn("bucket", _bucket(buckets)) if buckets else rows
-        writer = period_writer(placed, self.path, self.order, ["bucket"] if buckets else [])
+        writer = period_writer(placed, self.path, self.order, ["bucket", *split_by] if buckets else split_by)
         writer.save(f"{self.path}/version={version}")
 
         held = self._versions()
@@ -105,7 +115,7 @@ class Store:
         versions.update(dict.fromkeys(self._parts_in(version, buckets), version))
         load_id = load_id or version
         name = f"{self.load_number(load_id):08d}-{quote(load_id, safe='')}.json"
-        commit = {"schema": rows.schema.jsonValue(), "buckets": buckets, "versions": versions}
+        commit = {"schema": rows.schema.jsonValue(), "buckets": buckets, "split_by": split_by, "versions": versions}
         files.publish_text(self.spark, f"{self.path}/_commits", name, json.dumps(commit))
 
     def replace(self, scope: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
@@ -178,6 +188,15 @@ class Store:
         return commit["versions"] if commit else {}
 
 
+def is_store(spark: SparkSession, path: str) -> bool:
+    return not files.is_file(spark, path) and Store(spark, path).was_begun()
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """Where the files of a table without buckets lie: at its path, or for a store in its current versions."""
+    return Store(spark, path).period_folders() if is_store(spark, path) else [path]
+
+
 def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("line_id"), F.lit(buckets))
 

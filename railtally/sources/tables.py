@@ -2,20 +2,22 @@
 
 import re
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from railtally.functions.dates import first_day, last_day
 from railtally.session import tuned
 from railtally.sources import files
+from railtally.sources.csv_tables import sound_records
 from railtally.sources.formats import READ_OPTIONS, format_of, reader
 from railtally.sources.schemas import NEEDED_COLUMNS, SCHEMAS, schema_of
-from railtally.sources.store import Store, empty_table
+from railtally.sources.store import Store, current_folders, empty_table, is_store
 
 
 class Tables:
@@ -23,6 +25,7 @@ class Tables:
 
     Each may be a single file, a folder of files, a folder by period or a store, so the output folder
     of one job is an input folder for the next. With `period`, dated tables give only that month.
+    Damaged records of a CSV table are treated as `csv_tables` says.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: str | None = None):
@@ -32,25 +35,30 @@ class Tables:
         self.folder = str(folder)
         self.period = period
         self._periods = [period] if period else None
-        self._absent: dict[str, set[str]] = {}
+        self._given: dict[str, DataFrame] = {}
+        self._headers: dict[str, StructType | None] = {}
 
     def within(self, periods: Sequence[str]) -> "Tables":
         """The same folder, of which dated tables give only the listed periods."""
-        narrowed = Tables(self.spark, self.folder)
-        narrowed._periods, narrowed._absent = list(periods), self._absent
+        narrowed = copy(self)
+        narrowed.period, narrowed._periods = None, list(periods)
         return narrowed
 
+    def replacing(self, **tables: DataFrame) -> "Tables":
+        """The same folder, with these frames as the tables of their names."""
+        changed = copy(self)
+        changed._given = self._given | tables
+        return changed
+
     def has(self, table: str) -> bool:
-        return self._find(table) is not None
+        return table in self._given or self._find(table) is not None
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared columns and types. Those that the files lack are null, unless needed."""
-        path = self._require(table)
-        stored = self._load(table, path, by_header=format_of(path) == "csv")
+        if lacking := NEEDED_COLUMNS & self.absent_columns(table):
+            raise ValueError(f"The table {table} in {self.folder} lacks the columns {sorted(lacking)}")
+        stored = self._given.get(table) or self._load(table)
         found = stored.columns
-        absent = self.absent_columns(table) if format_of(path) == "parquet" else SCHEMAS[table].keys() - found
-        if lacking := NEEDED_COLUMNS & absent:
-            raise ValueError(f"{path} lacks the columns {sorted(lacking)}")
         typed = [
             f"try_cast({name if name in found else 'NULL'} AS {data_type}) AS {name}"
             for name, data_type in SCHEMAS[table].items()
@@ -66,15 +74,13 @@ class Tables:
 
     def absent_columns(self, table: str) -> set[str]:
         """The declared columns that the table's files lack."""
-        if table not in self._absent:
-            stored = self._load(table, self._require(table), by_header=True)
-            self._absent[table] = SCHEMAS[table].keys() - stored.columns
-        return self._absent[table]
+        header = self._given[table].schema if table in self._given else self._header(table)
+        return SCHEMAS[table].keys() - header.names if header else set()
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream that picks up new ones as they land. None is ever too old to count."""
         path = self._require(table)
-        if self._is_store(path):
+        if is_store(self.spark, path):
             raise ValueError(f"{path} is a store, whose rewritten periods a stream would count again")
         options = {**READ_OPTIONS[format_of(path)], "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         # Spark streams a single file only if it is named by a pattern.
@@ -92,23 +98,22 @@ class Tables:
             raise FileNotFoundError(f"There is no table {table} in {self.folder}")
         return path
 
-    def _load(self, table: str, path: str, by_header: bool) -> DataFrame:
-        """With `by_header` the files name their columns, which takes a job; otherwise the declared ones are read."""
-        if self._is_store(path):
+    def _load(self, table: str) -> DataFrame:
+        path = self._require(table)
+        stored = is_store(self.spark, path)
+        if format_of(path) == "csv" and self._header(table) and (folders := current_folders(self.spark, path)):
+            texts = StructType([StructField(name, StringType()) for name in self._header(table).names])
+            scan = reader(self.spark, path).options(**({"basePath": path} if stored else {}))
+            return sound_records(scan, folders, texts, table, SCHEMAS[table])
+        if stored:
             return Store(self.spark, path).read()
-        if by_header:
-            try:
-                named = reader(self.spark, path).load(path)
-                if set(named.columns) - {"period"}:
-                    return named
-            except AnalysisException as error:
-                # A table that was written without any row has no header.
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
         return reader(self.spark, path).load(path, schema=schema_of(table))
 
-    def _is_store(self, path: str) -> bool:
-        return not files.is_file(self.spark, path) and Store(self.spark, path).was_begun()
+    def _header(self, table: str) -> StructType | None:
+        """The columns that the table's files name. JSON names none, nor does a table without any row."""
+        if table not in self._headers:
+            self._headers[table] = _stated_columns(self.spark, self._require(table))
+        return self._headers[table]
 
     def _within_periods(self, rows: DataFrame) -> DataFrame:
         if self._periods is not None and "period" in rows.columns:
@@ -118,3 +123,17 @@ class Tables:
             months = [day.between(first_day(period), last_day(period)) for period in map(F.lit, self._periods)]
             return rows.where(reduce(or_, months, F.lit(False)))
         return rows
+
+
+def _stated_columns(spark: SparkSession, path: str) -> StructType | None:
+    if is_store(spark, path):
+        return Store(spark, path).read([]).schema
+    if format_of(path) == "json":
+        return None
+    try:
+        header = reader(spark, path).load(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+    return header if set(header.names) - {"period", "lines"} else None

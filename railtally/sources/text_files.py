@@ -1,54 +1,166 @@
-"""Delivered text files: listed, and read line by line or whole."""
+"""Delivered text files: listed by the executors into a manifest, and read as that manifest says.
+
+Spark's own file sources hide names that start with `_` or `.`, can't open those with a colon, hold every path
+on Spark's driver, and fail a whole job for one file. An inbox is filled by other people, so here the list of
+files is a table like any other, and whatever goes wrong with a file becomes a row with an `error`.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from io import BufferedReader
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from railtally.sources import files, task_files
+from railtally.sources.scratch import checkpointed, measured, staged
+from railtally.workers import with_workers
+
+BLOCK_SETTING = "spark.railtally.textBlockBytes"
+DEFAULT_BLOCK_BYTES = 32 << 20
+
+# Opening a file takes about as long as reading this much of it.
+OPENING_BYTES = 64 << 10
+BATCH_ROWS, BATCH_CHARS = 10_000, 4 << 20
+
+MANIFEST = pa.schema(
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "size": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "error": pa.string(),
+    }
+)
+LINES = pa.schema(
+    {"path": pa.string(), "block": pa.int64(), "line_no": pa.int64(), "text": pa.string(), "error": pa.string()}
+)
 
-from railtally.sources import files
-from railtally.sources.scratch import checkpointed
+NOT_UTF8 = "The text isn't UTF-8"
 
 
-def list_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """path and modified_at of the matching files in and below a folder. Their content isn't read."""
-    _require(spark, folder)
-    found = spark.read.load(str(folder), "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    filled = checkpointed(found.selectExpr("_metadata.file_path AS path", "modificationTime AS modified_at"))
-    # Spark lists empty files but gives no row for them, so their times are asked for one by one.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
-    comparable = [side.select(F.replace("path", F.lit(":///"), F.lit(":/"))) for side in (listed, filled)]
-    empty = [row[0] for row in comparable[0].subtract(comparable[1]).collect()]
-    times = pa.array([files.modified_at(spark, path) for path in empty], pa.timestamp("ms", "UTC"))
-    return filled.union(spark.createDataFrame(pa.table({"path": pa.array(empty, pa.string()), "modified_at": times})))
+def list_files(spark: SparkSession, places: Iterable[str], suffix: str) -> DataFrame:
+    """path, size, modified_at and error of the files at or below the places whose names end in `suffix`.
+
+    Each level of folders is shared out among the executors. A folder that can't be listed is a row with an
+    error, and so is an entry that isn't a regular file. A place that doesn't exist raises.
+    """
+    roots = [files.located(with_workers(spark), _existing(spark, str(place))) for place in places]
+    folders = spark.range(0, 1, 1, 1).select(F.explode(F.lit(roots).cast("array<string>")).alias("path"))
+    levels = []
+    while True:
+        found = _from_tasks(folders, lambda path: _listing(path, suffix), MANIFEST)
+        level, below = measured(checkpointed, found, folders=F.count_if("is_folder"))
+        levels.append(level.where("NOT is_folder").drop("is_folder"))
+        if not below["folders"]:
+            return reduce(DataFrame.union, levels)
+        tasks = min(below["folders"], spark.sparkContext.defaultParallelism)
+        folders = level.where("is_folder").select("path").repartition(tasks, "path")
 
 
-def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*", only: DataFrame | None = None) -> DataFrame:
-    """path, block, text and line_no of each line of the matching files in and below a folder.
+def read_lines(manifest: DataFrame) -> DataFrame:
+    """path, block, line_no, text and error of each line of the files in some rows of `list_files`.
 
-    Spark reads a large file as several blocks. Sorting by block and line_no gives the file's order.
-    With `only`, some rows of `list_files`, no other file is opened.
+    A large file is read as several blocks; sorting by block and line_no gives its order. A leading byte order
+    mark is dropped. A line that isn't UTF-8 has an error beside its text, and a block that can't be read to its
+    end has a row with an error and no text. Each file is read once, however often the result is used.
     """
-    lines = _read(spark, folder, name_pattern, only, lineSep="\n")
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
+    block_bytes = _block_bytes(manifest.sparkSession)
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes).cast("long"))).alias("start")
+    blocks = manifest.where("error IS NULL AND size > 0").select("path", "size", starts)
+    return _read(blocks.withColumn("end", F.least(F.col("start") + block_bytes, "size")), _lines)
+
+
+def read_whole(manifest: DataFrame) -> DataFrame:
+    """path, text and error of each file that isn't empty. For files that are one response each."""
+    filled = manifest.where("error IS NULL AND size > 0").selectExpr("path", "size", "0L AS start", "size AS end")
+    return _read(filled, lambda stream, start, end: [stream.read(end)]).drop("block", "line_no")
+
+
+def _existing(spark: SparkSession, place: str) -> str:
+    if not files.exists(spark, place):
+        raise FileNotFoundError(f"There is no folder {place}")
+    return place
+
+
+def _block_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
+
+
+def _read(blocks: DataFrame, split: Callable[[BufferedReader, int, int], Iterable[bytes]]) -> DataFrame:
+    def texts(path: str, size: int, start: int, end: int) -> Iterator[tuple]:
+        system, name = task_files.file_system(path)
+        try:
+            with system.open_input_file(name) as file:
+                if file.size() != size:
+                    raise OSError("it is still being written")
+                for line_no, content in enumerate(split(BufferedReader(file, 1 << 20), start, end)):
+                    yield path, start, line_no, *_decoded(content)
+        except OSError as error:
+            yield path, start, None, None, f"The file can't be read: {error}"
+
+    spark = blocks.sparkSession
+    blocks, work = measured(checkpointed, blocks, bytes=F.sum(F.col("end") - F.col("start") + OPENING_BYTES))
+    tasks = max((work["bytes"] or 0) // DEFAULT_BLOCK_BYTES, spark.sparkContext.defaultParallelism)
+    return staged(_from_tasks(blocks.repartition(tasks, "path", "start"), texts, LINES))
+
+
+def _listing(location: str, suffix: str) -> Iterator[tuple]:
+    system, path = task_files.file_system(location)
+    try:
+        if (single := system.get_file_info(path)).is_file:
+            yield _file_entry(location, single)
+            return
+        for name, entry in task_files.entries(system, path):
+            if entry and entry.type == fs.FileType.Directory:
+                yield f"{location}/{name}", True, None, None, None
+            elif name.endswith(suffix):
+                yield _file_entry(f"{location}/{name}", entry)
+    except OSError as error:
+        yield f"{location}/", False, None, None, f"The folder can't be listed: {error}"
+
+
+def _file_entry(location: str, entry: fs.FileInfo | None) -> tuple:
+    if entry and entry.is_file:
+        # Whole milliseconds are all that Hadoop's file systems keep, so the time survives a copy to them.
+        return location, False, entry.size, entry.mtime_ns // 10**6 * 1000, None
+    return location, False, None, None, "This is no regular file" if entry else "The name isn't UTF-8"
+
+
+def _lines(stream: BufferedReader, start: int, end: int) -> Iterator[bytes]:
+    """The lines that begin within a block. The last may reach beyond its end."""
+    if start:
+        stream.seek(start - 1)
+        stream.readline(end - start + 1)
+    position = stream.tell()
+    while position < end and (line := stream.readline()):
+        yield (line if position else line.removeprefix("\N{BYTE ORDER MARK}".encode())).removesuffix(b"\n")
+        position += len(line)
 
 
-def read_whole(spark: SparkSession, folder: str, name_pattern: str, only: DataFrame | None = None) -> DataFrame:
-    """path and text of each matching file that isn't empty. For files that are one response each."""
-    return _read(spark, folder, name_pattern, only, wholetext=True).drop("block")
+def _decoded(content: bytes) -> tuple[str, str | None]:
+    try:
+        return content.decode(), None
+    except UnicodeDecodeError:
+        return content.decode(errors="replace"), NOT_UTF8
 
 
-def _read(spark: SparkSession, folder: str, name_pattern: str, only: DataFrame | None, **options) -> DataFrame:
-    _require(spark, folder)
-    texts = spark.read.text(str(folder), pathGlobFilter=name_pattern, recursiveFileLookup=True, **options).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
-    )
-    if only is None:
-        return texts
-    # These are no more names than Spark holds for planning the scan anyway.
-    return texts.where(F.col("path").isin([row.path for row in only.select("path").collect()]))
+def _from_tasks(work: DataFrame, produce: Callable[..., Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """The rows that `produce` gives for each row of `work`, passed on in batches of bounded size."""
+    text = schema.get_field_index("text")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, chars = [], 0
+        for row in (row for batch in batches for item in batch.to_pylist() for row in produce(**item)):
+            rows.append(row)
+            chars += len(row[text] or "") if text >= 0 else 0
+            if len(rows) >= BATCH_ROWS or chars >= BATCH_CHARS:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+                rows, chars = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-def _require(spark: SparkSession, folder: str) -> None:
-    if not files.exists(spark, str(folder)):
-        raise FileNotFoundError(f"There is no folder {folder}")
+    return work.mapInArrow(run, from_arrow_schema(schema))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from railtally.functions.bodies import event_items
 from railtally.functions.dates import filing_period, iso_date
 from railtally.functions.text import trimmed
+from railtally.operators.response_pieces import event_pieces
 from railtally.sources.outputs import Outputs
 from railtally.streaming.arrivals import Arrivals
 
@@ -34,7 +35,9 @@ def _sightings(responses: DataFrame) -> DataFrame:
     members = {"event_title": "colTitle", "start_date": "colSday", "end": "colEday"}
     in_order = F.struct("fetched_at", "response_id", "index", "end")
     return (
-        responses.select("*", F.posexplode(event_items("body")).alias("index", "item"))
+        event_pieces(responses)
+        .select("*", F.posexplode(event_items("body")).alias("index", "item"))
+        .withColumn("index", (F.col("first_index") + F.col("index")).cast("int"))
         .withColumns({name: trimmed(F.col("item")[member]) for name, member in members.items()})
         .where(F.col("event_title") != "")
         .groupBy(*EVENT)
