@@ -8,10 +8,12 @@ from railtally.functions.text import trimmed
 from railtally.functions.weather import rain_band
 from railtally.operators.anomalies import DEVIATION
 from railtally.operators.calendar import on_working_days, with_day_type
-from railtally.operators.events import event_days, with_event_matches
+from railtally.operators.events import event_days, matching_events, with_event_matches
+from railtally.operators.groups import stacked
 from railtally.operators.stations import with_station_id
-from railtally.operators.weather import day_weather, with_rain, with_weather_labels
+from railtally.operators.weather import day_weather, filed_readings, labelled, with_rain
 from railtally.operators.weather_quality import sound_day_weather
+from railtally.sources.schemas import columns_of
 from railtally.sources.scratch import checkpointed
 from railtally.vocabulary import DROP, HOLIDAY, LINE_DAY, MONTH, NO_EVENTS, OTHER_CATEGORY, RAINY_MM, SURGE
 
@@ -26,8 +28,16 @@ CORRELATED_MEASURES = {
 
 def day_context(classified: DataFrame, weather: DataFrame, codes: DataFrame, events: DataFrame) -> DataFrame:
     """Each classified day beside its weather and the events running on it."""
-    days = with_weather_labels(with_event_matches(classified, events), weather, codes)
-    return days.select(*LINE_DAY, "period", *DEVIATION, "weather_summary", "precipitation_sum", "matching_events")
+    sky = F.struct("row_no", "weather_code", "precipitation_sum", "wind_speed_10m_max")
+    rows = stacked(
+        classified.select(*LINE_DAY, F.struct("period", *DEVIATION).alias("day")),
+        filed_readings(weather).select(*LINE_DAY, sky.alias("sky")),
+        event_days(events).select(*LINE_DAY, "row_no", "event_title"),
+    )
+    met = rows.groupBy(*LINE_DAY).agg(F.first("day", True).alias("day"), F.min("sky").alias("sky"), matching_events())
+    days = met.where("day IS NOT NULL").selectExpr("*", "day.*", "sky.*", "sky IS NOT NULL AS has_weather")
+    described = labelled(days, codes, [*LINE_DAY, "period", *DEVIATION, "matching_events"])
+    return described.select(*columns_of("day_context"))
 
 
 def shared_anomalies(classified: DataFrame, weather: DataFrame, events: DataFrame) -> DataFrame:

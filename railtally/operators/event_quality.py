@@ -35,12 +35,14 @@ def with_event_days(events: DataFrame) -> DataFrame:
     return with_computed(with_computed(events, texts), days)
 
 
-def with_status(events: DataFrame) -> DataFrame:
+def with_status(events: DataFrame, sliced: bool = True) -> DataFrame:
     """Add the columns of `with_event_days`, the list of issues and the validation_status.
 
-    A repeat or an event outside its month is only warned about, whatever else is wrong with it.
+    A repeat or an event outside its month is only warned about, whatever else is wrong with it. Calendars
+    that come straight from their responses lie together already, and needn't be `sliced` and shuffled.
     """
-    rows = sliced_by_number(with_event_days(events).withColumn("venue", trimmed("place")), "row_no")
+    rows = with_event_days(events).withColumn("venue", trimmed("place"))
+    rows = sliced_by_number(rows, "row_no") if sliced else rows
     rows = with_group_totals(rows, [*MONTH, "title", "start_text", "venue"], {"first_row_no": "row_no"}, F.min)
 
     start, end = F.col("start_day"), F.col("end_day")
@@ -61,15 +63,15 @@ def with_status(events: DataFrame) -> DataFrame:
     )
 
 
-def validated(events: DataFrame, lines: DataFrame) -> DataFrame:
+def validated(events: DataFrame, lines: DataFrame, sliced: bool = True) -> DataFrame:
     """The calendars with blank ends and relative links repaired, plus issues and validation_status."""
     link = trimmed("detail_url")
     repairs = {
         "end_date": F.when(trimmed("end_date") == "", F.col("end_text")).otherwise(F.col("end_date")),
         "detail_url": F.coalesce(F.when(link.startswith("/"), F.concat(or_empty("portal_url"), link)), "detail_url"),
     }
-    repaired = with_status(events).join(lines.select("line_id", "portal_url"), "line_id", "left").withColumns(repairs)
-    return repaired.select(*columns_of("city_events"), "issues", "validation_status")
+    checked = with_status(events, sliced).join(lines.select("line_id", "portal_url"), "line_id", "left")
+    return checked.withColumns(repairs).select(*columns_of("city_events"), "issues", "validation_status")
 
 
 def month_reports(checked: DataFrame, months: DataFrame) -> QualityReports:

@@ -68,13 +68,18 @@ def event_days(events: DataFrame) -> DataFrame:
     return listings(events).select(*MONTH, "row_no", "event_title", "category", days)
 
 
+def matching_events() -> Column:
+    """Aggregate: the titles of a day's `event_days` in calendar order."""
+    titles = F.expr("listagg(event_title, ', ') WITHIN GROUP (ORDER BY row_no)")
+    return F.coalesce(titles, F.lit(NO_EVENTS)).alias("matching_events")
+
+
 def with_event_matches(days: DataFrame, events: DataFrame) -> DataFrame:
     """Add event_count, has_festival, and matching_events, the titles in calendar order, to each line day."""
-    matches = event_days(events).groupBy(*LINE_DAY)
-    matches = matches.agg(
+    matches = event_days(events).groupBy(*LINE_DAY).agg(
         F.count("*").alias("event_count"),
         F.bool_or(F.col("category") == FESTIVAL).alias("has_festival"),
-        F.expr("listagg(event_title, ', ') WITHIN GROUP (ORDER BY row_no)").alias("matching_events"),
+        matching_events(),
     )
     nothing_on = {"event_count": 0, "has_festival": False, "matching_events": NO_EVENTS}
     return days.join(matches, LINE_DAY, "left").fillna(nothing_on)

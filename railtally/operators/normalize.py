@@ -16,11 +16,11 @@ SLOT = ["line_id", "service_date", "station_name", "direction", "hour_of_day"]
 COUNT_COLUMNS = [*MONTH, "service_date", "station_name", "direction", "hour_of_day", "riders"]
 
 
-def dated_records(files: DataFrame, rows: DataFrame) -> DataFrame:
+def dated_records(files: DataFrame, rows: DataFrame, files_staged: bool = False) -> DataFrame:
     """The records of usable candidate files that are dated within their file's period, with the file's layout."""
-    layouts = staged(with_layout(files).where("usable").drop("header_cells"))
+    layouts = with_layout(files).where("usable").drop("header_cells")
     records = with_computed(
-        records_of(rows, layouts),
+        records_of(rows, layouts if files_staged else staged(layouts)),
         {"service_date": delivered_date(cell_at("date_position")), "raw_name": cell_at("station_position")},
     )
     return records.where(month_of("service_date") == month_of("as_of_date"))

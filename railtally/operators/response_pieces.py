@@ -37,12 +37,12 @@ Outline = dict | np.ndarray | None
 
 def weather_pieces(responses: DataFrame) -> DataFrame:
     """`RESPONSE`, piece, first_index, body and error. first_index is the position of a piece's first day."""
-    return _in_pieces(responses, _cut_weather)
+    return _in_pieces(responses, cut_weather)
 
 
 def event_pieces(responses: DataFrame) -> DataFrame:
     """`RESPONSE`, piece, first_index, body and error. first_index counts the items before a piece."""
-    return _in_pieces(responses, _cut_events)
+    return _in_pieces(responses, cut_events)
 
 
 def of_earliest_response(pieces: DataFrame) -> DataFrame:
@@ -52,29 +52,8 @@ def of_earliest_response(pieces: DataFrame) -> DataFrame:
     return first_rows(earliest, [*MONTH, "piece"], ["first_index"])
 
 
-def _in_pieces(responses: DataFrame, cut: Callable[[str, int], list[tuple[int, str]]]) -> DataFrame:
-    piece_size = int(with_workers(responses.sparkSession).conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
-
-    def pieces_of(body: str) -> list[dict]:
-        try:
-            pieces = enumerate(cut(body, piece_size))
-            return [{"piece": number, "first_index": first, "body": text} for number, (first, text) in pieces]
-        except (ValueError, RecursionError) as error:
-            return [{"body": None, "error": str(error)}]
-
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for response in batch.to_pylist():
-                for piece in pieces_of(response.pop("body")):
-                    yield pa.RecordBatch.from_pylist([response | piece], batch.schema)
-
-    whole = responses.selectExpr(*RESPONSE, "0 AS piece", "0L AS first_index", "body", "string(NULL) AS error")
-    is_large = F.coalesce(F.octet_length("body") > piece_size, F.lit(False))
-    large = whole.where(is_large).withColumn("body", F.make_valid_utf8("body"))
-    return whole.where(~is_large).union(large.mapInArrow(cut_all, whole.schema))
-
-
-def _cut_weather(body: str, piece_size: int) -> list[tuple[int, str]]:
+def cut_weather(body: str, piece_size: int) -> list[tuple[int, str]]:
+    """The first_index and body of each piece. Raises ValueError if the body is malformed or unusable."""
     daily = _top_member(body, "daily")
     if not isinstance(daily, dict) or "time" not in daily:
         raise ValueError("The body has no object 'daily' with a member 'time'")
@@ -88,7 +67,8 @@ def _cut_weather(body: str, piece_size: int) -> list[tuple[int, str]]:
     return [(first, piece(first, stop)) for first, stop in _cuts(sum(daily.values()), piece_size)]
 
 
-def _cut_events(body: str, piece_size: int) -> list[tuple[int, str]]:
+def cut_events(body: str, piece_size: int) -> list[tuple[int, str]]:
+    """The first_index and body of each piece. Raises ValueError if the body is malformed or has no list."""
     starts = _top_member(body, "list")
     if not isinstance(starts, np.ndarray):
         raise ValueError("The body has no array 'list'")
@@ -99,6 +79,28 @@ def _cut_events(body: str, piece_size: int) -> list[tuple[int, str]]:
     return pieces
 
 
+def _in_pieces(responses: DataFrame, cut: Callable[[str, int], list[tuple[int, str]]]) -> DataFrame:
+    piece_size = int(with_workers(responses.sparkSession).conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
+
+    def pieces_of(body: str) -> list[dict]:
+        try:
+            pieces = enumerate(cut(body, piece_size))
+            return [{"piece": number, "first_index": first, "body": text} for number, (first, text) in pieces]
+        except (ValueError, RecursionError) as error:
+            return [{"body": None, "error": str(error)}]
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for response in batch.to_pylist():
+                for piece in pieces_of(response.pop("body")):
+                    yield pa.RecordBatch.from_pylist([response | piece], batch.schema)
+
+    whole = responses.selectExpr(*RESPONSE, "0 AS piece", "0L AS first_index", "body", "string(NULL) AS error")
+    is_large = F.coalesce(F.octet_length("body") > piece_size, F.lit(False))
+    large = whole.where(is_large).withColumn("body", F.make_valid_utf8("body"))
+    return whole.where(~is_large).union(large.mapInArrow(cut_all, whole.schema))
+
+
 def _cuts(offsets: np.ndarray, piece_size: int) -> list[tuple[int, int]]:
     """The first and the stop of each piece, given how far the text has come at each position. At least one."""
     if np.diff(offsets).max(initial=0) > LONGEST_PIECE:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from railtally.functions.columns import named
 from railtally.functions.text import clean_station_name
-from railtally.sources.scratch import checkpointed, staged
+from railtally.operators.groups import stacked
+from railtally.sources.scratch import measured, staged
 
 # What a name that matches no station gets in place of a code, a zone and a place on the line.
 UNLISTED_CODE = "LRT999"
@@ -24,26 +25,18 @@ def resolve_names(spellings: DataFrame, stations: DataFrame) -> DataFrame:
     contained in it. Testing every spelling against every station would be quadratic on a large
     network, so each side is cut into pieces and the two are matched by equality instead.
     """
-    numbered = checkpointed(
-        spellings.withColumns({"cleaned": clean_station_name("raw_name"), "number": F.monotonically_increasing_id()})
-    )
+    numbered, name_lengths, text_lengths = _numbered(spellings, stations)
     texts = numbered.select("line_id", "cleaned", "number").where(F.col("cleaned") != "")
     station = F.struct("line_order", "station_id", "station_name", "station_code", "zone_name")
     names = stations.select("line_id", "station_name", station.alias("station"))
-    name_lengths, text_lengths = _lengths(names.select("station_name"), texts.select("cleaned"))
-
-    containing = (
-        _pieces(names, "station_name", text_lengths, "cleaned")
-        .groupBy("line_id", "cleaned")
-        .agg(F.min("station").alias("containing"))
-        .join(texts, ["line_id", "cleaned"], "left_semi")
-    )
-    contained = (
-        _pieces(texts, "cleaned", name_lengths, "station_name")
-        .join(names, ["line_id", "station_name"])
-        .groupBy("number")
-        .agg(F.min("station").alias("contained"))
-    )
+    first = F.min("station").alias("station")
+
+    stretches = _pieces(names, "station_name", text_lengths, "cleaned").groupBy("line_id", "cleaned").agg(first)
+    containing = stretches.join(texts, ["line_id", "cleaned"])
+    contained = _pieces(texts, "cleaned", name_lengths, "station_name").join(names, ["line_id", "station_name"])
+    matches = [found.select("number", "station") for found in (containing, contained)]
+    given = numbered.select("number", F.struct(*spellings.columns, "cleaned").alias("given"))
+    matched = stacked(given, *matches).groupBy("number").agg(F.first("given", True).alias("given"), first)
     resolved = {
         "station_name": F.coalesce("station.station_name", "cleaned"),
         "listed": F.col("station").isNotNull(),
@@ -51,12 +44,7 @@ def resolve_names(spellings: DataFrame, stations: DataFrame) -> DataFrame:
         "zone_name": F.coalesce("station.zone_name", F.lit(UNLISTED_ZONE)),
         "line_order": F.coalesce("station.line_order", F.lit(UNLISTED_ORDER)),
     }
-    return (
-        numbered.join(containing, ["line_id", "cleaned"], "left")
-        .join(contained, "number", "left")
-        .withColumn("station", F.least("containing", "contained"))
-        .select(*spellings.columns, *named(resolved))
-    )
+    return matched.select("given.*", "station").select(*spellings.columns, *named(resolved))
 
 
 def spelling_table(stations: DataFrame, *records: DataFrame) -> DataFrame:
@@ -70,11 +58,20 @@ def with_station_names(records: DataFrame, stations: DataFrame, spellings: DataF
     return records.join(spelling_table(stations, records) if spellings is None else spellings, SPELLING, "left")
 
 
-def _lengths(names: DataFrame, texts: DataFrame) -> tuple[list[int], list[int]]:
-    """The lengths of the names, and those of the texts that fit into one: few numbers, however many rows."""
-    both = names.unionByName(texts, allowMissingColumns=True)
-    of_names, of_texts = both.select(*[F.collect_set(F.length(name)) for name in both.columns]).first()
-    return sorted(of_names), sorted(length for length in of_texts if length <= max(of_names, default=0))
+def _numbered(spellings: DataFrame, stations: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
+    """The cleaned and numbered spellings as a table, the lengths of the names, and those of texts that fit into one.
+
+    These are few numbers, however many rows. The names pass by just to be measured while the table is written.
+    """
+    added = {"cleaned": clean_station_name("raw_name"), "number": F.monotonically_increasing_id()}
+    numbered, lengths = measured(
+        lambda rows: staged(rows.where("number IS NOT NULL").drop("name_length")),
+        stacked(spellings.withColumns(added), stations.select(F.length("station_name").alias("name_length"))),
+        names=F.collect_set("name_length"),
+        texts=F.collect_set(F.length("cleaned")),
+    )
+    longest = max(lengths["names"], default=0)
+    return numbered, sorted(lengths["names"]), sorted(length for length in lengths["texts"] if length <= longest)
 
 
 def _pieces(rows: DataFrame, whole: str, lengths: list[int], piece: str) -> DataFrame:

@@ -8,6 +8,7 @@ from railtally.functions.numbers import exact, percentage, quotient_or_zero
 from railtally.operators.groups import (
     SLICE,
     first_rows,
+    group_limit,
     oversized_groups,
     sliced_by_range,
     top_rows,
@@ -17,6 +18,7 @@ from railtally.operators.groups import (
 from railtally.operators.rollups import sums_of
 from railtally.operators.summaries import COUNTS
 from railtally.sources.schemas import columns_of
+from railtally.sources.scratch import measured, run_through
 from railtally.vocabulary import MONTH, STATION
 
 LINE_ORDER = ["line_order", "station_id"]
@@ -34,7 +36,9 @@ def with_station_id(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 def has_large_network(stations: DataFrame) -> bool:
     """Whether some line has more stations than one task should take."""
-    return not oversized_groups(stations, ["line_id"]).isEmpty()
+    _, found = measured(run_through, stations.select("line_id"), stations=F.count("*"))
+    may_have = found["stations"] > group_limit(stations.sparkSession)
+    return may_have and not oversized_groups(stations, ["line_id"]).isEmpty()
 
 
 def listed_totals(station_months: DataFrame, stations: DataFrame) -> DataFrame:

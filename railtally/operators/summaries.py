@@ -71,22 +71,28 @@ def weekday_summary(line_days: DataFrame) -> DataFrame:
 
 
 def monthly_kpis(line_days: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The total and the daily average include unsplit riders; the averages by kind of day don't."""
+    total, *averages = named(kpi_figures(all_riders(), F.struct("day_type", "total_count")))
+    texts = korean_period("period").alias("period_ko"), F.format_number(total, 0).alias("total_text")
+    return with_day_type(line_days, holidays).groupBy(*MONTH).agg(texts[0], total, texts[1], *averages)
+
+
+def all_riders() -> Column:
+    return F.col("total_count") + F.col("unsplit_count")
+
+
+def kpi_figures(riders: Column, day: Column) -> dict[str, Column]:
+    """The aggregates over each day's `all_riders`, and over a struct of its day_type and total_count.
+
+    The total and the daily average include unsplit riders; the averages by kind of day don't.
+    """
 
     def average_on(kind: Column) -> Column:
-        return rounded_quotient(sum_where(kind, "total_count"), F.count_if(kind))
-
-    total = F.sum(F.col("total_count") + F.col("unsplit_count"))
-    working = F.col("day_type") == WORKING_DAY
-    return (
-        with_day_type(line_days, holidays)
-        .groupBy(*MONTH)
-        .agg(
-            korean_period("period").alias("period_ko"),
-            total.alias("total_ridership"),
-            F.format_number(total, 0).alias("total_text"),
-            rounded_quotient(total, F.count("*")).alias("daily_average_ridership"),
-            average_on(working).alias("weekday_average"),
-            average_on(~working).alias("weekend_average"),
-        )
-    )
+        return rounded_quotient(sum_where(kind, day["total_count"]), F.count_if(kind))
+
+    working = day["day_type"] == WORKING_DAY
+    return {
+        "total_ridership": F.sum(riders),
+        "daily_average_ridership": rounded_quotient(F.sum(riders), F.count(riders)),
+        "weekday_average": average_on(working),
+        "weekend_average": average_on(~working),
+    }

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.bodies import daily_arrays, json_number
-from railtally.functions.columns import record
+from railtally.functions.columns import named, record
 from railtally.functions.dates import first_day, iso_date, last_day, period_of
 from railtally.functions.numbers import exact, rounded_quotient
 from railtally.functions.weather import condition_name, weather_description, wind_octant
-from railtally.operators.groups import first_rows
+from railtally.operators.groups import first_rows, stacked
 from railtally.operators.response_pieces import of_earliest_response, weather_pieces
 from railtally.sources.schemas import WEATHER_MEASURES
 from railtally.vocabulary import HEAVY_RAIN_MM, LINE_DAY, MONTH, STRONG_WIND, WET_MM
@@ -74,60 +74,71 @@ def fetch_plan(needed: DataFrame, weather: DataFrame, responses: DataFrame, line
 
 def day_weather(weather: DataFrame) -> DataFrame:
     """The readings per line and service_date: those of the first row filed under the date's own period."""
+    return first_rows(filed_readings(weather), LINE_DAY, ["row_no"]).drop("row_no")
+
+
+def filed_readings(weather: DataFrame) -> DataFrame:
+    """The line, service_date, row_no and readings of the rows that are filed under their date's own period."""
     filed_right = weather.where(period_of("weather_date") == F.col("period"))
-    first = first_rows(filed_right, ["line_id", "weather_date"], ["row_no"])
-    return first.select("line_id", F.col("weather_date").alias("service_date"), *WEATHER_MEASURES)
+    return filed_right.select("line_id", F.col("weather_date").alias("service_date"), "row_no", *WEATHER_MEASURES)
 
 
 def with_rain(days: DataFrame, weather: DataFrame) -> DataFrame:
     """Add each line day's precipitation_sum as it was read; 0.0 for a day without a weather row."""
-    return _with_readings(days, weather).select(*days.columns, "precipitation_sum")
+    return _with_readings(days, weather).select(*days.columns, _rain())
 
 
 def with_weather_labels(days: DataFrame, weather: DataFrame, codes: DataFrame) -> DataFrame:
     """Add has_weather, the readable weather_summary and precipitation_sum to each line day."""
+    return labelled(_with_readings(days, weather), codes, days.columns)
+
+
+def labelled(days: DataFrame, codes: DataFrame, kept: list[str]) -> DataFrame:
+    """The `kept` columns and those of `with_weather_labels`, for days that have their readings and has_weather."""
     description = weather_description(
         condition_name("weather_code", "weather_name"), F.col("precipitation_sum"), F.col("wind_speed_10m_max")
     )
-    return (
-        _with_readings(days, weather)
-        .join(codes, "weather_code", "left")
-        .select(
-            *days.columns,
-            "has_weather",
-            F.when(F.col("has_weather"), description).otherwise(NO_DAY_WEATHER).alias("weather_summary"),
-            "precipitation_sum",
-        )
-    )
+    summary = F.when(F.col("has_weather"), description).otherwise(NO_DAY_WEATHER).alias("weather_summary")
+    return days.join(codes, "weather_code", "left").select(*kept, "has_weather", summary, _rain())
 
 
 def monthly_summary(weather: DataFrame, codes: DataFrame, months: DataFrame) -> DataFrame:
     """Temperatures, rain, day counts and the typical condition of each month in `weather` or `months`."""
     rain = F.coalesce("precipitation_sum", F.lit(0.0))
-    warmth, warmth_days = F.sum(_tenths(F.col("temperature_2m_mean"))), F.count("temperature_2m_mean")
-    figures = {
-        "avg_temp": F.when(warmth_days > 0, rounded_quotient(warmth, warmth_days) / 10),
-        "max_temp": _tenths(F.max("temperature_2m_max")).cast("double") / 10,
-        "min_temp": _tenths(F.min("temperature_2m_min")).cast("double") / 10,
-        "total_precipitation": exact_sum(rain),
+    day_counts = {
         "precipitation_days": F.count_if(rain >= WET_MM),
         "no_precipitation_days": F.count_if(rain < WET_MM),
         "heavy_rain_days": F.count_if(rain >= HEAVY_RAIN_MM),
         "strong_wind_days": F.count_if(F.col("wind_speed_10m_max") >= STRONG_WIND),
     }
-    measured = weather.groupBy(*MONTH).agg(record(**figures).alias("figures"))
-
+    by_code = weather.groupBy(*MONTH, "weather_code").agg(
+        F.count("*").alias("days"),
+        F.min("row_no").alias("first_row"),
+        F.sum(_tenths(F.col("temperature_2m_mean"))).alias("warmth"),
+        F.count("temperature_2m_mean").alias("warmth_days"),
+        F.max("temperature_2m_max").alias("hottest"),
+        F.min("temperature_2m_min").alias("coldest"),
+        F.sum(_tenths(rain)).alias("rain"),
+        *named(day_counts),
+    )
+    figures = {
+        "avg_temp": F.when(F.sum("warmth_days") > 0, rounded_quotient(F.sum("warmth"), F.sum("warmth_days")) / 10),
+        "max_temp": _tenths(F.max("hottest")).cast("double") / 10,
+        "min_temp": _tenths(F.min("coldest")).cast("double") / 10,
+        "total_precipitation": F.sum("rain").cast("double") / 10,
+        **{name: F.sum(name) for name in day_counts},
+    }
+    # The most frequent code; of equally frequent ones, the first seen.
+    typical = F.min(F.when(F.col("weather_code") >= 0, F.struct(-F.col("days"), "first_row", "weather_code")))
+    summed = stacked(by_code, months.select(*MONTH)).groupBy(*MONTH).agg(
+        F.when(F.sum("days") > 0, record(**figures)).alias("figures"), typical["weather_code"].alias("weather_code")
+    )
     found = F.col("figures")
     condition = F.nvl2(found, condition_name("weather_code", "weather_name"), F.lit(NO_MONTH_WEATHER))
-    return (
-        measured.join(_typical_codes(weather), MONTH, "left")
-        .join(months, MONTH, "full")
-        .join(codes, "weather_code", "left")
-        .select(
-            *MONTH,
-            *[F.nvl2(found, found[name], F.lit(0)).alias(name) for name in figures],
-            condition.alias("representative_weather"),
-        )
+    return summed.join(codes, "weather_code", "left").select(
+        *MONTH,
+        *[F.nvl2(found, found[name], F.lit(0)).alias(name) for name in figures],
+        condition.alias("representative_weather"),
     )
 
 
@@ -148,13 +159,8 @@ def _tenths(reading: Column) -> Column:
 
 def _with_readings(days: DataFrame, weather: DataFrame) -> DataFrame:
     joined = days.join(day_weather(weather).withColumn("has_weather", F.lit(True)), LINE_DAY, "left")
-    found = F.col("has_weather").isNotNull()
-    rain = F.when(found, F.col("precipitation_sum")).otherwise(0.0)
-    return joined.withColumns({"has_weather": found, "precipitation_sum": rain})
+    return joined.withColumn("has_weather", F.col("has_weather").isNotNull())
 
 
-def _typical_codes(weather: DataFrame) -> DataFrame:
-    """Each month's most frequent code; of equally frequent ones, the first seen."""
-    seen = weather.where("weather_code >= 0").groupBy(*MONTH, "weather_code")
-    counted = seen.agg(F.count("*").alias("days"), F.min("row_no").alias("first_row"))
-    return first_rows(counted, MONTH, [F.desc("days"), "first_row"]).select(*MONTH, "weather_code")
+def _rain() -> Column:
+    return F.when(F.col("has_weather"), F.col("precipitation_sum")).otherwise(0.0).alias("precipitation_sum")

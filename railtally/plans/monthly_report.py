@@ -20,7 +20,6 @@ from railtally.operators import (
     ridership_quality,
     rollups,
     station_names,
-    summaries,
     weather,
     weather_quality,
 )
@@ -199,7 +198,7 @@ def _publish(tables: Tables, output_dir: str, delivered: DataFrame, with_texts:
 
     def calendars() -> DataFrame:
         responses = tables.optional("event_responses").join(keys, MONTH, "left_semi")
-        checked = checkpointed(event_quality.validated(checkpointed(events.ingest(responses, holidays, lines)), lines))
+        checked = checkpointed(event_quality.validated(events.ingest(responses, holidays, lines), lines, sliced=False))
         outputs.write("city_events.csv", checked.drop("issues"), ["row_no"])
         return checked
 
@@ -209,13 +208,16 @@ def _publish(tables: Tables, output_dir: str, delivered: DataFrame, with_texts:
 
     def report_data() -> tuple[DataFrame, ...]:
         classified = anomalies.classified_days(sums.line_days, holidays)
-        days, stations, hourly, weekdays, day_context = publication.write_summaries(
-            outputs,
+        summed = outputs.gathered(
             **reports.summarize(sums, tables.read("stations"))._asdict(),
             day_context=effects.day_context(classified, weather_days, codes, city_events),
         )
-        figures = documents.report_data(summaries.monthly_kpis(days, holidays), stations, hourly, weekdays, day_context)
-        return outputs.write("report_data.json", figures), stations, hourly, day_context
+        figures, _ = side_by_side(
+            spark,
+            lambda: outputs.write("report_data.json", documents.report_data(*summed.values())),
+            partial(publication.write_summaries, outputs, summed, gathered=True),
+        )
+        return figures, *[summed[name] for name in Report._fields[2:]]
 
     def external_context() -> DataFrame:
         checks = {
@@ -262,11 +264,8 @@ def _publish_ridership(
     Records are scanned, and names resolved, once for all of these.
     """
     stations, rows = tables.read("stations"), inputs.rows_of_files(tables, files)
-    to_count, to_check = side_by_side(
-        tables.spark,
-        partial(normalize.dated_records, files, rows),
-        partial(ridership_quality.records_to_check, files, rows),
-    )
+    to_count = normalize.dated_records(files, rows, files_staged=True)
+    to_check = ridership_quality.records_to_check(files, rows, files_staged=True)
     spellings = station_names.spelling_table(stations, to_count, to_check)
 
     def count() -> tuple[rollups.Rollups, DataFrame]:

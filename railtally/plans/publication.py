@@ -55,9 +55,9 @@ class Report(NamedTuple):
         return charts.chart_series(self.station_summary, self.hourly_summary, weekdays, self.day_context)
 
 
-def write_summaries(outputs: Outputs, **tables: DataFrame) -> list[DataFrame]:
+def write_summaries(outputs: Outputs, tables: Mapping[str, DataFrame], gathered: bool = False) -> list[DataFrame]:
     """Write each summary as CSV, and return them as read back."""
-    writes = [partial(outputs.write, f"{name}.csv", rows, [ORDERS[name]]) for name, rows in tables.items()]
+    writes = [partial(outputs.write, f"{name}.csv", rows, [ORDERS[name]], gathered) for name, rows in tables.items()]
     return side_by_side(outputs.spark, *writes)
 
 
@@ -68,7 +68,7 @@ def write_report(outputs: Outputs, report: Report, findings: Mapping[str, DataFr
         outputs.spark,
         partial(outputs.write, "report_data.json", data),
         lambda: outputs.write_files({"external_context.json": context_documents(contexts, findings)}),
-        partial(write_summaries, outputs, **dict(zip(Report._fields[2:], details))),
+        partial(write_summaries, outputs, dict(zip(Report._fields[2:], details))),
     )
     return report._replace(report_data=written)
 
@@ -129,7 +129,8 @@ def refresh(
     if changed.scope.periods:
         if ledger.periods:
             # Whatever their figures are by then, a run after a stop must not take these months for finished.
-            changed.write(EDITIONS, changed.scope.months.withColumn("digest", F.lit(None).cast("string")))
+            outdated = actions.where(due & (F.col("action") != editions.ADDED))
+            changed.write(EDITIONS, outdated.select(*MONTH, F.lit(None).cast("string").alias("digest")))
         findings = {name: rows.join(changed.scope.months, MONTH, "left_semi") for name, rows in findings.items()}
         report = write_report(changed, report.of_months(changed.scope.months), findings)
         render(changed, report, actions.where(due).select(*MONTH, "digest").dropna())

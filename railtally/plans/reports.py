@@ -62,7 +62,7 @@ def derived_report(tables: Tables) -> tuple[Report, Findings]:
     def figures() -> list[DataFrame]:
         details = station_summary, hourly, inputs.day_context(tables, days)
         details = side_by_side(tables.spark, *[partial(checkpointed, table) for table in details])
-        return [checkpointed(_report_data(tables, Summaries(days, *details[:2], weekdays), details[2])), *details]
+        return [checkpointed(documents.report_data(days, *details[:2], weekdays, details[2])), *details]
 
     surroundings = partial(_external_context, tables, summaries.months_of(days))
     (data, *details), (contexts, findings) = side_by_side(tables.spark, figures, surroundings)
@@ -94,7 +94,7 @@ def report_chart_files(
     if from_summaries:
         days, *others = tables.read_all(*Summaries._fields)
     else:
-        days, *others = publication.write_summaries(outputs, **_summaries(tables)._asdict())
+        days, *others = publication.write_summaries(outputs, _summaries(tables)._asdict())
     points = charts.chart_series(*others, weather.with_rain(days, tables.optional("weather_days")))
     outputs = outputs.over(days)
     outputs.write_files({"charts": chart_images.chart_files(checkpointed(chart_images.marks(points)))})
@@ -252,10 +252,8 @@ def _summaries(tables: Tables) -> Summaries:
     return summarize(rollups.report_rollups(tables.read("hourly_counts")), tables.read("stations"))
 
 
-def _report_data(tables: Tables, summed: Summaries, day_context: DataFrame | None = None) -> DataFrame:
-    days, *others = summed
-    kpis = summaries.monthly_kpis(days, tables.read("public_holidays"))
-    return documents.report_data(kpis, *others, day_context or inputs.day_context(tables, days))
+def _report_data(tables: Tables, summed: Summaries) -> DataFrame:
+    return documents.report_data(*summed, inputs.day_context(tables, summed.daily_summary))
 
 
 def _weather_context(tables: Tables, summed: Summaries) -> DataFrame:

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from railtally.functions.cells import first_misfit
 
@@ -21,12 +21,12 @@ _MISSHAPEN = "_misshapen_record"
 
 
 def sound_records(
-    reader: DataFrameReader, folders: list[str], header: StructType, table: str, types: Mapping[str, str]
+    reader: DataFrameReader, folders: list[str], header: list[str], table: str, types: Mapping[str, str]
 ) -> DataFrame:
     """The sound records of the CSV files in the folders, as texts under the names in their `header`."""
-    schema = StructType(list(header)).add(_MISSHAPEN, "string")
+    schema = StructType([StructField(name, StringType()) for name in [*header, _MISSHAPEN]])
     records = reader.load(folders, schema=schema, mode="PERMISSIVE", columnNameOfCorruptRecord=_MISSHAPEN)
-    cells = {name: F.col(name).cast("string") for name in header.names if name in types}
+    cells = {name: F.col(name) for name in header if name in types}
     misfit = F.concat(first_misfit(cells, types), F.lit(" doesn't fit its type"))
     reason = F.nvl2(_MISSHAPEN, F.lit("The record hasn't as many cells as the header"), misfit)
     text = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*cells.values()), {"escape": '"'}))

@@ -50,14 +50,17 @@ def reader(spark: SparkSession, path: str) -> DataFrameReader:
     return spark.read.format(table_format).options(**options)
 
 
-def period_writer(rows: DataFrame, path: str, order: Sequence[str] = (), below: Sequence[str] = ()) -> DataFrameWriter:
+def period_writer(
+    rows: DataFrame, path: str, order: Sequence[str] = (), below: Sequence[str] = (), gathered: bool = False
+) -> DataFrameWriter:
     """A `table_writer` for rows in any order.
 
-    Text tables are read by people: they are gathered into few files of even size and sorted by line
-    and `order`. Parquet tables are the large ones, and are written from where they are, unshuffled.
+    Text tables are read by people: unless `gathered` already, they are brought into few files of even size, and
+    they are sorted by line and `order`. Parquet tables are the large ones, and are written from where they are.
     """
     if format_of(path) != "parquet":
-        rows = rows.hint("rebalance", "period", *below).sortWithinPartitions("period", *below, "line_id", *order)
+        rows = rows if gathered else rows.hint("rebalance", "period", *below)
+        rows = rows.sortWithinPartitions("period", *below, "line_id", *order)
     return table_writer(rows, path, below)
 
 

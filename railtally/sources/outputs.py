@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally.operators.fragments import Documents
+from railtally.operators.groups import stacked
 from railtally.sources import files, month_files
 from railtally.sources.published import PublishedTable, Scope, line_range, range_width
 from railtally.sources.scratch import checkpointed, scratch_folder
@@ -58,20 +60,27 @@ class Outputs:
             return rows
         return rows.select("*", line_range(width)).hint("rebalance", "period", "lines").drop("lines")
 
-    def write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    def gathered(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Compute several text tables now, and ready them for `write` by one shuffle instead of one each."""
+        packed = [rows.select(*MONTH, F.struct(*rows.columns).alias(name)) for name, rows in tables.items()]
+        placed = stacked(*packed).select("*", line_range(range_width(self.spark)))
+        together = checkpointed(placed.hint("rebalance", "period", "lines"))
+        return {name: together.where(F.col(name).isNotNull()).select(f"{name}.*") for name in tables}
+
+    def write(self, name: str, rows: DataFrame, order: Sequence[str] = (), gathered: bool = False) -> DataFrame:
         """Write the rows in place of what the processed months held before, and return them as read back.
 
         Other periods, and other lines of the same period, stay.
         """
         table = self.table(name)
         if not table.periods:
-            table.write(rows, order, None)
+            table.write(rows, order, gathered, None)
             return table.read(rows).select(*rows.columns)
         if self._months is None:
             rows = checkpointed(rows)
-            return self.over(rows).write(name, rows, order)
+            return self.over(rows).write(name, rows, order, gathered)
         shares_periods = bool({*self.scope.periods} & {*table.periods})
-        table.write(rows, order, self.scope if shares_periods else None)
+        table.write(rows, order, gathered, self.scope if shares_periods else None)
         written = table.read(rows).where(table.may_hold(self.scope))
         return (self._processed(written) if shares_periods else written).select(*rows.columns)
 

@@ -86,10 +86,11 @@ class PublishedTable:
         in_reach = first_line.between(scope.first_line - scope.first_line % self.width, scope.last_line)
         return F.col("period").isin(scope.periods) & in_reach
 
-    def write(self, rows: DataFrame, order: Sequence[str], replaced: Scope | None) -> None:
-        """Add the rows, and take out the old ones of the `replaced` months. All is drafted before anything changes."""
+    def write(self, rows: DataFrame, order: Sequence[str], gathered: bool, replaced: Scope | None) -> None:
+        """Add the rows, and take out the old ones of the `replaced` months. Nothing changes until all is drafted."""
         with files.temporary_folder(self.spark, self.path.rpartition("/")[0], "_drafts") as drafts:
-            period_writer(rows.select("*", line_range(self.width)), self.path, order, ["lines"]).save(f"{drafts}/new")
+            placed = rows.select("*", line_range(self.width))
+            period_writer(placed, self.path, order, ["lines"], gathered).save(f"{drafts}/new")
             if not files.exists(self.spark, self.path):
                 files.move_to_new(self.spark, f"{drafts}/new", self.path)
                 return

@@ -2,18 +2,20 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from copy import copy
 from functools import reduce
 from operator import or_
 
+from pyarrow import ArrowException
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from railtally.functions.dates import first_day, last_day
 from railtally.session import tuned
-from railtally.sources import files
+from railtally.sources import files, task_files
 from railtally.sources.csv_tables import sound_records
 from railtally.sources.formats import READ_OPTIONS, format_of, reader
 from railtally.sources.schemas import NEEDED_COLUMNS, SCHEMAS, schema_of
@@ -36,7 +38,7 @@ class Tables:
         self.period = period
         self._periods = [period] if period else None
         self._given: dict[str, DataFrame] = {}
-        self._headers: dict[str, StructType | None] = {}
+        self._headers: dict[str, list[str]] = {}
 
     def within(self, periods: Sequence[str]) -> "Tables":
         """The same folder, of which dated tables give only the listed periods."""
@@ -74,8 +76,8 @@ class Tables:
 
     def absent_columns(self, table: str) -> set[str]:
         """The declared columns that the table's files lack."""
-        header = self._given[table].schema if table in self._given else self._header(table)
-        return SCHEMAS[table].keys() - header.names if header else set()
+        header = self._given[table].columns if table in self._given else self._header(table)
+        return SCHEMAS[table].keys() - header if header else set()
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream that picks up new ones as they land. None is ever too old to count."""
@@ -102,14 +104,13 @@ class Tables:
         path = self._require(table)
         stored = is_store(self.spark, path)
         if format_of(path) == "csv" and self._header(table) and (folders := current_folders(self.spark, path)):
-            texts = StructType([StructField(name, StringType()) for name in self._header(table).names])
             scan = reader(self.spark, path).options(**({"basePath": path} if stored else {}))
-            return sound_records(scan, folders, texts, table, SCHEMAS[table])
+            return sound_records(scan, folders, self._header(table), table, SCHEMAS[table])
         if stored:
             return Store(self.spark, path).read()
         return reader(self.spark, path).load(path, schema=schema_of(table))
 
-    def _header(self, table: str) -> StructType | None:
+    def _header(self, table: str) -> list[str]:
         """The columns that the table's files name. JSON names none, nor does a table without any row."""
         if table not in self._headers:
             self._headers[table] = _stated_columns(self.spark, self._require(table))
@@ -125,15 +126,19 @@ class Tables:
         return rows
 
 
-def _stated_columns(spark: SparkSession, path: str) -> StructType | None:
+def _stated_columns(spark: SparkSession, path: str) -> list[str]:
     if is_store(spark, path):
-        return Store(spark, path).read([]).schema
+        return Store(spark, path).read([]).columns
     if format_of(path) == "json":
-        return None
+        return []
+    if format_of(path) == "parquet":
+        # One footer tells as much as a job would. Where only Spark can reach the files, it takes the job.
+        with suppress(OSError, ArrowException):
+            return task_files.parquet_columns(*task_files.file_system(files.located(spark, path)))
     try:
-        header = reader(spark, path).load(path).schema
+        header = reader(spark, path).load(path).columns
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return None
-    return header if set(header.names) - {"period", "lines"} else None
+        return []
+    return header if set(header) - {"period", "lines"} else []

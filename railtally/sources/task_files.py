@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from functools import cache
 from posixpath import basename, dirname
 
-from pyarrow import fs
+from pyarrow import fs, parquet
 
 # PyArrow's names for the schemes that Hadoop names otherwise.
 SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -46,6 +46,16 @@ def data_files(system: fs.FileSystem, folder: str) -> list[str]:
     return sorted(entry.path for entry in found if entry.base_name.startswith("part-"))
 
 
+def parquet_columns(system: fs.FileSystem, path: str) -> list[str]:
+    """The columns of a Parquet table, by one of its files and the folders above that; none if it has no file."""
+    if system.get_file_info(path).is_file:
+        return parquet.read_schema(path, filesystem=system).names
+    for name, _ in entries(system, path):
+        if not name.startswith(("_", ".")) and (columns := parquet_columns(system, f"{path}/{name}")):
+            return [*columns, name.partition("=")[0]] if "=" in name else columns
+    return []
+
+
 def put_in_place(system: fs.FileSystem, draft: str, target: str) -> None:
     """Give a finished draft its name, in one step. At every moment `target` is whole, either old or new.
 

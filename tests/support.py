@@ -86,6 +86,18 @@ def station_rows(*names, line=1):
     ]
 
 
+def write_texts(folder, texts):
+    """Save each text, or each string of bytes, under its path within the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode() if isinstance(text, str) else text)
+
+
+def file_states(folder, pattern):
+    """What tells for each matching file whether it is still the very same one later."""
+    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.glob(pattern) if path.is_file()}
+
+
 def run_sql(folder, statement):
     """The (name, type) columns and the rows of a DuckDB statement over an input folder."""
     with duckdb.connect() as connection:

@@ -9,12 +9,12 @@ from pathlib import Path
 import pytest
 
 from railtally.operators import csv_records
-from railtally.plans import deliveries, imports, weather
+from railtally.plans import deliveries, imports, inputs, weather
 from railtally.sources import files
 from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
-from railtally.sources.text_files import read_lines
-from tests.support import Stopped, assert_same_rows, spark_settings, station_rows, stop_at, write_table
+from railtally.sources.text_files import BLOCK_SETTING, list_files, read_lines
+from tests.support import Stopped, assert_same_rows, spark_settings, station_rows, stop_at, write_table, write_texts
 
 
 def random_text(chance):
@@ -23,7 +23,7 @@ def random_text(chance):
     return "one,two,three\n" + "".join(chance.choices(pieces, k=1500)) + 'x"x\nlast,record\n'
 
 
-@pytest.mark.parametrize("block_bytes", ["128m", "150"])
+@pytest.mark.parametrize("block_bytes", ["1000000", "150"])
 def test_records_equal_those_of_the_csv_module_wherever_a_file_is_split(spark, tmp_path, tiny_groups, block_bytes):
     chance = random.Random(7)
     texts = {f"{number}.csv": random_text(chance) for number in range(3)}
@@ -34,9 +34,10 @@ def test_records_equal_those_of_the_csv_module_wherever_a_file_is_split(spark, t
         fitted = [[*cells, "", "", ""][:3] for cells in list(csv.reader(io.StringIO(text, newline="")))[1:]]
         expected += [(name, number, cells) for number, cells in enumerate(filter(any, fitted), 1)]
 
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-        records = csv_records.data_records(csv_records.raw_records(read_lines(spark, tmp_path))).collect()
-    found = [(Path(row.path).name.replace("%20", " "), row.record_no, row.cells) for row in records]
+    with spark_settings(spark, {BLOCK_SETTING: block_bytes}):
+        lines = read_lines(list_files(spark, [tmp_path], ".csv"))
+    records = csv_records.data_records(csv_records.raw_records(lines)).collect()
+    found = [(Path(row.path).name, row.record_no, row.cells) for row in records]
     assert_same_rows(found, expected)
 
 
@@ -45,16 +46,49 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
         imports.ridership_csv_import(spark, tmp_path / "nowhere")
 
 
-def fill_inbox(inbox, texts):
-    for name, text in texts.items():
-        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
-        (inbox / name).write_bytes(text.encode())
-
+def test_any_name_loads_and_no_unreadable_file_stops_the_others(spark, tmp_path):
+    names = ["_202405.csv", ".202405.csv", "x_10:30.csv", "{a,b}*?%41#.csv", "한 글.csv", ".csv"]
+    inbox = tmp_path / "in box"
+    write_texts(inbox, {f"line_id=1/_late/.kept/{name}": "x\n1\n" for name in names})
+    write_texts(inbox, {"line_id=1/legacy.csv": "일자\n1\n".encode("cp949"), "astray.csv": "x"})
+    write_texts(inbox, {"line_id=1/at=20241301T000000/t.csv": ""})
+    (inbox / "line_id=1" / "gone.csv").symlink_to(inbox / "nothing")
 
-def test_a_file_outside_the_folders_of_the_lines_is_an_error(spark, tmp_path):
-    fill_inbox(tmp_path, {"20240630.csv": "일자,역명\n"})
-    with pytest.raises(Exception, match="no folder named line_id"):
-        imports.ridership_csv_import(spark, tmp_path)
+    assert [imports.ridership_csv_import(spark, inbox, tmp_path).count() for _ in range(2)] == [10, 4]
+    loaded, rows = Tables(spark, tmp_path).read_all("ridership_files", "ridership_rows")
+    assert_same_rows(loaded.join(rows, "file_id").select("file_name", "cells").collect(), [(n, ["1"]) for n in names])
+    reported = Outputs(spark, tmp_path).store("unreadable_files.json").read().select("file_name", "error")
+    assert sorted(reported.collect()) == [
+        ("astray.csv", "The file lies in no folder named line_id=<n>"),
+        ("gone.csv", "This is no regular file"),
+        ("legacy.csv", "The text isn't UTF-8"),
+        ("t.csv", "The file's folder names no real time"),
+    ]
+
+
+def test_a_file_that_changes_after_it_was_listed_is_an_error_of_its_own(spark, tmp_path, monkeypatch):
+    write_texts(tmp_path, {"steady.csv": "a\n", "growing.csv": "a\n"})
+    with monkeypatch.context() as patch:
+        for gathering in ("collect", "toArrow", "toLocalIterator", "inputFiles"):
+            patch.setattr(type(spark.range(0)), gathering, None)
+        manifest = list_files(spark, [tmp_path], ".csv")
+        write_texts(tmp_path, {"growing.csv": "a\nb\n"})
+        lines = read_lines(manifest)
+    found = {Path(row.path).name: (row.text, row.error) for row in lines.collect()}
+    assert found["steady.csv"] == ("a", None)
+    assert found["growing.csv"] == (None, "The file can't be read: it is still being written")
+
+
+@pytest.mark.parametrize("named_files", [1000, 0])
+def test_only_the_records_of_the_chosen_files_are_read(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr(inputs, "MAX_NAMED_FILES", named_files)
+    rows = spark.range(-3, 3).selectExpr("id AS file_id", "2L AS row_no", "array('a') AS cells", "1L AS line_id")
+    store = Outputs(spark, tmp_path).store("ridership_rows.parquet", buckets=2, split_by=["file_id"])
+    store.seed(rows.selectExpr("*", "'2024-06' AS period"))
+    for path in tmp_path.glob("**/file_id=*[12]/*.parquet"):
+        path.write_bytes(b"opening this file is an error")
+    chosen = inputs.rows_of_files(Tables(spark, tmp_path), rows.where("file_id % 3 = 0"))
+    assert sorted(row.file_id for row in chosen.collect()) == [-3, 0]
 
 
 def test_saved_responses_are_imported_once(spark, tmp_path):
@@ -64,7 +98,7 @@ def test_saved_responses_are_imported_once(spark, tmp_path):
         "line_id=3/at=20240905T101500/2024-08_weather.json": "",
         **{f"line_id=3/{name}.json": "[]" for name in ("2024-13_events", "2024-07_Events", "old 2024-07_events")},
     }
-    fill_inbox(tmp_path / "inbox", saved)
+    write_texts(tmp_path / "inbox", saved)
     assert [imports.response_json_import(spark, tmp_path / "inbox", tmp_path).count() for _ in range(2)] == [3, 0]
     (empty,) = Tables(spark, tmp_path, "2024-08").read("weather_responses").collect()
     assert (empty.fetched_at, empty.body) == (datetime(2024, 9, 5, 10, 15), None)
@@ -80,7 +114,7 @@ def test_imported_files_feed_the_other_jobs_and_count_once(spark, tmp_path):
         "line_id=2/a+b 20240630.csv": "역 명,8시,날짜\n나루,007,20240604\n,,\n나루,5\n",
         "line_id=2/a+b 20240630.csv.tmp": "역 명,8시,날짜\n나루,999,20240604\n",
     }
-    fill_inbox(tmp_path / "inbox", delivered)
+    write_texts(tmp_path / "inbox", delivered)
     new, again = (imports.ridership_csv_import(spark, tmp_path / "inbox", tmp_path / "tables") for _ in range(2))
     assert again.collect() == []
     assert_same_rows(
@@ -88,6 +122,7 @@ def test_imported_files_feed_the_other_jobs_and_count_once(spark, tmp_path):
         [(1, "a+b 20240630.csv", ["일자", "역명", "구분", "07시"]), (2, "a+b 20240630.csv", ["역 명", "8시", "날짜"])],
     )
 
+    assert len(list(tmp_path.glob("tables/ridership_rows.parquet/*/period=2024-06/*/file_id=*"))) == 2
     write_table(tmp_path / "tables", "stations", station_rows("솔빛"))
     counts = deliveries.ridership_normalize(spark, tmp_path / "tables").drop("period", "service_date")
     assert_same_rows(counts.collect(), [(1, "솔빛", "승차", 7, 1234), (2, "나루", "하차", 8, 7)])
@@ -99,7 +134,7 @@ def test_an_interrupted_import_loads_each_readable_file_once_and_whole(spark, tm
         "line_id=1/at=20240902T080000/[a] 1%.csv": "",
         "line_id=1/cut.csv": 'x,y\n1,"never closed\n',
     }
-    fill_inbox(tmp_path / "inbox", delivered)
+    write_texts(tmp_path / "inbox", delivered)
 
     def after_the_rows(_spark, folder, *_):
         return "ridership_files" in folder

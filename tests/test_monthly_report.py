@@ -14,6 +14,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    file_states,
     station_rows,
     stop_at,
     write_table,
@@ -24,11 +25,11 @@ SETTINGS = ["stations", "rail_lines", "public_holidays", "weather_codes"]
 
 
 def data_files(folder, period):
-    return {path for path in folder.glob(f"*/period={period}/part-*")}
+    return file_states(folder, f"*/period={period}/lines=*/[!.]*")
 
 
 def documents(folder, name):
-    lines = [line for path in folder.glob(f"{name}/*/*.json") for line in path.read_bytes().splitlines()]
+    lines = [line for path in folder.glob(f"{name}/*/*/*.json") for line in path.read_bytes().splitlines()]
     by_month = {(document["line_id"], document["report_period"]): document for document in map(json.loads, lines)}
     assert len(by_month) == len(lines)
     return by_month
@@ -107,10 +108,12 @@ def test_every_report_gets_its_texts_and_a_page_with_its_quality_statuses(publis
     for name in ("report_narrative.json", "writer_brief.json"):
         assert documents(folder, name).keys() == {row[:2] for row in rows}
     for row in rows:
-        (path,) = folder.glob(f"pages/period={row.period}/line_id={row.line_id}/*.htm")
+        (path,) = folder.glob(f"pages/period={row.period}/*/line-{row.line_id}.html")
         page = path.read_text(encoding="utf-8")
         statuses = {"승하차": row.ridership_status, "날씨": row.weather_status, "행사": row.event_status}
         assert all(f"<td>{source}</td><td>{status}</td>" in page for source, status in statuses.items())
+        images = folder.glob(f"charts/period={row.period}/*/line-{row.line_id}-*.svg")
+        assert [image.read_text(encoding="utf-8").strip() in page for image in images] == [True] * 4
 
 
 def test_a_displaced_file_can_be_checked_on_request(spark, awkward_dir):
@@ -168,7 +171,7 @@ def test_a_stopped_backfill_skips_finished_months_and_redoes_the_rest(spark, awk
     done = outcomes.where("outcome = 'done'").collect()
     assert Tables(spark, tmp_path).read("hourly_counts").count() == sum(row.fact_rows for row in done)
     assert documents(tmp_path, "report_data.json").keys() == {row[:2] for row in done}
-    assert len({path.parent.parent for path in data_files(tmp_path, "*")}) == 13
+    assert len({path.parents[2] for path in data_files(tmp_path, "*")}) == 13
 
     # A broken correction arrives for one finished month, whose report must then go.
     line, period = min(row[:2] for row in done if row.period != "2024-02")
@@ -210,14 +213,15 @@ def test_a_month_that_overflows_stops_no_other_and_a_late_calendar_redoes_its_mo
     assert Tables(spark, tmp_path).read("day_context").first().matching_events == "등불"
 
 
-def test_a_withdrawn_report_leaves_no_text_or_page(spark, tmp_path):
+def test_a_withdrawn_report_leaves_no_text_chart_or_page(spark, tmp_path):
     tables = june_deliveries(["3", "4"], ["5", "6"])
     monthly_report.monthly_report_run(spark, write_tables(tmp_path / "tables", **tables), tmp_path, with_texts=True)
     tables["ridership_files"].append({"file_id": 9, "line_id": 2, "file_name": "20240630.csv"})
     monthly_report.monthly_report_run(spark, write_tables(tmp_path / "tables", **tables), tmp_path)
     for name in ("report_data.json", "report_narrative.json", "writer_brief.json"):
         assert list(documents(tmp_path, name)) == [(1, "2024-06")]
-    assert [path.parent.name for path in tmp_path.glob("pages/*/*/part-*")] == ["line_id=1"]
+    filled = [path for name in ("pages", "charts") for path in tmp_path.glob(f"{name}/*/*/*") if path.stat().st_size]
+    assert [path.name[:6] for path in filled] == ["line-1"] * 5
 
 
 def test_a_run_reads_each_delivered_record_once(spark, tmp_path, monkeypatch):
@@ -231,3 +235,22 @@ def test_a_run_reads_each_delivered_record_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Tables, "read", counting_read)
     monthly_report.monthly_report_run(spark, write_tables(tmp_path, **june_deliveries(["3", "4"]))).collect()
     assert reads.value == 1
+
+
+def test_a_month_is_done_up_to_the_last_total_that_fits(spark, tmp_path):
+    totals = [2**62, 2**63 - 1, 2**63]
+    folder = write_tables(tmp_path / "tables", **june_deliveries(*[[str(total - 1), "1"] for total in totals]))
+    rows = sorted(monthly_report.monthly_report_run(spark, folder, tmp_path, with_texts=True).collect())
+    assert [(row.total_ridership, row.daily_average_ridership) for row in rows] == [(n, n) for n in totals[:2]]
+    assert list(documents(tmp_path, "count_errors.json")) == [(3, "2024-06")]
+    (monday,) = documents(tmp_path, "report_data.json")[2, "2024-06"]["weekday_data"]
+    assert monday["average_daily_count"] == pytest.approx(2**63)
+
+
+def test_a_run_takes_few_jobs(spark, small_sample_dir):
+    spark.sparkContext.setJobGroup("counted", "the monthly run")
+    try:
+        monthly_report.monthly_report_run(spark, small_sample_dir).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted")) < 70

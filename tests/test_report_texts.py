@@ -83,10 +83,12 @@ class Page(HTMLParser):
 
 
 def test_pages_show_the_figures_and_escape_the_data(spark, folder, tmp_path):
-    full, bare = (row.html for row in sorted(reports.report_pages(spark, folder, tmp_path).collect()))
-    (written,) = tmp_path.glob("pages/period=2024-03/line_id=1/*.htm")
-    assert written.read_text(encoding="utf-8") == full + "\n"
-    assert "<축제>" not in full
+    shown = sorted(reports.report_pages(spark, folder, tmp_path).collect())
+    full, bare = ((tmp_path / row.file).read_text(encoding="utf-8") for row in shown)
+    assert shown[0].file == "pages/period=2024-03/lines=0..63/line-1.html"
+    assert [(row.top_station, row.surge_count, row.drop_count) for row in shown] == [("솔빛", 1, 1), (None, 0, 0)]
+    assert (shown[0].total_ridership, shown[0].morning_peak_hour, shown[0].evening_peak_hour) == (5400, 8, 18)
+    assert "<축제>" not in full and full.count("<svg") == bare.count("<svg") == 4
 
     rows = Page(full).rows
     assert ["2위 나루", "11.11%", "600", "width:12.5%"] in rows
@@ -106,9 +108,13 @@ def test_pages_and_rankings_show_every_station(spark, tmp_path, tiny_groups):
     names = [f"역<{number}>" for number in range(13)]
     counts = [count_row("2024-03-04", 100 - number, name) for number, name in enumerate(names)]
     folder = write_tables(tmp_path, hourly_counts=counts, stations=station_rows(*names))
-    ranks = [row[0] for row in Page(reports.report_pages(spark, folder).first().html).rows if row and "위" in row[0]]
+    (page,) = reports.report_pages(spark, folder, tmp_path / "out").collect()
+    rows = Page((tmp_path / "out" / page.file).read_text(encoding="utf-8")).rows
+    ranks = [row[0] for row in rows if row and "위" in row[0]]
+    assert page.chart_points == 13 + 24 + 1 + 1
     assert ranks == [f"{number + 1}위 {name}" for number, name in enumerate(names)]
-    ranking = bars(reports.report_chart_files(spark, folder).where("chart = 'station_rank'").first().svg)
+    (image,) = tmp_path.glob("out/charts/*/*/line-1-station_rank.svg")
+    ranking = bars(image.read_text(encoding="utf-8"))
     from_the_top = sorted(ranking, key=lambda title: float(ranking[title]["y"]))
     assert from_the_top == [f"{name}: {100 - number}명" for number, name in enumerate(names)]
     assert [ranking[title]["class"] for title in from_the_top] == ["second"] + ["first"] * 12
@@ -117,20 +123,18 @@ def test_pages_and_rankings_show_every_station(spark, tmp_path, tiny_groups):
 def bars(svg):
     """The attributes of an image's bars by their title. All must lie within the image."""
     image = ElementTree.fromstring(svg)
-    found = {shape[0].text: shape.attrib for shape in image if len(shape)}
+    found = {shape[0].text: shape.attrib for shape in image.iterfind("{*}g/{*}rect")}
     for start, size in [("x", "width"), ("y", "height")]:
         assert all(0 <= float(bar[start]) <= float(image.get(size)) - float(bar[size]) for bar in found.values())
     return found
 
 
 def test_every_month_gets_four_chart_files(spark, folder, tmp_path):
-    images = {
-        (row.line_id, row.chart): row.svg for row in reports.report_chart_files(spark, folder, tmp_path).collect()
-    }
-    assert len(images) == 8
+    listed = reports.report_chart_files(spark, folder, tmp_path).collect()
+    images = {(row.line_id, row.chart): (tmp_path / row.file).read_text(encoding="utf-8") for row in listed}
+    assert len(images) == len(list(tmp_path.glob("charts/period=2024-03/*/*.svg"))) == 8
+    assert {row.point_count for row in listed if row.chart == "hourly"} == {24}
     for (line, chart), svg in images.items():
-        (path,) = tmp_path.glob(f"charts/period=2024-03/line_id={line}/chart={chart}/*.svg")
-        assert path.read_text(encoding="utf-8") == svg + "\n"
         assert bool(bars(svg)) == ((line, chart) != (2, "station_rank"))
     days, hours = bars(images[1, "daily_weather"]), bars(images[1, "hourly"])
     assert [days[title]["height"] for title in ("7: 1,500명", "5: 500명", "5: 31.0mm")] == ["240.0", "80.0", "69.8"]
@@ -164,7 +168,7 @@ def test_only_valid_narratives_replace_the_rule_based_text(spark, tmp_path):
     }
     assert problems[3] == ["key_findings must be a list of at least 3 texts", "hourly_analysis must be a text"]
     assert problems.keys() == {2, 3, 4, 5}
-    pages = [path.read_text(encoding="utf-8") for path in sorted(tmp_path.glob("out/pages/*/*/*.htm"))]
+    pages = [path.read_text(encoding="utf-8") for path in sorted(tmp_path.glob("out/pages/*/*/*.html"))]
     assert [page.count("&lt;li&gt;b") for page in pages] == [8, 0, 0, 0, 0, 0]
     assert all(Page(page).rows for page in pages)
 

@@ -1,13 +1,16 @@
 """Well-formed JSON is accepted however odd it is, and nothing is lost without a word."""
 
+import json
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from railtally.functions import bodies
+from railtally.operators import response_pieces
 from railtally.plans import events, weather
 from railtally.streaming import event_registry
-from tests.support import write_tables
+from tests.support import assert_same_rows, spark_settings, write_tables
 
 # Made up with a repeated member at the top, among the daily arrays, and in an item.
 WEATHER = '{"tz": "a", "tz": "a", "daily": {"rain_sum": [1.0, 2.0], "time": ["2024-06-01"], "rain_sum": [3.5]}}'
@@ -37,8 +40,38 @@ def test_the_last_of_repeated_members_counts_on_a_plain_session(spark, folder, j
     assert [row.asDict() for row in job(spark.newSession(), folder).select(*expected).collect()] == [expected]
 
 
-def test_a_huge_body_that_cannot_be_parsed_is_an_error(spark, folder, monkeypatch):
-    monkeypatch.setattr(bodies, "SAFE_BODY_BYTES", 10)
-    assert weather.weather_ingest(spark, folder, period="2024-06").count() == 1
-    with pytest.raises(Exception, match="too large to parse"):
-        weather.weather_ingest(spark, folder, period="2024-07")
+@pytest.mark.parametrize("job", [weather.weather_ingest, events.events_ingest, event_registry.stream_event_registry])
+def test_cutting_bodies_into_pieces_changes_no_result(spark, awkward_dir, job):
+    whole = job(spark, awkward_dir).collect()
+    with spark_settings(spark, {response_pieces.PIECE_SETTING: "40"}):
+        assert_same_rows(job(spark, awkward_dir).collect(), whole)
+
+
+def test_a_large_body_that_is_broken_fails_only_its_month(spark, folder, tmp_path):
+    with spark_settings(spark, {response_pieces.PIECE_SETTING: "10"}):
+        (day,) = weather.weather_ingest(spark, folder, tmp_path / "out").collect()
+    (failure,) = spark.read.json(f"{tmp_path}/out/weather_errors.json").collect()
+    assert (day.period, day.rain_sum, failure.period) == ("2024-06", 3.5, "2024-07")
+    assert f"Expecting , or }}: line 1 column {len(WEATHER)}" in failure.error
+
+
+ELEMENTS = ["1", "-0.5e3", "null", '"a],\\""', '{"colTitle": "}"}', "{ }", "[1, {}]"]
+MISTAKES = ["", "", ",", "]", "}", '"', " x", "NaN", "\t", "0", "\x0b"]
+
+
+@settings(deadline=None, derandomize=True, max_examples=500)
+@given(st.lists(st.sampled_from(ELEMENTS)), st.sampled_from(MISTAKES), st.integers(0, 120), st.integers(1, 30))
+def test_pieces_hold_what_a_whole_parse_gives_or_both_fail(elements, mistake, place, piece_size):
+    sound = f' {{"page": {{"list": 1}}, "list" : [ {" , ".join(elements)}\n] }} '
+    body = sound[:place] + mistake + sound[place:]
+    try:
+        expected = json.loads(body, parse_constant=int)["list"]
+    except (ValueError, KeyError):
+        with pytest.raises(ValueError):
+            response_pieces.cut_events(body, piece_size)
+        return
+    found = []
+    for items_before, piece in response_pieces.cut_events(body, piece_size):
+        assert items_before == sum(isinstance(element, dict) for element in found)
+        found += json.loads(piece)["list"]
+    assert found == expected

@@ -39,10 +39,10 @@ def test_other_tools_can_read_the_published_files(spark, tmp_path):
     for name in ("texts.csv", "texts.json"):
         Outputs(spark, tmp_path).write(name, rows)
 
-    (table,) = tmp_path.glob("texts.csv/period=2024-05/*.csv")
+    (table,) = tmp_path.glob("texts.csv/period=2024-05/lines=0..63/*.csv")
     with table.open(encoding="utf-8", newline="") as lines:
         assert [record["value"] for record in csv.DictReader(lines)] == [text or "" for text in TRICKY_TEXTS]
-    (documents,) = tmp_path.glob("texts.json/period=2024-05/*.json")
+    (documents,) = tmp_path.glob("texts.json/period=2024-05/lines=0..63/*.json")
     first = json.loads(documents.read_text(encoding="utf-8").splitlines()[0])
     assert first == {"report_period": "2024-05", "line_id": 0, "value": None}
 
@@ -159,7 +159,7 @@ def test_parquet_without_a_needed_column_is_an_error(spark, tmp_path, lacking):
 
 
 def test_a_table_that_was_written_empty_or_emptied_can_be_read(spark, tmp_path):
-    rows = months(spark, (1, "2024-05", 1))
+    rows = months(spark, (1, "2024-05", 1)).selectExpr("*", "value AS row_no", "'' AS event_title", "'' AS start_date")
     for content in ([rows.limit(0)], [rows, rows.limit(0)]):
         for version in content:
             Outputs(spark, tmp_path, months=rows).write("city_events.csv", version)
