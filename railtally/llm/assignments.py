@@ -1,120 +1,206 @@
 """Finding which literals a text assigns to which names, in the syntax of common languages and settings files.
 
-The lexer wakes up at assignment operators only, so prose around and between pieces of code costs
-nothing, and an apostrophe in it can't open a string.
+The lexer goes forwards from one target to the next and reads an expression only there, so an apostrophe in the
+prose between pieces of code can't open a string. Literals such as connection strings hold assignments of their
+own and are lexed in turn, to any depth. Names and values may have any length, and the work is linear in the text.
 """
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-# How much of a value is remembered for judging it, and how far before an operator its name is sought.
-PREVIEW_CHARS = 256
-NAME_REACH = 160
-
-# Literals such as connection strings hold assignments of their own, and are lexed again down to this depth.
-NESTING = 2
-
-_NAME = r"[A-Za-z_][\w.-]*"
-_OPERATOR = re.compile(
-    r"""[=!<>]==?>?(?<!=>)          # comparisons, skipped whole
-      | ::|://                      # scopes and addresses, likewise
-      | (?P<assign>:=|=>|[:=])
-      | <(?P<element>[A-Za-z_][\w.-]{0,80})>
-      | \#define[ \t]+(?P<macro>\w+)[ \t]
-      | --(?P<option>[A-Za-z][\w-]{0,80})[ \t]
-      | \.set(?P<setter>[A-Z]\w{0,80})\(
+_NAME = r"[A-Za-z_][\w.-]*+"
+_TEXT_TYPE = r"(?i:&?(?:'static[ ])?(?:secret)?str(?:ing)?|(?:\[\])?bytes?|text|n?(?:var)?char2?(?:\(\w++\))?)"
+_TARGET = re.compile(
+    rf"""(?<![\w.-])(?P<name>[\w.-]++(?:\[[0-9A-Z_]*+\])?)["']?\]?     # name, name[32], "name", table["name"]
+        (?: [ \t]*+:[ \t]*+(?:[\w.]++[\[<])*+{_TEXT_TYPE}[\]>?]*+      # name: Optional[str]
+            (?:[ ]?\|[ ]?\w++)?(?=[ \t]*+=)
+          | [ \t]++(?:As[ ])?{_TEXT_TYPE}(?=[ \t]*+:?=)                # name string
+        )?
+        [ \t]*+(?::=|=>|=(?!=)|:(?!:|//))
+      | <(?P<element>{_NAME})>
+      | \#define[ \t]++(?P<macro>\w++)[ \t]
+      | (?<![\w-])--(?P<option>[A-Za-z][\w-]*+)[ \t]
+      | \.set(?P<setter>[A-Z]\w*+)\(
     """,
     re.VERBOSE | re.ASCII,
 )
-# Matched against the reversed text before an operator: `name`, `"name"`, `table["name"]` or `name: type`.
-_TARGET = re.compile(
-    r"""[ \t]*(?:(?:rts&?|gnirt[sS]|setyb)[ \t]*:[ \t]*)?\]?["']?(?P<name>[\w.-]*[A-Za-z_])""", re.ASCII
-)
 _TERM = re.compile(
-    rf"""[ \t]*(?:
-        [bfru]{{0,2}}(?P<quote>\"\"\"|''')(?P<long>(?s:.*?))(?P=quote)
+    rf"""[bfru]{{0,2}}(?P<quote>\"\"\"|''')(?P<long>(?s:.*?))(?P=quote)
       | [bfru]{{0,2}}(?P<mark>["'`])(?P<short>(?:\\.|(?!(?P=mark))[^\\\n])*+)(?P=mark)
       | (?P<bare>(?:\$\{{{_NAME}\}}|&(?!\w+=)|[^\s"'`,;&<>(){{}}\[\]])++)(?P<call>[(\[])?
-    )""",
+    """,
     re.VERBOSE | re.ASCII,
 )
+# The indented lines after `|` or `>` in YAML, up to one that opens a block of its own.
+_BLOCK_MARK = r"[ \t]++[|>][-+0-9]*+[ \t]*+\r?\n"
+_BLOCK_LINE = rf"(?![^\n]*?:{_BLOCK_MARK})[^\r\n]++"
+_BLOCK = re.compile(rf"{_BLOCK_MARK}(?P<indent>[ \t]++)(?P<lines>{_BLOCK_LINE}(?:[\r\n]++(?P=indent){_BLOCK_LINE})*+)")
+_LEAD_IN = re.compile(r"[ \t]*+(?P<line_break>\s++)?(?P<brackets>[(\[{][\s(\[{]*+)?")
+_CONCATENATION = re.compile(r"[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]))\s*+")
+_BESIDE, _LISTED = re.compile(r"[ \t]*+(?:\\\r?\n[ \t]*+)?"), re.compile(r"[\s,+]*+")
+_AFTER_A_KEY = re.compile(r"[ \t]*+(?::|=>)")
 _VARIABLE = re.compile(r"[A-Za-z]*+(?:[._][A-Za-z]*+)++")
-_CONCATENATION = re.compile(r"[ \t]*(?:\+|\|\||\.\.?(?=[ \t]))\s*")
 _INTERPOLATION = re.compile(rf"\$?\{{({_NAME})\}}|\$(\w+)", re.ASCII)
 
+_CHARACTER_CLASSES = [re.compile(pattern) for pattern in (r"[a-z]", r"(?<=.)[A-Z]", r"[0-9]", r"[^\w\s]\w")]
+_STAND_IN = re.compile(r"<.*>|\$\{.*\}|\$[A-Z_]+|\{\{.*\}\}|%\(?\w*\)?s|\[.*\]|true|false|null|none|undefined", re.I)
+_SAMPLE_WORD = re.compile(r"\Ayour[_ -]|example|placeholder|changeme|redacted", re.I)
+
 # In `name: DB_PASSWORD` with `value: ...`, or in `<add key="..." value="..."/>`, one entry names the next.
 _NAMING_KEYS = {"name", "key"}
 
 
+class Traits(NamedTuple):
+    """What is known of a whole value. The traits of two texts give those of both in a row, so none is ever built."""
+
+    length: int = 0
+    spaces: int = 0
+    classes: int = 0
+    is_stand_in: bool = True
+    is_sample: bool = False
+    sole_character: str | None = None
+
+    @classmethod
+    def of(cls, text: str) -> "Traits":
+        classes = sum(1 << bit for bit, pattern in enumerate(_CHARACTER_CLASSES) if pattern.search(text))
+        kind = bool(_STAND_IN.fullmatch(text)), bool(_SAMPLE_WORD.search(text))
+        return cls(len(text), text.count(" "), classes, *kind, None if text.strip(text[:1]) else text[:1])
+
+    def followed_by(self, other: "Traits") -> "Traits":
+        if not self.length or not other.length:
+            return self if self.length else other
+        return Traits(
+            min(self.length + other.length, sys.maxsize),
+            min(self.spaces + other.spaces, sys.maxsize),
+            self.classes | other.classes,
+            self.is_stand_in and other.is_stand_in,
+            self.is_sample or other.is_sample,
+            self.sole_character if self.sole_character == other.sole_character else None,
+        )
+
+    @property
+    def is_placeholder(self) -> bool:
+        return self.is_stand_in or self.is_sample or self.sole_character is not None
+
+
 @dataclass(eq=False)
 class Value:
-    """The spans of the literals in an expression, the constants that it uses, and how its text begins."""
+    """The spans of an expression's literals, the constants that it uses, and whether it is surely `data`, not prose."""
 
-    preview: str = ""
-    quoted: bool = False
+    traits: Traits = Traits()
+    data: bool = False
     literals: list[tuple[int, int]] = field(default_factory=list)
     constants: list["Value"] = field(default_factory=list)
 
     def add_literal(self, text: str, start: int, end: int) -> None:
         if start < end:
             self.literals.append((start, end))
-            self.preview = (self.preview + text[start : min(end, start + PREVIEW_CHARS)])[:PREVIEW_CHARS]
+            self.traits = self.traits.followed_by(Traits.of(text[start:end]))
 
     def add_constant(self, constant: "Value") -> None:
         self.constants.append(constant)
-        self.quoted |= constant.quoted
-        self.preview = (self.preview + constant.preview)[:PREVIEW_CHARS]
+        self.data |= constant.data
+        self.traits = self.traits.followed_by(constant.traits)
+
+
+class _Stretch(NamedTuple):
+    start: int
+    end: int
+    is_bare: bool = False
 
 
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Every target name with its value, in which earlier names stand for what they were last assigned."""
-    return _assignments(text, 0, len(text), {}, NESTING)
-
-
-def _assignments(
-    text: str, position: int, end: int, constants: dict[str, Value], nesting: int
-) -> Iterator[tuple[str, Value]]:
-    named_before = None
-    while operator := _OPERATOR.search(text, position, end):
-        position = operator.end()
-        name = _target(text, operator)
-        if name is None:
-            continue
-        value, position = _expression(text, position, end, constants)
-        if name.lower() == "value" and named_before:
-            name = named_before
-        named_before = text[operator.end() : position].strip(" \t\"'") if name.lower() in _NAMING_KEYS else None
-        constants[name] = value
-        if value.preview:
+    constants: dict[str, Value] = {}
+    pending, named_before = [_Stretch(0, len(text))], None
+    while pending:
+        start, end, is_bare = pending.pop()
+        if is_bare:
+            yield from _chained(text, start, end, constants)
+        elif target := _TARGET.search(text, start, end):
+            name, inner = target[target.lastgroup], []
+            value, after = _value(text, target, end, constants, inner)
+            if name.lower() == "value" and named_before:
+                name = named_before
+            named_before = text[target.end() : after].strip(" \t\"'") if name.lower() in _NAMING_KEYS else None
+            constants[name] = value
             yield name, value
-        for literal in value.literals if nesting else ():
-            yield from _assignments(text, *literal, constants, nesting - 1)
-
-
-def _target(text: str, operator: re.Match) -> str | None:
-    if operator.lastgroup != "assign":
-        return operator[operator.lastgroup] if operator.lastgroup else None
-    backwards = _TARGET.match(text[max(operator.start() - NAME_REACH, 0) : operator.start()][::-1])
-    return backwards["name"][::-1] if backwards else None
-
-
-def _expression(text: str, position: int, end: int, constants: dict[str, Value]) -> tuple[Value, int]:
-    """Read literals and names joined by concatenation. A call or an index has no known value and ends it."""
-    value = Value()
+            pending += [_Stretch(after, end), *reversed(inner)]
+
+
+def _chained(text: str, start: int, end: int, constants: dict[str, Value]) -> list[tuple[str, Value]]:
+    """The targets within an unquoted value, as in `a=b=c`. Each has the rest of it, so they are read from the last."""
+    found, traits, read_from = [], Traits(), end
+    for target in reversed(list(_TARGET.finditer(text, start, end))):
+        value, piece = Value(data=_is_environment(target)), text[target.end() : read_from]
+        traits, read_from = Traits.of(piece).followed_by(traits), target.end()
+        if found:
+            value.traits, value.literals = traits, [(read_from, end)]
+        else:
+            _add_bare(value, text, read_from, end, constants)
+        constants[target[target.lastgroup]] = value
+        found.append((target[target.lastgroup], value))
+    return found[::-1]
+
+
+def _value(
+    text: str, target: re.Match, end: int, constants: dict[str, Value], inner: list[_Stretch]
+) -> tuple[Value, int]:
+    """Read literals and names that are joined, adjacent or listed in brackets, and note each literal in `inner`.
+
+    A call or an index has no known value and ends the expression. After a line break, a bracket or another
+    literal, anything but a quoted text or a known constant starts something new, as does a quoted key.
+    """
+    value, after = Value(data=_is_environment(target)), target.end()
+    if block := _BLOCK.match(text, after, end):
+        value.data = True
+        value.add_literal(text, *block.span("lines"))
+        inner.append(_Stretch(*block.span("lines")))
+        return value, block.end()
+
+    lead_in = _LEAD_IN.match(text, after, end)
+    position, is_expected = lead_in.end(), lead_in.lastgroup is None
     while term := _TERM.match(text, position, end):
+        is_bare = term["bare"] is not None
+        is_known = not is_bare or (lead_in["brackets"] and term["bare"] in constants)
+        if not is_expected and (not is_known or _AFTER_A_KEY.match(text, term.end(), end)):
+            break
+        after = term.end()
         if term["call"]:
-            return value, term.end()
-        if term["bare"] in constants:
-            value.add_constant(constants[term["bare"]])
-        elif term["bare"] is None or not _VARIABLE.fullmatch(term["bare"]):
-            value.quoted |= term["bare"] is None
-            _add_template(value, text, *term.span(term.lastgroup), constants)
-        joint = _CONCATENATION.match(text, term.end(), end)
-        if not joint:
-            return value, term.end()
-        position = joint.end()
-    return value, position
+            break
+        value.data |= not is_bare
+        (_add_bare if is_bare else _add_template)(value, text, *term.span(term.lastgroup), constants)
+        inner.append(_Stretch(*term.span(term.lastgroup), is_bare))
+        joint = _CONCATENATION.match(text, after, end)
+        if is_bare and not joint and not lead_in["brackets"]:
+            return value, _before_open_target(text, term, end)
+        is_expected = joint is not None
+        position = (joint or (_LISTED if lead_in["brackets"] else _BESIDE).match(text, after, end)).end()
+    return value, after
+
+
+def _before_open_target(text: str, bare: re.Match, end: int) -> int:
+    """Where to go on after an unquoted value. In `note: pwd="x"` it ends with a target, which must be read anew."""
+    last = max(_TARGET.finditer(text, *bare.span()), key=re.Match.end, default=None)
+    if last and last.end() == bare.end():
+        return last.start()
+    rest = last.end() if last else bare.start()
+    return rest if _TARGET.match(text, rest, end) else bare.end()
+
+
+def _is_environment(target: re.Match) -> bool:
+    """In `NAME=word`, the word is data without any quotes."""
+    return target[0] == f"{target['name']}=" and target["name"].isupper()
+
+
+def _add_bare(value: Value, text: str, start: int, end: int, constants: dict[str, Value]) -> None:
+    if constant := constants.get(text[start:end]):
+        value.add_constant(constant)
+    elif (value.data and not value.traits.length) or not _VARIABLE.fullmatch(text, start, end):
+        _add_template(value, text, start, end, constants)
 
 
 def _add_template(value: Value, text: str, start: int, end: int, constants: dict[str, Value]) -> None:

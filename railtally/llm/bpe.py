@@ -3,6 +3,7 @@
 import base64
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.llm.blocks import Memo, bounds_of
+from railtally.llm.blocks import Memo, bounds_of, ranges
 from railtally.llm.frames import blockwise, whole_text
 from railtally.llm.transducer import MergeTransducer
-from railtally.llm.utf8 import Utf8Stream
+from railtally.llm.utf8 import streamed
 from railtally.llm.vocabularies import read_vocabulary
 from railtally.workers import with_workers
 
@@ -23,6 +24,7 @@ from railtally.workers import with_workers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CACHED_PIECES = 500_000
+PORTION_IDS = 256
 
 # By first byte: ASCII up to the space, and the UTF-8 leads of U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000.
 _MAY_BEGIN_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -32,7 +34,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     """Add `ids`, the tokens of each whole `text`. There are no special tokens.
 
     Every row is encoded on its own, repeated ones too. A null or empty text has no ids. Of two possible
-    merges with the same rank, the left one is made.
+    merges with the same rank, the left one is made. No rows give no rows.
     """
     codec = _shared_codec(docs, ranks_path, pattern)
     return docs.withColumn("ids", blockwise(lambda texts: codec.value.encode(texts), "array<int>", whole_text()))
@@ -93,16 +95,17 @@ class Codec:
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(bounds_of([len(row) // ids.itemsize for row in packed]), ids)
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        stream = Utf8Stream()
-        return pa.array([stream.feed(data) + stream.close() for data in self._spelt(lists)], pa.string())
+    def decode(self, lists: pa.ListArray, portion_ids: int = PORTION_IDS) -> pa.Array:
+        """Each list is a stream of portions, between which the state machine holds any unfinished character."""
+        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        counts, bounds = -(-sizes // portion_ids), bounds_of(sizes)
+        starts = np.repeat(bounds[:-1], counts) + ranges(np.zeros_like(counts), counts) * portion_ids
+        portions = iter(self._spelt(pa.ListArray.from_arrays(np.append(starts, bounds[-1]), lists.flatten())))
+        return pa.array(["".join(streamed(islice(portions, count))) for count in counts.tolist()], pa.string())
 
     def decode_stream(self, portions: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text that each portion of ids completes, down to single ids, and then what is left over."""
-        stream = Utf8Stream()
-        for ids in portions:
-            yield stream.feed(*self._spelt(pa.array([ids], pa.list_(pa.int32()))))
-        yield stream.close()
+        return streamed(self._spelt(pa.array([ids], pa.list_(pa.int32())))[0] for ids in portions)
 
     def _spelt(self, lists: pa.ListArray) -> list[bytes]:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1

@@ -7,7 +7,7 @@ salts its large groups, so a text may be copied any number of times.
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.frames import per_document, restored, salted_join, set_aside
@@ -80,12 +80,12 @@ def _sieved(rows: DataFrame, survivors: DataFrame) -> DataFrame:
 
 
 def _marked_twins(twins: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows with the same id, length and prefix can be told apart only by their content, if at all."""
-    rows = salted_join(twins.select("*", _digest()), groups, ["digest"], "group_size", ["id_hash"])
-    contenders = rows.where(_has_keep_id())
-    first = F.row_number().over(Window.partitionBy("digest").orderBy("text")) == 1
-    others = rows.where(~_has_keep_id()).withColumn("kept", F.lit(False))
-    return contenders.withColumn("kept", first).union(others).drop("digest")
+    """Rows with the same id, length and prefix can be told apart only by their content, or by a stored number."""
+    numbered = kept(twins.select("*", _digest(), F.monotonically_increasing_id().alias("row")))
+    rows = salted_join(numbered, groups, ["digest"], "group_size", ["row"])
+    first = F.min(F.struct("text", "row"))["row"].alias("row")
+    winners = kept(rows.where(_has_keep_id()).groupBy("digest").agg(first).select("row", F.lit(True).alias("kept")))
+    return rows.join(per_document(winners), "row", "left").fillna(False, "kept").drop("digest", "row")
 
 
 def _has_keep_id() -> Column:

@@ -2,12 +2,13 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.llm.frames import salted_join
+from railtally.llm.frames import per_document, salted_join
 from railtally.llm.runtime import Keep, kept, working_tables
 from railtally.llm.warc import read_warc, write_warc
+from railtally.sources import files
 
 PAGE_ID_HEADER = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -22,8 +23,11 @@ def archive_pages(
     Of equal payloads with at least `min_revisit_bytes`, the one with the largest `page_id` is a response
     and the others revisit it; smaller payloads are all responses. A null `page_id` is the smallest, and
     of rows that tie, the first by `url` is the response. A null html is empty, a null url `about:blank`.
-    Other columns are ignored, and no pages give an empty folder.
+    Other columns are ignored, and no pages give an empty folder. A folder that is in use is refused, since a second
+    run would add every page again.
     """
+    if files.holds_other_than(pages.sparkSession, str(folder), "_"):
+        raise FileExistsError(f"{folder} isn't empty; archive the pages in a new folder")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -63,12 +67,19 @@ def _with_roles(rows: DataFrame, min_revisit_bytes: int, keep: Keep) -> DataFram
     by_page = keep(rows.groupBy("content", "page_id", is_large).count())
     groups = by_page.where("is_large").groupBy("content")
     groups = keep(groups.agg(F.max("page_id").alias("owner"), F.sum("count").alias("copies")).where("copies > 1"))
-    rows = salted_join(rows, groups, ["content"], "copies", ["page_id", "url"], "left")
-    # Numbering shuffles the payloads once more, and gives only ones unless a page is there twice.
-    numbered = F.row_number().over(Window.partitionBy("content", "page_id").orderBy("url"))
-    repeat = F.lit(1) if by_page.where("count > 1").isEmpty() else numbered
+    # Numbering stores the payloads once more, and gives only ones unless a page is there twice.
+    rows = rows.withColumn("repeat", F.lit(1)) if by_page.where("count > 1").isEmpty() else _with_repeats(rows, keep)
+    rows = salted_join(rows, groups, ["content"], "copies", ["page_id", "repeat"], "left")
     is_owner = F.col("page_id").eqNullSafe(F.col("owner")) & (F.col("repeat") == 1)
-    return rows.withColumn("repeat", repeat).withColumn("revisit", F.col("copies").isNotNull() & ~is_owner)
+    return rows.withColumn("revisit", F.col("copies").isNotNull() & ~is_owner)
+
+
+def _with_repeats(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Of the rows with one page_id and payload, the first by url gets 1 and each other a number of its own."""
+    rows = keep(rows.withColumn("row", F.monotonically_increasing_id() + 2))
+    firsts = rows.groupBy("content", "page_id").agg(F.min(F.struct("url", "row"))["row"].alias("row"))
+    marked = rows.join(per_document(firsts.select("row", F.lit(1).alias("repeat"))), "row", "left")
+    return marked.withColumn("repeat", F.coalesce("repeat", "row")).drop("row")
 
 
 def _records(rows: DataFrame, date: str) -> DataFrame:

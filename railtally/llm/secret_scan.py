@@ -40,37 +40,33 @@ DESCRIBING_WORDS = frozenset(
     "name id type kind file path dir url uri endpoint length size count limit header field label hint prompt "
     "policy pattern expiry ttl timeout env".split()
 )
-_PLACEHOLDER = re.compile(
-    r"^(?:<.*>|\$\{.*\}|\$[A-Z_]+|\{\{.*\}\}|%\(?\w*\)?s|\[.*\]|(.)\1*|true|false|null|none|undefined)$"
-    r"|^your[_ -]|example|placeholder|changeme|redacted",
-    re.IGNORECASE,
-)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_CHARACTER_CLASSES = [re.compile(pattern) for pattern in (r"[a-z]", r"(?<=.)[A-Z]", r"[0-9]", r"[^\w\s]\w")]
 
 SHORTEST_VALUE = 6
+LONGEST_MEAN_WORD = 20
 MIN_SCORE = 0.5
 
-SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "name": pa.string(), "score": pa.float64()})
-)
-SPANS_TYPE = "array<struct<kind string, start long, end long, name string, score double>>"
-
 
 class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    secret_start: int
     name: str | None
     score: float
 
 
+SPANS = pa.list_(pa.struct(zip(Span._fields, [pa.string(), *[pa.int64()] * 3, pa.string(), pa.float64()])))
+SPANS_TYPE = "array<struct<kind string, start long, end long, secret_start long, name string, score double>>"
+
+
 def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add `secrets`: the spans of each whole `text`, in code points with the end exclusive.
 
-    A span has a `kind` from KINDS, the `name` that it is assigned to, if any, and a `score`. Spans are in
-    order of their start, then of KINDS, and may overlap. A null or empty text has none, and rows are
-    scanned independently, repeated ones alike.
+    A span has a `kind` from KINDS, the `name` that it is assigned to, if any, and a `score`. That of a
+    pattern is its whole match, in which the secret itself begins at `secret_start`. Spans are in order of their
+    start, then of KINDS, and may overlap. A null or empty text has none, rows are scanned independently,
+    repeated ones alike, and no rows give no rows.
     """
 
     def scan_block(texts: pa.Array) -> pa.Array:
@@ -81,7 +77,7 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", min_score: float = MIN_SCORE) -> DataFrame:
-    """Put `mask` in place of every run of overlapping spans in `text`. A null text stays null."""
+    """Put `mask` in place of every run of overlapping secrets in `text`. A null text stays null."""
 
     def redact_block(texts: pa.Array) -> pa.Array:
         return pa.array([_masked(text, scan(text, min_score), mask) for text in texts.to_pylist()], pa.string())
@@ -93,7 +89,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", min_score: float =
 def scan(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     """All matches of the patterns, and the sensitive literals that aren't among them."""
     matched = list(_matches(text))
-    places = {(span.start, span.end) for span in matched}
+    places = {(span.secret_start, span.end) for span in matched}
     added = [span for span in _sensitive_literals(text, min_score) if (span.start, span.end) not in places]
     return sorted([*matched, *added], key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -108,23 +104,24 @@ def name_weight(name: str) -> float:
 
 def _value_weight(value: Value) -> float:
     """Quotes and a mix of character classes speak for a credential; a plain word after a colon is prose."""
-    if len(value.preview) < SHORTEST_VALUE or _PLACEHOLDER.search(value.preview):
+    traits = value.traits
+    if traits.length < SHORTEST_VALUE or traits.is_placeholder:
         return 0.0
-    classes = sum(1 for pattern in _CHARACTER_CLASSES if pattern.search(value.preview))
-    is_sentence = value.preview.count(" ") > 3
-    return min(0.3 * max(classes, 1) + 0.35 * value.quoted, 0.95) - 0.4 * is_sentence
+    is_sentence = traits.spaces > max(3, traits.length / LONGEST_MEAN_WORD)
+    return min(0.3 * max(traits.classes.bit_count(), 1) + 0.35 * value.data, 0.95) - 0.4 * is_sentence
 
 
 def _matches(text: str) -> Iterator[Span]:
     for kind, (pattern, shortest) in PATTERNS.items():
         for match in pattern.finditer(text):
             if len(match[pattern.groups]) >= shortest:
-                yield Span(kind, *match.span(pattern.groups), match[1] if pattern.groups > 1 else None, 1.0)
+                name = match[1] if pattern.groups > 1 else None
+                yield Span(kind, *match.span(), match.start(pattern.groups), name, 1.0)
 
 
 def _sensitive_literals(text: str, min_score: float) -> Iterator[Span]:
-    """Each literal once, under the first sensitive name that it reaches."""
-    reported = set()
+    """Each literal once, under the first sensitive name that it reaches. Of those that end together, the outermost."""
+    reported, ends = set(), set()
     for name, value in assignments(text):
         score = name_weight(name) and name_weight(name) * _value_weight(value)
         pending = [value] if score > 0 and score >= min_score else []
@@ -134,13 +131,16 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[Span]:
                 reported.add(part)
                 pending += part.constants
                 kind = "literal" if part is value else "constant"
-                yield from (Span(kind, start, end, name, score) for start, end in part.literals)
+                for start, end in part.literals:
+                    if end not in ends:
+                        ends.add(end)
+                        yield Span(kind, start, end, start, name, score)
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     parts, resume = [], 0
-    for span in spans:
-        if span.start >= resume:
-            parts += [text[resume : span.start], mask]
-        resume = max(resume, span.end)
+    for start, end in sorted((span.secret_start, span.end) for span in spans):
+        if start >= resume:
+            parts += [text[resume:start], mask]
+        resume = max(resume, end)
     return "".join([*parts, text[resume:]])

@@ -50,12 +50,18 @@ def score_toxicity(docs: DataFrame, model: "SubwordModel", threshold: float = 0.
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`; a tie counts as toxic.
 
     Rows are scored independently, repeated ones alike. A null or empty text gets the score of the bias alone.
+    No rows give no rows.
     """
     return with_scores(docs, model, threshold)
 
 
 def drop_toxic(docs: DataFrame, model: "SubwordModel", threshold: float = 0.5) -> DataFrame:
-    """The rows that `score_toxicity` doesn't predict to be toxic, with their columns unchanged."""
+    """The rows that `score_toxicity` doesn't predict to be toxic, with their columns unchanged.
+
+    A model that has seen only toxic examples would drop every row, and is refused.
+    """
+    if np.isposinf(model.bias).any():
+        raise ValueError("All labelled examples are toxic; label some clean documents too")
     return restored(score_toxicity(set_aside(docs), model, threshold).where("predicted = 0"), docs)
 
 

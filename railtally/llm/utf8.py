@@ -1,5 +1,7 @@
 """Incremental UTF-8 decoding, for tokens that end in the middle of a character."""
 
+from collections.abc import Iterable, Iterator
+
 _ANY = range(0x80, 0xC0)
 
 # The well-formed sequences of the Unicode standard: first bytes, and the ranges of the bytes that must follow.
@@ -41,3 +43,10 @@ class Utf8Stream:
         """End the stream, which can then be used for another."""
         rest, self._unfinished = self._unfinished, b""
         return rest.decode(errors="replace")
+
+
+def streamed(portions: Iterable[bytes]) -> Iterator[str]:
+    """The characters that each portion completes, and then what is left over."""
+    stream = Utf8Stream()
+    yield from map(stream.feed, portions)
+    yield stream.close()

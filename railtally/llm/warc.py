@@ -2,11 +2,13 @@
 
 Reading plans partitions from the files' sizes, takes over predicates on the header columns, and parses
 each record's headers first: a block is read and inflated only if its record passes and a content
-column is asked for. Paths are local paths that all executors share, or URIs that PyArrow can open.
+column is asked for. A path without a scheme lies on Spark's default file system, which PyArrow must be able to open.
 """
 
 import io
 import operator
+import posixpath
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -21,6 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from railtally.llm.warc_records import DamagedArchive, Record, gzip_member, read_records, record_bytes
+from railtally.sources import files
+from railtally.sources.task_files import file_system
 from railtally.workers import with_workers
 
 HEADER_COLUMNS = {
@@ -50,6 +54,9 @@ SPLIT_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
 ROW_BYTES = 1024
 
+SINGLE_QUERY = "singleQuery"
+
+_URI = re.compile(r"(?:([a-z][a-z0-9]*):(?://([^/]*))?(?=/))?(.*)", re.S)
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -72,17 +79,19 @@ def read_warc(
 ) -> DataFrame:
     """The records of a file, or of all `.warc` and `.warc.gz` files below a folder, that satisfy `where`.
 
-    Spark doesn't tell a Python source which columns a query uses, so name them in `columns`. An absent
+    Spark doesn't tell a Python source which columns a query uses, so name them in `columns`. `where` may name
+    any column, and is the only filter that is pushed down: one on the result skips no payload. An absent
     header is null, an empty block an empty payload, and a folder without archives has no rows. Options:
     `partitionBytes` (128 MiB at most; less if that leaves cores idle) and `skipDamaged`, which passes
     over the rest of a damaged file rather than raising an error.
     """
-    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
-    options = {"minPartitions": spark.sparkContext.defaultParallelism, **options}
-    records = register(spark).read.format("warc").schema(schema).options(**options).load(path).where(where)
+    tested = [name for name in re.findall(r"\w+", str(where).lower()) if name in COLUMN_TYPES]
+    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in dict.fromkeys([*columns, *tested]))
+    options = {"minPartitions": spark.sparkContext.defaultParallelism, SINGLE_QUERY: True, **options}
+    records = register(spark).read.load(files.located(spark, str(path)), "warc", schema, **options).where(where)
     # Spark 4.1 applies the predicates last pushed into a loaded Python source to every query on it. Behind
     # a generator no further ones can reach the source, so the result is safe to filter in different ways.
-    return records.select(F.inline(F.array(F.struct("*"))))
+    return records.select(F.inline(F.array(F.struct(*columns))))
 
 
 def write_warc(records: DataFrame, folder: str, **options) -> None:
@@ -91,23 +100,27 @@ def write_warc(records: DataFrame, folder: str, **options) -> None:
     Null headers are left out and a null payload is empty. The files appear when all tasks have finished,
     and only once however often a task is tried. Options: `fileBytes` (1 GiB) and `compressionLevel` (1).
     """
-    register(records.sparkSession)
-    records.select("headers", *CONTENT_COLUMNS).write.format("warc").mode("append").options(**options).save(folder)
+    location = files.located(register(records.sparkSession), str(folder))
+    records.select("headers", *CONTENT_COLUMNS).write.save(location, "warc", "append", **options)
 
 
 def register(spark: SparkSession) -> SparkSession:
     """Make the format `warc` known to a session, and let Spark hand predicates to it.
 
-    With `spark.read.format("warc")`, load the path anew for each query; `read_warc` needs no such care.
+    `spark.read.format("warc")` takes predicates over only with the option `singleQuery`, a promise that the
+    loaded frame serves no other query. `read_warc` keeps that promise by itself.
     """
     with_workers(spark).conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    spark.dataSource.register(type("WarcSource", (WarcSource,), {"working_folder": files.located(spark, ".")}))
     # A write looks its format up in the thread's active session, and a new thread has none.
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     return spark
 
 
 class WarcSource(DataSource):
+    # What paths without a scheme are relative to. `register` sets it, since a source can't ask Spark.
+    working_folder: str
+
     @classmethod
     def name(cls) -> str:
         return "warc"
@@ -116,12 +129,20 @@ class WarcSource(DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES.items())
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(schema, self.options)
+        return WarcReader(schema, self._located_options())
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("Archives are never overwritten; append, or write to a new folder")
-        return WarcWriter(self.options)
+        return WarcWriter(self._located_options())
+
+    def _located_options(self) -> dict[str, str]:
+        scheme, authority, path = _URI.fullmatch(self.options["path"]).groups("")
+        if not scheme:
+            scheme, authority, folder = _URI.fullmatch(self.working_folder).groups("")
+            path = posixpath.join(folder, path)
+        self.options["path"] = f"{scheme}://{authority}{posixpath.normpath(path)}"
+        return self.options
 
 
 @dataclass
@@ -138,15 +159,18 @@ class WarcReader(DataSourceReader):
         self._partition_bytes = int(options.get("partitionBytes", 128 << 20))
         self._min_partitions = int(options.get("minPartitions", 1))
         self._skip_damaged = options.get("skipDamaged", "false").lower() == "true"
+        self._single_query = options.get(SINGLE_QUERY, "false").lower() == "true"
         self._conditions: list[Filter] = []
 
     def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        if not self._single_query:
+            return filters
         self._conditions = [condition for condition in filters if _header_test(condition)]
         return [condition for condition in filters if not _header_test(condition)]
 
     def partitions(self) -> list[FileRanges]:
         """Small files share a partition; large ones are split where their offsets are known."""
-        system, root = _file_system(self._location)
+        system, root = file_system(self._location)
         sizes = _file_sizes(system, root)
         archives = sorted(path for path in sizes if path == root or path.endswith(SUFFIXES))
         even_share = sum(sizes[path] for path in archives) // self._min_partitions
@@ -183,7 +207,7 @@ class WarcReader(DataSourceReader):
         from_headers = [name for name in self._schema.names if name in HEADER_COLUMNS]
         wants_content = not set(CONTENT_COLUMNS).isdisjoint(self._schema.names)
         try:
-            with io.BufferedReader(_file_system(self._location)[0].open_input_file(path), 1 << 16) as file:
+            with io.BufferedReader(file_system(self._location)[0].open_input_file(path), 1 << 16) as file:
                 for record in read_records(file, start, end):
                     if all(test(record) for test in tests):
                         row = {name: _header_value(record, name) for name in from_headers}
@@ -229,7 +253,7 @@ class WarcWriter(DataSourceArrowWriter):
         self._level = int(options.get("compressionLevel", 1))
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Drafts:
-        system, folder = _file_system(self._location)
+        system, folder = file_system(self._location)
         system.create_dir(folder)
         members, names = self._members(batches), []
         for first in members:
@@ -247,7 +271,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Drafts(names)
 
     def commit(self, messages: list[Drafts]) -> None:
-        system, folder = _file_system(self._location)
+        system, folder = file_system(self._location)
         system.create_dir(folder)
         for name in chain.from_iterable(message.names for message in messages):
             system.move(f"{folder}/_{name}", f"{folder}/{name}")
@@ -259,12 +283,6 @@ class WarcWriter(DataSourceArrowWriter):
                 yield gzip_member(record_bytes(headers or (), block), self._level)
 
 
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    if ":/" in location:
-        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-    return fs.LocalFileSystem(), location.rstrip("/")
-
-
 def _file_sizes(system: fs.FileSystem, root: str) -> dict[str, int]:
     """The file `root`, or all files below it but those hidden by a leading `_` or `.`."""
     if (single := system.get_file_info(root)).is_file:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railtally.llm import jobs
-from railtally.llm.bpe import SPLIT_PATTERN, Codec, decode_ids, encode_texts, parse_ranks
+from railtally.llm.bpe import SPLIT_PATTERN, Codec, decode_ids, encode_and_decode, encode_texts, parse_ranks
 from railtally.llm.transducer import MergeTransducer
 from railtally.llm.utf8 import Utf8Stream
 from railtally.llm.vocabularies import vocabulary_path
@@ -81,6 +81,21 @@ def test_a_character_appears_with_the_token_that_completes_it():
     assert list(codec.decode_stream(single_ids)) == ["a", "", "", "한", ""]
 
 
+@pytest.mark.parametrize("portion_ids", [1, 2, 3, 256])
+def test_characters_may_cross_the_portions_of_a_list_but_not_its_end(portion_ids):
+    texts = ["한😀é".encode() * 70, b"", "😀".encode()[:3], "😀".encode()[3:]]
+    decoded = Codec(BYTES).decode(pa.array([[0], *map(list, texts)], pa.list_(pa.int32()))[1:], portion_ids)
+    assert decoded.to_pylist() == [text.decode(errors="replace") for text in texts]
+
+
+def test_odd_rows_are_encoded_and_decoded_in_one_step(spark):
+    rows, ranks = [(1, None), (2, ""), *[(None, "😀 é" * 5000)] * 2], vocabulary_path(jobs.BYTE_RANKS)
+    found = encode_and_decode(with_clashing_columns(documents(spark, rows), "ids", "decoded"), ranks).collect()
+    assert tuples(found, "doc_id", "decoded") == {(1, ""): 1, (2, ""): 1, rows[-1]: 2}
+    assert_untouched(found)
+    assert encode_and_decode(documents(spark, []), ranks).collect() == []
+
+
 def test_odd_rows_make_the_round_trip(spark):
     rows = [
         (1, None),

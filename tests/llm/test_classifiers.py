@@ -2,13 +2,15 @@
 
 import random
 import zlib
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from railtally.llm import jobs
+from railtally.llm import jobs, toxicity
+from railtally.llm.blocks import paired
 from railtally.llm.examples import Examples, labelled_sample
 from railtally.llm.quality import fit_quality, score_quality
 from railtally.llm.toxicity import SubwordModel, drop_toxic, fit_toxicity, score_toxicity
@@ -89,6 +91,64 @@ def test_examples_that_teach_nothing_give_a_constant_score(labels, score):
     assert model.score(pa.array(["", "any words"])).tolist() == [score, score]
 
 
+@cache
+def bucket_of(gram):
+    return int(reduce(paired, [np.array([ord(letter)], np.uint64) for letter in gram])[0]) % toxicity.BUCKETS
+
+
+def plain_probabilities(text, buckets, vectors, weights, bias):
+    """The softmax over the average word vector, each the sum of its n-grams' vectors."""
+    known, words = dict(zip(buckets.tolist(), vectors)), [f" {word} " for word in text.lower().split()]
+    lengths = range(toxicity.SHORTEST_GRAM, toxicity.LONGEST_GRAM + 1)
+    grams = [word[start : start + n] for word in words for n in lengths for start in range(len(word) - n + 1)]
+    total = sum((known.get(bucket_of(gram), 0) for gram in grams), np.zeros(toxicity.DIMENSIONS))
+    odds = np.exp(weights @ total / (len(words) + toxicity.NEUTRAL_WORDS) + bias)
+    return odds / odds.sum()
+
+
+def test_scores_equal_a_plain_forward_pass(toxicity_model):
+    texts = ["", "A", prose(900, 30), f"{prose(901, 300)}\tNINCOMPOOP é😀", "scallywag " * 2]
+    expected = [plain_probabilities(text, **vars(toxicity_model))[1] for text in texts]
+    assert toxicity_model.score(pa.array(texts)) == pytest.approx(expected, rel=1e-4)
+
+
+def test_training_follows_the_slopes_of_the_plain_loss(monkeypatch):
+    texts, labels, steps = ["you oaf", "oaf oaf!", "kind you", ""], np.array([1, 1, 0, 0]), []
+    step = toxicity._Adam.step
+
+    def recorded(optimizer, gradient):
+        steps.append((optimizer._parameters.copy(), gradient))
+        step(optimizer, gradient)
+
+    monkeypatch.setattr(toxicity._Adam, "step", recorded)
+    monkeypatch.setattr(toxicity, "STEPS", 3)
+    buckets = SubwordModel.fit(Examples(pa.array(texts), labels)).buckets
+    parameters, gradients = zip(*steps[-3:])
+
+    def loss():
+        chances = [plain_probabilities(text, buckets, *parameters)[label] for text, label in zip(texts, labels)]
+        return toxicity.PENALTY / 2 * sum(np.square(part).sum() for part in parameters[:2]) - np.log(chances).mean()
+
+    for part, gradient in zip(parameters, gradients):
+        for place in np.ndindex(part.shape):
+            before = loss()
+            part[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-6)
+            part[place] -= 1e-7
+
+
+def test_a_model_that_knows_only_toxic_texts_may_not_filter(spark):
+    with pytest.raises(ValueError, match="All labelled examples are toxic"):
+        drop_toxic(documents(spark, [(1, "kind")]), SubwordModel.fit(Examples(pa.array(["oaf"]), np.array([1]))))
+
+
+@pytest.mark.parametrize(("score", "fixture"), [(score_toxicity, "toxicity_model"), (score_quality, "quality_model")])
+def test_a_score_equal_to_the_threshold_predicts_1(spark, request, score, fixture):
+    model, docs = request.getfixturevalue(fixture), documents(spark, [(1, prose(5, 40))], partitions=1)
+    value = score(docs, model).first().score
+    assert [score(docs, model, limit).first().predicted for limit in (value, float(np.nextafter(value, 2)))] == [1, 0]
+
+
 def test_toxic_rows_go_and_the_others_keep_their_columns(spark, toxicity_model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, CORPUS[4][0])]), "score", "predicted")
     remaining = drop_toxic(docs, toxicity_model)

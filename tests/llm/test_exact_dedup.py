@@ -1,4 +1,5 @@
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -58,3 +59,17 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_job_equals_its_sql(spark, sample_dir):
     assert_equals_sql(jobs.exact_copies(spark, sample_dir), sample_dir, "documents", definitions.EXACT_COPIES)
+
+
+def test_random_rows_and_a_crowd_of_one_row_get_the_verdicts_of_plain_python(spark):
+    chance = random.Random(3)
+    texts = [None, *("".join(chance.choices("aAbÉé", k=chance.randint(0, 4))) for _ in range(200))]
+    rows = [(chance.choice([None, *range(60)]), chance.choice(texts)) for _ in range(400)] + [(99, "Ab")] * 200
+    groups, expected = defaultdict(list), Counter()
+    for doc_id, text in rows:
+        groups[(text or "").encode().lower()].append((doc_id, text or ""))
+    for copies in groups.values():
+        copies.sort(key=lambda row: (row[0] is None, -(row[0] or 0), row[1].encode()))
+        expected.update((text, n, copies[0][0], len(copies), place == 0) for place, (n, text) in enumerate(copies))
+    found = mark_exact_copies(documents(spark, rows), prefix_chars=2).fillna("", "text").collect()
+    assert tuples(found, "text", *VERDICT) == expected

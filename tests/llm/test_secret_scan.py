@@ -23,7 +23,7 @@ FRAGMENTS = [
 
 def pattern_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN_PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -64,6 +64,24 @@ def test_the_lexer_never_disturbs_the_matches_of_the_patterns(text):
         "It's set so: pwd = '%s', isn't it?",
         'line = "Server=db;Pwd=%s;Port=1"',
         "note: pwd=%s",
+        'note: pwd="%s"',
+        "note: pwd = %s",
+        "a=b=c=d=e=f=pwd=%s",
+        """a = '''b = "c = 'd = `e=pwd=%s`'" '''""",
+        'char pwd[] = "%s";',
+        'static char pwd[32] = {"%s"};',
+        'var pwd string = "%s"',
+        'Dim pwd As String = "%s"',
+        'pwd: Optional[str] = "%s"',
+        'pwd: str | None = "%s"',
+        'pwd = (\n    "%s"\n)',
+        '{"pwd": ["%s"], "user": "Ann-1234"}',
+        '{"pwd":\n    "%s",\n "user": "Ann-1234"}',
+        "private_key: |\n  %s\nuser: Ann-1234",
+        "a: |\n b: 1\n c: >-\n  private_key: |\n   %s\n  user: Ann-1234",
+        pytest.param("pwd" + " " * 5000 + '= "%s"', id="far from its name"),
+        pytest.param("pwd" + "_long" * 1000 + ' = "%s"', id="long name"),
+        pytest.param("--pwd" + "-long" * 1000 + " %s", id="long option"),
     ],
 )
 def test_literals_of_sensitive_names_are_found(template):
@@ -83,6 +101,11 @@ def test_literals_of_sensitive_names_are_found(template):
         ('a = "old!Value1"\na = "new!Value2"\npwd = a', [("constant", "new!Value2")]),
         ('a = "old!Value1"\na = load()\npwd = a', []),
         ('a = "k9!x2Lq0"\ntitle = a', []),
+        ('a = "k9!x2Lq0"\npwd = (a)', [("constant", "k9!x2Lq0")]),
+        ('pwd = "k9!x" "2Lq0"', [("literal", "k9!x"), ("literal", "2Lq0")]),
+        ('pwd = ("k9!x"\n       "2Lq0")', [("literal", "k9!x"), ("literal", "2Lq0")]),
+        ("DB_PWD=correct_horse_battery", [("literal", "correct_horse_battery")]),
+        ("private_key: |\n  Ab1/\n\n  Cd2+\nnext: 1", [("literal", "Ab1/\n\n  Cd2+")]),
     ],
 )
 def test_constants_are_followed_to_their_literals(text, expected):
@@ -101,6 +124,8 @@ def test_constants_are_followed_to_their_literals(text, expected):
         'password_file = "/run/Secrets/db1"',
         'token_type = "Bearer-2"',
         'if pwd == "k9!x2Lq0": pass',
+        '"credentials": {"userName1": 5}',
+        "credentials:\n  Region-2: eu",
         'compass = "N0rth!West"',
         "The key: patience, and the credentials: impeccable.",
     ],
@@ -117,13 +142,30 @@ def test_harmless_assignments_are_left_alone(text):
         'a="x"\n' + "a=a+a\npwd=a\n" * 20_000,
         "a=" * 50_000 + "(",
         "a=${" * 50_000,
+        "pwd=" * 100_000,
+        "pwd=" * 100_000 + "example",
+        "a" + "[0]" * 100_000 + "-" * 200_000 + ".setA" * 50_000,
+        "a: " * 100_000,
+        "a=(" * 100_000,
+        "".join(f"{' ' * depth}a: |\n" for depth in range(1500)),
     ],
-    ids=["operators", "open string", "doubling", "call", "open template"],
+    ids=lambda text: f"{text[:8]!r} to {text[-8:]!r}",
 )
 def test_hostile_texts_take_linear_work(text):
     assert len(scan(text)) <= 1
 
 
+def test_a_pattern_spans_its_whole_match():
+    assert [span[:4] for span in scan("token=abcdef")] == [("assign", 0, 12, 6)]
+
+
+@pytest.mark.parametrize("filler", [10, 256, 100_000])
+def test_a_value_is_judged_whole(filler):
+    value = "A" * filler + "k9!x2Lq0"
+    assert added(f'pwd = "{value}"') == [("literal", value)]
+    assert added(f'pwd = "{value} example"') == added(f'a = "{"A" * filler}"\npwd = a + "A"') == []
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     long = prose(1, 50_000)
     rows = [(1, None), (2, ""), *[(None, f"😀 token={'0a' * 15} end")] * 2, (3, f"{long} pwd='k9!x2Lq0'")]
@@ -131,7 +173,7 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     found = find_secrets(docs).collect()
     spans = {row["doc_id"]: list(tuples(row["secrets"], "kind", "start", "end")) for row in found}
     assert spans == {
-        1: [], 2: [], None: [("assign", 8, 38), ("hex", 8, 38)], 3: [("literal", len(long) + 6, len(long) + 14)]
+        1: [], 2: [], None: [("assign", 2, 38), ("hex", 8, 38)], 3: [("literal", len(long) + 6, len(long) + 14)]
     }
     redacted = redact_secrets(docs, "#").collect()
     assert tuples(redacted, "doc_id", "text") == {

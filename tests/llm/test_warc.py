@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from railtally.llm import definitions, jobs
 from railtally.llm.page_archive import archive_inventory, archive_pages
-from railtally.llm.warc import WarcWriter, read_warc, write_warc
+from railtally.llm.warc import WarcSource, WarcWriter, read_warc, register, write_warc
 from railtally.llm.warc_records import DamagedArchive, gzip_member, read_records, record_bytes
 from tests.llm.support import assert_equals_sql, prose, table_of, tuples, with_clashing_columns
 
@@ -86,8 +86,13 @@ def test_header_predicates_are_pushed_down(spark, mixed_archive, condition, leng
     assert ("Filter (" in found._jdf.queryExecution().executedPlan().toString()) == ("payload" in condition)
 
 
-def test_one_frame_serves_queries_with_different_predicates(spark, mixed_archive):
-    records = read_warc(spark, mixed_archive)
+def test_a_predicate_may_name_columns_that_are_not_selected(spark, mixed_archive):
+    assert read_warc(spark, mixed_archive, ["payload"], "record_type = 'response'").collect() == [(b"222",)]
+
+
+@pytest.mark.parametrize("load", [read_warc, lambda spark, path: register(spark).read.format("warc").load(path)])
+def test_one_frame_serves_queries_with_different_predicates(spark, mixed_archive, load):
+    records = load(spark, mixed_archive)
     requests, responses = (records.where(records["record_type"] == kind) for kind in ("request", "response"))
     assert sorted(row["content_length"] for row in requests.union(responses).collect()) == [2, 3]
     assert records.count() == 3
@@ -125,7 +130,7 @@ def test_files_are_rolled_and_large_ones_are_split(spark, tmp_path):
 
 
 def test_the_files_of_a_lost_attempt_stay_unseen(spark, tmp_path):
-    writer, batches = WarcWriter({"path": str(tmp_path)}), table_of([(None, None, None)], RECORDS).to_batches()
+    writer, batches = WarcWriter({"path": tmp_path.as_uri()}), table_of([(None, None, None)], RECORDS).to_batches()
     writer.write(iter(batches))
     writer.commit([writer.write(iter(batches))])
     assert tuples(read_warc(spark, str(tmp_path)).collect(), "record_type", "payload") == {(None, b""): 1}
@@ -157,3 +162,33 @@ def test_the_job_equals_its_sql(spark, tmp_path, count):
         table_of(rows + [(n + count, "u", prose(0, 300)) for n in range(count // 2)], PAGES), tmp_path / "pages.parquet"
     )
     assert_equals_sql(jobs.archived_pages(spark, str(tmp_path)), tmp_path, "pages", definitions.ARCHIVED_PAGES)
+
+
+@pytest.mark.parametrize(
+    ("path", "location"),
+    [("/a/", "hdfs://nn:1/a"), ("a:b", "hdfs://nn:1/home/a:b"), ("file:/a", "file:///a"), ("s3a://b/a", "s3a://b/a")],
+)
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(path, location):
+    source = WarcSource({"path": path})
+    source.working_folder = "hdfs://nn:1/home"
+    assert source._located_options()["path"] == location
+
+
+def test_an_archive_holds_what_plain_python_expects_and_is_never_written_twice(spark, tmp_path):
+    chance = random.Random(4)
+    payloads = [None, "", "é" * 499 + "a", "é" * 500, "x" * 1500]
+    rows = [(chance.randrange(30), f"http://{n}", chance.choice(payloads)) for n in range(80)]
+    rows += [(99, "http://same", payloads[-1])] * 150
+    expected, owners = Counter(), {}
+    for page_id, _, html in sorted(rows, key=lambda row: -row[0]):
+        payload = (html or "").encode()
+        owner = owners.get(payload) if len(payload) >= 1000 else None
+        owners.setdefault(payload, page_id)
+        kind = "response" if owner is None else "revisit"
+        expected[page_id, len(payload), sha1(payload).hexdigest(), kind, owner] += 1
+
+    pages = spark.createDataFrame(table_of(rows, PAGES))
+    archive_pages(pages, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        archive_pages(pages, str(tmp_path))
+    assert Counter(map(tuple, archive_inventory(spark, str(tmp_path)).collect())) == expected
