@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.columns import named
 from railtally.functions.dates import filing_period, korean_period, month_of, weekday_name
 from railtally.functions.numbers import percentage, rounded_quotient, sum_where
 from railtally.operators.calendar import with_day_type
@@ -71,9 +72,10 @@ def weekday_summary(line_days: DataFrame) -> DataFrame:
 
 
 def monthly_kpis(line_days: DataFrame, holidays: DataFrame) -> DataFrame:
-    total, *averages = named(kpi_figures(all_riders(), F.struct("day_type", "total_count")))
-    texts = korean_period("period").alias("period_ko"), F.format_number(total, 0).alias("total_text")
-    return with_day_type(line_days, holidays).groupBy(*MONTH).agg(texts[0], total, texts[1], *averages)
+    figures = kpi_figures(all_riders(), F.struct("day_type", "total_count"))
+    total = figures["total_ridership"]
+    headline = {"period_ko": korean_period("period"), "total_ridership": total, "total_text": F.format_number(total, 0)}
+    return with_day_type(line_days, holidays).groupBy(*MONTH).agg(*named(headline | figures))
 
 
 def all_riders() -> Column:

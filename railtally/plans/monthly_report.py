@@ -145,6 +145,7 @@ def monthly_report_backfill(
 def _delivered_months(tables: Tables, tie_break: str = "file_id") -> DataFrame:
     """Each month with any delivery: its chosen file, its `SOURCES`, and the obstacle, if any, known up front."""
     files = delivered_files.with_layout(delivered_files.candidate_files(tables.read("ridership_files")))
+    files = files.where(F.col("period") == tables.period) if tables.period else files
     described = [*delivered_files.precedence(tie_break), "file_id", "file_name", "header_cells", "usable"]
     arrival, fetched = F.struct("fetched_at", "response_id"), weather_pieces(tables.read("weather_responses"))
     deliveries = stacked(

@@ -16,7 +16,7 @@ One job writes to a store at a time; any number may read it meanwhile.
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +65,11 @@ class Store:
     def has_load(self, load_id: str) -> bool:
         return self._commit_name(load_id) is not None
 
+    def last_load(self) -> str | None:
+        """The id of the latest load, if there is any."""
+        name = self._commit_name()
+        return name and unquote(name.partition("-")[2].removesuffix(".json"))
+
     def load_number(self, load_id: str) -> int:
         """The place of a load in the store's history, from 1: the one it has, or else the one it would get."""
         return _number_of(self._commit_name(load_id)) or _number_of(self._commit_name()) + 1

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from railtally.sources.store import Store, empty_table
 from railtally.sources.tables import Tables
@@ -29,17 +30,17 @@ class Arrivals:
 
         The stream's progress is kept within the target, so the two can't be separated by accident.
         """
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, f"batch-{batch_id}"))
+        self.run(writer, f"{target.path}/_progress")
+        if not target.exists():
+            apply_batch(empty_table(target.spark, stream.schema), "nothing-landed")
+        return target.read()
+
+    def run(self, writer: DataStreamWriter, progress_folder: str) -> None:
+        """Work through what has landed, and with an `interval` through what lands later."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
-            stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, f"batch-{batch_id}"))
-            .option("checkpointLocation", f"{target.path}/_progress")
-            .trigger(**trigger)
-            .start()
-        )
+        query = writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if not target.exists():
-            apply_batch(empty_table(target.spark, stream.schema), "nothing-landed")
-        return target.read()

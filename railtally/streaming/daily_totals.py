@@ -1,27 +1,42 @@
-"""Daily totals and alerts from streaming counts."""
+"""Daily and station totals, and alerts, from streaming counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtally.operators import anomalies, audits, rollups
+from railtally.operators.summaries import COUNTS
 from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
 from railtally.streaming.arrivals import Arrivals
-from railtally.vocabulary import LINE_DAY
+from railtally.streaming.running_totals import RunningTotals, stateful_session
+from railtally.vocabulary import LINE_DAY, MONTH
+
+
+def daily_totals(outputs: Outputs) -> RunningTotals:
+    return RunningTotals(outputs, "daily_totals", ["period", *LINE_DAY])
+
+
+def station_totals(outputs: Outputs) -> RunningTotals:
+    return RunningTotals(outputs, "station_totals", [*MONTH, "station_name"])
 
 
 def stream_daily_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
-    """Keep each line's daily totals current in the store daily_totals.parquet, and count the rows that came late."""
-    store = Outputs(spark, output_dir).store("daily_totals.parquet")
-    sums = dict.fromkeys(["ride_count", "alight_count", "total_count", "row_count", "late_rows"], F.sum)
+    """Keep each line's daily totals current in the running totals daily_totals, and count the rows that came late."""
+    counts = arrivals.stream(stateful_session(spark), data_dir, "hourly_counts")
+    days = rollups.line_days(counts, F.count_if(audits.is_late()).alias("late_rows"))
+    table = daily_totals(Outputs(spark, output_dir))
+    return table.follow(days.select(*table.keys, *COUNTS, "row_count", "late_rows"), arrivals).drop("period")
 
-    def apply_batch(counts: DataFrame, load_id: str) -> None:
-        late_rows = F.count_if(audits.is_late()).alias("late_rows")
-        store.upsert(rollups.line_days(counts, late_rows), LINE_DAY, sums, load_id)
 
-    return arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, store).drop("period")
+def stream_station_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
+) -> DataFrame:
+    """Keep each month's riders so far by station name, listed or not, in the running totals station_totals."""
+    months = rollups.station_months(arrivals.stream(stateful_session(spark), data_dir, "hourly_counts"))
+    table = station_totals(Outputs(spark, output_dir))
+    return table.follow(months.select(*table.keys, *COUNTS), arrivals)
 
 
 def stream_surge_alerts(

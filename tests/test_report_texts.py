@@ -44,11 +44,14 @@ def test_report_data(spark, folder):
     assert (bare.total_ridership, bare.weekday_average, bare.top_stations, bare.anomalies) == (70, 0, [], [])
 
 
-def test_external_context(spark, folder):
-    full, bare = sorted(reports.external_context(spark, folder).collect())
+def test_external_context(spark, folder, tmp_path):
+    full, bare = sorted(reports.external_context(spark, folder, tmp_path).collect())
+    written = [json.loads(path.read_bytes()) for path in sorted(tmp_path.glob("external_context.json/*/*/*.json"))]
+    assert written[1]["ridership_validation"] is None
+    assert written[0]["ridership_validation"]["errors"] == [full.ridership_validation.file_error]
     assert (full.weather_summary.heavy_rain_days, full.weather_summary.representative_weather) == (1, "비")
     assert full.weather_validation[:5] == ("FAIL", 31, 1, 0, 4)
-    assert full.weather_validation.errors[:2] == [
+    assert written[0]["weather_validation"]["errors"][:2] == [
         "Expected 31 daily rows, found 1",
         "2024-03-05: temperature_2m_mean is missing",
     ]

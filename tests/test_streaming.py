@@ -15,6 +15,7 @@ from railtally.sources.schemas import columns_of
 from railtally.sources.store import Store
 from railtally.streaming import daily_totals, deliveries, event_registry, gate_outages, sliding_peak, wet_and_dry
 from railtally.streaming.arrivals import Arrivals
+from railtally.streaming.running_totals import RunningTotals
 from tests.support import Stopped, arrow_table, assert_same_rows, count_row, station_rows, stop_at, write_tables
 
 
@@ -38,20 +39,37 @@ class Stream:
 
 
 def test_a_batch_that_was_stored_just_before_a_stop_counts_once(spark, tmp_path, monkeypatch):
-    stream, upsert = Stream(spark, tmp_path, daily_totals.stream_daily_summary), Store.upsert
+    stream, record = Stream(spark, tmp_path, daily_totals.stream_daily_summary), RunningTotals.record
     stream.land(hourly_counts=[count_row("2024-03-01", 5)] * 2)
 
-    def upsert_then_stop(*arguments):
-        upsert(*arguments)
+    def record_then_stop(*arguments):
+        record(*arguments)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Store, "upsert", upsert_then_stop)
+        patch.setattr(RunningTotals, "record", record_then_stop)
         stream.after()
     late = [count_row("2024-03-01", 3, direction="하차", days_late=2), count_row("2024-03-01", 9, direction="합계")]
     assert stream.after(hourly_counts=late) == [(1, date(2024, 3, 1), 10, 3, 13, 4, 1)]
 
 
+def test_a_batch_writes_only_the_totals_that_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("railtally.streaming.running_totals.BATCHES_PER_FOLD", 2)
+    stream, names = Stream(spark, tmp_path, daily_totals.stream_station_totals), [f"S{n:02d}" for n in range(50)]
+
+    def totals_after(*counts):
+        return [row.total_count for row in stream.after(**({"hourly_counts": list(counts)} if counts else {}))]
+
+    assert totals_after(*[count_row("2024-03-01", 1, name) for name in names]) == [1] * 50
+    with stop_at(monkeypatch, files, "publish_text", lambda *_: True), pytest.raises(StreamingQueryException):
+        totals_after(count_row("2024-03-02", 2, "S00", days_late=900))
+    assert totals_after() == [3] + [1] * 49
+    assert totals_after(count_row("2024-03-31", 4, "S00", "하차")) == [7] + [1] * 49
+    batches = sorted(tmp_path.glob("out/station_totals_changes.parquet/batch=*"))
+    assert [pq.read_table(batch).num_rows for batch in batches] == [50, 1, 1]
+    assert Store(spark, f"{tmp_path}/out/station_totals.parquet").last_load() == "through-1"
+
+
 def test_a_table_in_a_single_file_or_without_files_streams_too(spark, tmp_path):
     folder = write_tables(tmp_path / "file", hourly_counts=[count_row("2024-03-01", 5)])
     assert daily_totals.stream_daily_summary(spark, folder).count() == 1

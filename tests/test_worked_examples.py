@@ -377,6 +377,170 @@ case(
     ],
 )
 
+case(
+    "narrative_facts",
+    {**WEEK, "hourly_counts": [*WEEK["hourly_counts"], *totals({4: 9, 5: 1}, line=2)]},
+    [
+        (1, "2024-03", "A", 600, "C", 0, 8, 17, ["06일"], ["05일(등불, 장터)"]),
+        (2, "2024-03", None, 0, None, 0, 8, 17, [], []),
+    ],
+)
+case(
+    "ridership_header_roles",
+    {
+        "ridership_files": [
+            {"file_id": 1, "header_cells": ["1차 일자", "역 명", "역명 날짜", "승하차", "06~07", "2024년 누계", None]},
+            {"file_id": 2, "header_cells": ["역명 구분", "８시"]},
+            {"file_id": 3, "header_cells": []},
+            {"file_id": 4},
+        ]
+    },
+    [
+        (1, 1, "1차 일자", "hour", 1, True),
+        (1, 2, "역 명", "station", None, True),
+        (1, 3, "역명 날짜", "date", None, True),
+        (1, 4, "승하차", "direction", None, True),
+        (1, 5, "06~07", "hour", 6, True),
+        (1, 6, "2024년 누계", "hour", 20, True),
+        (1, 7, None, "ignored", None, True),
+        (2, 1, "역명 구분", "station", None, False),
+        (2, 2, "８시", "ignored", None, False),
+    ],
+)
+case(
+    "station_name_resolution",
+    {
+        "stations": station_rows("솔빛중앙", "솔빛", "Park"),
+        **delivered(
+            delivery(1, "20240331", *[["", name] for name in ["솔빛", "솔빛", "\t솔 빛역", "New Park", "park", "산역", None]]),
+            delivery(2, "undated", [""]),
+        ),
+    },
+    [
+        (1, "솔빛", "솔빛중앙", True, "S0", "zone 0", 0, 2),
+        (1, "\t솔 빛역", "솔빛중앙", True, "S0", "zone 0", 0, 1),
+        (1, "New Park", "Park", True, "S2", "zone 1", 2, 1),
+        (1, "park", "park", False, "LRT999", "기타권역", 999, 1),
+        (1, "산역", "산역", False, "LRT999", "기타권역", 999, 1),
+        (1, "", "", False, "LRT999", "기타권역", 999, 2),
+    ],
+)
+case(
+    "ridership_row_issues",
+    delivered(
+        delivery(1, "20240315", ["displaced", "A", "-1"]),
+        delivery(2, "20240331", ["2024-03-31", "A", "-1,200"], ["20240401", "A", " -0.5"], ["20240230", "Z", "-0"], []),
+    ),
+    [
+        (2, 3, 1, "other_month", "warning", "20240401"),
+        (2, 3, 3, "negative_value", "error", " -0.5"),
+        (2, 4, 1, "bad_date", "error", "20240230"),
+        (2, 4, 2, "unlisted_station", "warning", "Z"),
+        (2, 5, 1, "bad_date", "error", ""),
+        (2, 5, 2, "unlisted_station", "warning", ""),
+    ],
+)
+
+
+def readings(*days):
+    names = [f"temperature_2m_{kind}" for kind in ("mean", "max", "min")]
+    names += ["precipitation_sum", "weather_code", "wind_speed_10m_max"]
+    return [{**MARCH, "row_no": n, "weather_date": march(4), **dict(zip(names, day))} for n, day in enumerate(days, 1)]
+
+
+case(
+    "weather_row_issues",
+    {"weather_days": readings((0, 50, -40, 0, 99, -5), (None, 50.1, -40.1, 0, 0), (0, 0, 0, -0.1, 100))},
+    [
+        (1, "2024-03", 2, "temperature_2m_mean", march(4), None, "missing"),
+        (1, "2024-03", 2, "temperature_2m_max", march(4), 50.1, "out_of_range"),
+        (1, "2024-03", 2, "temperature_2m_min", march(4), -40.1, "out_of_range"),
+        (1, "2024-03", 3, "precipitation_sum", march(4), -0.1, "out_of_range"),
+        (1, "2024-03", 3, "weather_code", march(4), 100.0, "out_of_range"),
+    ],
+)
+case(
+    "weather_monthly_summary",
+    {
+        "weather_days": [
+            *readings((0.2, 9, 1, 0.1, 7, 8), (0.3, None, -2, 30, 3, 7.9), *[(None, None, None, None, -1)] * 2),
+            {**MARCH, "line_id": 2, "row_no": 1},
+        ],
+        "weather_codes": [{"weather_code": 3, "weather_name": "흐림"}],
+        "hourly_counts": totals({4: 1}, line=3),
+    },
+    [
+        (1, "2024-03", 0.2, 9.0, -2.0, 30.1, 2, 2, 1, 1, "알 수 없음(코드:7)"),
+        (2, "2024-03", None, None, None, 0.0, 0, 1, 0, 0, "알 수 없음"),
+        (3, "2024-03", 0.0, 0.0, 0.0, 0.0, 0, 0, 0, 0, "데이터 없음"),
+    ],
+)
+case(
+    "peak_hours",
+    {
+        "hourly_counts": [
+            *[count_row(march(4), n, hour=hour) for hour, n in [(6, 99), (8, 5), (9, 5), (10, 99), (19, 2), (19, 2)]],
+            count_row(march(5), 3, "unlisted", "하차", 18),
+            *[count_row(march(4), 99, direction="합계", hour=9, line=line) for line in (1, 2)],
+        ]
+    },
+    [(1, "2024-03", 8, 5, 19, 4), (2, "2024-03", 7, 0, 17, 0)],
+)
+RANKING = [("F", 6, 60.0), ("B", 2, 20.0), ("C", 2, 20.0), ("A", 0, 0.0), ("D", 0, 0.0), ("E", 0, 0.0)]
+case(
+    "top_bottom_stations",
+    {
+        "stations": station_rows(*"ABCDEF"),
+        "hourly_counts": [count_row(march(4), n, name) for name, n in {"C": 2, "B": 2, "F": 6, "unlisted": 90}.items()],
+    },
+    [
+        (1, "2024-03", side, position, RANKING[rank - 1][0], rank, *RANKING[rank - 1][1:])
+        for side, ranks in {"top": [1, 2, 3, 4, 5], "bottom": [6, 5, 4, 3, 2]}.items()
+        for position, rank in enumerate(ranks, 1)
+    ],
+)
+case(
+    "calendar_flags",
+    {
+        "hourly_counts": totals({-1: 1, 0: 2, 1: 3, 2: 4, 31: 0}),
+        "public_holidays": [{"holiday_date": march(day), "holiday_name": "쉼"} for day in (1, 2)],
+    },
+    [
+        (1, date(2024, 2, 28), 1, 2, "수", "평일", False, False, False),
+        (1, date(2024, 2, 29), 2, 3, "목", "평일", False, False, True),
+        (1, march(1), 3, 4, "금", "공휴일", True, True, False),
+        (1, march(2), 4, 5, "토", "공휴일", True, False, False),
+        (1, march(31), 0, 6, "일", "주말", True, False, True),
+    ],
+)
+case(
+    "day_type_baselines",
+    {
+        "hourly_counts": totals({2: 7, 3: 1, 4: 0, 5: 10, 6: 20, 9: 2}),
+        "public_holidays": [{"holiday_date": march(2), "holiday_name": "쉼"}],
+    },
+    [(1, "2024-03", "평일", 3, 10.0, 10.0), (1, "2024-03", "주말", 2, 1.5, 0.5**0.5), (1, "2024-03", "공휴일", 1, 7.0, 0.0)],
+)
+case(
+    "day_event_matches",
+    {
+        "hourly_counts": totals({3: 1, 4: 1, 5: 1, 6: 1, 32: 1}),
+        "city_events": calendar(
+            (" 장터", "2024-03-05", "9999-12-31"),
+            *[("등불", " 2024-03-04", "2024-03-05\t")] * 2,
+            ("하루", "2024-03-04", ""),
+            *[("거꾸로", "2024-03-06", "2024-03-03"), ("없는 날", "2024-02-30", "2024-03-09"), (None, "2024-03-03")],
+        ),
+    },
+    [
+        (1, march(3), 0, "진행 행사 없음"),
+        (1, march(4), 3, "등불, 등불, 하루"),
+        (1, march(5), 3, " 장터, 등불, 등불"),
+        (1, march(6), 1, " 장터"),
+        (1, date(2024, 4, 1), 0, "진행 행사 없음"),
+    ],
+)
+
 
 @pytest.mark.parametrize("name", CASES)
 def test_worked_example(spark, tmp_path, with_its_siblings, name):
