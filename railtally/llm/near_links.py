@@ -4,16 +4,19 @@ Each band bucket elects its most central text as pivot, and all buckets with one
 a text travels once per circle rather than once per pair. A task joins the texts of a circle into
 groups, skipping pairs that are already connected. A large circle is dealt into slices that each get the
 pivot, which usually connects nearly all of it; the strays then meet all other members, tile by tile.
+Within a tile, an index of the rare shingles rules out the texts that share only a template.
 The result connects exactly what verifying every pair of every bucket would.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.llm.blocks import bounds_of, ranges
+from railtally.llm.blocks import bounds_of, owners_of, ranges
 from railtally.llm.frames import per_document, salted_join
 from railtally.llm.runtime import Keep
 from railtally.llm.shingle_weights import joined_rows
@@ -24,8 +27,11 @@ NO_BAND = 0
 # Counted for every member beside its shingles, which bounds the members of a slice.
 MEMBER_LOAD = 500
 
-# Similarities that are equal to the threshold but for rounding count as reaching it.
-TOLERANCE = 1e-9
+# A shingle is rare in a tile if no more than this share of the members has it.
+RARE_SHARE = 0.25
+
+# Similarities that are equal to the threshold but for rounding count as reaching it. Weights have 24 bits.
+TOLERANCE = 2.0**-22
 
 GROUP_COLUMNS = "pivot long, node long, root long, with_pivot boolean"
 
@@ -106,6 +112,8 @@ def _connect(tile: pa.Table, threshold: float) -> pa.Table:
     for probe in probes[np.argsort(-shared[probes] / total[probes])]:
         possible = np.minimum(shared, shared[probe]) >= needed + needed[probe]
         others = np.flatnonzero(possible & (groups != groups[probe]))
+        if len(others) > max(RARE_SHARE * len(nodes), 1 / RARE_SHARE) and nodes[probe] != pivots[probe]:
+            others = others[overlaps.at_most(probe)[others] >= needed[others] + needed[probe]]
         others = others[((bands[others] == bands[probe]) & (bands[probe] != NO_BAND)).any(axis=1)]
         if len(others):
             similar = others[overlaps.between(probe, others) >= needed[others] + needed[probe]]
@@ -134,3 +142,22 @@ class _Overlaps:
         smaller = np.minimum(self._dense[self._shingles[theirs]], self._weights[theirs])
         self._dense[self._shingles[own]] = 0
         return np.add.reduceat(smaller, bounds_of(self._sizes[others])[:-1], dtype=np.float64)
+
+    def at_most(self, one: int) -> np.ndarray:
+        """A bound on every member's overlap with one: exact in rare shingles, and the most possible in the others."""
+        starts, lengths, owners, weights, common = self._rare_index
+        own = slice(self._bounds[one], self._bounds[one + 1])
+        meetings = lengths[self._shingles[own]]
+        met = ranges(starts[self._shingles[own]], meetings)
+        rare = np.bincount(owners[met], np.minimum(weights[met], np.repeat(self._weights[own], meetings)), len(common))
+        return (rare + np.minimum(common, common[one])) * (1 + TOLERANCE)
+
+    @cached_property
+    def _rare_index(self) -> tuple[np.ndarray, ...]:
+        """Where each rare shingle's entries lie, their members and weights, and each member's other weight."""
+        counts, owners = np.bincount(self._shingles), owners_of(self._sizes)
+        lengths = np.where(counts <= RARE_SHARE * len(self._sizes), counts, 0)
+        is_rare = lengths[self._shingles] > 0
+        entries = np.flatnonzero(is_rare)[np.argsort(self._shingles[is_rare])]
+        common = np.bincount(owners, self._weights * ~is_rare, len(self._sizes))
+        return bounds_of(lengths), lengths, owners[entries], self._weights[entries], common

@@ -1,13 +1,13 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pytest
 
 from railtally.llm import jobs
 from railtally.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
-from railtally.llm.shingle_weights import inverse_frequency
 from railtally.llm.weighted_minhash import weighted_samples
 from tests.llm.support import assert_untouched, documents, edited, prose, stored_rows, tuples, with_clashing_columns
 
@@ -19,7 +19,7 @@ def by_brute_force(rows, threshold=0.8):
         words = text.lower().encode().split()
         counts[text] = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
     frequencies = Counter(shingle for shingles in counts.values() for shingle in shingles)
-    idf = {shingle: float(inverse_frequency(frequency, len(counts))) for shingle, frequency in frequencies.items()}
+    idf = {shingle: log(2 + log((1 + len(counts)) / (1 + frequency))) for shingle, frequency in frequencies.items()}
     totals = {text: sum(idf[shingle] * count for shingle, count in counts[text].items()) for text in counts}
     classes = {text: text for text in counts}
     for one, other in combinations(counts, 2):
@@ -65,6 +65,23 @@ def test_a_family_around_the_threshold_is_classed_as_by_brute_force(spark, slice
     assert classes_of(found.collect()) == expected
 
 
+@pytest.mark.parametrize("slice_shingles", [500_000, 40_000])
+def test_texts_that_fill_in_one_template_are_classed_as_by_brute_force(spark, slice_shingles):
+    chance = random.Random(5)
+    rows = [(n, " ".join([prose(1, 150), *chance.choices("abcd", k=chance.randint(6, 16))])) for n in range(200)]
+    expected = by_brute_force(rows)
+    assert 20 < len({class_id for _, class_id, _ in expected}) < 180
+    found = mark_near_duplicates(documents(spark, rows), Similarity(slice_shingles=slice_shingles))
+    assert classes_of(found.collect()) == expected
+
+
+def test_a_pair_exactly_at_the_threshold_is_joined(spark):
+    # Each text repeats a single shingle, so the similarities are 4/5 and 3/4 whatever that one weighs.
+    rows = [(1, "a " * 8), (2, "a " * 9), (3, "b " * 7), (4, "b " * 8)]
+    found = mark_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(classes_of(found)) == [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)]
+
+
 def test_a_family_that_makes_up_a_third_of_the_corpus_stays_together(spark):
     family = [edited(prose(1, 200), [number % 200], f"edit{number}at") for number in range(400)]
     found = mark_near_duplicates(documents(spark, enumerate(family + [prose(seed, 12) for seed in range(2, 802)])))
