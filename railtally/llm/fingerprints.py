@@ -24,7 +24,7 @@ PROBES = 12
 def with_fingerprints(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bins: int = BINS, bits: int = BITS
 ) -> DataFrame:
-    """Add the `fingerprint` of each whole `text`. Rows are independent, so repeated ones get the same."""
+    """Add the `fingerprint` of each whole `text`. Repeated rows get the same, and no rows give no rows."""
     return docs.withColumn("fingerprint", fingerprint("text", shingle_words, bins, bits))
 
 

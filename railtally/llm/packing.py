@@ -83,8 +83,11 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
     """One row per sequence: `piece_lengths` for the attention mask, `cost` and the padded `ids`.
 
-    A sequence is padded to `capacity` unless its length is a power of two.
+    A sequence is padded to `capacity` unless its length is a power of two. Pieces with a null in any needed
+    column are left out, repeated ones count once, other columns are ignored, and no pieces give no sequences.
     """
+    placed = pieces.select("sequence_id", "offset", "length", "cost", "ids").dropna()
+    pieces = placed.repartition("sequence_id").dropDuplicates(["sequence_id", "offset"])
     sequences = pieces.groupBy("sequence_id").agg(
         ordered_list("length", "offset").alias("piece_lengths"),
         F.sum("length").alias("tokens"),

@@ -86,7 +86,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.5
 
     All voters that tie for the last place vote, and a score equal to `threshold` predicts 1. A text that
     resembles no voter, such as a null or empty one, gets the share of label 1 among all voters, or 0.5
-    if there are none. Rows are scored independently, repeated ones alike.
+    if there are none. Rows are scored independently, repeated ones alike, and no rows give no rows.
     """
     return with_scores(docs, model, threshold)
 

@@ -122,6 +122,14 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, text, padding):
     assert np.frombuffer(sequence["ids"], "<u4").tolist() == expected_ids([text])[0] + padding
 
 
+def test_null_and_repeated_pieces_change_no_sequence(spark):
+    pieces = packed(documents(spark, [(1, "a b c d")]), capacity=8)
+    pieces = spark.createDataFrame(pieces.toArrow())
+    odd = pieces.union(pieces).unionByName(pieces.selectExpr("sequence_id", "'mine' AS tokens"), True)
+    assert assemble_sequences(odd, capacity=8).collect() == assemble_sequences(pieces, capacity=8).collect() != []
+    assert assemble_sequences(pieces.limit(0)).collect() == []
+
+
 def test_the_job_reports_the_checksum_of_every_piece(spark, small_sample_dir):
     doc_ids, texts = zip(*stored_rows(small_sample_dir, "documents", "doc_id", "text"))
     ids = dict(zip(doc_ids, expected_ids(texts)))
