@@ -26,6 +26,11 @@ def filing_period(day: ColumnOrName) -> Column:
     return F.coalesce(period_of(day), F.lit(UNDATED))
 
 
+def real_period(text: ColumnOrName) -> Column:
+    """The text if it names a month as 'yyyy-MM', else null."""
+    return F.regexp_substr(column(text), F.lit(r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"))
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The first day of a date's month: far cheaper than its period as a grouping key for raw counts."""
     return F.trunc(day, "month")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.cells import first_misfit, typed_cell
 from railtally.functions.columns import record, with_computed
+from railtally.functions.dates import real_period
 from railtally.functions.text import fill
 from railtally.operators import csv_records
 from railtally.sources.schemas import NEEDED_COLUMNS, SCHEMAS
@@ -12,7 +13,6 @@ from railtally.sources.scratch import staged
 from railtally.vocabulary import MONTH, UNDATED
 
 LOADED = "loaded"
-REAL_PERIOD = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 QUARANTINE_COLUMNS = ["table", *MONTH, "source_file", "record_no", "outcome", "bad_column", "reason", "text"]
 
@@ -39,7 +39,7 @@ def judged(records: DataFrame, table: str) -> DataFrame:
     rows = rows.withColumns({"misfit": first_misfit(cells, types), "lacking": F.coalesce(*lacking), **values})
 
     widths = {"found": F.size("cells"), "wanted": F.size("header_cells")}
-    unfiled = F.col("line_id").isNull() | _if_real(F.col("period")).isNull()
+    unfiled = F.col("line_id").isNull() | real_period("period").isNull()
     verdict = F.coalesce(
         _verdict("bad_encoding", F.col("error").isNotNull(), F.col("error")),
         _verdict("cut_off", F.col("cut_off"), F.lit("The file ends inside quotes")),
@@ -80,22 +80,18 @@ def unreadable(errors: DataFrame) -> DataFrame:
 
 def _filed(rows: DataFrame) -> DataFrame:
     line, period = _folder_month().values()
-    period = F.coalesce(period, _if_real(F.col("period")), F.lit(UNDATED))
+    period = F.coalesce(period, real_period("period"), F.lit(UNDATED))
     return rows.withColumns({"line_id": F.coalesce(line, "line_id"), "period": period})
 
 
 def _folder_month() -> dict[str, Column]:
-    return {"line_id": _folder_value("line_id").try_cast("long"), "period": _if_real(_folder_value("period"))}
+    return {"line_id": _folder_value("line_id").try_cast("long"), "period": real_period(_folder_value("period"))}
 
 
 def _folder_value(name: str) -> Column:
     return F.regexp_substr("source_file", F.lit(f"(?<=/{name}=)[^/]+(?=/)"))
 
 
-def _if_real(period: Column) -> Column:
-    return F.when(period.rlike(REAL_PERIOD), period)
-
-
 def _place(name: str) -> Column:
     return F.array_position("header_cells", name)
 

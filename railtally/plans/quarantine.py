@@ -42,6 +42,8 @@ def stored_csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     number, text and reason; that store always tells of the latest run. Returns a row per written record, with
     its outcome and a few of its values.
     """
+    if not files.exists(spark, str(data_dir)):
+        raise FileNotFoundError(f"There is no folder {data_dir}")
     outputs = Outputs(tuned(spark), output_dir)
     paths = {table: path for table in SOURCES if files.exists(spark, path := f"{data_dir}/{table}.csv")}
     manifest = list_files(spark, [folder for path in paths.values() for folder in current_folders(spark, path)], ".csv")

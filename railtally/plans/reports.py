@@ -192,10 +192,10 @@ def supplied_narrative_publish(
     outputs, report, digests = _written_report(Tables(spark, data_dir, period), output_dir, from_summaries)
     sent = Tables(spark, narratives_dir or data_dir, period).optional("supplied_narratives")
     judged = checkpointed(supplied_narratives.judged(sent, digests))
-    valid = supplied_narratives.accepted(judged)
+    valid, filed = supplied_narratives.accepted(judged), supplied_narratives.filed(judged)
     side_by_side(
         spark,
-        partial(outputs.over(judged).write, "rejected_narratives.json", supplied_narratives.rejections(judged)),
+        partial(outputs.over(filed).write, "rejected_narratives.json", supplied_narratives.rejections(filed)),
         partial(publication.accepted_narratives(outputs).replace, valid.select(*MONTH), valid),
     )
     publication.render(outputs, report, digests)

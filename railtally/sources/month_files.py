@@ -62,7 +62,7 @@ def read_lines(table: PublishedTable, scope: Scope) -> DataFrame:
 
 
 def _path(table: str, lines: Column, name: Column) -> Column:
-    return F.concat(F.lit(f"{table}/period="), "period", F.lit("/lines="), lines, F.lit("/"), name)
+    return F.concat(F.lit(f"{table}/period="), F.url_encode("period"), F.lit("/lines="), lines, F.lit("/"), name)
 
 
 def _placed(spark: SparkSession, folder: str, name: str, documents: Documents, replaced: Scope | None) -> DataFrame:

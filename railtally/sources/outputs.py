@@ -79,7 +79,7 @@ class Outputs:
         if self._months is None:
             rows = checkpointed(rows)
             return self.over(rows).write(name, rows, order, gathered)
-        shares_periods = bool({*self.scope.periods} & {*table.periods})
+        shares_periods = table.shares_periods(self.scope)
         table.write(rows, order, gathered, self.scope if shares_periods else None)
         written = table.read(rows).where(table.may_hold(self.scope))
         return (self._processed(written) if shares_periods else written).select(*rows.columns)

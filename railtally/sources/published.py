@@ -9,6 +9,7 @@ its file, and no stop can lose or double it. The months of a stopped rerun are p
 No published file is ever deleted. One that has nothing left lends its name to new rows, or becomes an empty table.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import zip_longest
@@ -29,6 +30,9 @@ from railtally.workers import with_workers
 RANGE_SETTING = "spark.railtally.linesPerRange"
 DEFAULT_RANGE_WIDTH = 64
 
+# A period that is its own folder name, and so can lead to no other folder.
+PLAIN_NAME = re.compile(r"[\w+-]+")
+
 FILE = ["period", "lines", "_file"]
 MOVES = pa.schema({"draft": pa.string(), "target": pa.string()})
 
@@ -60,7 +64,9 @@ def range_width(spark: SparkSession) -> int:
 
 
 def line_range(width: int) -> Column:
-    first = F.col("line_id") - F.pmod("line_id", F.lit(width))
+    """The name of a row's range. One without a line lies with line 0."""
+    line = F.zeroifnull("line_id")
+    first = line - F.pmod(line, F.lit(width))
     return F.concat_ws("..", first, first + (width - 1)).alias("lines")
 
 
@@ -80,6 +86,12 @@ class PublishedTable:
     def read(self, like: DataFrame) -> DataFrame:
         return reader(self.spark, self.path).load(self.path, schema=like.withColumn("lines", F.lit("")).schema)
 
+    def shares_periods(self, scope: Scope) -> bool:
+        """Whether the table has a folder for any period of the scope."""
+        if odd := [period for period in scope.periods if not PLAIN_NAME.fullmatch(period)]:
+            raise ValueError(f"{odd[0]!r} can't be the period of a published table")
+        return not set(self.periods).isdisjoint(scope.periods)
+
     def may_hold(self, scope: Scope) -> Column:
         """Whether a folder can hold months of the scope. Spark opens no file in the others."""
         first_line = F.substring_index("lines", "..", 1).cast("long")
@@ -103,7 +115,8 @@ class PublishedTable:
         """Find the files that hold replaced months, and draft what is to stay in each."""
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         stored = self.read(like).withColumn("_file", name).where(self.may_hold(replaced))
-        stored = stored.join(replaced.months.withColumn("_replaced", F.lit(True)), MONTH, "left")
+        going = replaced.months.select(F.struct(*MONTH).alias("_replaced"))
+        stored = stored.join(going, [F.col(key).eqNullSafe(going["_replaced"][key]) for key in MONTH], "left")
         sizes = stored.groupBy(*FILE).agg(F.count("*").alias("rows"), F.count("_replaced").alias("going"))
         touched = sizes.where("going > 0").selectExpr(*FILE, "xxhash64(_file) AS draft", "rows - going AS staying")
         touched, found = measured(staged, touched, staying=F.sum("staying"))

@@ -102,6 +102,15 @@ def test_an_emptied_file_is_still_a_table_for_other_tools(spark, tmp_path):
     assert sorted(pq.read_table(tmp_path / "table.parquet")["line_id"].to_pylist()) == list(range(-2, 8))
 
 
+def test_a_row_without_a_line_is_replaced_too_and_no_period_leads_out_of_its_table(spark, tmp_path):
+    for value in ("old", "new"):
+        lineless = rows_of(spark, [1], value).withColumn("line_id", F.lit(None).cast("long"))
+        Outputs(spark, tmp_path).write("table.json", lineless)
+    assert content(spark, tmp_path, "table.json") == [(None, "new")]
+    with pytest.raises(ValueError, match="can't be the period"):
+        Outputs(spark, tmp_path).write("table.json", lineless.withColumn("period", F.lit("x/../..")))
+
+
 def test_a_long_document_is_written_whole_and_in_order_without_ever_being_a_row(spark, tmp_path, monkeypatch):
     count, frames = 300_000, type(spark.range(0))
     entries = spark.range(count).selectExpr("id % 2 + 1 AS line_id", "'2024-05' AS period", "-id AS position")
