@@ -126,7 +126,7 @@ def refresh(
     before = pages.shown(changed.read_lines("pages")).select(*MONTH, F.col("total_ridership").alias("previous_total"))
     actions = staged(actions.join(before, MONTH, "left"))
 
-    if changed.scope.periods:
+    if changed.scope.periods or not ledger.periods:
         if ledger.periods:
             # Whatever their figures are by then, a run after a stop must not take these months for finished.
             outdated = actions.where(due & (F.col("action") != editions.ADDED))
