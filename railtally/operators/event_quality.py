@@ -17,7 +17,7 @@ INVALID = "INVALID"
 ISSUES = ("empty_title", "bad_start", "unreal_date", "end_before_start", "repeat", "outside_month")
 
 # What a report needs of a row of `with_status`.
-VERDICT = [*MONTH, "row_no", "event_id", "issues", "validation_status"]
+REPORTED_COLUMNS = [*MONTH, "row_no", "event_id", "issues", "validation_status"]
 
 # The lists of a report, and the status of the rows that each is about.
 ID_LISTS = {"invalid_ids": INVALID, "warning_ids": WARNING}

@@ -235,7 +235,7 @@ def _external_context(tables: Tables, months: DataFrame) -> tuple[DataFrame, Fin
         records = ridership_quality.records_to_check(files, tables.optional("ridership_rows"))
         return staged(ridership_quality.checked_records(records, tables.read("stations")))
 
-    calendars = event_quality.with_status(tables.optional("city_events")).select(*event_quality.VERDICT)
+    calendars = event_quality.with_status(tables.optional("city_events")).select(*event_quality.REPORTED_COLUMNS)
     records, calendars = side_by_side(tables.spark, check_files, partial(checkpointed, calendars))
     reports = {
         "ridership_validation": ridership_quality.file_reports(files, records),
