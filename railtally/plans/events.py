@@ -45,7 +45,8 @@ def events_validation(
 ) -> DataFrame:
     """Grade each month's calendar. Writes the reports with their messages to events_validation.json."""
     tables = Tables(spark, data_dir, period)
-    checked = checkpointed(event_quality.with_status(tables.read("city_events")).select(*event_quality.REPORTED_COLUMNS))
+    calendars = event_quality.with_status(tables.read("city_events"))
+    checked = checkpointed(calendars.select(*event_quality.REPORTED_COLUMNS))
     reports = event_quality.month_reports(checked, inputs.ridership_months(tables)).settled()
     Outputs(spark, output_dir, reports.figures).write_files({"events_validation.json": reports.documents()})
     return event_quality.with_id_lists(reports.grades(), checked)
