@@ -1,42 +1,70 @@
-"""Scanning a CSV table so that a damaged record never passes for one with missing values.
+"""Scanning a CSV table, at once or as a stream, so that a damaged record never passes for one with missing values.
 
 A record is damaged if it hasn't as many cells as its header, or if a cell doesn't fit its column's type. Where
 `spark.railtally.quarantineDir` names a folder, such records are listed there and the sound ones load. Without
 it, the first damaged record ends the job with its file and the reason.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from railtally.functions.cells import first_misfit
+from railtally.sources import files
 
 QUARANTINE_SETTING = "spark.railtally.quarantineDir"
 
+# Spark sets this for a micro-batch. The id stays the same when a stream resumes from its progress.
+_STREAM_ID = "sql.streaming.queryId"
 _MISSHAPEN = "_misshapen_record"
 
 
-def sound_records(
-    reader: DataFrameReader, folders: list[str], header: list[str], table: str, types: Mapping[str, str]
-) -> DataFrame:
-    """The sound records of the CSV files in the folders, as texts under the names in their `header`."""
+class Scan(NamedTuple):
+    """The sound records, and the file, reason and text of the damaged ones if those are to be listed."""
+
+    sound: DataFrame
+    damaged: DataFrame | None = None
+
+
+def scan_records(load: Callable[..., DataFrame], header: Sequence[str], types: Mapping[str, str]) -> Scan:
+    """Judge the records that `load` reads with a given schema and options, as texts under the names in `header`."""
     schema = StructType([StructField(name, StringType()) for name in [*header, _MISSHAPEN]])
-    records = reader.load(folders, schema=schema, mode="PERMISSIVE", columnNameOfCorruptRecord=_MISSHAPEN)
+    records = load(schema=schema, mode="PERMISSIVE", columnNameOfCorruptRecord=_MISSHAPEN)
     cells = {name: F.col(name) for name in header if name in types}
     misfit = F.concat(first_misfit(cells, types), F.lit(" doesn't fit its type"))
     reason = F.nvl2(_MISSHAPEN, F.lit("The record hasn't as many cells as the header"), misfit)
     text = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*cells.values()), {"escape": '"'}))
     file = F.col("_metadata.file_path")
 
-    quarantine = records.sparkSession.conf.get(QUARANTINE_SETTING, None)
-    if quarantine is None:
+    if records.sparkSession.conf.get(QUARANTINE_SETTING, None) is None:
         complaint = F.format_string(f"%s: %s: %s. Set {QUARANTINE_SETTING} to load the rest.", file, reason, text)
-        return records.where(F.assert_true(reason.isNull(), complaint).isNull()).drop(_MISSHAPEN)
+        return Scan(records.where(F.assert_true(reason.isNull(), complaint).isNull()).drop(_MISSHAPEN))
     damaged = records.select(file.alias("file"), reason.alias("reason"), text.alias("text")).dropna(subset="reason")
-    if not damaged.isEmpty():
-        damaged.write.json(f"{quarantine}/{table}/read={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
-    return records.where(reason.isNull()).drop(_MISSHAPEN)
+    return Scan(records.where(reason.isNull()).drop(_MISSHAPEN), damaged)
+
+
+def sound_records(table: str, scan: Scan) -> DataFrame:
+    """List the damaged records of a batch scan now, and return the others."""
+    if scan.damaged is not None and not scan.damaged.isEmpty():
+        read = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        scan.damaged.write.json(f"{_folder(table, scan.damaged)}/read={read}")
+    return scan.sound
+
+
+def quarantine_batch(table: str, damaged: DataFrame, batch: int) -> None:
+    """List the damaged records of a micro-batch, whole or not at all. One that is repeated adds nothing."""
+    spark, folder = damaged.sparkSession, _folder(table, damaged)
+    listing = f"{folder}/read=stream-{spark.sparkContext.getLocalProperty(_STREAM_ID)}-{batch:010d}"
+    if not files.exists(spark, listing) and not damaged.isEmpty():
+        with files.temporary_folder(spark, folder, "_drafts") as drafts:
+            damaged.write.json(f"{drafts}/records")
+            files.move_to_new(spark, f"{drafts}/records", listing)
+
+
+def _folder(table: str, damaged: DataFrame) -> str:
+    return f"{damaged.sparkSession.conf.get(QUARANTINE_SETTING)}/{table}"

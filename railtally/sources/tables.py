@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from contextlib import suppress
 from copy import copy
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyarrow import ArrowException
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from railtally.functions.dates import first_day, last_day
 from railtally.session import tuned
 from railtally.sources import files, task_files
-from railtally.sources.csv_tables import sound_records
+from railtally.sources.csv_tables import Scan, scan_records, sound_records
 from railtally.sources.formats import READ_OPTIONS, format_of, reader
 from railtally.sources.schemas import NEEDED_COLUMNS, SCHEMAS, schema_of
 from railtally.sources.store import Store, current_folders, empty_table, is_store
@@ -60,12 +60,7 @@ class Tables:
         if lacking := NEEDED_COLUMNS & self.absent_columns(table):
             raise ValueError(f"The table {table} in {self.folder} lacks the columns {sorted(lacking)}")
         stored = self._given.get(table) or self._load(table)
-        found = stored.columns
-        typed = [
-            f"try_cast({name if name in found else 'NULL'} AS {data_type}) AS {name}"
-            for name, data_type in SCHEMAS[table].items()
-        ]
-        return self._within_periods(stored).selectExpr(*typed)
+        return _typed(self._within_periods(stored), table)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         return [self.read(table) for table in tables]
@@ -79,7 +74,7 @@ class Tables:
         header = self._given[table].columns if table in self._given else self._header(table)
         return SCHEMAS[table].keys() - header if header else set()
 
-    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int) -> Scan:
         """The files of a table as a stream that picks up new ones as they land. None is ever too old to count."""
         path = self._require(table)
         if is_store(self.spark, path):
@@ -87,8 +82,11 @@ class Tables:
         options = {**READ_OPTIONS[format_of(path)], "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         # Spark streams a single file only if it is named by a pattern.
         landing = f"{path[:-1]}[{path[-1]}]" if files.is_file(self.spark, path) else path
-        rows = self.spark.readStream.load(landing, format_of(path), schema_of(table), **options)
-        return rows.select(*SCHEMAS[table])
+        load = partial(self.spark.readStream.load, landing, format_of(path), **options)
+        if format_of(path) != "csv":
+            return Scan(load(schema=schema_of(table)).select(*SCHEMAS[table]))
+        scan = scan_records(load, list(SCHEMAS[table]), SCHEMAS[table])
+        return scan._replace(sound=_typed(scan.sound, table))
 
     def _find(self, table: str) -> str | None:
         paths = (f"{self.folder}/{table}.{table_format}" for table_format in READ_OPTIONS)
@@ -105,7 +103,7 @@ class Tables:
         stored = is_store(self.spark, path)
         if format_of(path) == "csv" and self._header(table) and (folders := current_folders(self.spark, path)):
             scan = reader(self.spark, path).options(**({"basePath": path} if stored else {}))
-            return sound_records(scan, folders, self._header(table), table, SCHEMAS[table])
+            return sound_records(table, scan_records(partial(scan.load, folders), self._header(table), SCHEMAS[table]))
         if stored:
             return Store(self.spark, path).read()
         return reader(self.spark, path).load(path, schema=schema_of(table))
@@ -126,6 +124,12 @@ class Tables:
         return rows
 
 
+def _typed(rows: DataFrame, table: str) -> DataFrame:
+    found = rows.columns
+    casts = [f"try_cast({name if name in found else 'NULL'} AS {to}) AS {name}" for name, to in SCHEMAS[table].items()]
+    return rows.selectExpr(*casts)
+
+
 def _stated_columns(spark: SparkSession, path: str) -> list[str]:
     if is_store(spark, path):
         return Store(spark, path).read([]).columns

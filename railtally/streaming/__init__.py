@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current while files land.
 
-Counts can arrive months late and none may be dropped, so no watermark could ever clear Spark's own
-state. The state lies in stores instead, where past months rest on disk until a late row touches them.
-Each micro-batch is aggregated and upserted under its batch id, so one that is replayed after a stop
-counts once. Results don't depend on the order of arrival.
+Counts can arrive months late and none may be dropped, so no job has a watermark. Where an answer depends on one
+key alone, that key's state lies in Spark's state store and a batch writes only the answers that it touches
+(`running_totals`). The other jobs upsert each micro-batch into stores under its batch id. Either way a batch that
+is replayed after a stop counts once, and results don't depend on the order of arrival.
 """

@@ -1,11 +1,14 @@
 """Where streamed files land, and how a job works through them."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from railtally.sources.csv_tables import quarantine_batch
 from railtally.sources.store import Store, empty_table
 from railtally.sources.tables import Tables
 
@@ -22,8 +25,24 @@ class Arrivals:
     files_per_batch: int = 10_000
     interval: str | None = None
 
-    def stream(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        return Tables(spark, self.folder or data_dir).stream(table, self.files_per_batch)
+
+class Intake:
+    """One run of a streaming job: it opens the landing tables, and then works through them.
+
+    With a quarantine folder, the damaged records of each CSV table are listed by a stream of their own. That one
+    has its own progress, so each record is listed once, wherever the job is stopped.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, arrivals: Arrivals):
+        self._arrivals, self._tables = arrivals, Tables(spark, arrivals.folder or data_dir)
+        self._damaged: dict[str, DataFrame] = {}
+
+    def stream(self, table: str) -> DataFrame:
+        """The sound rows of a table as they land."""
+        scan = self._tables.stream(table, self._arrivals.files_per_batch)
+        if scan.damaged is not None:
+            self._damaged[table] = scan.damaged
+        return scan.sound
 
     def feed(self, stream: DataFrame, apply_batch: Callable[[DataFrame, str], None], target: Store) -> DataFrame:
         """Pass each micro-batch and its load id to `apply_batch`, then return what `target` holds.
@@ -37,10 +56,25 @@ class Arrivals:
         return target.read()
 
     def run(self, writer: DataStreamWriter, progress_folder: str) -> None:
-        """Work through what has landed, and with an `interval` through what lands later."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        """Work through what has landed, and with an interval through what lands later."""
+        writers = [writer.option("checkpointLocation", progress_folder)]
+        for table, damaged in self._damaged.items():
+            listing = damaged.writeStream.foreachBatch(partial(quarantine_batch, table))
+            writers.append(listing.option("checkpointLocation", f"{progress_folder}_damaged_{table}"))
+        if interval := self._arrivals.interval:
+            _run_together([each.trigger(processingTime=interval) for each in writers])
+        else:
+            # The listings go last, so that they see every file that the job has taken.
+            for each in writers:
+                _run_together([each.trigger(availableNow=True)])
+
+
+def _run_together(writers: list[DataStreamWriter]) -> None:
+    """Run the streams until one of them ends or fails, and stop the others then."""
+    with ExitStack() as running:
+        queries = []
+        for writer in writers:
+            queries.append(writer.start())
+            running.callback(queries[-1].stop)
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass

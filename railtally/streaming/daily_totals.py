@@ -7,7 +7,7 @@ from railtally.operators import anomalies, audits, rollups
 from railtally.operators.summaries import COUNTS
 from railtally.sources.outputs import Outputs
 from railtally.sources.tables import Tables
-from railtally.streaming.arrivals import Arrivals
+from railtally.streaming.arrivals import Arrivals, Intake
 from railtally.streaming.running_totals import RunningTotals, stateful_session
 from railtally.vocabulary import LINE_DAY, MONTH
 
@@ -24,19 +24,20 @@ def stream_daily_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep each line's daily totals current in the running totals daily_totals, and count the rows that came late."""
-    counts = arrivals.stream(stateful_session(spark), data_dir, "hourly_counts")
-    days = rollups.line_days(counts, F.count_if(audits.is_late()).alias("late_rows"))
+    intake = Intake(stateful_session(spark), data_dir, arrivals)
+    days = rollups.line_days(intake.stream("hourly_counts"), F.count_if(audits.is_late()).alias("late_rows"))
     table = daily_totals(Outputs(spark, output_dir))
-    return table.follow(days.select(*table.keys, *COUNTS, "row_count", "late_rows"), arrivals).drop("period")
+    return table.follow(days.select(*table.keys, *COUNTS, "row_count", "late_rows"), intake).drop("period")
 
 
 def stream_station_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep each month's riders so far by station name, listed or not, in the running totals station_totals."""
-    months = rollups.station_months(arrivals.stream(stateful_session(spark), data_dir, "hourly_counts"))
+    intake = Intake(stateful_session(spark), data_dir, arrivals)
+    months = rollups.station_months(intake.stream("hourly_counts"))
     table = station_totals(Outputs(spark, output_dir))
-    return table.follow(months.select(*table.keys, *COUNTS), arrivals)
+    return table.follow(months.select(*table.keys, *COUNTS), intake)
 
 
 def stream_surge_alerts(
@@ -57,7 +58,8 @@ def stream_surge_alerts(
         found = anomalies.trailing_alerts(totals.read(_with_neighbours(revised, -1)), holidays)
         alerts.replace_parts(found.where(F.col("period").isin(revised)), revised, load_id)
 
-    return arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, alerts).drop("period")
+    intake = Intake(spark, data_dir, arrivals)
+    return intake.feed(intake.stream("hourly_counts"), apply_batch, alerts).drop("period")
 
 
 def _with_neighbours(periods: list[str], step: int) -> list[str]:

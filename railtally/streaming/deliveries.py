@@ -10,7 +10,7 @@ from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import checkpointed
 from railtally.sources.store import line_buckets
 from railtally.sources.tables import Tables
-from railtally.streaming.arrivals import Arrivals
+from railtally.streaming.arrivals import Arrivals, Intake
 from railtally.vocabulary import LINE_DAY, MONTH
 
 
@@ -38,5 +38,6 @@ def stream_ridership_deliveries(
         counts.replace(winners.select(*MONTH), normalize.long_counts(records, tables.read("stations")), load_id)
         held.replace(winners.select(*MONTH), winners, load_id)
 
-    stored = arrivals.feed(arrivals.stream(spark, data_dir, "ridership_files"), apply_batch, counts)
+    intake = Intake(spark, data_dir, arrivals)
+    stored = intake.feed(intake.stream("ridership_files"), apply_batch, counts)
     return stored.groupBy(*LINE_DAY, "file_id").agg(F.count("*").alias("row_count"), *rollups.direction_sums())

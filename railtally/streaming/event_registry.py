@@ -8,7 +8,7 @@ from railtally.functions.dates import filing_period, iso_date
 from railtally.functions.text import trimmed
 from railtally.operators.response_pieces import event_pieces
 from railtally.sources.outputs import Outputs
-from railtally.streaming.arrivals import Arrivals
+from railtally.streaming.arrivals import Arrivals, Intake
 
 EVENT = ["line_id", "event_title", "start_date"]
 
@@ -22,7 +22,8 @@ def stream_event_registry(
     def apply_batch(responses: DataFrame, load_id: str) -> None:
         store.upsert(_sightings(responses), EVENT, {"sightings": F.sum, "first": F.min, "last": F.max}, load_id)
 
-    return arrivals.feed(arrivals.stream(spark, data_dir, "event_responses"), apply_batch, store).select(
+    intake = Intake(spark, data_dir, arrivals)
+    return intake.feed(intake.stream("event_responses"), apply_batch, store).select(
         *EVENT,
         F.coalesce(F.nullif("last.end", F.lit("")), "start_date").alias("end_date"),
         "sightings",

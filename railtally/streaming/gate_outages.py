@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions.dates import period_of
+from railtally.functions.dates import filing_period
 from railtally.operators.stations import with_station_id
 from railtally.sources.outputs import Outputs
-from railtally.sources.store import line_buckets
 from railtally.sources.tables import Tables
-from railtally.streaming.arrivals import Arrivals
-from railtally.vocabulary import MONTH, STATION_DAY
+from railtally.streaming.arrivals import Arrivals, Intake
+from railtally.streaming.running_totals import RunningTotals, stateful_session
+from railtally.vocabulary import STATION_DAY
 
 # The first and last hour in which every station should see riders.
 SERVICE_HOURS = (7, 21)
@@ -18,26 +18,28 @@ MIN_SILENT_HOURS = 3
 OUTAGE = ["station_id", "service_date", "first_hour", "last_hour"]
 
 
+def gate_hours(outputs: Outputs) -> RunningTotals:
+    return RunningTotals(outputs, "gate_hours", ["period", *STATION_DAY])
+
+
 def stream_gate_outages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
-    """Keep the runs of at least three service hours in which a station counted only zeros in gate_outages.parquet.
+    """Follow the runs of at least three service hours in which a station counted only zeros.
 
-    The store gate_activity.parquet keeps two sets of hours per station day as bits: those with rows
-    and those with riders. Late rows just set more bits, which may create, join, split or cancel runs,
-    so after every batch the runs of the touched parts are derived again.
+    The running totals gate_hours keep two sets of hours per station day as bits: those with rows and those with
+    riders. Late rows just set more bits, which may create, join, split or cancel runs, and a batch writes only
+    the station days that it touches. `outages` reads the runs off that table at any time.
     """
-    outputs = Outputs(spark, output_dir)
-    activity = outputs.store("gate_activity.parquet", buckets=line_buckets(spark))
-    outages = outputs.store("gate_outages.parquet", buckets=activity.buckets)
+    intake = Intake(stateful_session(spark), data_dir, arrivals)
+    stations = Tables(spark, data_dir).read("stations")
+    activity = gate_hours(Outputs(spark, output_dir)).follow(gate_activity(intake.stream("hourly_counts")), intake)
+    return outages(activity, stations)
 
-    def apply_batch(counts: DataFrame, load_id: str) -> None:
-        hours = dict.fromkeys(["reported", "active"], F.bit_or)
-        touched = activity.upsert(gate_activity(counts), STATION_DAY, hours, load_id)
-        runs = with_station_id(silent_runs(activity.read(touched)), Tables(spark, data_dir).read("stations"))
-        outages.replace_parts(runs.select(*MONTH, *OUTAGE), touched, load_id)
 
-    return arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, outages).select(*OUTAGE)
+def outages(activity: DataFrame, stations: DataFrame) -> DataFrame:
+    """The `silent_runs` of official stations, from rows of `gate_activity` or of the running totals gate_hours."""
+    return with_station_id(silent_runs(activity), stations).select(*OUTAGE)
 
 
 def gate_activity(counts: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def gate_activity(counts: DataFrame) -> DataFrame:
             F.bit_or(hour_bit).alias("reported"),
             F.bit_or(F.when(F.col("riders") > 0, hour_bit).otherwise(0)).alias("active"),
         )
-        .withColumn("period", period_of("service_date"))
+        .withColumn("period", filing_period("service_date"))
     )
 
 

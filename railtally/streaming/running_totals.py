@@ -18,7 +18,7 @@ from railtally.sources import files
 from railtally.sources.outputs import Outputs
 from railtally.sources.scratch import staged
 from railtally.sources.store import empty_table, line_buckets
-from railtally.streaming.arrivals import Arrivals
+from railtally.streaming.arrivals import Intake
 
 BATCHES_PER_FOLD = 64
 
@@ -38,7 +38,8 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for name, value in (defaults | spark.conf.getAll).items():
-        if session.conf.isModifiable(name):
+        # Spark calls a setting modifiable only if it is one of its own.
+        if session.conf.isModifiable(name) or name.startswith("spark.railtally."):
             session.conf.set(name, value)
     return session
 
@@ -51,9 +52,9 @@ class RunningTotals:
         self.store = outputs.store(f"{name}.parquet", buckets=line_buckets(self.spark))
         self.log = f"{outputs.folder}/{name}_changes.parquet"
 
-    def follow(self, totals: DataFrame, arrivals: Arrivals) -> DataFrame:
+    def follow(self, totals: DataFrame, intake: Intake) -> DataFrame:
         """Run a streaming aggregate by the keys, then return the table."""
-        arrivals.run(totals.writeStream.outputMode("update").foreachBatch(self.record), f"{self.log}/_progress")
+        intake.run(totals.writeStream.outputMode("update").foreachBatch(self.record), f"{self.log}/_progress")
         return self.read() if self._last_batch() >= 0 else empty_table(self.spark, totals.schema)
 
     def record(self, changed: DataFrame, batch: int) -> None:

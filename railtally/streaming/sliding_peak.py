@@ -3,43 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions.dates import period_of
+from railtally.functions.dates import filing_period
 from railtally.operators import rollups
-from railtally.operators.groups import first_rows
 from railtally.sources.outputs import Outputs
-from railtally.streaming.arrivals import Arrivals
+from railtally.streaming.arrivals import Arrivals, Intake
+from railtally.streaming.running_totals import RunningTotals, stateful_session
 
-WINDOW_LENGTH = "3 hours"
+WINDOW_HOURS = 3
 WINDOW_DAY = ["line_id", "window_date"]
 
 
+def sliding_peaks(outputs: Outputs) -> RunningTotals:
+    return RunningTotals(outputs, "sliding_peaks", ["period", *WINDOW_DAY])
+
+
 def stream_sliding_peak(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
-    """Keep each day's busiest three hours in the store sliding_peaks.parquet.
+    """Keep each day's busiest three hours in the running totals sliding_peaks.
 
-    Late counts can make any window the busiest. So all are kept in window_riders.parquet, and after
-    every batch the peaks of the touched periods are derived again.
+    Late counts can make any window the busiest. So the state of a line day holds the sums of all its 24 windows,
+    and a batch writes the peaks of just the days that it touches.
     """
-    outputs = Outputs(spark, output_dir)
-    windows, peaks = outputs.store("window_riders.parquet"), outputs.store("sliding_peaks.parquet")
+    intake = Intake(stateful_session(spark), data_dir, arrivals)
+    peaks = busiest_windows(intake.stream("hourly_counts"))
+    return sliding_peaks(Outputs(spark, output_dir)).follow(peaks, intake).drop("period")
 
-    def apply_batch(counts: DataFrame, load_id: str) -> None:
-        touched = windows.upsert(window_riders(counts), [*WINDOW_DAY, "start_hour"], {"riders": F.sum}, load_id)
-        busiest = first_rows(windows.read(touched), WINDOW_DAY, [F.desc("riders"), "start_hour"])
-        peaks.replace_parts(busiest, touched, load_id)
 
-    stored = arrivals.feed(arrivals.stream(spark, data_dir, "hourly_counts"), apply_batch, peaks)
-    return stored.select(*WINDOW_DAY, "start_hour", "riders")
+def busiest_windows(counts: DataFrame) -> DataFrame:
+    """The start_hour and riders of each line day's busiest window, the earliest on ties, from a single aggregate.
 
-
-def window_riders(counts: DataFrame) -> DataFrame:
-    """The riders per line and window. Time has no zone here, and hours from 24 on fall on later dates."""
-    time = F.expr("timestampadd(HOUR, hour_of_day, CAST(service_date AS TIMESTAMP_NTZ))")
+    Time has no zone here, and hours from 24 on fall on later dates. The first hours of a day also lie in the last
+    windows of the day before. A window without any row has no sum, and so is never the peak.
+    """
+    hour = F.col("hour_of_day")
+    days_ahead = F.sequence(F.floor((hour - WINDOW_HOURS + 1) / 24), F.floor(hour / 24)).cast("array<int>")
+    hour_on_date = hour - 24 * F.col("days_ahead")
+    windows = [
+        F.sum(F.when(hour_on_date.between(start, start + WINDOW_HOURS - 1), F.col("riders"))) for start in range(24)
+    ]
+    start_hour = (F.array_position("windows", F.col("riders")) - 1).cast("int")
     return (
-        rollups.line_hours(counts)
-        .groupBy("line_id", F.window(time, WINDOW_LENGTH, "1 hour"))
-        .agg(F.sum("riders").alias("riders"))
-        .withColumns({"window_date": F.to_date("window.start"), "start_hour": F.hour("window.start")})
-        .select(period_of("window_date").alias("period"), *WINDOW_DAY, "start_hour", "riders")
+        counts.where(rollups.is_split())
+        .withColumn("days_ahead", F.explode(days_ahead))
+        .groupBy("line_id", F.date_add("service_date", "days_ahead").alias("window_date"))
+        .agg(F.array(*windows).alias("windows"))
+        .withColumn("riders", F.array_max("windows"))
+        .select(filing_period("window_date").alias("period"), *WINDOW_DAY, start_hour.alias("start_hour"), "riders")
     )

@@ -7,7 +7,7 @@ from railtally.functions.dates import period_of
 from railtally.operators import rollups
 from railtally.parallel import side_by_side
 from railtally.sources.outputs import Outputs
-from railtally.streaming.arrivals import Arrivals
+from railtally.streaming.arrivals import Arrivals, Intake
 from railtally.vocabulary import LINE_DAY, MONTH, WET_MM
 
 
@@ -33,10 +33,10 @@ def stream_ridership_weather_join(
         touched = {*with_counts, *with_rain}
         demand.replace_parts(_demand_by_sky(hours.read(touched), rain.read(touched)), touched, load_id)
 
-    counts = arrivals.stream(spark, data_dir, "hourly_counts").select(*LINE_DAY, "direction", "hour_of_day", "riders")
-    weather = arrivals.stream(spark, data_dir, "weather_days")
-    weather = weather.select(*MONTH, "row_no", "weather_date", "precipitation_sum")
-    return arrivals.feed(counts.unionByName(weather, allowMissingColumns=True), apply_batch, demand)
+    intake = Intake(spark, data_dir, arrivals)
+    counts = intake.stream("hourly_counts").select(*LINE_DAY, "direction", "hour_of_day", "riders")
+    weather = intake.stream("weather_days").select(*MONTH, "row_no", "weather_date", "precipitation_sum")
+    return intake.feed(counts.unionByName(weather, allowMissingColumns=True), apply_batch, demand)
 
 
 def _first_readings(weather: DataFrame) -> DataFrame:

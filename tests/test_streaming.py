@@ -11,12 +11,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from railtally.sources import files
+from railtally.sources.csv_tables import QUARANTINE_SETTING, quarantine_batch
 from railtally.sources.schemas import columns_of
 from railtally.sources.store import Store
 from railtally.streaming import daily_totals, deliveries, event_registry, gate_outages, sliding_peak, wet_and_dry
 from railtally.streaming.arrivals import Arrivals
 from railtally.streaming.running_totals import RunningTotals
-from tests.support import Stopped, arrow_table, assert_same_rows, count_row, station_rows, stop_at, write_tables
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    count_row,
+    spark_settings,
+    station_rows,
+    stop_at,
+    write_tables,
+)
 
 
 class Stream:
@@ -84,6 +94,56 @@ def test_files_may_land_as_csv_in_folders_by_period(spark, tmp_path):
     assert daily_totals.stream_daily_summary(spark, tmp_path).collect() == [(1, date(2024, 3, 1), 5, 0, 5, 1, 1)]
 
 
+# The damage in these records is made up for the tests.
+SOUND_COUNT = "1,2024-03-01,A,승차,8,5,2024-03-02T03:00"
+BAD_RIDERS, CUT_SHORT = "1,2024-03-01,A,승차,9,many,2024-03-02T03:00", "1,2024-03-01,A,승차,10,7"
+
+
+def land_csv(folder, name, *records):
+    landing = folder / "hourly_counts.csv"
+    landing.mkdir(exist_ok=True)
+    (landing / name).write_text("\n".join([",".join(columns_of("hourly_counts")), *records, ""]))
+
+
+def quarantined(folder):
+    listings = folder.glob("quarantine/hourly_counts/read=*/part-*")
+    records = [json.loads(line) for listing in listings for line in listing.read_text().splitlines()]
+    return sorted((os.path.basename(record["file"]), record["reason"], record["text"].strip()) for record in records)
+
+
+@pytest.mark.parametrize(("record", "reason"), [(BAD_RIDERS, "riders doesn't fit"), (CUT_SHORT, "The record hasn't")])
+def test_a_damaged_record_stops_a_stream_until_there_is_a_quarantine(spark, tmp_path, record, reason):
+    land_csv(tmp_path, "1.csv", SOUND_COUNT, record)
+    with pytest.raises(StreamingQueryException, match=f"1.csv: {reason}"):
+        daily_totals.stream_daily_summary(spark, tmp_path, tmp_path / "out")
+    with spark_settings(spark, {QUARANTINE_SETTING: str(tmp_path / "quarantine")}):
+        days = daily_totals.stream_daily_summary(spark, tmp_path, tmp_path / "out").collect()
+    assert [(day.total_count, day.row_count) for day in days] == [(5, 1)]
+    assert [text for _, _, text in quarantined(tmp_path)] == [record]
+
+
+def test_each_stream_lists_a_damaged_record_once_across_stops(spark, tmp_path, monkeypatch):
+    def total(output="out"):
+        return daily_totals.stream_daily_summary(spark, tmp_path, tmp_path / output).first().total_count
+
+    def list_then_stop(*arguments):
+        quarantine_batch(*arguments)
+        raise Stopped
+
+    land_csv(tmp_path, "1.csv", BAD_RIDERS, SOUND_COUNT)
+    with spark_settings(spark, {QUARANTINE_SETTING: str(tmp_path / "quarantine")}):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr("railtally.streaming.arrivals.quarantine_batch", list_then_stop)
+            daily_totals.stream_daily_summary(spark, tmp_path, tmp_path / "out", Arrivals(interval="1 second"))
+        land_csv(tmp_path, "2.csv", SOUND_COUNT, CUT_SHORT)
+        assert total() == 10
+        assert quarantined(tmp_path) == [
+            ("1.csv", "riders doesn't fit its type", BAD_RIDERS),
+            ("2.csv", "The record hasn't as many cells as the header", CUT_SHORT),
+        ]
+        assert total("other") == 10 and len(quarantined(tmp_path)) == 4
+
+
 def test_late_counts_of_the_month_before_withdraw_an_alert(spark, tmp_path, monkeypatch):
     stream = Stream(spark, tmp_path, daily_totals.stream_surge_alerts)
     february = [count_row(f"2024-02-{day}", 100) for day in (26, 27, 28, 29)]
@@ -119,26 +179,40 @@ def test_late_rows_join_and_split_outages(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "column", "values"),
+    ("job", "answer", "column", "values"),
     [
-        (gate_outages.stream_gate_outages, "gate_outages", "last_hour", [10, 9]),
-        (sliding_peak.stream_sliding_peak, "sliding_peaks", "start_hour", [5, 8]),
+        (gate_outages.stream_gate_outages, gate_outages.silent_runs, "last_hour", [10, 9]),
+        (sliding_peak.stream_sliding_peak, lambda peaks: peaks, "start_hour", [5, 8]),
     ],
 )
-def test_answers_can_be_read_after_every_batch(spark, tmp_path, monkeypatch, job, table, column, values):
-    stream, seen, replace_parts = Stream(spark, tmp_path, job, stations=station_rows("A")), [], Store.replace_parts
+def test_answers_can_be_read_after_every_batch(spark, tmp_path, monkeypatch, job, answer, column, values):
+    stream, seen, record = Stream(spark, tmp_path, job, stations=station_rows("A")), [], RunningTotals.record
 
-    def replace_and_look(store, *arguments):
-        replace_parts(store, *arguments)
-        seen.extend(row[column] for row in store.read().collect() if store.path.endswith(f"{table}.parquet"))
+    def record_and_look(table, *arguments):
+        record(table, *arguments)
+        seen.extend(row[column] for row in answer(table.read()).collect())
 
-    monkeypatch.setattr(Store, "replace_parts", replace_and_look)
+    monkeypatch.setattr(RunningTotals, "record", record_and_look)
     stream.land(hourly_counts=[count_row("2024-03-01", 0, hour=hour) for hour in (7, 8, 9, 10)])
     os.utime(next(tmp_path.glob("landing/*/0.parquet")), (0, time.time() - 60))
     stream.after(hourly_counts=[count_row("2024-03-01", 5, hour=10)])
     assert seen == values
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rows_left"),
+    [(gate_outages.stream_gate_outages, "gate_hours", 19), (sliding_peak.stream_sliding_peak, "sliding_peaks", 20)],
+)
+def test_a_late_count_rewrites_only_its_own_day(spark, tmp_path, monkeypatch, job, table, rows_left):
+    monkeypatch.setattr("railtally.streaming.running_totals.BATCHES_PER_FOLD", 2)
+    stream = Stream(spark, tmp_path, job, stations=station_rows("A"))
+    zeros = [count_row(date(2024, 3, day), 0, hour=hour) for day in range(1, 21) for hour in (7, 8, 9)]
+    assert len(stream.after(hourly_counts=zeros)) == 20
+    assert len(stream.after(hourly_counts=[count_row("2024-03-05", 4, hour=8, days_late=400)])) == rows_left
+    batches = sorted(tmp_path.glob(f"out/{table}_changes.parquet/batch=*"))
+    assert [pq.read_table(batch).num_rows for batch in batches] == [20, 1]
+
+
 def test_weather_that_lands_later_reclassifies_its_day(spark, tmp_path):
     stream = Stream(spark, tmp_path, wet_and_dry.stream_ridership_weather_join)
 
