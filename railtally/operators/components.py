@@ -4,11 +4,14 @@ From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 with the logarithm of the longest chain, and the number of edges never grows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.sources.scratch import checkpointed
 
+# The hub of a large component has an edge to each member. Its edges are joined under this many keys.
+HUB_SLICES = 1024
+
 
 def least_members(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the two-column `edges` that isn't the least of its component."""
@@ -25,7 +28,10 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_root(edges: DataFrame) -> DataFrame:
-    return edges.join(checkpointed(edges.groupBy("node").agg(F.min("root").alias("least"))), "node")
+    """Add the `least` root of each edge's node. Only one row for each slice of a hub meets in a task."""
+    sliced = edges.withColumn("slice", F.pmod(F.xxhash64("root"), F.lit(HUB_SLICES)))
+    least = F.min(F.min("root")).over(Window.partitionBy("node")).alias("least")
+    return sliced.join(checkpointed(sliced.groupBy("node", "slice").agg(least)), ["node", "slice"]).drop("slice")
 
 
 def _large_star(stars: DataFrame) -> DataFrame:
