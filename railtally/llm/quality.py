@@ -1,7 +1,7 @@
 """A quality classifier that lets the nearest labelled documents in a latent semantic space vote.
 
 The terms of a text are its words and, as junk shows in form more than in vocabulary, the shape of each
-word. TF-IDF vectors are projected on their leading singular directions (Deerwester et al., 1990). The
+word. Sparse TF-IDF vectors are projected on their leading singular directions (Deerwester et al., 1990). The
 labelled vectors are broadcast, and every document is compared with all of them, exactly, in blocks.
 """
 
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from railtally.llm.blocks import Words, block_slices, mixed, owners_of
 from railtally.llm.examples import labelled_sample, with_scores
 from railtally.llm.frames import whole_text
+from railtally.llm.sparse import SparseRows, leading_directions
 from railtally.workers import with_workers
 
-WORD_TERMS, SHAPE_TERMS = 1024, 1024
-TERMS = WORD_TERMS + SHAPE_TERMS
+# Terms are hashed into this many buckets, which bounds the directions to 1 MiB for each dimension.
+TERMS = 1 << 18
 ROWS_AT_ONCE = 512
-POWER_STEPS = 4
 
 _LETTERS_AND_DIGITS = f"{ascii_lowercase}{ascii_uppercase}{digits}".encode() + bytes(range(0x80, 0x100))
 _BYTE_CLASSES = np.frombuffer(
@@ -32,16 +32,21 @@ _BYTE_CLASSES = np.frombuffer(
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """Term weights, the latent `directions`, and the unit `vectors` and `labels` of the voters."""
+    """Term weights, the latent `directions`, and the unit `vectors` and `labels` of the voters.
+
+    `places` gives each term's row of `directions`. All terms that no voter has share the first, which is zero.
+    """
 
     idf: np.ndarray
+    places: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
 
     def embed(self, texts: pa.Array) -> np.ndarray:
-        return _unit(_tf_idf(texts, self.idf) @ self.directions)
+        weighted = _tf_idf(texts, self.idf)
+        return _unit(weighted._replace(columns=self.places[weighted.columns]).times(self.directions))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         return np.concatenate([self._vote(self.embed(block)) for block in _row_blocks(texts)])
@@ -74,11 +79,12 @@ def fit_quality(
     """
     idf = _inverse_frequencies(docs)
     examples = labelled_sample(docs, labels, label, max_examples, max_bytes)
-    matrix = np.empty((len(examples.labels), TERMS), np.float32)
-    for number, block in enumerate(_row_blocks(examples.texts)):
-        matrix[number * ROWS_AT_ONCE :][: len(block)] = _tf_idf(block, idf)
-    directions = _leading_directions(matrix, dimensions)
-    return NeighbourModel(idf, directions, _unit(matrix @ directions), examples.labels, neighbours)
+    matrix = SparseRows.stacked([_tf_idf(examples.texts[rows], idf) for rows in block_slices(examples.texts)])
+    is_known = np.bincount(matrix.columns, minlength=TERMS) > 0
+    places = np.cumsum(is_known) * is_known
+    matrix = matrix._replace(columns=places[matrix.columns])
+    directions = leading_directions(matrix, is_known.sum() + 1, dimensions)
+    return NeighbourModel(idf, places, directions, _unit(matrix.times(directions)), examples.labels, neighbours)
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.5) -> DataFrame:
@@ -98,9 +104,9 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
         documents = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
             for rows in block_slices(batch["text"]):
-                for block in _row_blocks(batch["text"][rows]):
-                    documents += np.append(np.count_nonzero(_term_counts(block), axis=0), len(block))
-        yield pa.record_batch({"term": np.arange(TERMS + 1), "documents": documents})
+                documents[:TERMS] += np.bincount(_term_counts(batch["text"][rows]).columns, minlength=TERMS)
+            documents[TERMS] += len(batch)
+        yield pa.record_batch({"term": np.flatnonzero(documents), "documents": documents[documents > 0]})
 
     with_workers(docs.sparkSession)
     counts = docs.select(whole_text().alias("text")).mapInArrow(count, "term long, documents long")
@@ -110,7 +116,7 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + documents[TERMS]) / (1 + documents[:TERMS]))).astype(np.float32)
 
 
-def _term_counts(texts: pa.Array) -> np.ndarray:
+def _term_counts(texts: pa.Array) -> SparseRows:
     """A shape is the class of a word's first and last byte, whether it ends a line, and whether it is an echo."""
     words = Words(texts)
     rows, hashes = owners_of(words.counts), words.hashes()
@@ -118,21 +124,14 @@ def _term_counts(texts: pa.Array) -> np.ndarray:
     echoes[1:] = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
     first, last, after = (_BYTE_CLASSES[words.data[places]] for places in (words.starts, words.ends - 1, words.ends))
     shapes = mixed(first << 24 | last << 16 | after << 8 | echoes)
-    terms = np.concatenate([hashes % WORD_TERMS, WORD_TERMS + shapes % SHAPE_TERMS]).astype(np.int64)
-    return np.bincount(np.tile(rows, 2) * TERMS + terms, minlength=len(texts) * TERMS).reshape(-1, TERMS)
-
-
-def _tf_idf(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
-    return _unit(np.sqrt(_term_counts(texts), dtype=np.float32) * idf)
+    terms = (np.stack([hashes, shapes]) % TERMS).astype(np.int64)
+    cells, counts = np.unique(rows * TERMS + terms, return_counts=True)
+    return SparseRows(np.bincount(cells // TERMS, minlength=len(texts)), cells % TERMS, counts)
 
 
-def _leading_directions(matrix: np.ndarray, dimensions: int) -> np.ndarray:
-    """The first right singular vectors, by randomized subspace iteration (Halko, Martinsson and Tropp, 2011)."""
-    basis = np.random.default_rng(0).standard_normal((TERMS, 2 * dimensions), np.float32)
-    for _ in range(POWER_STEPS):
-        basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
-    projected = matrix @ basis
-    return basis @ np.linalg.eigh(projected.T @ projected)[1][:, -dimensions:]
+def _tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
+    counts = _term_counts(texts)
+    return counts._replace(values=np.sqrt(counts.values, dtype=np.float32) * idf[counts.columns]).unit()
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

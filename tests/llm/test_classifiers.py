@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from functools import cache, reduce
 
 import numpy as np
@@ -159,6 +160,7 @@ def test_toxic_rows_go_and_the_others_keep_their_columns(spark, toxicity_model):
 def test_votes_equal_those_of_a_plain_search(quality_model):
     texts, _, labels = zip(*[made_up(number) for number in range(1000, 1040)])
     halves = [f"{texts[number][:300]} {texts[5][: 8 * number]}" for number in range(1, 40)]
+    halves += [f"{clean[:300]} {texts[5][:length]}" for clean in texts[1:5] for length in range(0, 700, 4)]
     expected = []
     for vector in quality_model.embed(pa.array([*texts, *halves])):
         nearest = sorted(zip([float(vector @ voter) for voter in quality_model.vectors], quality_model.labels))[-5:]
@@ -168,6 +170,45 @@ def test_votes_equal_those_of_a_plain_search(quality_model):
     assert (scores[:40] >= 0.5).tolist() == list(labels)
 
 
+def quality_model_of(spark, texts, labels, **settings):
+    given = table_of([(number, 0, label) for number, label in enumerate(labels)], LABELS)
+    return fit_quality(documents(spark, enumerate(texts)), spark.createDataFrame(given), **settings)
+
+
+def plain_terms(text):
+    """For texts on one line, whose words are wholly in one case."""
+    words = text.split()
+    return Counter(words + [(word.isupper(), word == before) for word, before in zip(words, [None, *words])])
+
+
+def test_scores_equal_a_plain_latent_semantic_analysis(spark):
+    chance, words = random.Random(2), [*"abcdefghijklmnopqrst", *"ABCDEFGHIJ"]
+    texts = [" ".join(chance.choices(words, k=chance.randint(10, 40))) for _ in range(100)]
+    labels = np.array([chance.randint(0, 1) for _ in range(70)])
+    bags = [plain_terms(text) for text in texts]
+    terms = list(sum(bags, Counter()))
+    counts = np.array([[bag[term] for term in terms] for bag in bags])
+    weighted = np.sqrt(counts) * (1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(counts, axis=0))))
+    weighted /= np.linalg.norm(weighted, axis=1, keepdims=True)
+    latent = weighted @ np.linalg.svd(weighted[:70])[2][:20].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    expected = []
+    for cosines in latent[70:] @ latent[:70].T:
+        nearest = np.argsort(cosines)[-5:]
+        expected.append(np.average(labels[nearest], weights=cosines[nearest]))
+    model = quality_model_of(spark, texts, labels.tolist(), neighbours=5, dimensions=20)
+    assert model.score(pa.array(texts[70:])) == pytest.approx(expected, abs=1e-3)
+
+
+def test_classes_that_differ_only_in_a_large_vocabulary_are_told_apart(spark):
+    chance = random.Random(4)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=8)) for _ in range(30_000)]
+    texts = [" ".join(chance.choices(words[number % 2 :: 2], k=60)) for number in range(1000)]
+    labels = [number % 2 for number in range(1000)]
+    model = quality_model_of(spark, texts, labels[:800])
+    assert np.mean((model.score(pa.array(texts[800:])) >= 0.5) == labels[800:]) >= 0.98
+
+
 def test_all_voters_that_tie_for_the_last_place_vote(spark):
     docs = documents(spark, [(1, "a b"), (2, "b a"), (3, "a  b"), (4, "QUITE! OTHER!")])
     labels = spark.createDataFrame(table_of([(1, 0, 1), (2, 0, 0), (3, 0, 0), (4, 0, 1)], LABELS))
