@@ -136,7 +136,9 @@ def _vectors(
         can_collide = is_shared[own][drawn].reshape(similarity.bands, -1).all(axis=1)
         bands.append(np.where(can_collide, band_keys(hashes[own][drawn], levels, similarity.bands), NO_BAND))
 
-    needed = is_shared & hopeful[shingles.rows]
+    needed = np.flatnonzero(is_shared & hopeful[shingles.rows])
+    # Rarest first, for the prefix filter of `near_tiles`.
+    needed = needed[np.lexsort((hashes[needed], frequencies[needed], shingles.rows[needed]))]
     sizes = np.bincount(shingles.rows[needed], minlength=len(nodes))[hopeful]
     return pa.table(
         {

@@ -3,7 +3,7 @@
 Each band bucket elects its most central text as pivot, and all buckets with one pivot form a circle, so
 a text travels once per circle rather than once per pair. A task joins the texts of a circle into
 groups, skipping pairs that are already connected. A large circle is dealt into slices that each get the
-pivot, which usually connects nearly all of it; the strays then meet all other members, tile by tile.
+pivot, which usually connects nearly all of it; the strays then meet the others as `near_tiles` seats them.
 Within a tile, an index of the rare shingles rules out the texts that share only a template.
 The result connects exactly what verifying every pair of every bucket would.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from railtally.llm.blocks import bounds_of, owners_of, ranges
 from railtally.llm.frames import per_document, salted_join
+from railtally.llm.near_tiles import SEAT, every_slice, own_slice, stray_tiles
 from railtally.llm.runtime import Keep
 from railtally.llm.shingle_weights import joined_rows
 
@@ -40,12 +41,13 @@ def similar_links(vectors: DataFrame, threshold: float, slice_shingles: int, kee
     """Links (node, root) whose components are those of all similar pairs with a common band.
 
     `vectors` has per `node` its `bands`, its `total` weight, and the packed `shingles` and `weights` of
-    the `size` shingles that other texts have too; they weigh `shared` together.
+    the `size` shingles that other texts have too, in one order for all texts; they weigh `shared` together.
     """
     members = _circle_members(vectors, keep)
-    circles = keep(_sliced(members, slice_shingles, "slices"))
+    slices = F.ceil(F.sum("load") / slice_shingles).alias("slices")
+    circles = keep(members.groupBy("pivot").agg(F.count("*").alias("count"), slices))
     members = keep(salted_join(members, circles, ["pivot"], "count", ["node"]).drop("count"))
-    seats = F.when(F.col("node") == F.col("pivot"), _every("slices")).otherwise(F.array(_one_of("slices")))
+    seats = F.when(F.col("node") == F.col("pivot"), every_slice("slices")).otherwise(F.array(own_slice("slices")))
     seated = members.withColumns({"tile": F.explode(seats), "group": F.col("node"), "probe": F.lit(True)})
     first = keep(_grouped(seated, vectors, threshold))
 
@@ -53,7 +55,8 @@ def similar_links(vectors: DataFrame, threshold: float, slice_shingles: int, kee
     large = keep(large.withColumn("group", F.when(F.col("with_pivot"), F.col("pivot")).otherwise(F.col("root"))))
     links = first.select("node", "root")
     if not large.where("NOT with_pivot").isEmpty():
-        links = links.union(_grouped(_tiles(large, slice_shingles, keep), vectors, threshold).select("node", "root"))
+        tiles = stray_tiles(large, links, vectors, threshold, slice_shingles, keep)
+        links = links.union(_grouped(tiles, vectors, threshold).select("node", "root"))
     return keep(links.where("node != root"))
 
 
@@ -67,34 +70,8 @@ def _circle_members(vectors: DataFrame, keep: Keep) -> DataFrame:
     return keep(salted_join(entries, buckets, ["band"], "count", ["node"]).select("pivot", "node", "load").distinct())
 
 
-def _tiles(members: DataFrame, slice_shingles: int, keep: Keep) -> DataFrame:
-    """Seat every slice of a circle's strays, as probes, with every slice of all its members."""
-    strays = members.withColumn("load", F.when(~F.col("with_pivot"), F.col("load")))
-    circles = keep(_sliced(strays, slice_shingles, "stray_slices").where("stray_slices > 0"))
-    members = salted_join(members, circles, ["pivot"], "count", ["node"])
-    probes = members.where("NOT with_pivot").withColumns(
-        {"across": _one_of("stray_slices"), "down": F.explode(_every("slices")), "probe": F.lit(True)}
-    )
-    targets = members.withColumns(
-        {"across": F.explode(_every("stray_slices")), "down": _one_of("slices"), "probe": F.lit(False)}
-    )
-    return probes.unionByName(targets).withColumn("tile", F.col("across") * F.col("slices") + F.col("down"))
-
-
-def _sliced(members: DataFrame, slice_shingles: int, name: str) -> DataFrame:
-    return members.groupBy("pivot").agg(F.count("*").alias("count"), F.ceil(F.sum("load") / slice_shingles).alias(name))
-
-
-def _every(slices: str) -> Column:
-    return F.sequence(F.lit(0), F.col(slices) - 1)
-
-
-def _one_of(slices: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(slices))
-
-
 def _grouped(seated: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    seats = per_document(seated.select("pivot", "tile", "node", "group", "probe"))
+    seats = per_document(seated.select(*SEAT))
     tiles = vectors.join(seats, "node").groupBy("pivot", "tile")
     return tiles.applyInArrow(lambda tile: _connect(tile, threshold), GROUP_COLUMNS)
 

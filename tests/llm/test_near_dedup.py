@@ -6,7 +6,7 @@ from math import log
 import numpy as np
 import pytest
 
-from railtally.llm import jobs
+from railtally.llm import jobs, near_links, near_tiles
 from railtally.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
 from railtally.llm.weighted_minhash import weighted_samples
 from tests.llm.support import assert_untouched, documents, edited, prose, stored_rows, tuples, with_clashing_columns
@@ -75,6 +75,38 @@ def test_texts_that_fill_in_one_template_are_classed_as_by_brute_force(spark, sl
     assert classes_of(found.collect()) == expected
 
 
+def test_the_prefix_filter_alone_loses_no_link(spark, monkeypatch):
+    def one_circle(vectors, keep):
+        return keep(vectors.selectExpr(f"{vectors.first().node}L AS pivot", "node", "size + 500 AS load"))
+
+    monkeypatch.setattr(near_links, "_circle_members", one_circle)
+    monkeypatch.setattr(near_tiles, "_cheaper_if_split", lambda every, _: every.selectExpr("pivot", "1 AS meetings"))
+    chance, texts = random.Random(7), ["a " * 8, "a " * 9, "b " * 7, "b " * 8]
+    for seed in range(2, 62):
+        words = f"{prose(1, 30)} {prose(seed, 70)}".split()
+        shortened = " ".join(words[: chance.randint(84, 99)])
+        texts += [" ".join(words), edited(shortened, chance.sample(range(84), seed % 2))]
+    expected = by_brute_force(list(enumerate(texts)))
+    assert 30 < sum(size == 2 for _, _, size in expected) < 100
+    found = mark_near_duplicates(documents(spark, enumerate(texts)), Similarity(slice_shingles=1500))
+    assert classes_of(found.collect()) == expected
+
+
+def test_pages_that_share_only_a_template_are_not_seated_with_each_other(spark, monkeypatch):
+    seats, stray_tiles = [], near_links.stray_tiles
+
+    def counted(*arguments):
+        tiles = stray_tiles(*arguments)
+        seats.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_links, "stray_tiles", counted)
+    rows = [(n, f"{prose(1, 200)} {prose(2 + n // 2, 25)} {'again' * (n % 2)}") for n in range(1000)]
+    found = mark_near_duplicates(documents(spark, rows), Similarity(slice_shingles=20_000))
+    assert classes_of(found.collect()) == Counter((n, n - n % 2, 2) for n in range(1000))
+    assert seats[0] < len(rows)
+
+
 def test_a_pair_exactly_at_the_threshold_is_joined(spark):
     # Each text repeats a single shingle, so the similarities are 4/5 and 3/4 whatever that one weighs.
     rows = [(1, "a " * 8), (2, "a " * 9), (3, "b " * 7), (4, "b " * 8)]
