@@ -59,8 +59,11 @@ def _features(months: DataFrame, holidays: DataFrame, weather: DataFrame, events
 def _scored(days: DataFrame, training: DataFrame) -> DataFrame:
     seen, drops = training.select(F.count("*"), F.count_if("is_drop")).first()
     if 0 < drops < seen:
-        days = LogisticRegression(regParam=PENALTY, maxIter=ITERATIONS).fit(training).transform(days)
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=PENALTY, maxIter=ITERATIONS).fit(training)
+        # The model refers to its session, which Spark can't send to tasks once any job has used `observe` in it.
+        values = vector_to_array("features")
+        terms = [values[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist())]
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # With a single outcome or none there is nothing to tell apart, only a smoothed base rate.
         probability = F.lit((drops + 1) / (seen + 2))
