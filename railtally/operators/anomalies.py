@@ -160,21 +160,23 @@ def robust_baselines(line_days: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def trailing_alerts(line_days: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The days that are unusual against the four weeks before them, which is known before the month ends."""
+def with_trailing_class(days: DataFrame, holidays: DataFrame, series: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Add day_type, baseline and anomaly_type against the four weeks before, which is known before the month ends.
+
+    Only days that agree on `series` are compared. A day with too few such days of its type is normal.
+    """
     weeks_before = (
-        Window.partitionBy("line_id", "day_type")
+        Window.partitionBy(*series, "day_type")
         .orderBy(F.unix_date("service_date"))
         .rangeBetween(-ALERT_LOOKBACK_DAYS, -1)
     )
+    peer_days = F.col("peer_days")
+    label = F.when(peer_days >= ALERT_MIN_DAYS, _exact_class("total_count", "peer_total", peer_days)).otherwise(NORMAL)
     return (
-        with_day_type(line_days, holidays)
+        with_day_type(days, holidays)
         .withColumns(_peer_figures(weeks_before))
-        .where(F.col("peer_days") >= ALERT_MIN_DAYS)
-        .withColumn("baseline", F.col("peer_total") / F.col("peer_days"))
-        .withColumn("anomaly_type", _exact_class("total_count", "peer_total", F.col("peer_days")))
-        .where(is_unusual())
-        .select(*LINE_DAY, "period", "day_type", "total_count", "baseline", "anomaly_type")
+        .withColumns({"baseline": F.try_divide("peer_total", peer_days), "anomaly_type": label})
+        .drop("peer_total", "peer_days")
     )
 
 

@@ -47,12 +47,6 @@ def line_days_of(days_of_stations: DataFrame) -> DataFrame:
     return days_of_stations.groupBy(*LINE_DAY, "period").agg(*sums_of("total_count"))
 
 
-def line_hours(counts: DataFrame) -> DataFrame:
-    """The boarding and alighting riders per line, date and hour that has any such row, with the period."""
-    hours = counts.where(is_split()).groupBy(*LINE_DAY, "hour_of_day").agg(*sums_of("riders"))
-    return hours.withColumn("period", filing_period("service_date"))
-
-
 def station_months(counts: DataFrame) -> DataFrame:
     return _monthly(counts, "station_name")
 

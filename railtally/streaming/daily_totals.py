@@ -1,12 +1,11 @@
-"""Daily and station totals, and alerts, from streaming counts."""
+"""Daily and station totals from streaming counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.operators import anomalies, audits, rollups
+from railtally.operators import audits, rollups
 from railtally.operators.summaries import COUNTS
 from railtally.sources.outputs import Outputs
-from railtally.sources.tables import Tables
 from railtally.streaming.arrivals import Arrivals, Intake
 from railtally.streaming.running_totals import RunningTotals, stateful_session
 from railtally.vocabulary import LINE_DAY, MONTH
@@ -38,31 +37,3 @@ def stream_station_totals(
     months = rollups.station_months(intake.stream("hourly_counts"))
     table = station_totals(Outputs(spark, output_dir))
     return table.follow(months.select(*table.keys, *COUNTS), intake)
-
-
-def stream_surge_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
-) -> DataFrame:
-    """Keep the days that surge or drop against their last four weeks in the store surge_alerts.parquet.
-
-    Late counts change their own day and the baselines of the 28 days after it. So the alerts of each
-    touched period and the next are derived again, which also withdraws those that no longer hold.
-    """
-    outputs = Outputs(spark, output_dir)
-    totals, alerts = outputs.store("surge_alert_days.parquet"), outputs.store("surge_alerts.parquet")
-
-    def apply_batch(counts: DataFrame, load_id: str) -> None:
-        touched = totals.upsert(rollups.line_days(counts), LINE_DAY, {"total_count": F.sum}, load_id)
-        revised = _with_neighbours(touched, 1)
-        holidays = Tables(spark, data_dir).read("public_holidays")
-        found = anomalies.trailing_alerts(totals.read(_with_neighbours(revised, -1)), holidays)
-        alerts.replace_parts(found.where(F.col("period").isin(revised)), revised, load_id)
-
-    intake = Intake(spark, data_dir, arrivals)
-    return intake.feed(intake.stream("hourly_counts"), apply_batch, alerts).drop("period")
-
-
-def _with_neighbours(periods: list[str], step: int) -> list[str]:
-    """The periods, and those `step` months after them."""
-    shifted = (divmod(int(period[:-3]) * 12 + int(period[-2:]) - 1 + step, 12) for period in periods)
-    return sorted({*periods, *(f"{year:04d}-{month + 1:02d}" for year, month in shifted)})

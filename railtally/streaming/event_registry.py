@@ -9,30 +9,26 @@ from railtally.functions.text import trimmed
 from railtally.operators.response_pieces import event_pieces
 from railtally.sources.outputs import Outputs
 from railtally.streaming.arrivals import Arrivals, Intake
+from railtally.streaming.running_totals import RunningTotals, stateful_session
 
 EVENT = ["line_id", "event_title", "start_date"]
 
 
+def registered_events(outputs: Outputs) -> RunningTotals:
+    return RunningTotals(outputs, "registered_events", ["period", *EVENT])
+
+
 def stream_event_registry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
-    """Keep each event's sightings, first response and latest end date in the store event_registry.parquet."""
-    store = Outputs(spark, output_dir).store("event_registry.parquet")
-
-    def apply_batch(responses: DataFrame, load_id: str) -> None:
-        store.upsert(_sightings(responses), EVENT, {"sightings": F.sum, "first": F.min, "last": F.max}, load_id)
-
-    intake = Intake(spark, data_dir, arrivals)
-    return intake.feed(intake.stream("event_responses"), apply_batch, store).select(
-        *EVENT,
-        F.coalesce(F.nullif("last.end", F.lit("")), "start_date").alias("end_date"),
-        "sightings",
-        F.col("first.response_id").alias("first_response_id"),
-    )
+    """Keep each event's sightings, first response and latest end date in the running totals registered_events."""
+    intake = Intake(stateful_session(spark), data_dir, arrivals)
+    entries = registry_entries(intake.stream("event_responses"))
+    return registered_events(Outputs(spark, output_dir)).follow(entries, intake).drop("period")
 
 
-def _sightings(responses: DataFrame) -> DataFrame:
-    """First and last go by when a response was fetched, not when it arrived. Events are filed by their start."""
+def registry_entries(responses: DataFrame) -> DataFrame:
+    """One entry per event, filed by its start. First and last go by when a response was fetched, not by its arrival."""
     members = {"event_title": "colTitle", "start_date": "colSday", "end": "colEday"}
     in_order = F.struct("fetched_at", "response_id", "index", "end")
     return (
@@ -43,5 +39,11 @@ def _sightings(responses: DataFrame) -> DataFrame:
         .where(F.col("event_title") != "")
         .groupBy(*EVENT)
         .agg(F.count("*").alias("sightings"), F.min(in_order).alias("first"), F.max(in_order).alias("last"))
-        .withColumn("period", filing_period(iso_date("start_date")))
+        .select(
+            filing_period(iso_date("start_date")).alias("period"),
+            *EVENT,
+            F.coalesce(F.nullif("last.end", F.lit("")), "start_date").alias("end_date"),
+            "sightings",
+            F.col("first.response_id").alias("first_response_id"),
+        )
     )

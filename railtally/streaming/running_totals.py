@@ -8,7 +8,7 @@ the history is. There is no watermark: a row counts however late it comes. Every
 changes are folded into the store, so that a reader never has more than that many to apply.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +52,18 @@ class RunningTotals:
         self.store = outputs.store(f"{name}.parquet", buckets=line_buckets(self.spark))
         self.log = f"{outputs.folder}/{name}_changes.parquet"
 
-    def follow(self, totals: DataFrame, intake: Intake) -> DataFrame:
-        """Run a streaming aggregate by the keys, then return the table."""
-        intake.run(totals.writeStream.outputMode("update").foreachBatch(self.record), f"{self.log}/_progress")
-        return self.read() if self._last_batch() >= 0 else empty_table(self.spark, totals.schema)
+    def follow(
+        self, totals: DataFrame, intake: Intake, derive: Callable[[DataFrame], DataFrame] = lambda changed: changed
+    ) -> DataFrame:
+        """Run a streaming aggregate by the keys, then return the table.
+
+        `derive` turns a batch's changed aggregates into the rows to keep, one for each. It may do what a stream
+        can't, such as ordered windows, but must read its input only once, since reading it updates the state.
+        """
+        changes = totals.writeStream.outputMode("update")
+        writer = changes.foreachBatch(lambda changed, batch: self.record(derive(changed), batch))
+        intake.run(writer, f"{self.log}/_progress")
+        return self.read() if self._last_batch() >= 0 else derive(empty_table(self.spark, totals.schema))
 
     def record(self, changed: DataFrame, batch: int) -> None:
         """Publish a batch's changed rows. One that is repeated after a stop is computed again, for its state."""

@@ -1,58 +1,85 @@
-"""Hourly demand on wet and dry days, from a stream of counts and a stream of weather."""
+"""Hourly demand on wet and dry days, from a stream of counts and a stream of weather.
+
+A join of two streams can't take back a row, but weather that comes later must move its day from one sky to another.
+So both streams are stacked and meet in the state of their line day, which holds its riders by hour and its first
+reading so far. A batch writes the days that it touches from either side, each with the sky that it has now.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.functions.dates import period_of
+from railtally.functions.dates import filing_period, period_of
 from railtally.operators import rollups
-from railtally.parallel import side_by_side
 from railtally.sources.outputs import Outputs
 from railtally.streaming.arrivals import Arrivals, Intake
+from railtally.streaming.running_totals import RunningTotals, stateful_session
 from railtally.vocabulary import LINE_DAY, MONTH, WET_MM
 
+SKIES = ("unknown", "dry", "wet")
+
+# An hour has up to two digits, but is seldom above 24. A day's state is cut into spans, so that it mostly needs one.
+SPAN_HOURS, SPANS = 25, 4
+
+
+def day_demand(outputs: Outputs) -> RunningTotals:
+    return RunningTotals(outputs, "day_demand", ["period", *LINE_DAY, "span"])
+
 
 def stream_ridership_weather_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
-    """Keep each month's riders per hour under a wet, dry or unknown sky in the store demand_by_sky.parquet.
+    """Keep each day's sky and riders per hour in the running totals day_demand, and add them up by month and sky."""
+    intake = Intake(stateful_session(spark), data_dir, arrivals)
+    days = days_under_their_sky(intake.stream("hourly_counts"), intake.stream("weather_days"))
+    return demand_by_sky(day_demand(Outputs(spark, output_dir)).follow(days, intake))
+
+
+def days_under_their_sky(counts: DataFrame, weather: DataFrame) -> DataFrame:
+    """The `sky` and the riders in the `hours` of every span of a line day that has boardings or alightings.
 
-    A join of two streams can't take back a row, but weather that comes later must move its day from
-    one sky to another. So both sides are kept in stores, and each touched period is joined afresh.
+    An hour without such a row is null. One that isn't from 0 to 99 is an error.
     """
-    outputs = Outputs(spark, output_dir)
-    hours, rain = outputs.store("demand_hours.parquet"), outputs.store("demand_rain.parquet")
-    demand = outputs.store("demand_by_sky.parquet")
-
-    def apply_batch(both: DataFrame, load_id: str) -> None:
-        new_hours, new_rain = rollups.line_hours(both), _first_readings(both)
-        with_counts, with_rain = side_by_side(
-            spark,
-            lambda: hours.upsert(new_hours, [*LINE_DAY, "hour_of_day"], {"riders": F.sum}, load_id),
-            lambda: rain.upsert(new_rain, LINE_DAY, {"reading": F.min}, load_id),
-        )
-        touched = {*with_counts, *with_rain}
-        demand.replace_parts(_demand_by_sky(hours.read(touched), rain.read(touched)), touched, load_id)
-
-    intake = Intake(spark, data_dir, arrivals)
-    counts = intake.stream("hourly_counts").select(*LINE_DAY, "direction", "hour_of_day", "riders")
-    weather = intake.stream("weather_days").select(*MONTH, "row_no", "weather_date", "precipitation_sum")
-    return intake.feed(counts.unionByName(weather, allowMissingColumns=True), apply_batch, demand)
-
-
-def _first_readings(weather: DataFrame) -> DataFrame:
-    """Each day's first row among those filed under the day's own period. Its row_no lets later batches compete."""
+    hours = [F.expr(f"sum(CASE WHEN place = {place} THEN riders END)") for place in range(SPAN_HOURS)]
+    sky = F.get(F.lit(list(SKIES)), F.coalesce(F.pmod("reading", F.lit(len(SKIES))).cast("int"), F.lit(0)))
     return (
-        weather.where(period_of("weather_date") == F.col("period"))
-        .groupBy(*MONTH, F.col("weather_date").alias("service_date"))
-        .agg(F.min(F.struct("row_no", "precipitation_sum")).alias("reading"))
+        _placed_counts(counts)
+        .unionByName(_readings(weather), allowMissingColumns=True)
+        .groupBy(*LINE_DAY, "span")
+        .agg(F.array(*hours).alias("hours"), F.min("reading").alias("reading"))
+        .where(F.array_max("hours").isNotNull())
+        .select(filing_period("service_date").alias("period"), *LINE_DAY, "span", sky.alias("sky"), "hours")
     )
 
 
-def _demand_by_sky(hours: DataFrame, readings: DataFrame) -> DataFrame:
-    rain = F.col("reading.precipitation_sum")
-    sky = F.when(rain >= WET_MM, "wet").when(rain.isNull(), "unknown").otherwise("dry")
+def demand_by_sky(days: DataFrame) -> DataFrame:
+    """The day_count and riders of every month, sky and hour, from the rows of `day_demand`."""
     return (
-        hours.join(readings, [*MONTH, "service_date"], "left")
-        .groupBy(*MONTH, sky.alias("sky"), "hour_of_day")
+        days.select(*MONTH, "sky", "span", F.posexplode("hours").alias("place", "riders"))
+        .where("riders IS NOT NULL")
+        .groupBy(*MONTH, "sky", (F.col("span") * SPAN_HOURS + F.col("place")).alias("hour_of_day"))
         .agg(F.count("*").alias("day_count"), F.sum("riders").alias("riders"))
     )
+
+
+def _placed_counts(counts: DataFrame) -> DataFrame:
+    hour = F.col("hour_of_day")
+    refusal = F.raise_error(F.format_string("hour_of_day is %s, but must be from 0 to 99", hour))
+    span = F.when(hour.between(0, SPANS * SPAN_HOURS - 1), (hour / SPAN_HOURS).cast("int")).otherwise(refusal)
+    split = counts.where(rollups.is_split())
+    return split.select(*LINE_DAY, span.alias("span"), (hour % SPAN_HOURS).alias("place"), "riders")
+
+
+def _readings(weather: DataFrame) -> DataFrame:
+    """The rows filed under their day's own period, for every span.
+
+    A reading is one number that sorts by row_no and leaves the sky as its remainder. To find the least of pairs,
+    Spark would have to sort all counts.
+    """
+    rain = F.col("precipitation_sum")
+    sky = F.when(rain >= WET_MM, SKIES.index("wet")).when(rain.isNotNull(), SKIES.index("dry")).otherwise(0)
+    return weather.where(period_of("weather_date") == F.col("period")).select(
+        "line_id",
+        F.col("weather_date").alias("service_date"),
+        F.explode(F.lit(list(range(SPANS)))).alias("span"),
+        (F.col("row_no").cast("decimal(20, 0)") * len(SKIES) + sky).alias("reading"),
+    )

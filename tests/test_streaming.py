@@ -2,19 +2,31 @@
 
 import json
 import os
+import random
 import time
-from datetime import date, datetime
+from collections import Counter
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
+from railtally.operators.response_pieces import PIECE_SETTING
 from railtally.sources import files
 from railtally.sources.csv_tables import QUARANTINE_SETTING, quarantine_batch
 from railtally.sources.schemas import columns_of
 from railtally.sources.store import Store
-from railtally.streaming import daily_totals, deliveries, event_registry, gate_outages, sliding_peak, wet_and_dry
+from railtally.streaming import (
+    daily_totals,
+    deliveries,
+    event_registry,
+    gate_outages,
+    sliding_peak,
+    surge_alerts,
+    wet_and_dry,
+)
 from railtally.streaming.arrivals import Arrivals
 from railtally.streaming.running_totals import RunningTotals
 from tests.support import (
@@ -47,18 +59,30 @@ class Stream:
         arrivals = Arrivals(str(self.folder / "landing"), files_per_batch=1)
         return sorted(self.job(self.spark, self.data_dir, self.folder / "out", arrivals).collect())
 
+    def written_rows(self, table):
+        """How many rows each batch has written."""
+        batches = sorted(self.folder.glob(f"out/{table}_changes.parquet/batch=*"))
+        return [pq.read_table(batch).num_rows for batch in batches]
 
-def test_a_batch_that_was_stored_just_before_a_stop_counts_once(spark, tmp_path, monkeypatch):
-    stream, record = Stream(spark, tmp_path, daily_totals.stream_daily_summary), RunningTotals.record
-    stream.land(hourly_counts=[count_row("2024-03-01", 5)] * 2)
+
+@contextmanager
+def stopped_after_publishing(monkeypatch):
+    """Ends a stream when a batch's rows are published, but Spark hasn't yet noted the batch as done."""
+    record = RunningTotals.record
 
     def record_then_stop(*arguments):
         record(*arguments)
         raise Stopped
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(RunningTotals, "record", record_then_stop)
-        stream.after()
+        yield
+
+
+def test_a_batch_that_was_stored_just_before_a_stop_counts_once(spark, tmp_path, monkeypatch):
+    stream = Stream(spark, tmp_path, daily_totals.stream_daily_summary)
+    with stopped_after_publishing(monkeypatch):
+        stream.after(hourly_counts=[count_row("2024-03-01", 5)] * 2)
     late = [count_row("2024-03-01", 3, direction="하차", days_late=2), count_row("2024-03-01", 9, direction="합계")]
     assert stream.after(hourly_counts=late) == [(1, date(2024, 3, 1), 10, 3, 13, 4, 1)]
 
@@ -75,8 +99,7 @@ def test_a_batch_writes_only_the_totals_that_it_changes(spark, tmp_path, monkeyp
         totals_after(count_row("2024-03-02", 2, "S00", days_late=900))
     assert totals_after() == [3] + [1] * 49
     assert totals_after(count_row("2024-03-31", 4, "S00", "하차")) == [7] + [1] * 49
-    batches = sorted(tmp_path.glob("out/station_totals_changes.parquet/batch=*"))
-    assert [pq.read_table(batch).num_rows for batch in batches] == [50, 1, 1]
+    assert stream.written_rows("station_totals") == [50, 1, 1]
     assert Store(spark, f"{tmp_path}/out/station_totals.parquet").last_load() == "through-1"
 
 
@@ -145,21 +168,54 @@ def test_each_stream_lists_a_damaged_record_once_across_stops(spark, tmp_path, m
 
 
 def test_late_counts_of_the_month_before_withdraw_an_alert(spark, tmp_path, monkeypatch):
-    stream = Stream(spark, tmp_path, daily_totals.stream_surge_alerts)
+    stream = Stream(spark, tmp_path, surge_alerts.stream_surge_alerts)
     february = [count_row(f"2024-02-{day}", 100) for day in (26, 27, 28, 29)]
     assert stream.after(hourly_counts=[*february, count_row("2024-03-04", 115)]) == [
         (1, date(2024, 3, 4), "평일", 115, 100.0, "급증")
     ]
 
-    def between_totals_and_alerts(_spark, folder, *_):
-        return "surge_alerts.parquet" in folder
-
-    with stop_at(monkeypatch, files, "publish_text", between_totals_and_alerts), pytest.raises(StreamingQueryException):
+    with stopped_after_publishing(monkeypatch):
         stream.after(hourly_counts=[count_row("2024-02-26", 100, days_late=40)])
     # Counted twice, the late row would turn the surge into a drop.
     assert stream.after() == []
 
 
+def plain_alerts(counts, holiday):
+    totals, alerts = Counter(), []
+    for day, riders, direction in counts:
+        totals[day] += 0 if direction == "합계" else riders
+    kinds = {day: "공휴일" if day == holiday else "주말" if day.weekday() > 4 else "평일" for day in totals}
+    for day, total in sorted(totals.items()):
+        peers = [totals[other] for other in totals if 1 <= (day - other).days <= 28 and kinds[other] == kinds[day]]
+        excess = total * len(peers) - sum(peers)
+        if len(peers) >= 4 and 100 * abs(excess) >= 15 * sum(peers) > 0:
+            alerts.append((1, day, kinds[day], total, sum(peers) / len(peers), "급증" if excess > 0 else "급감"))
+    return alerts
+
+
+def test_alerts_equal_brute_force_after_every_landing_in_any_order(spark, tmp_path):
+    chance, holiday = random.Random(1), date(2023, 1, 23)
+    holidays = [dict(holiday_date=holiday, holiday_name="설날")]
+    stream = Stream(spark, tmp_path, surge_alerts.stream_surge_alerts, public_holidays=holidays)
+    # The days span a new year and a February of 28 days.
+    days = [date(2022, 12, 10) + timedelta(number) for number in range(115)]
+    counts = [(chance.choice(days), chance.randrange(90), chance.choice(["승차", "하차", "합계"])) for _ in range(400)]
+    for start in (0, 200):
+        found = stream.after(hourly_counts=[count_row(*row[:2], direction=row[2]) for row in counts[start:][:200]])
+        assert len(found) > 20 and found == plain_alerts(counts[: start + 200], holiday)
+
+
+def test_a_late_count_has_only_the_months_within_its_reach_judged_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("railtally.streaming.running_totals.BATCHES_PER_FOLD", 2)
+    stream, days = Stream(spark, tmp_path, surge_alerts.stream_surge_alerts), range(120)
+    steady = [{**count_row(date(2023, 1, 1) + timedelta(day), 100), "line_id": line} for day in days for line in (1, 2)]
+    assert stream.after(hourly_counts=steady) == []
+    assert stream.after(hourly_counts=[count_row("2023-03-02", 15)]) == [(1, date(2023, 3, 2), "평일", 115, 100.0, "급증")]
+    # This is the first day of the alert's baseline. The alert was folded into the store, and still goes.
+    assert stream.after(hourly_counts=[count_row("2023-02-02", 1)]) == []
+    assert stream.written_rows("month_alerts") == [10, 1, 2]
+
+
 def test_windows_cross_midnight_and_late_counts_move_the_peak(spark, tmp_path):
     stream, eve, first = Stream(spark, tmp_path, sliding_peak.stream_sliding_peak), date(2024, 2, 29), date(2024, 3, 1)
     assert stream.after(hourly_counts=[count_row(eve, 7, hour=8), count_row(eve, 5, hour=23)]) == [(1, eve, 6, 7)]
@@ -209,8 +265,7 @@ def test_a_late_count_rewrites_only_its_own_day(spark, tmp_path, monkeypatch, jo
     zeros = [count_row(date(2024, 3, day), 0, hour=hour) for day in range(1, 21) for hour in (7, 8, 9)]
     assert len(stream.after(hourly_counts=zeros)) == 20
     assert len(stream.after(hourly_counts=[count_row("2024-03-05", 4, hour=8, days_late=400)])) == rows_left
-    batches = sorted(tmp_path.glob(f"out/{table}_changes.parquet/batch=*"))
-    assert [pq.read_table(batch).num_rows for batch in batches] == [20, 1]
+    assert stream.written_rows(table) == [20, 1]
 
 
 def test_weather_that_lands_later_reclassifies_its_day(spark, tmp_path):
@@ -225,6 +280,47 @@ def test_weather_that_lands_later_reclassifies_its_day(spark, tmp_path):
     assert stream.after(weather_days=[reading(4, 0.0)]) == [(1, "2024-03", "dry", 8, 1, 10)]
 
 
+def test_late_weather_rewrites_only_its_own_day_and_reaches_all_its_hours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("railtally.streaming.running_totals.BATCHES_PER_FOLD", 2)
+    stream = Stream(spark, tmp_path, wet_and_dry.stream_ridership_weather_join)
+
+    def reading(day, row_no, rain):
+        return dict(line_id=1, period="2024-03", row_no=row_no, weather_date=date(2024, 3, day), precipitation_sum=rain)
+
+    counts = [count_row(date(2024, 3, day), 1) for day in range(1, 21)] + [count_row("2024-03-05", 0, hour=99)]
+    stream.after(hourly_counts=counts, weather_days=[reading(5, 2**63 - 1, 0.0), reading(31, 1, 0.0)])
+    with stopped_after_publishing(monkeypatch):
+        stream.after(weather_days=[reading(5, -7, 3.0)], hourly_counts=[count_row("2024-03-31", 6)])
+    assert [row[2:] for row in stream.after()] == [
+        ("dry", 8, 1, 6),
+        ("unknown", 8, 19, 19),
+        ("wet", 8, 1, 1),
+        ("wet", 99, 1, 0),
+    ]
+    assert stream.written_rows("day_demand") == [21, 3]
+
+
+def test_an_hour_that_no_weather_would_reach_is_refused(spark):
+    counts = spark.createDataFrame(arrow_table("hourly_counts", [count_row("2024-03-01", 1, hour=100)]))
+    with pytest.raises(SparkRuntimeException, match="hour_of_day is 100"):
+        wet_and_dry.days_under_their_sky(counts, spark.createDataFrame(arrow_table("weather_days", []))).collect()
+
+
+def test_a_response_rewrites_only_the_events_that_it_lists(spark, tmp_path, monkeypatch):
+    def response(number, titles, end):
+        body = json.dumps({"list": [{"colTitle": title, "colSday": "2024-03-01", "colEday": end} for title in titles]})
+        return dict(response_id=number, line_id=1, period="2024-03", fetched_at=datetime(2024, 3, number), body=body)
+
+    monkeypatch.setattr("railtally.streaming.running_totals.BATCHES_PER_FOLD", 2)
+    stream, titles = Stream(spark, tmp_path, event_registry.stream_event_registry), [f"E{n:02d}" for n in range(30)]
+    with spark_settings(spark, {PIECE_SETTING: "500"}):
+        stream.after(event_responses=[response(1, titles, "2024-03-02")])
+    with stopped_after_publishing(monkeypatch):
+        stream.after(event_responses=[response(2, titles[:1], "2024-03-09")])
+    assert [row[3:] for row in stream.after()] == [("2024-03-09", 2, 1)] + [("2024-03-02", 1, 1)] * 29
+    assert stream.written_rows("registered_events") == [30, 1]
+
+
 def test_the_registry_goes_by_fetch_time_not_by_arrival(spark, tmp_path):
     def response(number, *ends):
         items = [{"colTitle": " 등불 ", "colSday": "미정", "colEday": end} for end in ends]
