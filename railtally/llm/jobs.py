@@ -81,7 +81,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the class of its near duplicates, named by its smallest id."""
+    """Give every document the class of its near duplicates, named by its smallest id, and a verified link into it."""
     return near_dedup.mark_near_duplicates(_texts(spark, data_dir)).drop("text")
 
 

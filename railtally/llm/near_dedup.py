@@ -26,7 +26,10 @@ from railtally.operators.components import least_members
 from railtally.operators.groups import first_rows
 from railtally.workers import with_workers
 
-VECTOR_COLUMNS = "node long, total double, shared double, size long, shingles binary, weights binary, bands array<long>"
+VECTOR_COLUMNS = (
+    "node long, first_id long, total double, shared double, size long, shingles binary, weights binary, "
+    "bands array<long>"
+)
 
 # The text whose shingles are counted in one bucket.
 BUCKET_BYTES = 4 << 20
@@ -51,13 +54,26 @@ class Similarity:
 
 
 def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add `class_id`, the smallest `doc_id` among a document's near duplicates, and `class_size`.
+    """Add `class_id`, the smallest `doc_id` among a document's near duplicates, `class_size`, and a verified link.
+
+    A class is a chain of similar texts, so its ends may differ widely. `linked_id` shows why a document is in it:
+    it names a member whose weighted Jaccard `similarity` to the document reaches the threshold. A copy of a text
+    with a smaller id is linked to the first of them, at 1. Any other row is linked to a different text, or has
+    nulls if none is similar. Which of several such texts is named may depend on the partitioning; classes never do.
 
     Words lie between ASCII white space, and case is ignored. A text with fewer words than a shingle is
     one shingle, so null, empty and blank texts form one class. Every row counts, also one with a null
     or repeated `doc_id`; a class without any id has a null `class_id`. No rows give no rows.
     """
-    return restored(_classified(docs, similarity), docs, class_id="class_id", class_size="class_size")
+    is_copy = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("doc_id"))
+    return restored(
+        _classified(docs, similarity),
+        docs,
+        class_id="class_id",
+        class_size="class_size",
+        linked_id=F.when(is_copy, F.col("first_id")).otherwise(F.col("link.linked_id")),
+        similarity=F.when(is_copy, 1.0).otherwise(F.col("link.similarity")),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -82,11 +98,13 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = set_aside(docs)
     with working_tables(with_workers(docs.sparkSession)) as keep:
         nodes, vectors = _weighted_texts(rows, similarity, keep)
-        roots = least_members(similar_links(vectors, similarity.threshold, similarity.slice_shingles, keep))
-        nodes = keep(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        links = similar_links(vectors, similarity.threshold, similarity.slice_shingles, keep)
+        closest = links.groupBy("node").agg(F.max(F.struct("similarity", "linked_id")).alias("link"))
+        linked = closest.join(least_members(links.select("node", "root")), "node", "left")
+        nodes = keep(nodes.join(per_document(linked), "node", "left").withColumn("root", F.coalesce("root", "node")))
         classes = nodes.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
         members = salted_join(nodes, keep(classes.where("class_size > 1")), ["root"], "class_size", ["node"])
-        members = kept(members.drop("node", "first_id"))
+        members = kept(members.drop("node"))
     rows = salted_join(rows.withColumn("digest", _digest()), members, ["digest"], "copies", ["doc_id"], "left")
     return rows.withColumn("class_id", F.coalesce("class_id", "doc_id")).fillna(1, "class_size")
 
@@ -106,9 +124,9 @@ def _weighted_texts(rows: DataFrame, similarity: Similarity, keep: Keep) -> tupl
         def weigh(block: pa.Table, its_answers: pa.Table) -> pa.Table:
             shingles = Shingles.of(block["text"].combine_chunks(), similarity.shingle_words)
             frequencies = shingles.frequencies(its_answers, buckets)[shingles.kinds]
-            return _vectors(block["node"].to_numpy(), shingles, frequencies, corpus_size, similarity)
+            return _vectors(block, shingles, frequencies, corpus_size, similarity)
 
-        blocks = texts.select("block", "node", "text").groupBy("block").cogroup(answers.groupBy("block"))
+        blocks = texts.select("block", "node", "first_id", "text").groupBy("block").cogroup(answers.groupBy("block"))
         vectors = keep(blocks.applyInArrow(weigh, VECTOR_COLUMNS))
         return keep(texts.select("node", "digest", "first_id", "copies")), vectors
 
@@ -121,7 +139,7 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vectors(
-    nodes: np.ndarray, shingles: Shingles, frequencies: np.ndarray, corpus_size: int, similarity: Similarity
+    block: pa.Table, shingles: Shingles, frequencies: np.ndarray, corpus_size: int, similarity: Similarity
 ) -> pa.Table:
     """A text can't be more similar to another than the share of its weight that lies in shared shingles."""
     weights = (shingles.repeats * inverse_frequency(frequencies, corpus_size)).astype(np.float32)
@@ -139,10 +157,11 @@ def _vectors(
     needed = np.flatnonzero(is_shared & hopeful[shingles.rows])
     # Rarest first, for the prefix filter of `near_tiles`.
     needed = needed[np.lexsort((hashes[needed], frequencies[needed], shingles.rows[needed]))]
-    sizes = np.bincount(shingles.rows[needed], minlength=len(nodes))[hopeful]
+    sizes = np.bincount(shingles.rows[needed], minlength=len(block))[hopeful]
     return pa.table(
         {
-            "node": nodes[hopeful],
+            "node": block["node"].filter(hopeful),
+            "first_id": block["first_id"].filter(hopeful),
             "total": total[hopeful],
             "shared": shared[hopeful],
             "size": sizes,

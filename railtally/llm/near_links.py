@@ -34,14 +34,17 @@ RARE_SHARE = 0.25
 # Similarities that are equal to the threshold but for rounding count as reaching it. Weights have 24 bits.
 TOLERANCE = 2.0**-22
 
-GROUP_COLUMNS = "pivot long, node long, root long, with_pivot boolean"
+GROUP_COLUMNS = "pivot long, node long, root long, with_pivot boolean, linked_id long, similarity double"
+LINK = ["node", "root", "linked_id", "similarity"]
 
 
 def similar_links(vectors: DataFrame, threshold: float, slice_shingles: int, keep: Keep) -> DataFrame:
     """Links (node, root) whose components are those of all similar pairs with a common band.
 
-    `vectors` has per `node` its `bands`, its `total` weight, and the packed `shingles` and `weights` of
-    the `size` shingles that other texts have too, in one order for all texts; they weigh `shared` together.
+    `vectors` has per `node` its `first_id`, its `bands`, its `total` weight, and the packed `shingles` and `weights`
+    of the `size` shingles that other texts have too, in one order for all texts; they weigh `shared` together.
+    A root needn't be similar to its node. But every node of a similar pair has a row whose `linked_id` is the
+    `first_id` of a text that it was verified with, at that `similarity`.
     """
     members = _circle_members(vectors, keep)
     slices = F.ceil(F.sum("load") / slice_shingles).alias("slices")
@@ -51,13 +54,14 @@ def similar_links(vectors: DataFrame, threshold: float, slice_shingles: int, kee
     seated = members.withColumns({"tile": F.explode(seats), "group": F.col("node"), "probe": F.lit(True)})
     first = keep(_grouped(seated, vectors, threshold))
 
-    large = members.where("slices > 1 AND node != pivot").join(first, ["pivot", "node"])
+    groups = first.select("pivot", "node", "root", "with_pivot")
+    large = members.where("slices > 1 AND node != pivot").join(groups, ["pivot", "node"])
     large = keep(large.withColumn("group", F.when(F.col("with_pivot"), F.col("pivot")).otherwise(F.col("root"))))
-    links = first.select("node", "root")
+    links = first.select(*LINK)
     if not large.where("NOT with_pivot").isEmpty():
-        tiles = stray_tiles(large, links, vectors, threshold, slice_shingles, keep)
-        links = links.union(_grouped(tiles, vectors, threshold).select("node", "root"))
-    return keep(links.where("node != root"))
+        tiles = stray_tiles(large, first.select("node", "root"), vectors, threshold, slice_shingles, keep)
+        links = links.union(_grouped(tiles, vectors, threshold).select(*LINK))
+    return keep(links.where("node != root OR similarity IS NOT NULL"))
 
 
 def _circle_members(vectors: DataFrame, keep: Keep) -> DataFrame:
@@ -85,6 +89,7 @@ def _connect(tile: pa.Table, threshold: float) -> pa.Table:
     # The similarity o / (a + b - o) reaches t where the overlap o reaches (a + b) t / (1 + t).
     needed = total * (threshold - TOLERANCE) / (1 + threshold)
 
+    partners, similarities = np.zeros(len(nodes), np.int64), np.zeros(len(nodes))
     probes = np.flatnonzero(tile["probe"].to_numpy())
     for probe in probes[np.argsort(-shared[probes] / total[probes])]:
         possible = np.minimum(shared, shared[probe]) >= needed + needed[probe]
@@ -92,14 +97,37 @@ def _connect(tile: pa.Table, threshold: float) -> pa.Table:
         if len(others) > max(RARE_SHARE * len(nodes), 1 / RARE_SHARE) and nodes[probe] != pivots[probe]:
             others = others[overlaps.at_most(probe)[others] >= needed[others] + needed[probe]]
         others = others[((bands[others] == bands[probe]) & (bands[probe] != NO_BAND)).any(axis=1)]
-        if len(others):
-            similar = others[overlaps.between(probe, others) >= needed[others] + needed[probe]]
+        if not len(others):
+            continue
+        overlap = overlaps.between(probe, others)
+        reached = overlap >= needed[others] + needed[probe]
+        if reached.any():
+            similar, overlap = others[reached], overlap[reached]
             groups[np.isin(groups, groups[similar])] = groups[probe]
+            _note_partners(partners, similarities, probe, similar, overlap / (total[similar] + total[probe] - overlap))
 
     roots = np.full(len(nodes), np.iinfo(np.int64).max)
     np.minimum.at(roots, groups, nodes)
     with_pivot = np.isin(groups, groups[nodes == pivots])
-    return pa.table({"pivot": pivots, "node": nodes, "root": roots[groups], "with_pivot": with_pivot})
+    unlinked = similarities == 0
+    return pa.table(
+        {
+            "pivot": pivots,
+            "node": nodes,
+            "root": roots[groups],
+            "with_pivot": with_pivot,
+            "linked_id": tile["first_id"].take(pa.array(partners, mask=unlinked)),
+            "similarity": pa.array(np.minimum(similarities, 1), mask=unlinked),
+        }
+    )
+
+
+def _note_partners(partners: np.ndarray, best: np.ndarray, probe: int, similar: np.ndarray, found: np.ndarray) -> None:
+    """Let both ends of each verified pair keep the most similar partner that they have met."""
+    closer = found > best[similar]
+    partners[similar[closer]], best[similar[closer]] = probe, found[closer]
+    if found.max() > best[probe]:
+        partners[probe], best[probe] = similar[found.argmax()], found.max()
 
 
 class _Overlaps:

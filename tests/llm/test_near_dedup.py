@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from math import log
+from operator import truediv
 
 import numpy as np
 import pytest
@@ -12,8 +13,8 @@ from railtally.llm.weighted_minhash import weighted_samples
 from tests.llm.support import assert_untouched, documents, edited, prose, stored_rows, tuples, with_clashing_columns
 
 
-def by_brute_force(rows, threshold=0.8):
-    """(doc_id, class_id, class_size) from the weighted Jaccard similarity of all pairs."""
+def plain_weighing(rows):
+    """A function from two of the rows' texts to the weight of their overlap and of their union."""
     counts = {}
     for text in {text or "" for _, text in rows}:
         words = text.lower().encode().split()
@@ -21,12 +22,39 @@ def by_brute_force(rows, threshold=0.8):
     frequencies = Counter(shingle for shingles in counts.values() for shingle in shingles)
     idf = {shingle: log(2 + log((1 + len(counts)) / (1 + frequency))) for shingle, frequency in frequencies.items()}
     totals = {text: sum(idf[shingle] * count for shingle, count in counts[text].items()) for text in counts}
-    classes = {text: text for text in counts}
-    for one, other in combinations(counts, 2):
-        overlap = sum(
-            idf[key] * min(counts[one][key], counts[other][key]) for key in counts[one].keys() & counts[other].keys()
-        )
-        if classes[one] != classes[other] and overlap >= threshold * (totals[one] + totals[other] - overlap):
+
+    def weigh(one, other):
+        common = counts[one].keys() & counts[other].keys()
+        overlap = sum(idf[key] * min(counts[one][key], counts[other][key]) for key in common)
+        return overlap, totals[one] + totals[other] - overlap
+
+    return weigh
+
+
+def assert_links_are_true(found):
+    """Each link stays in its class and states its pair's similarity, and only rows with nothing to name lack one."""
+    weigh, members = plain_weighing([(row.doc_id, row.text) for row in found]), defaultdict(set)
+    for row in found:
+        members[row.class_id, row.class_size].add((row.doc_id, row.text or ""))
+    for row in found:
+        own, fellows = row.text or "", members[row.class_id, row.class_size]
+        first = min({doc_id for doc_id, text in fellows if text == own} - {None}, default=None)
+        others = [(doc_id, text) for doc_id, text in fellows if text != own]
+        if first != row.doc_id:
+            assert (row.linked_id, row.similarity) == (first, 1)
+        elif others:
+            named = [truediv(*weigh(own, text)) for doc_id, text in others if doc_id == row.linked_id]
+            assert pytest.approx(row.similarity) in named and 0.8 - 1e-6 < row.similarity <= 1
+        else:
+            assert (row.linked_id, row.similarity) == (None, None)
+
+
+def by_brute_force(rows, threshold=0.8):
+    """(doc_id, class_id, class_size) from the weighted Jaccard similarity of all pairs."""
+    weigh, classes = plain_weighing(rows), {text or "": text or "" for _, text in rows}
+    for one, other in combinations(list(classes), 2):
+        overlap, union = weigh(one, other)
+        if classes[one] != classes[other] and overlap >= threshold * union:
             classes = {text: classes[one] if name == classes[other] else name for text, name in classes.items()}
     members = defaultdict(list)
     for doc_id, text in rows:
@@ -61,8 +89,9 @@ def test_a_family_around_the_threshold_is_classed_as_by_brute_force(spark, slice
     rows = list(enumerate(texts + [prose(seed, 12) for seed in range(2, 60)]))
     expected = by_brute_force(rows)
     assert 5 < len({class_id for doc_id, class_id, _ in expected if doc_id <= 90}) < 60
-    found = mark_near_duplicates(documents(spark, rows), Similarity(slice_shingles=slice_shingles))
-    assert classes_of(found.collect()) == expected
+    found = mark_near_duplicates(documents(spark, rows), Similarity(slice_shingles=slice_shingles)).collect()
+    assert classes_of(found) == expected
+    assert_links_are_true(found)
 
 
 @pytest.mark.parametrize("slice_shingles", [500_000, 40_000])
@@ -71,8 +100,9 @@ def test_texts_that_fill_in_one_template_are_classed_as_by_brute_force(spark, sl
     rows = [(n, " ".join([prose(1, 150), *chance.choices("abcd", k=chance.randint(6, 16))])) for n in range(200)]
     expected = by_brute_force(rows)
     assert 20 < len({class_id for _, class_id, _ in expected}) < 180
-    found = mark_near_duplicates(documents(spark, rows), Similarity(slice_shingles=slice_shingles))
-    assert classes_of(found.collect()) == expected
+    found = mark_near_duplicates(documents(spark, rows), Similarity(slice_shingles=slice_shingles)).collect()
+    assert classes_of(found) == expected
+    assert_links_are_true(found)
 
 
 def test_the_prefix_filter_alone_loses_no_link(spark, monkeypatch):
@@ -134,10 +164,12 @@ ODD_ROWS = [
 
 
 def test_odd_rows(spark):
-    found = mark_near_duplicates(with_clashing_columns(documents(spark, ODD_ROWS), "Class_Id", "node")).collect()
+    docs = with_clashing_columns(documents(spark, ODD_ROWS), "Class_Id", "node", "link", "first_id", "Similarity")
+    found = mark_near_duplicates(docs).collect()
     assert classes_of(found) == by_brute_force(ODD_ROWS)
     assert {(3, 1, 3), (5, 4, 2), (6, 6, 1), (None, 7, 2), (None, None, 1), (9, 8, 2)} <= classes_of(found).keys()
     assert_untouched(found)
+    assert_links_are_true(found)
 
 
 def test_one_row_of_each_class_stays(spark):
