@@ -3,6 +3,9 @@
 A language is the frequencies of the character n-grams in its words, counted over all labelled texts and hashed
 into a table of fixed size. These give each word a likelihood in each language, from which `language_mixture`
 infers a text's languages and their proportions. Counting shuffles only each task's totals, and predicting nothing.
+
+A long text is read in portions that end between words, and its equal words are fitted once, with their number.
+So a task's arrays grow with such a text's vocabulary and its longest word, not with its length.
 """
 
 import unicodedata
@@ -13,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +38,7 @@ BORROWING = 0.01
 # A block's bytes times the number of languages, which is what a task's arrays grow with.
 BLOCK_CELLS = 1 << 20
 
+_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}]")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _VERDICT = "struct<lang_pred string, score double, languages array<struct<lang string, share double>>>"
 
@@ -68,6 +73,29 @@ class Spelling:
             yield (hashes >> (32 - bits)).astype(np.intp)
 
 
+def _blocks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive texts of about `size` bytes together. A longer text is a block of its own."""
+    for block in (texts[rows] for rows in block_slices(texts, size)):
+        yield from [block[:-1], block[-1:]] if len(block) > 1 and _ends_long(block, size) else [block]
+
+
+def _ends_long(block: pa.Array, size: int) -> bool:
+    return pc.binary_length(block[-1]).as_py() > size
+
+
+def _portions(block: pa.Array, size: int) -> Iterator[Spelling]:
+    """The words of one of the `_blocks`: all at once, or for a long text about `size` characters at a time."""
+    if not _ends_long(block, size):
+        yield Spelling(block)
+        return
+    # The lower case of a letter can depend on what follows it.
+    text, start = block[0].as_py().lower(), 0
+    while gap := _BETWEEN_WORDS.search(text, start + size):
+        yield Spelling(pa.array([text[start : gap.start()]]))
+        start = gap.start()
+    yield Spelling(pa.array([text[start:]]))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The languages, the one with the most text first, and the log-probability of each bucket in each."""
@@ -77,25 +105,37 @@ class LanguageModel:
     bits: int
 
     def evidence(self, words: Spelling) -> Evidence:
-        """The likelihoods of the words, for the texts that have any."""
+        """The likelihoods of the words."""
         buckets = list(words.ngrams(self.bits))
         by_character = (sum(table.take(ngrams) for ngrams in buckets) for table in self.log_probabilities)
         logs = np.array([np.add.reduceat(characters, words.starts) for characters in by_character], np.float64)
         likelihoods = np.maximum(np.exp((logs - logs.max(axis=0)) / OVERLAP), BORROWING)
-        return Evidence(likelihoods, words.counts[words.counts > 0])
+        return Evidence(likelihoods, words.counts, np.ones(len(words.starts)))
 
     def verdicts(self, texts: pa.Array, penalty: float) -> pa.StructArray:
-        words, names = Spelling(texts), pa.array([*self.languages, UNDETERMINED])
-        shares, scores = np.zeros((2, len(texts), len(names)))
-        if self.languages and words.counts.any():
-            mixtures = infer_mixtures(self.evidence(words), penalty)
-            scores[words.counts > 0, :-1], shares[words.counts > 0, :-1] = mixtures.unrestricted.T, mixtures.selected.T
+        return pa.concat_arrays([self._judged(evidence, penalty) for evidence in self._evidence_by_block(texts)])
+
+    def _evidence_by_block(self, texts: pa.Array) -> Iterator[Evidence]:
+        if not self.languages:
+            yield Evidence(np.zeros((0, 0)), np.zeros(len(texts), np.int64), np.zeros(0))
+            return
+        size = BLOCK_CELLS // max(len(self.languages), 2)
+        for block in _blocks(texts, size):
+            portions = map(self.evidence, _portions(block, size))
+            yield Evidence.condensed(portions, len(self.languages)) if _ends_long(block, size) else next(portions)
+
+    def _judged(self, evidence: Evidence, penalty: float) -> pa.StructArray:
+        names, worded = pa.array([*self.languages, UNDETERMINED]), evidence.sizes > 0
+        shares, scores = np.zeros((2, len(worded), len(names)))
+        if worded.any():
+            mixtures = infer_mixtures(evidence._replace(sizes=evidence.sizes[worded]), penalty)
+            scores[worded, :-1], shares[worded, :-1] = mixtures.unrestricted.T, mixtures.selected.T
         best = np.where(shares.any(axis=1), shares.argmax(axis=1), len(self.languages))
         text, language = np.nonzero(shares)
         order = np.lexsort((-shares[text, language], text))
         entries = pa.StructArray.from_arrays([names.take(language), shares[text, language]], ["lang", "share"])
         listed = pa.ListArray.from_arrays(bounds_of(np.count_nonzero(shares, axis=1)), entries.take(order))
-        score = scores[np.arange(len(texts)), best].clip(0, 1)
+        score = scores[np.arange(len(best)), best].clip(0, 1)
         return pa.StructArray.from_arrays([names.take(best), score, listed], ["lang_pred", "score", "languages"])
 
 
@@ -112,12 +152,12 @@ def fit_languages(docs: DataFrame, bits: int = 17, max_languages: int = 256) ->
         raise ValueError(f"The column lang has more than {max_languages} values")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(1 << bits, np.int64))
+        totals, size = defaultdict(lambda: np.zeros(1 << bits, np.int64)), BLOCK_CELLS // 2
         for batch in batches:
             for name in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], name))
-                for rows in block_slices(texts, BLOCK_CELLS // 2):
-                    for buckets in Spelling(texts[rows]).ngrams(bits):
+                for words in (words for block in _blocks(texts, size) for words in _portions(block, size)):
+                    for buckets in words.ngrams(bits):
                         totals[name] += np.bincount(buckets, minlength=1 << bits)
         for name, seen in totals.items():
             yield pa.record_batch({"cell": (names.index(name) << bits) + np.flatnonzero(seen), "seen": seen[seen > 0]})
@@ -143,11 +183,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     model knows none. Repeated rows get the same verdict, and no rows give no rows.
     """
     shared = with_workers(docs.sparkSession).sparkContext.broadcast(model)
-    block_bytes = BLOCK_CELLS // max(len(model.languages), 2)
 
     def judge(texts: pa.Array) -> pa.Array:
-        blocks = (texts[rows] for rows in block_slices(texts, block_bytes))
-        return pa.concat_arrays([shared.value.verdicts(block, penalty) for block in blocks])
+        return shared.value.verdicts(texts, penalty)
 
     rows = aside(docs, verdict=F.arrow_udf(judge, _VERDICT)(whole_text()))
     return restored(rows, docs, lang_pred="verdict.lang_pred", score="verdict.score", languages="verdict.languages")

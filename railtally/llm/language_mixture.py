@@ -5,6 +5,8 @@ the proportions that make the words likeliest. All texts are fitted together, bu
 result never depends on the other texts. Arrays have a row per language, and a column per word or per text.
 """
 
+from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,17 +19,35 @@ MAX_STEPS = 100
 
 
 class Evidence(NamedTuple):
-    """The likelihood of each word in each language, up to a factor per word, and each text's number of words."""
+    """The likelihood of each word in each language, up to a factor per word, and each text's number of them.
+
+    A word is listed once for its number of `repeats`.
+    """
 
     likelihoods: np.ndarray
     sizes: np.ndarray
+    repeats: np.ndarray
+
+    @classmethod
+    def condensed(cls, portions: Iterable["Evidence"], languages: int) -> "Evidence":
+        """The portions of one text together, with words of equal likelihoods listed once. No fit changes by it."""
+        counts = Counter()
+        for portion in portions:
+            for word, repeats in zip(portion.likelihoods.T, portion.repeats.tolist()):
+                counts[word.tobytes()] += repeats
+        likelihoods = np.frombuffer(b"".join(counts)).reshape(len(counts), languages).T.copy()
+        return cls(likelihoods, np.array([len(counts)]), np.fromiter(counts.values(), np.float64))
+
+    def lengths(self) -> np.ndarray:
+        """Each text's number of words, repeats included."""
+        return self.per_text(self.repeats)
 
     def of(self, texts: np.ndarray) -> "Evidence":
         """The words of some of the texts, given in ascending order."""
         if len(texts) == len(self.sizes):
             return self
         words = ranges(bounds_of(self.sizes)[texts], self.sizes[texts])
-        return Evidence(self.likelihoods.take(words, axis=1), self.sizes[texts])
+        return Evidence(self.likelihoods.take(words, axis=1), self.sizes[texts], self.repeats[words])
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds_of(self.sizes)[:-1], axis=-1)
@@ -38,10 +58,10 @@ class Evidence(NamedTuple):
 
     def pull(self, proportions: np.ndarray) -> np.ndarray:
         """The factor by which a step changes each proportion. More of a language helps only if this exceeds 1."""
-        return self.per_text(self.likelihoods / self.under(proportions)) / self.sizes
+        return self.per_text(self.likelihoods * (self.repeats / self.under(proportions))) / self.lengths()
 
     def log_likelihood(self, proportions: np.ndarray) -> np.ndarray:
-        return self.per_text(np.log(self.under(proportions)))
+        return self.per_text(self.repeats * np.log(self.under(proportions)))
 
 
 class Mixtures(NamedTuple):
@@ -83,6 +103,6 @@ def infer_mixtures(evidence: Evidence, penalty: float) -> Mixtures:
         start[candidate[tried], np.arange(len(tried))] = 0.5
         widened = fitted(words, start)
         gain = words.log_likelihood(widened) - words.log_likelihood(current)
-        selected[:, tried] = np.where(gain > penalty * np.log1p(words.sizes), widened, current)
+        selected[:, tried] = np.where(gain > penalty * np.log1p(words.lengths()), widened, current)
         pull[:, tried] = words.pull(selected[:, tried])
     return Mixtures(unrestricted, selected)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 from math import log
@@ -72,7 +73,7 @@ def test_the_selected_mixture_has_the_best_penalised_likelihood(shares):
     grid = np.array([(a, b, 100 - a - b) for a, b in product(range(101), repeat=2) if a + b <= 100]) / 100
     fits = np.log(grid @ likelihoods).sum(axis=1)
     penalised = fits - 2 * log(301) * np.count_nonzero(grid, axis=1)
-    mixtures = infer_mixtures(Evidence(likelihoods, np.array([300])), penalty=2)
+    mixtures = infer_mixtures(Evidence(likelihoods, np.array([300]), np.ones(300)), penalty=2)
     assert mixtures.unrestricted[:, 0] == pytest.approx(grid[fits.argmax()], abs=0.015)
     assert mixtures.selected[:, 0] == pytest.approx(grid[penalised.argmax()], abs=0.015)
     assert ((mixtures.selected[:, 0] > 0) == (grid[penalised.argmax()] > 0)).all()
@@ -92,6 +93,36 @@ def test_a_verdict_does_not_depend_on_the_other_texts(model):
     assert verdicts(model, *texts) == [verdicts(model, text)[0] for text in texts]
 
 
+def test_a_text_gets_the_same_verdict_in_portions_as_whole(model, monkeypatch):
+    mixed = f"{written('ee', 300)} ΟΔΟΣ.Α {written('cc', 500).upper()} {written('dd', 200)}"
+    texts = ["ten", mixed, "", mixed.replace(" ", "。"), "kalo" * 300, "12 " * 300, written("bb", 3)]
+    whole = verdicts(model, *texts)
+    monkeypatch.setattr(language_id, "BLOCK_CELLS", 200)
+    for found, expected in zip(verdicts(model, *texts), whole, strict=True):
+        languages = [{**entry, "share": pytest.approx(entry["share"])} for entry in expected["languages"]]
+        assert found == {**expected, "score": pytest.approx(expected["score"]), "languages": languages}
+    assert [len(verdict["languages"]) for verdict in whole] == [1, 3, 0, 3, 1, 0, 1]
+
+
+def test_a_long_text_teaches_the_same_as_its_lines(spark):
+    lines = [written("ee", 1000, seed) for seed in range(200)]
+    whole = fit_languages(labelled(spark, [("ee", "\n".join(lines))]))
+    by_line = fit_languages(labelled(spark, [("ee", line) for line in lines]))
+    assert np.array_equal(whole.log_probabilities, by_line.log_probabilities)
+
+
+def test_a_long_text_needs_little_more_memory_than_itself(model):
+    text = f"{written('aa', 3000)} {written('bb', 1000)} " * 500
+    tracemalloc.start()
+    try:
+        (verdict,) = verdicts(model, text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [entry["share"] for entry in verdict["languages"]] == pytest.approx([0.75, 0.25], abs=0.03)
+    assert peak < 20 * len(text)
+
+
 def test_odd_rows_get_the_stated_verdicts(spark, model):
     long = f"{written('aa', 60_000)} {written('cc', 90_000)}"
     texts = {1: None, 2: "", 3: "12 ! \u0301😀", 4: "한글", 5: written("dd", 4).upper(), 6: long}
