@@ -45,3 +45,40 @@ SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN record_type = 'revisit' THEN owner END AS refers_to
 FROM measured
 """
+
+EMBEDDING_CLUSTERS = """
+WITH RECURSIVE points AS MATERIALIZED (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids AS (
+    SELECT 0 AS moves, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster, point AS centroid
+    FROM points
+    QUALIFY cluster < 40
+    UNION ALL (
+        WITH members AS (
+            SELECT cluster, point, list_sum([(point[i] - centroid[i]) ** 2 FOR i IN range(1, 65)]) AS distance
+            FROM points, centroids
+            QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+        ), components AS (
+            SELECT cluster, axis, floor(sum(point[axis]) / count(*))::BIGINT AS component
+            FROM members, range(1, 65) AS axes(axis)
+            GROUP BY cluster, axis
+        ), means AS (
+            SELECT cluster, list(component ORDER BY axis) AS mean FROM components GROUP BY cluster
+        )
+        SELECT moves + 1, cluster, coalesce(mean, centroid)
+        FROM centroids LEFT JOIN means USING (cluster)
+        WHERE moves < 5
+    )
+), assigned AS (
+    SELECT vec_id, cluster, centroid,
+           list_sum([(point[i] - centroid[i]) ** 2 FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM points, centroids
+    WHERE moves = 5
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned
+"""

@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from railtally.llm import jobs
+from railtally.llm import definitions, jobs
 from railtally.llm.clustering import RESULT_TYPES, cluster_vectors
 from railtally.llm.ptolemy import CentroidSearch, pivot_distances, spread_pivots
-from tests.llm.support import assert_untouched, stored_rows, table_of, tuples, with_clashing_columns
+from tests.llm.support import assert_equals_sql, assert_untouched, stored_rows, table_of, tuples, with_clashing_columns
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
@@ -104,3 +104,8 @@ def test_a_vector_too_long_for_exact_distances_is_an_error(spark):
 def test_the_job_equals_plain_rounds(spark, sample_dir):
     expected, _ = plain_clusters(stored_rows(sample_dir, "embeddings", "vec_id", "embedding"), 64, 40, seed=2)
     assert_same(jobs.embedding_clusters(spark, sample_dir).collect(), expected)
+
+
+def test_the_job_equals_its_sql(spark, sample_dir):
+    found = jobs.embedding_clusters(spark, sample_dir)
+    assert_equals_sql(found, sample_dir, "embeddings", definitions.EMBEDDING_CLUSTERS)
