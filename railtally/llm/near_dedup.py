@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from railtally.llm.blocks import block_slices, bounds_of
 from railtally.llm.frames import per_document, restored, salted_join, set_aside
 from railtally.llm.near_links import NO_BAND, TOLERANCE, similar_links
-from railtally.llm.runtime import Keep, kept, working_tables
+from railtally.llm.runtime import Keep, kept, release_leftovers, working_tables
 from railtally.llm.shingle_weights import Shingles, inverse_frequency, packed_rows, shared_shingles
 from railtally.llm.weighted_minhash import band_keys, weighted_samples
 from railtally.operators.components import least_members
@@ -122,6 +122,7 @@ def _weighted_texts(rows: DataFrame, similarity: Similarity, keep: Keep) -> tupl
         answers = keep_briefly(shared_shingles(texts, similarity.shingle_words, buckets))
 
         def weigh(block: pa.Table, its_answers: pa.Table) -> pa.Table:
+            release_leftovers()
             shingles = Shingles.of(block["text"].combine_chunks(), similarity.shingle_words)
             frequencies = shingles.frequencies(its_answers, buckets)[shingles.kinds]
             return _vectors(block, shingles, frequencies, corpus_size, similarity)
@@ -132,6 +133,7 @@ def _weighted_texts(rows: DataFrame, similarity: Similarity, keep: Keep) -> tupl
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_leftovers()
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         for rows in block_slices(batch["text"]):

@@ -1,10 +1,13 @@
 """Keeping what lies between the steps of a corpus operator."""
 
+import ctypes
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
+from contextlib import contextmanager, suppress
+from functools import lru_cache, partial
 from uuid import uuid4
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.sources import files
@@ -27,6 +30,22 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
         yield partial(_written, folder)
 
 
+def release_leftovers() -> None:
+    """Within a task, give back the memory that earlier tasks of its worker have freed. Only the first call acts.
+
+    Spark reuses its Python workers, and their allocators hold on to what the hungriest step so far has needed.
+    """
+    _release(TaskContext.get().taskAttemptId())
+
+
+@lru_cache(maxsize=1)
+def _release(_task: int) -> None:
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def _written(folder: str, rows: DataFrame) -> DataFrame:
     """Nothing needs the shuffle files behind a table once it is written, so Spark may free them at once."""
     spark, path = rows.sparkSession, f"{folder}/{uuid4().hex}"

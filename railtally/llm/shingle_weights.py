@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from railtally.llm.blocks import Words, bounds_of, owners_of, paired, ranges, run_starts, sliding
+from railtally.llm.runtime import release_leftovers
 
 # A shingle is known by its bucket and this many bytes of its hash. As buckets stay the same size, about
 # one shingle in 500 million is taken for another, however large the corpus.
@@ -74,6 +75,7 @@ def shared_shingles(texts: DataFrame, shingle_words: int, buckets: int) -> DataF
 
 
 def _tally(shingle_words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_leftovers()
     for batch in batches:
         blocks = batch["block"].to_numpy()
         for first, end in pairwise([*run_starts(blocks), len(blocks)]):

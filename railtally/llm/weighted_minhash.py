@@ -42,10 +42,16 @@ def band_keys(elements: np.ndarray, levels: np.ndarray, bands: int) -> np.ndarra
 
 
 @lru_cache(maxsize=1)
-def _variates(samples: int) -> tuple[np.ndarray, ...]:
+def _variates(samples: int) -> np.ndarray:
     """Tables of r ~ Gamma(2), of ln c with c ~ Gamma(2), and of β ~ Uniform(0, 1), the same on every machine."""
-    cells = mixed(np.arange(samples << TABLE_BITS, dtype=np.uint64)).reshape(-1, samples)
+    tables = np.empty((3, samples << TABLE_BITS), np.float32)
+    for start in range(0, samples << TABLE_BITS, 1 << TABLE_BITS):
+        stop = start + (1 << TABLE_BITS)
+        tables[:, start:stop] = _variates_of(mixed(np.arange(start, stop, dtype=np.uint64)))
+    return tables.reshape(3, -1, samples)
 
+
+def _variates_of(cells: np.ndarray) -> tuple[np.ndarray, ...]:
     def uniform(stream: int) -> np.ndarray:
         return ((paired(cells, np.uint64(stream)) >> 12) + 0.5) / 2.0**52
 
