@@ -2,6 +2,6 @@
 
 Counts can arrive months late and none may be dropped, so no job has a watermark. Where an answer depends on one
 key alone, that key's state lies in Spark's state store and a batch writes only the answers that it touches
-(`running_totals`). The other jobs upsert each micro-batch into stores under its batch id. Either way a batch that
+(`running_totals`). Delivered files replace whole months in a store, under their batch's id. Either way a batch that
 is replayed after a stop counts once, and results don't depend on the order of arrival.
 """
