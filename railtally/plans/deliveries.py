@@ -63,7 +63,9 @@ def ridership_normalize(
     outputs = Outputs(spark, output_dir, Scope(files.select(*MONTH), **extent))
     counts, _ = side_by_side(
         spark,
-        lambda: outputs.write("hourly_counts.parquet", outputs.clustered(inputs.delivered_counts(tables, files))),
+        lambda: outputs.write(
+            "hourly_counts.parquet", outputs.clustered(inputs.delivered_counts(tables, files)), gathered=True
+        ),
         lambda: outputs.write("unusable_files.json", normalize.unusable_files(files)),
     )
     outputs.write("daily_summary.csv", summaries.daily_summary(rollups.line_days(counts)), ["service_date"])

@@ -287,7 +287,7 @@ def _write_counts(outputs: Outputs, counts: DataFrame) -> tuple[DataFrame, DataF
     The riders of all months are added up during the write. Only if that sum comes near the limit can any one
     month exceed it, and only then are the months looked at.
     """
-    write = partial(outputs.write, "hourly_counts.parquet")
+    write = partial(outputs.write, "hourly_counts.parquet", gathered=True)
     written, seen = measured(write, outputs.clustered(counts), riders=F.sum(F.col("riders").cast("double")))
     failed, any_failed = outputs.scope.months.limit(0), False
     if (seen["riders"] or 0) > GREATEST_TOTAL / 2:
