@@ -55,9 +55,12 @@ class Report(NamedTuple):
         return charts.chart_series(self.station_summary, self.hourly_summary, weekdays, self.day_context)
 
 
-def write_summaries(outputs: Outputs, tables: Mapping[str, DataFrame], gathered: bool = False) -> list[DataFrame]:
-    """Write each summary as CSV, and return them as read back."""
-    writes = [partial(outputs.write, f"{name}.csv", rows, [ORDERS[name]], gathered) for name, rows in tables.items()]
+def write_summaries(
+    outputs: Outputs, tables: Mapping[str, DataFrame], gathered: bool = False, read_back: bool = True
+) -> list[DataFrame | None]:
+    """Write each summary as CSV, and with `read_back` return them as they were written."""
+    write = outputs.write if read_back else outputs.publish
+    writes = [partial(write, f"{name}.csv", rows, [ORDERS[name]], gathered) for name, rows in tables.items()]
     return side_by_side(outputs.spark, *writes)
 
 
@@ -66,9 +69,9 @@ def write_report(outputs: Outputs, report: Report, findings: Mapping[str, DataFr
     data, contexts, *details = report
     written, _, _ = side_by_side(
         outputs.spark,
-        partial(outputs.write, "report_data.json", data),
+        lambda: checkpointed(outputs.write("report_data.json", data)),
         lambda: outputs.write_files({"external_context.json": context_documents(contexts, findings)}),
-        partial(write_summaries, outputs, dict(zip(Report._fields[2:], details))),
+        partial(write_summaries, outputs, dict(zip(Report._fields[2:], details)), read_back=False),
     )
     return report._replace(report_data=written)
 
@@ -97,7 +100,7 @@ def render(outputs: Outputs, report: Report, digests: DataFrame) -> None:
         spark,
         narrate,
         lambda: checkpointed(chart_images.marks(report.chart_points())),
-        lambda: outputs.write("writer_brief.json", prose.writer_brief(data, report.external_context)),
+        lambda: outputs.publish("writer_brief.json", prose.writer_brief(data, report.external_context)),
     )
 
     def draw() -> None:
@@ -105,8 +108,8 @@ def render(outputs: Outputs, report: Report, digests: DataFrame) -> None:
         outputs.write_files({"charts": chart_images.chart_files(marks, digests), "pages": page_files})
 
     narratives = narrated.select(*MONTH, *NARRATIVE_SECTIONS)
-    side_by_side(spark, draw, partial(outputs.write, "report_narrative.json", narratives))
-    outputs.write(EDITIONS, digests)
+    side_by_side(spark, draw, partial(outputs.publish, "report_narrative.json", narratives))
+    outputs.publish(EDITIONS, digests)
 
 
 def refresh(
@@ -130,7 +133,7 @@ def refresh(
         if ledger.periods:
             # Whatever their figures are by then, a run after a stop must not take these months for finished.
             outdated = actions.where(due & (F.col("action") != editions.ADDED))
-            changed.write(EDITIONS, outdated.select(*MONTH, F.lit(None).cast("string").alias("digest")))
+            changed.publish(EDITIONS, outdated.select(*MONTH, F.lit(None).cast("string").alias("digest")))
         findings = {name: rows.join(changed.scope.months, MONTH, "left_semi") for name, rows in findings.items()}
         report = write_report(changed, report.of_months(changed.scope.months), findings)
         render(changed, report, actions.where(due).select(*MONTH, "digest").dropna())

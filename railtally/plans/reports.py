@@ -223,7 +223,8 @@ def _written_report(tables: Tables, output_dir: str | None, from_summaries: bool
     outputs = Outputs(tables.spark, output_dir, digests)
     if not from_summaries:
         report, written = publication.write_report(outputs, report, findings), Tables(tables.spark, outputs.folder)
-        report = report._replace(external_context=written.within(outputs.scope.periods).read("external_context"))
+        contexts = written.within(outputs.scope.periods).read("external_context")
+        report = report._replace(external_context=checkpointed(contexts))
     return outputs, report, digests
 
 

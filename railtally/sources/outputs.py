@@ -85,6 +85,16 @@ class Outputs:
         written = table.read(rows).where(table.may_hold(self.scope))
         return (self._processed(written) if shares_periods else written).select(*rows.columns)
 
+    def publish(self, name: str, rows: DataFrame, order: Sequence[str] = (), gathered: bool = False) -> None:
+        """Like `write`, for rows that aren't needed back. This saves listing all folders of the table."""
+        table = self.table(name)
+        if table.periods and self._months is None:
+            rows = checkpointed(rows)
+            self.over(rows).publish(name, rows, order, gathered)
+        else:
+            is_rerun = table.periods and table.shares_periods(self.scope)
+            table.write(rows, order, gathered, self.scope if is_rerun else None)
+
     def write_files(self, tables: Mapping[str, Documents]) -> None:
         """Give each document a file of its own. A processed month that has none any more loses its content."""
         is_rerun = any(self.periods(name) for name in tables)

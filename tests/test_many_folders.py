@@ -4,7 +4,28 @@ from collections import Counter
 
 import pytest
 
+from railtally.plans import reports
 from railtally.sources.outputs import Outputs
+from railtally.sources.published import PublishedTable
+from tests.support import count_row, station_rows, write_tables
+
+
+@pytest.fixture
+def listed_tables(monkeypatch):
+    """The names of the published tables whose folders have been listed for reading."""
+    names, read = [], PublishedTable.read
+
+    def noting(table, like):
+        names.append(table.path.rpartition("/")[2])
+        return read(table, like)
+
+    monkeypatch.setattr(PublishedTable, "read", noting)
+    return names
+
+
+@pytest.fixture
+def one_month(tmp_path):
+    return write_tables(tmp_path / "tables", hourly_counts=[count_row("2024-03-04", 10)], stations=station_rows("A"))
 
 
 def files_per_folder(table):
@@ -30,3 +51,9 @@ def test_more_lines_make_wider_ranges_and_a_rerun_keeps_them(spark, tmp_path, st
     assert set(tmp_path.glob("table.csv/*/*")) == folders
     rows = Outputs(spark, tmp_path).table("table.csv").read(months).collect()
     assert Counter(row.value for row in rows) == {"old": 99, "new": 1}
+
+
+def test_pages_list_no_table_that_they_only_write(spark, tmp_path, one_month, listed_tables):
+    (page,) = reports.report_pages(spark, one_month, tmp_path / "out").collect()
+    assert (page.total_ridership, page.chart_points) == (10, 27)
+    assert listed_tables == ["report_data.json"]
