@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A task writes to all of its periods at once rather than sorting its rows by period first.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Listing a folder takes far less than starting a task, and Spark would start one for each folder of a table.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 # Settings that must be made before a session starts.

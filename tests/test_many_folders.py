@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
-from railtally.plans import reports
+from railtally.plans import quarantine, reports
 from railtally.sources.outputs import Outputs
 from railtally.sources.published import PublishedTable
-from tests.support import count_row, station_rows, write_tables
+from tests.support import count_row, spark_settings, station_rows, write_tables, write_texts
 
 
 @pytest.fixture
@@ -57,3 +57,28 @@ def test_pages_list_no_table_that_they_only_write(spark, tmp_path, one_month, li
     (page,) = reports.report_pages(spark, one_month, tmp_path / "out").collect()
     assert (page.total_ridership, page.chart_points) == (10, 27)
     assert listed_tables == ["report_data.json"]
+
+
+def test_the_sound_records_of_many_files_share_one_file_per_folder(spark, tmp_path):
+    text = "service_date,total_count\n2024-05-01,7\n"
+    write_texts(tmp_path, {f"daily_summary.csv/line_id={line}/period=2024-05/days.csv": text for line in range(128)})
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = quarantine.stored_csv_quarantine(spark, tmp_path, tmp_path / "out").collect()
+    assert sorted((row.line_id, row.outcome, row.total_count) for row in records) == [
+        (line, "loaded", 7) for line in range(128)
+    ]
+    assert files_per_folder(tmp_path / "out/daily_summary.parquet") == [1, 1]
+
+
+def test_listing_a_table_starts_no_task_per_folder(spark, tmp_path):
+    lines, context = range(0, 6400, 64), spark.sparkContext
+    write_texts(tmp_path, {f"t.csv/period=2024-05/lines={n}..{n + 63}/part-0.csv": f"line_id\n{n}\n" for n in lines})
+    like, tracker = spark.range(0).selectExpr("id AS line_id", "'' AS period"), context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        table = Outputs(spark, tmp_path).table("t.csv").read(like)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert table.count() == len(lines)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < len(lines) / 2
