@@ -195,7 +195,7 @@ def supplied_narrative_publish(
     valid, filed = supplied_narratives.accepted(judged), supplied_narratives.filed(judged)
     side_by_side(
         spark,
-        partial(outputs.over(filed).write, "rejected_narratives.json", supplied_narratives.rejections(filed)),
+        partial(outputs.over(filed).publish, "rejected_narratives.json", supplied_narratives.rejections(filed)),
         partial(publication.accepted_narratives(outputs).replace, valid.select(*MONTH), valid),
     )
     publication.render(outputs, report, digests)
@@ -218,7 +218,7 @@ def published_reports_refresh(
 
 def _written_report(tables: Tables, output_dir: str | None, from_summaries: bool) -> tuple[Outputs, Report, DataFrame]:
     """Pages always rest on the two written documents; those that no earlier run has left are written now."""
-    report, findings = (Report(*tables.read_all(*Report._fields)), {}) if from_summaries else derived_report(tables)
+    report, findings = (_stored_report(tables), {}) if from_summaries else derived_report(tables)
     digests = report.digests()
     outputs = Outputs(tables.spark, output_dir, digests)
     if not from_summaries:
@@ -228,6 +228,15 @@ def _written_report(tables: Tables, output_dir: str | None, from_summaries: bool
     return outputs, report, digests
 
 
+def _stored_report(tables: Tables) -> Report:
+    """The report that an earlier run wrote. Its many small files are parsed once, for all steps of a rendering."""
+
+    def parsed(name: str) -> DataFrame:
+        return checkpointed(tables.read(name))
+
+    return Report(*side_by_side(tables.spark, *[partial(parsed, name) for name in Report._fields]))
+
+
 def _external_context(tables: Tables, months: DataFrame) -> tuple[DataFrame, Findings]:
     weather_days, months = tables.optional("weather_days"), staged(months)
     files = delivered_files.chosen_files(tables.optional("ridership_files")).join(months, MONTH, "left_semi")

@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
-from railtally.plans import quarantine, reports
+from railtally.plans import publication, quarantine, reports
 from railtally.sources.outputs import Outputs
 from railtally.sources.published import PublishedTable
-from tests.support import count_row, spark_settings, station_rows, write_tables, write_texts
+from tests.support import Stopped, count_row, spark_settings, station_rows, stop_at, write_tables, write_texts
 
 
 @pytest.fixture
@@ -82,3 +82,22 @@ def test_listing_a_table_starts_no_task_per_folder(spark, tmp_path):
     assert table.count() == len(lines)
     stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < len(lines) / 2
+
+
+def files_left_to_render(monkeypatch, job, *arguments, **options):
+    """The files that every step of the job's rendering would have to open again."""
+    paths = []
+
+    def noting(_outputs, report, _digests):
+        paths.extend(path for table in report for path in table.inputFiles())
+        return True
+
+    with stop_at(monkeypatch, publication, "render", noting), pytest.raises(Stopped):
+        job(*arguments, **options)
+    return paths
+
+
+def test_publishing_narratives_parses_the_written_report_once(spark, tmp_path, monkeypatch, one_month):
+    job, out = reports.supplied_narrative_publish, tmp_path / "out"
+    assert files_left_to_render(monkeypatch, job, spark, one_month, out) == []
+    assert files_left_to_render(monkeypatch, job, spark, out, out, from_summaries=True) == []
