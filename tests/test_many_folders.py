@@ -3,7 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from railtally.operators import chart_images
 from railtally.plans import publication, quarantine, reports
 from railtally.sources.outputs import Outputs
 from railtally.sources.published import PublishedTable
@@ -101,3 +103,16 @@ def test_publishing_narratives_parses_the_written_report_once(spark, tmp_path, m
     job, out = reports.supplied_narrative_publish, tmp_path / "out"
     assert files_left_to_render(monkeypatch, job, spark, one_month, out) == []
     assert files_left_to_render(monkeypatch, job, spark, out, out, from_summaries=True) == []
+
+
+def test_charts_are_read_back_whole_without_their_paths_reaching_the_spark_driver(spark, tmp_path):
+    folder, mark = "charts/period=2024-05/lines=", "<g>솔빛</g>\n"
+    points = {(-1, "-64..-1"): 1, (1, "0..63"): 50_000, (2, "0..63"): 0, (11, "0..63"): 3, (64, "64..127"): 2}
+    names = {line: f"{folder}{lines}/line-{line}-hourly.svg" for line, lines in points}
+    write_texts(tmp_path, {names[line]: mark * count for (line, _), count in points.items()})
+    months = spark.range(1).selectExpr("explode(array(-1L, 1L, 2L, 64L, 999L)) AS line_id", "'2024-05' AS period")
+    lines = Outputs(spark, tmp_path, months).read_lines("charts")
+    assert [path for path in lines.inputFiles() if path.endswith(".svg")] == []
+    assert lines.agg(F.max(F.octet_length("text"))).first()[0] < 200_000
+    expected = [(line, "2024-05", "hourly", count, names[line]) for line, count in [(-1, 1), (1, 50_000), (64, 2)]]
+    assert sorted(chart_images.drawn(lines).collect()) == expected
