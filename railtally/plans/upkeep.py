@@ -12,7 +12,7 @@ from railtally.functions.dates import period_of
 from railtally.operators import delivered_files, event_quality, events, normalize, rollups, weather
 from railtally.parallel import side_by_side
 from railtally.sources.outputs import Outputs
-from railtally.sources.scratch import checkpointed
+from railtally.sources.scratch import checkpointed, staged
 from railtally.sources.store import Store, line_buckets
 from railtally.sources.tables import Tables
 from railtally.vocabulary import MONTH, STATION_DAY
@@ -30,7 +30,7 @@ def hourly_counts_replace_months(spark: SparkSession, data_dir: str, output_dir:
     _, months, delivered = side_by_side(
         spark,
         lambda: store.seed(tables.optional("hourly_counts").withColumn("period", period_of("service_date"))),
-        lambda: checkpointed(normalize.months_with_counts(records)),
+        lambda: staged(normalize.months_with_counts(records)),
         lambda: normalize.long_counts(records, tables.read("stations")).drop("file_id"),
     )
     before = store.read(store.parts_of(months)).groupBy(*MONTH).agg(F.sum("riders").alias("stored_riders"))

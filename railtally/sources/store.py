@@ -16,6 +16,7 @@ One job writes to a store at a time; any number may read it meanwhile.
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -30,6 +31,9 @@ from railtally.sources.scratch import checkpointed
 BUCKETS_SETTING = "spark.railtally.storeBuckets"
 DEFAULT_BUCKETS = 8
 
+# Up to this many buckets, scanning a table once for each costs less than sorting or shuffling all its rows.
+FEW_BUCKETS = 16
+
 
 def line_buckets(spark: SparkSession) -> int:
     """How many buckets a new large store gets."""
@@ -98,9 +102,19 @@ class Store:
         self.replace_parts(rows, self._versions())
 
     def seed(self, rows: DataFrame) -> None:
-        """Give a new store its first content; an existing one stays as it is."""
-        if not self.exists():
-            self.replace_parts(rows, [], "seed")
+        """Give a new store its first content; an existing one stays as it is. The rows may be read once per bucket.
+
+        A task with rows of more parts than it may keep files open for sorts them all on disk. The first content
+        spans all parts, so a task keeps one bucket of the files that it scans; with many buckets, rows are shuffled.
+        """
+        if self.exists():
+            return
+        buckets = self.buckets
+        if buckets > FEW_BUCKETS:
+            rows = self._by_part(rows)
+        elif buckets:
+            rows = reduce(DataFrame.union, [rows.where(_bucket(buckets) == bucket) for bucket in range(buckets)])
+        self.replace_parts(rows, [], "seed")
 
     def replace_parts(self, rows: DataFrame, parts: Iterable[str], load_id: str | None = None) -> None:
         """Make the rows the whole content of their parts. Any other of the given periods or parts becomes empty."""
@@ -145,7 +159,7 @@ class Store:
         if self.exists():
             merged = [function(name).alias(name) for name, function in combine.items()]
             rows = rows.unionByName(self.read(parts)).groupBy("period", *keys).agg(*merged)
-        self.replace_parts(rows.withColumn("part", self._part()).hint("rebalance", "part").drop("part"), parts, load_id)
+        self.replace_parts(self._by_part(rows), parts, load_id)
         return parts
 
     def parts_of(self, rows: DataFrame) -> list[str]:
@@ -166,6 +180,9 @@ class Store:
         buckets = self.buckets
         return F.concat_ws("/", "period", _bucket(buckets)) if buckets else F.col("period")
 
+    def _by_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", self._part()).hint("rebalance", "part").drop("part")
+
     def _parts_in(self, version: str, buckets: int) -> list[str]:
         periods = files.list_values(self.spark, f"{self.path}/version={version}", "period")
         if not buckets:

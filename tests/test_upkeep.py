@@ -1,5 +1,6 @@
 """Bringing the stores up to date is safe to repeat and safe to stop."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,17 @@ import pytest
 from railtally.plans import events, sql, upkeep
 from railtally.sources import files
 from railtally.sources.outputs import Outputs
+from railtally.sources.scratch import staged
 from railtally.sources.tables import Tables
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, count_row, stop_at, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    count_row,
+    spark_settings,
+    stop_at,
+    write_tables,
+)
 
 STORES = {
     "hourly_counts_replace_months": "hourly_counts.parquet",
@@ -53,3 +63,14 @@ def test_validating_the_written_calendars_again_changes_nothing(spark, awkward_d
     assert_same_rows(events.events_validate_repair(spark, tmp_path, tmp_path).collect(), first)
     written, given = (Tables(spark, folder).read("city_events") for folder in (tmp_path, awkward_dir))
     assert_same_rows(*[calendars.drop("end_date", "detail_url").collect() for calendars in (written, given)])
+
+
+@pytest.mark.parametrize("buckets", [4, 20])
+def test_no_task_writes_to_all_parts_of_a_new_store(spark, tmp_path, buckets):
+    rows = staged(spark.range(0, 400, 1, 1).selectExpr("id DIV 2 AS line_id", "concat('2024-0', id % 2 + 1) AS period"))
+    store = Outputs(spark, tmp_path).store("counts.parquet", buckets=buckets)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.seed(rows)
+    assert_same_rows(store.read().collect(), rows.collect())
+    parts_of_tasks = Counter(path.name.split("-")[1] for path in tmp_path.glob("**/part-*"))
+    assert parts_of_tasks.total() == 2 * buckets and max(parts_of_tasks.values()) <= buckets
