@@ -231,6 +231,7 @@ def _publish(tables: Tables, output_dir: str, delivered: DataFrame, with_texts:
     (figures, *details), contexts = side_by_side(spark, report_data, external_context)
     report = Report(figures, contexts, *details)
     if with_texts or publication.has_renderings(outputs):
+        report = report._replace(report_data=checkpointed(figures))
         publication.render(outputs, report, report.digests())
     return Published(_outcomes(delivered, sums.line_days, too_large), report)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtally.operators import chart_images
-from railtally.plans import publication, quarantine, reports
+from railtally.plans import monthly_report, publication, quarantine, reports
 from railtally.sources.outputs import Outputs
 from railtally.sources.published import PublishedTable
 from tests.support import Stopped, count_row, spark_settings, station_rows, stop_at, write_tables, write_texts
@@ -116,3 +116,13 @@ def test_charts_are_read_back_whole_without_their_paths_reaching_the_spark_drive
     assert lines.agg(F.max(F.octet_length("text"))).first()[0] < 200_000
     expected = [(line, "2024-05", "hourly", count, names[line]) for line, count in [(-1, 1), (1, 50_000), (64, 2)]]
     assert sorted(chart_images.drawn(lines).collect()) == expected
+
+
+def test_the_run_from_raw_files_parses_its_written_report_once(spark, tmp_path, monkeypatch, one_month):
+    delivered = {
+        "line_id=1/20240630.csv": "일자,역명,구분,8시\n20240603,A,승차,5\n",
+        "line_id=1/2024-06_weather.json": '{"daily": {"time": ["2024-06-03"], "precipitation_sum": [2.5]}}',
+    }
+    write_texts(tmp_path / "inbox", delivered)
+    job = monthly_report.end_to_end_report
+    assert files_left_to_render(monkeypatch, job, spark, tmp_path / "inbox", settings_dir=one_month) == []
