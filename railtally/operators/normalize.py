@@ -1,5 +1,7 @@
 """From the wide records of delivered files to long counts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from railtally.vocabulary import ALIGHTING, MONTH
 SLOT = ["line_id", "service_date", "station_name", "direction", "hour_of_day"]
 COUNT_COLUMNS = [*MONTH, "service_date", "station_name", "direction", "hour_of_day", "riders"]
 
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 def dated_records(files: DataFrame, rows: DataFrame, files_staged: bool = False) -> DataFrame:
     """The records of usable candidate files that are dated within their file's period, with the file's layout."""
@@ -26,13 +30,16 @@ def dated_records(files: DataFrame, rows: DataFrame, files_staged: bool = False)
     return records.where(month_of("service_date") == month_of("as_of_date"))
 
 
-def long_counts(records: DataFrame, stations: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
+def long_counts(
+    records: DataFrame, stations: DataFrame, spellings: DataFrame | None = None, arrange: Arrangement | None = None
+) -> DataFrame:
     """One row per record of `dated_records` and hour column: `COUNT_COLUMNS`, loaded_at and file_id.
 
     Nothing is merged or dropped. Counts of a file without a direction column are booked as alightings.
-    A `spelling_table` that covers the records saves resolving their names again.
+    A `spelling_table` that covers the records saves resolving their names again. `arrange` may move the records
+    to the tasks where their counts are wanted, which costs far less than moving the counts.
     """
-    counts = _unpivoted(records, stations, spellings)
+    counts = _unpivoted(records, stations, spellings, arrange)
     return counts.select(*COUNT_COLUMNS, F.col("received_at").alias("loaded_at"), "file_id")
 
 
@@ -93,8 +100,11 @@ def _role_cells(files: DataFrame, rows: DataFrame, role: str, name: str) -> Data
     return records.select("line_id", cell_at("position").alias(name))
 
 
-def _unpivoted(records: DataFrame, stations: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
+def _unpivoted(
+    records: DataFrame, stations: DataFrame, spellings: DataFrame | None = None, arrange: Arrangement | None = None
+) -> DataFrame:
     """Names and directions are settled per record, before each record turns into a row per hour."""
     direction = F.nvl2("direction_position", direction_of(cell_at("direction_position")), F.lit(ALIGHTING))
     named = with_station_names(records, stations, spellings).withColumn("direction", direction)
+    named = arrange(named) if arrange else named
     return with_count_reading(named.select("*", F.inline("hour_columns")), cell_at("position"))

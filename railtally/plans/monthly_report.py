@@ -200,7 +200,7 @@ def _publish(tables: Tables, output_dir: str, delivered: DataFrame, with_texts:
     def calendars() -> DataFrame:
         responses = tables.optional("event_responses").join(keys, MONTH, "left_semi")
         checked = checkpointed(event_quality.validated(events.ingest(responses, holidays, lines), lines, sliced=False))
-        outputs.write("city_events.csv", checked.drop("issues"), ["row_no"])
+        outputs.publish("city_events.csv", checked.drop("issues"), ["row_no"])
         return checked
 
     (sums, too_large, file_reports), weather_days, city_events = side_by_side(
@@ -216,7 +216,7 @@ def _publish(tables: Tables, output_dir: str, delivered: DataFrame, with_texts:
         figures, _ = side_by_side(
             spark,
             lambda: outputs.write("report_data.json", documents.report_data(*summed.values())),
-            partial(publication.write_summaries, outputs, summed, gathered=True),
+            partial(publication.write_summaries, outputs, summed, gathered=True, read_back=False),
         )
         return figures, *[summed[name] for name in Report._fields[2:]]
 
@@ -271,7 +271,8 @@ def _publish_ridership(
     spellings = station_names.spelling_table(stations, to_count, to_check)
 
     def count() -> tuple[rollups.Rollups, DataFrame]:
-        counts, too_large = _write_counts(outputs, normalize.long_counts(to_count, stations, spellings).drop("file_id"))
+        counts = normalize.long_counts(to_count, stations, spellings, outputs.clustered)
+        counts, too_large = _write_counts(outputs, counts.drop("file_id"))
         return rollups.report_rollups(counts), too_large
 
     def check() -> QualityReports:
@@ -286,10 +287,10 @@ def _write_counts(outputs: Outputs, counts: DataFrame) -> tuple[DataFrame, DataF
     """The written counts, and the months too large to add up, which are listed in count_errors.json instead.
 
     The riders of all months are added up during the write. Only if that sum comes near the limit can any one
-    month exceed it, and only then are the months looked at.
+    month exceed it, and only then are the months looked at. The counts must come `clustered`.
     """
     write = partial(outputs.write, "hourly_counts.parquet", gathered=True)
-    written, seen = measured(write, outputs.clustered(counts), riders=F.sum(F.col("riders").cast("double")))
+    written, seen = measured(write, counts, riders=F.sum(F.col("riders").cast("double")))
     failed, any_failed = outputs.scope.months.limit(0), False
     if (seen["riders"] or 0) > GREATEST_TOTAL / 2:
         totals = written.groupBy(*MONTH).agg(F.sum(exact("riders")).alias("total"))

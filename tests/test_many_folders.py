@@ -10,6 +10,7 @@ from railtally.plans import monthly_report, publication, quarantine, reports
 from railtally.sources.outputs import Outputs
 from railtally.sources.published import PublishedTable
 from tests.support import Stopped, count_row, spark_settings, station_rows, stop_at, write_tables, write_texts
+from tests.test_monthly_report import june_deliveries
 
 
 @pytest.fixture
@@ -126,3 +127,21 @@ def test_the_run_from_raw_files_parses_its_written_report_once(spark, tmp_path,
     write_texts(tmp_path / "inbox", delivered)
     job = monthly_report.end_to_end_report
     assert files_left_to_render(monkeypatch, job, spark, tmp_path / "inbox", settings_dir=one_month) == []
+
+
+def test_a_backfill_shuffles_records_rather_than_counts(spark, tmp_path, monkeypatch, capsys, listed_tables):
+    write = PublishedTable.write
+
+    def explaining(table, rows, *how):
+        if table.path.endswith("hourly_counts.parquet"):
+            rows.explain()
+        write(table, rows, *how)
+
+    monkeypatch.setattr(PublishedTable, "write", explaining)
+    monkeypatch.setattr("railtally.sources.outputs.FEW_FOLDERS", 0)
+    folder = write_tables(tmp_path, **june_deliveries(["3", "4"]))
+    (month,) = monthly_report.monthly_report_backfill(spark, folder).collect()
+    assert (month.outcome, month.fact_rows, month.total_ridership) == ("done", 2, 7)
+    of_counts, _, of_records = capsys.readouterr().out.partition("Generate inline(hour_columns")
+    assert "Exchange" not in of_counts and "REBALANCE" in of_records
+    assert sorted(listed_tables) == ["hourly_counts.parquet", "report_data.json", "weather_days.csv"]
