@@ -1,9 +1,12 @@
 """Estimates from mergeable sketches, whose size doesn't grow with the rows they summarize."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.dates import month_of, period_of
+from railtally.sources.scratch import measured, run_through
 from railtally.vocabulary import STATION, STATION_DAY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -11,19 +14,36 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+# A task sorts this many counts in about 300 MB of memory.
+SORTABLE_ROWS = 4_000_000
+HOURS_OF_DAY = 24
+
 # 2^14 HyperLogLog registers take 8 KiB and have a standard error of 0.8%.
 REGISTER_BITS = 14
 
 
 def load_quantiles(counts: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("riders", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return counts.groupBy("line_id", "direction", "hour_of_day").agg(
+    return _in_sortable_portions(counts).groupBy("line_id", "direction", "hour_of_day").agg(
         F.count("*").alias("row_count"),
         F.max("riders").alias("max_riders"),
         *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)],
     )
 
 
+def _in_sortable_portions(counts: DataFrame) -> DataFrame:
+    """The same rows, with the hours of crowded input partitions shared out among several tasks.
+
+    Spark sorts a task's rows to sketch more than a few groups. Counts compress so well that one split of their files
+    can be gigabytes to sort, so it is scanned several times rather than spilled or shuffled.
+    """
+    sizes = counts.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    _, found = measured(run_through, sizes, most=F.zeroifnull(F.max("count")))
+    portions = min(found["most"] // SORTABLE_ROWS + 1, HOURS_OF_DAY)
+    portion = F.pmod(F.zeroifnull("hour_of_day"), F.lit(portions))
+    return reduce(DataFrame.union, [counts.where(portion == number) for number in range(portions)])
+
+
 def activity_sketches(counts: DataFrame) -> DataFrame:
     """Per period: the riders, and sketches of the stations and station days that had any."""
     months = (

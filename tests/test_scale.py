@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from railtally.operators import delivered_files, events, normalize, rollups, stations, summaries
+from railtally.operators import delivered_files, events, normalize, rollups, sketches, stations, summaries
 from railtally.plans import days
 from railtally.plans import stations as station_jobs
 from railtally.sources.outputs import Outputs
-from railtally.sources.scratch import checkpointed
+from railtally.sources.scratch import checkpointed, staged
 from railtally.sources.tables import Tables
 from tests.support import spark_settings
 
@@ -74,3 +74,13 @@ def test_joins_on_a_hot_line_or_file_are_split(spark, small_sample_dir, final_pl
     with spark_settings(spark, AS_IF_HUGE):
         for joined in joins:
             assert re.search(r"Join\(skew=true\) \[(line|file)_id#\d+L\]", final_plan(joined))
+
+
+def test_load_quantiles_share_a_crowded_split_out_among_tasks(spark, monkeypatch, final_plan):
+    columns = ["1L AS line_id", "'승차' AS direction", "nullif(int(id % 5), 4) AS hour_of_day", "id DIV 5 + 1 AS riders"]
+    counts = staged(spark.range(0, 500, 1, 1).selectExpr(*columns))
+    monkeypatch.setattr(sketches, "SORTABLE_ROWS", 200)
+    quantiles = sketches.load_quantiles(counts)
+    assert set(quantiles.collect()) == {(1, "승차", hour, 100, 100, 50, 90, 99) for hour in (0, 1, 2, 3, None)}
+    plan = final_plan(quantiles)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 1)
